@@ -1,5 +1,6 @@
 """Days and clock buckets, all in UTC. Time is always an argument, never the wall clock."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
@@ -45,6 +46,12 @@ def within_days(timestamp: ColumnLike, first: DateLike | None, last: DateLike |
     return inside
 
 
+def is_one_of_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date or timestamp column falls on one of the days, of which there must be at least one."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"CAST({column} AS DATE) IN ({literals})")
+
+
 def days_between(first: DateLike, last: DateLike) -> list[date]:
     """Every date from ``first`` through ``last``."""
     first, last = as_date(first), as_date(last)

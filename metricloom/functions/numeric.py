@@ -52,12 +52,12 @@ def rounded_percent(part: ColumnLike, whole: ColumnLike) -> Column:
     return F.when(whole != 0, hundredths / 100)
 
 
-def polynomial(coefficients: Sequence[float], x: Column) -> Column:
-    """Evaluate a polynomial given from its constant term upwards."""
-    result = F.lit(coefficients[-1])
+def polynomial(coefficients: Sequence[float], x: str) -> Column:
+    """A polynomial, given from its constant term upwards, of a column name or short SQL expression."""
+    horner = f"{coefficients[-1]!r}D"
     for coefficient in reversed(coefficients[:-1]):
-        result = result * x + coefficient
-    return result
+        horner = f"({horner}) * ({x}) + {coefficient!r}D"
+    return F.expr(horner)
 
 
 def logit(probability: ColumnLike) -> Column:

@@ -1,12 +1,12 @@
 """Tail probabilities of test statistics, and the normal quantile, as lazy JVM expressions.
 
 The tails call the special functions of Apache Commons Math, which ships with Spark. They are meant
-for the few rows that a test reduces its input to; ``normal_quantile`` is cheap enough for every row.
+for the few rows that a test reduces its input to; the quantile is cheap enough for every row.
 """
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import ColumnLike, as_column, polynomial
@@ -68,12 +68,15 @@ def chi2_tail(statistic: ColumnLike, df: ColumnLike) -> Column:
 
 
 def f_tail(f: ColumnLike, df_effect: ColumnLike, df_error: ColumnLike) -> Column:
-    """The upper tail of the F distribution."""
+    """The upper tail of the F distribution, taken from whichever end keeps more digits."""
     f, df_effect, df_error = as_column(f), as_column(df_effect), as_column(df_error)
-    effect = f * df_effect
-    lower = _special("Beta", "regularizedBeta", F.try_divide(effect, effect + df_error), df_effect / 2, df_error / 2)
-    upper = _special("Beta", "regularizedBeta", F.try_divide(df_error, effect + df_error), df_error / 2, df_effect / 2)
-    return F.when(df_error > _ASYMPTOTIC_DF, chi2_tail(effect, df_effect)).when(f < 1, 1 - lower).otherwise(upper)
+    effect, a, b = f * df_effect, df_effect / 2, df_error / 2
+    total = effect + df_error
+    return (
+        F.when(df_error > _ASYMPTOTIC_DF, chi2_tail(effect, df_effect))
+        .when(f < 1, 1 - _special("Beta", "regularizedBeta", F.try_divide(effect, total), a, b))
+        .otherwise(_special("Beta", "regularizedBeta", F.try_divide(df_error, total), b, a))
+    )
 
 
 def t_tail(t: ColumnLike, df: ColumnLike, alternative: str = "two-sided") -> Column:
@@ -82,17 +85,19 @@ def t_tail(t: ColumnLike, df: ColumnLike, alternative: str = "two-sided") -> Col
     return _directed(f_tail(t * t, F.lit(1.0), df), t, alternative)
 
 
-def normal_quantile(probability: ColumnLike) -> Column:
-    """The standard normal quantile to full double precision; null outside (0, 1)."""
+def with_normal_quantile(df: DataFrame, name: str, probability: Column) -> DataFrame:
+    """Add the standard normal quantile of a probability, to full double precision; null outside (0, 1).
 
-    def rational(table: tuple, x: Column) -> Column:
+    The steps are columns of their own, or Spark would repeat them in every term of the polynomials.
+    """
+
+    def rational(table: tuple, x: str) -> Column:
         return polynomial(table[0], x) / polynomial(table[1], x)
 
-    probability = as_column(probability)
-    offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
-    return (
-        F.when(F.abs(offset) <= 0.425, offset * rational(_CENTRE, 0.180625 - offset * offset))
-        .when(depth <= 5, F.signum(offset) * rational(_NEAR_TAIL, depth - 1.6))
-        .otherwise(F.signum(offset) * rational(_FAR_TAIL, depth - 5))
+    quantile = (
+        F.when(F.expr("abs(_offset) <= 0.425"), F.col("_offset") * rational(_CENTRE, "0.180625D - _offset * _offset"))
+        .when(F.expr("_depth <= 5"), F.signum("_offset") * rational(_NEAR_TAIL, "_depth - 1.6D"))
+        .otherwise(F.signum("_offset") * rational(_FAR_TAIL, "_depth - 5"))
     )
+    steps = {"_offset": probability - 0.5, "_depth": F.sqrt(-F.log(F.least(probability, 1 - probability)))}
+    return df.withColumns(steps).withColumn(name, quantile).drop(*steps)

@@ -5,15 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricloom.functions.numeric import or_zero
 from metricloom.operators.reshape import stack
 
 ATTRIBUTES = ("gender", "age", "os")
 MEASURES = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
 
-TALLY_KEYS = ("event_date", "user_id", "receiver_id")
 TALLY_SCHEMA = (
-    "event_date date, user_id bigint, receiver_id bigint, gender int, age int, os string, "
-    "views bigint, likes bigint, messages bigint"
+    "event_date date, user_id bigint, gender int, age int, os string, views bigint, likes bigint, messages_sent bigint"
 )
 CUBE_SCHEMA = "event_date date, dimension string, dimension_value string, " + ", ".join(
     f"{measure} bigint" for measure in MEASURES
@@ -35,48 +34,55 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return stack([feed.withColumn("is_message", F.lit(False)), messages.withColumn("is_message", F.lit(True))])
 
 
-def tally_events(events: DataFrame) -> DataFrame:
-    """Count ``app_events`` per day, user and receiver. Tallies of separate loads may simply be stacked.
+def own_tallies(events: DataFrame) -> DataFrame:
+    """What each user did per day in ``app_events``, and their least attributes. Tallies may simply be stacked.
 
     ``os`` stays a grouping key, because taking the least text would make Spark sort the raw rows.
     """
-    return events.groupBy(event_date(), "user_id", "receiver_id", "os").agg(
+    return events.groupBy(event_date(), "user_id", "os").agg(
         F.min("gender").alias("gender"),
         F.min("age").alias("age"),
         *action_counts(),
-        F.count_if("is_message").alias("messages"),
+        F.count_if("is_message").alias("messages_sent"),
     )
 
 
-def _least_attributes() -> list[Column]:
-    return [F.min(attribute).alias(attribute) for attribute in ATTRIBUTES]
+def merge_contacts(contacts: DataFrame) -> DataFrame:
+    """One row per day, sender and receiver, from rows that each hold some of their ``messages``."""
+    return contacts.groupBy("event_date", "user_id", "receiver_id").agg(F.sum("messages").alias("messages"))
 
 
-def user_days(tallies: DataFrame, *, both_products_only: bool = False) -> DataFrame:
-    """One row per day and user who acted, sent or received, with the six measures and their own attributes.
+def daily_contacts(events: DataFrame) -> DataFrame:
+    """The ``messages`` in ``app_events`` per day, sender and known receiver."""
+    delivered = events.where("receiver_id IS NOT NULL")
+    return merge_contacts(delivered.select(event_date(), "user_id", "receiver_id", F.lit(1).alias("messages")))
 
-    Peers are counted as (sender, receiver) pairs and summed, so a popular receiver is no hot group.
-    ``both_products_only`` keeps just the users with both views or likes and messages that day.
+
+def combine_user_days(tallies: DataFrame, contacts: DataFrame) -> DataFrame:
+    """``user_days`` from ``own_tallies`` and merged contacts.
+
+    Every contact adds one peer at both of its ends. Peers are thus summed, so a popular receiver is no hot group.
     """
-    has_receiver = F.col("receiver_id").isNotNull()
-    alone = tallies.where(~has_receiver).withColumnRenamed("messages", "messages_sent")
-    pairs = tallies.where(has_receiver).groupBy(*TALLY_KEYS).agg(*_least_attributes(), F.sum("messages").alias("n"))
-    sends = F.col("_is_sender")
-    both_ends = pairs.withColumn("_is_sender", F.explode(F.array(F.lit(True), F.lit(False)))).select(
+    both_ends = contacts.selectExpr(
         "event_date",
-        F.when(sends, F.col("user_id")).otherwise(F.col("receiver_id")).alias("user_id"),
-        *(F.when(sends, F.col(attribute)).alias(attribute) for attribute in ATTRIBUTES),
-        F.when(sends, F.col("n")).alias("messages_sent"),
-        F.when(~sends, F.col("n")).alias("messages_received"),
-        F.when(sends, 1).alias("users_sent"),
-        F.when(~sends, 1).alias("users_received"),
+        "stack(2, user_id, 1, 0, 0L, receiver_id, 0, 1, messages)"
+        " AS (user_id, users_sent, users_received, messages_received)",
     )
-    days = (
-        stack([alone, both_ends])
+    attributes = (F.min(name).alias(name) for name in ATTRIBUTES)
+    return (
+        stack([tallies, both_ends])
         .groupBy("user_id", "event_date")
-        .agg(*_least_attributes(), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in MEASURES))
+        .agg(*attributes, *(or_zero(F.sum(name)).alias(name) for name in MEASURES))
         .select("event_date", "user_id", *ATTRIBUTES, *MEASURES)
     )
+
+
+def user_days(events: DataFrame, *, both_products_only: bool = False) -> DataFrame:
+    """One row per day and user who acted, sent or received, with the six measures and their own attributes.
+
+    ``both_products_only`` keeps just the users with both views or likes and messages that day.
+    """
+    days = combine_user_days(own_tallies(events), daily_contacts(events))
     return days.where("views + likes > 0 AND messages_sent + messages_received > 0") if both_products_only else days
 
 

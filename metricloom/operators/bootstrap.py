@@ -83,7 +83,12 @@ def bootstrap_ratio(
 
 
 def summarize_replicates(
-    replicates: DataFrame, by: Sequence[str] = (), *, value: str = "diff", confidence: float = 0.95, alpha: float = ALPHA
+    replicates: DataFrame,
+    by: Sequence[str] = (),
+    *,
+    value: str = "diff",
+    confidence: float = 0.95,
+    alpha: float = ALPHA,
 ) -> DataFrame:
     """The replicates' mean, population deviation and percentile interval, and the normal verdict on the mean."""
     if not 0 < confidence < 1:

@@ -23,7 +23,9 @@ BUCKETS = 50
 SCORES = {"raw": "ctr", "smoothed": "smoothed_ctr", "linearized": "linearized_likes"}
 
 
-def experiment_actions(feed: DataFrame, first: DateLike, last: DateLike, arms: Sequence[int] | None = None) -> DataFrame:
+def experiment_actions(
+    feed: DataFrame, first: DateLike, last: DateLike, arms: Sequence[int] | None = None
+) -> DataFrame:
     """The views and likes of an experiment's days, in the given arms or else in any."""
     in_an_arm = F.col(ARM).isNotNull() if arms is None else F.col(ARM).isin(*arms)
     return feed.where(within_days("event_time", first, last) & in_an_arm & F.col("action").isin("view", "like"))
@@ -51,16 +53,15 @@ def with_scores(units: DataFrame, arms: Arms, by: Sequence[str] = (), smoothing:
     the control's rate predicts. Both divide only once, at the end, so that equal fractions stay exactly equal.
     """
     units = materialize(arms.rows(units))
-    totals = units.groupBy(*by).agg(
-        *(F.sum(arms.only(side, name)).cast("double").alias(f"{name}_{side}") for side in SIDES for name in ("likes", "views"))
-    )
+    sums = {f"{name}_{side}": F.sum(arms.only(side, name)) for side in SIDES for name in ("likes", "views")}
+    totals = units.groupBy(*by).agg(*(total.cast("double").alias(name) for name, total in sums.items()))
 
     def of_own_arm(name: str) -> Column:
         return F.coalesce(*(arms.only(side, f"{name}_{side}") for side in SIDES))
 
-    likes, views = F.col("likes"), F.col("views")
-    smoothed = (likes * of_own_arm("views") + smoothing * of_own_arm("likes")) / ((views + smoothing) * of_own_arm("views"))
-    linearized = (likes * F.col("views_control") - views * F.col("likes_control")) / F.col("views_control")
+    likes, views, arm_likes, arm_views = F.col("likes"), F.col("views"), of_own_arm("likes"), of_own_arm("views")
+    smoothed = (likes * arm_views + smoothing * arm_likes) / ((views + smoothing) * arm_views)
+    linearized = F.expr("(likes * views_control - views * likes_control) / views_control")
     return attach_to_rows(units, totals, by).select(
         *units.columns,
         *(F.try_divide(f"likes_{side}", f"views_{side}").alias(f"ctr_{side}") for side in SIDES),

@@ -23,6 +23,12 @@ FISHER_BELOW, YATES_UP_TO = 5, 10
 _FISHER_SLACK = 1.0000001
 
 _CELLS = ("hits_control", "misses_control", "hits_test", "misses_test")
+_RATES = tuple(f"_expected_{cell}" for cell in _CELLS)
+
+# The log Poisson probability of k. Beyond 20 it is Stirling's series around the rate, so huge counts lose no digits.
+_LOG_POISSON = """IF({k} <= 20, {k} * ln({rate}) - {rate} - ln(factorial({k})),
+    {k} - {rate} - {k} * log1p(({k} - {rate}) / {rate}) - ln(2 * pi() * {k}) / 2
+    - pow({k}, -1) / 12 + pow({k}, -3) / 360 - pow({k}, -5) / 1260)"""
 
 
 def _tally(weight: str | None, condition: Column | None = None) -> Column:
@@ -73,7 +79,7 @@ def crosstab(df: DataFrame, row: str, column: str, by: Sequence[str] = (), weigh
 
 
 def residuals(df: DataFrame, row: str, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """Per cell: its ``observed`` count, the one ``expected`` under independence, their Pearson residual and its band."""
+    """Per cell: the count ``observed``, that ``expected`` under independence, their Pearson residual and its band."""
     counts = df.dropna(subset=[row, column]).groupBy(*by, row, column).agg(_tally(weight).alias("observed"))
     band = F.coalesce(*(F.when(F.col("residual") < border, name) for border, name in RESIDUAL_BANDS))
     return (
@@ -153,9 +159,8 @@ def two_by_two(df: DataFrame, arms: Arms, flag: str, by: Sequence[str] = (), wei
 
 def _expected_cells() -> list[Column]:
     """The counts expected in the cells of a ``two_by_two`` row, in the order of ``_CELLS``."""
-    n = F.col("n_control") + F.col("n_test")
     return [
-        F.try_divide(F.col(f"n_{side}").cast("double") * (F.col(f"{outcome}_control") + F.col(f"{outcome}_test")), n)
+        F.expr(f"try_divide(double(n_{side}) * ({outcome}_control + {outcome}_test), n_control + n_test)")
         for side in SIDES
         for outcome in ("hits", "misses")
     ]
@@ -166,11 +171,10 @@ def two_by_two_chi2(yates: Column) -> Column:
     return sum(chi2_term(cell, expected, yates) for cell, expected in zip(_CELLS, _expected_cells()))
 
 
-def _log_poisson(count: Column, rate: Column) -> Column:
-    """The log Poisson probability, from Stirling's series around the rate, so that huge counts lose no digits."""
-    series = polynomial((1 / 12, -1 / 360, 1 / 1260, -1 / 1680), F.pow(count, -2)) / count
-    large = count - rate - count * F.log1p((count - rate) / rate) - F.log(2 * math.pi * count) / 2 - series
-    return F.when(count > 20, large).otherwise(count * F.log(rate) - rate - F.log(F.factorial(count)))
+def _log_likelihood(shift: str) -> Column:
+    """How likely the table is that lies ``shift`` along the diagonal from the observed one, up to a constant."""
+    counts = (f"({cell} {sign} {shift})" for cell, sign in zip(_CELLS, "+--+"))
+    return F.expr(" + ".join(_LOG_POISSON.format(k=count, rate=rate) for count, rate in zip(counts, _RATES)))
 
 
 def _fisher_p_values(tables: DataFrame) -> DataFrame:
@@ -179,24 +183,22 @@ def _fisher_p_values(tables: DataFrame) -> DataFrame:
     Tables with the same totals differ by a shift along the diagonal, and are as likely as the product of four
     Poisson terms. Bernstein's inequality bounds the shifts whose probability a double can still hold.
     """
-    rates = [f"_rate_{cell}" for cell in _CELLS]
-    distinct = tables.select(*_CELLS, *map(Column.alias, _expected_cells(), rates)).distinct()
-    centre = F.rint(F.col(rates[0]) - F.col(_CELLS[0]))
-    reach = F.ceil(501 + F.sqrt(1_500 * F.least(*rates)))
+    observed = (
+        tables.withColumns(dict(zip(_RATES, _expected_cells())))
+        .select(*_CELLS, *_RATES)
+        .where(F.least(*_RATES) > 0)
+        .distinct()
+        .withColumn("_observed", _log_likelihood("0"))
+    )
+    centre, reach = F.rint(F.col(_RATES[0]) - F.col(_CELLS[0])), F.ceil(501 + F.sqrt(1_500 * F.least(*_RATES)))
     lowest = F.greatest(-F.least("hits_control", "misses_test"), centre - reach)
     highest = F.least("misses_control", "hits_test", centre + reach)
-
-    def log_likelihood(shift: Column) -> Column:
-        moves = zip(_CELLS, (1, -1, -1, 1), rates)
-        return sum(_log_poisson(F.col(cell) + sign * shift, F.col(rate)) for cell, sign, rate in moves)
-
-    observed = distinct.where(F.least(*rates) > 0).withColumn("_observed", log_likelihood(F.lit(0)))
     # The offset keeps the likeliest tables away from underflow; it cancels in the quotient.
     likelihood = F.exp(F.col("_log") + 100)
     as_extreme = F.when(F.col("_log") <= F.col("_observed") + math.log(_FISHER_SLACK), likelihood).otherwise(0.0)
     return (
         expand_range(observed, lowest, highest, "_shift")
-        .withColumn("_log", log_likelihood(F.col("_shift")))
+        .withColumn("_log", _log_likelihood("_shift"))
         .groupBy(*_CELLS)
         .agg(F.least(F.sum(as_extreme) / F.sum(likelihood), F.lit(1.0)).alias("fisher_p"))
     )

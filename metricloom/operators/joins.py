@@ -27,6 +27,11 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether a table has no more than so many rows. A large one is read only until that is settled."""
+    return not df.select().offset(rows).take(1)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Measure a materialized table. If it is small it is broadcast; if not, joins shuffle it as usual."""
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.aggregates import mean, pearson, sum_of_squares, varies
 from metricloom.functions.numeric import is_finite, polynomial
-from metricloom.functions.tails import normal_quantile, normal_tail
+from metricloom.functions.tails import normal_tail, with_normal_quantile
 from metricloom.operators.arms import ALPHA
 from metricloom.operators.joins import attach_to_rows
 from metricloom.operators.ordering import running_totals
@@ -28,52 +28,51 @@ _LARGE_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _LARGE_LOG_SPREAD = (-0.4803, -0.082676, 0.0030302)
 
 
-def _with_w(samples: DataFrame, by: Sequence[str]) -> DataFrame:
-    """From sorted ``sample_values`` to ``n`` and the statistic ``w``.
-
-    Weights are proportional to the expected normal scores, except at the one or two outermost places.
-    """
-    n, place, score, value = F.col("n"), F.col("place"), F.col("score"), F.col("value")
-    depth = F.least(place, n - 1 - place)
-    is_outer, is_next = depth == 0, (depth == 1) & (n > 5)
-    is_inner = ~is_outer & ~is_next
-    sums = (
-        samples.select(*by, F.size("sample_values").alias("n"), F.posexplode("sample_values").alias("place", "value"))
-        .withColumn("score", normal_quantile((place + 0.625) / (n + 0.25)))
+def _score_sums(sample: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per sample, the sums that W is made of: over its outermost pair of places, the next pair, and the rest."""
+    own_sample = Window.partitionBy(*by)
+    placed = sample.withColumns(
+        {"n": F.count("*").over(own_sample).cast("int"), "place": F.row_number().over(own_sample.orderBy("x"))}
+    )
+    scored = with_normal_quantile(placed.where("n >= 3"), "score", F.expr("(place - 0.375D) / (n + 0.25D)"))
+    ring = "CASE WHEN place IN (1, n) THEN 'outer' WHEN place IN (2, n - 1) AND n > 5 THEN 'next' ELSE 'inner' END"
+    return (
+        scored.withColumn("ring", F.expr(ring))
+        .withColumns({f"{name}_score": F.expr(f"IF(ring = '{name}', score, 0)") for name in ("outer", "next", "inner")})
         .groupBy(*by, "n")
         .agg(
-            F.sort_array(F.collect_list(value)).alias("sample_values"),
-            sum_of_squares(value).alias("ss"),
-            F.sqrt(F.sum(score * score)).alias("norm"),
-            F.max(score).alias("outer_score"),
-            F.max(F.when(is_next, score)).alias("next_score"),
-            F.sum(F.when(is_outer, F.signum(score) * value)).alias("outer_range"),
-            F.sum(F.when(is_next, F.signum(score) * value).otherwise(0.0)).alias("next_range"),
-            F.try_divide(
-                F.covar_pop(F.when(is_inner, score), value) * F.count_if(is_inner),
-                F.sqrt(F.sum(F.when(is_inner, score * score))),
-            ).alias("inner"),
+            F.sort_array(F.collect_list("x")).alias("sample_values"),
+            sum_of_squares("x").alias("ss"),
+            F.expr("max(outer_score) / sqrt(sum(score * score))").alias("outer_share"),
+            F.expr("max(next_score) / sqrt(sum(score * score))").alias("next_share"),
+            F.expr("sum(signum(outer_score) * x)").alias("outer_range"),
+            F.expr("sum(signum(next_score) * x)").alias("next_range"),
+            F.expr("try_divide(covar_pop(inner_score, x) * n, sqrt(sum(inner_score * inner_score)))").alias("rest"),
         )
     )
-    outer = F.col("outer_score") / F.col("norm") + polynomial(_OUTER_WEIGHT, 1 / F.sqrt(n))
-    following = F.col("next_score") / F.col("norm") + polynomial(_NEXT_WEIGHT, 1 / F.sqrt(n))
-    weighted = sums.withColumns(
-        {"a1": F.when(n == 3, math.sqrt(0.5)).otherwise(outer), "a2": F.coalesce(following, F.lit(0.0))}
-    )
-    slope = F.expr("a1 * outer_range + a2 * next_range + coalesce(sqrt(1 - a1 * a1 - a2 * a2) * `inner`, 0)")
-    w = F.when(F.col("ss") > 0, F.least(slope * slope / F.col("ss"), F.lit(1.0)))
-    return weighted.select(*by, "n", "sample_values", w.alias("w"))
+
+
+def _with_w(sums: DataFrame) -> DataFrame:
+    """Add the statistic ``w``. Its weights follow the normal scores, with corrections at the outermost places."""
+    outer = F.col("outer_share") + polynomial(_OUTER_WEIGHT, "1 / sqrt(n)")
+    following = F.col("next_share") + polynomial(_NEXT_WEIGHT, "1 / sqrt(n)")
+    weights = {
+        "a1": F.when(F.col("n") > 3, outer).otherwise(math.sqrt(0.5)),
+        "a2": F.when(F.col("n") > 5, following).otherwise(0.0),
+    }
+    weighted_sum = "a1 * outer_range + a2 * next_range + coalesce(sqrt(1 - 2 * a1 * a1 - 2 * a2 * a2) * rest, 0)"
+    return sums.withColumns(weights).withColumn("w", F.expr(f"IF(ss > 0, least(pow({weighted_sum}, 2) / ss, 1), NULL)"))
 
 
 def _shapiro_p_value() -> Column:
     n, w = F.col("n"), F.col("w")
     misfit = F.log1p(-w)
-    small = -F.log(polynomial(_SMALL_LIMIT, n) - misfit) - polynomial(_SMALL_MEAN, n)
-    large = misfit - polynomial(_LARGE_MEAN, F.log(n))
-    z = F.when(n < 12, small / F.exp(polynomial(_SMALL_LOG_SPREAD, n))).otherwise(
-        large / F.exp(polynomial(_LARGE_LOG_SPREAD, F.log(n)))
+    small = -F.log(polynomial(_SMALL_LIMIT, "n") - misfit) - polynomial(_SMALL_MEAN, "n")
+    large = misfit - polynomial(_LARGE_MEAN, "ln(n)")
+    z = F.when(n < 12, small / F.exp(polynomial(_SMALL_LOG_SPREAD, "n"))).otherwise(
+        large / F.exp(polynomial(_LARGE_LOG_SPREAD, "ln(n)"))
     )
-    of_three = F.greatest(6 / math.pi * F.asin(F.sqrt(w)) - 2, F.lit(0.0))
+    of_three = F.expr("greatest(6 / pi() * asin(sqrt(w)) - 2, 0)")
     return F.when(w == 1, 1.0).when((n == 3) & (w < 1), of_three).otherwise(normal_tail(z, "greater"))
 
 
@@ -83,35 +82,31 @@ def shapiro_wilk(
     """Test a random sample of each group of at least three finite values; null if the sample is constant."""
     if sample_size not in SHAPIRO_SIZES:
         raise ValueError(f"The test holds for samples of {SHAPIRO_SIZES[0]} to {SHAPIRO_SIZES[-1]} values.")
-    values = df.where(is_finite(value)).select(*by, F.col(value).cast("double").alias("_value"))
-    samples = (
-        sample_rows(values, sample_size, by, seed=seed)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list("_value")).alias("sample_values"))
-        .where(F.size("sample_values") >= SHAPIRO_SIZES[0])
+    values = df.where(is_finite(value)).select(*by, F.col(value).cast("double").alias("x"))
+    return (
+        _with_w(_score_sums(sample_rows(values, sample_size, by, seed=seed), by))
+        .select(*by, "n", "sample_values", "w", _shapiro_p_value().alias("p_value"))
+        .withColumn("is_normal", F.col("p_value") > alpha)
     )
-    return _with_w(samples, by).withColumn("p_value", _shapiro_p_value()).withColumn("is_normal", F.col("p_value") > alpha)
-
-
-def _filliben_score(place: Column, n: Column) -> Column:
-    """The normal quantile of a place's median position. It is mirrored from the lower half, so it is symmetric."""
-    mirrored = n + 1 - place
-    depth = F.least(place, mirrored)
-    position = F.when(depth == 1, -F.expm1(math.log(0.5) / n)).otherwise((depth - 0.3175) / (n + 0.365))
-    return F.when(place == mirrored, 0.0).otherwise(F.signum(mirrored - place) * normal_quantile(position))
 
 
 def qq_table(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Every finite value with its ``place`` and ``normal_quantile``, and its group's fitted line and ``r``."""
+    """Every finite value with its ``place`` and ``normal_quantile``, and its group's fitted line and ``r``.
+
+    The quantiles are those of Filliben's (1975) positions. The upper half mirrors the lower, so they are exactly
+    symmetric and the line meets the mean at 0.
+    """
     counts = running_totals(df.where(is_finite(value)).groupBy(*by, value).count(), [value], ["count"], by)
-    points = expand_range(counts, F.col("count_before") + 1, F.col("count_before") + F.col("count"), "place").select(
-        *by, "place", value, _filliben_score(F.col("place"), F.col("count_total")).alias("normal_quantile")
+    places = expand_range(counts, F.expr("count_before + 1"), F.expr("count_before + count"), "place")
+    position = F.expr(
+        """IF(place IN (1, count_total), -expm1(ln(0.5) / count_total),
+              (least(place, count_total + 1 - place) - 0.3175D) / (count_total + 0.365D))"""
+    )
+    points = with_normal_quantile(places, "_lower", position).select(
+        *by, "place", value, F.expr("signum(2 * place - count_total - 1) * abs(_lower)").alias("normal_quantile")
     )
-    # The quantiles are symmetric about 0, so the line passes through the mean there.
     line = points.groupBy(*by).agg(
-        F.when(varies(value), F.try_divide(F.covar_pop("normal_quantile", value), F.var_pop("normal_quantile"))).alias(
-            "slope"
-        ),
+        F.when(varies(value), F.regr_slope(value, "normal_quantile")).alias("slope"),
         F.when(varies(value), mean(value)).alias("intercept"),
         pearson("normal_quantile", value).alias("r"),
     )

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from metricloom.functions.numeric import or_zero
-from metricloom.operators.joins import attach, attach_to_rows
-from metricloom.session import materialize
+from metricloom.operators.joins import attach, broadcast_if_small, has_at_most
+from metricloom.session import is_one_piece, materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
+# Up to this many rows, Spark's own exact percentile is safe.
+SMALL_TABLE_ROWS = 250_000
+
 # A sketch misplaces a quantile by at most n / SKETCH_ACCURACY ranks. In groups of NARROWING_ROWS or more,
 # a band three times as wide therefore holds both values between which the exact quantile lies.
 SKETCH_ACCURACY = 2_000
@@ -47,9 +50,8 @@ def running_totals(df: DataFrame, order: Sequence[str], weights: Sequence[str],
     """
     sliced = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     own_slice = Window.partitionBy(*by, "_slice")
-    if sliced.rdd.getNumPartitions() <= 1:
-        # Spark found the rows few enough for one slice, so there is no balance to carry over.
-        rows = sliced.coalesce(1).withColumn("_opening", F.lit(None).cast("boolean"))
+    if is_one_piece(sliced):
+        rows = sliced.withColumn("_opening", F.lit(None).cast("boolean"))
         totals = {f"{weight}_total": F.sum(weight).over(own_slice) for weight in weights}
     else:
         # Sorting each slice behind a row with its opening balance needs no join.
@@ -60,6 +62,10 @@ def running_totals(df: DataFrame, order: Sequence[str], weights: Sequence[str],
     return rows.withColumns(sums | totals).where(F.col("_opening").isNull()).drop("_slice", "_opening")
 
 
+def _is_integer(df: DataFrame, column: str) -> bool:
+    return isinstance(df.schema[column].dataType, IntegralType)
+
+
 def _interpolated(value: Column, probability: float) -> Column:
     """The aggregate that reads a quantile off ranked value counts. Its position is found in whole numbers."""
     numerator, denominator = Fraction(probability).limit_denominator(1_000_000).as_integer_ratio()
@@ -77,8 +83,7 @@ def quantiles_of_counts(
 
     Integer values are interpolated in decimals, so that even ids beyond 2^53 stay exact.
     """
-    is_integer = isinstance(counts.schema[value].dataType, IntegralType)
-    exact = F.col(value).cast("decimal(20,0)" if is_integer else "double")
+    exact = F.col(value).cast("decimal(20,0)" if _is_integer(counts, value) else "double")
     wanted = (_interpolated(exact, probability).alias(name) for name, probability in probabilities.items())
     return running_totals(counts, [value], ["count"], by).groupBy(*by).agg(*wanted)
 
@@ -90,7 +95,7 @@ def _narrowed_counts(rows: DataFrame, value: str, bands: DataFrame, count: int,
     in_a_band = reduce(or_, (number.between(low, high) for low, high in edges), F.col("_edges").isNull())
     bands_passed = reduce(add, ((number > high).cast("int") for _, high in edges))
     return (
-        attach_to_rows(rows, bands, by)
+        attach(rows, broadcast_if_small(bands) if by else bands, by)
         .groupBy(*by, bands_passed.alias("_stretch"), F.when(in_a_band, F.col(value)).alias("_kept"))
         .agg(F.min(value).alias(value), F.count("*").alias("count"))
         .drop("_stretch", "_kept")
@@ -109,15 +114,15 @@ def quantiles(
     A first pass sketches a narrow band around every quantile and computes the aggregates in ``also``.
     A second pass counts; in large groups only the values inside the bands are told apart and ranked.
     """
-    rows = df.where(F.col(value).isNotNull())
+    rows, figures = df.where(F.col(value).isNotNull()), [F.count("*").alias("n"), *also]
+    if not _is_integer(df, value) and has_at_most(rows, SMALL_TABLE_ROWS):
+        exact = F.percentile(value, list(probabilities.values()))
+        return rows.groupBy(*by).agg(*(exact[at].alias(name) for at, name in enumerate(probabilities)), *figures)
     edges = [min(1.0, max(0.0, p + shift)) for p in probabilities.values() for shift in (-_BAND, _BAND)]
     sketch = F.percentile_approx(F.col(value).cast("double"), edges, SKETCH_ACCURACY)
-    groups = materialize(rows.groupBy(*by).agg(F.count("*").alias("n"), sketch.alias("_edges"), *also))
+    groups = materialize(rows.groupBy(*by).agg(sketch.alias("_edges"), *figures))
     bands = groups.where(F.col("n") >= NARROWING_ROWS).select(*by, "_edges")
-    if bands.isEmpty():
-        counts = rows.groupBy(*by, value).count()
-    else:
-        counts = _narrowed_counts(rows.select(*by, value), value, bands, len(probabilities), by)
+    counts = _narrowed_counts(rows.select(*by, value), value, bands, len(probabilities), by)
     return attach(quantiles_of_counts(counts, value, probabilities, by), groups.drop("_edges"), by)
 
 

@@ -24,28 +24,40 @@ from metricloom.sources.tables import literal_table
 ship_with_tasks(__name__)
 
 # Blocks hold this many distinct values, or 4 * sqrt(all of them) if that is more, which keeps the blocks few.
-LEAST_BLOCK_CELLS = 4_096
+LEAST_BLOCK_CELLS = 8_192
 MOST_BLOCKS = 500_000
 
 # A quantile is settled once it is known to this fraction of the replicates' standard deviation, in rank.
-_RESOLUTION = 0.02
-_MOST_PROBES_PER_GAP = 512
-
-
-def share_at_most(
-    limit: float, test: np.ndarray, test_share: np.ndarray, control: np.ndarray, control_above: np.ndarray
-) -> tuple[float, float, float]:
-    """The share of differences up to ``limit``, the greatest of those and the least of the others.
-
-    ``control`` ascends; ``control_above[i]`` is the share of its values from place ``i`` on, with a final 0.
-    """
-    cut = control.searchsorted(test - limit)
-    padded = np.concatenate(([-np.inf], control, [np.inf]))
-    return test_share @ control_above[cut], (test - padded[cut + 1]).max(), (test - padded[cut]).min()
-
-
-def _shares_above(shares: np.ndarray) -> np.ndarray:
-    return np.append(shares[::-1].cumsum()[::-1], 0.0)
+_RESOLUTION = 0.04
+_MOST_PROBES_PER_GAP = 256
+
+
+class _Differences:
+    """All differences between two ascending, weighted lists of values, without listing them."""
+
+    def __init__(self, test: np.ndarray, test_shares: np.ndarray, control: np.ndarray, control_shares: np.ndarray):
+        self.test, self.test_shares, self.control = test, test_shares, control
+        self.test_before = np.append(0.0, test_shares.cumsum())
+        self.control_from = np.append(control_shares[::-1].cumsum()[::-1], 0.0)
+        self.padded = np.concatenate(([-np.inf], control, [np.inf]))
+
+    def up_to(self, limit: float) -> tuple[float, float, float]:
+        """The share of differences up to ``limit``, the greatest of those, and the least of the others."""
+        shifted = self.test - limit
+        # Outside this stretch a test value has all control values on one side.
+        start, end = shifted.searchsorted(self.control[[0, -1]], "right")
+        near = slice(max(start - 1, 0), end + 1)
+        test, cut = self.test[near], self.control.searchsorted(shifted[near])
+        share = self.test_before[near.start] * self.control_from[0] + self.test_shares[near] @ self.control_from[cut]
+        return share, (test - self.padded[cut + 1]).max(), (test - self.padded[cut]).min()
+
+    def bracket(self, share: float) -> tuple[float, float]:
+        """Two values close around the quantile at ``share``."""
+        low, high = self.test[0] - self.control[-1], self.test[-1] - self.control[0]
+        for _ in range(100):
+            middle = (low + high) / 2
+            low, high = (low, middle) if self.up_to(middle)[0] >= share else (middle, high)
+        return low, high
 
 
 class _QuantileSearch:
@@ -67,22 +79,13 @@ class _QuantileSearch:
             np.array([(row.block, row.low, row.high, row[side]) for row in outlines if row[side] > 0]).T
             for side in ("test", "control")
         )
-        above = _shares_above(c_share)
-
-        def bisect(share: float, test: np.ndarray, control: np.ndarray) -> tuple[float, float]:
-            low, high = t_low[0] - c_high[-1], t_high[-1] - c_low[0]
-            for _ in range(100):
-                middle = (low + high) / 2
-                reached = share_at_most(middle, test, t_share, control, above)[0] >= share
-                low, high = (low, middle) if reached else (middle, high)
-            return low, high
-
-        low, high = bisect(self.wanted.min(), t_low, c_high)[0], bisect(self.wanted.max(), t_high, c_low)[1]
+        least, greatest = _Differences(t_low, t_share, c_high, c_share), _Differences(t_high, t_share, c_low, c_share)
+        low, high = least.bracket(self.wanted.min())[0], greatest.bracket(self.wanted.max())[1]
         # One more block on either side absorbs rounding at the borders.
         first = np.maximum(c_high.searchsorted(t_low - high) - 1, 0)
         beyond = np.minimum(c_low.searchsorted(t_high - low, side="right") + 1, len(c_id))
         self.block_pairs = [(int(t), int(c)) for t, start, end in zip(t_id, first, beyond) for c in c_id[start:end]]
-        self.share_below = t_share @ above[beyond]
+        self.share_below = t_share @ least.control_from[beyond]
         self.low, self.high = np.full_like(self.wanted, low), np.full_like(self.wanted, high)
         self.share_low, self.share_high = np.zeros_like(self.wanted), np.ones_like(self.wanted)
         self.stalled = False
@@ -90,11 +93,11 @@ class _QuantileSearch:
     def probes(self) -> np.ndarray:
         """Values that cut up the gaps in which a quantile is not settled yet."""
         share = self.share_high - self.share_low
-        is_open = (share > self.tolerance) & ~np.isclose(self.low, self.high, rtol=1e-9, atol=0) & (self.low < self.high)
+        is_open = (share > self.tolerance) & (self.high - self.low > 1e-9 * np.abs(self.high))
         if self.stalled or not is_open.any():
             return np.empty(0)
         gaps = np.unique(np.column_stack((self.low, self.high, share))[is_open], axis=0)
-        counts = np.minimum(np.ceil(3 * gaps[:, 2] / self.tolerance), _MOST_PROBES_PER_GAP).astype(int)
+        counts = np.minimum(np.ceil(2 * gaps[:, 2] / self.tolerance), _MOST_PROBES_PER_GAP).astype(int)
         return np.unique(np.concatenate([np.linspace(low, high, n + 1) for (low, high, _), n in zip(gaps, counts)]))
 
     def narrow(self, findings: Sequence[Row]) -> None:
@@ -111,7 +114,8 @@ class _QuantileSearch:
 
     def medians(self) -> list[float]:
         """Each replicate's median: the mean of its two middle differences."""
-        return self.high.reshape(2, -1).mean(axis=0).tolist()
+        is_nearer_low = self.wanted - self.share_low < self.share_high - self.wanted
+        return np.where(is_nearer_low, self.low, self.high).reshape(2, -1).mean(axis=0).tolist()
 
 
 def _sorted_blocks(cells: DataFrame, value: str, seed: int, by: Sequence[str]) -> DataFrame:
@@ -152,8 +156,8 @@ def _probe(meetings: DataFrame, probes: dict[int, np.ndarray]) -> dict[int, list
                 for side in ("test", "control"):
                     values, shares = (batch[side][row].values.field(name).to_numpy() for name in ("value", side))
                     arms += [values[shares > 0], shares[shares > 0]]
-                arms[-1], limits = _shares_above(arms[-1]), probes[stream]
-                share, at_most, beyond = np.array([share_at_most(limit, *arms) for limit in limits]).T
+                differences, limits = _Differences(*arms), probes[stream]
+                share, at_most, beyond = np.array([differences.up_to(limit) for limit in limits]).T
                 columns = [np.full(len(limits), stream), limits, share, at_most, beyond]
                 yield pa.record_batch(columns, ["stream", "probe", "share", "at_most", "beyond"])
 
@@ -173,7 +177,9 @@ def _per_stream(rows: Sequence[Row]) -> dict[int, list[Row]]:
     return grouped
 
 
-def paired_median_replicates(cells: DataFrame, value: str, replicates: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
+def paired_median_replicates(
+    cells: DataFrame, value: str, replicates: int, seed: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Per group and ``replicate``, the median ``diff`` of as many (test, control) draws as the larger arm has rows.
 
     ``cells`` comes from ``line_up``. Groups that lack an arm have no replicates.

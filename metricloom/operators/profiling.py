@@ -115,12 +115,10 @@ def correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     """The Pearson matrix in long form, from one pass. Each pair uses the ``n`` rows where both are finite."""
     values = df.select(*by, *(finite(F.col(name).cast("double")).alias(name) for name in columns))
     pairs = list(combinations_with_replacement(columns, 2))
-    observations = F.array(
-        *(F.struct(F.lit(at).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y")) for at, (a, b) in enumerate(pairs))
-    )
-    names = F.array(*(F.array(F.lit(a), F.lit(b)) for a, b in pairs))[F.col("pair")]
+    observations = ", ".join(f"{at}, `{a}`, `{b}`" for at, (a, b) in enumerate(pairs))
+    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
     half = (
-        values.select(*by, F.inline(observations))
+        values.selectExpr(*by, f"stack({len(pairs)}, {observations}) AS (pair, x, y)")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy(*by, "pair")
         .agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))

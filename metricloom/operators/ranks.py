@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from metricloom.functions.numeric import is_finite, or_zero
 from metricloom.functions.tails import normal_tail
 from metricloom.operators.arms import ALPHA, SIDES, Arms, with_verdict
-from metricloom.operators.joins import attach
+from metricloom.operators.joins import attach_to_rows
 from metricloom.operators.ordering import running_totals
-from metricloom.session import materialize
 
 
-def _rank_figures(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def rank_figures(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per group: the tied pairs, and each arm's size ``n_``, its ``wins_``, and ``u_``, the wins plus half the ties."""
+    counts = arms.count_values(df.where(is_finite(value)), [value], by)
     control, test = F.col("control").cast("double"), F.col("test").cast("double")
     tied, n = control + test, F.col("control_total") + F.col("test_total")
     sums = {
@@ -37,26 +38,16 @@ def _rank_figures(counts: DataFrame, value: str, by: Sequence[str]) -> DataFrame
     )
 
 
-def rank_figures(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: each arm's size ``n_``, the pairs it ``wins_``, the ``ties``, and ``u_``, its wins and half the ties."""
-    return _rank_figures(arms.count_values(df.where(is_finite(value)), [value], by), value, by)
-
-
 def pairwise_rank_figures(df: DataFrame, arm: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """``rank_figures`` for every two arms of a group, with the lesser ``arm_1`` as control and ``arm_2`` as test."""
-    counts = materialize(df.where(F.col(arm).isNotNull() & is_finite(value)).groupBy(*by, arm, value).count())
+    rows = df.where(F.col(arm).isNotNull() & is_finite(value)).select(*by, arm, value)
     own, other = F.col(arm), F.col("_other")
     against_each = (
-        attach(counts, counts.groupBy(*by).agg(F.collect_set(arm).alias("_arms")), by)
-        .withColumn("_other", F.explode("_arms"))
-        .where(own != other)
-        .groupBy(*by, F.least(own, other).alias("arm_1"), F.greatest(own, other).alias("arm_2"), value)
-        .agg(
-            F.sum(F.when(own < other, F.col("count")).otherwise(0)).alias("control"),
-            F.sum(F.when(own > other, F.col("count")).otherwise(0)).alias("test"),
-        )
+        attach_to_rows(rows, rows.select(*by, arm).distinct().groupBy(*by).agg(F.collect_list(arm).alias("_arms")), by)
+        .withColumn("_other", F.explode(F.array_remove("_arms", own)))
+        .withColumns({"arm_1": F.least(own, other), "arm_2": F.greatest(own, other), "_is_second": own > other})
     )
-    return _rank_figures(against_each, value, [*by, "arm_1", "arm_2"])
+    return rank_figures(against_each, Arms("_is_second", False, True), value, [*by, "arm_1", "arm_2"])
 
 
 def pair_count() -> Column:

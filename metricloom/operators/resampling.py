@@ -24,6 +24,10 @@ ship_with_tasks(__name__)
 # NumPy's limit for hypergeometric draws. A subsample of so many members is binomial for all purposes.
 _HYPERGEOMETRIC_MEMBERS = 10**9
 
+# Splitting off a cell's draws costs about as much as picking this many members.
+_DRAWS_PER_SPLIT = 12
+_MOST_UNROLLED_MEMBERS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Scheme:
@@ -82,17 +86,11 @@ def draws_before(position: int, total: int, draws: np.ndarray, replace: bool, se
     return before + draws if position >= high else before
 
 
-def _share_out(
+def _sum_by_cell(
     rng: np.random.Generator, members: np.ndarray, terms: np.ndarray, draws: np.ndarray, replace: bool
 ) -> np.ndarray:
-    """Sum the terms of the drawn members: draw by draw if draws are fewer than cells, else cell by cell."""
+    """Sum the terms of the drawn members by asking each cell how many of the remaining draws it takes."""
     sums, remaining = np.zeros((len(draws), terms.shape[1])), int(members.sum())
-    if draws.mean() < len(members):
-        ends = members.cumsum()
-        for replicate in np.flatnonzero(draws):
-            picked = np.sort(rng.choice(remaining, draws[replicate], replace=replace, shuffle=False))
-            sums[replicate] = terms[ends.searchsorted(picked, side="right")].sum(axis=0)
-        return sums
     for count, term in zip(members.tolist(), terms):
         remaining -= count
         taken = _split(rng, draws, count, remaining, replace)
@@ -101,6 +99,19 @@ def _share_out(
     return sums
 
 
+def _sum_by_draw(
+    rng: np.random.Generator, members: np.ndarray, terms: np.ndarray, draws: np.ndarray, replace: bool
+) -> np.ndarray:
+    """The same sums from picking members one by one, which is faster unless a cell takes many draws."""
+    sums, ends = np.zeros((len(draws), terms.shape[1])), members.cumsum()
+    unrolled = terms.repeat(members, axis=0) if ends[-1] <= _MOST_UNROLLED_MEMBERS else None
+    for replicate in np.flatnonzero(draws):
+        picked = rng.choice(ends[-1], draws[replicate], replace=replace, shuffle=False)
+        drawn = terms.take(ends.searchsorted(picked, "right"), 0) if unrolled is None else unrolled.take(picked, 0)
+        sums[replicate] = np.ones(len(drawn)) @ drawn
+    return sums
+
+
 def _block_sums(
     block: dict[str, np.ndarray], side: str, names: Sequence[str], replicates: int, replace: bool
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +129,8 @@ def _block_sums(
         draws = last - first
     else:
         draws = rng.poisson(members.sum(), replicates)
-    return draws, _share_out(rng, members, terms, draws, replace)
+    add_up = _sum_by_draw if draws.mean() < _DRAWS_PER_SPLIT * len(members) else _sum_by_cell
+    return draws, add_up(rng, members, terms, draws, replace)
 
 
 def replicate_sums(

@@ -140,6 +140,32 @@ def rolling_cells(
     )
 
 
+def pooled_curve(registrations: DataFrame, logins: DataFrame, cohorts: Cohorts) -> DataFrame:
+    """Per period: the ``eligible`` players, the ``users`` among them who visited in it, and their ``share``.
+
+    A player is eligible if the period was over for them by the last login on record, so that young cohorts do
+    not drag the late periods down.
+    """
+    cadence, visits = cohorts.cadence, cohorts.logins(logins)
+    last_finished = F.least(cadence.period("_end") - 1, F.lit(cohorts.horizon)).cast("int")
+    players = (
+        attach(cohorts.players(registrations), visits.agg(F.max("auth_ts").alias("_end")))
+        .where(cadence.period("_end") > 0)
+        .withColumn("_last", last_finished)
+    )
+    eligible = (
+        players.groupBy("_last")
+        .count()
+        .select(F.explode(F.sequence(F.lit(0), "_last")).alias("period"), "count")
+        .groupBy("period")
+        .agg(F.sum("count").alias("eligible"))
+    )
+    spans = _visit_spans(visits, cadence, ["uid"]).join(players, "uid")
+    cells = _count_visitors(spans, cadence, cohorts.horizon, ["_last"])
+    returned = cells.where("period <= _last").groupBy("period").agg(F.sum("users").alias("users"))
+    return eligible.join(returned, "period", "left").fillna(0).withColumn("share", F.try_divide("users", "eligible"))
+
+
 def first_seen_cells(events: DataFrame, cadence: Cadence, horizon: int, attribute: str) -> DataFrame:
     """Classic cells from a log (user_id, event_time) in which a user's first row stands for the registration.
 

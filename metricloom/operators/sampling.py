@@ -6,77 +6,72 @@ counts the members per hash bucket to find the drawn buckets, and a second pass
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metricloom.functions.numeric import or_zero
 from metricloom.operators.joins import broadcast_if_small, join_on
 from metricloom.operators.reshape import stack
 from metricloom.session import materialize
 
+MODES = ("without", "with")
 BUCKETS_PER_DRAW = 16
 
 
-def _positions(size: int, replace: bool, seed: int, by: Sequence[str]) -> Column:
-    """An array of random positions among a group's ``_members``, in random order."""
-    members = F.col("_members")
-
-    def pick(step: Column, among: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), F.lit(replace), *by, step), among)
-
-    if replace:
-        return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda step: pick(step, members))
-
-    # Floyd's algorithm: each step picks among one more position, and takes the newest if the pick is taken.
-    def take(taken: Column, newest: Column) -> Column:
-        picked = pick(newest, newest + 1)
-        return F.array_append(taken, F.when(F.array_contains(taken, picked), newest).otherwise(picked))
-
-    steps = F.sequence(F.greatest(members - size, F.lit(0)), members - 1)
-    chosen = F.when(members <= size, steps).otherwise(F.aggregate(steps, F.array().cast("array<bigint>"), take))
-    shuffled = F.transform(chosen, lambda at: F.struct(F.xxhash64(at, F.lit(seed), *by), at.alias("at")))
-    return F.sort_array(shuffled)["at"]
-
-
-def _locate(draws: DataFrame, stretches: DataFrame, keys: Sequence[str], item: str) -> DataFrame:
-    """Give each draw the ``item`` whose stretch of ``count`` members holds its position, and the position within."""
-    line = Window.partitionBy(*keys)
-    start = or_zero(F.sum("count").over(line.orderBy(item).rowsBetween(Window.unboundedPreceding, -1)))
-    so_far = line.orderBy("_position", F.asc_nulls_first("draw")).rowsBetween(Window.unboundedPreceding, 0)
-    is_draw = F.col("draw").isNotNull()
-    stretch = F.last(F.when(~is_draw, F.struct(item, "_position")), ignorenulls=True).over(so_far)
+def _drawn_buckets(buckets: DataFrame, size: int, modes: Sequence[str], seed: int, by: Sequence[str]) -> DataFrame:
+    """From a group's bucket counts, the ``_bucket`` of each ``draw`` and its ``_position`` in that bucket."""
+
+    def draw(counts):
+        counts = counts.sort_by("_bucket")
+        members = counts["count"].to_numpy()
+        starts, total, samples = members.cumsum() - members, members.sum(), []
+        for mode in modes:
+            rng = np.random.default_rng([counts["_stream"][0].as_py() % 2**64, MODES.index(mode)])
+            positions = rng.choice(total, size if mode == "with" else min(size, total), replace=mode == "with")
+            hit = starts.searchsorted(positions, side="right") - 1
+            sample = {name: counts[name].take(hit) for name in (*by, "_bucket")}
+            numbers = np.arange(1, len(hit) + 1, dtype=np.int32)
+            sample |= {"mode": pa.repeat(mode, len(hit)), "draw": numbers, "_position": positions - starts[hit]}
+            samples.append(pa.table(sample))
+        return pa.concat_tables(samples)
+
+    figures = StructType.fromDDL("_bucket bigint, mode string, draw int, _position bigint")
+    seeded = buckets.withColumn("_stream", F.xxhash64(F.lit(seed), *by))
+    return seeded.groupBy(*by).applyInArrow(draw, StructType([*buckets.select(*by).schema, *figures]))
+
+
+def _drawn_rows(draws: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each draw the ``_row`` whose ``count`` copies cover its position, by sorting draws in among the rows."""
+    bucket, is_draw = Window.partitionBy(*keys), F.col("draw").isNotNull()
+    start = or_zero(F.sum("count").over(bucket.orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)))
+    so_far = bucket.orderBy("_position", is_draw).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        stack([stretches, draws])
+        stack([copies, draws])
         .withColumn("_position", F.coalesce("_position", start))
-        .withColumn("_stretch", stretch)
+        .withColumn("_row", F.last("_row", ignorenulls=True).over(so_far))
         .where(is_draw)
-        .select(*keys, "draw", f"_stretch.{item}", (F.col("_position") - F.col("_stretch._position")).alias("_position"))
     )
 
 
-def sample_rows(df: DataFrame, size: int, by: Sequence[str] = (), *, replace: bool = False, seed: int = 0) -> DataFrame:
-    """Draw ``size`` rows from each group, numbered by ``draw``. Equal rows are separate, equally likely members.
+def sample_rows(
+    df: DataFrame, size: int, by: Sequence[str] = (), *, modes: Sequence[str] = ("without",), seed: int = 0
+) -> DataFrame:
+    """Draw ``size`` rows from each group, 'without' or 'with' replacement (``mode``), numbered by ``draw``.
 
-    Without replacement, a smaller group is returned whole.
+    Equal rows are separate, equally likely members. Without replacement, a smaller group is returned whole.
     """
-    if size < 1:
-        raise ValueError("A sample needs a size of at least 1.")
-    content = [name for name in df.columns if name not in by]
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(size * BUCKETS_PER_DRAW))
-    rows, keys = df.withColumn("_bucket", bucket), [*by, "_bucket"]
-    buckets = rows.groupBy(*keys).count()
-    draws = (
-        buckets.groupBy(*by)
-        .agg(F.sum("count").alias("_members"))
-        .where("_members > 0")
-        .select(*by, F.posexplode(_positions(size, replace, seed, by)).alias("draw", "_position"))
-        .withColumn("draw", F.col("draw") + 1)
-    )
-    drawn_buckets = materialize(_locate(draws, buckets, by, "_bucket"))
+    if size < 1 or not modes or not set(modes) <= set(MODES):
+        raise ValueError(f"A sample needs a size of at least 1 and modes among {MODES}.")
+    content, keys = [name for name in df.columns if name not in by], [*by, "_bucket"]
+    rows = df.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(size * BUCKETS_PER_DRAW)))
+    draws = materialize(_drawn_buckets(rows.groupBy(*keys).count(), size, modes, seed, by))
     copies = (
-        join_on(rows, broadcast_if_small(drawn_buckets), keys, "left_semi")
+        join_on(rows, broadcast_if_small(draws.select(*keys)), keys, "left_semi")
         .groupBy(*keys, *content)
         .count()
         .select(*keys, F.struct(*content).alias("_row"), "count")
     )
-    return _locate(drawn_buckets, copies, keys, "_row").select(*by, "draw", "_row.*")
+    return _drawn_rows(draws, copies, keys).select("mode", *by, "draw", "_row.*")

@@ -76,7 +76,7 @@ def in_stretches(
     lent = series.withColumn("_step", step).withColumn(
         "_stretch", F.explode(F.sequence(stretch_of(-ahead), stretch_of(behind)))
     )
-    computed = compute(lent, Window.partitionBy(*by, "_stretch").orderBy("_step"))
+    computed = compute(lent.repartition(*by, "_stretch"), Window.partitionBy(*by, "_stretch").orderBy("_step"))
     return computed.where(F.col("_stretch") == stretch_of(0)).drop("_step", "_stretch")
 
 

@@ -78,3 +78,11 @@ def audience_forecast_all_sources(
     series, calendar = _unpaid_audience(spark, data), _calendar(spark, data)
     fitted = forecast(series, calendar, horizon, _SOURCE, least_history=least_history)
     return fitted.where("y IS NULL").select("source", "ds", "history_days", *COMPONENTS, "train_rmse")
+
+
+def audience_backtest_all_sources(spark: SparkSession, data: Data, *, holdout: int = 30) -> DataFrame:
+    """Which sources' forecasts can be trusted: the holdout errors of each, and how often its interval held."""
+    errors = backtest(_unpaid_audience(spark, data), _calendar(spark, data), holdout, _SOURCE)
+    is_covered = F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))
+    figures = (F.max(name).alias(name) for name in ("history_days", "mae", "mape"))
+    return errors.groupBy("source").agg(*figures, F.avg(is_covered.cast("int")).alias("coverage"))

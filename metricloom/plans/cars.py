@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.text import first_token
+from metricloom.operators.contingency import chi2_independence
 from metricloom.operators.distributions import box_stats
 from metricloom.operators.encoding import clean_label, dummies, find_levels, ordinal_code
 from metricloom.operators.hierarchy import average_linkage
 from metricloom.operators.kmeans import KMeans, fit_kmeans, in_order, with_kmeans
 from metricloom.operators.pca import principal_components
-from metricloom.operators.profiling import complete_rows, correlations, describe_categorical, is_complete
+from metricloom.operators.profiling import (
+    complete_rows,
+    correlations,
+    describe_categorical,
+    describe_numeric,
+    is_complete,
+)
 from metricloom.operators.regression import LinearFit, coefficient_table, comparison_table, fit_linear_models
 from metricloom.operators.silhouette import with_silhouette
 from metricloom.session import output_folder
@@ -44,6 +51,21 @@ def car_category_summary(spark: SparkSession, data: Data) -> DataFrame:
     return describe_categorical(complete_rows(read_table(spark, data, "cars")), CATEGORIES)
 
 
+def car_measure_summary(spark: SparkSession, data: Data) -> DataFrame:
+    """Count, mean, spread, extremes and quartiles of every measure and of price."""
+    values = read_table(spark, data, "cars").unpivot([], [*MEASURES, "price"], "column_name", "value")
+    return describe_numeric(values, "value", ["column_name"])
+
+
+def car_category_association(
+    spark: SparkSession, data: Data, *, row: str = "carbody", column: str = "drivewheel", by: str = "fueltype"
+) -> DataFrame:
+    """Within each level of ``by``: are two categories independent, and which combination is most in excess?"""
+    cars = read_table(spark, data, "cars").where(F.col(by).isNotNull())
+    tested = chi2_independence(cars, row, column, [by])
+    return tested.select(by, "chi2", "df", "p_value", "significant", "min_cell", "largest.*")
+
+
 def car_price_box_stats(spark: SparkSession, data: Data, *, by: str = "carbody") -> DataFrame:
     """The box-plot figures of price per category: quartiles, whiskers and outliers."""
     return box_stats(read_table(spark, data, "cars").where(F.col(by).isNotNull()), "price", [by])
@@ -142,6 +164,18 @@ def car_silhouette(
     return with_silhouette(cars.select("car_id", label, *SIZE), SIZE, label).drop(*SIZE)
 
 
+def car_kmeans_silhouette(spark: SparkSession, data: Data, *, k: int = 3, seed: int = 0) -> DataFrame:
+    """How well each k-means size class holds together: its cars, their mean and least silhouette, and its misfits."""
+    classified = with_kmeans(_measured_cars(spark, data), SIZE, k, KMeans(seed=seed))
+    scored = with_silhouette(classified.select("cluster", *SIZE), SIZE, "cluster")
+    return scored.groupBy("cluster").agg(
+        F.count("*").alias("cars"),
+        F.avg("silhouette").alias("mean_silhouette"),
+        F.min("silhouette").alias("least_silhouette"),
+        F.count_if(F.col("silhouette") < 0).alias("misfits"),
+    )
+
+
 def car_hierarchical_clusters(
     spark: SparkSession, data: Data, *, distance: float | None = None, clusters: int | None = None
 ) -> DataFrame:

@@ -6,8 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DateLike, as_date, within_days
-from metricloom.operators.activity import CUBE_SCHEMA, dimension_cube, event_date, tally_events, user_days
+from metricloom.functions.clock import DateLike, as_date, is_one_of_days, within_days
+from metricloom.operators.activity import CUBE_SCHEMA, dimension_cube, event_date, user_days
 from metricloom.operators.joins import collect_at_most
 from metricloom.plans.inputs import RUN_DATE, read_app_events
 from metricloom.session import output_folder
@@ -20,7 +20,7 @@ _LEDGER, _LEDGER_SCHEMA = "daily_cube_ledger", "event_date date, log_rows bigint
 
 def user_activity_daily(spark: SparkSession, data: Data, *, both_products_only: bool = False) -> DataFrame:
     """The per-user daily table of feed and messenger activity that slices and user analyses start from."""
-    return user_days(tally_events(read_app_events(spark, data)), both_products_only=both_products_only)
+    return user_days(read_app_events(spark, data), both_products_only=both_products_only)
 
 
 def cube_table(spark: SparkSession, output: str) -> PartitionedTable:
@@ -29,8 +29,8 @@ def cube_table(spark: SparkSession, output: str) -> PartitionedTable:
 
 
 def _load_days(events: DataFrame, days: Sequence[date], cube: PartitionedTable) -> None:
-    rows = events.where(within_days("event_time", min(days), max(days)))
-    cube.replace(dimension_cube(user_days(tally_events(rows).where(F.col("event_date").isin(*days)))))
+    in_range = events.where(within_days("event_time", min(days), max(days)))
+    cube.replace(dimension_cube(user_days(in_range.where(is_one_of_days("event_time", days)))))
 
 
 def daily_cube_load(

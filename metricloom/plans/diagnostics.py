@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.operators.arms import Arms
-from metricloom.operators.bootstrap import SUMMARY_COLUMNS, bootstrap_difference, summarize_replicates
+from metricloom.operators.anova import levene
+from metricloom.operators.arms import ALPHA, SIDES, Arms
+from metricloom.operators.bootstrap import SUMMARY_COLUMNS, bootstrap_difference, bootstrap_means, summarize_replicates
 from metricloom.operators.distributions import with_mean_interval
 from metricloom.operators.joins import attach
 from metricloom.operators.means import arm_moments
 from metricloom.operators.normality import qq_table, shapiro_wilk
 from metricloom.operators.ordering import approximate_quantiles, quantiles
 from metricloom.operators.profiling import describe_numeric
-from metricloom.operators.reshape import scopes, stack, with_all_keys
-from metricloom.operators.sampling import sample_rows
-from metricloom.plans.inputs import read_observations
+from metricloom.operators.reshape import scopes, variants, with_all_keys
+from metricloom.operators.sampling import MODES, sample_rows
+from metricloom.plans.inputs import CONTROL_AND_TEST, read_observations
 from metricloom.session import output_folder
 from metricloom.sources.sinks import store_table
 from metricloom.sources.tables import Data
@@ -34,6 +35,29 @@ def button_cell_summary(
     return with_mean_interval(describe_numeric(rows, _VALUE, ["arm", "segment"]), level)
 
 
+def button_cell_bootstrap(
+    spark: SparkSession,
+    data: Data,
+    *,
+    experiment: str = "button",
+    replicates: int = 1_000,
+    confidence: float = 0.95,
+    seed: int = 0,
+) -> DataFrame:
+    """An interval for the mean of each arm and segment that does not assume normality, for interaction plots."""
+    rows, by = read_observations(spark, data, experiment).where("segment IS NOT NULL"), ["segment"]
+    means = bootstrap_means(rows, CONTROL_AND_TEST, _VALUE, by, replicates=replicates, seed=seed, own_size=True)
+    per_arm = variants(means, "arm", {side: {"mean": f"mean_{side}"} for side in SIDES}).where("mean IS NOT NULL")
+    summary = summarize_replicates(per_arm, ["arm", "segment"], value="mean", confidence=confidence)
+    return summary.drop("p_value", "significant")
+
+
+def experiment_variance_check(spark: SparkSession, data: Data, *, alpha: float = ALPHA) -> DataFrame:
+    """Levene's test across the arms of every experiment: where it is significant, pooled variances mislead."""
+    tested = levene(read_observations(spark, data), "arm", _VALUE, ["experiment"], alpha)
+    return tested.drop("ss_between", "ss_within")
+
+
 def approx_arm_quantiles(
     spark: SparkSession, data: Data, *, percents: Sequence[int] = (1, 25, 50, 75, 95, 99)
 ) -> DataFrame:
@@ -44,10 +68,7 @@ def approx_arm_quantiles(
 def sample_per_arm(spark: SparkSession, data: Data, *, size: int = 1_000, seed: int = 17) -> DataFrame:
     """Reproducible samples of an exact size from every experiment arm, 'without' and 'with' replacement."""
     members = read_observations(spark, data).select(*_ARM, "unit_id", _VALUE)
-    return stack(
-        sample_rows(members, size, _ARM, replace=mode == "with", seed=seed).select(F.lit(mode).alias("mode"), "*")
-        for mode in ("without", "with")
-    )
+    return sample_rows(members, size, _ARM, modes=MODES, seed=seed)
 
 
 def normality_shapiro(spark: SparkSession, data: Data, *, sample_size: int = 1_000, seed: int = 17) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.vectors import is_complete_vector
-from metricloom.operators.kmeans import cluster_stats
+from metricloom.functions.vectors import elements, is_complete_vector
+from metricloom.operators.kmeans import KMeans, cluster_stats, with_kmeans
 from metricloom.operators.pca import principal_components
 from metricloom.sources.tables import Data, read_table
 
@@ -29,3 +29,10 @@ def embedding_pca_variance_share(spark: SparkSession, data: Data, *, share: floa
         F.lit(components.share(count)).alias("explained"),
         components.scores("embedding", count).alias("scores"),
     )
+
+
+def embedding_kmeans(spark: SparkSession, data: Data, *, k: int = 10, width: int = 64, seed: int = 0) -> DataFrame:
+    """Group the vectors by k-means without their labels: every vector's cluster and squared distance to its centre."""
+    settings = KMeans(tolerance=0.0, least_gain=1e-3, seed=seed)
+    clustered = with_kmeans(_vectors(spark, data, width), elements("embedding", width), k, settings)
+    return clustered.select("vec_id", "label", "cluster", "squared_distance")

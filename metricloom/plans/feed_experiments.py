@@ -15,6 +15,7 @@ from metricloom.operators.click_through import ARM, BUCKETS, SCORES, SMOOTHING,
 from metricloom.operators.contingency import goodness_of_fit
 from metricloom.operators.distributions import density, histogram
 from metricloom.operators.joins import attach
+from metricloom.operators.logistic import covariate_patterns, fit_logistic_models, logistic_table
 from metricloom.operators.means import t_test
 from metricloom.operators.ranks import probability_of_superiority
 from metricloom.operators.reshape import by_dimension, with_all_keys
@@ -87,7 +88,7 @@ def feed_prob_superiority(
     spark: SparkSession, data: Data, *, first: DateLike = AA_FIRST, last: DateLike = AA_LAST
 ) -> DataFrame:
     """The exact chance that a random user of one arm has a higher click-through than one of another."""
-    return probability_of_superiority(_units(spark, data, first, last), ARM, "ctr")
+    return probability_of_superiority(materialize(_units(spark, data, first, last)), ARM, "ctr")
 
 
 def feed_ctr_density(
@@ -229,3 +230,16 @@ def feed_ab_full_report(
     units = store_table(scored, output, "feed_ab_units")
     verdicts = verdict_table(units, Arms(ARM, control, test), replicates=replicates, alpha=alpha, seed=seed)
     return store_table(verdicts, output, "feed_ab_verdicts")
+
+
+def feed_like_model(
+    spark: SparkSession, data: Data, *, first: DateLike = AA_FIRST, last: DateLike = AA_LAST
+) -> DataFrame:
+    """Who likes anything in a week of viewing? Logistic models by gender, by gender and age, and with their product."""
+    actions = _actions(spark, data, first, last)
+    users = actions.groupBy("user_id").agg(F.min("gender").alias("gender"), F.min("age").alias("age"), *action_counts())
+    viewers = users.where("views > 0").withColumn("liked", (F.col("likes") > 0).cast("int"))
+    terms = {"gender": F.col("gender"), "age": F.col("age"), "gender:age": F.expr("double(gender) * age")}
+    models = {"gender": ["gender"], "additive": ["gender", "age"], "interaction": list(terms)}
+    fits = fit_logistic_models(covariate_patterns(viewers, "liked", ["gender", "age"]), terms, models)
+    return logistic_table(spark, fits).drop("loss")

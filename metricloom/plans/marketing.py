@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import or_zero
-from metricloom.operators.distributions import with_bin
+from metricloom.operators.distributions import histogram, with_bin
 from metricloom.operators.monetization import ad_ratios, percent_of_others, redemption, uses_by_delay
+from metricloom.operators.ordering import top_k
 from metricloom.operators.profiling import describe_numeric
 from metricloom.operators.reshape import variants
 from metricloom.operators.series import to_long
@@ -22,6 +23,17 @@ def ad_metrics(spark: SparkSession, data: Data) -> DataFrame:
     return read_table(spark, data, "ads").withColumns(ratios).select("ad_id", "xyz_campaign_id", *ratios)
 
 
+def ad_ctr_leaders(spark: SparkSession, data: Data, *, places: int = 10) -> DataFrame:
+    """The advertisements with the highest click-through rate, and the impressions that the rate rests on."""
+    ads = read_table(spark, data, "ads").withColumn("ctr", ad_ratios()["ctr"])
+    return top_k(ads.select("ad_id", "xyz_campaign_id", "impressions", "ctr"), "ctr", ["ad_id"], places)
+
+
+def ad_ctr_histogram(spark: SparkSession, data: Data, *, bins: int = 20) -> DataFrame:
+    """The distribution of click-through rate in each of the advertiser's campaigns, on shared bins."""
+    return histogram(ad_metrics(spark, data), "ctr", bins, ["xyz_campaign_id"]).withColumnRenamed("count", "ads")
+
+
 def campaign_log_impressions(
     spark: SparkSession, data: Data, *, bins: int = 50, output: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from metricloom.operators.joins import attach
 from metricloom.operators.means import arm_moments
 from metricloom.operators.monetization import (
     WHALE_REVENUE,
+    monetization,
     revenue_metrics,
     spend_segment,
     spend_segments,
@@ -55,6 +56,11 @@ def promo_ab_report(
     return report.selectExpr(*by, "mean_control", "mean_test", "mean_test - mean_control AS diff", *SUMMARY_COLUMNS)
 
 
+def promo_monetization(spark: SparkSession, data: Data) -> DataFrame:
+    """Each arm's users, payers and revenue, with paying percent, revenue per user and revenue per payer."""
+    return monetization(_named_arms(_players(spark, data)), "revenue", ["arm"])
+
+
 def promo_spend_segments(spark: SparkSession, data: Data, *, whale: float = WHALE_REVENUE) -> DataFrame:
     """Who brings the revenue in each arm: non-payers, payers or whales."""
     return spend_segments(_named_arms(_players(spark, data)), "revenue", ["arm"], whale)

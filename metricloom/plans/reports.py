@@ -1,6 +1,6 @@
 """Morning reports and dashboard tables on the feed and the whole app."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.clock import DateLike, as_date, within_days
 from metricloom.operators import kpis
 from metricloom.operators.activity import event_date
-from metricloom.operators.series import day_range, day_spine, zero_filled
+from metricloom.operators.series import day_range, day_spine, period_changes, to_long, zero_filled
 from metricloom.plans.inputs import RUN_DATE, read_app_events
 from metricloom.session import materialize, output_folder
 from metricloom.sources.sinks import PartitionedTable
@@ -125,3 +125,9 @@ def app_kpi_history(spark: SparkSession, data: Data) -> DataFrame:
 def approx_active_users(spark: SparkSession, data: Data) -> DataFrame:
     """Cheap estimates of daily, weekly and monthly active users across both products, for dashboards."""
     return kpis.approximate_audience(read_app_events(spark, data))
+
+
+def app_kpi_changes(spark: SparkSession, data: Data, *, offsets: Sequence[int] = (1, 7)) -> DataFrame:
+    """Every figure of the app's history against the day and the week before, to see which changes are usual."""
+    history = app_kpi_history(spark, data)
+    return period_changes(to_long(history, _DAY, history.columns[1:]), "event_date", offsets, ["metric"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.clock import DateLike, date_of_epoch
 from metricloom.operators import retention
+from metricloom.operators.contingency import goodness_of_fit
 from metricloom.operators.profiling import value_counts
 from metricloom.operators.reshape import to_matrix
 from metricloom.operators.retention import Cohorts
@@ -73,6 +74,14 @@ def retention_rolling(
     return retention.without_beginnings(retention.with_share(cells))
 
 
+def retention_curve(
+    spark: SparkSession, data: Data, *, start_date: DateLike = "2018-01-01", horizon: int = 1_500
+) -> DataFrame:
+    """One retention curve over all daily cohorts: of the players old enough to have finished day k, who came then."""
+    registrations, logins, cohorts = _players(spark, data, "daily", start_date, horizon)
+    return retention.pooled_curve(registrations, logins, cohorts)
+
+
 def cohort_activity(
     spark: SparkSession,
     data: Data,
@@ -86,10 +95,16 @@ def cohort_activity(
 
 
 def long_lived_player_visits(
-    spark: SparkSession, data: Data, *, start_date: DateLike = "2018-01-01", first_period: int = 2, horizon: int = 48
+    spark: SparkSession,
+    data: Data,
+    *,
+    cohort_type: str = "monthly",
+    start_date: DateLike = "2018-01-01",
+    first_period: int = 2,
+    horizon: int = 48,
 ) -> DataFrame:
     """A check for bots: how often players visit once they have outlasted their first months."""
-    visits = retention.tagged_visits(*_players(spark, data, "monthly", start_date, horizon))
+    visits = retention.tagged_visits(*_players(spark, data, cohort_type, start_date, horizon))
     return retention.visits_per_player(visits, first_period)
 
 
@@ -99,6 +114,16 @@ def registrations_by_year(spark: SparkSession, data: Data) -> DataFrame:
     return value_counts(years, "reg_year").withColumnRenamed("count", "players")
 
 
+def registrations_by_weekday(spark: SparkSession, data: Data) -> DataFrame:
+    """Registrations per weekday (Monday is 0), and a goodness-of-fit test of whether all weekdays are alike."""
+    weekdays = read_table(spark, data, "registrations").select(F.weekday(date_of_epoch("reg_ts")).alias("weekday"))
+    return (
+        goodness_of_fit(weekdays, "weekday", dict.fromkeys(range(7), 1))
+        .select(F.posexplode("observed").alias("weekday", "players"), "n", "chi2", "p_value")
+        .select("weekday", "players", F.try_divide("players", "n").alias("share"), "chi2", "p_value")
+    )
+
+
 def app_retention_by_source(
     spark: SparkSession, data: Data, *, cohort_type: str = "weekly", horizon: int = 15
 ) -> DataFrame:

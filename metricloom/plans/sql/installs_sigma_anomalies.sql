@@ -1,5 +1,8 @@
 WITH counts AS (
-    SELECT source, installation_date::DATE AS ds, count(*) AS installs FROM installs WHERE source IS NOT NULL GROUP BY ALL
+    SELECT source, installation_date::DATE AS ds, count(*) AS installs
+    FROM installs
+    WHERE source IS NOT NULL
+    GROUP BY ALL
 ),
 spine AS (
     SELECT source, unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY))::DATE AS ds FROM counts GROUP BY source

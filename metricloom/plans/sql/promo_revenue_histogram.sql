@@ -9,7 +9,8 @@ ranged AS (
     FROM players
     WINDOW segment AS (PARTITION BY spend_segment)
 )
-SELECT spend_segment, arm, bin, low + (high - low) * (bin - 1) / 10 AS bin_low, low + (high - low) * bin / 10 AS bin_high,
+SELECT spend_segment, arm, bin,
+    low + (high - low) * (bin - 1) / 10 AS bin_low, low + (high - low) * bin / 10 AS bin_high,
     count(*) FILTER (bin = greatest(ceil((revenue - low) * 10 / nullif(high - low, 0) - 1e-12), 1)) AS users
 FROM (SELECT *, unnest(range(1, 11))::INTEGER AS bin FROM ranged)
 GROUP BY ALL

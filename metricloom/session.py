@@ -61,10 +61,17 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/metricloom/{job}-{uuid.uuid4().hex}"
 
 
+def is_one_piece(stored: DataFrame) -> bool:
+    """Whether Spark found a materialized table small enough for a single task."""
+    return stored.rdd.getNumPartitions() <= 1
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    # Once Spark is told that a result is in one piece, it groups and joins it without a shuffle.
+    return stored.coalesce(1) if is_one_piece(stored) else stored
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricloom.operators.activity import TALLY_SCHEMA, dimension_cube, tally_events, user_days
+from metricloom.operators import activity
+from metricloom.operators.reshape import stack
 from metricloom.plans.daily_cube import cube_table
 from metricloom.session import materialize, output_folder
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_app_stream, run_stream
 from metricloom.streaming.state import Journal
 
+# A journal row is either a user's own tally or, if it has a receiver, a contact.
+_ENTRIES = f"{activity.TALLY_SCHEMA}, receiver_id bigint, messages bigint"
+
 
 def stream_daily_cube(
     spark: SparkSession,
@@ -20,11 +24,15 @@ def stream_daily_cube(
     """Keep ``daily_cube`` current. A batch replaces only the days that it touches, rebuilt from their tallies."""
     output = output_folder(spark, output, "daily_cube")
     cube, state = cube_table(spark, output), f"{output}/daily_cube_state"
-    journal = Journal(spark, f"{state}/tallies", TALLY_SCHEMA)
+    journal = Journal(spark, f"{state}/tallies", _ENTRIES)
 
     def absorb(events: DataFrame, batch: int) -> None:
-        if days := journal.record(materialize(tally_events(events)), batch):
-            cube.replace(dimension_cube(user_days(journal.read(days))))
+        arrivals = materialize(stack([activity.own_tallies(events), activity.daily_contacts(events)]))
+        if days := journal.record(arrivals, batch):
+            entries = journal.read(days)
+            contacts = activity.merge_contacts(entries.where("receiver_id IS NOT NULL"))
+            per_user = activity.combine_user_days(entries.where("receiver_id IS NULL"), contacts)
+            cube.replace(activity.dimension_cube(per_user))
 
     unused = ("post_id", "source", "exp_group")
     run_stream(read_app_stream(spark, data, files_per_batch).drop(*unused), absorb, state, every)

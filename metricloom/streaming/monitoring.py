@@ -66,7 +66,8 @@ def stream_feed_metrics(
         marked = attach(buckets, buckets.agg(F.max("bucket_start").alias("still_open")))
         store_table(marked.where("bucket_start < still_open").drop("still_open"), output, "feed_metrics")
 
-    _follow_buckets(read_stream(spark, data, "feed_actions", files_per_batch), f"{output}/feed_metrics_state", every, publish)
+    feed = read_stream(spark, data, "feed_actions", files_per_batch)
+    _follow_buckets(feed, f"{output}/feed_metrics_state", every, publish)
     return stored_table(spark, output, "feed_metrics", _BUCKETS)
 
 
@@ -94,5 +95,6 @@ def stream_feed_alerts(
         )
         store_table(breaches, output, "feed_alerts")
 
-    _follow_buckets(read_stream(spark, data, "feed_actions", files_per_batch), f"{output}/feed_alerts_state", every, publish)
+    feed = read_stream(spark, data, "feed_actions", files_per_batch)
+    _follow_buckets(feed, f"{output}/feed_alerts_state", every, publish)
     return stored_table(spark, output, "feed_alerts", _ALERTS)

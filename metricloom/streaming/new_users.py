@@ -36,7 +36,8 @@ def _entries_before(spark: SparkSession, output: str, batch: int) -> DataFrame:
     if batch == 0:
         return literal_table(spark, [], _FIRST_DATES)
     full_copy = (batch - 1) // BATCHES_PER_FULL_COPY * BATCHES_PER_FULL_COPY
-    return spark.read.schema(_FIRST_DATES).parquet(*(f"{output}/first_dates/batch={n}" for n in range(full_copy, batch)))
+    folders = (f"{output}/first_dates/batch={earlier}" for earlier in range(full_copy, batch))
+    return spark.read.schema(_FIRST_DATES).parquet(*folders)
 
 
 def _old_and_new(entries: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -48,9 +49,10 @@ def _old_and_new(entries: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def _corrections(pairs: DataFrame) -> DataFrame:
     """What the batch's users add to each day's counts now, and with a minus sign what they added before."""
-    dated = variants(pairs, "state", {name: {"event_date": name} for name in ("old", "new")}).dropna(subset="event_date")
+    dated = variants(pairs, "state", {name: {"event_date": name} for name in ("old", "new")})
+    counts = new_users_by_source(dated.where("event_date IS NOT NULL"), ["state"])
     sign = F.when(F.col("state") == "old", -1).otherwise(1)
-    return new_users_by_source(dated, ["state"]).select("event_date", *((sign * F.col(n)).alias(n) for n in _COUNTS))
+    return counts.select("event_date", *((sign * F.col(name)).alias(name) for name in _COUNTS))
 
 
 def stream_new_users(

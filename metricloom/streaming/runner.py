@@ -18,7 +18,8 @@ def read_stream(spark: SparkSession, data: Inbox, name: str, files_per_batch: in
     """The arriving files of a source table, with its declared schema."""
     use_utc(spark)
     folder = data[name] if isinstance(data, Mapping) else f"{data.rstrip('/')}/{name}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def read_app_stream(spark: SparkSession, data: Inbox, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.clock import is_one_of_days
 from metricloom.operators.joins import collect_at_most
 from metricloom.sources.folders import exists
 from metricloom.sources.sinks import MOST_DAYS, store_table, stored_table
@@ -15,7 +16,7 @@ from metricloom.sources.tables import literal_table
 
 @dataclass(frozen=True)
 class Journal:
-    """The tallies of all batches, by ``event_date``. A batch reads back the days it touches, never the history."""
+    """The dated tallies of all batches, filed by week. A batch reads back the days it touches, never the history."""
 
     spark: SparkSession
     path: str
@@ -24,18 +25,21 @@ class Journal:
     def record(self, tallies: DataFrame, batch: int) -> list[date]:
         """Store a batch's materialized tallies, in place of an earlier attempt's, and return their days."""
         days = collect_at_most(tallies.select("event_date").distinct(), MOST_DAYS, "days in one batch")
-        # Rebalancing gives a small day one file and splits a huge day among tasks.
-        writer = tallies.hint("rebalance", "event_date").withColumn("batch", F.lit(batch)).write
         if days:
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["event_date", "batch"])
+            filed = tallies.withColumns({"week": F.trunc("event_date", "week"), "batch": F.lit(batch)})
+            # Rebalancing gives a small week one file and splits a huge one; the order lets scans skip days.
+            writer = filed.hint("rebalance", "week").sortWithinPartitions("week", "batch", "event_date").write
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["week", "batch"])
         return sorted(row.event_date for row in days)
 
     def read(self, days: Sequence[date]) -> DataFrame:
         """Every batch's tallies for the given days."""
-        folders = [folder for day in days if exists(self.spark, folder := f"{self.path}/event_date={day}")]
+        weeks = {f"{self.path}/week={day - timedelta(days=day.weekday())}" for day in days}
+        folders = sorted(folder for folder in weeks if exists(self.spark, folder))
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).drop("batch")
+        filed = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return filed.where(is_one_of_days("event_date", days)).drop("week", "batch")
 
 
 @dataclass(frozen=True)
