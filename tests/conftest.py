@@ -5,6 +5,7 @@ import os
 import pytest
 
 from metricloom.session import build_session
+from tests.odd_rows import write_with_odd_rows
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +15,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.driver.memory": "4g",
+        # Hundreds of short queries finish before an optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("metricloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,11 +31,22 @@ def sample_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tiny_data, tmp_path_factory) -> str:
+    """The smallest sample tables with the rows of ``tests.odd_rows`` added."""
+    return write_with_odd_rows(tiny_data, tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def spread_out(spark):
     """Keep small data in many partitions and off the broadcast path, as large data would be."""

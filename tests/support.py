@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,24 @@ def source(spark, name: str, rows) -> dict[str, DataFrame]:
     return {name: literal_table(spark, [[row.get(column) for column in names] for row in rows], SCHEMAS[name])}
 
 
+def results(spark, experiment: str, arms: dict) -> dict[str, DataFrame]:
+    """A job's ``data`` with the results of one experiment, from each arm's values."""
+    common = {"unit_id": 1, "experiment": experiment}
+    rows = [common | {"arm": arm, "metric_value": float(x)} for arm, values in arms.items() for x in values]
+    return source(spark, "ab_results", rows)
+
+
+def two_arms(spark, cases: dict) -> DataFrame:
+    """Rows (case, arm, x) from each case's control values and test values."""
+    rows = [
+        (case, arm, float(x))
+        for case, arms in cases.items()
+        for arm, values in zip(("control", "test"), arms)
+        for x in values
+    ]
+    return literal_table(spark, rows, "case string, arm string, x double")
+
+
 def records(df: DataFrame) -> list[dict]:
     """All rows, with timestamps as UTC times without a zone."""
     return [
@@ -41,6 +60,10 @@ def keyed(df: DataFrame, *key: str) -> dict:
     return found
 
 
+def frame_of(df: DataFrame, *order: str) -> pd.DataFrame:
+    return df.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for every source table in the folder."""
     connection = duckdb.connect()
@@ -62,6 +85,25 @@ def sql_frame(folder: str, statement: str) -> pd.DataFrame:
     return connect(folder).execute(statement).df()
 
 
+def feed_units(folder: str, first, last, condition: str = "true") -> dict[int, pd.DataFrame]:
+    """Per arm, the likes, views and click-through of each user with a view on the given days."""
+    statement = f"""
+        SELECT exp_group, count(*) FILTER (action = 'like') AS likes, count(*) FILTER (action = 'view') AS views,
+            likes / views AS ctr
+        FROM feed_actions
+        WHERE event_time::DATE BETWEEN '{first}' AND '{last}' AND {condition}
+        GROUP BY exp_group, user_id HAVING views > 0
+    """
+    return dict(list(sql_frame(folder, statement).groupby("exp_group")))
+
+
+def arm_values(folder: str, experiment: str, group: str = "arm") -> dict[str, np.ndarray]:
+    """The finite values of an experiment, per arm or other group."""
+    rows = f"FROM ab_results WHERE experiment = '{experiment}' AND isfinite(metric_value)"
+    groups = sql_frame(folder, f"SELECT {group} AS name, metric_value {rows}").groupby("name")["metric_value"]
+    return {name: values.to_numpy() for name, values in groups}
+
+
 def is_close(actual, expected, tolerance: float = 1e-9) -> bool:
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(is_close(a, e, tolerance) for a, e in zip(actual, expected))
