@@ -15,6 +15,7 @@ from metricloom import plans, streaming
 from metricloom.session import build_session
 from metricloom.sources.delimited import write_delimited
 from metricloom.sources.sinks import store_table
+from metricloom.sources.tables import Data
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -39,14 +40,19 @@ def _parser_for(annotation: object) -> Callable[[str], object]:
     return str if str in choices else json.loads
 
 
+def _parse_data(text: str) -> Data:
+    return json.loads(text) if text.startswith("{") else text
+
+
 def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """One sub-command per job, with an option per keyword argument."""
     parser = argparse.ArgumentParser(prog="metricloom", description="Product analytics and experiments on Spark.")
+    parser.add_argument("--master", help="the Spark master, such as 'local[*]'; spark-submit sets it by itself")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs.items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("data", help="the folder that holds the source tables")
+        command.add_argument("data", type=_parse_data, help="the tables' folder, or a JSON object of their locations")
         command.add_argument("--save", metavar="FOLDER", help="store the result there instead of showing it")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="how to store it")
         for option in _options(job):
@@ -63,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("metricloom").setLevel(logging.INFO)
     job = jobs[chosen.job]
     options = {option.name: getattr(chosen, option.name) for option in _options(job)}
-    result = job(build_session(f"metricloom {chosen.job}"), chosen.data, **options)
+    result = job(build_session(f"metricloom {chosen.job}", chosen.master), chosen.data, **options)
     if not chosen.save:
         result.show(50, truncate=80)
     elif chosen.format == "csv":

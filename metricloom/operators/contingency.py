@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.numeric import ColumnLike, as_column, or_zero, polynomial
+from metricloom.functions.numeric import ColumnLike, as_column, or_zero
 from metricloom.functions.tails import chi2_tail
 from metricloom.operators.arms import ALPHA, SIDES, Arms, with_verdict
 from metricloom.operators.joins import attach, join_on

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.aggregates import sample_variance
 from metricloom.functions.numeric import ColumnLike, as_column, is_finite, or_zero
-from metricloom.operators.joins import attach, attach_to_rows
+from metricloom.operators.joins import attach_to_rows
 from metricloom.operators.ordering import QUARTILES, quantiles
 from metricloom.session import materialize
 
@@ -97,7 +97,7 @@ def density(
     z = (x - F.col("_value")) / F.col("bandwidth")
     height = F.sum(F.col("count") / F.col("n") * F.exp(-z * z / 2) / F.col("bandwidth")) / math.sqrt(2 * math.pi)
     return (
-        attach(values.groupBy(*by, "_value").count(), groups, by)
+        attach_to_rows(values.groupBy(*by, "_value").count(), groups, by)
         .where(F.col("bandwidth") > 0)
         .withColumn("grid_point", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .groupBy(*by, "grid_point")

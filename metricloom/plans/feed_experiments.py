@@ -162,7 +162,8 @@ def feed_ab_poisson_bootstrap(
     """Replicates of both arms' pooled click-through and their difference, under Poisson weights per user."""
     units = _units(spark, data, first, last, control, test)
     ratios = bootstrap_ratio(units, Arms(ARM, control, test), "likes", "views", replicates=replicates, seed=seed)
-    return ratios.withColumnsRenamed({"ratio_control": "ctr_control", "ratio_test": "ctr_test"})
+    every_replicate = with_all_keys(ratios, ["replicate"], zip(range(1, replicates + 1)))
+    return every_replicate.withColumnsRenamed({"ratio_control": "ctr_control", "ratio_test": "ctr_test"})
 
 
 def feed_ab_linearized_likes(

@@ -17,16 +17,31 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine the fixed costs of small queries dominate: memory pages, code generation, listing and forking.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
+
+def _is_single_machine(master: str | None) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", master or ""))
+
 
 def build_session(
     name: str = "metricloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start (or join) a session with the settings that the jobs are tuned for."""
-    builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    chosen = DEFAULT_SETTINGS | (SINGLE_MACHINE_SETTINGS if _is_single_machine(master) else {}) | dict(settings or {})
+    builder = SparkSession.builder.appName(name).config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -48,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_single_machine(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="metricloom-")
     if context.getCheckpointDir() is None:

@@ -19,6 +19,8 @@ Data = str | Mapping[str, str | DataFrame]
 
 
 def _location_in(spark: SparkSession, folder: str, name: str) -> str:
+    if folder.endswith(".csv"):
+        return folder
     parquet, delimited = (f"{folder.rstrip('/')}/{name}.{ending}" for ending in ("parquet", "csv"))
     return delimited if not exists(spark, parquet) and exists(spark, delimited) else parquet
 
@@ -28,7 +30,7 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
     ``data`` is a folder that holds ``<name>.parquet`` or ``<name>.csv``, or a mapping from table names
     to a Parquet path, the path of ';'-separated files ending in '.csv', 'table:<catalog name>' or a
-    DataFrame (for instance one read over JDBC).
+    DataFrame (for instance one read over JDBC). A job on one table also takes the '.csv' path itself.
     """
     use_utc(spark)
     schema = SCHEMAS[name]

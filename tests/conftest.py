@@ -16,9 +16,6 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
-        # Hundreds of short queries finish before an optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.buffer.pageSize": "1m",
     }
     session = build_session("metricloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -39,7 +39,8 @@ def test_goodness_of_fit_to_given_ratios(spark):
 
 def test_independence_is_corrected_only_in_two_by_two_tables_and_never_past_zero(spark):
     tables = {"small": [[10, 6], [5, 15]], "close": [[15, 9], [11, 6]], "three rows": [[20, 15], [11, 12], [7, 9]]}
-    rows = keyed(contingency.chi2_independence(counted_cells(spark, tables), "arm", "flag", ["name"], weight="weight"), "name")
+    cells = counted_cells(spark, tables)
+    rows = keyed(contingency.chi2_independence(cells, "arm", "flag", ["name"], weight="weight"), "name")
     assert_figures(rows["small"], 1e-5, chi2=3.715714, p_value=0.0539026, largest={"arm": "control", "flag": 1})
     assert_figures(rows["close"], chi2=0, p_value=1)
     assert_figures(rows["three rows"], 1e-5, chi2=0.954407, df=2, p_value=0.620516)
@@ -57,7 +58,8 @@ def test_fishers_test_is_exact_from_tiny_to_huge_tables(spark):
     }
     huge = [[10**8, 9 * 10**8], [10**8 + 30_000, 9 * 10**8 - 30_000]]
     cells = counted_cells(spark, tables | {"huge": huge})
-    rows = keyed(contingency.fisher_exact(contingency.two_by_two(cells, CONTROL_AND_TEST, "flag", ["name"], "weight")), "name")
+    counts = contingency.two_by_two(cells, CONTROL_AND_TEST, "flag", ["name"], "weight")
+    rows = keyed(contingency.fisher_exact(counts), "name")
     for name, (control, test) in tables.items():
         assert rows[name]["p_value"] == pytest.approx(textbook.fisher_p(*control, *test), rel=1e-9, abs=0)
     assert_figures(rows["huge"], 1e-6, p_value=textbook.chi2_p(textbook.chi2(huge, yates=True), 1))
@@ -73,7 +75,8 @@ def test_every_version_gets_a_z_test_and_an_exact_test(spark, awkward_data):
         if table.sum(axis=1).all():
             rates = table[:, 0] / table.sum(axis=1)
             z = math.copysign(math.sqrt(textbook.chi2(table)), rates[0] - rates[1]) if table.sum(axis=0).all() else None
-            assert_figures(z_tests.pop(version), rate_1=rates[1], z=z, p_value=None if z is None else textbook.normal_p(z))
+            tail = None if z is None else textbook.normal_p(z)
+            assert_figures(z_tests.pop(version), rate_1=rates[1], z=z, p_value=tail)
     assert not z_tests and not exact_tests
 
 
@@ -93,7 +96,8 @@ def test_the_smallest_cell_chooses_the_test(spark, sample_data):
 def test_the_email_test_gives_the_same_from_rows_and_from_counted_cells(spark, tiny_data):
     arms = arm_values(tiny_data, "email")
     table = [[int((arms[arm] == flag).sum()) for flag in (1, 0)] for arm in ("control", "test")]
-    from_cells = experiments.click_rate_chi2(counted_cells(spark, {"": table}), CONTROL_AND_TEST, "flag", weight="weight")
+    cells = counted_cells(spark, {"": table})
+    from_cells = experiments.click_rate_chi2(cells, CONTROL_AND_TEST, "flag", weight="weight")
     assert records(from_cells) == records(experiments.email_chi2_test(spark, tiny_data))
     for variant, row in keyed(from_cells, "variant").items():
         chi2 = textbook.chi2(table, yates=variant == "yates")

@@ -77,7 +77,8 @@ def test_the_app_report_agrees_with_the_history(spark, sample_data):
     report = keyed(reports.app_report(spark, sample_data), "metric")
     assert len(report) == 16
     for metric in (name for name in report if not name.startswith("new_users")):
-        changes = {"change_1d": today[metric] / yesterday[metric] - 1, "change_7d": today[metric] / last_week[metric] - 1}
+        earlier = {"change_1d": yesterday[metric], "change_7d": last_week[metric]}
+        changes = {name: today[metric] / value - 1 for name, value in earlier.items()}
         assert_figures(report[metric], value=today[metric], **changes)
 
 
@@ -114,7 +115,8 @@ def test_retention_reads_delimited_files_and_takes_every_option(spark, tmp_path)
 def test_rolling_retention_can_drop_players_last_seen_beyond_the_horizon(spark):
     registrations = spark.sql("VALUES (1L, 0L, 'paid'), (2L, 0L, 'paid') AS t(uid, reg_ts, channel)")
     logins = spark.sql(f"VALUES (1L, {9 * DAY}L), (2L, 5L) AS t(uid, auth_ts)")
-    cells = rolling_cells(registrations, logins, Cohorts.choose(registrations, horizon=2), ["channel"], drop_beyond=True)
+    cohorts = Cohorts.choose(registrations, horizon=2)
+    cells = rolling_cells(registrations, logins, cohorts, ["channel"], drop_beyond=True)
     assert records(cells) == [{"channel": "paid", "cohort": date(1970, 1, 1), "period": 0, "users": 1}]
 
 

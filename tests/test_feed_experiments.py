@@ -69,10 +69,12 @@ def test_buckets_add_up_to_their_arms_and_are_what_is_tested(spark, sample_data,
     buckets = frame_of(feed_experiments.feed_ab_bucket_test(spark, sample_data), "exp_group", "bucket")
     assert buckets["bucket"].tolist() == [*range(50)] * 2
     for arm, rows in buckets.groupby("exp_group"):
-        assert rows[["users", "likes", "views"]].sum().tolist() == [len(units[arm]), *units[arm][["likes", "views"]].sum()]
+        assert rows["users"].sum() == len(units[arm])
+        assert rows[["likes", "views"]].sum().tolist() == units[arm][["likes", "views"]].sum().tolist()
     control, test = (rows.dropna() for _, rows in buckets.groupby("exp_group")["bucket_ctr"])
     t, _, welch_p = textbook.welch(control, test)
-    np.testing.assert_allclose(buckets[["t", "welch_p", "mw_p"]], [[t, welch_p, textbook.mann_whitney(control, test)[2]]] * 100)
+    mw_p = textbook.mann_whitney(control, test)[2]
+    np.testing.assert_allclose(buckets[["t", "welch_p", "mw_p"]], [[t, welch_p, mw_p]] * 100)
 
 
 def test_poisson_replicates_scatter_as_the_delta_method_predicts(spark, sample_data, units):

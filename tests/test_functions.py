@@ -15,7 +15,8 @@ from tests.support import INF, NAN, assert_figures, only, records
 
 
 def apply(spark, function, kind: str, values) -> list:
-    return [row["y"] for row in records(literal_table(spark, zip(values), f"x {kind}").select(function("x").alias("y")))]
+    table = literal_table(spark, zip(values), f"x {kind}")
+    return [row["y"] for row in records(table.select(function("x").alias("y")))]
 
 
 @pytest.mark.parametrize(
@@ -90,10 +91,13 @@ def test_tails_match_integrated_densities(spark):
 def test_normal_quantile_is_precise_far_into_the_tails(spark):
     chances = [1e-200, 1e-12, 0.01, 0.075, 0.3, 0.5, 0.975]
     rows = tails.with_normal_quantile(literal_table(spark, zip([*chances, 0.0]), "p double"), "z", F.col("p"))
-    assert [row.z for row in rows.collect()] == [*(pytest.approx(NormalDist().inv_cdf(p), 1e-14) for p in chances), None]
+    expected = [pytest.approx(NormalDist().inv_cdf(p), rel=1e-14) for p in chances]
+    assert [row.z for row in rows.collect()] == [*expected, None]
 
 
-@pytest.mark.parametrize(("groups", "df", "tabulated"), [(2, 1, 17.97), (3, 10, 3.877), (10, 5, 6.995), (4, 1e9, 3.633)])
+@pytest.mark.parametrize(
+    ("groups", "df", "tabulated"), [(2, 1, 17.97), (3, 10, 3.877), (10, 5, 6.995), (4, 1e9, 3.633)]
+)
 def test_studentized_range_matches_published_tables(groups, df, tabulated):
     assert studentized_range.critical_value(0.05, groups, df) == pytest.approx(tabulated, rel=2e-4)
 

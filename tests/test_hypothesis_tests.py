@@ -6,7 +6,6 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from metricloom.functions.studentized_range import critical_value, upper_tail
 from metricloom.operators.anova import two_way_anova
@@ -42,7 +41,8 @@ def test_welchs_test_in_each_direction(spark, sample_data):
 
 def test_a_t_test_ignores_offsets_and_is_null_where_undefined(spark):
     control, test = np.arange(300) / 8, np.arange(200) / 4
-    cases = {"far": (control + 1e11, test + 1e11), "flat": ([0.1] * 9, [0.3] * 7), "single": ([1, 2], [3]), "empty": ([1], [])}
+    cases = {"far": (control + 1e11, test + 1e11), "flat": ([0.1] * 9, [0.3] * 7)}
+    cases |= {"single": ([1, 2], [3]), "empty": ([1], [])}
     rows = keyed(t_test(two_arms(spark, cases).repartition(5), CONTROL_AND_TEST, "x", ["case"]), "case")
     assert_figures(rows.pop("far"), 1e-5, t=textbook.welch(control, test)[0])
     for row in rows.values():
@@ -52,7 +52,8 @@ def test_a_t_test_ignores_offsets_and_is_null_where_undefined(spark):
 def test_the_rank_test_matches_counting_all_pairs(spark, sample_data, spread_out):
     arms = arm_values(sample_data, "receipt")
     u, z, p = textbook.mann_whitney(arms["control"], arms["test"])
-    ranks, pairs = pd.Series([*arms["test"], *arms["control"]]).rank(ascending=False), len(arms["test"]) * len(arms["control"])
+    ranks = pd.Series([*arms["test"], *arms["control"]]).rank(ascending=False)
+    pairs = len(arms["test"]) * len(arms["control"])
     rows = keyed(experiments.receipt_mann_whitney(spark, sample_data), "variant")
     assert_figures(rows["corrected"], u_test=u, u_control=pairs - u, z=z, p_value=p)
     assert_figures(rows["plain"], z=(u - pairs / 2) / math.sqrt(pairs * (len(ranks) + 1) / 12))
@@ -76,7 +77,8 @@ def test_the_scorecard_tests_each_pair_of_arms_on_its_own_rows(spark, tiny_data)
         first, second = arms[row["arm_1"]], arms[row["arm_2"]]
         (t, _, welch_p), (u, _, mw_p) = textbook.welch(first, second), textbook.mann_whitney(first, second)
         assert row["arm_1"] < row["arm_2"]
-        assert_figures(row, 1e-7, n_1=len(first), mean_2=second.mean(), lift_pct=100 * (second.mean() / first.mean() - 1))
+        lift = 100 * (second.mean() / first.mean() - 1)
+        assert_figures(row, 1e-7, n_1=len(first), mean_2=second.mean(), lift_pct=lift)
         assert_figures(row, 1e-7, t=t, welch_p=welch_p, u=u, mw_p=mw_p)
 
 
@@ -120,7 +122,12 @@ def test_two_way_anova_matches_nested_regressions_in_awkward_designs(spark):
         "one arm": ["ax", "ay"],
     }
     rng = np.random.default_rng(5)
-    rows = [(name, *cell, x) for name, cells in designs.items() for cell in cells for x in rng.normal(size=rng.integers(2, 9))]
+    rows = [
+        (name, *cell, x)
+        for name, cells in designs.items()
+        for cell in cells
+        for x in rng.normal(size=rng.integers(2, 9))
+    ]
     table = literal_table(spark, rows, "design string, a string, b string, x double")
     found = keyed(two_way_anova(table, "a", "b", "x", ["design"]), "design", "term")
     for design, frame in pd.DataFrame(rows, columns=table.columns).groupby("design"):
@@ -153,7 +160,8 @@ def test_shapiro_wilk_on_published_and_degenerate_samples(spark):
         "constant": [0.1] * 5,
         "too few": [1, 2],
     }
-    table = literal_table(spark, [(name, float(x)) for name, xs in samples.items() for x in xs], "name string, x double")
+    values = [(name, float(x)) for name, sample in samples.items() for x in sample]
+    table = literal_table(spark, values, "name string, x double")
     rows = keyed(shapiro_wilk(table, "x", ["name"]), "name")
     assert_figures(rows["weights of eleven men"], 1e-3, w=0.7888, p_value=0.006704, is_normal=False)
     assert_figures(rows["three"], 1e-4, w=27 / 28, p_value=0.6369)

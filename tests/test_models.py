@@ -66,12 +66,14 @@ def shop_users(sample_data):
 def test_purchase_models_match_a_fit_on_the_single_rows(spark, sample_data, shop_users):
     system = pd.get_dummies(shop_users[["intercept", "os"]], drop_first=True)
     additive = system.assign(variant=shop_users["variant"])
-    interaction = additive.assign(**{f"{name}:variant": system[name] * shop_users["variant"] for name in system.columns[1:]})
+    products = {f"{name}:variant": system[name] * shop_users["variant"] for name in system.columns[1:]}
+    interaction = additive.assign(**products)
     rows = keyed(shop.purchase_logit_model(spark, sample_data), "model", "term")
     for model, design in {"system": system, "additive": additive, "interaction": interaction}.items():
         coefficients, errors, loss = textbook.logistic(design, shop_users["purchase"])
         for term, coefficient, error in zip(design, coefficients, errors):
-            figures = {"coefficient": coefficient, "std_error": error, "p_value": textbook.normal_p(coefficient / error)}
+            p_value = textbook.normal_p(coefficient / error)
+            figures = {"coefficient": coefficient, "std_error": error, "p_value": p_value}
             assert_figures(rows.pop((model, term)), 1e-6, n=len(design), aic=2 * (design.shape[1] + loss), **figures)
     assert not rows
 
@@ -165,7 +167,8 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
 
 
 def test_wide_vectors_are_clustered_as_well_as_by_direct_kmeans(spark, tiny_data):
-    vectors, rng = np.stack(sql_frame(tiny_data, "FROM embeddings")["embedding"]).astype(float), np.random.default_rng(13)
+    vectors = np.stack(sql_frame(tiny_data, "FROM embeddings")["embedding"]).astype(float)
+    rng = np.random.default_rng(13)
     found = frame_of(embeddings.embedding_kmeans(spark, tiny_data), "vec_id")
     assert len(found) == len(vectors) and found["cluster"].nunique() == 10
     assert found["squared_distance"].sum() <= 1.01 * textbook.kmeans_sse(vectors, 10, rng)
@@ -194,7 +197,8 @@ def test_kmeans_clusters_can_be_judged_by_their_silhouettes(spark, tiny_data):
 )
 def test_silhouettes_in_degenerate_groupings(spark, points, labels, expected):
     rows = literal_table(spark, zip(points, labels), "x int, label string")
-    assert [row["silhouette"] for row in records(silhouette.with_silhouette(rows, ["x"], "label").orderBy("x"))] == expected
+    scored = silhouette.with_silhouette(rows, ["x"], "label").orderBy("x")
+    assert [row["silhouette"] for row in records(scored)] == expected
 
 
 def agreement(first, second) -> float:
@@ -222,6 +226,7 @@ def test_linking_micro_clusters_agrees_with_linking_all_cars(spark, tiny_data, m
 
 def test_a_hierarchy_is_cut_by_distance_or_by_count_but_not_both(spark):
     points = literal_table(spark, enumerate([50.0, 0.0, 0.0, 1.0, 9.0]), "id int, x double")
-    assert frame_of(hierarchy.average_linkage(points, "id", ["x"], clusters=2).labels, "id")["cluster"].tolist() == [1, 2, 2, 2, 2]
+    labels = hierarchy.average_linkage(points, "id", ["x"], clusters=2).labels
+    assert frame_of(labels, "id")["cluster"].tolist() == [1, 2, 2, 2, 2]
     with pytest.raises(ValueError, match="either"):
         hierarchy.average_linkage(points, "id", ["x"], distance=1.0, clusters=2)

@@ -102,7 +102,8 @@ def test_a_seed_fixes_the_replicates_in_any_row_order(spark, statistic):
 def test_the_offer_report_is_right_even_for_a_handful_of_payers(spark, tiny_data, tmp_path):
     arms = arm_values(tiny_data, "promo")
     rows = keyed(promo.promo_ab_report(spark, tiny_data, output=str(tmp_path)), "metric")
-    for metric, values in {"paying_pct": lambda x: 100 * (x > 0), "arpu": lambda x: x, "arppu": lambda x: x[x > 0]}.items():
+    metrics = {"paying_pct": lambda x: 100 * (x > 0), "arpu": lambda x: x, "arppu": lambda x: x[x > 0]}
+    for metric, values in metrics.items():
         control, test = values(arms["a"]), values(arms["b"])
         assert_figures(rows[metric], mean_control=control.mean(), diff=test.mean() - control.mean())
         assert_summarizes(rows[metric], direct_bootstrap(control, test, np.mean))
@@ -151,7 +152,8 @@ def assert_rejects_as_direct_subsamples(row: dict, users: pd.DataFrame, replicat
     chance = 0.0
     if min(sizes):
         pooled = np.average(rates, axis=0, weights=sizes)
-        chance = np.mean(np.abs(rates[0] - rates[1]) > 1.96 * np.sqrt(pooled * (1 - pooled) * (1 / sizes[0] + 1 / sizes[1])))
+        error = np.sqrt(pooled * (1 - pooled) * (1 / sizes[0] + 1 / sizes[1]))
+        chance = np.mean(np.abs(rates[0] - rates[1]) > 1.96 * error)
     assert row["fpr"] == pytest.approx(chance, abs=4 * math.sqrt(chance * (1 - chance) / replicates) + 0.003)
 
 
@@ -201,3 +203,14 @@ def test_samples_of_arms_have_exact_sizes_and_resemble_their_arms(spark, sample_
         assert sample["draw"].tolist() == [*range(1, 1 + (1_000 if mode == "with" else min(1_000, len(members))))]
         assert set(drawn) <= set(available) if mode == "with" else drawn <= available
         assert max(largest_gap(sample[name], members[name]) for name in ("unit_id", "metric_value")) < 0.07
+
+
+def test_estimated_quantiles_are_values_of_the_arm_at_nearly_the_right_rank(spark, large_data):
+    estimates = frame_of(diagnostics.approx_arm_quantiles(spark, large_data), "pct")
+    assert len(estimates) == 17 * 6
+    for experiment, rows in estimates.groupby("experiment"):
+        arms = arm_values(large_data, experiment)
+        for row in rows.itertuples():
+            below, up_to = (arms[row.arm] < row.estimate).sum(), (arms[row.arm] <= row.estimate).sum()
+            assert row.n == len(arms[row.arm]) and below < up_to
+            assert below - row.n / 2_000 <= row.pct * row.n / 100 <= up_to + row.n / 2_000 + 1

@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from metricloom import plans
 from metricloom.streaming import daily_cube, experiment_monitor, monitoring, new_users
@@ -77,7 +76,8 @@ def test_an_earlier_row_moves_a_first_date_back_across_a_full_copy(spark, tiny_d
 
 
 def test_the_monitor_tests_the_experiment_through_each_day(spark, sample_data, tmp_path):
-    days = keyed(run_with_a_crash(spark, experiment_monitor.stream_ab_monitor, sample_data, FEED, tmp_path), "through_date")
+    table = run_with_a_crash(spark, experiment_monitor.stream_ab_monitor, sample_data, FEED, tmp_path)
+    days = keyed(table, "through_date")
     assert sorted(days) == [date(2022, 5, day) for day in range(24, 31)]
     for day, row in days.items():
         units = feed_units(sample_data, "2022-05-24", day)
@@ -91,7 +91,8 @@ def test_an_outage_raises_an_alert_that_late_rows_withdraw(spark, tiny_data, tmp
     def arrive(buckets) -> dict:
         times = [datetime(2022, 1, 1) + bucket * timedelta(minutes=15) for bucket in buckets]
         rows = [{"user_id": 1, "action": "view", "event_time": time} for time in times]
-        deliver(tmp_path, "feed_actions", pa.Table.from_pylist(rows, pq.read_schema(f"{tiny_data}/feed_actions.parquet")))
+        schema = pq.read_schema(f"{tiny_data}/feed_actions.parquet")
+        deliver(tmp_path, "feed_actions", pa.Table.from_pylist(rows, schema))
         return keyed(monitoring.stream_feed_alerts(spark, str(tmp_path), output=str(tmp_path / "output")), "metric")
 
     alerts = arrive([*range(8), 9, 9, 9])
