@@ -56,7 +56,8 @@ def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
         command.add_argument("--save", metavar="FOLDER", help="store the result there instead of showing it")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="how to store it")
         for option in _options(job):
-            flag, parse = f"--{option.name.replace('_', '-')}", _parser_for(option.annotation)
+            flag = f"--{option.name.replace('_', '-')}"
+            parse = _parser_for(option.annotation)
             command.add_argument(flag, type=parse, default=option.default, help="default: %(default)s")
     return parser
 

@@ -28,6 +28,11 @@ def epoch_seconds(moment: datetime | DateLike) -> int:
     return int(moment.replace(tzinfo=moment.tzinfo or timezone.utc).timestamp())
 
 
+def day_at(seconds: int) -> date:
+    """The date of epoch seconds."""
+    return datetime.fromtimestamp(seconds, timezone.utc).date()
+
+
 def timestamp_at(seconds: int) -> Column:
     """A constant timestamp from epoch seconds."""
     return F.timestamp_seconds(F.lit(seconds))
@@ -38,7 +43,8 @@ def within_days(timestamp: ColumnLike, first: DateLike | None, last: DateLike |
 
     The test is a plain range on the column, which file scans can use to skip data.
     """
-    timestamp, inside = as_column(timestamp), F.lit(True)
+    timestamp = as_column(timestamp)
+    inside = F.lit(True)
     if first is not None:
         inside &= timestamp >= timestamp_at(epoch_seconds(first))
     if last is not None:

@@ -40,7 +40,8 @@ def relative_change(value: ColumnLike, earlier: ColumnLike) -> Column:
 def rounded_percent(part: ColumnLike, whole: ColumnLike) -> Column:
     """``100 * part / whole`` for integers, with the exact quotient rounded half to even to two decimals."""
     part, whole = as_column(part), as_column(whole)
-    scaled, divisor = part.cast("decimal(20,0)") * 10_000, whole.cast("decimal(20,0)")
+    scaled = part.cast("decimal(20,0)") * 10_000
+    divisor = whole.cast("decimal(20,0)")
     remainder = scaled % divisor
     truncated = ((scaled - remainder) / divisor).cast("decimal(26,0)")
     excess = F.abs(remainder) * 2 - F.abs(divisor)

@@ -69,8 +69,12 @@ def chi2_tail(statistic: ColumnLike, df: ColumnLike) -> Column:
 
 def f_tail(f: ColumnLike, df_effect: ColumnLike, df_error: ColumnLike) -> Column:
     """The upper tail of the F distribution, taken from whichever end keeps more digits."""
-    f, df_effect, df_error = as_column(f), as_column(df_effect), as_column(df_error)
-    effect, a, b = f * df_effect, df_effect / 2, df_error / 2
+    f = as_column(f)
+    df_effect = as_column(df_effect)
+    df_error = as_column(df_error)
+    effect = f * df_effect
+    a = df_effect / 2
+    b = df_error / 2
     total = effect + df_error
     return (
         F.when(df_error > _ASYMPTOTIC_DF, chi2_tail(effect, df_effect))

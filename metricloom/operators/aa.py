@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.numeric import is_finite, or_zero
+from metricloom.functions.numeric import or_zero
 from metricloom.functions.tails import normal_tail, t_tail
 from metricloom.operators.arms import ALPHA, SIDES, Arms
 from metricloom.operators.means import with_t_statistic, with_z_statistic
-from metricloom.operators.resampling import line_up, replicate_sums, subsample
+from metricloom.operators.resampling import Resampled, line_up_values, observed_figures, replicate_sums, subsample
 
 TESTS = ("welch", "t", "proportions")
 
@@ -49,19 +49,18 @@ def _moments_from_sums(side: str) -> dict[str, Column]:
     return {f"mean_{side}": F.try_divide(total, n), f"var_{side}": variance}
 
 
-def subsample_p_values(df: DataFrame, arms: Arms, value: str, audit: Audit, by: Sequence[str] = ()) -> DataFrame:
+def subsample_tests(df: DataFrame, arms: Arms, value: str, audit: Audit, by: Sequence[str] = ()) -> Resampled:
     """The two-sided ``p_value`` of every ``replicate`` of every group; null where the test is undefined."""
-    rows = df.where(is_finite(value)).withColumn("_value", F.col(value).cast("double"))
+    cells = line_up_values(df, arms, value, by)
     number = F.col("_value") if audit.test == "proportions" else F.col("_value") - F.col("centre")
     terms = {"sum": number, "squares": number * number}
-    cells = line_up(rows, arms, ["_value"], by)
     sums = replicate_sums(cells, terms, subsample(audit.draws), audit.replicates, audit.seed, by)
     moments = sums.withColumns({name: figure for side in SIDES for name, figure in _moments_from_sums(side).items()})
     if audit.test == "proportions":
         tested = with_z_statistic(moments).withColumn("p_value", normal_tail("z"))
     else:
         tested = with_t_statistic(moments, equal_variance=audit.test == "t").withColumn("p_value", t_tail("t", "df"))
-    return tested.select(*by, "replicate", "p_value")
+    return Resampled(observed_figures(cells, by), tested.select(*by, "replicate", "p_value"))
 
 
 def false_positive_rate(p_values: DataFrame, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:

@@ -54,7 +54,8 @@ def one_way_anova(df: DataFrame, group: str, value: str, by: Sequence[str] = (),
 
 def with_median_distance(df: DataFrame, group: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The usable rows, each with the absolute ``distance`` of its value from its group's exact median."""
-    rows, keys = _observations(df, [group], value, by), [*by, group]
+    rows = _observations(df, [group], value, by)
+    keys = [*by, group]
     medians = quantiles(rows, value, {"_median": 0.5}, keys).drop("n")
     distance = F.abs(F.col(value) - F.col("_median"))
     return attach_to_rows(rows, medians, keys).withColumn("distance", distance).drop("_median")
@@ -115,8 +116,10 @@ def _level_means(levels: np.ndarray, n: np.ndarray, values: np.ndarray) -> np.nd
 
 
 def _type_two_table(cells: pd.DataFrame, first: str, second: str) -> pd.DataFrame:
-    a, b = pd.factorize(cells[first])[0], pd.factorize(cells[second])[0]
-    n, means = cells["n"].to_numpy(float), (cells["mean"] - cells["mean"].median()).to_numpy()
+    a = pd.factorize(cells[first])[0]
+    b = pd.factorize(cells[second])[0]
+    n = cells["n"].to_numpy(float)
+    means = (cells["mean"] - cells["mean"].median()).to_numpy()
     fitted, parameters = _additive_fit(*sorted((a, b), key=np.max), n, means)
     terms = [
         (first, n @ (fitted - _level_means(b, n, means)) ** 2, parameters - b.max() - 1),

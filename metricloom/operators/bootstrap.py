@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.aggregates import mean, population_variance
-from metricloom.functions.numeric import is_finite
 from metricloom.functions.tails import normal_tail
 from metricloom.operators.arms import ALPHA, SIDES, Arms, with_verdict
 from metricloom.operators.paired_median import paired_median_replicates
-from metricloom.operators.resampling import POISSON_WEIGHTS, TO_LARGER_SIZE, TO_OWN_SIZE, line_up, replicate_sums
+from metricloom.operators.resampling import (
+    POISSON_WEIGHTS,
+    TO_LARGER_SIZE,
+    TO_OWN_SIZE,
+    Resampled,
+    line_up,
+    line_up_values,
+    observed_figures,
+    replicate_sums,
+)
 
 STATISTICS = ("mean", "median")
 SUMMARY_COLUMNS = ("boot_mean", "boot_sd", "ci_low", "ci_high", "p_value", "significant")
 
 
-def _cells(df: DataFrame, arms: Arms, value: str, by: Sequence[str]) -> DataFrame:
-    return line_up(df.where(is_finite(value)).withColumn("_value", F.col(value).cast("double")), arms, ["_value"], by)
-
-
 def bootstrap_means(
     df: DataFrame,
     arms: Arms,
@@ -29,18 +33,18 @@ def bootstrap_means(
     replicates: int = 1_000,
     seed: int = 0,
     own_size: bool = False,
-) -> DataFrame:
+) -> Resampled:
     """Per ``replicate``: ``mean_control``, ``mean_test`` and their ``diff`` after drawing with replacement.
 
     Both arms are drawn to the larger arm's size, which understates the smaller arm's variance;
     ``own_size`` draws each to its own.
     """
-    cells = _cells(df, arms, value, by)
+    cells = line_up_values(df, arms, value, by)
     terms = {"offset": F.col("_value") - F.col("centre"), "sum": F.col("_value")}
     sums = replicate_sums(cells, terms, TO_OWN_SIZE if own_size else TO_LARGER_SIZE, replicates, seed, by)
     diff = F.try_divide("offset_test", "n_test") - F.try_divide("offset_control", "n_control")
     means = (F.try_divide(f"sum_{side}", f"n_{side}").alias(f"mean_{side}") for side in SIDES)
-    return sums.select(*by, "replicate", *means, diff.alias("diff"))
+    return Resampled(observed_figures(cells, by), sums.select(*by, "replicate", *means, diff.alias("diff")))
 
 
 def bootstrap_difference(
@@ -52,13 +56,14 @@ def bootstrap_difference(
     statistic: str = "mean",
     replicates: int = 1_000,
     seed: int = 0,
-) -> DataFrame:
+) -> Resampled:
     """Per ``replicate``: draw both arms to the larger size, pair the draws, and take the mean or median ``diff``."""
     if statistic not in STATISTICS:
         raise ValueError(f"statistic must be one of {STATISTICS}, not {statistic!r}")
-    if statistic == "median":
-        return paired_median_replicates(_cells(df, arms, value, by), "_value", replicates, seed, by)
-    return bootstrap_means(df, arms, value, by, replicates=replicates, seed=seed).select(*by, "replicate", "diff")
+    if statistic == "mean":
+        return bootstrap_means(df, arms, value, by, replicates=replicates, seed=seed)
+    cells = line_up_values(df, arms, value, by)
+    return Resampled(observed_figures(cells, by), paired_median_replicates(cells, "_value", replicates, seed, by))
 
 
 def bootstrap_ratio(

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DateLike, within_days
 from metricloom.functions.numeric import hash_bucket
 from metricloom.operators.activity import action_counts
 from metricloom.operators.arms import ALPHA, SIDES, Arms
@@ -23,12 +22,10 @@ BUCKETS = 50
 SCORES = {"raw": "ctr", "smoothed": "smoothed_ctr", "linearized": "linearized_likes"}
 
 
-def experiment_actions(
-    feed: DataFrame, first: DateLike, last: DateLike, arms: Sequence[int] | None = None
-) -> DataFrame:
-    """The views and likes of an experiment's days, in the given arms or else in any."""
-    in_an_arm = F.col(ARM).isNotNull() if arms is None else F.col(ARM).isin(*arms)
-    return feed.where(within_days("event_time", first, last) & in_an_arm & F.col("action").isin("view", "like"))
+def experiment_actions(feed: DataFrame, arms: Sequence[int] = ()) -> DataFrame:
+    """The views and likes in the given arms, or else in any."""
+    in_an_arm = F.col(ARM).isin(*arms) if arms else F.col(ARM).isNotNull()
+    return feed.where(in_an_arm & F.col("action").isin("view", "like"))
 
 
 def _viewers(tallies: DataFrame) -> DataFrame:
@@ -59,7 +56,10 @@ def with_scores(units: DataFrame, arms: Arms, by: Sequence[str] = (), smoothing:
     def of_own_arm(name: str) -> Column:
         return F.coalesce(*(arms.only(side, f"{name}_{side}") for side in SIDES))
 
-    likes, views, arm_likes, arm_views = F.col("likes"), F.col("views"), of_own_arm("likes"), of_own_arm("views")
+    likes = F.col("likes")
+    views = F.col("views")
+    arm_likes = of_own_arm("likes")
+    arm_views = of_own_arm("views")
     smoothed = (likes * arm_views + smoothing * arm_likes) / ((views + smoothing) * arm_views)
     linearized = F.expr("(likes * views_control - views * likes_control) / views_control")
     return attach_to_rows(units, totals, by).select(

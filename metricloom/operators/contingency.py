@@ -190,7 +190,8 @@ def _fisher_p_values(tables: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("_observed", _log_likelihood("0"))
     )
-    centre, reach = F.rint(F.col(_RATES[0]) - F.col(_CELLS[0])), F.ceil(501 + F.sqrt(1_500 * F.least(*_RATES)))
+    centre = F.rint(F.col(_RATES[0]) - F.col(_CELLS[0]))
+    reach = F.ceil(501 + F.sqrt(1_500 * F.least(*_RATES)))
     lowest = F.greatest(-F.least("hits_control", "misses_test"), centre - reach)
     highest = F.least("misses_control", "hits_test", centre + reach)
     # The offset keeps the likeliest tables away from underflow; it cancels in the quotient.

@@ -24,7 +24,9 @@ def bin_number(value: ColumnLike, low: ColumnLike, high: ColumnLike, bins: int,
     """
     if closed not in ("left", "right"):
         raise ValueError(f"closed must be 'left' or 'right', not {closed!r}")
-    value, low, high = as_column(value), as_column(low), as_column(high)
+    value = as_column(value)
+    low = as_column(low)
+    high = as_column(high)
     position = F.try_divide((value - low) * bins, high - low)
     number = F.floor(position + _EDGE_PRECISION) + 1 if closed == "left" else F.ceil(position - _EDGE_PRECISION)
     return F.when(value.isNotNull(), F.least(F.greatest(number, F.lit(1)), F.lit(bins)).cast("int"))
@@ -110,7 +112,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), reach: float =
     """Quartiles, the whiskers within ``reach`` interquartile ranges of them, and the outliers beyond."""
     values = df.where(is_finite(value)).select(*by, F.col(value).cast("double").alias("_value"))
     number, q25, q75 = F.col("_value"), F.col("q25"), F.col("q75")
-    too_low, too_high = number < q25 - reach * (q75 - q25), number > q75 + reach * (q75 - q25)
+    too_low = number < q25 - reach * (q75 - q25)
+    too_high = number > q75 + reach * (q75 - q25)
     return (
         attach_to_rows(values, quantiles(values, "_value", QUARTILES, by), by)
         .groupBy(*by)

@@ -62,17 +62,21 @@ def _design(rows: pd.DataFrame, time: np.ndarray, known: np.ndarray) -> dict[str
 def _fit_series(rows: pd.DataFrame, coverage: float) -> pd.DataFrame:
     """Fit the rows that have a ``_known`` value, and give every row its components and interval."""
     rows = rows.sort_values("_day", ignore_index=True)
-    days, known = rows["_day"].to_numpy(), rows["_known"].notna().to_numpy()
-    y, time = rows["_known"].to_numpy(float)[known], (days - days[known][0]) / max(np.ptp(days[known]), 1)
+    days = rows["_day"].to_numpy()
+    known = rows["_known"].notna().to_numpy()
+    y = rows["_known"].to_numpy(float)[known]
+    time = (days - days[known][0]) / max(np.ptp(days[known]), 1)
     parts = _design(rows, time, known)
-    scale, bends = np.abs(y).max() or 1.0, slice(2, parts["trend"].shape[1])
+    scale = np.abs(y).max() or 1.0
+    bends = slice(2, parts["trend"].shape[1])
     coefficients = scale * _posterior_mode(np.hstack(list(parts.values()))[known], y / scale, bends)
     borders = np.cumsum([columns.shape[1] for columns in parts.values()])
     effects = {name: columns @ own for (name, columns), own in zip(parts.items(), np.split(coefficients, borders))}
     yhat = sum(effects.values())
 
     misses = np.abs(y - yhat[known])
-    rmse, z = np.sqrt(np.mean(misses**2)), NormalDist().inv_cdf((1 + coverage) / 2)
+    rmse = np.sqrt(np.mean(misses**2))
+    z = NormalDist().inv_cdf((1 + coverage) / 2)
     noise_reach = max(z * rmse, np.quantile(misses, coverage))
     # Beyond the history the trend goes on bending as often and as sharply as it did.
     bend_variance = 2 * np.abs(coefficients[bends]).sum() ** 2 / max(len(coefficients[bends]), 1)
@@ -131,7 +135,8 @@ def backtest(
     """
     marked = with_holdout(_long_enough(series, 2 * holdout, by), holdout, by=by)
     fitted = _fit(marked.withColumn("_known", F.when(~F.col("is_holdout"), F.col("y"))), calendar, by, coverage)
-    error, held_back = F.col("y") - F.col("yhat"), Window.partitionBy(*by)
+    error = F.col("y") - F.col("yhat")
+    held_back = Window.partitionBy(*by)
     return (
         fitted.where("is_holdout")
         .withColumns({"error": error, "pct_error": F.try_divide(100 * error, "y")})

@@ -53,11 +53,16 @@ def covariate_patterns(df: DataFrame, flag: str, covariates: Sequence[str]) -> D
 
 def _derivatives(batch: pa.RecordBatch, places: Sequence[int], coefficients: np.ndarray) -> np.ndarray:
     """The negative log-likelihood of a batch of patterns, its gradient and its Hessian, as one flat vector."""
-    design, hits, misses = as_matrix(batch["design"])[:, places], batch["hits"].to_numpy(), batch["misses"].to_numpy()
+    design = as_matrix(batch["design"])[:, places]
+    hits = batch["hits"].to_numpy()
+    misses = batch["misses"].to_numpy()
     log_odds = design @ coefficients
-    cost_of_hit, cost_of_miss = np.logaddexp(0, -log_odds), np.logaddexp(0, log_odds)
-    p, q = np.exp(-cost_of_hit), np.exp(-cost_of_miss)
-    gradient, hessian = (misses * p - hits * q) @ design, design.T * ((hits + misses) * p * q) @ design
+    cost_of_hit = np.logaddexp(0, -log_odds)
+    cost_of_miss = np.logaddexp(0, log_odds)
+    p = np.exp(-cost_of_hit)
+    q = np.exp(-cost_of_miss)
+    gradient = (misses * p - hits * q) @ design
+    hessian = design.T * ((hits + misses) * p * q) @ design
     return np.concatenate(([hits @ cost_of_hit + misses @ cost_of_miss], gradient, hessian.ravel()))
 
 
@@ -105,7 +110,8 @@ def fit_logistic_models(
     fetched = design.limit(most_rows + 1).toArrow()
 
     def likelihood(places: Sequence[int], coefficients: np.ndarray) -> Derivatives:
-        width, kernel = len(places), partial(_derivatives, places=places, coefficients=coefficients)
+        width = len(places)
+        kernel = partial(_derivatives, places=places, coefficients=coefficients)
         length = 1 + width + width * width
         if fetched.num_rows > most_rows:
             total = sum_over_batches(design, kernel, length)

@@ -55,7 +55,8 @@ def with_t_statistic(moments: DataFrame, *, equal_variance: bool = False) -> Dat
         pooled = F.try_divide((n_control - 1) * or_zero("var_control") + (n_test - 1) * or_zero("var_test"), df)
         variance = F.try_divide(pooled, n_control) + F.try_divide(pooled, n_test)
     else:
-        of_control, of_test = F.try_divide("var_control", n_control), F.try_divide("var_test", n_test)
+        of_control = F.try_divide("var_control", n_control)
+        of_test = F.try_divide("var_test", n_test)
         variance = of_control + of_test
         share = F.try_divide(of_control, variance)
         df = 1 / (share * share / (n_control - 1) + (1 - share) * (1 - share) / (n_test - 1))

@@ -66,11 +66,12 @@ def _is_integer(df: DataFrame, column: str) -> bool:
     return isinstance(df.schema[column].dataType, IntegralType)
 
 
-def _interpolated(value: Column, probability: float) -> Column:
-    """The aggregate that reads a quantile off ranked value counts. Its position is found in whole numbers."""
+def ranked_quantile(value: Column, probability: float, weight: str = "count") -> Column:
+    """The aggregate that reads an interpolated quantile off the ``running_totals`` of a weight."""
     numerator, denominator = Fraction(probability).limit_denominator(1_000_000).as_integer_ratio()
-    position = (F.col("count_total") - 1) * numerator
-    start = F.col("count_before") * denominator
+    # Positions are scaled by the denominator, so that they are compared as whole numbers.
+    position = F.expr(f"({weight}_total - 1) * {numerator}")
+    start = F.expr(f"IF({weight} > 0, {weight}_before * {denominator}, NULL)")
     lower = F.max(F.when(start <= position, value))
     upper = F.max(F.when(start < position + denominator, value))
     return lower + (upper - lower) * F.max(position % denominator) / denominator
@@ -84,7 +85,7 @@ def quantiles_of_counts(
     Integer values are interpolated in decimals, so that even ids beyond 2^53 stay exact.
     """
     exact = F.col(value).cast("decimal(20,0)" if _is_integer(counts, value) else "double")
-    wanted = (_interpolated(exact, probability).alias(name) for name, probability in probabilities.items())
+    wanted = (ranked_quantile(exact, probability).alias(name) for name, probability in probabilities.items())
     return running_totals(counts, [value], ["count"], by).groupBy(*by).agg(*wanted)
 
 
@@ -114,7 +115,8 @@ def quantiles(
     A first pass sketches a narrow band around every quantile and computes the aggregates in ``also``.
     A second pass counts; in large groups only the values inside the bands are told apart and ranked.
     """
-    rows, figures = df.where(F.col(value).isNotNull()), [F.count("*").alias("n"), *also]
+    rows = df.where(F.col(value).isNotNull())
+    figures = [F.count("*").alias("n"), *also]
     if not _is_integer(df, value) and has_at_most(rows, SMALL_TABLE_ROWS):
         exact = F.percentile(value, list(probabilities.values()))
         return rows.groupBy(*by).agg(*(exact[at].alias(name) for at, name in enumerate(probabilities)), *figures)

@@ -47,13 +47,15 @@ class _Differences:
         # Outside this stretch a test value has all control values on one side.
         start, end = shifted.searchsorted(self.control[[0, -1]], "right")
         near = slice(max(start - 1, 0), end + 1)
-        test, cut = self.test[near], self.control.searchsorted(shifted[near])
+        test = self.test[near]
+        cut = self.control.searchsorted(shifted[near])
         share = self.test_before[near.start] * self.control_from[0] + self.test_shares[near] @ self.control_from[cut]
         return share, (test - self.padded[cut + 1]).max(), (test - self.padded[cut]).min()
 
     def bracket(self, share: float) -> tuple[float, float]:
         """Two values close around the quantile at ``share``."""
-        low, high = self.test[0] - self.control[-1], self.test[-1] - self.control[0]
+        low = self.test[0] - self.control[-1]
+        high = self.test[-1] - self.control[0]
         for _ in range(100):
             middle = (low + high) / 2
             low, high = (low, middle) if self.up_to(middle)[0] >= share else (middle, high)
@@ -79,8 +81,10 @@ class _QuantileSearch:
             np.array([(row.block, row.low, row.high, row[side]) for row in outlines if row[side] > 0]).T
             for side in ("test", "control")
         )
-        least, greatest = _Differences(t_low, t_share, c_high, c_share), _Differences(t_high, t_share, c_low, c_share)
-        low, high = least.bracket(self.wanted.min())[0], greatest.bracket(self.wanted.max())[1]
+        least = _Differences(t_low, t_share, c_high, c_share)
+        greatest = _Differences(t_high, t_share, c_low, c_share)
+        low = least.bracket(self.wanted.min())[0]
+        high = greatest.bracket(self.wanted.max())[1]
         # One more block on either side absorbs rounding at the borders.
         first = np.maximum(c_high.searchsorted(t_low - high) - 1, 0)
         beyond = np.minimum(c_low.searchsorted(t_high - low, side="right") + 1, len(c_id))
@@ -156,7 +160,8 @@ def _probe(meetings: DataFrame, probes: dict[int, np.ndarray]) -> dict[int, list
                 for side in ("test", "control"):
                     values, shares = (batch[side][row].values.field(name).to_numpy() for name in ("value", side))
                     arms += [values[shares > 0], shares[shares > 0]]
-                differences, limits = _Differences(*arms), probes[stream]
+                differences = _Differences(*arms)
+                limits = probes[stream]
                 share, at_most, beyond = np.array([differences.up_to(limit) for limit in limits]).T
                 columns = [np.full(len(limits), stream), limits, share, at_most, beyond]
                 yield pa.record_batch(columns, ["stream", "probe", "share", "at_most", "beyond"])

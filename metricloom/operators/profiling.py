@@ -99,7 +99,7 @@ def describe_categorical(df: DataFrame, columns: Sequence[str], by: Sequence[str
         .agg(F.sum("count").alias("n"), F.count("*").alias("distinct_values"), top.alias("top"))
     )
     if not by:
-        figures = with_all_keys(figures, ["column_name"], zip(columns))
+        figures = with_all_keys(figures, "column_name", columns)
     return figures.select(
         *by,
         "column_name",
@@ -124,7 +124,7 @@ def correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
         .agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))
     )
     if not by:
-        half = with_all_keys(half, ["pair"], zip(range(len(pairs))))
+        half = with_all_keys(half, "pair", range(len(pairs)))
     return half.withColumn("names", F.explode(F.array_distinct(F.array(names, F.reverse(names))))).select(
         *by,
         F.col("names")[0].alias("column_a"),

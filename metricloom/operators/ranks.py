@@ -19,8 +19,10 @@ from metricloom.operators.ordering import running_totals
 def rank_figures(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group: the tied pairs, and each arm's size ``n_``, its ``wins_``, and ``u_``, the wins plus half the ties."""
     counts = arms.count_values(df.where(is_finite(value)), [value], by)
-    control, test = F.col("control").cast("double"), F.col("test").cast("double")
-    tied, n = control + test, F.col("control_total") + F.col("test_total")
+    control = F.col("control").cast("double")
+    test = F.col("test").cast("double")
+    tied = control + test
+    n = F.col("control_total") + F.col("test_total")
     sums = {
         "n_control": F.col("control"),
         "n_test": F.col("test"),
@@ -57,7 +59,8 @@ def pair_count() -> Column:
 
 def rank_sum(side: str, *, largest_first: bool = False) -> Column:
     """The sum of an arm's ranks among both arms, ties averaged, on a row of ``rank_figures``."""
-    n, u = F.col(f"n_{side}").cast("double"), F.col(f"u_{side}")
+    n = F.col(f"n_{side}").cast("double")
+    u = F.col(f"u_{side}")
     return n * (n + 1) / 2 + (pair_count() - u if largest_first else u)
 
 

@@ -43,15 +43,19 @@ def independent_columns(products: np.ndarray) -> list[int]:
 
 def _solve(scatter: Scatter, places: Mapping[str, int]) -> LinearFit:
     """Regress the scatter's last element on the named ones."""
-    names, offered, total_ss = list(places), list(places.values()), float(scatter.products[-1, -1])
+    names = list(places)
+    offered = list(places.values())
+    total_ss = float(scatter.products[-1, -1])
     if scatter.n == 0:
         return LinearFit([INTERCEPT, *names], {}, 0, 0.0, 0.0)
     kept = [names[at] for at in independent_columns(scatter.products[np.ix_(offered, offered)])[: scatter.n - 1]]
     used = [places[name] for name in kept]
-    products, with_label = scatter.products[np.ix_(used, used)], scatter.products[used, -1]
+    products = scatter.products[np.ix_(used, used)]
+    with_label = scatter.products[used, -1]
     scale = np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     inverse = np.linalg.inv(products / scale) / scale
-    slopes, means = inverse @ with_label, scatter.mean[used]
+    slopes = inverse @ with_label
+    means = scatter.mean[used]
 
     df = scatter.n - len(used) - 1
     residual_ss = total_ss - 2 * slopes @ with_label + slopes @ products @ slopes
@@ -73,7 +77,8 @@ def fit_linear_models(
     A term that is a linear combination of a model's earlier ones is aliased and left out of that fit.
     """
     design = F.array(*(column.cast("double") for column in (*terms.values(), F.col(label))))
-    scatter, order = scatter_matrix(df, design, len(terms) + 1), list(terms)
+    scatter = scatter_matrix(df, design, len(terms) + 1)
+    order = list(terms)
     return {model: _solve(scatter, {name: order.index(name) for name in names}) for model, names in models.items()}
 
 

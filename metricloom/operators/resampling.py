@@ -8,6 +8,7 @@ randomness follows from the seed and those values, so neither row order nor a re
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from metricloom.functions.numeric import is_finite, or_zero
 from metricloom.operators.arms import SIDES, Arms
-from metricloom.operators.ordering import running_totals
+from metricloom.operators.ordering import ranked_quantile, running_totals
 from metricloom.session import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
@@ -29,6 +31,13 @@ _DRAWS_PER_SPLIT = 12
 _MOST_UNROLLED_MEMBERS = 1_000_000
 
 
+class Resampled(NamedTuple):
+    """The ``observed_figures`` of each group, and its replicates."""
+
+    observed: DataFrame
+    replicates: DataFrame
+
+
 @dataclass(frozen=True)
 class Scheme:
     """How replicates are drawn.
@@ -62,6 +71,24 @@ def line_up(df: DataFrame, arms: Arms, values: Sequence[str], by: Sequence[str]
     return running_totals(cells, values, [*SIDES, "cell", "mass"], by).withColumn("centre", centre)
 
 
+def line_up_values(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """``line_up`` for the finite values of one column, which is called ``_value`` from here on."""
+    values = df.where(is_finite(value)).withColumn("_value", F.col(value).cast("double"))
+    return line_up(values, arms, ["_value"], by)
+
+
+def observed_figures(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each arm's exact ``n_``, ``mean_`` and ``median_`` from ``line_up_values``, without reading the rows again."""
+    figures = []
+    for side in SIDES:
+        figures += [
+            or_zero(F.sum(side)).alias(f"n_{side}"),
+            F.expr(f"try_divide(sum({side} * _value), sum({side}))").alias(f"mean_{side}"),
+            ranked_quantile(F.col("_value"), 0.5, side).alias(f"median_{side}"),
+        ]
+    return cells.groupBy(*by).agg(*figures)
+
+
 def _split(rng: np.random.Generator, draws: np.ndarray, part: int, rest: int, replace: bool) -> np.ndarray:
     """How many of each replicate's draws among ``part + rest`` members fall on the first ``part``."""
     if replace or part + rest >= _HYPERGEOMETRIC_MEMBERS:
@@ -75,14 +102,18 @@ def draws_before(position: int, total: int, draws: np.ndarray, replace: bool, se
     The line is halved again and again, each halving with a generator seeded by its stretch. Tasks that pass
     the same halving see the same outcome, so their shares add up exactly although they never talk.
     """
-    low, high, before = 0, total, np.zeros_like(draws)
+    low = 0
+    high = total
+    before = np.zeros_like(draws)
     while low < position < high:
         middle = (low + high) // 2
         left = _split(np.random.default_rng([*seed, low, high]), draws, middle - low, high - middle, replace)
         if position < middle:
             high, draws = middle, left
         else:
-            low, draws, before = middle, draws - left, before + left
+            low = middle
+            draws = draws - left
+            before = before + left
     return before + draws if position >= high else before
 
 
@@ -90,7 +121,8 @@ def _sum_by_cell(
     rng: np.random.Generator, members: np.ndarray, terms: np.ndarray, draws: np.ndarray, replace: bool
 ) -> np.ndarray:
     """Sum the terms of the drawn members by asking each cell how many of the remaining draws it takes."""
-    sums, remaining = np.zeros((len(draws), terms.shape[1])), int(members.sum())
+    sums = np.zeros((len(draws), terms.shape[1]))
+    remaining = int(members.sum())
     for count, term in zip(members.tolist(), terms):
         remaining -= count
         taken = _split(rng, draws, count, remaining, replace)
@@ -103,7 +135,8 @@ def _sum_by_draw(
     rng: np.random.Generator, members: np.ndarray, terms: np.ndarray, draws: np.ndarray, replace: bool
 ) -> np.ndarray:
     """The same sums from picking members one by one, which is faster unless a cell takes many draws."""
-    sums, ends = np.zeros((len(draws), terms.shape[1])), members.cumsum()
+    sums = np.zeros((len(draws), terms.shape[1]))
+    ends = members.cumsum()
     unrolled = terms.repeat(members, axis=0) if ends[-1] <= _MOST_UNROLLED_MEMBERS else None
     for replicate in np.flatnonzero(draws):
         picked = rng.choice(ends[-1], draws[replicate], replace=replace, shuffle=False)
@@ -117,10 +150,12 @@ def _block_sums(
 ) -> tuple[np.ndarray, np.ndarray]:
     """One arm's number of draws and sums of terms in one block, per replicate."""
     occupied = block[side] > 0
-    members, terms = block[side][occupied], np.column_stack([block[name][occupied] for name in names])
+    members = block[side][occupied]
+    terms = np.column_stack([block[name][occupied] for name in names])
     if not occupied.any():
         return np.zeros(replicates, np.int64), np.zeros((replicates, len(names)))
-    start, total = int(block[f"{side}_before"][0]), int(block[f"{side}_total"][0])
+    start = int(block[f"{side}_before"][0])
+    total = int(block[f"{side}_total"][0])
     seed = [int(block["_stream"][0]) % 2**64, SIDES.index(side)]
     rng = np.random.default_rng([*seed, start, start])
     if f"{side}_draws" in block:

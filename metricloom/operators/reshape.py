@@ -45,10 +45,11 @@ def by_dimension(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return variants(df, "dimension", cases).drop(*dimensions)
 
 
-def with_all_keys(df: DataFrame, columns: Sequence[str], keys: Iterable[Sequence]) -> DataFrame:
-    """One row for each of the listed keys, with nulls where ``df`` has none."""
-    wanted = literal_table(df.sparkSession, keys, df.select(*columns).schema)
-    return wanted.join(df, list(columns), "left")
+def with_all_keys(df: DataFrame, on: str | Sequence[str], keys: Iterable) -> DataFrame:
+    """One row for each listed key (a tuple, if ``on`` names several columns), with nulls where ``df`` has none."""
+    if isinstance(on, str):
+        return with_all_keys(df, [on], ([key] for key in keys))
+    return literal_table(df.sparkSession, keys, df.select(*on).schema).join(df, list(on), "left")
 
 
 def expand_range(df: DataFrame, first: ColumnLike, last: ColumnLike, name: str) -> DataFrame:
@@ -57,7 +58,8 @@ def expand_range(df: DataFrame, first: ColumnLike, last: ColumnLike, name: str)
     Ranges are cut into chunks and spread before they are unrolled, so a range of billions is the work of
     many tasks.
     """
-    first, last = as_column(first).cast("long"), as_column(last).cast("long")
+    first = as_column(first).cast("long")
+    last = as_column(last).cast("long")
     chunks = df.where(first <= last).withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK_ROWS))))
     numbers = F.sequence("_chunk", F.least(F.col("_chunk") + (RANGE_CHUNK_ROWS - 1), last))
     spread = chunks.repartition(shuffle_width(df.sparkSession), "_chunk", last)
@@ -83,7 +85,8 @@ def level_pairs(levels: DataFrame, level: str, by: Sequence[str] = (), *, both_o
 
 def _column_titles(labels: Iterable[str], taken: Iterable[str]) -> list[str]:
     """Labels as column names. Spark ignores their case, so one that would collide gets underscores."""
-    used, titles = {"", *(name.lower() for name in taken)}, []
+    used = {"", *(name.lower() for name in taken)}
+    titles = []
     for title in labels:
         while title.lower() in used:
             title += "_"

@@ -146,7 +146,8 @@ def pooled_curve(registrations: DataFrame, logins: DataFrame, cohorts: Cohorts)
     A player is eligible if the period was over for them by the last login on record, so that young cohorts do
     not drag the late periods down.
     """
-    cadence, visits = cohorts.cadence, cohorts.logins(logins)
+    cadence = cohorts.cadence
+    visits = cohorts.logins(logins)
     last_finished = F.least(cadence.period("_end") - 1, F.lit(cohorts.horizon)).cast("int")
     players = (
         attach(cohorts.players(registrations), visits.agg(F.max("auth_ts").alias("_end")))

@@ -27,7 +27,9 @@ def _drawn_buckets(buckets: DataFrame, size: int, modes: Sequence[str], seed: in
     def draw(counts):
         counts = counts.sort_by("_bucket")
         members = counts["count"].to_numpy()
-        starts, total, samples = members.cumsum() - members, members.sum(), []
+        starts = members.cumsum() - members
+        total = members.sum()
+        samples = []
         for mode in modes:
             rng = np.random.default_rng([counts["_stream"][0].as_py() % 2**64, MODES.index(mode)])
             positions = rng.choice(total, size if mode == "with" else min(size, total), replace=mode == "with")
@@ -45,7 +47,8 @@ def _drawn_buckets(buckets: DataFrame, size: int, modes: Sequence[str], seed: in
 
 def _drawn_rows(draws: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each draw the ``_row`` whose ``count`` copies cover its position, by sorting draws in among the rows."""
-    bucket, is_draw = Window.partitionBy(*keys), F.col("draw").isNotNull()
+    bucket = Window.partitionBy(*keys)
+    is_draw = F.col("draw").isNotNull()
     start = or_zero(F.sum("count").over(bucket.orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)))
     so_far = bucket.orderBy("_position", is_draw).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
@@ -65,7 +68,8 @@ def sample_rows(
     """
     if size < 1 or not modes or not set(modes) <= set(MODES):
         raise ValueError(f"A sample needs a size of at least 1 and modes among {MODES}.")
-    content, keys = [name for name in df.columns if name not in by], [*by, "_bucket"]
+    content = [name for name in df.columns if name not in by]
+    keys = [*by, "_bucket"]
     rows = df.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(size * BUCKETS_PER_DRAW)))
     draws = materialize(_drawn_buckets(rows.groupBy(*keys).count(), size, modes, seed, by))
     copies = (

@@ -23,7 +23,8 @@ MICRO_CLUSTERS_PER_LABEL = 256
 
 
 def _total_distance(points: np.ndarray, cluster: MicroClusters) -> np.ndarray:
-    totals, blur = np.empty(len(points)), cluster.blur
+    totals = np.empty(len(points))
+    blur = cluster.blur
     for rows, squared in distance_tiles(points, cluster.means):
         squared += blur
         totals[rows] = np.sqrt(np.abs(squared, out=squared), out=squared) @ cluster.weights
@@ -31,9 +32,12 @@ def _total_distance(points: np.ndarray, cluster: MicroClusters) -> np.ndarray:
 
 
 def _silhouettes(points: np.ndarray, groups: np.ndarray, clusters: dict[int, MicroClusters]) -> np.ndarray:
-    to_own, to_other = np.full(len(points), np.nan), np.full(len(points), np.inf)
+    to_own = np.full(len(points), np.nan)
+    to_other = np.full(len(points), np.inf)
     for group, cluster in clusters.items():
-        totals, size, inside = _total_distance(points, cluster), cluster.weights.sum(), groups == group
+        totals = _total_distance(points, cluster)
+        size = cluster.weights.sum()
+        inside = groups == group
         to_other[~inside] = np.minimum(to_other, totals / size)[~inside]
         if size > 1:
             to_own[inside] = totals[inside] / (size - 1)
@@ -46,7 +50,8 @@ def with_silhouette(df: DataFrame, features: Sequence[ColumnLike], label: str, s
 
     A row alone in its cluster scores 0. With a single cluster all scores are null.
     """
-    rows, group = df.where(F.col(label).isNotNull()), F.xxhash64(label)
+    rows = df.where(F.col(label).isNotNull())
+    group = F.xxhash64(label)
     clusters = condense(weighted_points(rows, features, group), MICRO_CLUSTERS_PER_LABEL, seed)
 
     @F.arrow_udf("double")

@@ -75,7 +75,8 @@ def audience_forecast_all_sources(
     spark: SparkSession, data: Data, *, horizon: int = 90, least_history: int = 60
 ) -> DataFrame:
     """Forecast the unpaid audience of every source with enough history, with one model per source."""
-    series, calendar = _unpaid_audience(spark, data), _calendar(spark, data)
+    series = _unpaid_audience(spark, data)
+    calendar = _calendar(spark, data)
     fitted = forecast(series, calendar, horizon, _SOURCE, least_history=least_history)
     return fitted.where("y IS NULL").select("source", "ds", "history_days", *COMPONENTS, "train_rmse")
 

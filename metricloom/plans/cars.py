@@ -114,7 +114,8 @@ def car_price_model_comparison(spark: SparkSession, data: Data) -> DataFrame:
 
 def car_pca_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every car's scores on the first two principal components of its measures; null if one is missing."""
-    cars, vector = read_table(spark, data, "cars"), F.array(*MEASURES)
+    cars = read_table(spark, data, "cars")
+    vector = F.array(*MEASURES)
     components = principal_components(complete_rows(cars, MEASURES), vector, len(MEASURES))
     scores = F.when(is_complete(cars, MEASURES), components.scores(vector, 2))
     return cars.select("car_id", scores[0].alias("pc1"), scores[1].alias("pc2"))

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DateLike, as_date, is_one_of_days, within_days
+from metricloom.functions.clock import DateLike, as_date, is_one_of_days
 from metricloom.operators.activity import CUBE_SCHEMA, dimension_cube, event_date, user_days
 from metricloom.operators.joins import collect_at_most
 from metricloom.plans.inputs import RUN_DATE, read_app_events
@@ -28,9 +28,9 @@ def cube_table(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/daily_cube", CUBE_SCHEMA)
 
 
-def _load_days(events: DataFrame, days: Sequence[date], cube: PartitionedTable) -> None:
-    in_range = events.where(within_days("event_time", min(days), max(days)))
-    cube.replace(dimension_cube(user_days(in_range.where(is_one_of_days("event_time", days)))))
+def _load_days(data: Data, days: Sequence[date], cube: PartitionedTable) -> None:
+    events = read_app_events(cube.spark, data, min(days), max(days)).where(is_one_of_days("event_time", days))
+    cube.replace(dimension_cube(user_days(events)))
 
 
 def daily_cube_load(
@@ -46,7 +46,7 @@ def daily_cube_load(
     Other days stay as they are and a retry replaces the day. ``catalog_name`` also publishes the table.
     """
     cube = cube_table(spark, output_folder(spark, output, "daily_cube"))
-    _load_days(read_app_events(spark, data), [as_date(run_date) - timedelta(days=1)], cube)
+    _load_days(data, [as_date(run_date) - timedelta(days=1)], cube)
     if catalog_name:
         cube.publish(catalog_name)
     return cube.read()
@@ -59,20 +59,23 @@ def daily_cube_backfill(
     first: DateLike | None = None,
     last: DateLike | None = None,
     output: str | None = None,
-    days_per_step: int = 120,
+    days_per_step: int = 60,
+    reload: bool = False,
 ) -> DataFrame:
     """Bring the table ``daily_cube`` up to date for a range of days (by default all), and return it.
 
     A ledger records how many log rows each day had when it was loaded. Only days that are missing from it, or
     have gained late rows since, are loaded; so a stopped run resumes after its last finished step.
+    ``reload`` loads every day of the range anyway.
     """
     output = output_folder(spark, output, "daily_cube")
-    cube, ledger = cube_table(spark, output), stored_table(spark, output, _LEDGER, _LEDGER_SCHEMA)
-    events = read_app_events(spark, data).where(within_days("event_time", first, last))
-    sizes = events.groupBy(event_date()).agg(F.count("*").alias("log_rows"))
-    pending = sorted(collect_at_most(sizes.join(ledger, sizes.columns, "left_anti"), MOST_DAYS, "days to load"))
+    cube = cube_table(spark, output)
+    ledger = stored_table(spark, output, _LEDGER, _LEDGER_SCHEMA)
+    sizes = read_app_events(spark, data, first, last).groupBy(event_date()).agg(F.count("*").alias("log_rows"))
+    stale = sizes if reload else sizes.join(ledger, sizes.columns, "left_anti")
+    pending = sorted(collect_at_most(stale, MOST_DAYS, "days to load"))
     for start in range(0, len(pending), days_per_step):
         step = pending[start : start + days_per_step]
-        _load_days(events, [row.event_date for row in step], cube)
+        _load_days(data, [row.event_date for row in step], cube)
         literal_table(spark, step, _LEDGER_SCHEMA).coalesce(1).write.parquet(f"{output}/{_LEDGER}", mode="append")
     return cube.read()

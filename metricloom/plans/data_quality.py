@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.clock import DateLike
+from metricloom.operators.activity import event_date
 from metricloom.operators.profiling import profile
 from metricloom.operators.reshape import stack
 from metricloom.session import output_folder
 from metricloom.sources.delimited import read_delimited
-from metricloom.sources.schemas import SCHEMAS
+from metricloom.sources.schemas import LOGS, SCHEMAS
 from metricloom.sources.sinks import PartitionedTable
-from metricloom.sources.tables import Data, read_table
+from metricloom.sources.tables import Data, read_log, read_table
 
 
 def table_profile(
@@ -21,6 +23,28 @@ def table_profile(
     return stack(profile(read_table(spark, data, name)).select(F.lit(name).alias("table_name"), "*") for name in tables)
 
 
+def logs_by_day_load(
+    spark: SparkSession,
+    data: Data,
+    *,
+    first: DateLike | None = None,
+    last: DateLike | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Store both event logs partitioned by day, and return the stored rows per log and day.
+
+    With the folder ``logs_by_day`` as their ``data``, the dated jobs open only the days that they need.
+    """
+    output = output_folder(spark, output, "logs")
+    stored = []
+    for name in LOGS:
+        table = PartitionedTable(spark, f"{output}/logs_by_day/{name}.parquet", f"{SCHEMAS[name]}, event_date date")
+        dated = read_log(spark, data, name, first, last).select("*", event_date())
+        table.replace(dated.hint("rebalance", "event_date"), compact=False)
+        stored.append(table.read().select(F.lit(name).alias("log"), "event_date"))
+    return stack(stored).groupBy("log", "event_date").agg(F.count("*").alias("log_rows"))
+
+
 def ab_results_csv_ingest(
     spark: SparkSession, data: str, *, output: str | None = None, multiline: bool = True
 ) -> DataFrame:
@@ -30,7 +54,8 @@ def ab_results_csv_ingest(
     while repeated rows within the files are kept. A wrong header refuses the whole load. Turn ``multiline`` off
     for huge files without line breaks in quotes, so that each is read by many tasks.
     """
-    schema, folder = SCHEMAS["ab_results"], output_folder(spark, output, "ingest")
+    schema = SCHEMAS["ab_results"]
+    folder = output_folder(spark, output, "ingest")
     rows = read_delimited(spark, data, schema, exact_header=True, multiline=multiline)
     table = PartitionedTable(spark, f"{folder}/ab_results", f"{schema}, source_file string", "source_file")
     table.replace(rows.withColumn("source_file", F.md5(F.col("_metadata.file_path"))), compact=False)

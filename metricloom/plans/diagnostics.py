@@ -10,9 +10,8 @@ from metricloom.operators.arms import ALPHA, SIDES, Arms
 from metricloom.operators.bootstrap import SUMMARY_COLUMNS, bootstrap_difference, bootstrap_means, summarize_replicates
 from metricloom.operators.distributions import with_mean_interval
 from metricloom.operators.joins import attach
-from metricloom.operators.means import arm_moments
 from metricloom.operators.normality import qq_table, shapiro_wilk
-from metricloom.operators.ordering import approximate_quantiles, quantiles
+from metricloom.operators.ordering import approximate_quantiles
 from metricloom.operators.profiling import describe_numeric
 from metricloom.operators.reshape import scopes, variants, with_all_keys
 from metricloom.operators.sampling import MODES, sample_rows
@@ -45,8 +44,9 @@ def button_cell_bootstrap(
     seed: int = 0,
 ) -> DataFrame:
     """An interval for the mean of each arm and segment that does not assume normality, for interaction plots."""
-    rows, by = read_observations(spark, data, experiment).where("segment IS NOT NULL"), ["segment"]
-    means = bootstrap_means(rows, CONTROL_AND_TEST, _VALUE, by, replicates=replicates, seed=seed, own_size=True)
+    rows = read_observations(spark, data, experiment).where("segment IS NOT NULL")
+    by = ["segment"]
+    _, means = bootstrap_means(rows, CONTROL_AND_TEST, _VALUE, by, replicates=replicates, seed=seed, own_size=True)
     per_arm = variants(means, "arm", {side: {"mean": f"mean_{side}"} for side in SIDES}).where("mean IS NOT NULL")
     summary = summarize_replicates(per_arm, ["arm", "segment"], value="mean", confidence=confidence)
     return summary.drop("p_value", "significant")
@@ -97,15 +97,16 @@ def outlier_bootstrap_mean(
 
     Stores the removed rows as ``removed_outliers``.
     """
-    rows, by = TREATMENT.rows(read_observations(spark, data, "outliers")), ["scope"]
+    rows = TREATMENT.rows(read_observations(spark, data, "outliers"))
+    by = ["scope"]
     is_outlier = TREATMENT.holds("test") & (F.col(_VALUE) >= limit)
     store_table(rows.where(is_outlier), output_folder(spark, output, "outliers"), "removed_outliers")
     conditions = {"all": F.lit(True), "trimmed": ~is_outlier}
     scoped = scopes(rows, "scope", conditions)
-    differences = bootstrap_difference(scoped, TREATMENT, _VALUE, by, replicates=replicates, seed=seed)
+    observed, differences = bootstrap_difference(scoped, TREATMENT, _VALUE, by, replicates=replicates, seed=seed)
     summary = summarize_replicates(differences, by, confidence=confidence)
     return (
-        with_all_keys(attach(arm_moments(scoped, TREATMENT, _VALUE, by), summary, by), by, zip(conditions))
+        with_all_keys(attach(observed, summary, by), "scope", conditions)
         .fillna(0, ["n_control", "n_test"])
         .selectExpr(*by, "n_control", "n_test AS n_treatment", "mean_test - mean_control AS diff", *SUMMARY_COLUMNS)
     )
@@ -122,9 +123,6 @@ def outlier_bootstrap_median(
 ) -> DataFrame:
     """Compare two arms robustly: their medians, and a bootstrap of the median (or mean) of paired differences."""
     rows = TREATMENT.rows(read_observations(spark, data, "outliers"))
-    medians = quantiles(rows, _VALUE, {"median": 0.5}, ["arm"]).agg(
-        F.max(TREATMENT.only("control", "median")).alias("median_control"),
-        F.max(TREATMENT.only("test", "median")).alias("median_treatment"),
-    )
-    differences = bootstrap_difference(rows, TREATMENT, _VALUE, statistic=statistic, replicates=replicates, seed=seed)
-    return attach(medians, summarize_replicates(differences, confidence=confidence))
+    resampled = bootstrap_difference(rows, TREATMENT, _VALUE, statistic=statistic, replicates=replicates, seed=seed)
+    medians = resampled.observed.selectExpr("median_control", "median_test AS median_treatment")
+    return attach(medians, summarize_replicates(resampled.replicates, confidence=confidence))

@@ -89,7 +89,8 @@ def email_chi2_test(spark: SparkSession, data: Data, *, experiment: str = "email
 
 def experiment_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """Lift, Welch's test and the Mann-Whitney test for every two arms of every experiment, unadjusted."""
-    rows, pair = read_observations(spark, data), ["experiment", "arm_1", "arm_2"]
+    rows = read_observations(spark, data)
+    pair = ["experiment", "arm_1", "arm_2"]
     by_means = means.with_t_statistic(means.pairwise_moments(rows, "arm", _VALUE, _EXPERIMENT))
     by_ranks = ranks.pairwise_rank_figures(rows, "arm", _VALUE, _EXPERIMENT).withColumn("z", ranks.rank_z())
     numbered = {f"{figure}_{side}": f"{figure}_{at}" for figure in ("n", "mean") for at, side in enumerate(SIDES, 1)}
@@ -122,5 +123,5 @@ def tukey_pairs(spark: SparkSession, data: Data, *, alpha: float = ALPHA) -> Dat
 def button_two_way_anova(spark: SparkSession, data: Data, *, experiment: str = "button") -> DataFrame:
     """Separate the effects of the arm, the user segment and their interaction in an unbalanced experiment."""
     table = anova.two_way_anova(read_observations(spark, data, experiment), "arm", "segment", _VALUE, _EXPERIMENT)
-    terms = zip(("arm", "segment", "arm:segment", "residual"))
-    return with_all_keys(table.drop("experiment"), ["term"], terms).fillna(0, ["sum_sq", "df"])
+    terms = ("arm", "segment", "arm:segment", "residual")
+    return with_all_keys(table.drop("experiment"), "term", terms).fillna(0, ["sum_sq", "df"])

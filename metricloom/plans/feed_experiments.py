@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.clock import DateLike
 from metricloom.operators import click_through
-from metricloom.operators.aa import Audit, false_positive_rate, subsample_p_values
+from metricloom.operators.aa import Audit, false_positive_rate, subsample_tests
 from metricloom.operators.activity import action_counts, event_date
 from metricloom.operators.arms import ALPHA, Arms
 from metricloom.operators.bootstrap import bootstrap_ratio
@@ -22,7 +22,7 @@ from metricloom.operators.reshape import by_dimension, with_all_keys
 from metricloom.operators.verdicts import verdict_table
 from metricloom.session import materialize, output_folder
 from metricloom.sources.sinks import store_table
-from metricloom.sources.tables import Data, read_table
+from metricloom.sources.tables import Data, read_log
 
 # The week in which all arms saw the same feed, and the week of the new recommenders.
 AA_FIRST, AA_LAST = "2022-05-17", "2022-05-23"
@@ -30,7 +30,7 @@ AB_FIRST, AB_LAST = "2022-05-24", "2022-05-30"
 
 
 def _actions(spark: SparkSession, data: Data, first: DateLike, last: DateLike, *arms: int) -> DataFrame:
-    return click_through.experiment_actions(read_table(spark, data, "feed_actions"), first, last, arms or None)
+    return click_through.experiment_actions(read_log(spark, data, "feed_actions", first, last), arms)
 
 
 def _units(spark: SparkSession, data: Data, first: DateLike, last: DateLike, *arms: int) -> DataFrame:
@@ -47,7 +47,7 @@ def feed_arm_balance(
 ) -> DataFrame:
     """Test day by day whether the active users fall into the arms in the planned (by default equal) ratios."""
     planned = dict(zip(arms, ratios or [1] * len(arms), strict=True))
-    active = read_table(spark, data, "feed_actions").select(event_date(), ARM, "user_id").distinct()
+    active = read_log(spark, data, "feed_actions").select(event_date(), ARM, "user_id").distinct()
     users = (F.col("observed")[place].alias(f"users_{arm}") for place, arm in enumerate(planned))
     tested = goodness_of_fit(active, ARM, planned, ["event_date"], alpha=alpha)
     return tested.select("event_date", *users, "chi2", "p_value", "significant")
@@ -70,9 +70,11 @@ def feed_aa_check(
 
     Stores ``feed_aa_p_values`` and their ``feed_aa_histogram``, which should be flat.
     """
-    arms, audit = Arms(ARM, arm_a, arm_b), Audit("welch", replicates, sample_size, seed=seed)
-    units, output = materialize(_units(spark, data, first, last, arm_a, arm_b)), output_folder(spark, output, "aa")
-    p_values = store_table(subsample_p_values(units, arms, "ctr", audit), output, "feed_aa_p_values")
+    arms = Arms(ARM, arm_a, arm_b)
+    audit = Audit("welch", replicates, sample_size, seed=seed)
+    units = materialize(_units(spark, data, first, last, arm_a, arm_b))
+    output = output_folder(spark, output, "aa")
+    p_values = store_table(subsample_tests(units, arms, "ctr", audit).replicates, output, "feed_aa_p_values")
     store_table(histogram(p_values, "p_value", 50, bounds=(0, 1)), output, "feed_aa_histogram")
     on_all_units = t_test(units, arms, "ctr").select(
         F.col("n_control").alias("units_a"),
@@ -128,7 +130,7 @@ def feed_ab_compare_methods(
     arms = Arms(ARM, control, test)
     scored = with_scores(_units(spark, data, first, last, control, test), arms, smoothing=smoothing)
     tested = welch_and_ranks(click_through.by_method(scored), arms, "score", ["method"], alpha)
-    return with_all_keys(tested.drop("n_control", "n_test"), ["method"], zip(SCORES)).fillna(0, ["u"])
+    return with_all_keys(tested.drop("n_control", "n_test"), "method", SCORES).fillna(0, ["u"])
 
 
 def feed_ab_bucket_test(
@@ -162,7 +164,7 @@ def feed_ab_poisson_bootstrap(
     """Replicates of both arms' pooled click-through and their difference, under Poisson weights per user."""
     units = _units(spark, data, first, last, control, test)
     ratios = bootstrap_ratio(units, Arms(ARM, control, test), "likes", "views", replicates=replicates, seed=seed)
-    every_replicate = with_all_keys(ratios, ["replicate"], zip(range(1, replicates + 1)))
+    every_replicate = with_all_keys(ratios, "replicate", range(1, replicates + 1))
     return every_replicate.withColumnsRenamed({"ratio_control": "ctr_control", "ratio_test": "ctr_test"})
 
 
@@ -175,7 +177,8 @@ def feed_ab_linearized_likes(
     last: DateLike = AB_LAST,
 ) -> DataFrame:
     """For each (control, test) pair: is Welch's test more sensitive on linearised likes than on click-through?"""
-    by, arms = ["control_arm", "test_arm"], Arms("is_test", False, True)
+    by = ["control_arm", "test_arm"]
+    arms = Arms("is_test", False, True)
     experiments = F.array(*(F.struct(*(F.lit(arm).alias(name) for name, arm in zip(by, pair))) for pair in pairs))
     units = (
         _units(spark, data, first, last, *(arm for pair in pairs for arm in pair))
@@ -203,7 +206,8 @@ def feed_ab_by_segment(
     dimensions: Sequence[str] = ("gender", "age", "os", "source"),
 ) -> DataFrame:
     """For whom does the change work? Welch's test on linearised likes within every segment, unadjusted."""
-    actions, by = _actions(spark, data, first, last, control, test), ["dimension", "dimension_value"]
+    actions = _actions(spark, data, first, last, control, test)
+    by = ["dimension", "dimension_value"]
     tallies = by_dimension(actions.groupBy(ARM, "user_id", *dimensions).agg(*action_counts()), dimensions)
     units = click_through.units_from_tallies(tallies.where("dimension_value IS NOT NULL"), by)
     return click_through.linearized_test(units, Arms(ARM, control, test), by).where("n_control > 0 AND n_test > 0")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.functions.clock import DateLike
 from metricloom.functions.numeric import is_finite
 from metricloom.operators.activity import app_events
 from metricloom.operators.arms import Arms
-from metricloom.sources.tables import Data, read_table
+from metricloom.sources.schemas import LOGS
+from metricloom.sources.tables import Data, read_log, read_table
 
 # A scheduler passes its own run date and time; these are the last day and minute of the sample logs.
 RUN_DATE = "2022-06-20"
@@ -16,9 +18,11 @@ CONTROL_AND_TEST = Arms("arm", "control", "test")
 VARIANTS = Arms("experiment_variant", 0, 1)
 
 
-def read_app_events(spark: SparkSession, data: Data) -> DataFrame:
-    """The feed and messenger logs as one."""
-    return app_events(read_table(spark, data, "feed_actions"), read_table(spark, data, "message_actions"))
+def read_app_events(
+    spark: SparkSession, data: Data, first: DateLike | None = None, last: DateLike | None = None
+) -> DataFrame:
+    """The feed and messenger logs as one, from day ``first`` through day ``last``."""
+    return app_events(*(read_log(spark, data, name, first, last) for name in LOGS))
 
 
 def read_observations(spark: SparkSession, data: Data, *experiments: str) -> DataFrame:

@@ -43,7 +43,8 @@ def listings_clean_load(spark: SparkSession, data: Data, *, output: str | None =
 
 def listing_room_type_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Room types by upper-quartile price, and by the mean rating and price of their rated listings."""
-    rating, by = parse_number("review_scores_rating"), ["room_type"]
+    rating = parse_number("review_scores_rating")
+    by = ["room_type"]
     per_price = materialize(
         read_table(spark, data, "listings")
         .where("room_type IS NOT NULL")

@@ -53,7 +53,8 @@ def campaign_log_impressions(
 def ad_ratio_summary(spark: SparkSession, data: Data) -> DataFrame:
     """The distributions of click-through rate and cost per click: overall, per campaign and per audience gender."""
     ads = read_table(spark, data, "ads").withColumns(ad_ratios())
-    no_campaign, no_gender = F.lit(None).cast("long"), F.lit(None).cast("string")
+    no_campaign = F.lit(None).cast("long")
+    no_gender = F.lit(None).cast("string")
     slices = {
         "all": {"xyz_campaign_id": no_campaign, "gender": no_gender},
         "campaign": {"xyz_campaign_id": "xyz_campaign_id", "gender": no_gender},
@@ -78,5 +79,6 @@ def coupon_redemption(spark: SparkSession, data: Data, *, output: str | None = N
 
 def coupon_type_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """Each coupon type's rate of use and days to use as a percent of every other type's; 100 means equal."""
-    coupons, ratios = _typed_coupons(spark, data), {"rate_ratio_pct": "rate_pct", "days_ratio_pct": "median_days"}
+    coupons = _typed_coupons(spark, data)
+    ratios = {"rate_ratio_pct": "rate_pct", "days_ratio_pct": "median_days"}
     return percent_of_others(redemption(coupons, uses_by_delay(coupons, _TYPE), _TYPE), "card_nm", "base_nm", ratios)

@@ -11,6 +11,7 @@ from metricloom.functions.clock import (
     QUARTER_HOUR_SECONDS,
     bucket_number,
     bucket_start,
+    day_at,
     epoch_seconds,
     timestamp_at,
 )
@@ -21,7 +22,7 @@ from metricloom.operators.series import bucket_range, bucket_spine, to_long, wit
 from metricloom.plans.inputs import NOW, read_app_events
 from metricloom.session import materialize, output_folder
 from metricloom.sources.sinks import PartitionedTable
-from metricloom.sources.tables import Data, read_table
+from metricloom.sources.tables import Data, read_log
 
 FEED_METRICS = ("users_feed", "views", "likes")
 APP_COUNTS = (*FEED_METRICS, "users_msg", "msgs")
@@ -40,7 +41,7 @@ def feed_series(spine: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _feed_history(spark: SparkSession, data: Data, *, include_last: bool) -> DataFrame:
-    counts = materialize(_bucket_counts(read_table(spark, data, "feed_actions")))
+    counts = materialize(_bucket_counts(read_log(spark, data, "feed_actions")))
     return feed_series(bucket_spine(counts, include_last=include_last), counts)
 
 
@@ -58,11 +59,14 @@ def feed_alert_check(
     Only the buckets that the verdict depends on are read, and never any before yesterday. Polling again
     records nothing twice.
     """
-    rule, end = Corridor(width, window), epoch_seconds(now) // QUARTER_HOUR_SECONDS * QUARTER_HOUR_SECONDS
-    judged, yesterday = end - QUARTER_HOUR_SECONDS, (end // DAY_SECONDS - 1) * DAY_SECONDS
+    rule = Corridor(width, window)
+    end = epoch_seconds(now) // QUARTER_HOUR_SECONDS * QUARTER_HOUR_SECONDS
+    judged = end - QUARTER_HOUR_SECONDS
+    yesterday = (end // DAY_SECONDS - 1) * DAY_SECONDS
     start = max(yesterday, judged - rule.memory * QUARTER_HOUR_SECONDS)
-    time = F.col("event_time")
-    feed = read_table(spark, data, "feed_actions").where((time >= timestamp_at(start)) & (time < timestamp_at(end)))
+    feed = read_log(spark, data, "feed_actions", day_at(start), day_at(judged)).where(
+        (F.col("event_time") >= timestamp_at(start)) & (F.col("event_time") < timestamp_at(end))
+    )
     is_alert = is_outside("value", "low", "up")
     verdicts = materialize(
         with_corridor(feed_series(bucket_range(spark, start, end), _bucket_counts(feed)), rule)

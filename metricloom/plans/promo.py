@@ -8,7 +8,6 @@ from metricloom.operators.bootstrap import SUMMARY_COLUMNS, bootstrap_difference
 from metricloom.operators.distributions import histogram
 from metricloom.operators.encoding import recode
 from metricloom.operators.joins import attach
-from metricloom.operators.means import arm_moments
 from metricloom.operators.monetization import (
     WHALE_REVENUE,
     monetization,
@@ -45,14 +44,15 @@ def promo_ab_report(
 ) -> DataFrame:
     """Decide between the offers by bootstrapping paying percent, revenue per user and revenue per payer.
 
-    Stores the replicates' differences as ``promo_replicates``.
+    Stores the replicates' means and differences as ``promo_replicates``.
     """
-    metrics, by = {name: {"value": value} for name, value in revenue_metrics("revenue").items()}, ["metric"]
+    metrics = {name: {"value": value} for name, value in revenue_metrics("revenue").items()}
+    by = ["metric"]
     values = variants(_players(spark, data), "metric", metrics)
-    differences = bootstrap_difference(values, OFFERS, "value", by, replicates=replicates, seed=seed)
+    observed, differences = bootstrap_difference(values, OFFERS, "value", by, replicates=replicates, seed=seed)
     stored = store_table(differences, output_folder(spark, output, "promo"), "promo_replicates")
     summary = summarize_replicates(stored, by, confidence=confidence)
-    report = with_all_keys(attach(arm_moments(values, OFFERS, "value", by), summary, by), by, zip(metrics))
+    report = with_all_keys(attach(observed, summary, by), "metric", metrics)
     return report.selectExpr(*by, "mean_control", "mean_test", "mean_test - mean_control AS diff", *SUMMARY_COLUMNS)
 
 

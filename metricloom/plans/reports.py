@@ -6,14 +6,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DateLike, as_date, within_days
+from metricloom.functions.clock import DateLike, as_date
 from metricloom.operators import kpis
 from metricloom.operators.activity import event_date
 from metricloom.operators.series import day_range, day_spine, period_changes, to_long, zero_filled
 from metricloom.plans.inputs import RUN_DATE, read_app_events
 from metricloom.session import materialize, output_folder
 from metricloom.sources.sinks import PartitionedTable
-from metricloom.sources.tables import Data, read_table
+from metricloom.sources.tables import Data, read_log
 
 REPORT_DAYS = 8
 
@@ -76,8 +76,7 @@ def feed_report(
     Stores ``feed_report/rows``, the whole ``message`` and the ``daily_figures`` of the last eight days.
     """
     first, day = _report_days(run_date)
-    feed = read_table(spark, data, "feed_actions")
-    recent = feed.where(within_days("event_time", first, day)).select("*", event_date())
+    recent = read_log(spark, data, "feed_actions", first, day).select("*", event_date())
     tables = [day_range(spark, first, day), kpis.feed_counts(recent, _DAY), kpis.post_counts(recent, _DAY)]
     derived = kpis.feed_ratios() | {"dau": F.col("users_feed"), "events": F.col("views") + F.col("likes")}
     daily = kpis.side_by_side(tables, _DAY).withColumns(derived)
@@ -98,9 +97,8 @@ def app_report(
     three tables as the feed report, under ``app_report``.
     """
     first, day = _report_days(run_date)
-    events = read_app_events(spark, data)
-    recent = events.where(within_days("event_time", first, day)).select("*", event_date())
-    remembered = events.where(within_days("event_time", as_date(run_date) - timedelta(days=lookback_days), day))
+    recent = read_app_events(spark, data, first, day).select("*", event_date())
+    remembered = read_app_events(spark, data, as_date(run_date) - timedelta(days=lookback_days), day)
     tables = [
         day_range(spark, first, day),
         kpis.app_counts(recent, _DAY),
@@ -118,7 +116,8 @@ def app_kpi_history(spark: SparkSession, data: Data) -> DataFrame:
     posts = kpis.post_counts(events.where(~F.col("is_message")), _DAY)
     counts = materialize(kpis.side_by_side([kpis.app_counts(events, _DAY), posts, newcomers], _DAY))
     daily = zero_filled(day_spine(counts, "event_date"), counts).withColumns(kpis.app_ratios())
-    feed, messenger = ("users_feed", "posts", "views", "likes", "ctr", "lpu"), ("users_msg", "msgs", "mpu")
+    feed = ("users_feed", "posts", "views", "likes", "ctr", "lpu")
+    messenger = ("users_msg", "msgs", "mpu")
     return daily.select("event_date", *feed, *messenger, "events_app", "users", *kpis.PLATFORMS, "new_users")
 
 

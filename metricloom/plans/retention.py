@@ -18,7 +18,8 @@ from metricloom.sources.tables import Data, read_table
 def _players(
     spark: SparkSession, data: Data, cohort_type: str, start_date: DateLike | None, horizon: int | None
 ) -> tuple[DataFrame, DataFrame, Cohorts]:
-    registrations, logins = read_table(spark, data, "registrations"), read_table(spark, data, "logins")
+    registrations = read_table(spark, data, "registrations")
+    logins = read_table(spark, data, "logins")
     return registrations, logins, Cohorts.choose(registrations, cohort_type, start_date, horizon)
 
 
@@ -128,5 +129,6 @@ def app_retention_by_source(
     spark: SparkSession, data: Data, *, cohort_type: str = "weekly", horizon: int = 15
 ) -> DataFrame:
     """Retention of paid and organic app users, counted from their first appearance in either log."""
-    events, cadence = read_app_events(spark, data), retention.cadence_of(cohort_type)
+    events = read_app_events(spark, data)
+    cadence = retention.cadence_of(cohort_type)
     return retention.with_share(retention.first_seen_cells(events, cadence, horizon, "source"), ["source"])

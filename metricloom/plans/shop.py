@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import sigmoid
 from metricloom.operators import contingency
-from metricloom.operators.aa import Audit, false_positive_rate, subsample_p_values
+from metricloom.operators.aa import Audit, false_positive_rate, subsample_tests
 from metricloom.operators.arms import ALPHA, Arms
 from metricloom.operators.encoding import dummies, find_levels
 from metricloom.operators.joins import attach, attach_to_rows, collect_at_most
 from metricloom.operators.linear_algebra import MOST_TERMS
 from metricloom.operators.logistic import covariate_patterns, fit_logistic_models, linear_predictor, logistic_table
-from metricloom.operators.means import arm_moments, proportion_z_test
+from metricloom.operators.means import proportion_z_test
 from metricloom.operators.reshape import scopes, variants, with_all_keys
 from metricloom.plans.inputs import VARIANTS, read_shop_users
 from metricloom.session import output_folder
@@ -33,9 +33,9 @@ def _is_trusted(suspect_version: str) -> Column:
     return ~F.col("version").eqNullSafe(suspect_version)
 
 
-def _audit_rows(rows: DataFrame, arms: Arms, metric: str, p_values: DataFrame, by: Sequence[str]) -> DataFrame:
+def _audit_rows(observed: DataFrame, p_values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's sizes and rates, beside the share of its replicates that reject."""
-    rates = arm_moments(rows, arms, metric, by).select(*by, *_BY_VARIANT).withColumnsRenamed(_BY_VARIANT)
+    rates = observed.select(*by, *_BY_VARIANT).withColumnsRenamed(_BY_VARIANT)
     return attach(rates, false_positive_rate(p_values, by), by)
 
 
@@ -53,11 +53,13 @@ def aa_conversion_check(
 
     Stores every replicate's p-value as ``aa_conversion_p_values``.
     """
-    conditions, by = {"all": F.lit(True), "cleaned": _is_trusted(suspect_version)}, ["scope"]
+    conditions = {"all": F.lit(True), "cleaned": _is_trusted(suspect_version)}
+    by = ["scope"]
     rows = scopes(read_shop_users(spark, data), "scope", conditions)
-    p_values = subsample_p_values(rows, VARIANTS, "purchase", Audit("welch", replicates, sample_size, seed=seed), by)
+    audit = Audit("welch", replicates, sample_size, seed=seed)
+    observed, p_values = subsample_tests(rows, VARIANTS, "purchase", audit, by)
     stored = store_table(p_values, output_folder(spark, output, "aa"), "aa_conversion_p_values")
-    audited = with_all_keys(_audit_rows(rows, VARIANTS, "purchase", stored, by), by, zip(conditions))
+    audited = with_all_keys(_audit_rows(observed, stored, by), "scope", conditions)
     return audited.fillna({"n_0": 0, "n_1": 0, "fpr": 0.0, "passed": True})
 
 
@@ -79,15 +81,16 @@ def aa_segment_report(
     Segments need both variants. Splits other than by version leave the suspect version out. ``test`` is
     'proportions', 't' or 'welch'.
     """
-    arms, by = Arms(variant, 0, 1), ["split_by", "segment"]
+    arms = Arms(variant, 0, 1)
+    by = ["split_by", "segment"]
     users = read_table(spark, data, "aa_conversion").where(F.col(metric).isin(0, 1))
     splits = {
         name: {"segment": F.when(F.lit(name == "version") | _is_trusted(suspect_version), F.col(name).cast("string"))}
         for name in segments
     }
     rows = variants(users, "split_by", splits).where("segment IS NOT NULL")
-    p_values = subsample_p_values(rows, arms, metric, Audit(test, replicates, sample_size, seed=seed), by)
-    return _audit_rows(rows, arms, metric, p_values, by).where("n_0 > 0 AND n_1 > 0")
+    observed, p_values = subsample_tests(rows, arms, metric, Audit(test, replicates, sample_size, seed=seed), by)
+    return _audit_rows(observed, p_values, by).where("n_0 > 0 AND n_1 > 0")
 
 
 def conversion_z_test(spark: SparkSession, data: Data, *, alpha: float = ALPHA) -> DataFrame:

@@ -1,5 +1,7 @@
 """The declared schema of every source table. Timestamps mean UTC."""
 
+LOGS = ("feed_actions", "message_actions")
+
 SCHEMAS = {
     "feed_actions": (
         "user_id bigint, post_id bigint, action string, event_time timestamp, "

@@ -4,10 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from metricloom.functions.clock import DateLike, within_days
 from metricloom.session import use_utc
 from metricloom.sources.delimited import read_delimited
 from metricloom.sources.folders import exists
@@ -25,6 +25,23 @@ def _location_in(spark: SparkSession, folder: str, name: str) -> str:
     return delimited if not exists(spark, parquet) and exists(spark, delimited) else parquet
 
 
+def _open(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    use_utc(spark)
+    source = data[name] if isinstance(data, Mapping) else _location_in(spark, str(data), name)
+    if isinstance(source, DataFrame):
+        return source
+    if source.startswith(CATALOG_PREFIX):
+        return spark.table(source.removeprefix(CATALOG_PREFIX))
+    if source.endswith(".csv"):
+        return read_delimited(spark, source, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(source)
+
+
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    columns = (column.split(" ", 1) for column in SCHEMAS[name].split(", "))
+    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns))
+
+
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Read a source table with its declared schema, and set the session to UTC.
 
@@ -32,17 +49,21 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     to a Parquet path, the path of ';'-separated files ending in '.csv', 'table:<catalog name>' or a
     DataFrame (for instance one read over JDBC). A job on one table also takes the '.csv' path itself.
     """
-    use_utc(spark)
-    schema = SCHEMAS[name]
-    source = data[name] if isinstance(data, Mapping) else _location_in(spark, str(data), name)
-    if isinstance(source, str):
-        if source.startswith(CATALOG_PREFIX):
-            source = spark.table(source.removeprefix(CATALOG_PREFIX))
-        elif source.endswith(".csv"):
-            return read_delimited(spark, source, schema)
-        else:
-            return spark.read.schema(schema).parquet(source)
-    return source.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)))
+    return _as_declared(_open(spark, data, name), name)
+
+
+def read_log(
+    spark: SparkSession, data: Data, name: str, first: DateLike | None = None, last: DateLike | None = None
+) -> DataFrame:
+    """The rows of an event log from day ``first`` through day ``last``.
+
+    If the log is partitioned by ``event_date``, the day of its ``event_time``, no other day's files are opened.
+    That matters, because Spark cannot skip within Parquet files by a timestamp that has no zone.
+    """
+    log = _open(spark, data, name).where(within_days("event_time", first, last))
+    if "event_date" in log.columns:
+        log = log.where(within_days("event_date", first, last))
+    return _as_declared(log, name)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

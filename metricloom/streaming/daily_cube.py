@@ -23,7 +23,8 @@ def stream_daily_cube(
 ) -> DataFrame:
     """Keep ``daily_cube`` current. A batch replaces only the days that it touches, rebuilt from their tallies."""
     output = output_folder(spark, output, "daily_cube")
-    cube, state = cube_table(spark, output), f"{output}/daily_cube_state"
+    cube = cube_table(spark, output)
+    state = f"{output}/daily_cube_state"
     journal = Journal(spark, f"{state}/tallies", _ENTRIES)
 
     def absorb(events: DataFrame, batch: int) -> None:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DateLike, days_between
+from metricloom.functions.clock import DateLike, days_between, within_days
 from metricloom.operators.activity import action_counts, event_date
 from metricloom.operators.arms import Arms
 from metricloom.operators.click_through import ARM, experiment_actions, linearized_test, units_from_tallies
@@ -27,7 +27,7 @@ def _cumulative_tests(tallies: DataFrame, arms: Arms, days: Sequence[date]) -> D
     by = ["through_date"]
     counted_through = tallies.withColumn("through_date", F.explode(F.sequence("event_date", F.lit(days[-1]))))
     tested = linearized_test(units_from_tallies(counted_through, by), arms, by)
-    return with_all_keys(tested, by, zip(days)).fillna(0, ["n_control", "n_test"])
+    return with_all_keys(tested, "through_date", days).fillna(0, ["n_control", "n_test"])
 
 
 def stream_ab_monitor(
@@ -46,7 +46,8 @@ def stream_ab_monitor(
 
     The p-values are not adjusted for looking every day.
     """
-    output, days = output_folder(spark, output, "ab_monitor"), days_between(first, last)
+    output = output_folder(spark, output, "ab_monitor")
+    days = days_between(first, last)
     state = f"{output}/ab_monitor_state"
     journal = Journal(spark, f"{state}/tallies", _TALLIES)
 
@@ -55,6 +56,7 @@ def stream_ab_monitor(
         if journal.record(tallies, batch) or batch == 0:
             store_table(_cumulative_tests(journal.read(days), Arms(ARM, control, test), days), output, "ab_monitor")
 
-    feed = experiment_actions(read_stream(spark, data, "feed_actions", files_per_batch), first, last, (control, test))
-    run_stream(feed.select("event_time", ARM, "user_id", "action"), absorb, state, every)
+    feed = read_stream(spark, data, "feed_actions", files_per_batch).select("event_time", ARM, "user_id", "action")
+    during = feed.where(within_days("event_time", first, last))
+    run_stream(experiment_actions(during, (control, test)), absorb, state, every)
     return stored_table(spark, output, "ab_monitor", _RESULT)

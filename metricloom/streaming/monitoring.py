@@ -85,7 +85,8 @@ def stream_feed_alerts(
 
     The table is judged anew from the bucket counts after each batch, so late rows revise or withdraw alerts.
     """
-    output, rule = output_folder(spark, output, "feed_alerts"), Corridor(width, window)
+    output = output_folder(spark, output, "feed_alerts")
+    rule = Corridor(width, window)
 
     def publish(buckets: DataFrame) -> None:
         breaches = (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators.activity import app_events
 from metricloom.session import use_utc
-from metricloom.sources.schemas import SCHEMAS
+from metricloom.sources.schemas import LOGS, SCHEMAS
 
 Inbox = str | Mapping[str, str]
 
@@ -24,8 +24,7 @@ def read_stream(spark: SparkSession, data: Inbox, name: str, files_per_batch: in
 
 def read_app_stream(spark: SparkSession, data: Inbox, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The feed and messenger logs as one stream, so that one checkpoint covers both."""
-    feed, messages = (read_stream(spark, data, name, files_per_batch) for name in ("feed_actions", "message_actions"))
-    return app_events(feed, messages)
+    return app_events(*(read_stream(spark, data, name, files_per_batch) for name in LOGS))
 
 
 def run_stream(stream: DataFrame, absorb: Callable[[DataFrame, int], None], state: str, every: str | None) -> None:

@@ -1,6 +1,8 @@
 """Ways to build small tables and to compare results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -64,6 +66,12 @@ def frame_of(df: DataFrame, *order: str) -> pd.DataFrame:
     return df.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for every source table in the folder."""
     connection = duckdb.connect()

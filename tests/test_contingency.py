@@ -108,7 +108,8 @@ def test_residuals_cover_empty_cells_and_mark_the_largest(spark, sample_data):
     rows = sql_frame(sample_data, "FROM listings")
     observed = pd.crosstab(rows["neighbourhood_cleansed"], rows["experiences_offered"])
     expected = textbook.expected_counts(observed)
-    residuals, df = ((observed - expected) / np.sqrt(expected)).stack(), math.prod(side - 1 for side in observed.shape)
+    residuals = ((observed - expected) / np.sqrt(expected)).stack()
+    df = math.prod(side - 1 for side in observed.shape)
     bands = pd.cut(residuals, [-np.inf, -4, -2, 0, 2, 4, np.inf], False, ["<-4", "-4:-2", "-2:0", "0:2", "2:4", ">4"])
     cells = keyed(listings.experience_residuals(spark, sample_data), "neighbourhood_cleansed", "experiences_offered")
     whole = {"chi2": textbook.chi2(observed), "df": df, "p_value": textbook.chi2_p(textbook.chi2(observed), df)}

@@ -27,7 +27,8 @@ def views_per_day(cube) -> dict[int, int]:
 
 
 def test_a_retry_replaces_its_day_and_leaves_the_others(spark, tmp_path):
-    data, output = logs(spark, [view(1, 18), view(1, 19), view(2, 19), view(1, 20)]), str(tmp_path)
+    data = logs(spark, [view(1, 18), view(1, 19), view(2, 19), view(1, 20)])
+    output = str(tmp_path)
     for run_date in ("2022-06-19", "2022-06-20", "2022-06-20"):
         cube = daily_cube.daily_cube_load(spark, data, run_date=run_date, output=output, catalog_name="app_cube")
     assert views_per_day(cube) == views_per_day(spark.table("app_cube")) == {18: 1, 19: 2}
@@ -41,7 +42,8 @@ def test_a_backfill_resumes_after_a_stop_and_repairs_late_days(spark, tmp_path,
         monkeypatch.setattr(PartitionedTable, "replace", lambda *_: pytest.fail("stopped"))
         replace(table, rows)
 
-    feed, replace = [view(1, 1), view(1, 2), view(1, 3)], PartitionedTable.replace
+    feed = [view(1, 1), view(1, 2), view(1, 3)]
+    replace = PartitionedTable.replace
     monkeypatch.setattr(PartitionedTable, "replace", fail_after_one_step)
     with pytest.raises(pytest.fail.Exception, match="stopped"):
         daily_cube.daily_cube_backfill(spark, logs(spark, feed), output=str(tmp_path), days_per_step=2)
@@ -94,7 +96,8 @@ def test_a_user_is_new_once_per_source_within_the_look_back(spark):
 def test_estimated_audiences_are_within_five_percent(spark, sample_data):
     both_logs = "FROM feed_actions UNION ALL BY NAME FROM message_actions"
     active = sql_frame(sample_data, f"SELECT DISTINCT event_time::DATE AS day, user_id FROM ({both_logs})")
-    days, estimates = active["day"].dt.date, keyed(reports.approx_active_users(spark, sample_data), "event_date")
+    days = active["day"].dt.date
+    estimates = keyed(reports.approx_active_users(spark, sample_data), "event_date")
     assert len(estimates) == (days.max() - days.min()).days + 1
     for day, row in estimates.items():
         for name, length in (("dau", 1), ("wau", 7), ("mau", 30)):
@@ -107,7 +110,8 @@ def test_retention_reads_delimited_files_and_takes_every_option(spark, tmp_path)
     (tmp_path / "logins.csv").write_text(f"auth_ts;uid\n{400 * DAY};1\n{11 * DAY - 1};2\n;2\n")
     options = {"cohort_type": "weekly", "start_date": "1970-01-01", "horizon": 1, "rolling": True, "share": False}
     cells = retention.retention_daily(spark, str(tmp_path), exclude_zero_period=False, output=str(tmp_path), **options)
-    sunday_cohort, monday_cohort = date(1969, 12, 29), date(1970, 1, 5)
+    sunday_cohort = date(1969, 12, 29)
+    monday_cohort = date(1970, 1, 5)
     assert sorted(map(tuple, cells.collect())) == [(sunday_cohort, 0, 1), (sunday_cohort, 1, 1), (monday_cohort, 0, 1)]
     assert len(pd.read_parquet(tmp_path / "retention")) == 3
 

@@ -88,9 +88,11 @@ def test_poisson_replicates_scatter_as_the_delta_method_predicts(spark, sample_d
 
 
 def test_the_audit_rejects_as_often_as_direct_subsampling(spark, sample_data, tmp_path):
-    arms, rng = feed_units(sample_data, "2022-05-17", "2022-05-23"), np.random.default_rng(7)
+    arms = feed_units(sample_data, "2022-05-17", "2022-05-23")
+    rng = np.random.default_rng(7)
     a, b = (rng.permuted(np.tile(arms[arm]["ctr"], (40_000, 1)), axis=1)[:, :20] for arm in (2, 3))
-    va, vb = a.var(axis=1, ddof=1), b.var(axis=1, ddof=1)
+    va = a.var(axis=1, ddof=1)
+    vb = b.var(axis=1, ddof=1)
     # With about 37 degrees of freedom the two-sided 5% limit of t is 2.026.
     rate = np.mean(np.abs(a.mean(axis=1) - b.mean(axis=1)) / np.sqrt((va + vb) / 20) > 2.026)
     (row,) = records(feed_experiments.feed_aa_check(spark, sample_data, sample_size=20, output=str(tmp_path)))

@@ -83,7 +83,8 @@ def test_tails_match_integrated_densities(spark):
         }
     )
     for row, (x, d1, d2) in zip(records(rows), cases):
-        normal, t = textbook.normal_p(x), textbook.t_p(x, d2)
+        normal = textbook.normal_p(x)
+        t = textbook.t_p(x, d2)
         assert_figures(row, normal=normal, t=t, less=1 - t / 2, t_of_huge_sample=normal, undefined=None)
         assert_figures(row, f=textbook.f_p(x, d1, d2), chi2=textbook.chi2_p(x, d1))
 

@@ -40,7 +40,8 @@ def test_welchs_test_in_each_direction(spark, sample_data):
 
 
 def test_a_t_test_ignores_offsets_and_is_null_where_undefined(spark):
-    control, test = np.arange(300) / 8, np.arange(200) / 4
+    control = np.arange(300) / 8
+    test = np.arange(200) / 4
     cases = {"far": (control + 1e11, test + 1e11), "flat": ([0.1] * 9, [0.3] * 7)}
     cases |= {"single": ([1, 2], [3]), "empty": ([1], [])}
     rows = keyed(t_test(two_arms(spark, cases).repartition(5), CONTROL_AND_TEST, "x", ["case"]), "case")
@@ -74,7 +75,8 @@ def test_the_scorecard_tests_each_pair_of_arms_on_its_own_rows(spark, tiny_data)
     assert len(rows) == 10
     for row in rows:
         arms = arm_values(tiny_data, row["experiment"])
-        first, second = arms[row["arm_1"]], arms[row["arm_2"]]
+        first = arms[row["arm_1"]]
+        second = arms[row["arm_2"]]
         (t, _, welch_p), (u, _, mw_p) = textbook.welch(first, second), textbook.mann_whitney(first, second)
         assert row["arm_1"] < row["arm_2"]
         lift = 100 * (second.mean() / first.mean() - 1)
@@ -139,7 +141,8 @@ def test_two_way_anova_matches_nested_regressions_in_awkward_designs(spark):
         df_error = len(frame) - cells[1]
         assert_figures(found[design, "residual"], sum_sq=cells[0], df=df_error, f=None, p_value=None)
         for term, (smaller, larger) in {"a": (b, both), "b": (a, both), "a:b": (both, cells)}.items():
-            sum_sq, df = smaller[0] - larger[0], larger[1] - smaller[1]
+            sum_sq = smaller[0] - larger[0]
+            df = larger[1] - smaller[1]
             p_value = textbook.f_p(sum_sq / df / (cells[0] / df_error), df, df_error) if df else None
             assert_figures(found[design, term], sum_sq=sum_sq, df=df, p_value=p_value)
 
@@ -191,7 +194,8 @@ def test_the_quantile_table_places_every_value_and_fits_its_line(spark, spread_o
     data = results(spark, "target", {"varied": [*values, NAN], "constant": [4, 4], "single": [7]})
     arms = dict(list(frame_of(diagnostics.normality_qq_table(spark, data), "place").groupby("arm")))
     positions = [1 - 0.5 ** (1 / 7), *((place - 0.3175) / 7.365 for place in range(2, 7)), 0.5 ** (1 / 7)]
-    quantiles, varied = [NormalDist().inv_cdf(position) for position in positions], arms["varied"]
+    quantiles = [NormalDist().inv_cdf(position) for position in positions]
+    varied = arms["varied"]
     assert varied["metric_value"].tolist() == sorted(values) and varied["normal_quantile"].iloc[3] == 0
     np.testing.assert_allclose(varied["normal_quantile"], quantiles, atol=1e-12)
     line = [*np.polyfit(quantiles, sorted(values), 1), np.corrcoef(quantiles, sorted(values))[0, 1]]

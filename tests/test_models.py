@@ -31,19 +31,23 @@ def test_price_models_match_least_squares_on_the_full_design(spark, sample_data)
     comparison = keyed(cars.car_price_model_comparison(spark, sample_data), "model")
     assert any(term["aliased"] for term in terms.values())
     for model, columns in models.items():
-        design, kept = pd.get_dummies(rows[columns], drop_first=True).astype(float), []
+        design = pd.get_dummies(rows[columns], drop_first=True).astype(float)
+        kept = []
         for name in design:
             if np.linalg.matrix_rank(design[[*kept, name]]) > len(kept):
                 kept.append(name)
             else:
                 assert_figures(terms.pop((model, name)), aliased=True, coefficient=None, p_value=None)
-        residual, df = textbook.least_squares(design[kept], rows["price"])[0], len(rows) - len(kept)
+        residual = textbook.least_squares(design[kept], rows["price"])[0]
+        df = len(rows) - len(kept)
         for name, weights in zip(kept, np.linalg.pinv(design[kept])):
-            coefficient, error = weights @ rows["price"], np.sqrt(weights @ weights * residual / df)
+            coefficient = weights @ rows["price"]
+            error = np.sqrt(weights @ weights * residual / df)
             p_value = textbook.t_p(coefficient / error, df)
             assert_figures(terms.pop((model, name)), 1e-7, coefficient=coefficient, std_error=error, p_value=p_value)
         r2 = 1 - residual / (rows["price"].var(ddof=0) * len(rows))
-        adjusted, f = 1 - (1 - r2) * (len(rows) - 1) / df, r2 / (len(kept) - 1) / ((1 - r2) / df)
+        adjusted = 1 - (1 - r2) * (len(rows) - 1) / df
+        f = r2 / (len(kept) - 1) / ((1 - r2) / df)
         assert_figures(comparison[model], n=len(rows), parameters=len(kept), r2=r2, adj_r2=adjusted, f=f)
     assert not terms
 
@@ -140,7 +144,8 @@ def test_equal_vectors_need_no_component(spark):
 
 @pytest.mark.parametrize("init", ["k-means++", "random"])
 def test_size_classes_are_converged_and_as_good_as_direct_kmeans(spark, sample_data, init):
-    points, rng = finite_rows(sample_data, SIZE)[SIZE].to_numpy(), np.random.default_rng(11)
+    points = finite_rows(sample_data, SIZE)[SIZE].to_numpy()
+    rng = np.random.default_rng(11)
     found = frame_of(cars.car_kmeans(spark, sample_data, init=init), "car_id")
     centres = np.stack(found.groupby("cluster")["centre"].first())
     assert centres.tolist() == sorted(centres.tolist())
@@ -151,7 +156,8 @@ def test_size_classes_are_converged_and_as_good_as_direct_kmeans(spark, sample_d
 
 
 def test_the_elbow_falls_and_beats_typical_single_starts(spark, sample_data):
-    points, rng = finite_rows(sample_data, SIZE)[SIZE].to_numpy(), np.random.default_rng(12)
+    points = finite_rows(sample_data, SIZE)[SIZE].to_numpy()
+    rng = np.random.default_rng(12)
     elbow = frame_of(cars.car_kmeans_elbow(spark, sample_data), "k")
     assert elbow["k"].tolist() == [*range(1, 11)] and elbow["sse"].is_monotonic_decreasing
     np.testing.assert_allclose(elbow["centres"][0][0], points.mean(axis=0), rtol=1e-12)

@@ -29,13 +29,15 @@ from tests.support import (
 
 
 def direct_bootstrap(control, test, statistic, replicates: int = 4_000) -> np.ndarray:
-    rng, shape = np.random.default_rng(8), (replicates, max(len(control), len(test)))
+    rng = np.random.default_rng(8)
+    shape = (replicates, max(len(control), len(test)))
     return statistic(rng.choice(test, shape) - rng.choice(control, shape), axis=1)
 
 
 def largest_gap(a, b) -> float:
     """The greatest distance between two empirical distribution functions."""
-    a, b = np.sort(np.round(a, 9)), np.sort(np.round(b, 9))
+    a = np.sort(np.round(a, 9))
+    b = np.sort(np.round(b, 9))
     points = np.concatenate((a, b))
     return np.abs(a.searchsorted(points, "right") / len(a) - b.searchsorted(points, "right") / len(b)).max()
 
@@ -51,7 +53,8 @@ def assert_summarizes(row: dict, direct: np.ndarray) -> None:
 @settings(deadline=None, database=None)
 @given(sizes=st.lists(st.integers(1, 40) | st.integers(1, 10**12), min_size=1, max_size=6), replace=st.booleans())
 def test_blocks_share_out_all_draws_without_talking(sizes, replace):
-    borders, wanted = np.cumsum([0, *sizes]).tolist(), np.full(20, min(sum(sizes), 30))
+    borders = np.cumsum([0, *sizes]).tolist()
+    wanted = np.full(20, min(sum(sizes), 30))
     shares = np.diff([resampling.draws_before(at, borders[-1], wanted, replace, [1]) for at in borders], axis=0)
     assert (shares >= 0).all() and (shares.sum(axis=0) == wanted).all()
     assert replace or (shares.max(axis=1) <= sizes).all()
@@ -59,7 +62,8 @@ def test_blocks_share_out_all_draws_without_talking(sizes, replace):
 
 @pytest.mark.parametrize("replace", [True, False])
 def test_sums_over_many_blocks_have_the_textbook_variance(spark, spread_out, replace):
-    control, test = np.sqrt(np.arange(200)), np.repeat([0.0, 3.0, 9.5], [150, 40, 10])
+    control = np.sqrt(np.arange(200))
+    test = np.repeat([0.0, 3.0, 9.5], [150, 40, 10])
     cells = resampling.line_up(two_arms(spark, {"": (control, test)}), CONTROL_AND_TEST, ["x"])
     scheme = resampling.Scheme(lambda own, other: F.lit(120), replace, cells_per_block=16)
     sums = frame_of(resampling.replicate_sums(cells, {"sum": F.col("x")}, scheme, 3_000, seed=1), "replicate")
@@ -80,7 +84,7 @@ def test_medians_of_paired_draws_are_distributed_as_if_drawn(spark, monkeypatch)
         "constant": ([1.0], [3.5] * 4),
     }
     table = two_arms(spark, cases | {"one arm": ([1.0, 2.0], [])})
-    found = bootstrap_difference(table, CONTROL_AND_TEST, "x", ["case"], statistic="median", replicates=4_000)
+    _, found = bootstrap_difference(table, CONTROL_AND_TEST, "x", ["case"], statistic="median", replicates=4_000)
     medians = frame_of(found, "replicate").groupby("case")["diff"]
     assert set(medians.groups) == set(cases)
     for name, arms in cases.items():
@@ -92,7 +96,8 @@ def test_a_seed_fixes_the_replicates_in_any_row_order(spark, statistic):
     table = two_arms(spark, {"": (np.arange(60) % 17 / 4, np.arange(45) / 8)})
 
     def replicates(rows, seed: int):
-        return bootstrap_difference(rows, CONTROL_AND_TEST, "x", statistic=statistic, replicates=50, seed=seed)
+        options = {"statistic": statistic, "replicates": 50, "seed": seed}
+        return bootstrap_difference(rows, CONTROL_AND_TEST, "x", **options).replicates
 
     first = records(replicates(table, 1))
     assert_same_rows(replicates(table.orderBy(F.rand(0)).repartition(5), 1), first, 1e-12)
@@ -104,7 +109,8 @@ def test_the_offer_report_is_right_even_for_a_handful_of_payers(spark, tiny_data
     rows = keyed(promo.promo_ab_report(spark, tiny_data, output=str(tmp_path)), "metric")
     metrics = {"paying_pct": lambda x: 100 * (x > 0), "arpu": lambda x: x, "arppu": lambda x: x[x > 0]}
     for metric, values in metrics.items():
-        control, test = values(arms["a"]), values(arms["b"])
+        control = values(arms["a"])
+        test = values(arms["b"])
         assert_figures(rows[metric], mean_control=control.mean(), diff=test.mean() - control.mean())
         assert_summarizes(rows[metric], direct_bootstrap(control, test, np.mean))
     assert len(pd.read_parquet(tmp_path / "promo_replicates")) == 3_000
@@ -144,7 +150,9 @@ def test_each_cell_is_bootstrapped_at_its_own_size(spark, sample_data):
 
 
 def assert_rejects_as_direct_subsamples(row: dict, users: pd.DataFrame, replicates: int) -> None:
-    rng, rates, sizes = np.random.default_rng(10), [], []
+    rng = np.random.default_rng(10)
+    rates = []
+    sizes = []
     for variant, purchases in users.groupby("experiment_variant")["purchase"]:
         assert_figures(row, **{f"n_{variant}": len(purchases), f"rate_{variant}": purchases.mean()})
         sizes.append(min(1_000, len(purchases) * 9 // 10))
@@ -211,6 +219,7 @@ def test_estimated_quantiles_are_values_of_the_arm_at_nearly_the_right_rank(spar
     for experiment, rows in estimates.groupby("experiment"):
         arms = arm_values(large_data, experiment)
         for row in rows.itertuples():
-            below, up_to = (arms[row.arm] < row.estimate).sum(), (arms[row.arm] <= row.estimate).sum()
+            below = (arms[row.arm] < row.estimate).sum()
+            up_to = (arms[row.arm] <= row.estimate).sum()
             assert row.n == len(arms[row.arm]) and below < up_to
             assert below - row.n / 2_000 <= row.pct * row.n / 100 <= up_to + row.n / 2_000 + 1

@@ -7,11 +7,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from metricloom import plans
+from metricloom.sources.schemas import LOGS
 from metricloom.streaming import daily_cube, experiment_monitor, monitoring, new_users
 from tests import textbook
 from tests.support import assert_figures, assert_same_rows, feed_units, keyed, records, sql_records
 
-FEED, BOTH_LOGS = ["feed_actions"], ["feed_actions", "message_actions"]
+FEED = ["feed_actions"]
 
 
 def deliver(inbox, name: str, rows: pa.Table) -> None:
@@ -22,7 +23,8 @@ def deliver(inbox, name: str, rows: pa.Table) -> None:
 
 def run_with_a_crash(spark, job, data: str, names, tmp_path):
     """Deliver the logs in two random halves. The job dies after storing the second, so that batch is replayed."""
-    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox = tmp_path / "inbox"
+    output = tmp_path / "output"
     tables = {name: pq.read_table(f"{data}/{name}.parquet") for name in names}
     for half in (0, 1):
         for name, table in tables.items():
@@ -45,7 +47,7 @@ def test_feed_metrics_are_exact_for_every_closed_bucket(spark, awkward_data, tmp
 
 
 def test_the_streamed_cube_equals_the_backfill(spark, awkward_data, tmp_path):
-    cube = run_with_a_crash(spark, daily_cube.stream_daily_cube, awkward_data, BOTH_LOGS, tmp_path)
+    cube = run_with_a_crash(spark, daily_cube.stream_daily_cube, awkward_data, LOGS, tmp_path)
     assert_same_rows(cube, sql_records(awkward_data, plans.statement("daily_cube_backfill")))
 
 
@@ -59,7 +61,7 @@ def test_first_dates_and_new_users_equal_those_of_the_whole_history(spark, awkwa
             count(*) FILTER (source = 'organic') AS new_users_organic
         FROM ({firsts}) GROUP BY ALL
     """
-    table = run_with_a_crash(spark, new_users.stream_new_users, awkward_data, BOTH_LOGS, tmp_path)
+    table = run_with_a_crash(spark, new_users.stream_new_users, awkward_data, LOGS, tmp_path)
     assert_same_rows(table, sql_records(awkward_data, daily))
     assert_same_rows(new_users.stored_first_dates(spark, str(tmp_path / "output")), sql_records(awkward_data, firsts))
 

@@ -81,7 +81,8 @@ def test_held_back_points_have_no_influence_on_their_forecast(spark, calendar):
 def test_the_audience_forecast_adds_up_fits_well_and_is_exported(spark, sample_data, tmp_path):
     table = frame_of(audience.audience_forecast(spark, sample_data, output=str(tmp_path)), "ds")
     history = table.dropna()
-    days, errors = history["ds"].map(date.toordinal), history["y"] - history["yhat"]
+    days = history["ds"].map(date.toordinal)
+    errors = history["y"] - history["yhat"]
     assert len(table) - len(history) == 90
     np.testing.assert_allclose(table["trend"] + table["weekly"] + table["holiday_effect"], table["yhat"])
     assert table["weekly"].tail(7).sum() == pytest.approx(0, abs=1e-9)

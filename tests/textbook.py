@@ -42,7 +42,8 @@ def welch(control, test) -> tuple[float, float, float]:
 def mann_whitney(control, test) -> tuple[float, float, float]:
     """The test arm's U from all pairs, and z and p with both corrections."""
     differences = np.subtract.outer(np.asarray(test), np.asarray(control))
-    u, n = (differences > 0).sum() + (differences == 0).sum() / 2, len(control) + len(test)
+    u = (differences > 0).sum() + (differences == 0).sum() / 2
+    n = len(control) + len(test)
     ties = np.unique(np.concatenate((control, test)), return_counts=True)[1]
     variance = differences.size / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1)))
     excess = u - differences.size / 2
@@ -54,7 +55,8 @@ def anova(groups) -> dict:
     everything = np.concatenate(groups)
     within = sum(((group - group.mean()) ** 2).sum() for group in groups)
     between = ((everything - everything.mean()) ** 2).sum() - within
-    d1, d2 = len(groups) - 1, len(everything) - len(groups)
+    d1 = len(groups) - 1
+    d2 = len(everything) - len(groups)
     f = between / d1 / (within / d2)
     return {"df_between": d1, "df_within": d2, "f": f, "p_value": f_p(f, d1, d2)}
 
@@ -95,15 +97,18 @@ def shapiro_w(values) -> float:
 
 def least_squares(design, y) -> tuple[float, int]:
     """The residual sum of squares and the rank."""
-    design, y = np.asarray(design, float), np.asarray(y, float)
+    design = np.asarray(design, float)
+    y = np.asarray(y, float)
     coefficients, _, rank, _ = np.linalg.lstsq(design, y, rcond=1e-11)
     return float(((y - design @ coefficients) ** 2).sum()), int(rank)
 
 
 def logistic(design, y, l2: float = 0.0) -> tuple[np.ndarray, np.ndarray, float]:
     """Coefficients, standard errors and loss from the single rows. The first column is the intercept."""
-    design, y = np.asarray(design, float), np.asarray(y, float)
-    coefficients, penalty = np.zeros(design.shape[1]), np.diag([0] + [l2] * (design.shape[1] - 1))
+    design = np.asarray(design, float)
+    y = np.asarray(y, float)
+    coefficients = np.zeros(design.shape[1])
+    penalty = np.diag([0] + [l2] * (design.shape[1] - 1))
     for _ in range(30):
         p = 1 / (1 + np.exp(-design @ coefficients))
         information = design.T * (p * (1 - p)) @ design + penalty
@@ -118,7 +123,8 @@ def distances(a, b) -> np.ndarray:
 
 def silhouettes(points, labels) -> np.ndarray:
     members = np.asarray(labels)[:, None] == np.unique(labels)
-    totals, sizes = distances(points, points) @ members, members.sum(axis=0)
+    totals = distances(points, points) @ members
+    sizes = members.sum(axis=0)
     own_size = members @ sizes
     own = totals[members] / np.maximum(own_size - 1, 1)
     other = np.where(members, np.inf, totals / sizes).min(axis=1)
@@ -127,7 +133,9 @@ def silhouettes(points, labels) -> np.ndarray:
 
 def average_linkage(points, cut: float) -> np.ndarray:
     """A cluster label per point, from always merging the two closest clusters."""
-    totals, sizes, labels = distances(points, points), np.ones(len(points)), np.arange(len(points))
+    totals = distances(points, points)
+    sizes = np.ones(len(points))
+    labels = np.arange(len(points))
     np.fill_diagonal(totals, np.inf)
     while (means := totals / np.outer(sizes, sizes)).min() <= cut:
         kept, gone = np.unravel_index(means.argmin(), means.shape)
@@ -146,7 +154,8 @@ def kmeans_sse(points: np.ndarray, k: int, rng: np.random.Generator) -> float:
         centres = np.vstack((centres, rng.choice(points, p=odds / odds.sum())))
     previous = None
     while not np.array_equal(previous, labels := distances(points, centres).argmin(axis=1)):
-        previous, centres = labels, np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
+        previous = labels
+        centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
     return float((distances(points, centres).min(axis=1) ** 2).sum())
 
 
