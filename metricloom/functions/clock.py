@@ -53,9 +53,9 @@ def within_days(timestamp: ColumnLike, first: DateLike | None, last: DateLike |
 
 
 def is_one_of_days(column: str, days: Iterable[date]) -> Column:
-    """Whether a date or timestamp column falls on one of the days, of which there must be at least one."""
+    """Whether a date or timestamp column falls on one of the days."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"CAST({column} AS DATE) IN ({literals})")
+    return F.expr(f"CAST({column} AS DATE) IN ({literals})") if literals else F.lit(False)
 
 
 def days_between(first: DateLike, last: DateLike) -> list[date]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from metricloom.functions.numeric import is_finite, or_zero
+from metricloom.functions.numeric import finite, is_finite, or_zero
 from metricloom.operators.arms import SIDES, Arms
 from metricloom.operators.ordering import ranked_quantile, running_totals
 from metricloom.session import ship_with_tasks, shuffle_width
@@ -62,12 +62,13 @@ def subsample(size: Callable[[Column], Column]) -> Scheme:
 
 
 def line_up(df: DataFrame, arms: Arms, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The cells of ``Arms.count_values`` with their running totals, and ``centre``, the first value's pooled mean."""
+    """The cells of ``Arms.count_values`` with their running totals, and a ``centre`` near the first value's mean."""
     members = F.col("control") + F.col("test")
     cells = arms.count_values(df, values, by).withColumns(
         {"cell": F.lit(1), "mass": F.col(values[0]).cast("double") * members}
     )
-    centre = F.col("mass_total") / (F.col("control_total") + F.col("test_total"))
+    # Single precision is near enough, and hides the last digits, which depend on the order of summing.
+    centre = or_zero(finite(F.expr("float(mass_total / (control_total + test_total))"))).cast("double")
     return running_totals(cells, values, [*SIDES, "cell", "mass"], by).withColumn("centre", centre)
 
 

@@ -33,19 +33,24 @@ def retention_daily(
     rolling: bool = False,
     share: bool = True,
     exclude_zero_period: bool = True,
+    matrix: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Retention of recent player cohorts, by default day by day for 30 days, stored as ``retention``.
 
     ``rolling`` counts a player in every period up to their last visit. ``exclude_zero_period`` leaves out
-    period 0 and the newest cohort.
+    period 0 and the newest cohort. ``matrix`` gives a row per cohort and a column per period.
     """
+    registrations, logins, cohorts = _players(spark, data, cohort_type, start_date, horizon)
     count = retention.rolling_cells if rolling else retention.classic_cells
-    cells = count(*_players(spark, data, cohort_type, start_date, horizon))
+    cells = count(registrations, logins, cohorts)
     if share:
         cells = retention.with_share(cells)
     if exclude_zero_period:
         cells = retention.without_beginnings(cells)
+    if matrix:
+        periods = range(int(exclude_zero_period), cohorts.horizon + 1)
+        cells = to_matrix(cells, ["cohort"], "period", "share" if share else "users", levels=periods, prefix="p")
     return store_table(cells, output_folder(spark, output, "retention"), "retention")
 
 

@@ -6,7 +6,7 @@ WITH players AS (
     )
 ),
 visits AS (
-    SELECT uid, cohort, ((auth_ts - reg_ts) // 2678400)::INTEGER AS period
+    SELECT uid, cohort, least((auth_ts - reg_ts) // 2678400, 9999)::INTEGER AS period
     FROM players JOIN logins USING (uid)
     WHERE auth_ts >= reg_ts
 )

@@ -4,7 +4,7 @@ WITH players AS (
     WHERE reg_ts >= epoch(DATE '2020-06-22')
 ),
 visits AS (
-    SELECT uid, cohort, ((auth_ts - reg_ts) // 86400)::INTEGER AS period
+    SELECT uid, cohort, least((auth_ts - reg_ts) // 86400, 9999)::INTEGER AS period
     FROM players JOIN logins USING (uid)
     WHERE auth_ts >= reg_ts
 ),

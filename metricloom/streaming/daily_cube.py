@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from metricloom.operators import activity
 from metricloom.operators.reshape import stack
 from metricloom.plans.daily_cube import cube_table
-from metricloom.session import materialize, output_folder
+from metricloom.session import output_folder
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_app_stream, run_stream
-from metricloom.streaming.state import Journal
+from metricloom.streaming.state import Journal, days_of
 
 # A journal row is either a user's own tally or, if it has a receiver, a contact.
 _ENTRIES = f"{activity.TALLY_SCHEMA}, receiver_id bigint, messages bigint"
@@ -28,8 +28,8 @@ def stream_daily_cube(
     journal = Journal(spark, f"{state}/tallies", _ENTRIES)
 
     def absorb(events: DataFrame, batch: int) -> None:
-        arrivals = materialize(stack([activity.own_tallies(events), activity.daily_contacts(events)]))
-        if days := journal.record(arrivals, batch):
+        arrivals = stack([activity.own_tallies(events), activity.daily_contacts(events)])
+        if days := days_of(journal.record(arrivals, batch)):
             entries = journal.read(days)
             contacts = activity.merge_contacts(entries.where("receiver_id IS NOT NULL"))
             per_user = activity.combine_user_days(entries.where("receiver_id IS NULL"), contacts)

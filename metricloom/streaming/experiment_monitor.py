@@ -12,7 +12,7 @@ from metricloom.operators.arms import Arms
 from metricloom.operators.click_through import ARM, experiment_actions, linearized_test, units_from_tallies
 from metricloom.operators.reshape import with_all_keys
 from metricloom.plans.feed_experiments import AB_FIRST, AB_LAST
-from metricloom.session import materialize, output_folder
+from metricloom.session import output_folder
 from metricloom.sources.sinks import store_table, stored_table
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_stream, run_stream
 from metricloom.streaming.state import Journal
@@ -52,8 +52,8 @@ def stream_ab_monitor(
     journal = Journal(spark, f"{state}/tallies", _TALLIES)
 
     def absorb(actions: DataFrame, batch: int) -> None:
-        tallies = materialize(actions.groupBy(event_date(), ARM, "user_id").agg(*action_counts()))
-        if journal.record(tallies, batch) or batch == 0:
+        tallies = journal.record(actions.groupBy(event_date(), ARM, "user_id").agg(*action_counts()), batch)
+        if batch == 0 or not tallies.isEmpty():
             store_table(_cumulative_tests(journal.read(days), Arms(ARM, control, test), days), output, "ab_monitor")
 
     feed = read_stream(spark, data, "feed_actions", files_per_batch).select("event_time", ARM, "user_id", "action")

@@ -11,10 +11,10 @@ from metricloom.operators.anomalies import Corridor, alert_message, is_outside,
 from metricloom.operators.joins import attach
 from metricloom.operators.series import bucket_spine
 from metricloom.plans.monitoring import feed_series
-from metricloom.session import materialize, output_folder
+from metricloom.session import output_folder
 from metricloom.sources.sinks import store_table, stored_table
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_stream, run_stream
-from metricloom.streaming.state import Journal, RunningTable
+from metricloom.streaming.state import Journal, RunningTable, days_of
 
 _VISITS = "event_date date, bucket_start timestamp, user_id bigint, views bigint, likes bigint"
 _BUCKETS = "bucket_start timestamp, users_feed bigint, views bigint, likes bigint"
@@ -31,9 +31,9 @@ def _follow_buckets(feed: DataFrame, state: str, every: str | None, publish: Cal
 
     def absorb(rows: DataFrame, batch: int) -> None:
         per_user = rows.groupBy(bucket_start("event_time").alias("bucket_start"), "user_id").agg(*action_counts())
-        visits = materialize(per_user.withColumn("event_date", F.to_date("bucket_start")))
-        days = journal.record(visits, batch)
-        # The journal has just checked the number of days, and a day has 96 buckets.
+        visits = journal.record(per_user.withColumn("event_date", F.to_date("bucket_start")), batch)
+        days = days_of(visits)
+        # The number of days has just been checked, and a day has 96 buckets.
         touched = F.broadcast(visits.select("bucket_start").distinct())
         recounted = (
             journal.read(days)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.clock import is_one_of_days
 from metricloom.operators.joins import collect_at_most
-from metricloom.sources.folders import exists
+from metricloom.sources.folders import exists, matching
 from metricloom.sources.sinks import MOST_DAYS, store_table, stored_table
 from metricloom.sources.tables import literal_table
 
@@ -22,24 +22,30 @@ class Journal:
     path: str
     schema: str
 
-    def record(self, tallies: DataFrame, batch: int) -> list[date]:
-        """Store a batch's materialized tallies, in place of an earlier attempt's, and return their days."""
-        days = collect_at_most(tallies.select("event_date").distinct(), MOST_DAYS, "days in one batch")
-        if days:
-            filed = tallies.withColumns({"week": F.trunc("event_date", "week"), "batch": F.lit(batch)})
-            # Rebalancing gives a small week one file and splits a huge one; the order lets scans skip days.
-            writer = filed.hint("rebalance", "week").sortWithinPartitions("week", "batch", "event_date").write
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["week", "batch"])
-        return sorted(row.event_date for row in days)
+    def record(self, tallies: DataFrame, batch: int) -> DataFrame:
+        """Store a batch's tallies, in place of an earlier attempt's, and read them back."""
+        filed = tallies.withColumns({"week": F.trunc("event_date", "week"), "batch": F.lit(batch)})
+        # Rebalancing gives a small week one file and splits a huge one; the order lets scans skip days.
+        writer = filed.hint("rebalance", "week").sortWithinPartitions("week", "batch", "event_date").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["week", "batch"])
+        return self._read(matching(self.spark, f"{self.path}/week=*/batch={batch}"))
 
     def read(self, days: Sequence[date]) -> DataFrame:
         """Every batch's tallies for the given days."""
-        weeks = {f"{self.path}/week={day - timedelta(days=day.weekday())}" for day in days}
-        folders = sorted(folder for folder in weeks if exists(self.spark, folder))
+        weeks = sorted({f"{self.path}/week={day - timedelta(days=day.weekday())}" for day in days})
+        filed = self._read([folder for folder in weeks if exists(self.spark, folder)])
+        return filed.where(is_one_of_days("event_date", days))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        filed = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return filed.where(is_one_of_days("event_date", days)).drop("week", "batch")
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+
+def days_of(tallies: DataFrame) -> list[date]:
+    """The days that a batch's tallies touch."""
+    days = collect_at_most(tallies.select("event_date").distinct(), MOST_DAYS, "days in one batch")
+    return sorted(row.event_date for row in days)
 
 
 @dataclass(frozen=True)

@@ -116,6 +116,14 @@ def test_retention_reads_delimited_files_and_takes_every_option(spark, tmp_path)
     assert len(pd.read_parquet(tmp_path / "retention")) == 3
 
 
+def test_retention_as_a_matrix_of_shares(spark):
+    players = [{"uid": 1, "reg_ts": 0}, {"uid": 2, "reg_ts": 0}, {"uid": 3, "reg_ts": DAY}]
+    visits = [{"uid": uid, "auth_ts": time} for uid, time in ((1, 0), (2, DAY - 1), (2, DAY), (3, DAY))]
+    data = source(spark, "registrations", players) | source(spark, "logins", visits)
+    table = retention.retention_daily(spark, data, horizon=2, matrix=True)
+    assert records(table) == [{"cohort": date(1970, 1, 1), "p1": 0.5, "p2": None}]
+
+
 def test_rolling_retention_can_drop_players_last_seen_beyond_the_horizon(spark):
     registrations = spark.sql("VALUES (1L, 0L, 'paid'), (2L, 0L, 'paid') AS t(uid, reg_ts, channel)")
     logins = spark.sql(f"VALUES (1L, {9 * DAY}L), (2L, 5L) AS t(uid, auth_ts)")
