@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import or_zero
 from metricloom.functions.tails import normal_tail, t_tail
-from metricloom.operators.arms import ALPHA, SIDES, Arms
+from metricloom.operators.arms import ALPHA, Arms
+from metricloom.operators.joins import attach_to_rows
 from metricloom.operators.means import with_t_statistic, with_z_statistic
 from metricloom.operators.resampling import Resampled, line_up_values, observed_figures, replicate_sums, subsample
 
@@ -49,18 +50,28 @@ def _moments_from_sums(side: str) -> dict[str, Column]:
     return {f"mean_{side}": F.try_divide(total, n), f"var_{side}": variance}
 
 
+def _centred(cells: DataFrame, observed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The cells with their values measured from a median, so that sums of squares keep their digits."""
+    centres = observed.select(*by, F.coalesce("median_control", "median_test").alias("_centre"))
+    return attach_to_rows(cells, centres, by).withColumn("_value", F.col("_value") - F.col("_centre"))
+
+
 def subsample_tests(df: DataFrame, arms: Arms, value: str, audit: Audit, by: Sequence[str] = ()) -> Resampled:
     """The two-sided ``p_value`` of every ``replicate`` of every group; null where the test is undefined."""
+
+    def subsample_moments(population: DataFrame) -> DataFrame:
+        terms = {"sum": F.col("_value"), "squares": F.col("_value") ** 2}
+        sums = replicate_sums(population, terms, subsample(audit.draws), audit.replicates, audit.seed, by)
+        return sums.withColumns(_moments_from_sums("control") | _moments_from_sums("test"))
+
     cells = line_up_values(df, arms, value, by)
-    number = F.col("_value") if audit.test == "proportions" else F.col("_value") - F.col("centre")
-    terms = {"sum": number, "squares": number * number}
-    sums = replicate_sums(cells, terms, subsample(audit.draws), audit.replicates, audit.seed, by)
-    moments = sums.withColumns({name: figure for side in SIDES for name, figure in _moments_from_sums(side).items()})
+    observed = observed_figures(cells, by)
     if audit.test == "proportions":
-        tested = with_z_statistic(moments).withColumn("p_value", normal_tail("z"))
+        tested = with_z_statistic(subsample_moments(cells)).withColumn("p_value", normal_tail("z"))
     else:
+        moments = subsample_moments(_centred(cells, observed, by))
         tested = with_t_statistic(moments, equal_variance=audit.test == "t").withColumn("p_value", t_tail("t", "df"))
-    return Resampled(observed_figures(cells, by), tested.select(*by, "replicate", "p_value"))
+    return Resampled(observed, tested.select(*by, "replicate", "p_value"))
 
 
 def false_positive_rate(p_values: DataFrame, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:

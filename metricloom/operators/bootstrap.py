@@ -40,11 +40,13 @@ def bootstrap_means(
     ``own_size`` draws each to its own.
     """
     cells = line_up_values(df, arms, value, by)
-    terms = {"offset": F.col("_value") - F.col("centre"), "sum": F.col("_value")}
-    sums = replicate_sums(cells, terms, TO_OWN_SIZE if own_size else TO_LARGER_SIZE, replicates, seed, by)
-    diff = F.try_divide("offset_test", "n_test") - F.try_divide("offset_control", "n_control")
-    means = (F.try_divide(f"sum_{side}", f"n_{side}").alias(f"mean_{side}") for side in SIDES)
-    return Resampled(observed_figures(cells, by), sums.select(*by, "replicate", *means, diff.alias("diff")))
+    scheme = TO_OWN_SIZE if own_size else TO_LARGER_SIZE
+    means = (
+        replicate_sums(cells, {"sum": F.col("_value")}, scheme, replicates, seed, by)
+        .select(*by, "replicate", *(F.try_divide(f"sum_{side}", f"n_{side}").alias(f"mean_{side}") for side in SIDES))
+        .withColumn("diff", F.col("mean_test") - F.col("mean_control"))
+    )
+    return Resampled(observed_figures(cells, by), means)
 
 
 def bootstrap_difference(

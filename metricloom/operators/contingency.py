@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.numeric import ColumnLike, as_column, or_zero
 from metricloom.functions.tails import chi2_tail
 from metricloom.operators.arms import ALPHA, SIDES, Arms, with_verdict
-from metricloom.operators.joins import attach, join_on
-from metricloom.operators.reshape import expand_range
+from metricloom.operators.joins import attach
+from metricloom.operators.reshape import expand_range, with_every_level
 from metricloom.session import materialize
 
 # Upper borders of the bands in which Pearson residuals are shown.
@@ -40,11 +40,9 @@ def _full_grid(counts: DataFrame, row: str, column: str, by: Sequence[str]) -> D
     """Every combination of a group's row and column levels, with its count, both totals and the table's shape."""
     rows = counts.groupBy(*by, row).agg(F.sum("observed").alias("row_total"))
     columns = counts.groupBy(*by, column).agg(F.sum("observed").alias("column_total"))
-    header = columns.groupBy(*by).agg(
-        F.collect_list(F.struct(column, "column_total")).alias("_columns"), F.sum("column_total").alias("n")
-    )
-    grid = attach(rows, header, by).select(*rows.columns, "n", F.size("_columns").alias("width"), F.inline("_columns"))
-    return join_on(grid, counts, [*by, row, column], "left").withColumn("observed", or_zero("observed"))
+    shape = columns.groupBy(*by).agg(F.count("*").alias("width"), F.sum("column_total").alias("n"))
+    grid = with_every_level(rows, attach(columns, shape, by), by)
+    return attach(grid, counts, [*by, row, column]).withColumn("observed", or_zero("observed"))
 
 
 def crosstab(df: DataFrame, row: str, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -52,23 +50,14 @@ def crosstab(df: DataFrame, row: str, column: str, by: Sequence[str] = (), weigh
 
     Every group is laid out on the levels of the whole table, so that groups can be compared cell by cell.
     """
-    counts = materialize(df.dropna(subset=[row, column]).groupBy(*by, row, column).agg(_tally(weight).alias("n")))
-
-    def or_total(levels: Column) -> Column:
-        return F.explode(F.array_append(levels, F.lit(None)))
-
-    cells = (
-        counts.withColumn(row, or_total(F.array(row)))
-        .withColumn(column, or_total(F.array(column)))
-        .groupBy(*by, row, column)
-        .agg(F.sum("n").alias("n"))
-    )
-    levels = counts.agg(F.collect_set(row).alias("_rows"), F.collect_set(column).alias("_columns"))
-    groups = counts.groupBy(*by).agg(F.sum("n").alias("_total"))
+    counts = df.dropna(subset=[row, column]).groupBy(*by, row, column).agg(_tally(weight).alias("n"))
+    margins = [[*by, row, column], [*by, row], [*by, column], [*by]]
+    cells = materialize(counts.groupingSets(margins, *by, row, column).agg(F.sum("n").alias("n")))
     row_totals = cells.where(F.col(column).isNull()).select(*by, row, F.col("n").alias("_row_total"))
-    rows = attach(attach(groups, levels).withColumn(row, or_total(F.col("_rows"))), row_totals, [*by, row])
+    groups = row_totals.where(F.col(row).isNull()).select(*by, F.col("_row_total").alias("_total"))
+    rows = attach(with_every_level(cells.select(row).distinct(), groups), row_totals, [*by, row])
     n = or_zero("n")
-    return attach(rows.withColumn(column, or_total(F.col("_columns"))), cells, [*by, row, column]).select(
+    return attach(with_every_level(rows, cells.select(column).distinct()), cells, [*by, row, column]).select(
         *by,
         row,
         column,

@@ -10,6 +10,7 @@ from metricloom.functions.numeric import is_finite, or_zero, relative_change
 from metricloom.functions.tails import normal_tail, t_tail
 from metricloom.operators.arms import ALPHA, SIDES, Arms, with_verdict
 from metricloom.operators.reshape import level_pairs
+from metricloom.session import materialize
 
 
 def arm_moments(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +29,7 @@ def pairwise_moments(df: DataFrame, arm: str, value: str, by: Sequence[str] = ()
     rows = df.where(F.col(arm).isNotNull() & is_finite(value))
     per_arm = rows.groupBy(*by, arm).agg(*(figure.alias(name) for name, figure in figures.items()))
     sides = dict(zip(SIDES, (F.col("first"), F.col("second"))))
-    return level_pairs(per_arm, arm, by).select(
+    return level_pairs(materialize(per_arm), arm, by).select(
         *by,
         sides["control"][arm].alias("arm_1"),
         sides["test"][arm].alias("arm_2"),

@@ -11,6 +11,7 @@ from metricloom.operators.joins import attach, attach_to_rows
 from metricloom.operators.ordering import quantiles, quantiles_of_counts
 from metricloom.operators.profiling import with_shares
 from metricloom.operators.reshape import level_pairs
+from metricloom.session import materialize
 
 WHALE_REVENUE = 37_000.0
 
@@ -81,7 +82,7 @@ def redemption(coupons: DataFrame, delays: DataFrame, by: Sequence[str]) -> Data
 def percent_of_others(summary: DataFrame, level: str, base: str, measures: dict[str, str]) -> DataFrame:
     """For every ordered pair of levels, each (name, measure) of the first as a percent of the ``base``'s."""
     first, second = F.col("first"), F.col("second")
-    return level_pairs(summary, level, both_orders=True).select(
+    return level_pairs(materialize(summary), level, both_orders=True).select(
         first[level].alias(level),
         second[level].alias(base),
         *(F.try_divide(100.0 * first[measure], second[measure]).alias(name) for name, measure in measures.items()),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from metricloom.functions.numeric import is_finite, or_zero
 from metricloom.functions.tails import normal_tail
 from metricloom.operators.arms import ALPHA, SIDES, Arms, with_verdict
-from metricloom.operators.joins import attach_to_rows
 from metricloom.operators.ordering import running_totals
+from metricloom.operators.reshape import with_every_level
+from metricloom.session import materialize
 
 
 def rank_figures(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -45,8 +46,8 @@ def pairwise_rank_figures(df: DataFrame, arm: str, value: str, by: Sequence[str]
     rows = df.where(F.col(arm).isNotNull() & is_finite(value)).select(*by, arm, value)
     own, other = F.col(arm), F.col("_other")
     against_each = (
-        attach_to_rows(rows, rows.select(*by, arm).distinct().groupBy(*by).agg(F.collect_list(arm).alias("_arms")), by)
-        .withColumn("_other", F.explode(F.array_remove("_arms", own)))
+        with_every_level(rows, materialize(rows.select(*by, own.alias("_other")).distinct()), by)
+        .where(own != other)
         .withColumns({"arm_1": F.least(own, other), "arm_2": F.greatest(own, other), "_is_second": own > other})
     )
     return rank_figures(against_each, Arms("_is_second", False, True), value, [*by, "arm_1", "arm_2"])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from metricloom.functions.numeric import finite, is_finite, or_zero
+from metricloom.functions.numeric import is_finite, or_zero
 from metricloom.operators.arms import SIDES, Arms
 from metricloom.operators.ordering import ranked_quantile, running_totals
 from metricloom.session import ship_with_tasks, shuffle_width
@@ -62,14 +62,9 @@ def subsample(size: Callable[[Column], Column]) -> Scheme:
 
 
 def line_up(df: DataFrame, arms: Arms, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The cells of ``Arms.count_values`` with their running totals, and a ``centre`` near the first value's mean."""
-    members = F.col("control") + F.col("test")
-    cells = arms.count_values(df, values, by).withColumns(
-        {"cell": F.lit(1), "mass": F.col(values[0]).cast("double") * members}
-    )
-    # Single precision is near enough, and hides the last digits, which depend on the order of summing.
-    centre = or_zero(finite(F.expr("float(mass_total / (control_total + test_total))"))).cast("double")
-    return running_totals(cells, values, [*SIDES, "cell", "mass"], by).withColumn("centre", centre)
+    """The cells of ``Arms.count_values``, with the running totals of both arms and of the cells themselves."""
+    cells = arms.count_values(df, values, by).withColumn("cell", F.lit(1))
+    return running_totals(cells, values, [*SIDES, "cell"], by)
 
 
 def line_up_values(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -103,8 +98,7 @@ def draws_before(position: int, total: int, draws: np.ndarray, replace: bool, se
     The line is halved again and again, each halving with a generator seeded by its stretch. Tasks that pass
     the same halving see the same outcome, so their shares add up exactly although they never talk.
     """
-    low = 0
-    high = total
+    low, high = 0, total
     before = np.zeros_like(draws)
     while low < position < high:
         middle = (low + high) // 2

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import ColumnLike, as_column
-from metricloom.operators.joins import collect_at_most
+from metricloom.operators.joins import attach, collect_at_most, has_at_most, join_on
 from metricloom.session import shuffle_width
 from metricloom.sources.tables import literal_table
 
 RANGE_CHUNK_ROWS = 50_000
+LEVELS_PER_LIST = 2_000
 MOST_MATRIX_COLUMNS = 10_000
 
 
@@ -66,21 +67,32 @@ def expand_range(df: DataFrame, first: ColumnLike, last: ColumnLike, name: str)
     return spread.withColumn(name, F.explode(numbers)).drop("_chunk")
 
 
+def with_every_level(df: DataFrame, levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Repeat each row for every row of ``levels`` in its group, for results that list empty combinations too.
+
+    ``levels`` should be cheap to read twice. Few of them travel to the rows as one list per group. Many are
+    hashed into lists of a bounded size, which the rows meet in a shuffle.
+    """
+    packed = F.collect_list(F.struct(*(name for name in levels.columns if name not in by))).alias("_levels")
+    if has_at_most(levels, LEVELS_PER_LIST):
+        lists = levels.groupBy(*by).agg(packed)
+        return attach(df, F.broadcast(lists) if by else lists, by).select(*df.columns, F.inline("_levels"))
+    count = levels.groupBy(*by).count().agg(F.max("count")).first()[0] // LEVELS_PER_LIST + 1
+    lists = levels.groupBy(*by, F.pmod(F.xxhash64(*levels.columns), F.lit(count)).alias("_list")).agg(packed)
+    repeated = df.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    return join_on(repeated, lists, [*by, "_list"]).select(*df.columns, F.inline("_levels"))
+
+
 def level_pairs(levels: DataFrame, level: str, by: Sequence[str] = (), *, both_orders: bool = False) -> DataFrame:
     """Set the summaries of a factor's levels (arms, coupon types) side by side, for a pairwise report.
 
-    ``levels`` has one row per level, never raw rows. The result has the structs ``first`` and ``second``,
-    with the lesser level first unless ``both_orders`` is set.
+    ``levels`` is materialized and has one row per level, never raw rows. The result has the structs ``first``
+    and ``second``, with the lesser level first unless ``both_orders`` is set.
     """
     summary = F.struct(*(column for column in levels.columns if column not in by))
     first, second = F.col("first")[level], F.col("second")[level]
-    return (
-        levels.groupBy(*by)
-        .agg(F.collect_list(summary).alias("_levels"))
-        .withColumn("first", F.explode("_levels"))
-        .select(*by, "first", F.explode("_levels").alias("second"))
-        .where(first != second if both_orders else first < second)
-    )
+    firsts, seconds = (levels.select(*by, summary.alias(name)) for name in ("first", "second"))
+    return with_every_level(firsts, seconds, by).where(first != second if both_orders else first < second)
 
 
 def _column_titles(labels: Iterable[str], taken: Iterable[str]) -> list[str]:

@@ -21,7 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine the fixed costs of small queries dominate: memory pages, code generation, listing and forking.
+# On one machine the fixed costs of small queries dominate: memory pages, code generation and file listing.
 SINGLE_MACHINE_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.buffer.pageSize": "2m",

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metricloom.operators import paired_median, resampling, sampling
+from metricloom.operators.aa import Audit, subsample_tests
 from metricloom.operators.bootstrap import bootstrap_difference
+from metricloom.operators.means import t_test
 from metricloom.plans import diagnostics, promo, shop
 from metricloom.plans.inputs import CONTROL_AND_TEST
 from tests.support import (
@@ -149,6 +151,17 @@ def test_each_cell_is_bootstrapped_at_its_own_size(spark, sample_data):
         assert row["boot_sd"] == pytest.approx(values.std() / math.sqrt(len(values)), rel=0.1)
 
 
+@pytest.mark.parametrize("test", ["welch", "t"])
+def test_a_subsample_of_everything_repeats_the_plain_test_despite_a_huge_offset(spark, test):
+    rows = two_arms(spark, {"far": (1e10 + np.arange(30) / 4, 1e10 + np.arange(20)), "flat": ([0.1] * 5, [0.7] * 9)})
+    plain = keyed(t_test(rows, CONTROL_AND_TEST, "x", ["case"], equal_variance=test == "t"), "case")
+    audit = Audit(test, replicates=2, percent=100)
+    replicates = records(subsample_tests(rows, CONTROL_AND_TEST, "x", audit, ["case"]).replicates)
+    assert len(replicates) == 4 and plain["flat"]["p_value"] is None
+    for row in replicates:
+        assert_figures(row, 1e-6, p_value=plain[row["case"]]["p_value"])
+
+
 def assert_rejects_as_direct_subsamples(row: dict, users: pd.DataFrame, replicates: int) -> None:
     rng = np.random.default_rng(10)
     rates = []
