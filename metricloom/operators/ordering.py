@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 
 from metricloom.functions.numeric import or_zero
 from metricloom.operators.joins import attach, broadcast_if_small, has_at_most
-from metricloom.session import is_one_piece, materialize
+from metricloom.session import materialize, pieces
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -48,14 +48,16 @@ def running_totals(df: DataFrame, order: Sequence[str], weights: Sequence[str],
 
     ``order`` must tell the rows of a group apart, as it does after counting equal values.
     """
-    sliced = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    stored = materialize(df)
     own_slice = Window.partitionBy(*by, "_slice")
-    if is_one_piece(sliced):
-        rows = sliced.withColumn("_opening", F.lit(None).cast("boolean"))
+    if pieces(stored) == 1:
+        rows = stored.withColumns({"_slice": F.spark_partition_id(), "_opening": F.lit(None).cast("boolean")})
         totals = {f"{weight}_total": F.sum(weight).over(own_slice) for weight in weights}
     else:
+        sliced = materialize(stored.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
         # Sorting each slice behind a row with its opening balance needs no join.
-        rows = sliced.unionByName(_opening_balances(sliced, weights, by), allowMissingColumns=True)
+        opened = sliced.unionByName(_opening_balances(sliced, weights, by), allowMissingColumns=True)
+        rows = opened.repartitionById(pieces(sliced), "_slice")
         totals = {f"{weight}_total": F.max(f"{weight}_total").over(own_slice) for weight in weights}
     earlier = own_slice.orderBy(F.col("_opening").isNull(), *order).rowsBetween(Window.unboundedPreceding, -1)
     sums = {f"{weight}_before": or_zero(F.sum(weight).over(earlier)) for weight in weights}

@@ -47,10 +47,14 @@ def by_dimension(df: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def with_all_keys(df: DataFrame, on: str | Sequence[str], keys: Iterable) -> DataFrame:
-    """One row for each listed key (a tuple, if ``on`` names several columns), with nulls where ``df`` has none."""
+    """Complete a result that has at most one row for each listed key, with nulls for the keys that it lacks.
+
+    A key is a tuple if ``on`` names several columns. The list bounds the result, so it is broadcast.
+    """
     if isinstance(on, str):
         return with_all_keys(df, [on], ([key] for key in keys))
-    return literal_table(df.sparkSession, keys, df.select(*on).schema).join(df, list(on), "left")
+    wanted = literal_table(df.sparkSession, keys, df.select(*on).schema)
+    return wanted.coalesce(1).join(F.broadcast(df), list(on), "left")
 
 
 def expand_range(df: DataFrame, first: ColumnLike, last: ColumnLike, name: str) -> DataFrame:

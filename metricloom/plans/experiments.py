@@ -70,23 +70,27 @@ def receipt_mann_whitney(
     )
 
 
-def click_rate_chi2(
-    rows: DataFrame, arms: Arms, flag: str, *, weight: str | None = None, alpha: float = ALPHA
+def email_chi2_test(
+    spark: SparkSession,
+    data: Data,
+    *,
+    experiment: str = "email",
+    count_column: str | None = None,
+    alpha: float = ALPHA,
 ) -> DataFrame:
-    """The chi-square test of two arms' rates, 'plain' and 'yates', from single rows or cells with a ``weight``."""
+    """Whether a new email changed the click rate, by the chi-square test, 'plain' and with 'yates' correction.
+
+    With ``count_column``, each row of the results is a cell that stands for so many recipients.
+    """
+    results = read_table(spark, data, "ab_results", also={count_column: "bigint"} if count_column else None)
+    table = two_by_two(results.where(F.col("experiment") == experiment), CONTROL_AND_TEST, _VALUE, weight=count_column)
     cases = {name: {"chi2": two_by_two_chi2(F.lit(name == "yates"))} for name in ("plain", "yates")}
-    tested = variants(two_by_two(rows, arms, flag, weight=weight), "variant", cases)
     rates = (F.try_divide(f"hits_{side}", f"n_{side}").alias(f"rate_{side}") for side in SIDES)
-    return with_verdict(tested, chi2_tail("chi2", F.lit(1)), alpha).select(
+    return with_verdict(variants(table, "variant", cases), chi2_tail("chi2", F.lit(1)), alpha).select(
         "variant", "n_control", "n_test", *rates, "chi2", "p_value", "significant"
     )
 
 
-def email_chi2_test(spark: SparkSession, data: Data, *, experiment: str = "email", alpha: float = ALPHA) -> DataFrame:
-    """Whether a new email changed the click rate; ``click_rate_chi2`` does the same for counted cells."""
-    return click_rate_chi2(read_observations(spark, data, experiment), CONTROL_AND_TEST, _VALUE, alpha=alpha)
-
-
 def experiment_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """Lift, Welch's test and the Mann-Whitney test for every two arms of every experiment, unadjusted."""
     rows = read_observations(spark, data)

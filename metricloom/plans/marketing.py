@@ -44,10 +44,9 @@ def campaign_log_impressions(
         .agg(or_zero(F.sum("impressions")).alias("impressions"))
         .withColumn("log_impressions", F.log("impressions"))
     )
-    binned = with_bin(campaigns, "log_impressions", bins).select(*campaigns.columns, "bin")
-    per_bin = binned.where("bin IS NOT NULL").groupBy("bin").agg(F.count("*").alias("campaigns"))
+    per_bin = histogram(campaigns, "log_impressions", bins).withColumnRenamed("count", "campaigns")
     store_table(per_bin, output_folder(spark, output, "ads"), "campaigns_per_bin")
-    return binned
+    return with_bin(campaigns, "log_impressions", bins).select(*campaigns.columns, "bin")
 
 
 def ad_ratio_summary(spark: SparkSession, data: Data) -> DataFrame:

@@ -76,14 +76,17 @@ def aa_segment_report(
     sample_size: int = 1_000,
     seed: int = 0,
 ) -> DataFrame:
-    """Find the segment that breaks an A/A test: the false-positive rate of a 0/1 metric within every segment.
+    """Find the segment that breaks an A/A test: the false-positive rate within every segment.
 
     Segments need both variants. Splits other than by version leave the suspect version out. ``test`` is
-    'proportions', 't' or 'welch'.
+    'proportions' (for a 0/1 metric), 't' or 'welch'.
     """
     arms = Arms(variant, 0, 1)
     by = ["split_by", "segment"]
-    users = read_table(spark, data, "aa_conversion").where(F.col(metric).isin(0, 1))
+    columns = {metric: "double", variant: "int"} | dict.fromkeys(segments, "string")
+    users = read_table(spark, data, "aa_conversion", also=columns)
+    if metric == "purchase" or test == "proportions":
+        users = users.where(F.col(metric).isin(0, 1))
     splits = {
         name: {"segment": F.when(F.lit(name == "version") | _is_trusted(suspect_version), F.col(name).cast("string"))}
         for name in segments

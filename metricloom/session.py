@@ -76,9 +76,9 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return chosen.rstrip("/") if chosen else f"{shared_folder(spark)}/metricloom/{job}-{uuid.uuid4().hex}"
 
 
-def is_one_piece(stored: DataFrame) -> bool:
-    """Whether Spark found a materialized table small enough for a single task."""
-    return stored.rdd.getNumPartitions() <= 1
+def pieces(stored: DataFrame) -> int:
+    """Into how many partitions Spark cut a materialized table, which it does by their size."""
+    return max(stored.rdd.getNumPartitions(), 1)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def materialize(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     stored = df.checkpoint()
     # Once Spark is told that a result is in one piece, it groups and joins it without a shuffle.
-    return stored.coalesce(1) if is_one_piece(stored) else stored
+    return stored.coalesce(1) if pieces(stored) == 1 else stored
 
 
 def ship_with_tasks(module_name: str) -> None:

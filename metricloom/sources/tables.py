@@ -25,31 +25,39 @@ def _location_in(spark: SparkSession, folder: str, name: str) -> str:
     return delimited if not exists(spark, parquet) and exists(spark, delimited) else parquet
 
 
-def _open(spark: SparkSession, data: Data, name: str) -> DataFrame:
+def _declared(name: str, also: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The type of each declared column of a table, and then of each further one."""
+    columns = dict(column.split(" ", 1) for column in SCHEMAS[name].split(", "))
+    return columns | {column: kind for column, kind in (also or {}).items() if column not in columns}
+
+
+def _open(spark: SparkSession, data: Data, name: str, columns: Mapping[str, str]) -> DataFrame:
     use_utc(spark)
     source = data[name] if isinstance(data, Mapping) else _location_in(spark, str(data), name)
     if isinstance(source, DataFrame):
         return source
     if source.startswith(CATALOG_PREFIX):
         return spark.table(source.removeprefix(CATALOG_PREFIX))
+    schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
     if source.endswith(".csv"):
-        return read_delimited(spark, source, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(source)
+        return read_delimited(spark, source, schema)
+    return spark.read.schema(schema).parquet(source)
 
 
-def _as_declared(table: DataFrame, name: str) -> DataFrame:
-    columns = (column.split(" ", 1) for column in SCHEMAS[name].split(", "))
-    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns))
+def _conformed(table: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
 
 
-def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data: Data, name: str, also: Mapping[str, str] | None = None) -> DataFrame:
     """Read a source table with its declared schema, and set the session to UTC.
 
     ``data`` is a folder that holds ``<name>.parquet`` or ``<name>.csv``, or a mapping from table names
     to a Parquet path, the path of ';'-separated files ending in '.csv', 'table:<catalog name>' or a
     DataFrame (for instance one read over JDBC). A job on one table also takes the '.csv' path itself.
+    ``also`` gives the types of further columns to read.
     """
-    return _as_declared(_open(spark, data, name), name)
+    columns = _declared(name, also)
+    return _conformed(_open(spark, data, name, columns), columns)
 
 
 def read_log(
@@ -60,10 +68,11 @@ def read_log(
     If the log is partitioned by ``event_date``, the day of its ``event_time``, no other day's files are opened.
     That matters, because Spark cannot skip within Parquet files by a timestamp that has no zone.
     """
-    log = _open(spark, data, name).where(within_days("event_time", first, last))
+    columns = _declared(name)
+    log = _open(spark, data, name, columns).where(within_days("event_time", first, last))
     if "event_date" in log.columns:
         log = log.where(within_days("event_date", first, last))
-    return _as_declared(log, name)
+    return _conformed(log, columns)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -97,7 +97,8 @@ def test_the_email_test_gives_the_same_from_rows_and_from_counted_cells(spark, t
     arms = arm_values(tiny_data, "email")
     table = [[int((arms[arm] == flag).sum()) for flag in (1, 0)] for arm in ("control", "test")]
     cells = counted_cells(spark, {"": table})
-    from_cells = experiments.click_rate_chi2(cells, CONTROL_AND_TEST, "flag", weight="weight")
+    as_results = cells.selectExpr("1 AS unit_id", "'email' AS experiment", "'' AS segment", "flag AS metric_value", "*")
+    from_cells = experiments.email_chi2_test(spark, {"ab_results": as_results}, count_column="weight")
     assert records(from_cells) == records(experiments.email_chi2_test(spark, tiny_data))
     for variant, row in keyed(from_cells, "variant").items():
         chi2 = textbook.chi2(table, yates=variant == "yates")

@@ -199,6 +199,15 @@ def test_every_segment_with_both_variants_is_audited(spark, sample_data, shop_us
     assert not rows
 
 
+def test_the_segment_audit_takes_other_columns_from_an_exported_file(spark, tmp_path):
+    header = ";experiment_variant;version;operating_system;purchase;side;basket;city\n"
+    rows = (f"{row};;;;;{row % 2};{row % 5 + 100 * (row % 2)},5;Oslo\n" for row in range(40))
+    (tmp_path / "export.csv").write_text(header + "".join(rows))
+    options = {"metric": "basket", "variant": "side", "segments": ["city"], "test": "t", "replicates": 20}
+    row = only(shop.aa_segment_report(spark, str(tmp_path / "export.csv"), **options))
+    assert_figures(row, segment="Oslo", n_0=20, rate_0=2.5, rate_1=102.5, fpr=1, passed=False)
+
+
 def test_every_member_is_equally_likely_also_among_copies_and_in_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(sampling, "BUCKETS_PER_DRAW", 1)
     members = spark.range(400 * 10).selectExpr("id DIV 10 AS group", "nullif(least(id % 10, 6), 0) AS x")

@@ -10,9 +10,9 @@ from metricloom.operators import reshape
 from metricloom.operators.activity import app_events, user_days
 from metricloom.operators.normality import qq_table
 from metricloom.operators.ordering import running_totals
-from metricloom.plans import daily_cube, data_quality, experiments, feed_experiments
+from metricloom.plans import daily_cube, data_quality, diagnostics, experiments, feed_experiments
 from metricloom.sources.tables import read_table
-from tests.support import assert_figures, assert_same_rows, only, plan_of, sql_records
+from tests.support import assert_figures, assert_same_rows, only, plan_of, records, sql_records
 
 
 def largest_task_share(df) -> float:
@@ -47,7 +47,7 @@ def test_the_daily_load_opens_no_other_day_of_a_partitioned_log(spark, tiny_data
 
 def test_a_group_with_all_the_rows_is_ranked_by_many_tasks(spark, spread_out):
     rows = spark.range(20_000).selectExpr("string(id * 0) AS group", "id AS x", "1 AS weight")
-    assert largest_task_share(running_totals(rows, ["x"], ["weight"], ["group"])) < 0.5
+    assert largest_task_share(running_totals(rows, ["x"], ["weight"], ["group"])) < 0.2
 
 
 def test_copies_of_one_value_are_unrolled_by_many_tasks(spark, monkeypatch):
@@ -62,3 +62,12 @@ def test_a_receiver_of_everyones_messages_keeps_every_peer(spark, tiny_data):
     days = user_days(app_events(read_table(spark, tiny_data, "feed_actions"), messages))
     assert not re.search("collect_|Window|Join", plan_of(days))
     assert_figures(only(days.where("user_id = 0")), messages_received=30_000, users_received=10_000, os=None)
+
+
+@pytest.mark.parametrize("job", [experiments.experiment_scorecard, diagnostics.outlier_bootstrap_mean])
+def test_a_result_is_rebuilt_unchanged_after_all_shuffle_output_is_lost(spark, spread_out, tiny_data, job):
+    result = job(spark, tiny_data)
+    before = records(result)
+    # This is what Spark itself does on learning that an executor is gone.
+    spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert_same_rows(result, before)

@@ -1,18 +1,69 @@
-"""Every job that has a SQL statement returns what the statement does."""
+"""Every job that has a SQL statement returns what the statement does, and stores tables that agree with it."""
 
+import inspect
+from collections import Counter
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from metricloom import plans
 from metricloom.cli import find_jobs
-from tests.support import assert_same_rows, sql_records
+from tests.support import assert_same_rows, records, sql_frame, sql_records
 
 STATED_JOBS = sorted(path.name.removesuffix(".sql") for path in (files(plans) / "sql").iterdir())
 
 
+@pytest.fixture(scope="module")
+def stored(tmp_path_factory):
+    return tmp_path_factory.mktemp("stored")
+
+
+@pytest.fixture(scope="module")
+def runs(spark, awkward_data, stored) -> dict[str, Future]:
+    """The rows of every stated job. The jobs run side by side, because on small tables they mostly wait."""
+    jobs = find_jobs()
+
+    def run(name: str) -> list[dict]:
+        options = {"output": str(stored / name)} if "output" in inspect.signature(jobs[name]).parameters else {}
+        return records(jobs[name](spark, awkward_data, **options))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in STATED_JOBS}
+
+
 @pytest.mark.parametrize("job", STATED_JOBS)
-def test_job_matches_its_statement(spark, awkward_data, job):
+def test_job_matches_its_statement(runs, awkward_data, job):
     expected = sql_records(awkward_data, plans.statement(job))
     assert expected
-    assert_same_rows(find_jobs()[job](spark, awkward_data), expected)
+    assert_same_rows(runs[job].result(), expected)
+
+
+def test_the_stored_histogram_counts_the_returned_campaigns(runs, stored):
+    returned = Counter(row["bin"] for row in runs["campaign_log_impressions"].result())
+    per_bin = pd.read_parquet(stored / "campaign_log_impressions" / "campaigns_per_bin")
+    assert dict(zip(per_bin["bin"], per_bin["campaigns"])) == {number: returned[number] for number in range(1, 51)}
+
+
+def test_the_stored_delays_give_the_returned_medians(runs, stored):
+    medians = {row["card_nm"]: row["median_days"] for row in runs["coupon_redemption"].result()}
+    for name, uses in pd.read_parquet(stored / "coupon_redemption" / "coupon_uses").groupby("card_nm"):
+        assert medians.pop(name) == np.rint(uses["days"].repeat(uses["count"]).median())
+    assert set(medians.values()) == {None}
+
+
+def test_the_stored_matrix_holds_exactly_the_returned_pairs(runs, stored):
+    matrix = pd.read_parquet(stored / "experience_top_pairs" / "experience_matrix").set_index("neighbourhood_cleansed")
+    cells = {(place, title.rstrip("_")): n for title in matrix for place, n in matrix[title].dropna().items()}
+    pairs = runs["experience_top_pairs"].result()
+    assert cells == {(row["neighbourhood_cleansed"], row["experiences_offered"]): row["listings"] for row in pairs}
+
+
+def test_the_stored_names_tell_what_each_dummy_stands_for(runs, stored, awkward_data):
+    names = pd.read_parquet(stored / "car_dummy_encoding" / "dummy_names").sort_values("position")["name"]
+    cars = sql_frame(awkward_data, "FROM cars").set_index("car_id")
+    for row in runs["car_dummy_encoding"].result():
+        own = {f"{column}_{level}" for column, level in cars.loc[row["car_id"]].items()}
+        assert row["dummies"] == [int(name in own) for name in names]
