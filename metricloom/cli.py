@@ -74,6 +74,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not chosen.save:
         result.show(50, truncate=80)
     elif chosen.format == "csv":
-        write_delimited(result, f"{chosen.save}/{chosen.job}.csv")
+        write_delimited(result, chosen.save, f"{chosen.job}.csv")
     else:
         store_table(result, chosen.save, f"{chosen.job}.parquet")

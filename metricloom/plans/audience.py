@@ -59,7 +59,7 @@ def audience_forecast(
     fitted = forecast(_unpaid_audience(spark, data, source), _calendar(spark, data, calendar), horizon, _SOURCE)
     table = materialize(fitted.select("ds", "y", *COMPONENTS))
     one_file = table.coalesce(1).sortWithinPartitions("ds")
-    write_delimited(one_file, f"{output_folder(spark, output, 'forecast')}/audience_forecast")
+    write_delimited(one_file, output_folder(spark, output, "forecast"), "audience_forecast")
     return table
 
 

@@ -11,6 +11,7 @@ from metricloom.functions.text import combined_label
 from metricloom.operators import anova, means, ranks
 from metricloom.operators.arms import ALPHA, SIDES, Arms, with_verdict
 from metricloom.operators.contingency import two_by_two, two_by_two_chi2
+from metricloom.operators.factorial import two_way_anova
 from metricloom.operators.joins import attach
 from metricloom.operators.reshape import variants, with_all_keys
 from metricloom.plans.inputs import CONTROL_AND_TEST, read_observations
@@ -126,6 +127,6 @@ def tukey_pairs(spark: SparkSession, data: Data, *, alpha: float = ALPHA) -> Dat
 
 def button_two_way_anova(spark: SparkSession, data: Data, *, experiment: str = "button") -> DataFrame:
     """Separate the effects of the arm, the user segment and their interaction in an unbalanced experiment."""
-    table = anova.two_way_anova(read_observations(spark, data, experiment), "arm", "segment", _VALUE, _EXPERIMENT)
+    table = two_way_anova(read_observations(spark, data, experiment), "arm", "segment", _VALUE, _EXPERIMENT)
     terms = ("arm", "segment", "arm:segment", "residual")
     return with_all_keys(table.drop("experiment"), "term", terms).fillna(0, ["sum_sq", "df"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from metricloom.functions.text import parse_decimal_comma
+from metricloom.sources.folders import replaceable
 
 # Quoting as in RFC 4180, with white space kept as it stands.
 CSV_DIALECT = {
@@ -58,8 +59,11 @@ def read_delimited(
     return reader.csv(path, as_text, enforceSchema=has_index).select(*map(_typed, declared))
 
 
-def write_delimited(df: DataFrame, path: str, *, separator: str = ",", decimal_comma: bool = False) -> None:
-    """Export rows with a header, replacing an earlier export. File names keep the order of the rows."""
+def write_delimited(
+    df: DataFrame, folder: str, name: str, *, separator: str = ",", decimal_comma: bool = False
+) -> None:
+    """Export rows with a header as ``name`` in ``folder``, in place of an earlier export and in their order."""
+    path = replaceable(df.sparkSession, folder, name)
     if decimal_comma:
         doubles = [name for name, kind in df.dtypes if kind == "double"]
         df = df.withColumns({name: F.translate(F.col(name).cast("string"), ".", ",") for name in doubles})

@@ -24,3 +24,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
+
+
+def replaceable(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the result ``name`` in ``folder``, once it is sure to hold nothing but an earlier result."""
+    path = f"{folder}/{name}"
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        entries = [entry.rsplit("/", 1)[1] for entry in matching(spark, f"{path}/*")]
+        if file_system.isFile(location) or not all(entry.startswith(("part-", "_", ".")) for entry in entries):
+            raise FileExistsError(f"{path} holds files that are not an earlier result, so it is left as it is.")
+    return path

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from metricloom.session import shuffle_width
-from metricloom.sources.folders import exists, make_folder
+from metricloom.sources.folders import exists, make_folder, replaceable
 from metricloom.sources.tables import literal_table
 
 # More days than this in one load (270 years) can only be broken timestamps.
@@ -15,7 +15,7 @@ MOST_DAYS = 100_000
 
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the Parquet table ``name`` in ``folder``, in place of an earlier one, and read it back."""
-    path = f"{folder}/{name}"
+    path = replaceable(df.sparkSession, folder, name)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 
 from metricloom.functions.studentized_range import critical_value, upper_tail
-from metricloom.operators.anova import two_way_anova
+from metricloom.operators.factorial import two_way_anova
 from metricloom.operators.means import t_test
 from metricloom.operators.normality import shapiro_wilk
 from metricloom.operators.ranks import mann_whitney

@@ -9,6 +9,7 @@ from metricloom import cli, session
 from metricloom.plans.data_quality import ab_results_csv_ingest, table_profile
 from metricloom.sources.delimited import HeaderMismatch, write_delimited
 from metricloom.sources.schemas import SCHEMAS
+from metricloom.sources.sinks import store_table
 from metricloom.sources.tables import literal_table, read_table
 from tests.support import INF, NAN, assert_figures, assert_same_rows, keyed, only, records, sql_frame
 
@@ -21,7 +22,7 @@ def test_results_survive_a_trip_through_delimited_files(spark, tmp_path):
     kept = [(2**63 - 1, label, label, None, number) for label, number in zip(labels, numbers)] * 2
     blanked = [(1, "e", "", None, number) for number in (NAN, INF, None)]
     staged = literal_table(spark, kept + blanked, SCHEMAS["ab_results"])
-    write_delimited(staged, str(tmp_path / "in"), separator=";", decimal_comma=True)
+    write_delimited(staged, str(tmp_path), "in", separator=";", decimal_comma=True)
     expected = literal_table(spark, kept + [(1, "e", None, None, None)] * 3, SCHEMAS["ab_results"])
     assert_same_rows(ab_results_csv_ingest(spark, str(tmp_path / "in"), output=str(tmp_path)), expected, tolerance=0)
 
@@ -61,6 +62,16 @@ def test_a_source_can_be_a_catalog_table(spark):
     assert only(players) == {"uid": 1, "reg_ts": 5}
 
 
+def test_a_result_never_replaces_other_files(spark, tmp_path):
+    store_table(spark.range(5), str(tmp_path), "result")
+    assert store_table(spark.range(2), str(tmp_path), "result").count() == 2
+    (tmp_path / "result" / "notes.txt").write_text("mine")
+    for folder, name in ((tmp_path, "result"), (tmp_path / "result", "notes.txt")):
+        with pytest.raises(FileExistsError):
+            store_table(spark.range(1), str(folder), name)
+    assert (tmp_path / "result" / "notes.txt").read_text() == "mine"
+
+
 def test_profile_counts_missing_and_distinct_values(spark, awkward_data):
     columns = keyed(table_profile(spark, awkward_data), "table_name", "column_name")
     for table in ("feed_actions", "listings", "ads"):

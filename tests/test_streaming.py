@@ -1,5 +1,7 @@
 """Streams end with the same tables as a batch run, whatever the order, batching, restarts and failures."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -10,7 +12,7 @@ from metricloom import plans
 from metricloom.sources.schemas import LOGS
 from metricloom.streaming import daily_cube, experiment_monitor, monitoring, new_users
 from tests import textbook
-from tests.support import assert_figures, assert_same_rows, feed_units, keyed, records, sql_records
+from tests.support import assert_figures, assert_same_rows, feed_units, keyed, only, records, sql_records
 
 FEED = ["feed_actions"]
 
@@ -18,7 +20,9 @@ FEED = ["feed_actions"]
 def deliver(inbox, name: str, rows: pa.Table) -> None:
     folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    # A file gets its visible name only once it is complete.
+    pq.write_table(rows, folder / ".incoming")
+    (folder / ".incoming").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def run_with_a_crash(spark, job, data: str, names, tmp_path):
@@ -92,7 +96,7 @@ def test_the_monitor_tests_the_experiment_through_each_day(spark, sample_data, t
 def test_an_outage_raises_an_alert_that_late_rows_withdraw(spark, tiny_data, tmp_path):
     def arrive(buckets) -> dict:
         times = [datetime(2022, 1, 1) + bucket * timedelta(minutes=15) for bucket in buckets]
-        rows = [{"user_id": 1, "action": "view", "event_time": time} for time in times]
+        rows = [{"user_id": 1, "action": "view", "event_time": moment} for moment in times]
         schema = pq.read_schema(f"{tiny_data}/feed_actions.parquet")
         deliver(tmp_path, "feed_actions", pa.Table.from_pylist(rows, schema))
         return keyed(monitoring.stream_feed_alerts(spark, str(tmp_path), output=str(tmp_path / "output")), "metric")
@@ -102,3 +106,26 @@ def test_an_outage_raises_an_alert_that_late_rows_withdraw(spark, tiny_data, tmp
     assert_figures(alerts["views"], bucket_start=datetime(2022, 1, 1, 2), value=0, low=1, up=1, deviation=1)
     assert arrive([8]) == {}
     assert_figures(arrive([10])["views"], bucket_start=datetime(2022, 1, 1, 2, 15), value=3, deviation=2)
+
+
+def test_a_running_job_takes_in_files_as_they_arrive(spark, tiny_data, tmp_path):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 300
+        while not (tmp_path / "output" / "feed_metrics_state" / "progress" / "commits" / str(number)).exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    schema = pq.read_schema(f"{tiny_data}/feed_actions.parquet")
+    (tmp_path / "feed_actions.parquet").mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        options = {"output": str(tmp_path / "output"), "every": "1 second"}
+        running = pool.submit(monitoring.stream_feed_metrics, spark, str(tmp_path), **options)
+        try:
+            for hour in (0, 1):
+                row = {"user_id": 1, "action": "like", "event_time": datetime(2022, 1, 1, hour)}
+                deliver(tmp_path, "feed_actions", pa.Table.from_pylist([row], schema))
+                wait_for_batch(hour)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert only(running.result()) == {"bucket_start": datetime(2022, 1, 1), "users_feed": 1, "views": 0, "likes": 1}
