@@ -1,11 +1,14 @@
 """Clean labels and turn categories into numbers for a model."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.numeric import ColumnLike, as_column
+from metricloom.functions.numeric import ColumnLike, as_column, or_zero
 from metricloom.functions.text import first_token
 from metricloom.operators.joins import collect_at_most
 
@@ -14,16 +17,27 @@ MOST_LEVELS = 10_000
 Levels = Mapping[str, Sequence[str]]
 
 
-def look_up_constant(key: ColumnLike, table: Mapping) -> Column:
-    """The entry of a small Python mapping for each key; null if it has none."""
-    if not table:
-        return F.lit(None)
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), as_column(key))
+@dataclass(frozen=True)
+class Terms:
+    """Named terms of a model, and the array that holds their values on each row. ``+`` puts terms side by side."""
+
+    names: tuple[str, ...]
+    values: Column
+
+    def __add__(self, other: "Terms") -> "Terms":
+        return Terms(self.names + other.names, F.concat(self.values, other.values))
+
+    def times(self, name: str, factor: Column) -> "Terms":
+        """The interaction of every term with a number, named ``<term>:<name>``."""
+        products = F.transform(self.values, lambda value: value * factor)
+        return Terms(tuple(f"{term}:{name}" for term in self.names), products)
 
 
 def recode(value: ColumnLike, replacements: Iterable[Sequence]) -> Column:
     """Replace whole values by their partners in (old, new) pairs, and keep all others."""
-    return F.coalesce(look_up_constant(value, dict(replacements)), as_column(value))
+    entries = [F.lit(item) for pair in dict(replacements).items() for item in pair]
+    value = as_column(value)
+    return F.coalesce(F.try_element_at(F.create_map(*entries), value), value) if entries else value
 
 
 def clean_label(text: ColumnLike, fixes: Iterable[Sequence[str]]) -> Column:
@@ -41,11 +55,26 @@ def find_levels(df: DataFrame, columns: Sequence[str]) -> Levels:
 
 def ordinal_code(column: str, levels: Sequence[str]) -> Column:
     """A value's place among the levels, from 0; -1 for null or an unknown value."""
-    places = {level: place for place, level in enumerate(levels)}
-    return F.coalesce(look_up_constant(F.col(column).cast("string"), places), F.lit(-1))
+    place = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(column).cast("string"))
+    return or_zero(place).cast("int") - 1
+
+
+def numeric_terms(columns: Mapping[str, ColumnLike]) -> Terms:
+    """A term for each named number."""
+    return Terms(tuple(columns), F.array(*(as_column(value).cast("double") for value in columns.values())))
+
+
+def dummies(column: str, levels: Levels, prefix: str | None = None) -> Terms:
+    """A 0/1 term named ``<prefix>_<level>`` for each of a column's levels but the first, which is the baseline.
+
+    Each row takes a slice of one constant array with a 1 in its middle, however many levels there are.
+    """
+    names = tuple(f"{prefix or column}_{level}" for level in levels[column][1:])
+    zeros = F.array_repeat(F.lit(0.0), len(names))
+    start = len(names) + 2 - F.greatest(ordinal_code(column, levels[column]), F.lit(0))
+    return Terms(names, F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), start, len(names)))
 
 
-def dummies(column: str, levels: Sequence[str], prefix: str | None = None) -> dict[str, Column]:
-    """A 0/1 column named ``<prefix>_<level>`` for every level but the first, which is the baseline."""
-    text = F.col(column).cast("string")
-    return {f"{prefix or column}_{level}": text.eqNullSafe(level).cast("int") for level in levels[1:]}
+def all_dummies(columns: Sequence[str], levels: Levels) -> Terms:
+    """The ``dummies`` of several columns, one column after the other."""
+    return reduce(add, (dummies(column, levels) for column in columns))

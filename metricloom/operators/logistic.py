@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.tails import normal_tail
 from metricloom.functions.vectors import as_matrix
+from metricloom.operators.encoding import Terms, numeric_terms
 from metricloom.operators.linear_algebra import check_width, sum_over_batches
 from metricloom.operators.profiling import complete_rows
 from metricloom.operators.regression import INTERCEPT, independent_columns
@@ -96,17 +97,16 @@ def _newton(terms: Sequence[str], likelihood: Callable[[np.ndarray], Derivatives
 
 
 def fit_logistic_models(
-    patterns: DataFrame, terms: Mapping[str, Column], models: Mapping[str, Sequence[str]], l2: float = 0.0
+    patterns: DataFrame, terms: Terms, models: Mapping[str, Sequence[str]], l2: float = 0.0
 ) -> dict[str, LogisticFit]:
     """Fit each model, a list of names from ``terms``, with an intercept, on ``covariate_patterns``.
 
     ``l2`` weighs half the sum of squared coefficients, the intercept's excepted.
     """
-    order = [INTERCEPT, *terms]
-    check_width(len(order))
-    row = F.array(F.lit(1.0), *(term.cast("double") for term in terms.values()))
-    design = patterns.select(row.alias("design"), "hits", "misses")
-    most_rows = MOST_FETCHED_NUMBERS // len(order)
+    offered = numeric_terms({INTERCEPT: F.lit(1)}) + terms
+    check_width(len(offered.names))
+    design = patterns.select(offered.values.alias("design"), "hits", "misses")
+    most_rows = MOST_FETCHED_NUMBERS // len(offered.names)
     fetched = design.limit(most_rows + 1).toArrow()
 
     def likelihood(places: Sequence[int], coefficients: np.ndarray) -> Derivatives:
@@ -120,7 +120,7 @@ def fit_logistic_models(
         return total[0], total[1 : width + 1], total[width + 1 :].reshape(width, width)
 
     def fit(names: Sequence[str]) -> LogisticFit:
-        return _newton(names, partial(likelihood, [order.index(name) for name in names]), l2)
+        return _newton(names, partial(likelihood, [offered.names.index(name) for name in names]), l2)
 
     return {model: fit([INTERCEPT, *names]) for model, names in models.items()}
 

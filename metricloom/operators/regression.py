@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.tails import f_tail, t_tail
+from metricloom.operators.encoding import Terms, numeric_terms
 from metricloom.operators.linear_algebra import Scatter, scatter_matrix
 from metricloom.sources.tables import literal_table
 
@@ -70,16 +71,16 @@ def _solve(scatter: Scatter, places: Mapping[str, int]) -> LinearFit:
 
 
 def fit_linear_models(
-    df: DataFrame, label: str, terms: Mapping[str, Column], models: Mapping[str, Sequence[str]]
+    df: DataFrame, label: str, terms: Terms, models: Mapping[str, Sequence[str]]
 ) -> dict[str, LinearFit]:
     """Fit each model, a list of names from ``terms``, on complete rows.
 
     A term that is a linear combination of a model's earlier ones is aliased and left out of that fit.
     """
-    design = F.array(*(column.cast("double") for column in (*terms.values(), F.col(label))))
-    scatter = scatter_matrix(df, design, len(terms) + 1)
-    order = list(terms)
-    return {model: _solve(scatter, {name: order.index(name) for name in names}) for model, names in models.items()}
+    design = terms + numeric_terms({label: label})
+    scatter = scatter_matrix(df, design.values, len(design.names))
+    places = {name: place for place, name in enumerate(terms.names)}
+    return {model: _solve(scatter, {name: places[name] for name in names}) for model, names in models.items()}
 
 
 def coefficient_table(spark: SparkSession, fits: Mapping[str, LinearFit]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.text import first_token
 from metricloom.operators.contingency import chi2_independence
 from metricloom.operators.distributions import box_stats
-from metricloom.operators.encoding import clean_label, dummies, find_levels, ordinal_code
+from metricloom.operators.encoding import all_dummies, clean_label, dummies, find_levels, numeric_terms, ordinal_code
 from metricloom.operators.hierarchy import average_linkage
 from metricloom.operators.kmeans import KMeans, fit_kmeans, in_order, with_kmeans
 from metricloom.operators.pca import principal_components
@@ -80,13 +80,13 @@ def car_dummy_encoding(spark: SparkSession, data: Data, *, output: str | None =
     """Every car's categories as ordinal codes and as dummies; stores the dummies' names as ``dummy_names``."""
     cars = read_table(spark, data, "cars")
     levels = find_levels(cars, CATEGORIES)
-    flags = {name: flag for column in CATEGORIES for name, flag in dummies(column, levels[column]).items()}
-    names = literal_table(spark, enumerate(flags), "position int, name string")
+    flags = all_dummies(CATEGORIES, levels)
+    names = literal_table(spark, enumerate(flags.names), "position int, name string")
     store_table(names.coalesce(1), output_folder(spark, output, "cars"), "dummy_names")
     return cars.select(
         "car_id",
         F.array(*(ordinal_code(column, levels[column]) for column in CATEGORIES)).alias("codes"),
-        F.array(*flags.values()).cast("array<int>").alias("dummies"),
+        flags.values.cast("array<int>").alias("dummies"),
     )
 
 
@@ -94,11 +94,9 @@ def _price_models(spark: SparkSession, data: Data) -> dict[str, LinearFit]:
     """Three nested models on the complete cars: horsepower alone, everything but the make, and everything."""
     cars = complete_rows(read_table(spark, data, "cars")).withColumn("make", clean_label("car_name", MAKE_FIXES))
     levels = find_levels(cars, [*CATEGORIES, "make"])
-    without_make = {name: F.col(name) for name in MEASURES}
-    for column in CATEGORIES:
-        without_make |= dummies(column, levels[column])
-    terms = without_make | dummies("make", levels["make"])
-    models = {"horsepower": ["horsepower"], "no_make": list(without_make), "full": list(terms)}
+    without_make = numeric_terms({name: name for name in MEASURES}) + all_dummies(CATEGORIES, levels)
+    terms = without_make + dummies("make", levels)
+    models = {"horsepower": ["horsepower"], "no_make": without_make.names, "full": terms.names}
     return fit_linear_models(cars, "price", terms, models)
 
 

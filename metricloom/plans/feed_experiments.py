@@ -14,6 +14,7 @@ from metricloom.operators.bootstrap import bootstrap_ratio
 from metricloom.operators.click_through import ARM, BUCKETS, SCORES, SMOOTHING, welch_and_ranks, with_scores
 from metricloom.operators.contingency import goodness_of_fit
 from metricloom.operators.distributions import density, histogram
+from metricloom.operators.encoding import numeric_terms
 from metricloom.operators.joins import attach
 from metricloom.operators.logistic import covariate_patterns, fit_logistic_models, logistic_table
 from metricloom.operators.means import t_test
@@ -244,7 +245,7 @@ def feed_like_model(
     actions = _actions(spark, data, first, last)
     users = actions.groupBy("user_id").agg(F.min("gender").alias("gender"), F.min("age").alias("age"), *action_counts())
     viewers = users.where("views > 0").withColumn("liked", (F.col("likes") > 0).cast("int"))
-    terms = {"gender": F.col("gender"), "age": F.col("age"), "gender:age": F.expr("double(gender) * age")}
-    models = {"gender": ["gender"], "additive": ["gender", "age"], "interaction": list(terms)}
+    terms = numeric_terms({"gender": "gender", "age": "age", "gender:age": F.expr("double(gender) * age")})
+    models = {"gender": ["gender"], "additive": ["gender", "age"], "interaction": terms.names}
     fits = fit_logistic_models(covariate_patterns(viewers, "liked", ["gender", "age"]), terms, models)
     return logistic_table(spark, fits).drop("loss")

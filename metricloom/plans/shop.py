@@ -9,7 +9,7 @@ from metricloom.functions.numeric import sigmoid
 from metricloom.operators import contingency
 from metricloom.operators.aa import Audit, false_positive_rate, subsample_tests
 from metricloom.operators.arms import ALPHA, Arms
-from metricloom.operators.encoding import dummies, find_levels
+from metricloom.operators.encoding import dummies, find_levels, numeric_terms
 from metricloom.operators.joins import attach, attach_to_rows, collect_at_most
 from metricloom.operators.linear_algebra import MOST_TERMS
 from metricloom.operators.logistic import covariate_patterns, fit_logistic_models, linear_predictor, logistic_table
@@ -141,10 +141,10 @@ def purchase_odds_table(spark: SparkSession, data: Data) -> DataFrame:
 def purchase_logit_model(spark: SparkSession, data: Data) -> DataFrame:
     """Coefficients and AIC of three logistic models of purchase: by system, plus variant, plus their interaction."""
     patterns = covariate_patterns(read_shop_users(spark, data), "purchase", [_SYSTEM, VARIANTS.column])
-    systems = dummies(_SYSTEM, find_levels(patterns, [_SYSTEM])[_SYSTEM], "os")
-    additive = systems | {"variant": F.col(VARIANTS.column)}
-    terms = additive | {f"{name}:variant": flag * F.col(VARIANTS.column) for name, flag in systems.items()}
-    models = {"system": list(systems), "additive": list(additive), "interaction": list(terms)}
+    systems = dummies(_SYSTEM, find_levels(patterns, [_SYSTEM]), "os")
+    additive = systems + numeric_terms({"variant": VARIANTS.column})
+    terms = additive + systems.times("variant", F.col(VARIANTS.column))
+    models = {"system": systems.names, "additive": additive.names, "interaction": terms.names}
     return logistic_table(spark, fit_logistic_models(patterns, terms, models)).drop("loss")
 
 
@@ -152,9 +152,8 @@ def purchase_logit_l2(spark: SparkSession, data: Data, *, penalty: float = 1.0)
     """A ridge-penalised logistic model of purchase, which stays finite even for very rare app versions."""
     patterns = covariate_patterns(read_shop_users(spark, data), "purchase", [_SYSTEM, "version", VARIANTS.column])
     levels = find_levels(patterns, [_SYSTEM, "version"])
-    terms = {"variant": F.col(VARIANTS.column)}
-    terms |= dummies(_SYSTEM, levels[_SYSTEM], "os") | dummies("version", levels["version"])
-    table = logistic_table(spark, fit_logistic_models(patterns, terms, {"ridge": list(terms)}, penalty))
+    terms = numeric_terms({"variant": VARIANTS.column}) + dummies(_SYSTEM, levels, "os") + dummies("version", levels)
+    table = logistic_table(spark, fit_logistic_models(patterns, terms, {"ridge": terms.names}, penalty))
     return table.where("coefficient IS NOT NULL").select("term", "coefficient", "n", F.col("loss").alias("objective"))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom.operators import hierarchy, logistic, silhouette
+from metricloom.operators.encoding import numeric_terms
 from metricloom.operators.kmeans import KMeans, fit_kmeans, with_kmeans
 from metricloom.operators.pca import principal_components
 from metricloom.operators.regression import coefficient_table, fit_linear_models
@@ -54,8 +55,8 @@ def test_price_models_match_least_squares_on_the_full_design(spark, sample_data)
 
 def test_constant_terms_are_aliased_and_an_exact_fit_has_no_errors(spark):
     rows = spark.range(0, 50, numPartitions=6).selectExpr("1e9 + id AS x", "0.1D AS flat", "3D * id + 1 AS y")
-    terms = {"flat": F.col("flat"), "x": F.col("x"), "twice": 2 * F.col("x")}
-    table = keyed(coefficient_table(spark, fit_linear_models(rows, "y", terms, {"all": list(terms)})), "term")
+    terms = numeric_terms({"flat": "flat", "x": "x", "twice": 2 * F.col("x")})
+    table = keyed(coefficient_table(spark, fit_linear_models(rows, "y", terms, {"all": terms.names})), "term")
     assert [name for name, row in table.items() if row["aliased"]] == ["flat", "twice"]
     assert_figures(table["x"], coefficient=3, std_error=None, t=None, p_value=None)
 
@@ -104,7 +105,7 @@ def test_a_fitted_model_scores_as_many_purchases_as_there_were(spark, sample_dat
 def test_a_worked_logistic_example_fetched_or_summed_by_spark(spark, monkeypatch, most_fetched):
     monkeypatch.setattr(logistic, "MOST_FETCHED_NUMBERS", most_fetched)
     patterns = literal_table(spark, [(0, 233, 81), (1, 109, 468)], "male int, hits bigint, misses bigint")
-    fits = logistic.fit_logistic_models(patterns, {"male": F.col("male")}, {"by sex": ["male"]})
+    fits = logistic.fit_logistic_models(patterns, numeric_terms({"male": "male"}), {"by sex": ["male"]})
     row = keyed(logistic.logistic_table(spark, fits), "term")["male"]
     assert_figures(row, 1e-3, n=891, coefficient=-2.5137, std_error=0.1672, aic=921.8039)
 
@@ -116,7 +117,7 @@ def test_a_worked_logistic_example_fetched_or_summed_by_spark(spark, monkeypatch
 )
 def test_a_model_without_a_unique_finite_optimum_has_no_estimates(spark, cells, l2):
     patterns = literal_table(spark, cells, "x int, hits bigint, misses bigint")
-    (fit,) = logistic.fit_logistic_models(patterns, {"x": F.col("x")}, {"model": ["x"]}, l2).values()
+    (fit,) = logistic.fit_logistic_models(patterns, numeric_terms({"x": "x"}), {"model": ["x"]}, l2).values()
     assert (fit.estimates, fit.loss, fit.n) == ({}, None, sum(hits + misses for _, hits, misses in cells))
 
 
