@@ -52,10 +52,10 @@ def combined_label(first: ColumnLike, second: ColumnLike) -> Column:
 
 
 def format_value(value: ColumnLike) -> Column:
-    """A figure with thousands separators and, unless it is whole, two decimals."""
-    value = as_column(value)
-    text = F.when(value == F.rint(value), F.format_number(value, 0)).otherwise(F.format_number(value, 2))
-    return F.coalesce(text, F.lit(NOT_AVAILABLE))
+    """A figure as a whole number if it is one, and otherwise with two decimals."""
+    value = as_column(value).cast("double")
+    whole, decimal = F.format_string("%.0f", value), F.format_string("%.2f", value)
+    return F.when(value == F.rint(value), whole).when(value.isNotNull(), decimal).otherwise(NOT_AVAILABLE)
 
 
 def format_percent(fraction: ColumnLike, signed: bool = False) -> Column:

@@ -9,6 +9,7 @@ from metricloom.functions.clock import bucket_start
 from metricloom.operators.activity import action_counts
 from metricloom.operators.anomalies import Corridor, alert_message, is_outside, with_corridor
 from metricloom.operators.joins import attach
+from metricloom.operators.reshape import stack
 from metricloom.operators.series import bucket_spine
 from metricloom.plans.monitoring import feed_series
 from metricloom.session import output_folder
@@ -21,7 +22,7 @@ _BUCKETS = "bucket_start timestamp, users_feed bigint, views bigint, likes bigin
 _ALERTS = "metric string, bucket_start timestamp, value bigint, low double, up double, deviation double, message string"
 
 
-def _follow_buckets(feed: DataFrame, state: str, every: str | None, publish: Callable[[DataFrame], None]) -> None:
+def _follow_buckets(feed: DataFrame, state: str, every: str | None, publish: Callable[[DataFrame, int], None]) -> None:
     """Keep the counts of every bucket, the open one included, and hand them to ``publish`` after each batch.
 
     A bucket that a batch touches is counted anew from its journalled users, so its distinct count stays exact.
@@ -46,7 +47,7 @@ def _follow_buckets(feed: DataFrame, state: str, every: str | None, publish: Cal
             )
         )
         untouched = buckets.before(batch).join(touched, "bucket_start", "left_anti")
-        publish(buckets.save(untouched.unionByName(recounted), batch))
+        publish(buckets.save(untouched.unionByName(recounted), batch), batch)
 
     run_stream(feed.select("event_time", "user_id", "action"), absorb, state, every)
 
@@ -62,7 +63,7 @@ def stream_feed_metrics(
     """Keep ``feed_metrics``: exact users, views and likes of every closed quarter-hour. Late rows correct it."""
     output = output_folder(spark, output, "feed_metrics")
 
-    def publish(buckets: DataFrame) -> None:
+    def publish(buckets: DataFrame, batch: int) -> None:
         marked = attach(buckets, buckets.agg(F.max("bucket_start").alias("still_open")))
         store_table(marked.where("bucket_start < still_open").drop("still_open"), output, "feed_metrics")
 
@@ -71,12 +72,24 @@ def stream_feed_metrics(
     return stored_table(spark, output, "feed_metrics", _BUCKETS)
 
 
+def _alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The alerts that a batch 'raised', 'revised' or has 'withdrawn'."""
+    key = ["metric", "bucket_start"]
+    changes = {
+        "raised": after.join(before, key, "left_anti"),
+        "revised": after.subtract(before).join(before, key, "left_semi"),
+        "withdrawn": before.join(after, key, "left_anti"),
+    }
+    return stack(alerts.withColumn("change", F.lit(change)) for change, alerts in changes.items())
+
+
 def stream_feed_alerts(
     spark: SparkSession,
     data: Inbox,
     *,
     width: float = 4.0,
     window: int = 5,
+    log_changes: bool = False,
     output: str | None = None,
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -84,18 +97,24 @@ def stream_feed_alerts(
     """Keep ``feed_alerts``: the closed quarter-hours that leave their corridor, outages included.
 
     The table is judged anew from the bucket counts after each batch, so late rows revise or withdraw alerts.
+    ``log_changes`` also stores what each batch changed in ``feed_alert_changes``, for a notifier to pass on.
     """
     output = output_folder(spark, output, "feed_alerts")
+    state = f"{output}/feed_alerts_state"
+    logged = RunningTable(spark, f"{state}/logged_alerts", _ALERTS)
     rule = Corridor(width, window)
 
-    def publish(buckets: DataFrame) -> None:
+    def publish(buckets: DataFrame, batch: int) -> None:
         breaches = (
             with_corridor(feed_series(bucket_spine(buckets, include_last=False), buckets), rule)
             .where(is_outside("value", "low", "up"))
             .select("metric", "bucket_start", "value", "low", "up", "deviation", alert_message().alias("message"))
         )
-        store_table(breaches, output, "feed_alerts")
+        alerts = store_table(breaches, output, "feed_alerts")
+        if log_changes:
+            changes = _alert_changes(logged.before(batch), logged.save(alerts, batch))
+            store_table(changes, output, f"feed_alert_changes/batch={batch}")
 
     feed = read_stream(spark, data, "feed_actions", files_per_batch)
-    _follow_buckets(feed, f"{output}/feed_alerts_state", every, publish)
+    _follow_buckets(feed, state, every, publish)
     return stored_table(spark, output, "feed_alerts", _ALERTS)

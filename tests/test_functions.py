@@ -35,7 +35,7 @@ def test_text_is_parsed_strictly(spark, parse, cases):
 
 
 def test_figures_are_formatted_for_people(spark):
-    assert apply(spark, text.format_value, "double", [1234.0, 0.126, None]) == ["1,234", "0.13", "n/a"]
+    assert apply(spark, text.format_value, "double", [1234.0, 0.126, None]) == ["1234", "0.13", "n/a"]
     percents = apply(spark, lambda x: text.format_percent(x, signed=True), "double", [0.12345678, -1.0, None])
     assert percents == ["+12.35%", "-100.00%", "n/a"]
 

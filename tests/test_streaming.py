@@ -12,7 +12,7 @@ from metricloom import plans
 from metricloom.sources.schemas import LOGS
 from metricloom.streaming import daily_cube, experiment_monitor, monitoring, new_users
 from tests import textbook
-from tests.support import assert_figures, assert_same_rows, feed_units, keyed, only, records, sql_records
+from tests.support import assert_figures, assert_same_rows, feed_units, frame_of, keyed, only, records, sql_records
 
 FEED = ["feed_actions"]
 
@@ -93,19 +93,23 @@ def test_the_monitor_tests_the_experiment_through_each_day(spark, sample_data, t
         assert_figures(row, n_control=len(control), n_test=len(test), ctr_control=ctr, t=t, p_value=p)
 
 
-def test_an_outage_raises_an_alert_that_late_rows_withdraw(spark, tiny_data, tmp_path):
+def test_late_rows_withdraw_and_revise_alerts(spark, tiny_data, tmp_path):
     def arrive(buckets) -> dict:
         times = [datetime(2022, 1, 1) + bucket * timedelta(minutes=15) for bucket in buckets]
         rows = [{"user_id": 1, "action": "view", "event_time": moment} for moment in times]
         schema = pq.read_schema(f"{tiny_data}/feed_actions.parquet")
         deliver(tmp_path, "feed_actions", pa.Table.from_pylist(rows, schema))
-        return keyed(monitoring.stream_feed_alerts(spark, str(tmp_path), output=str(tmp_path / "output")), "metric")
+        table = monitoring.stream_feed_alerts(spark, str(tmp_path), log_changes=True, output=str(tmp_path / "output"))
+        return keyed(table, "metric")
 
     alerts = arrive([*range(8), 9, 9, 9])
     assert set(alerts) == {"users_feed", "views"}
     assert_figures(alerts["views"], bucket_start=datetime(2022, 1, 1, 2), value=0, low=1, up=1, deviation=1)
     assert arrive([8]) == {}
     assert_figures(arrive([10])["views"], bucket_start=datetime(2022, 1, 1, 2, 15), value=3, deviation=2)
+    assert_figures(arrive([9])["views"], value=4, deviation=3)
+    changes = spark.read.parquet(str(tmp_path / "output" / "feed_alert_changes")).where("metric = 'views'")
+    assert frame_of(changes, "batch")["change"].tolist() == ["raised", "withdrawn", "raised", "revised"]
 
 
 def test_a_running_job_takes_in_files_as_they_arrive(spark, tiny_data, tmp_path):
