@@ -32,7 +32,7 @@ _RESOLUTION = 0.04
 _MOST_PROBES_PER_GAP = 256
 
 
-class _Differences:
+class Differences:
     """All differences between two ascending, weighted lists of values, without listing them."""
 
     def __init__(self, test: np.ndarray, test_shares: np.ndarray, control: np.ndarray, control_shares: np.ndarray):
@@ -81,8 +81,8 @@ class _QuantileSearch:
             np.array([(row.block, row.low, row.high, row[side]) for row in outlines if row[side] > 0]).T
             for side in ("test", "control")
         )
-        least = _Differences(t_low, t_share, c_high, c_share)
-        greatest = _Differences(t_high, t_share, c_low, c_share)
+        least = Differences(t_low, t_share, c_high, c_share)
+        greatest = Differences(t_high, t_share, c_low, c_share)
         low = least.bracket(self.wanted.min())[0]
         high = greatest.bracket(self.wanted.max())[1]
         # One more block on either side absorbs rounding at the borders.
@@ -160,7 +160,7 @@ def _probe(meetings: DataFrame, probes: dict[int, np.ndarray]) -> dict[int, list
                 for side in ("test", "control"):
                     values, shares = (batch[side][row].values.field(name).to_numpy() for name in ("value", side))
                     arms += [values[shares > 0], shares[shares > 0]]
-                differences = _Differences(*arms)
+                differences = Differences(*arms)
                 limits = probes[stream]
                 share, at_most, beyond = np.array([differences.up_to(limit) for limit in limits]).T
                 columns = [np.full(len(limits), stream), limits, share, at_most, beyond]

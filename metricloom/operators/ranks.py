@@ -90,7 +90,8 @@ def mann_whitney(
 ) -> DataFrame:
     """The Mann-Whitney test per group by normal approximation: ``rank_figures``, ``z`` and the verdict."""
     z = rank_z(tie_correction=tie_correction, continuity=continuity, alternative=alternative)
-    return with_verdict(rank_figures(df, arms, value, by).withColumn("z", z), normal_tail("z", alternative), alpha)
+    figures = rank_figures(df, arms, value, by).withColumn("z", z).drop("untied_cubes")
+    return with_verdict(figures, normal_tail("z", alternative), alpha)
 
 
 def probability_of_superiority(df: DataFrame, arm: str, value: str, by: Sequence[str] = ()) -> DataFrame:

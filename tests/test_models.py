@@ -3,11 +3,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from metricloom.operators import hierarchy, logistic, silhouette
 from metricloom.operators.encoding import numeric_terms
 from metricloom.operators.kmeans import KMeans, fit_kmeans, with_kmeans
+from metricloom.operators.micro_clusters import MicroClusters
 from metricloom.operators.pca import principal_components
 from metricloom.operators.regression import coefficient_table, fit_linear_models
 from metricloom.plans import cars, embeddings, shop
@@ -213,6 +216,15 @@ def agreement(first, second) -> float:
     return np.mean(np.equal.outer(*[np.asarray(first)] * 2) == np.equal.outer(*[np.asarray(second)] * 2))
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(copies=st.lists(st.integers(1, 4), min_size=1, max_size=15), cut=st.floats(0.1, 4), seed=st.integers(0, 999))
+def test_linking_weighted_points_equals_linking_their_copies(copies, cut, seed):
+    points = np.random.default_rng(seed).normal(size=(len(copies), 2))
+    summary = MicroClusters(points, np.array(copies, float), points, np.zeros(len(copies)), exact=True)
+    branches = np.repeat(hierarchy.cut_branches(summary, cut, None), copies)
+    assert agreement(branches, textbook.average_linkage(points.repeat(copies, axis=0), cut)) == 1
+
+
 def test_few_cars_are_linked_exactly(spark, tiny_data):
     table = cars.car_hierarchical_clusters(spark, tiny_data, distance=4.0)
     found = frame_of(table, "car_id")

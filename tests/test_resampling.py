@@ -76,6 +76,19 @@ def test_sums_over_many_blocks_have_the_textbook_variance(spark, spread_out, rep
         assert sums[f"sum_{side}"].std() == pytest.approx(spread, rel=0.06)
 
 
+small_samples = st.lists(st.integers(-9, 9), min_size=1, max_size=12)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(test=small_samples, control=small_samples, limit=st.integers(-40, 40).map(lambda halves: halves / 2))
+def test_differences_are_counted_as_if_all_were_listed(test, control, limit):
+    counted = (*np.unique(test, return_counts=True), *np.unique(control, return_counts=True))
+    listed = np.subtract.outer(test, control).astype(float)
+    up_to, beyond = listed[listed <= limit], listed[listed > limit]
+    expected = (len(up_to), up_to.max(initial=-np.inf), beyond.min(initial=np.inf))
+    assert paired_median.Differences(*counted).up_to(limit) == expected
+
+
 def test_medians_of_paired_draws_are_distributed_as_if_drawn(spark, monkeypatch):
     monkeypatch.setattr(paired_median, "LEAST_BLOCK_CELLS", 1)
     rng = np.random.default_rng(9)
