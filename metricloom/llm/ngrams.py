@@ -83,7 +83,8 @@ class Bag:
 
         firsts = np.flatnonzero(words.owners[1:] == words.owners[:-1]) if word_pairs else np.zeros(0, int)
         self._pair_owners = words.owners[firsts]
-        self._pair_buckets = buckets_of(scrambled(word_hashes)[words.codes[firsts]] + word_hashes[words.codes[firsts + 1]])
+        pair_hashes = scrambled(word_hashes)[words.codes[firsts]] + word_hashes[words.codes[firsts + 1]]
+        self._pair_buckets = buckets_of(pair_hashes)
         grams = words.sums(np.bincount(self._gram_words)) + np.bincount(self._pair_owners, minlength=words.texts)
         self.sizes = np.maximum(grams, 1)
 

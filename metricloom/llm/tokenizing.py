@@ -30,8 +30,8 @@ def _byte_class(*members: range | bytes) -> np.ndarray:
 
 _LETTER = _byte_class(range(ord("A"), ord("Z") + 1), range(ord("a"), ord("z") + 1))
 _STOP = _byte_class(_STOPS)
-# The first bytes of characters that cannot be white space in Unicode.
-_SOLID = _byte_class(range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5))
+# The first bytes of characters that cannot be white space in Unicode, except '<', which may start a special token.
+_SOLID = _byte_class(range(0x21, ord("<")), range(ord("="), 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5))
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -47,6 +47,7 @@ def encodes_words_apart(definition: str) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     crossing = (
         any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+        or not token["content"].startswith("<")
         or set(token["content"].encode()) & {*b" \n", *_STOPS}
         for token in settings.get("added_tokens") or ()
     )
@@ -64,13 +65,13 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
     this, following = data[:-1], data[1:]
-    solid_follows = _SOLID[following]
+    solid_follows = _SOLID[following] & ~is_cut[1:-1]
     line_ends = (this == ord("\n")) & solid_follows
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(this)] = line_ends | (this == ord(" ")) & solid_follows
+    is_cut[: len(this)] |= line_ends | (this == ord(" ")) & solid_follows
     is_cut[1 : len(this) + 1] |= line_ends | _LETTER[this] & _STOP[following]
-    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
     return words, np.diff(np.searchsorted(cuts, bounds))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -41,6 +41,9 @@ def sequence_lengths(pieces) -> list[int]:
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
+@example(texts=[""])
+@example(texts=["end\n\n", "start"])
+@example(texts=["\n\n<|endoftext|>"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, plain_ids, texts):
     found = encoder.encode(pa.array(["skipped", *texts])[1:])
     assert [ids.tolist() for ids in found] == [plain_ids(text) for text in texts]
