@@ -165,3 +165,19 @@ def principal_scores(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     _, singular, directions = np.linalg.svd(centred, full_matrices=False)
     signs = np.sign([direction[np.abs(direction).argmax()] for direction in directions])
     return centred @ directions.T * signs, (singular**2).cumsum() / (singular**2).sum()
+
+
+def linkage_by_chains(points: np.ndarray, cut: float) -> np.ndarray:
+    """``average_linkage`` for thousands of points, from the full matrix of their distances."""
+    gaps = np.sqrt(sum(np.square(axis[:, None] - axis) for axis in points.T))
+    np.fill_diagonal(gaps, np.inf)
+    sizes, labels, chain = np.ones(len(points)), np.arange(len(points)), [0]
+    for _ in points[1:]:
+        while len(chain) < 2 or gaps[chain[-1]].min() < gaps[chain[-1], chain[-2]]:
+            chain.append(gaps[chain[-1]].argmin())
+        *chain, kept, gone = chain
+        if gaps[kept, gone] <= cut:
+            labels[labels == labels[gone]] = labels[kept]
+        gaps[kept] = gaps[:, kept] = np.average(gaps[[kept, gone]], axis=0, weights=sizes[[kept, gone]])
+        gaps[:, gone], sizes[kept], chain = np.inf, sizes[kept] + sizes[gone], chain or [kept]
+    return labels
