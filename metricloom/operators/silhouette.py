@@ -1,14 +1,14 @@
-"""The Euclidean silhouette of every row, in time linear in the rows.
+"""The Euclidean silhouette of every row, to a stated tolerance and in time linear in the rows.
 
-A row's mean distance to a cluster is taken against that cluster's micro-clusters instead of each of its points.
-For clusters of few distinct points the two are the same.
+A row's mean distance to a cluster is taken against that cluster's micro-clusters instead of each of its points. Their
+spread bounds the error, and they are made finer until the bound holds for every row.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import ColumnLike, as_column
@@ -19,46 +19,65 @@ from metricloom.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MICRO_CLUSTERS_PER_LABEL = 256
+TOLERANCE = 0.02
 
+_FIRST_MICRO_CLUSTERS, _REFINEMENT = 512, 4
 
-def _total_distance(points: np.ndarray, cluster: MicroClusters) -> np.ndarray:
-    totals = np.empty(len(points))
-    blur = cluster.blur
+
+def _total_distances(points: np.ndarray, cluster: MicroClusters) -> np.ndarray:
+    """Three rows: the least, the likely and the greatest sum of distances from each point to those of a cluster.
+
+    A mean distance lies between the distance to the mean and the root of the mean squared distance.
+    """
+    least, greatest = np.empty((2, len(points)))
     for rows, squared in distance_tiles(points, cluster.means):
-        squared += blur
-        totals[rows] = np.sqrt(np.abs(squared, out=squared), out=squared) @ cluster.weights
-    return totals
+        least[rows] = np.sqrt(np.abs(squared, out=squared)) @ cluster.weights
+        greatest[rows] = np.sqrt(squared + cluster.spreads) @ cluster.weights
+    # To second order only the spread across the line of sight lengthens a distance.
+    return np.array([least, greatest - (greatest - least) / points.shape[1], greatest])
 
 
-def _silhouettes(points: np.ndarray, groups: np.ndarray, clusters: dict[int, MicroClusters]) -> np.ndarray:
-    to_own = np.full(len(points), np.nan)
-    to_other = np.full(len(points), np.inf)
+def _silhouettes(points: np.ndarray, groups: np.ndarray, clusters: dict[int, MicroClusters]) -> list[np.ndarray]:
+    """The silhouette of each point, and the most by which it can be wrong."""
+    to_own = np.full((3, len(points)), np.nan)
+    to_other = np.full((3, len(points)), np.inf)
     for group, cluster in clusters.items():
-        totals = _total_distance(points, cluster)
+        totals = _total_distances(points, cluster)
         size = cluster.weights.sum()
         inside = groups == group
-        to_other[~inside] = np.minimum(to_other, totals / size)[~inside]
+        to_other[:, ~inside] = np.minimum(to_other, totals / size)[:, ~inside]
         if size > 1:
-            to_own[inside] = totals[inside] / (size - 1)
+            to_own[:, inside] = totals[::-1, inside] / (size - 1)
     with np.errstate(invalid="ignore"):
-        return np.nan_to_num((to_other - to_own) / np.maximum(to_own, to_other))
+        least, likely, greatest = np.nan_to_num((to_other - to_own) / np.maximum(to_own, to_other))
+    return [likely, np.maximum(likely - least, greatest - likely)]
+
+
+def _score(point: Column, group: Column, clusters: dict[int, MicroClusters]) -> Column:
+    @F.arrow_udf("value double, error double")
+    def score(points: pa.Array, groups: pa.Array) -> pa.Array:
+        figures = _silhouettes(as_matrix(points), groups.to_numpy(), clusters)
+        return pa.StructArray.from_arrays(figures, ["value", "error"])
+
+    return score(point, group) if len(clusters) > 1 else F.lit(None).cast(score.returnType)
 
 
-def with_silhouette(df: DataFrame, features: Sequence[ColumnLike], label: str, seed: int = 0) -> DataFrame:
+def with_silhouette(
+    df: DataFrame, features: Sequence[ColumnLike], label: str, tolerance: float = TOLERANCE, seed: int = 0
+) -> DataFrame:
     """Add ``silhouette`` and the overall ``mean_silhouette`` to the complete rows that have a label.
 
-    A row alone in its cluster scores 0. With a single cluster all scores are null.
+    Both are certain to be within ``tolerance`` of the exact values. A row alone in its cluster scores 0. With a single
+    cluster all scores are null.
     """
+    if tolerance < 0:
+        raise ValueError("The tolerance cannot be negative.")
     rows = df.where(F.col(label).isNotNull())
-    group = F.xxhash64(label)
-    clusters = condense(weighted_points(rows, features, group), MICRO_CLUSTERS_PER_LABEL, seed)
-
-    @F.arrow_udf("double")
-    def score(points: pa.Array, groups: pa.Array) -> pa.Array:
-        return pa.array(_silhouettes(as_matrix(points), groups.to_numpy(), clusters))
-
-    point = F.array(*(as_column(feature).cast("double") for feature in features))
-    silhouette = score(point, group) if len(clusters) > 1 else F.lit(None).cast("double")
-    scored = materialize(rows.withColumn("silhouette", silhouette))
-    return attach(scored, scored.agg(F.avg("silhouette").alias("mean_silhouette")))
+    point, group = F.array(*(as_column(feature).cast("double") for feature in features)), F.xxhash64(label)
+    points, size = weighted_points(rows, features, group), _FIRST_MICRO_CLUSTERS
+    while True:
+        bounded = materialize(rows.withColumn("silhouette", _score(point, group, condense(points, size, seed))))
+        if bounded.where(F.col("silhouette.error") > tolerance).isEmpty():
+            scored = bounded.withColumn("silhouette", F.col("silhouette.value"))
+            return attach(scored, scored.agg(F.avg("silhouette").alias("mean_silhouette")))
+        size *= _REFINEMENT

@@ -33,6 +33,6 @@ def embedding_pca_variance_share(spark: SparkSession, data: Data, *, share: floa
 
 def embedding_kmeans(spark: SparkSession, data: Data, *, k: int = 10, width: int = 64, seed: int = 0) -> DataFrame:
     """Group the vectors by k-means without their labels: every vector's cluster and squared distance to its centre."""
-    settings = KMeans(tolerance=0.0, least_gain=1e-3, seed=seed)
+    settings = KMeans(tolerance=0.0, seed=seed)
     clustered = with_kmeans(_vectors(spark, data, width), elements("embedding", width), k, settings)
     return clustered.select("vec_id", "label", "cluster", "squared_distance")

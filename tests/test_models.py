@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metricloom.operators import hierarchy, logistic, silhouette
 from metricloom.operators.encoding import numeric_terms
 from metricloom.operators.kmeans import KMeans, fit_kmeans, with_kmeans
-from metricloom.operators.micro_clusters import MicroClusters
+from metricloom.operators.linkage import Box, Cluster
 from metricloom.operators.pca import principal_components
 from metricloom.operators.regression import coefficient_table, fit_linear_models
 from metricloom.plans import cars, embeddings, shop
@@ -177,11 +177,32 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
 
 
 def test_wide_vectors_are_clustered_as_well_as_by_direct_kmeans(spark, tiny_data):
-    vectors = np.stack(sql_frame(tiny_data, "FROM embeddings")["embedding"]).astype(float)
+    vectors = np.stack(sql_frame(tiny_data, "FROM embeddings ORDER BY vec_id")["embedding"]).astype(float)
     rng = np.random.default_rng(13)
     found = frame_of(embeddings.embedding_kmeans(spark, tiny_data), "vec_id")
     assert len(found) == len(vectors) and found["cluster"].nunique() == 10
     assert found["squared_distance"].sum() <= 1.01 * textbook.kmeans_sse(vectors, 10, rng)
+    means = pd.DataFrame(vectors).groupby(found["cluster"]).mean()
+    assert textbook.distances(vectors, means.to_numpy()).argmin(axis=1).tolist() == found["cluster"].tolist()
+
+
+def test_starts_that_are_seeded_on_few_rows_still_converge_on_all(spark):
+    rng = np.random.default_rng(14)
+    points = np.r_[rng.normal(size=(3_000, 2)) + rng.choice([0, 5, 10], (3_000, 1)), [[1e3, 0]]]
+    table = literal_table(spark, points.tolist(), "x double, y double").repartition(3)
+    (fit,) = fit_kmeans(table, ["x", "y"], [4], KMeans(starts=3, tolerance=0, seeding_rows=150)).values()
+    labels = textbook.distances(points, fit.centres).argmin(axis=1)
+    np.testing.assert_allclose(fit.centres, pd.DataFrame(points).groupby(labels).mean(), atol=1e-9)
+    assert sorted(fit.sizes)[0] == 1 and fit.sse < 2.1 * len(points)
+
+
+def test_silhouettes_are_refined_until_they_meet_the_tolerance(spark):
+    points = np.random.default_rng(15).standard_t(2, size=(1_500, 3))
+    labels = (points[:, 0] > 0).astype(int)
+    rows = zip(range(1_500), labels, *points.T)
+    table = literal_table(spark, rows, "id int, label int, x double, y double, z double")
+    found = frame_of(silhouette.with_silhouette(table, list("xyz"), "label", tolerance=1e-6), "id")
+    np.testing.assert_allclose(found["silhouette"], textbook.silhouettes(points, labels), atol=1e-6)
 
 
 def test_silhouettes_from_micro_clusters_are_close_to_those_from_all_pairs(spark, sample_data):
@@ -220,8 +241,12 @@ def agreement(first, second) -> float:
 @given(copies=st.lists(st.integers(1, 4), min_size=1, max_size=15), cut=st.floats(0.1, 4), seed=st.integers(0, 999))
 def test_linking_weighted_points_equals_linking_their_copies(copies, cut, seed):
     points = np.random.default_rng(seed).normal(size=(len(copies), 2))
-    summary = MicroClusters(points, np.array(copies, float), points, np.zeros(len(copies)), exact=True)
-    branches = np.repeat(hierarchy.cut_branches(summary, cut, None), copies)
+    clusters = [Cluster(at, 0.0, np.array([[count, 0, *points[at]]])) for at, count in enumerate(copies)]
+    box, roots = Box(clusters, np.full(2, -np.inf), np.full(2, np.inf)), np.arange(len(copies))
+    box.link(cut)
+    for merge in reversed(box.merges):
+        roots[merge.id] = roots[merge.keeper]
+    branches = roots.repeat(copies)
     assert agreement(branches, textbook.average_linkage(points.repeat(copies, axis=0), cut)) == 1
 
 
@@ -234,13 +259,30 @@ def test_few_cars_are_linked_exactly(spark, tiny_data):
     assert found["cluster_size"].tolist() == found.groupby("cluster")["cluster"].transform("size").tolist()
 
 
-def test_linking_micro_clusters_agrees_with_linking_all_cars(spark, tiny_data, monkeypatch):
-    monkeypatch.setattr(hierarchy, "MICRO_CLUSTERS", 30)
-    monkeypatch.setattr(hierarchy, "EXACT_POINTS", 30)
-    table = cars.car_hierarchical_clusters(spark, tiny_data)
-    exact = textbook.average_linkage(finite_rows(tiny_data, SIZE)[SIZE], 9.5)
-    assert table.schema["cluster"].metadata == {"exact": False}
-    assert agreement(frame_of(table, "car_id")["cluster"], exact) > 0.99
+def overlapping_sizes(count: int, seed: int) -> np.ndarray:
+    """One bell-shaped cloud, on which the slightest change of an early merge changes the late ones."""
+    mixing = [[6, 10.7, 1.68], [0, 6.03, 0], [0, 0, 1.26]]
+    return [98.8, 174, 65.9] + np.random.default_rng(seed).normal(size=(count, 3)) @ mixing
+
+
+def linked(spark, points: np.ndarray, **options) -> tuple[pd.Series, bool]:
+    table = literal_table(spark, zip(range(len(points)), *points.T), "id long, x double, y double, z double")
+    labels, exact = hierarchy.average_linkage(table, "id", list("xyz"), **options)
+    return frame_of(labels, "id")["cluster"], exact
+
+
+@pytest.mark.parametrize(("seed", "per_box", "cut"), [(0, 8_192, 9.5), (1, 1_000, 9.5), (2, 1_000, 2.0)])
+def test_overlapping_points_are_linked_as_from_all_pairs_in_one_box_or_many(spark, seed, per_box, cut):
+    points = overlapping_sizes(3_001, seed)
+    found, exact = linked(spark, points, distance=cut, clusters_per_box=per_box)
+    assert agreement(found, textbook.linkage_by_chains(points, cut)) == 1 and exact == (cut < 9)
+
+
+def test_any_number_of_clusters_can_be_asked_for(spark):
+    points = overlapping_sizes(3_001, 3)
+    expected = textbook.linkage_by_chains(points, 0.5)
+    found, _ = linked(spark, points, clusters=len(set(expected)), clusters_per_box=2_000)
+    assert found.max() == len(set(expected)) > 2_000 and agreement(found, expected) == 1
 
 
 def test_a_hierarchy_is_cut_by_distance_or_by_count_but_not_both(spark):
