@@ -6,7 +6,7 @@ for the few rows that a test reduces its input to; the quantile is cheap enough
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import ColumnLike, as_column, polynomial
@@ -89,6 +89,12 @@ def t_tail(t: ColumnLike, df: ColumnLike, alternative: str = "two-sided") -> Col
     return _directed(f_tail(t * t, F.lit(1.0), df), t, alternative)
 
 
+def t_critical_value(spark: SparkSession, confidence: float, df: float) -> float:
+    """The bound within which a Student statistic stays, on both sides, with the given chance."""
+    student = spark._jvm.org.apache.commons.math3.distribution.TDistribution(float(min(df, _ASYMPTOTIC_DF)), 1e-13)
+    return student.inverseCumulativeProbability((1 + confidence) / 2)
+
+
 def with_normal_quantile(df: DataFrame, name: str, probability: Column) -> DataFrame:
     """Add the standard normal quantile of a probability, to full double precision; null outside (0, 1).
 

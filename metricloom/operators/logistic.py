@@ -32,6 +32,10 @@ _VANISHED = 1e-13
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 
 
+class NotConverged(ArithmeticError):
+    """A model that has a unique optimum did not reach it."""
+
+
 @dataclass(frozen=True)
 class LogisticFit:
     """Each term's coefficient and standard error, and the ``loss``: the negative log-likelihood plus any penalty.
@@ -52,22 +56,25 @@ def covariate_patterns(df: DataFrame, flag: str, covariates: Sequence[str]) -> D
     return materialize(rows.groupBy(*covariates).agg(*counts))
 
 
-def _derivatives(batch: pa.RecordBatch, places: Sequence[int], coefficients: np.ndarray) -> np.ndarray:
-    """The negative log-likelihood of a batch of patterns, its gradient and its Hessian, as one flat vector."""
-    design = as_matrix(batch["design"])[:, places]
-    hits = batch["hits"].to_numpy()
-    misses = batch["misses"].to_numpy()
-    log_odds = design @ coefficients
+def pattern_derivatives(log_odds: np.ndarray, hits: np.ndarray, misses: np.ndarray) -> Derivatives:
+    """The negative log-likelihood of some patterns, and its slope and curvature in the log-odds of each."""
     cost_of_hit = np.logaddexp(0, -log_odds)
     cost_of_miss = np.logaddexp(0, log_odds)
     p = np.exp(-cost_of_hit)
     q = np.exp(-cost_of_miss)
-    gradient = (misses * p - hits * q) @ design
-    hessian = design.T * ((hits + misses) * p * q) @ design
-    return np.concatenate(([hits @ cost_of_hit + misses @ cost_of_miss], gradient, hessian.ravel()))
+    return hits @ cost_of_hit + misses @ cost_of_miss, misses * p - hits * q, (hits + misses) * p * q
+
+
+def _derivatives(batch: pa.RecordBatch, places: Sequence[int], coefficients: np.ndarray) -> np.ndarray:
+    """The negative log-likelihood of a batch of patterns, its gradient and its Hessian, as one flat vector."""
+    design = as_matrix(batch["design"])[:, places]
+    counts = batch["hits"].to_numpy(), batch["misses"].to_numpy()
+    loss, slopes, curvatures = pattern_derivatives(design @ coefficients, *counts)
+    return np.concatenate(([loss], slopes @ design, (design.T * curvatures @ design).ravel()))
 
 
-def _newton(terms: Sequence[str], likelihood: Callable[[np.ndarray], Derivatives], l2: float) -> LogisticFit:
+def newton_fit(terms: Sequence[str], n: int, likelihood: Callable[[np.ndarray], Derivatives], l2: float) -> LogisticFit:
+    """Minimise a ``likelihood`` of ``n`` rows plus the penalty on all terms but the first, which is the intercept."""
     penalty = np.diag([0.0] + [l2] * (len(terms) - 1))
 
     def evaluate(at: np.ndarray) -> Derivatives:
@@ -76,8 +83,6 @@ def _newton(terms: Sequence[str], likelihood: Callable[[np.ndarray], Derivatives
 
     coefficients = np.zeros(len(terms))
     loss, gradient, hessian = evaluate(coefficients)
-    # At zero every row adds a quarter to the intercept's curvature.
-    n = round(4 * hessian[0, 0])
     if n == 0 or (not l2 and len(independent_columns(hessian)) < len(terms)):
         return LogisticFit(terms, n, {}, None)
     whiten = np.linalg.inv(np.linalg.cholesky(hessian))
@@ -106,6 +111,7 @@ def fit_logistic_models(
     offered = numeric_terms({INTERCEPT: F.lit(1)}) + terms
     check_width(len(offered.names))
     design = patterns.select(offered.values.alias("design"), "hits", "misses")
+    n = design.agg(F.expr("sum(hits + misses)")).first()[0] or 0
     most_rows = MOST_FETCHED_NUMBERS // len(offered.names)
     fetched = design.limit(most_rows + 1).toArrow()
 
@@ -120,7 +126,7 @@ def fit_logistic_models(
         return total[0], total[1 : width + 1], total[width + 1 :].reshape(width, width)
 
     def fit(names: Sequence[str]) -> LogisticFit:
-        return _newton(names, partial(likelihood, [offered.names.index(name) for name in names]), l2)
+        return newton_fit(names, n, partial(likelihood, [offered.names.index(name) for name in names]), l2)
 
     return {model: fit([INTERCEPT, *names]) for model, names in models.items()}
 

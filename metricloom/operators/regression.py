@@ -11,63 +11,84 @@ from pyspark.sql import functions as F
 from metricloom.functions.tails import f_tail, t_tail
 from metricloom.operators.encoding import Terms, numeric_terms
 from metricloom.operators.linear_algebra import Scatter, scatter_matrix
+from metricloom.operators.reshape import stack
 from metricloom.sources.tables import literal_table
 
 INTERCEPT = "intercept"
 
 # A term of which earlier ones leave less than the first share unexplained is a combination of them, and a
 # label of which a model leaves less than the second is fitted exactly. The rest is rounding error.
-_ALIASED, _EXACT_FIT = 1e-11, 1e-13
+_ALIASED, EXACT_FIT = 1e-11, 1e-13
 
 
 @dataclass(frozen=True)
 class LinearFit:
-    """A fitted model. ``estimates`` holds the coefficient and standard error of every term that is not aliased."""
+    """A fitted model. ``estimates`` holds the coefficient and standard error of every term that is not aliased.
+
+    The dummies of an absorbed factor are too many for that, and are the table ``factor_terms`` instead.
+    """
 
     terms: Sequence[str]
     estimates: Mapping[str, tuple[float, float | None]]
     n: int
     total_ss: float
     residual_ss: float
+    parameters: int
+    factor_terms: DataFrame | None = None
 
 
-def independent_columns(products: np.ndarray) -> list[int]:
-    """From a matrix of cross-products, the columns that are not linear combinations of earlier ones."""
+def independent_columns(products: np.ndarray, squares: np.ndarray | None = None) -> list[int]:
+    """From a matrix of cross-products, the columns that are not linear combinations of earlier ones.
+
+    ``squares`` are the columns' own sums of squares, if something was already taken out of the products.
+    """
     factor, kept = np.zeros_like(products), []
+    squares = products.diagonal() if squares is None else squares
     for place in range(len(products)):
         rest = products[:, place] - factor[:, :place] @ factor[place, :place]
-        if rest[place] > _ALIASED * products[place, place]:
+        if rest[place] > _ALIASED * squares[place]:
             factor[:, place] = rest / math.sqrt(rest[place])
             kept.append(place)
     return kept
 
 
+def scaled_inverse(products: np.ndarray) -> np.ndarray:
+    """The inverse of independent cross-products, taken with all columns on one scale."""
+    scale = np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    return np.linalg.inv(products / scale) / scale
+
+
 def _solve(scatter: Scatter, places: Mapping[str, int]) -> LinearFit:
     """Regress the scatter's last element on the named ones."""
     names = list(places)
     offered = list(places.values())
     total_ss = float(scatter.products[-1, -1])
     if scatter.n == 0:
-        return LinearFit([INTERCEPT, *names], {}, 0, 0.0, 0.0)
+        return LinearFit([INTERCEPT, *names], {}, 0, 0.0, 0.0, 0)
     kept = [names[at] for at in independent_columns(scatter.products[np.ix_(offered, offered)])[: scatter.n - 1]]
     used = [places[name] for name in kept]
     products = scatter.products[np.ix_(used, used)]
     with_label = scatter.products[used, -1]
-    scale = np.sqrt(np.outer(products.diagonal(), products.diagonal()))
-    inverse = np.linalg.inv(products / scale) / scale
+    inverse = scaled_inverse(products)
     slopes = inverse @ with_label
     means = scatter.mean[used]
 
     df = scatter.n - len(used) - 1
     residual_ss = total_ss - 2 * slopes @ with_label + slopes @ products @ slopes
-    residual_ss = float(residual_ss) if df and residual_ss > _EXACT_FIT * total_ss else 0.0
+    residual_ss = float(residual_ss) if df and residual_ss > EXACT_FIT * total_ss else 0.0
     coefficients = [scatter.mean[-1] - means @ slopes, *slopes]
     leverages = [1 / scatter.n + means @ inverse @ means, *inverse.diagonal()]
     estimates = {
         name: (float(coefficient), math.sqrt(residual_ss / df * leverage) if residual_ss else None)
         for name, coefficient, leverage in zip([INTERCEPT, *kept], coefficients, leverages)
     }
-    return LinearFit([INTERCEPT, *names], estimates, scatter.n, total_ss, residual_ss)
+    return LinearFit([INTERCEPT, *names], estimates, scatter.n, total_ss, residual_ss, len(estimates))
+
+
+def solve_models(scatter: Scatter, terms: Terms, models: Mapping[str, Sequence[str]]) -> dict[str, LinearFit]:
+    """``fit_linear_models`` from the scatter of the terms and, last, the label."""
+    places = {name: place for place, name in enumerate(terms.names)}
+    return {model: _solve(scatter, {name: places[name] for name in names}) for model, names in models.items()}
 
 
 def fit_linear_models(
@@ -78,26 +99,30 @@ def fit_linear_models(
     A term that is a linear combination of a model's earlier ones is aliased and left out of that fit.
     """
     design = terms + numeric_terms({label: label})
-    scatter = scatter_matrix(df, design.values, len(design.names))
-    places = {name: place for place, name in enumerate(terms.names)}
-    return {model: _solve(scatter, {name: places[name] for name in names}) for model, names in models.items()}
+    return solve_models(scatter_matrix(df, design.values, len(design.names)), terms, models)
 
 
 def coefficient_table(spark: SparkSession, fits: Mapping[str, LinearFit]) -> DataFrame:
     """One row per model and term, with its coefficient, standard error, t and two-sided p-value."""
     rows = (
-        (model, term, term not in fit.estimates, *fit.estimates.get(term, (None, None)), fit.n - len(fit.estimates))
+        (model, term, term not in fit.estimates, *fit.estimates.get(term, (None, None)), fit.n - fit.parameters)
         for model, fit in fits.items()
         for term in fit.terms
     )
     schema = "model string, term string, aliased boolean, coefficient double, std_error double, df bigint"
-    tested = literal_table(spark, rows, schema).withColumn("t", F.try_divide("coefficient", "std_error"))
+    absorbed = [
+        fit.factor_terms.withColumns({"model": F.lit(model), "df": F.lit(fit.n - fit.parameters)})
+        for model, fit in fits.items()
+        if fit.factor_terms is not None
+    ]
+    terms = stack([literal_table(spark, rows, schema), *absorbed])
+    tested = terms.withColumn("t", F.try_divide("coefficient", "std_error"))
     return tested.withColumn("p_value", t_tail("t", "df")).drop("df")
 
 
 def comparison_table(spark: SparkSession, fits: Mapping[str, LinearFit]) -> DataFrame:
     """One row per model: its independent parameters, plain and adjusted R-squared, and the overall F-test."""
-    rows = ((model, fit.n, len(fit.estimates), fit.total_ss, fit.residual_ss) for model, fit in fits.items())
+    rows = ((model, fit.n, fit.parameters, fit.total_ss, fit.residual_ss) for model, fit in fits.items())
     n, parameters, total, residual = map(F.col, ("n", "parameters", "total_ss", "residual_ss"))
     error_variance = F.try_divide(residual, n - parameters)
     return (

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from metricloom.functions.text import first_token
 from metricloom.operators.contingency import chi2_independence
 from metricloom.operators.distributions import box_stats
-from metricloom.operators.encoding import all_dummies, clean_label, dummies, find_levels, numeric_terms, ordinal_code
+from metricloom.operators.encoding import Levels, all_dummies, clean_label, find_levels, numeric_terms, ordinal_code
+from metricloom.operators.factor_regression import FactorModel
 from metricloom.operators.hierarchy import average_linkage
 from metricloom.operators.kmeans import KMeans, fit_kmeans, in_order, with_kmeans
 from metricloom.operators.pca import principal_components
@@ -20,8 +21,8 @@ from metricloom.operators.profiling import (
     describe_numeric,
     is_complete,
 )
-from metricloom.operators.regression import LinearFit, coefficient_table, comparison_table, fit_linear_models
-from metricloom.operators.silhouette import with_silhouette
+from metricloom.operators.regression import LinearFit, coefficient_table, comparison_table, solve_models
+from metricloom.operators.silhouette import TOLERANCE, with_silhouette
 from metricloom.session import output_folder
 from metricloom.sources.sinks import store_table
 from metricloom.sources.tables import Data, literal_table, read_table
@@ -90,14 +91,26 @@ def car_dummy_encoding(spark: SparkSession, data: Data, *, output: str | None =
     )
 
 
+def _cars_to_price(spark: SparkSession, data: Data) -> DataFrame:
+    """Every car with its clean ``make``, and ``in_fit`` for those that are complete."""
+    cars = read_table(spark, data, "cars")
+    in_fit = F.coalesce(is_complete(cars), F.lit(False))
+    return cars.withColumns({"make": clean_label("car_name", MAKE_FIXES), "in_fit": in_fit})
+
+
+def _full_price_model(cars: DataFrame) -> tuple[FactorModel, Levels]:
+    """Price by measures, categories and make, which comes from free text and so may have any number of levels."""
+    complete = cars.where("in_fit")
+    levels = find_levels(complete, CATEGORIES)
+    terms = numeric_terms({name: name for name in MEASURES}) + all_dummies(CATEGORIES, levels)
+    return FactorModel.of(complete, "price", terms, "make"), levels
+
+
 def _price_models(spark: SparkSession, data: Data) -> dict[str, LinearFit]:
     """Three nested models on the complete cars: horsepower alone, everything but the make, and everything."""
-    cars = complete_rows(read_table(spark, data, "cars")).withColumn("make", clean_label("car_name", MAKE_FIXES))
-    levels = find_levels(cars, [*CATEGORIES, "make"])
-    without_make = numeric_terms({name: name for name in MEASURES}) + all_dummies(CATEGORIES, levels)
-    terms = without_make + dummies("make", levels)
-    models = {"horsepower": ["horsepower"], "no_make": without_make.names, "full": terms.names}
-    return fit_linear_models(cars, "price", terms, models)
+    full, _ = _full_price_model(_cars_to_price(spark, data))
+    smaller = solve_models(full.scatter, full.terms, {"horsepower": ["horsepower"], "no_make": full.terms.names})
+    return smaller | {"full": full.fit()}
 
 
 def car_price_regression(spark: SparkSession, data: Data) -> DataFrame:
@@ -110,6 +123,18 @@ def car_price_model_comparison(spark: SparkSession, data: Data) -> DataFrame:
     return comparison_table(spark, _price_models(spark, data))
 
 
+def car_price_estimates(spark: SparkSession, data: Data, *, confidence: float = 0.95) -> DataFrame:
+    """Every car's price by the full model, priced or not, with the prediction interval for one new price.
+
+    A car gets no estimate if it lacks a predictor or if the complete cars, which are ``in_fit``, do not determine one.
+    """
+    cars = _cars_to_price(spark, data)
+    model, levels = _full_price_model(cars)
+    has_known_levels = F.least(*(ordinal_code(column, levels[column]) for column in CATEGORIES)) >= 0
+    estimated = model.with_estimates(cars, confidence, has_known_levels)
+    return estimated.selectExpr("car_id", "in_fit", "estimate", "low AS price_low", "high AS price_high")
+
+
 def car_pca_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every car's scores on the first two principal components of its measures; null if one is missing."""
     cars = read_table(spark, data, "cars")
@@ -144,23 +169,29 @@ def car_kmeans_elbow(
     spark: SparkSession, data: Data, *, largest_k: int = 10, starts: int = 10, seed: int = 0
 ) -> DataFrame:
     """The centres and within-cluster sum of squares for each k, to help choose the number of size classes."""
-    settings = KMeans(starts=starts, least_gain=1e-4, seed=seed)
+    settings = KMeans(starts=starts, seed=seed)
     fits = fit_kmeans(_measured_cars(spark, data), SIZE, range(1, largest_k + 1), settings)
     rows = ((k, in_order(fit.centres).tolist(), fit.sse) for k, fit in fits.items())
     return literal_table(spark, rows, "k int, centres array<array<double>>, sse double")
 
 
 def car_silhouette(
-    spark: SparkSession, data: Data, *, label: str = "carbody", labels: DataFrame | None = None
+    spark: SparkSession,
+    data: Data,
+    *,
+    label: str = "carbody",
+    labels: DataFrame | None = None,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """How well a grouping separates the cars by size: every car's silhouette, and their mean.
 
     ``label`` is a column of the cars or of ``labels``, a table with one row per car_id such as k-means clusters.
+    Every silhouette is within ``tolerance`` of the exact one.
     """
     cars = _measured_cars(spark, data)
     if labels is not None:
         cars = cars.drop(label).join(labels.select("car_id", label), "car_id")
-    return with_silhouette(cars.select("car_id", label, *SIZE), SIZE, label).drop(*SIZE)
+    return with_silhouette(cars.select("car_id", label, *SIZE), SIZE, label, tolerance).drop(*SIZE)
 
 
 def car_kmeans_silhouette(spark: SparkSession, data: Data, *, k: int = 3, seed: int = 0) -> DataFrame:
@@ -185,5 +216,5 @@ def car_hierarchical_clusters(
     if distance is None and clusters is None:
         distance = CUT_DISTANCE
     labels, exact = average_linkage(_measured_cars(spark, data), "car_id", SIZE, distance=distance, clusters=clusters)
-    log.info("The hierarchical clusters are %s.", "exact" if exact else "approximate, merged from micro-clusters")
+    log.info("The hierarchical clusters are %s.", "exact" if exact else "approximate between large clusters")
     return labels.withMetadata("cluster", {"exact": exact})
