@@ -1,6 +1,6 @@
 """Audit a split: if two arms got the same treatment, a test on subsamples should reject only by chance."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import or_zero
 from metricloom.functions.tails import normal_tail, t_tail
-from metricloom.operators.arms import ALPHA, Arms
-from metricloom.operators.joins import attach_to_rows
+from metricloom.operators.arms import ALPHA, SIDES, Arms
+from metricloom.operators.joins import attach, attach_to_rows
 from metricloom.operators.means import with_t_statistic, with_z_statistic
 from metricloom.operators.resampling import Resampled, line_up_values, observed_figures, replicate_sums, subsample
+from metricloom.session import materialize
 
-TESTS = ("welch", "t", "proportions")
+TESTS = ("welch", "student", "t", "proportions")
 
 # What is left of a sum of squares below this fraction is rounding error: the subsample is constant.
 _NOISE = 1e-11
@@ -21,9 +22,10 @@ _NOISE = 1e-11
 
 @dataclass(frozen=True)
 class Audit:
-    """Run ``test`` (Welch's, Student's 't' or 'proportions') on ``replicates`` pairs of subsamples.
+    """Run ``test`` ('welch', 'student' or its alias 't', or 'proportions') on ``replicates`` pairs of subsamples.
 
     A subsample is the smaller of ``sample_size`` and ``percent`` of its arm, drawn without replacement.
+    ``alternative`` is 'two-sided', or that the test arm is 'greater' or 'less'.
     """
 
     test: str = "welch"
@@ -31,6 +33,7 @@ class Audit:
     sample_size: int = 1_000
     percent: int = 90
     seed: int = 0
+    alternative: str = "two-sided"
 
     def __post_init__(self):
         if self.test not in TESTS:
@@ -50,28 +53,38 @@ def _moments_from_sums(side: str) -> dict[str, Column]:
     return {f"mean_{side}": F.try_divide(total, n), f"var_{side}": variance}
 
 
-def _centred(cells: DataFrame, observed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The cells with their values measured from a median, so that sums of squares keep their digits."""
-    centres = observed.select(*by, F.coalesce("median_control", "median_test").alias("_centre"))
-    return attach_to_rows(cells, centres, by).withColumn("_value", F.col("_value") - F.col("_centre"))
+def subsample_moments(cells: DataFrame, audit: Audit, by: Sequence[str] = ()) -> DataFrame:
+    """Both arms' ``n_``, ``mean_`` and ``var_`` in every ``replicate``, drawn from the cells of ``line_up_values``."""
+    terms = {"sum": F.col("_value"), "squares": F.col("_value") ** 2}
+    sums = replicate_sums(cells, terms, subsample(audit.draws), audit.replicates, audit.seed, by)
+    return sums.withColumns(_moments_from_sums("control") | _moments_from_sums("test"))
 
 
-def subsample_tests(df: DataFrame, arms: Arms, value: str, audit: Audit, by: Sequence[str] = ()) -> Resampled:
-    """The two-sided ``p_value`` of every ``replicate`` of every group; null where the test is undefined."""
+def with_test(moments: DataFrame, test: str, p_values: Mapping[str, str]) -> DataFrame:
+    """Add a test's ``statistic``, and a column for each name in ``p_values`` with the tail of its alternative."""
+    if test not in TESTS:
+        raise ValueError(f"test must be one of {TESTS}, not {test!r}")
+    if test == "proportions":
+        tails = {name: normal_tail("z", alternative) for name, alternative in p_values.items()}
+        return with_z_statistic(moments).withColumns({"statistic": F.col("z")} | tails)
+    tails = {name: t_tail("t", "df", alternative) for name, alternative in p_values.items()}
+    return with_t_statistic(moments, equal_variance=test != "welch").withColumns({"statistic": F.col("t")} | tails)
 
-    def subsample_moments(population: DataFrame) -> DataFrame:
-        terms = {"sum": F.col("_value"), "squares": F.col("_value") ** 2}
-        sums = replicate_sums(population, terms, subsample(audit.draws), audit.replicates, audit.seed, by)
-        return sums.withColumns(_moments_from_sums("control") | _moments_from_sums("test"))
 
+def subsample_tests(df: DataFrame, arms: Arms, value: str, audit: Audit, by: Sequence[str] = ()) -> Resampled:
+    """Both arms' ``mean_`` and the ``p_value`` of every ``replicate`` of every group; null where undefined."""
     cells = line_up_values(df, arms, value, by)
     observed = observed_figures(cells, by)
+    means, p_value = [f"mean_{side}" for side in SIDES], {"p_value": audit.alternative}
     if audit.test == "proportions":
-        tested = with_z_statistic(subsample_moments(cells)).withColumn("p_value", normal_tail("z"))
+        tested = with_test(subsample_moments(cells, audit, by), audit.test, p_value)
     else:
-        moments = subsample_moments(_centred(cells, observed, by))
-        tested = with_t_statistic(moments, equal_variance=audit.test == "t").withColumn("p_value", t_tail("t", "df"))
-    return Resampled(observed, tested.select(*by, "replicate", "p_value"))
+        # Measured from a median, sums of squares keep their digits.
+        centres = materialize(observed.select(*by, F.coalesce("median_control", "median_test").alias("_centre")))
+        centred = attach_to_rows(cells, centres, by).withColumn("_value", F.col("_value") - F.col("_centre"))
+        tested = attach(with_test(subsample_moments(centred, audit, by), audit.test, p_value), centres, by)
+        tested = tested.withColumns({name: F.col(name) + F.col("_centre") for name in means})
+    return Resampled(observed, tested.select(*by, "replicate", *means, "p_value"))
 
 
 def false_positive_rate(p_values: DataFrame, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:

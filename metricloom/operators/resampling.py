@@ -23,7 +23,7 @@ from metricloom.session import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
-# NumPy's limit for hypergeometric draws. A subsample of so many members is binomial for all purposes.
+# NumPy's limit for hypergeometric draws. Beyond it, distinct members are picked and counted, which is as exact.
 _HYPERGEOMETRIC_MEMBERS = 10**9
 
 # Splitting off a cell's draws costs about as much as picking this many members.
@@ -87,9 +87,11 @@ def observed_figures(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _split(rng: np.random.Generator, draws: np.ndarray, part: int, rest: int, replace: bool) -> np.ndarray:
     """How many of each replicate's draws among ``part + rest`` members fall on the first ``part``."""
-    if replace or part + rest >= _HYPERGEOMETRIC_MEMBERS:
+    if replace:
         return rng.binomial(draws, part / (part + rest))
-    return rng.hypergeometric(part, rest, draws)
+    if part + rest < _HYPERGEOMETRIC_MEMBERS:
+        return rng.hypergeometric(part, rest, draws)
+    return np.array([(rng.choice(part + rest, count, replace=False, shuffle=False) < part).sum() for count in draws])
 
 
 def draws_before(position: int, total: int, draws: np.ndarray, replace: bool, seed: Sequence[int]) -> np.ndarray:

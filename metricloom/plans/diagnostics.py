@@ -1,6 +1,6 @@
 """Look behind an experiment's verdict: summaries, samples, normality and the weight of outliers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from metricloom.operators.distributions import with_mean_interval
 from metricloom.operators.joins import attach
 from metricloom.operators.normality import qq_table, shapiro_wilk
 from metricloom.operators.ordering import approximate_quantiles
+from metricloom.operators.paired_draws import Statistic, bootstrap_statistics, quantile, trimmed_mean
 from metricloom.operators.profiling import describe_numeric
 from metricloom.operators.reshape import scopes, variants, with_all_keys
 from metricloom.operators.sampling import MODES, sample_rows
@@ -126,3 +127,31 @@ def outlier_bootstrap_median(
     resampled = bootstrap_difference(rows, TREATMENT, _VALUE, statistic=statistic, replicates=replicates, seed=seed)
     medians = resampled.observed.selectExpr("median_control", "median_test AS median_treatment")
     return attach(medians, summarize_replicates(resampled.replicates, confidence=confidence))
+
+
+def bootstrap_custom_statistic(
+    spark: SparkSession,
+    data: Data,
+    *,
+    statistics: Mapping[str, Statistic | str] | None = None,
+    replicates: int = 1_000,
+    confidence: float = 0.95,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Compare two arms by bootstrapping any statistics of the differences between paired draws.
+
+    ``statistics`` maps names to an aggregate over the column ``diff``, as a column or as SQL, or to a function of the
+    draws (see ``paired_draws``). The default is the 0.9 quantile, the mean trimmed by a tenth at each end, and the
+    balance of signs. Stores every replicate's values as ``custom_statistic_replicates``.
+    """
+    if statistics is None:
+        statistics = {"q90": quantile(0.9), "trimmed_mean": trimmed_mean(0.1), "mean_sign": F.avg(F.signum("diff"))}
+    chosen = {name: F.expr(entry) if isinstance(entry, str) else entry for name, entry in statistics.items()}
+    rows = read_observations(spark, data, "outliers")
+    observed, values = bootstrap_statistics(rows, TREATMENT, _VALUE, chosen, replicates=replicates, seed=seed)
+    stored = store_table(values, output_folder(spark, output, "outliers"), "custom_statistic_replicates")
+    summary = summarize_replicates(stored, ["statistic"], value="value", confidence=confidence)
+    return attach(with_all_keys(summary, "statistic", chosen), observed).selectExpr(
+        "statistic", "n_control", "n_test AS n_treatment", "boot_mean", "boot_sd", "ci_low", "ci_high", "p_value"
+    )

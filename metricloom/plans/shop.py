@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import sigmoid
+from metricloom.functions.tails import ALTERNATIVES
 from metricloom.operators import contingency
-from metricloom.operators.aa import Audit, false_positive_rate, subsample_tests
+from metricloom.operators.aa import Audit, false_positive_rate, subsample_moments, subsample_tests, with_test
 from metricloom.operators.arms import ALPHA, Arms
 from metricloom.operators.encoding import dummies, find_levels, numeric_terms
+from metricloom.operators.factor_logistic import ridge_logistic
 from metricloom.operators.joins import attach, attach_to_rows, collect_at_most
 from metricloom.operators.linear_algebra import MOST_TERMS
 from metricloom.operators.logistic import covariate_patterns, fit_logistic_models, linear_predictor, logistic_table
 from metricloom.operators.means import proportion_z_test
-from metricloom.operators.reshape import scopes, variants, with_all_keys
+from metricloom.operators.resampling import line_up_values
+from metricloom.operators.reshape import scopes, stack, variants, with_all_keys
 from metricloom.plans.inputs import VARIANTS, read_shop_users
-from metricloom.session import output_folder
+from metricloom.session import materialize, output_folder
 from metricloom.sources.sinks import store_table
 from metricloom.sources.tables import Data, read_table
 
@@ -72,6 +75,7 @@ def aa_segment_report(
     segments: Sequence[str] = ("version", _SYSTEM),
     suspect_version: str = SUSPECT_VERSION,
     test: str = "proportions",
+    alternative: str = "two-sided",
     replicates: int = 500,
     sample_size: int = 1_000,
     seed: int = 0,
@@ -79,7 +83,7 @@ def aa_segment_report(
     """Find the segment that breaks an A/A test: the false-positive rate within every segment.
 
     Segments need both variants. Splits other than by version leave the suspect version out. ``test`` is
-    'proportions' (for a 0/1 metric), 't' or 'welch'.
+    'proportions' (for a 0/1 metric), 't' or 'welch'. ``alternative`` may be that variant 1 is 'greater' or 'less'.
     """
     arms = Arms(variant, 0, 1)
     by = ["split_by", "segment"]
@@ -92,10 +96,50 @@ def aa_segment_report(
         for name in segments
     }
     rows = variants(users, "split_by", splits).where("segment IS NOT NULL")
-    observed, p_values = subsample_tests(rows, arms, metric, Audit(test, replicates, sample_size, seed=seed), by)
+    audit = Audit(test, replicates, sample_size, seed=seed, alternative=alternative)
+    observed, p_values = subsample_tests(rows, arms, metric, audit, by)
     return _audit_rows(observed, p_values, by).where("n_0 > 0 AND n_1 > 0")
 
 
+def aa_replicate_table(
+    spark: SparkSession,
+    data: Data,
+    *,
+    tests: Sequence[str] = ("proportions", "student", "welch"),
+    equal_variance: bool = True,
+    alternatives: Sequence[str] = ALTERNATIVES,
+    replicates: int = 500,
+    sample_size: int = 1_000,
+    alpha: float = ALPHA,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """In which direction is a split biased? Both means of every A/A replicate per version, with each test's p-values.
+
+    The statistic is variant 0 minus variant 1, and all tests share their draws. A test named 't' is Student's or
+    Welch's as ``equal_variance`` says. Stores the table as ``aa_replicates``, and as ``aa_rejection_shares`` the share
+    of replicates with a p-value of at most ``alpha`` per version, test and each of the ``alternatives``.
+    """
+    by, output = ["version"], output_folder(spark, output, "aa")
+    users = read_shop_users(spark, data).where("version IS NOT NULL")
+    cells = line_up_values(users, Arms(VARIANTS.column, control=1, test=0), "purchase", by)
+    audit = Audit(replicates=replicates, sample_size=sample_size, seed=seed)
+    moments = materialize(subsample_moments(cells.where("control_total > 0 AND test_total > 0"), audit, by))
+    drawn = {"n_test": "draw_0", "n_control": "draw_1", "mean_test": "mean_0", "mean_control": "mean_1"}
+    p_values = {"p_less": "less", "p_greater": "greater", "p_two_sided": "two-sided"}
+
+    def tested(test: str) -> DataFrame:
+        rows = with_test(moments, "welch" if test == "t" and not equal_variance else test, p_values)
+        figures = (F.expr(f"IF(least(n_control, n_test) > 1, {x}, NULL) AS {x}") for x in ("statistic", *p_values))
+        return rows.select(*by, "replicate", F.lit(test).alias("test"), *drawn, *figures).withColumnsRenamed(drawn)
+
+    table = store_table(stack(map(tested, tests)), output, "aa_replicates")
+    column_of = {alternative: name for name, alternative in p_values.items()}
+    tails = variants(table, "alternative", {side: {"p_value": column_of[side]} for side in alternatives})
+    store_table(false_positive_rate(tails, [*by, "test", "alternative"], alpha), output, "aa_rejection_shares")
+    return table
+
+
 def conversion_z_test(spark: SparkSession, data: Data, *, alpha: float = ALPHA) -> DataFrame:
     """Test the difference in purchase rate, variant 0 minus variant 1, within every app version."""
     users = read_shop_users(spark, data).where("version IS NOT NULL")
@@ -151,10 +195,8 @@ def purchase_logit_model(spark: SparkSession, data: Data) -> DataFrame:
 def purchase_logit_l2(spark: SparkSession, data: Data, *, penalty: float = 1.0) -> DataFrame:
     """A ridge-penalised logistic model of purchase, which stays finite even for very rare app versions."""
     patterns = covariate_patterns(read_shop_users(spark, data), "purchase", [_SYSTEM, "version", VARIANTS.column])
-    levels = find_levels(patterns, [_SYSTEM, "version"])
-    terms = numeric_terms({"variant": VARIANTS.column}) + dummies(_SYSTEM, levels, "os") + dummies("version", levels)
-    table = logistic_table(spark, fit_logistic_models(patterns, terms, {"ridge": terms.names}, penalty))
-    return table.where("coefficient IS NOT NULL").select("term", "coefficient", "n", F.col("loss").alias("objective"))
+    terms = numeric_terms({"variant": VARIANTS.column}) + dummies(_SYSTEM, find_levels(patterns, [_SYSTEM]), "os")
+    return ridge_logistic(patterns, terms, "version", penalty)
 
 
 def _purchase_term(name: str) -> Column:
