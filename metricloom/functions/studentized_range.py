@@ -12,35 +12,49 @@ from metricloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Ranges are tabulated in steps of 1/256 up to 20 deviations, and the largest value is integrated from -8 to 8.
+_PER_UNIT, _WIDEST_RANGE, _REACH = 256, 20, 8
 
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.vectorize(math.erfc, otypes=[float])(-x / math.sqrt(2)) / 2
 
+class StudentizedRange:
+    """The range of ``groups`` normal values, in units of a deviation that was estimated.
 
-def upper_tail(q: float, groups: int, df: float) -> float:
-    """The chance that the range of ``groups`` normal values exceeds ``q`` estimated deviations.
-
-    Both integrands are smooth and vanish at their ends, so equally spaced nodes converge fast.
+    The distribution for a known deviation is tabulated once. All integrands are smooth and vanish at their ends, so
+    equally spaced nodes converge fast.
     """
-    spread = 1 / math.sqrt(2 * df)
-    log_scale = np.linspace(-25 / df - 7 * spread, min(2.3, 8 * spread), 320 if df < 10 else 96)
-    scale_weight = np.exp(df * (log_scale - np.expm1(2 * log_scale) / 2))
-    largest, step = np.linspace(-8, 8, 129, retstep=True)
-    density = np.exp(-(largest**2) / 2) * step / math.sqrt(2 * math.pi)
-    within = _normal_cdf(largest) - _normal_cdf(largest - q * np.exp(log_scale)[:, None])
-    range_cdf = groups * within ** (groups - 1) @ density
-    return float(np.clip(1 - np.average(range_cdf, weights=scale_weight), 0, 1))
-
-
-def critical_value(alpha: float, groups: int, df: float) -> float:
-    """The ``q`` whose upper tail is ``alpha``."""
-    low, high = 0.0, 4.0
-    while upper_tail(high, groups, df) > alpha:
-        low, high = high, 2 * high
-    while high - low > 1e-8 * high:
-        middle = (low + high) / 2
-        low, high = (middle, high) if upper_tail(middle, groups, df) > alpha else (low, middle)
-    return (low + high) / 2
+
+    def __init__(self, groups: int):
+        x = np.arange(-(_REACH + _WIDEST_RANGE) * _PER_UNIT, _REACH * _PER_UNIT + 1) / _PER_UNIT
+        density = np.exp(-(x**2) / 2) / math.sqrt(2 * math.pi)
+        # The trapezoid rule with its first Euler-Maclaurin correction is right to 13 digits on this grid.
+        normal_cdf = (np.cumsum(density) - density / 2 + x * density / (12 * _PER_UNIT)) / _PER_UNIT
+        largest = np.arange(_WIDEST_RANGE * _PER_UNIT, len(x), _PER_UNIT // 8)
+        within = normal_cdf[largest] - normal_cdf[largest - np.arange(_WIDEST_RANGE * _PER_UNIT + 1)[:, None]]
+        self._range_cdf = groups * within ** (groups - 1) @ density[largest] / 8
+
+    def _cdf(self, ranges: np.ndarray) -> np.ndarray:
+        """The table, read by the cubic through its four nearest entries."""
+        places = np.minimum(ranges, _WIDEST_RANGE) * _PER_UNIT
+        first = np.clip(places.astype(int) - 1, 0, len(self._range_cdf) - 4)
+        t, (a, b, c, d) = places - first, (self._range_cdf[first + step] for step in range(4))
+        return a + t * (b - a + (t - 1) / 2 * (c - 2 * b + a + (t - 2) / 3 * (d - 3 * c + 3 * b - a)))
+
+    def upper_tail(self, q: np.ndarray | float, df: float) -> np.ndarray:
+        """The chance of exceeding each ``q``, if the deviation has ``df`` degrees of freedom."""
+        spread = 1 / math.sqrt(2 * df)
+        log_scale = np.linspace(-25 / df - 7 * spread, min(2.3, 8 * spread), 320 if df < 10 else 96)
+        weights = np.exp(df * (log_scale - np.expm1(2 * log_scale) / 2))
+        return np.clip(1 - self._cdf(np.multiply.outer(q, np.exp(log_scale))) @ weights / weights.sum(), 0, 1)
+
+    def critical_value(self, alpha: float, df: float) -> float:
+        """The ``q`` whose upper tail is ``alpha``."""
+        low, high = 0.0, 4.0
+        while self.upper_tail(high, df) > alpha:
+            low, high = high, 2 * high
+        while high - low > 1e-10 * high:
+            middle = (low + high) / 2
+            low, high = (middle, high) if self.upper_tail(middle, df) > alpha else (low, middle)
+        return (low + high) / 2
 
 
 def studentized_range(q: ColumnLike, groups: ColumnLike, df: ColumnLike, alpha: float) -> Column:
@@ -48,10 +62,12 @@ def studentized_range(q: ColumnLike, groups: ColumnLike, df: ColumnLike, alpha:
 
     @F.pandas_udf("tail double, critical double")
     def evaluate(statistic: pd.Series, size: pd.Series, freedom: pd.Series) -> pd.DataFrame:
-        rows = pd.concat([statistic, size, freedom], axis=1).dropna()
-        cases = list(rows.itertuples(index=False, name=None))
-        critical = {shape: critical_value(alpha, *shape) for shape in {case[1:] for case in cases}}
-        values = [(upper_tail(*case), critical[case[1:]]) for case in cases]
-        return pd.DataFrame(values, rows.index, ["tail", "critical"], dtype=float).reindex(statistic.index)
+        result = pd.DataFrame(np.nan, statistic.index, ["tail", "critical"])
+        for count, of_size in statistic.dropna().groupby(size):
+            distribution = StudentizedRange(int(count))
+            for own_df, rows in of_size.groupby(freedom):
+                result.loc[rows.index, "tail"] = distribution.upper_tail(rows.to_numpy(), own_df)
+                result.loc[rows.index, "critical"] = distribution.critical_value(alpha, own_df)
+        return result
 
     return evaluate(q, groups, df)

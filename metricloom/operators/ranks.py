@@ -6,15 +6,22 @@ how many values of the other arm lie below each.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import is_finite, or_zero
 from metricloom.functions.tails import normal_tail
 from metricloom.operators.arms import ALPHA, SIDES, Arms, with_verdict
+from metricloom.operators.joins import attach
 from metricloom.operators.ordering import running_totals
-from metricloom.operators.reshape import with_every_level
-from metricloom.session import materialize
+from metricloom.session import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_CELLS_AT_ONCE = 2**20
 
 
 def rank_figures(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -41,16 +48,79 @@ def rank_figures(df: DataFrame, arms: Arms, value: str, by: Sequence[str] = ())
     )
 
 
+def _slice_products(rows: pa.Table) -> pa.Table:
+    """What one slice of a group's sorted values adds to the figures of every two arms, as matrix products.
+
+    The rows without a value hold each arm's count in the slices before.
+    """
+    rows = rows.sort_by("_value", null_placement="at_start")
+    arms = pc.unique(rows["_arm"]).sort()
+    columns, counts = pc.index_in(rows["_arm"], arms).to_numpy(), rows["_n"].to_numpy()
+    opening, values = rows["_value"].null_count, rows["_value"].drop_null()
+    lines = pc.index_in(values, pc.unique(values)).to_numpy()
+    passed = np.bincount(columns[:opening], counts[:opening], len(arms))
+    wins, ties, cubes = np.zeros((3, len(arms), len(arms)))
+    step = _CELLS_AT_ONCE // len(arms) + 1
+    for start in range(0, lines[-1] + 1, step):
+        part = slice(*np.searchsorted(lines, [start, start + step]))
+        at = np.zeros((lines[part][-1] + 1 - start, len(arms)))
+        at[lines[part] - start, columns[opening:][part]] = counts[opening:][part]
+        through = passed + at.cumsum(axis=0)
+        below, passed = through - at, through[-1]
+        wins += at.T @ below
+        ties += at.T @ at
+        cubes += (at * below).T @ through + (at * through).T @ below + at.T @ (below * through)
+    first, second = np.triu_indices(len(arms))
+    figures = {"wins_control": wins, "wins_test": wins.T, "ties": ties, "cubes": cubes + cubes.T}
+    sizes = np.bincount(columns[opening:], counts[opening:], len(arms)).astype(np.int64)
+    pairs = {"arm_1": arms.take(first), "arm_2": arms.take(second), "n": sizes[first]}
+    return pa.table(pairs | {name: matrix[first, second] for name, matrix in figures.items()})
+
+
+def _opening_counts(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For every slice of a group, each arm's count in the slices before it."""
+    totals = sliced.groupBy(*by, "_slice", "_arm").agg(F.sum("_n").alias("_n"))
+    own_slices = Window.partitionBy(*by, "_arm").orderBy("_slice")
+    valid_until = F.coalesce(F.lead("_slice").over(own_slices), F.max("_slice").over(Window.partitionBy(*by)))
+    running = totals.withColumns({"_n": F.sum("_n").over(own_slices), "_until": valid_until}).where("_slice < _until")
+    return running.select(*by, "_arm", "_n", F.explode(F.sequence(F.col("_slice") + 1, "_until")).alias("_slice"))
+
+
 def pairwise_rank_figures(df: DataFrame, arm: str, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """``rank_figures`` for every two arms of a group, with the lesser ``arm_1`` as control and ``arm_2`` as test."""
-    rows = df.where(F.col(arm).isNotNull() & is_finite(value)).select(*by, arm, value)
-    own, other = F.col(arm), F.col("_other")
-    against_each = (
-        with_every_level(rows, materialize(rows.select(*by, own.alias("_other")).distinct()), by)
-        .where(own != other)
-        .withColumns({"arm_1": F.least(own, other), "arm_2": F.greatest(own, other), "_is_second": own > other})
+    """``rank_figures`` for every two arms of a group, with the lesser ``arm_1`` as control and ``arm_2`` as test.
+
+    Values are counted per arm and sorted once, in slices; no observation is repeated for the other arms.
+    """
+    rows = df.where(F.col(arm).isNotNull() & is_finite(value))
+    keys = F.col(value).alias("_value"), F.col(arm).alias("_arm")
+    counts = materialize(rows.groupBy(*by, *keys).agg(F.count("*").alias("_n")))
+    sliced = materialize(counts.repartitionByRange(*by, "_value").withColumn("_slice", F.spark_partition_id()))
+    sums = ("wins_control", "wins_test", "ties", "cubes")
+    columns = sliced.selectExpr(*by, "_arm AS arm_1", "_arm AS arm_2", "_n AS n", *(f"0D AS {name}" for name in sums))
+
+    def products(table: pa.Table) -> pa.Table:
+        if table["_value"].null_count == len(table):
+            return pa.table({})
+        pairs = _slice_products(table)
+        group = [pa.repeat(table[name][0], len(pairs)) for name in by]
+        return pa.table([*group, *pairs.columns], [*by, *pairs.column_names])
+
+    figures = materialize(
+        sliced.unionByName(_opening_counts(sliced, by), allowMissingColumns=True)
+        .groupBy(*by, "_slice")
+        .applyInArrow(products, columns.schema.toNullable())
+        .groupBy(*by, "arm_1", "arm_2")
+        .agg(*(F.sum(name).alias(name) for name in ("n", *sums)))
     )
-    return rank_figures(against_each, Arms("_is_second", False, True), value, [*by, "arm_1", "arm_2"])
+    pairs = figures.where("arm_1 != arm_2").drop("n")
+    for side, name in zip(SIDES, ("arm_1", "arm_2")):
+        alone = figures.where("arm_1 = arm_2").selectExpr(*by, name, f"n AS n_{side}", f"cubes AS cubes_{side}")
+        pairs = attach(pairs, alone, [*by, name])
+    # n^3 less the cubed tie sizes is 3 * sum(at * below * through) over both arms together. Multiplied out, that is the
+    # mixed terms of the pair and the terms of each arm alone, which an arm paired with itself holds six times.
+    untied = F.expr("3 * cubes + (cubes_control + cubes_test) / 2").alias("untied_cubes")
+    u = ((F.col(f"wins_{side}") + F.col("ties") / 2).alias(f"u_{side}") for side in SIDES)
+    return pairs.select(*by, "arm_1", "arm_2", "n_control", "n_test", "wins_control", "wins_test", "ties", untied, *u)
 
 
 def pair_count() -> Column:

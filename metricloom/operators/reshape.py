@@ -96,7 +96,9 @@ def level_pairs(levels: DataFrame, level: str, by: Sequence[str] = (), *, both_o
     summary = F.struct(*(column for column in levels.columns if column not in by))
     first, second = F.col("first")[level], F.col("second")[level]
     firsts, seconds = (levels.select(*by, summary.alias(name)) for name in ("first", "second"))
-    return with_every_level(firsts, seconds, by).where(first != second if both_orders else first < second)
+    # A table of levels is small enough for one task, but its pairs need not be.
+    spread = firsts.repartition(shuffle_width(levels.sparkSession), *by, first)
+    return with_every_level(spread, seconds, by).where(first != second if both_orders else first < second)
 
 
 def _column_titles(labels: Iterable[str], taken: Iterable[str]) -> list[str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.clock import QUARTER_HOUR_SECONDS, DateLike, as_date, bucket_number
 from metricloom.functions.numeric import or_zero, relative_change
 from metricloom.operators.joins import join_on
+from metricloom.session import shuffle_width
 
 # A task handles this many consecutive points of one series.
 STRETCH_POINTS = 4_096
@@ -17,7 +18,8 @@ def _steps(bounds: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every whole ``_step`` from ``_first`` through ``_last``, unrolled a stretch at a time."""
     stretch = F.explode(F.sequence("_first", "_last", F.lit(STRETCH_POINTS)))
     step = F.explode(F.sequence("_from", F.least(F.col("_from") + (STRETCH_POINTS - 1), "_last")))
-    return bounds.where("_first <= _last").withColumn("_from", stretch).select(*by, step.alias("_step"))
+    stretches = bounds.where("_first <= _last").withColumn("_from", stretch)
+    return stretches.repartition(shuffle_width(bounds.sparkSession), *by, "_from").select(*by, step.alias("_step"))
 
 
 def day_spine(df: DataFrame, day: str, by: Sequence[str] = ()) -> DataFrame:

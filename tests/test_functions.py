@@ -8,7 +8,8 @@ from statistics import NormalDist
 import pytest
 from pyspark.sql import functions as F
 
-from metricloom.functions import aggregates, clock, numeric, studentized_range, tails, text
+from metricloom.functions import aggregates, clock, numeric, tails, text
+from metricloom.functions.studentized_range import StudentizedRange
 from metricloom.sources.tables import literal_table
 from tests import textbook
 from tests.support import INF, NAN, assert_figures, only, records
@@ -100,9 +101,9 @@ def test_normal_quantile_is_precise_far_into_the_tails(spark):
     ("groups", "df", "tabulated"), [(2, 1, 17.97), (3, 10, 3.877), (10, 5, 6.995), (4, 1e9, 3.633)]
 )
 def test_studentized_range_matches_published_tables(groups, df, tabulated):
-    assert studentized_range.critical_value(0.05, groups, df) == pytest.approx(tabulated, rel=2e-4)
+    assert StudentizedRange(groups).critical_value(0.05, df) == pytest.approx(tabulated, rel=2e-4)
 
 
 @pytest.mark.parametrize("df", [1, 3, 12, 5_000])
 def test_studentized_range_of_two_groups_is_a_t_statistic(df):
-    assert studentized_range.upper_tail(3.0, 2, df) == pytest.approx(textbook.t_p(3 / math.sqrt(2), df), abs=1e-7)
+    assert StudentizedRange(2).upper_tail(3.0, df) == pytest.approx(textbook.t_p(3 / math.sqrt(2), df), abs=1e-7)

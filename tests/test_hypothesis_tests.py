@@ -7,7 +7,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 
-from metricloom.functions.studentized_range import critical_value, upper_tail
+from metricloom.functions.studentized_range import StudentizedRange
 from metricloom.operators.factorial import two_way_anova
 from metricloom.operators.means import t_test
 from metricloom.operators.normality import shapiro_wilk
@@ -107,8 +107,8 @@ def test_tukeys_pairs_use_the_pooled_variance_of_all_groups(spark, tiny_data):
     for (first, second), row in rows.items():
         difference = groups[second].mean() - groups[first].mean()
         error = math.sqrt(pooled / 2 * (1 / len(groups[first]) + 1 / len(groups[second])))
-        assert_figures(row, mean_diff=difference, p_adj=upper_tail(abs(difference) / error, 4, df))
-        assert_figures(row, ci_high=difference + error * critical_value(0.05, 4, df))
+        assert_figures(row, mean_diff=difference, p_adj=StudentizedRange(4).upper_tail(abs(difference) / error, df))
+        assert_figures(row, ci_high=difference + error * StudentizedRange(4).critical_value(0.05, df))
 
 
 def test_tukeys_pairs_without_variance_have_only_a_difference(spark):
