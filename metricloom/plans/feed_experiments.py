@@ -242,7 +242,7 @@ def feed_like_model(
     spark: SparkSession, data: Data, *, first: DateLike = AA_FIRST, last: DateLike = AA_LAST
 ) -> DataFrame:
     """Who likes anything in a week of viewing? Logistic models by gender, by gender and age, and with their product."""
-    actions = _actions(spark, data, first, last)
+    actions = read_log(spark, data, "feed_actions", first, last).where(F.col("action").isin("view", "like"))
     users = actions.groupBy("user_id").agg(F.min("gender").alias("gender"), F.min("age").alias("age"), *action_counts())
     viewers = users.where("views > 0").withColumn("liked", (F.col("likes") > 0).cast("int"))
     terms = numeric_terms({"gender": "gender", "age": "age", "gender:age": F.expr("double(gender) * age")})

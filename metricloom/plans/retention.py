@@ -1,5 +1,7 @@
 """Who comes back: retention of the game's players and the app's users."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,10 +83,13 @@ def retention_rolling(
 
 
 def retention_curve(
-    spark: SparkSession, data: Data, *, start_date: DateLike = "2018-01-01", horizon: int = 1_500
+    spark: SparkSession, data: Data, *, start_date: DateLike | None = None, horizon: int = 1_500
 ) -> DataFrame:
-    """One retention curve over all daily cohorts: of the players old enough to have finished day k, who came then."""
-    registrations, logins, cohorts = _players(spark, data, "daily", start_date, horizon)
+    """One retention curve over all daily cohorts: of the players old enough to have finished day k, who came then.
+
+    Every player counts, unless ``start_date`` leaves out those who registered before it.
+    """
+    registrations, logins, cohorts = _players(spark, data, "daily", start_date or date.min, horizon)
     return retention.pooled_curve(registrations, logins, cohorts)
 
 

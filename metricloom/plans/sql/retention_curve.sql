@@ -1,7 +1,7 @@
 WITH players AS (
     SELECT uid, reg_ts, least(((SELECT max(auth_ts) FROM logins) - reg_ts) // 86400, 1501) AS finished_days
     FROM registrations
-    WHERE reg_ts BETWEEN epoch(DATE '2018-01-01') AND (SELECT max(auth_ts) FROM logins)
+    WHERE reg_ts <= (SELECT max(auth_ts) FROM logins)
 ),
 visits AS (
     SELECT DISTINCT uid, (auth_ts - reg_ts) // 86400 AS period

@@ -44,6 +44,7 @@ def read_delimited(
 
     The header must name exactly the declared columns. Unless ``exact_header`` is set they may come in
     any order, and a nameless first column (an exported row index) stands for the first declared one.
+    All files must have the same header; reading one that differs fails.
     ``multiline`` allows line breaks inside quotes, at the price of one task per file.
     """
     declared = StructType.fromDDL(schema)
@@ -55,8 +56,8 @@ def read_delimited(
     if not matches:
         raise HeaderMismatch(f"{path} has the columns {header}, but {declared.names} are declared")
     # The check above saw one file; without enforceSchema the scan holds every other file to the same header.
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    return reader.csv(path, as_text, enforceSchema=has_index).select(*map(_typed, declared))
+    as_text = StructType([StructField(name, StringType()) for name in (["", *names[1:]] if has_index else names)])
+    return reader.csv(path, as_text, enforceSchema=False).toDF(*names).select(*map(_typed, declared))
 
 
 def write_delimited(

@@ -42,7 +42,7 @@ def test_an_empty_arm_leaves_every_method_undefined(spark, tiny_data):
     rows = records(feed_experiments.feed_ab_compare_methods(spark, tiny_data, control=77))
     assert len(rows) == 3
     for row in rows:
-        assert_figures(row, mean_diff=None, t=None, welch_significant=None, mw_p=None, mw_significant=None)
+        assert_figures(row, mean_diff=None, t=None, welch_significant=None, u=0, mw_p=None, mw_significant=None)
 
 
 def test_linearized_likes_in_both_experiments(spark, sample_data, units):
@@ -119,7 +119,7 @@ def test_the_like_model_takes_age_as_a_number(spark, sample_data):
     viewers = """
         SELECT 1 AS intercept, min(gender) AS g, min(age) AS a, g * a AS product, bool_or(action = 'like') AS liked
         FROM feed_actions
-        WHERE event_time::DATE BETWEEN '2022-05-17' AND '2022-05-23' AND exp_group >= 0 AND action IN ('view', 'like')
+        WHERE event_time::DATE BETWEEN '2022-05-17' AND '2022-05-23' AND action IN ('view', 'like')
         GROUP BY user_id HAVING bool_or(action = 'view')
     """
     rows = sql_frame(sample_data, viewers).dropna()

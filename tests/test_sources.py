@@ -98,3 +98,14 @@ def test_the_command_line_runs_a_job_and_saves_its_result(spark, tiny_data, tmp_
     cli.main(["ad_ctr_leaders", tiny_data, "--places", "3", "--save", str(tmp_path), "--format", "csv"])
     (file,) = (tmp_path / "ad_ctr_leaders.csv").glob("*.csv")
     assert pd.read_csv(file)["place"].tolist() == [1, 2, 3]
+
+
+def test_every_file_with_an_index_column_must_have_the_same_header(spark, tmp_path):
+    (folder := tmp_path / "users.csv").mkdir()
+    for name in ("a.csv", "b.csv"):
+        (folder / name).write_text(";experiment_variant;version;operating_system;purchase\n7;1;v1;iOS;0\n")
+    rows = records(read_table(spark, str(folder), "aa_conversion"))
+    assert [(row["row_id"], row["experiment_variant"], row["purchase"]) for row in rows] == [(7, 1, 0)] * 2
+    (folder / "c.csv").write_text(";purchase;version;operating_system;experiment_variant\n8;0;v1;iOS;1\n")
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        read_table(spark, str(folder), "aa_conversion").select("purchase").collect()
