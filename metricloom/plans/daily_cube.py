@@ -6,16 +6,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import DateLike, as_date, is_one_of_days
-from metricloom.operators.activity import CUBE_SCHEMA, dimension_cube, event_date, user_days
+from metricloom.functions.clock import DateLike, as_date, within_days
+from metricloom.operators.activity import CUBE_SCHEMA, app_events, dimension_cube, event_date, user_days
 from metricloom.operators.joins import collect_at_most
 from metricloom.plans.inputs import RUN_DATE, read_app_events
 from metricloom.session import output_folder
+from metricloom.sources.schemas import LOGS
 from metricloom.sources.sinks import MOST_DAYS, PartitionedTable, stored_table
-from metricloom.sources.tables import Data, literal_table
+from metricloom.sources.tables import Data, literal_table, read_log_days
 
-# One row for every finished load of a day, with the number of log rows that the day had then.
-_LEDGER, _LEDGER_SCHEMA = "daily_cube_ledger", "event_date date, log_rows bigint"
+# One row for every finished load of a day: the log rows that the day had then, and the number of the load.
+_LEDGER, _LEDGER_SCHEMA = "daily_cube_ledger", "event_date date, log_rows bigint, load int"
 
 
 def user_activity_daily(spark: SparkSession, data: Data, *, both_products_only: bool = False) -> DataFrame:
@@ -28,9 +29,10 @@ def cube_table(spark: SparkSession, output: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{output}/daily_cube", CUBE_SCHEMA)
 
 
-def _load_days(data: Data, days: Sequence[date], cube: PartitionedTable) -> None:
-    events = read_app_events(cube.spark, data, min(days), max(days)).where(is_one_of_days("event_time", days))
-    cube.replace(dimension_cube(user_days(events)))
+def load_days(data: Data, days: Sequence[date], cube: PartitionedTable) -> None:
+    """Replace some days of the cube. Of logs that are partitioned by day, no other day is opened."""
+    events = app_events(*(read_log_days(cube.spark, data, name, days) for name in LOGS))
+    cube.replace_days(days, dimension_cube(user_days(events)))
 
 
 def daily_cube_load(
@@ -46,7 +48,7 @@ def daily_cube_load(
     Other days stay as they are and a retry replaces the day. ``catalog_name`` also publishes the table.
     """
     cube = cube_table(spark, output_folder(spark, output, "daily_cube"))
-    _load_days(data, [as_date(run_date) - timedelta(days=1)], cube)
+    load_days(data, [as_date(run_date) - timedelta(days=1)], cube)
     if catalog_name:
         cube.publish(catalog_name)
     return cube.read()
@@ -60,22 +62,25 @@ def daily_cube_backfill(
     last: DateLike | None = None,
     output: str | None = None,
     days_per_step: int = 120,
+    max_steps: int | None = None,
     reload: bool = False,
 ) -> DataFrame:
     """Bring the table ``daily_cube`` up to date for a range of days (by default all), and return it.
 
     A ledger records how many log rows each day had when it was loaded. Only days that are missing from it, or
-    have gained late rows since, are loaded; so a stopped run resumes after its last finished step.
-    ``reload`` loads every day of the range anyway.
+    have changed in size since, are loaded; so a stopped run resumes after its last finished step.
+    ``max_steps`` stops a run early, for the next one to resume. ``reload`` loads every day of the range anyway.
     """
     output = output_folder(spark, output, "daily_cube")
     cube = cube_table(spark, output)
-    ledger = stored_table(spark, output, _LEDGER, _LEDGER_SCHEMA)
+    ledger = stored_table(spark, output, _LEDGER, _LEDGER_SCHEMA).where(within_days("event_date", first, last))
+    latest = ledger.groupBy("event_date").agg(F.expr("max_by(log_rows, load) AS loaded"), F.max("load").alias("loads"))
     sizes = read_app_events(spark, data, first, last).groupBy(event_date()).agg(F.count("*").alias("log_rows"))
-    stale = sizes if reload else sizes.join(ledger, sizes.columns, "left_anti")
+    days = sizes.join(latest, "event_date", "full").fillna(0)
+    stale = days.where(F.lit(reload) | F.expr("log_rows != loaded")).selectExpr("event_date", "log_rows", "loads + 1")
     pending = sorted(collect_at_most(stale, MOST_DAYS, "days to load"))
-    for start in range(0, len(pending), days_per_step):
+    for start in range(0, len(pending), days_per_step)[:max_steps]:
         step = pending[start : start + days_per_step]
-        _load_days(data, [row.event_date for row in step], cube)
+        load_days(data, [row.event_date for row in step], cube)
         literal_table(spark, step, _LEDGER_SCHEMA).coalesce(1).write.parquet(f"{output}/{_LEDGER}", mode="append")
     return cube.read()

@@ -1,12 +1,13 @@
 """Stored result tables. Every write can be repeated without doubling a row."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from metricloom.session import shuffle_width
-from metricloom.sources.folders import exists, make_folder, replaceable
+from metricloom.session import materialize, shuffle_width
+from metricloom.sources.folders import exists, make_folder, matching, replaceable
 from metricloom.sources.tables import literal_table
 
 # More days than this in one load (270 years) can only be broken timestamps.
@@ -20,7 +21,7 @@ def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_table(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+def stored_table(spark: SparkSession, folder: str, name: str, schema: str | StructType) -> DataFrame:
     """The Parquet table ``name`` in ``folder``; without rows if nothing was stored there yet."""
     path = f"{folder}/{name}"
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else literal_table(spark, [], schema)
@@ -48,6 +49,30 @@ class PartitionedTable:
         writer = df.select(*self.columns).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
 
+    def days(self) -> list[date]:
+        """The dates for which a partition was ever written."""
+        folders = matching(self.spark, f"{self.path}/{self.partition}=*")
+        return sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)
+
+    def _folders(self, days: Iterable[date]) -> list[str]:
+        return [folder for day in days if exists(self.spark, folder := f"{self.path}/{self.partition}={day}")]
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of the partitions with these dates. No other partition is even listed."""
+        if not (folders := self._folders(set(days))):
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(*self.columns)
+
+    def replace_days(self, days: Iterable[date], df: DataFrame, *, compact: bool = True) -> None:
+        """``replace``, which also empties those of the given days that ``df`` has no rows for."""
+        if stored_before := [day for day in days if self._folders([day])]:
+            df = materialize(df)
+            filled = {row[0] for row in df.select(self.partition).distinct().collect()}
+            no_rows = literal_table(self.spark, [], self.schema).drop(self.partition)
+            for day in set(stored_before) - filled:
+                store_table(no_rows, self.path, f"{self.partition}={day}")
+        self.replace(df, compact=compact)
+
     def add_missing(self, df: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key their partition does not hold yet."""
         missing = df.join(self.read(), [self.partition, *key], "left_anti")

@@ -1,13 +1,14 @@
 """Open the source tables, wherever they are kept."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from metricloom.functions.clock import DateLike, within_days
+from metricloom.functions.clock import DateLike, is_one_of_days, within_days
 from metricloom.session import use_utc
 from metricloom.sources.delimited import read_delimited
 from metricloom.sources.folders import exists
@@ -75,6 +76,14 @@ def read_log(
     return _conformed(log, columns)
 
 
+def read_log_days(spark: SparkSession, data: Data, name: str, days: Sequence[date]) -> DataFrame:
+    """``read_log`` for a list of days. In a partitioned log, the days in between are not opened either."""
+    log = _open(spark, data, name, _declared(name))
+    for column in {"event_time", "event_date"}.intersection(log.columns):
+        log = log.where(is_one_of_days(column, days))
+    return read_log(spark, {name: log}, name, min(days), max(days))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows given in Python as a table whose size Spark knows and that needs no Python task."""
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema

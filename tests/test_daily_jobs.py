@@ -38,9 +38,9 @@ def test_a_backfill_resumes_after_a_stop_and_repairs_late_days(spark, tmp_path,
     def files_of(day: int) -> set:
         return set((tmp_path / "daily_cube" / f"event_date=2022-06-0{day}").iterdir())
 
-    def fail_after_one_step(table, rows):
-        monkeypatch.setattr(PartitionedTable, "replace", lambda *_: pytest.fail("stopped"))
-        replace(table, rows)
+    def fail_after_one_step(table, rows, **options):
+        monkeypatch.setattr(PartitionedTable, "replace", lambda *_, **__: pytest.fail("stopped"))
+        replace(table, rows, **options)
 
     feed = [view(1, 1), view(1, 2), view(1, 3)]
     replace = PartitionedTable.replace
@@ -54,6 +54,12 @@ def test_a_backfill_resumes_after_a_stop_and_repairs_late_days(spark, tmp_path,
     assert files_of(2) == finished
 
 
+def test_a_backfill_follows_rows_that_are_taken_back(spark, tmp_path):
+    for feed in ([view(1, 1), view(1, 2)], [view(1, 1), view(2, 1), view(1, 2)], [view(1, 1)]):
+        cube = daily_cube.daily_cube_backfill(spark, logs(spark, feed), output=str(tmp_path))
+    assert views_per_day(cube) == {1: 1}
+
+
 def test_users_of_one_product_can_be_left_out(spark):
     data = logs(spark, [view(1, 1), view(2, 1)], [view(2, 1, receiver_id=3)])
     assert list(keyed(daily_cube.user_activity_daily(spark, data, both_products_only=True), "user_id")) == [2]

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on large tables: narrow scans, pruned days, and no task that holds a hot key."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from metricloom import plans
 from metricloom.operators import reshape
 from metricloom.operators.activity import app_events, user_days
+from metricloom.operators.anova import tukey_hsd
+from metricloom.operators.arms import Arms
 from metricloom.operators.normality import qq_table
 from metricloom.operators.ordering import running_totals
+from metricloom.operators.ranks import pairwise_rank_figures, rank_figures
 from metricloom.plans import daily_cube, data_quality, diagnostics, experiments, feed_experiments
 from metricloom.sources.tables import read_table
-from tests.support import assert_figures, assert_same_rows, only, plan_of, records, sql_records
+from tests.support import assert_figures, assert_same_rows, keyed, only, plan_of, records, sql_records
 
 
 def largest_task_share(df) -> float:
@@ -45,6 +49,31 @@ def test_the_daily_load_opens_no_other_day_of_a_partitioned_log(spark, tiny_data
     assert_same_rows(cube, sql_records(tiny_data, plans.statement("daily_cube_load")))
 
 
+def test_two_distant_days_are_loaded_without_opening_those_between(spark, tiny_data, tmp_path):
+    data_quality.logs_by_day_load(spark, tiny_data, first="2022-06-15", output=str(tmp_path))
+    for file in tmp_path.glob("logs_by_day/*/event_date=2022-06-1[678]/*.parquet"):
+        # Deliberately corrupted for the test, as above.
+        file.write_text("not a Parquet file")
+    days, cube = [date(2022, 6, 15), date(2022, 6, 19)], daily_cube.cube_table(spark, str(tmp_path))
+    daily_cube.load_days(str(tmp_path / "logs_by_day"), days, cube)
+    whole = sql_records(tiny_data, plans.statement("daily_cube_backfill"))
+    assert_same_rows(cube.read(), [row for row in whole if row["event_date"] in days])
+
+
+def test_the_pairs_of_a_hundred_arms_are_spread_over_tasks(spark):
+    pairs = tukey_hsd(spark.range(1_000).selectExpr("id % 100 AS arm", "double(id % 7) AS x"), "arm", "x")
+    assert largest_task_share(pairs) < 0.4
+
+
+def test_all_pairs_of_arms_are_ranked_in_one_sort_as_each_pair_is_alone(spark, spread_out):
+    # Arm 0 lies below all others and arm 3 above, so most slices lack some of the arms.
+    rows = spark.range(600).selectExpr("id % 4 AS arm", "double(id % 97 + array(0, 99, 110, 300)[int(id % 4)]) AS x")
+    found = keyed(pairwise_rank_figures(rows, "arm", "x"), "arm_1", "arm_2")
+    assert len(found) == 6
+    for pair in ((0, 1), (1, 2), (0, 3)):
+        assert_figures(found[pair], **only(rank_figures(rows, Arms("arm", *pair), "x")))
+
+
 def test_a_group_with_all_the_rows_is_ranked_by_many_tasks(spark, spread_out):
     rows = spark.range(20_000).selectExpr("string(id * 0) AS group", "id AS x", "1 AS weight")
     assert largest_task_share(running_totals(rows, ["x"], ["weight"], ["group"])) < 0.2
