@@ -11,9 +11,6 @@ from metricloom.operators.reshape import stack
 ATTRIBUTES = ("gender", "age", "os")
 MEASURES = ("views", "likes", "messages_received", "messages_sent", "users_received", "users_sent")
 
-TALLY_SCHEMA = (
-    "event_date date, user_id bigint, gender int, age int, os string, views bigint, likes bigint, messages_sent bigint"
-)
 CUBE_SCHEMA = "event_date date, dimension string, dimension_value string, " + ", ".join(
     f"{measure} bigint" for measure in MEASURES
 )
@@ -35,7 +32,7 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def own_tallies(events: DataFrame) -> DataFrame:
-    """What each user did per day in ``app_events``, and their least attributes. Tallies may simply be stacked.
+    """What each user did per day in ``app_events``, and their least attributes.
 
     ``os`` stays a grouping key, because taking the least text would make Spark sort the raw rows.
     """
@@ -47,19 +44,14 @@ def own_tallies(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_contacts(contacts: DataFrame) -> DataFrame:
-    """One row per day, sender and receiver, from rows that each hold some of their ``messages``."""
-    return contacts.groupBy("event_date", "user_id", "receiver_id").agg(F.sum("messages").alias("messages"))
-
-
 def daily_contacts(events: DataFrame) -> DataFrame:
     """The ``messages`` in ``app_events`` per day, sender and known receiver."""
     delivered = events.where("receiver_id IS NOT NULL")
-    return merge_contacts(delivered.select(event_date(), "user_id", "receiver_id", F.lit(1).alias("messages")))
+    return delivered.groupBy(event_date(), "user_id", "receiver_id").agg(F.count("*").alias("messages"))
 
 
 def combine_user_days(tallies: DataFrame, contacts: DataFrame) -> DataFrame:
-    """``user_days`` from ``own_tallies`` and merged contacts.
+    """``user_days`` from ``own_tallies`` and ``daily_contacts``.
 
     Every contact adds one peer at both of its ends. Peers are thus summed, so a popular receiver is no hot group.
     """

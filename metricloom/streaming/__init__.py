@@ -4,6 +4,7 @@ Each takes a session and ``data``, a folder whose ``feed_actions.parquet`` and `
 receive new files (or a mapping from those names to folders). A call handles what has arrived and returns the
 table; the next call with the same ``output`` resumes. With ``every``, such as '15 minutes', it keeps running.
 
-Rows may be late by any time, so there is no watermark and no state store, which would either drop them or grow
-without end in the executors. State lives in Parquet tables instead, written so that a replayed batch changes nothing.
+What a job must remember per user lives in Spark's keyed state, so a batch reads and writes only the keys of its own
+rows. Rows may be late by any time, so there is no watermark. Results are Parquet tables filed by date, of which a
+batch replaces only the parts that it changes, in such a way that a replayed batch changes nothing.
 """

@@ -1,16 +1,44 @@
 """The daily cube, kept current as feed and messenger files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metricloom.operators import activity
+from metricloom.operators.activity import ATTRIBUTES, CUBE_SCHEMA, MEASURES, dimension_cube, event_date
+from metricloom.operators.kpis import side_by_side
 from metricloom.operators.reshape import stack
 from metricloom.plans.daily_cube import cube_table
-from metricloom.session import output_folder
+from metricloom.session import materialize, output_folder
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_app_stream, run_stream
-from metricloom.streaming.state import Journal, days_of
+from metricloom.streaming.state import KeyedTotals, WeeklyTable, dates_in, week_of
 
-# A journal row is either a user's own tally or, if it has a receiver, a contact.
-_ENTRIES = f"{activity.TALLY_SCHEMA}, receiver_id bigint, messages bigint"
+_USER_DAYS = KeyedTotals(keys=("event_date", "user_id"), sums=("entries", *MEASURES), seen="profile")
+_CELL = ("week", "event_date", "dimension", "dimension_value")
+
+
+def _entries(events: DataFrame) -> DataFrame:
+    """What each event adds to the day of its user and of its receiver. Peers and profiles count when first seen."""
+    dated = events.select("*", event_date(), F.struct(*ATTRIBUTES).alias("profile"))
+    counted = dated.selectExpr(
+        "event_date",
+        "stack(2, user_id, int(action = 'view'), int(action = 'like'), int(is_message), 0, receiver_id, 0, 0, 0, 1)"
+        " AS (user_id, views, likes, messages_sent, messages_received)",
+    )
+    facts = dated.selectExpr("event_date", "user_id", "stack(2, profile, NULL, NULL, receiver_id) AS (profile, peer)")
+    first_seen = facts.dropna(how="all", subset=["profile", "peer"]).dropDuplicates()
+    new_facts = first_seen.selectExpr(
+        "event_date",
+        "stack(2, user_id, profile, int(peer IS NOT NULL), 0, peer, NULL, 0, 1)"
+        " AS (user_id, profile, users_sent, users_received)",
+    )
+    return stack([counted, new_facts]).where("user_id IS NOT NULL").fillna(0, MEASURES).withColumn("entries", F.lit(1))
+
+
+def _cube_changes(batch: DataFrame) -> DataFrame:
+    """Take the touched users out of the cells where they counted, and add them to those where they count now."""
+    attributes = {name: F.array_min(F.col("profile")[name]) for name in ATTRIBUTES}
+    signed = {name: F.col("sign") * F.col(name) for name in MEASURES} | {"users": F.col("sign")}
+    user_days = _USER_DAYS.before_and_after(batch).where("entries > 0").withColumns(attributes | signed)
+    return dimension_cube(user_days, measures=list(signed)).withColumn("week", week_of("event_date"))
 
 
 def stream_daily_cube(
@@ -21,20 +49,17 @@ def stream_daily_cube(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep ``daily_cube`` current. A batch replaces only the days that it touches, rebuilt from their tallies."""
+    """Keep ``daily_cube`` current. A batch corrects it by its own users, and replaces only the days that it touches."""
     output = output_folder(spark, output, "daily_cube")
     cube = cube_table(spark, output)
     state = f"{output}/daily_cube_state"
-    journal = Journal(spark, f"{state}/tallies", _ENTRIES)
-
-    def absorb(events: DataFrame, batch: int) -> None:
-        arrivals = stack([activity.own_tallies(events), activity.daily_contacts(events)])
-        if days := days_of(journal.record(arrivals, batch)):
-            entries = journal.read(days)
-            contacts = activity.merge_contacts(entries.where("receiver_id IS NOT NULL"))
-            per_user = activity.combine_user_days(entries.where("receiver_id IS NULL"), contacts)
-            cube.replace(activity.dimension_cube(per_user))
-
-    unused = ("post_id", "source", "exp_group")
-    run_stream(read_app_stream(spark, data, files_per_batch).drop(*unused), absorb, state, every)
+    cells = WeeklyTable(spark, f"{state}/cells", f"{CUBE_SCHEMA}, users bigint")
+
+    def absorb(rows: DataFrame, batch: int) -> None:
+        changes = materialize(_cube_changes(rows))
+        if weeks := dates_in(changes, "week"):
+            now = cells.revise(weeks, lambda old: side_by_side([old, changes], _CELL).where("users > 0"), state, batch)
+            cube.replace(now.join(changes, "event_date", "left_semi"))
+
+    run_stream(_USER_DAYS.follow(_entries(read_app_stream(spark, data, files_per_batch))), absorb, state, every)
     return cube.read()

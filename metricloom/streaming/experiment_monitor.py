@@ -7,27 +7,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.clock import DateLike, days_between, within_days
-from metricloom.operators.activity import action_counts, event_date
-from metricloom.operators.arms import Arms
-from metricloom.operators.click_through import ARM, experiment_actions, linearized_test, units_from_tallies
-from metricloom.operators.reshape import with_all_keys
+from metricloom.functions.tails import t_tail
+from metricloom.operators.arms import SIDES, Arms
+from metricloom.operators.click_through import ARM, experiment_actions
+from metricloom.operators.kpis import side_by_side
+from metricloom.operators.means import with_t_statistic
+from metricloom.operators.reshape import variants, with_all_keys
 from metricloom.plans.feed_experiments import AB_FIRST, AB_LAST
-from metricloom.session import output_folder
+from metricloom.session import materialize, output_folder
 from metricloom.sources.sinks import store_table, stored_table
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_stream, run_stream
-from metricloom.streaming.state import Journal
+from metricloom.streaming.state import KeyedTotals, WeeklyTable, dates_in, week_of
 
-_TALLIES = f"event_date date, {ARM} int, user_id bigint, views bigint, likes bigint"
+_ACTIONS = {"views": "view", "likes": "like"}
+
+# The sums over an arm's units from which the test follows. They are exact, so corrections leave no trace.
+_UNIT_TERMS = {
+    "n": "1",
+    "likes": "likes",
+    "views": "views",
+    "likes_squared": "likes * likes",
+    "products": "likes * views",
+    "views_squared": "views * views",
+}
+_SUMS = [f"{term}_{side}" for side in SIDES for term in _UNIT_TERMS]
 _RESULT = (
     "through_date date, n_control bigint, n_test bigint, ctr_control double, ctr_test double, t double, p_value double"
 )
 
+# What is left of a sum of squares below this fraction is rounding error: the scores are all equal.
+_NOISE = 1e-13
+
+
+def _sum_changes(users: DataFrame, arms: Arms, days: Sequence[date]) -> DataFrame:
+    """What the users of a batch, with their counts through each day before and after it, change in each day's sums."""
+    counts = {str(day): {name: f"{name}_{at}" for name in _ACTIONS} for at, day in enumerate(days)}
+    units = variants(users, "through_date", counts).where("views > 0")
+    sums = (
+        F.sum(arms.only(side, F.expr(f"CAST(sign AS decimal(38)) * {product}"))).alias(f"{term}_{side}")
+        for side in SIDES
+        for term, product in _UNIT_TERMS.items()
+    )
+    return units.groupBy(F.col("through_date").cast("date"), week_of("through_date").alias("week")).agg(*sums)
+
 
-def _cumulative_tests(tallies: DataFrame, arms: Arms, days: Sequence[date]) -> DataFrame:
-    by = ["through_date"]
-    counted_through = tallies.withColumn("through_date", F.explode(F.sequence("event_date", F.lit(days[-1]))))
-    tested = linearized_test(units_from_tallies(counted_through, by), arms, by)
-    return with_all_keys(tested, "through_date", days).fillna(0, ["n_control", "n_test"])
+def _cumulative_tests(sums: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Welch's test on the likes less the control's click-through times the views, from each day's sums."""
+    rows = with_all_keys(sums, "through_date", days).withColumns({name: F.col(name).cast("double") for name in _SUMS})
+    rows = rows.fillna(0).withColumns({f"ctr_{side}": F.try_divide(f"likes_{side}", f"views_{side}") for side in SIDES})
+    rate, moments = F.col("ctr_control"), {}
+    for side in SIDES:
+        n, likes, views, likes_squared, products, views_squared = (F.col(f"{term}_{side}") for term in _UNIT_TERMS)
+        mean, squares = F.try_divide(likes - rate * views, n), likes_squared + rate * rate * views_squared
+        spread = squares - 2 * rate * products - n * mean * mean
+        variance = F.when(n > 1, F.when(spread <= _NOISE * squares, 0.0).otherwise(spread / (n - 1)))
+        moments |= {f"n_{side}": n.cast("long"), f"mean_{side}": mean, f"var_{side}": variance}
+    tested = with_t_statistic(rows.withColumns(moments)).withColumn("p_value", t_tail("t", "df"))
+    return tested.select("through_date", "n_control", "n_test", "ctr_control", "ctr_test", "t", "p_value")
 
 
 def stream_ab_monitor(
@@ -49,14 +85,22 @@ def stream_ab_monitor(
     output = output_folder(spark, output, "ab_monitor")
     days = days_between(first, last)
     state = f"{output}/ab_monitor_state"
-    journal = Journal(spark, f"{state}/tallies", _TALLIES)
+    counts = {
+        f"{name}_{at}": ((F.col("action") == action) & within_days("event_time", None, day)).cast("int")
+        for name, action in _ACTIONS.items()
+        for at, day in enumerate(days)
+    }
+    users = KeyedTotals(keys=(ARM, "user_id"), sums=list(counts))
+    sums = WeeklyTable(spark, f"{state}/sums", ", ".join(["through_date date", *(f"{x} decimal(38)" for x in _SUMS)]))
 
-    def absorb(actions: DataFrame, batch: int) -> None:
-        tallies = journal.record(actions.groupBy(event_date(), ARM, "user_id").agg(*action_counts()), batch)
-        if batch == 0 or not tallies.isEmpty():
-            store_table(_cumulative_tests(journal.read(days), Arms(ARM, control, test), days), output, "ab_monitor")
+    def absorb(rows: DataFrame, batch: int) -> None:
+        changes = materialize(_sum_changes(users.before_and_after(rows), Arms(ARM, control, test), days))
+        if weeks := dates_in(changes, "week"):
+            sums.revise(weeks, lambda old: side_by_side([old, changes], ["week", "through_date"]), state, batch)
+        if weeks or batch == 0:
+            store_table(_cumulative_tests(sums.read(), days), output, "ab_monitor")
 
-    feed = read_stream(spark, data, "feed_actions", files_per_batch).select("event_time", ARM, "user_id", "action")
-    during = feed.where(within_days("event_time", first, last))
-    run_stream(experiment_actions(during, (control, test)), absorb, state, every)
+    feed = read_stream(spark, data, "feed_actions", files_per_batch).where(within_days("event_time", first, last))
+    entries = experiment_actions(feed, (control, test)).withColumns(counts).select(*users.keys, *users.sums)
+    run_stream(users.follow(entries), absorb, state, every)
     return stored_table(spark, output, "ab_monitor", _RESULT)

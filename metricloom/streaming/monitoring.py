@@ -1,55 +1,73 @@
 """The feed's quarter-hour metrics and their alerts, kept current from the stream of actions."""
 
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import bucket_start
+from metricloom.functions.clock import (
+    DAY_SECONDS,
+    QUARTER_HOUR_SECONDS,
+    bucket_number,
+    bucket_start,
+    days_between,
+    is_one_of_days,
+)
 from metricloom.operators.activity import action_counts
 from metricloom.operators.anomalies import Corridor, alert_message, is_outside, with_corridor
-from metricloom.operators.joins import attach
+from metricloom.operators.kpis import side_by_side
 from metricloom.operators.reshape import stack
-from metricloom.operators.series import bucket_spine
 from metricloom.plans.monitoring import feed_series
-from metricloom.session import output_folder
-from metricloom.sources.sinks import store_table, stored_table
+from metricloom.session import materialize, output_folder
+from metricloom.sources.tables import literal_table
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_stream, run_stream
-from metricloom.streaming.state import Journal, RunningTable, days_of
+from metricloom.streaming.state import WeeklyTable, dates_in, once_per_batch, week_of
 
-_VISITS = "event_date date, bucket_start timestamp, user_id bigint, views bigint, likes bigint"
 _BUCKETS = "bucket_start timestamp, users_feed bigint, views bigint, likes bigint"
 _ALERTS = "metric string, bucket_start timestamp, value bigint, low double, up double, deviation double, message string"
+_BUCKETS_PER_WEEK = 7 * DAY_SECONDS // QUARTER_HOUR_SECONDS
 
 
-def _follow_buckets(feed: DataFrame, state: str, every: str | None, publish: Callable[[DataFrame, int], None]) -> None:
-    """Keep the counts of every bucket, the open one included, and hand them to ``publish`` after each batch.
+class _Progress(NamedTuple):
+    """The counts after a batch, the weeks in which closed buckets may have changed, and the first and open bucket."""
 
-    A bucket that a batch touches is counted anew from its journalled users, so its distinct count stays exact.
+    buckets: WeeklyTable
+    weeks: set[date]
+    first: int
+    open: int
+
+
+def _progress(buckets: WeeklyTable, touched: Iterable[date]) -> _Progress:
+    """A new bucket closes the one before it and the gap between them, so the neighbouring stored weeks count too."""
+    stored, weeks = buckets.days(), set()
+    for week in touched:
+        at = bisect_left(stored, week)
+        neighbours = stored[max(at - 1, 0) : at + 2]
+        weeks.update(days_between(neighbours[0], neighbours[-1])[::7])
+    ends, number = buckets.read_days([stored[0], stored[-1]]), bucket_number("bucket_start")
+    return _Progress(buckets, weeks, *ends.agg(F.min(number), F.max(number)).first())
+
+
+def _follow_buckets(feed: DataFrame, state: str, every: str | None, publish: Callable[[_Progress, int], None]) -> None:
+    """Keep the counts of every bucket, the open one included, and call ``publish`` after each batch.
+
+    The keyed state knows which users a bucket has had, so its distinct count grows by plain addition and stays exact.
     """
-    journal = Journal(feed.sparkSession, f"{state}/visits", _VISITS)
-    buckets = RunningTable(feed.sparkSession, f"{state}/buckets", _BUCKETS)
+    buckets = WeeklyTable(feed.sparkSession, f"{state}/buckets", _BUCKETS)
 
     def absorb(rows: DataFrame, batch: int) -> None:
-        per_user = rows.groupBy(bucket_start("event_time").alias("bucket_start"), "user_id").agg(*action_counts())
-        visits = journal.record(per_user.withColumn("event_date", F.to_date("bucket_start")), batch)
-        days = days_of(visits)
-        # The number of days has just been checked, and a day has 96 buckets.
-        touched = F.broadcast(visits.select("bucket_start").distinct())
-        recounted = (
-            journal.read(days)
-            .join(touched, "bucket_start", "left_semi")
-            .groupBy("bucket_start")
-            .agg(
-                F.count_distinct("user_id").alias("users_feed"),
-                F.sum("views").alias("views"),
-                F.sum("likes").alias("likes"),
-            )
-        )
-        untouched = buckets.before(batch).join(touched, "bucket_start", "left_anti")
-        publish(buckets.save(untouched.unionByName(recounted), batch), batch)
-
-    run_stream(feed.select("event_time", "user_id", "action"), absorb, state, every)
+        counts = rows.groupBy("bucket_start").agg(F.count("user_id").alias("users_feed"), *action_counts())
+        added = materialize(counts.withColumn("week", week_of("bucket_start")))
+        if weeks := dates_in(added, "week"):
+            buckets.revise(weeks, lambda old: side_by_side([old, added], ["week", "bucket_start"]), state, batch)
+            publish(_progress(buckets, weeks), batch)
+
+    actions = feed.withColumn("bucket_start", bucket_start("event_time"))
+    newcomers = actions.select("bucket_start", "user_id").dropDuplicates()
+    run_stream(stack([newcomers, actions.select("bucket_start", "action")]), absorb, state, every)
 
 
 def stream_feed_metrics(
@@ -62,14 +80,38 @@ def stream_feed_metrics(
 ) -> DataFrame:
     """Keep ``feed_metrics``: exact users, views and likes of every closed quarter-hour. Late rows correct it."""
     output = output_folder(spark, output, "feed_metrics")
+    metrics = WeeklyTable(spark, f"{output}/feed_metrics", _BUCKETS)
 
-    def publish(buckets: DataFrame, batch: int) -> None:
-        marked = attach(buckets, buckets.agg(F.max("bucket_start").alias("still_open")))
-        store_table(marked.where("bucket_start < still_open").drop("still_open"), output, "feed_metrics")
+    def publish(progress: _Progress, batch: int) -> None:
+        metrics.replace(progress.buckets.read_days(progress.weeks).where(bucket_number("bucket_start") < progress.open))
 
     feed = read_stream(spark, data, "feed_actions", files_per_batch)
     _follow_buckets(feed, f"{output}/feed_metrics_state", every, publish)
-    return stored_table(spark, output, "feed_metrics", _BUCKETS)
+    return metrics.read().drop("week")
+
+
+def _shifted(weeks: Iterable[date], shifts: range) -> set[date]:
+    return {week + timedelta(weeks=shift) for week in weeks for shift in shifts}
+
+
+def _judge(progress: _Progress, rule: Corridor) -> tuple[set[date], DataFrame]:
+    """The weeks whose verdicts a batch may have changed, and their alerts."""
+    reach = rule.memory // _BUCKETS_PER_WEEK + 1
+    judged = _shifted(progress.weeks, range(reach + 1))
+    needed = _shifted(judged, range(-reach, 1))
+    start = bucket_number("week")
+    spine = (
+        literal_table(progress.buckets.spark, zip(needed), "week date")
+        .select(F.explode(F.sequence(start, start + (_BUCKETS_PER_WEEK - 1))).alias("number"))
+        .where(F.col("number").between(progress.first, progress.open - 1))
+        .select(F.timestamp_seconds(F.col("number") * QUARTER_HOUR_SECONDS).alias("bucket_start"))
+    )
+    return judged, (
+        with_corridor(feed_series(spine, progress.buckets.read_days(needed)), rule)
+        .withColumns({"message": alert_message(), "week": week_of("bucket_start")})
+        .where(is_outside("value", "low", "up") & is_one_of_days("week", judged))
+        .select("metric", "bucket_start", "value", "low", "up", "deviation", "message", "week")
+    )
 
 
 def _alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -96,25 +138,21 @@ def stream_feed_alerts(
 ) -> DataFrame:
     """Keep ``feed_alerts``: the closed quarter-hours that leave their corridor, outages included.
 
-    The table is judged anew from the bucket counts after each batch, so late rows revise or withdraw alerts.
+    The weeks around the rows of each batch are judged anew, so late rows revise or withdraw alerts.
     ``log_changes`` also stores what each batch changed in ``feed_alert_changes``, for a notifier to pass on.
     """
     output = output_folder(spark, output, "feed_alerts")
     state = f"{output}/feed_alerts_state"
-    logged = RunningTable(spark, f"{state}/logged_alerts", _ALERTS)
-    rule = Corridor(width, window)
-
-    def publish(buckets: DataFrame, batch: int) -> None:
-        breaches = (
-            with_corridor(feed_series(bucket_spine(buckets, include_last=False), buckets), rule)
-            .where(is_outside("value", "low", "up"))
-            .select("metric", "bucket_start", "value", "low", "up", "deviation", alert_message().alias("message"))
-        )
-        alerts = store_table(breaches, output, "feed_alerts")
+    alerts, rule = WeeklyTable(spark, f"{output}/feed_alerts", _ALERTS), Corridor(width, window)
+
+    def publish(progress: _Progress, batch: int) -> None:
+        weeks, breaches = _judge(progress, rule)
         if log_changes:
-            changes = _alert_changes(logged.before(batch), logged.save(alerts, batch))
-            store_table(changes, output, f"feed_alert_changes/batch={batch}")
+            breaches = materialize(breaches)
+            changes = _alert_changes(alerts.read_days(weeks), breaches).drop("week")
+            once_per_batch(spark, output, f"feed_alert_changes/batch={batch}", batch, changes)
+        alerts.replace_days(weeks, breaches)
 
     feed = read_stream(spark, data, "feed_actions", files_per_batch)
     _follow_buckets(feed, state, every, publish)
-    return stored_table(spark, output, "feed_alerts", _ALERTS)
+    return alerts.read().drop("week")

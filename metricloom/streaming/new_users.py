@@ -3,56 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.operators.joins import broadcast_if_small
-from metricloom.operators.kpis import SOURCES, first_dates, new_users_by_source, side_by_side
-from metricloom.operators.reshape import stack, variants
+from metricloom.operators.activity import event_date
+from metricloom.operators.kpis import SOURCES, new_users_by_source
+from metricloom.operators.reshape import stack
 from metricloom.session import materialize, output_folder
-from metricloom.sources.sinks import store_table, stored_table
-from metricloom.sources.tables import literal_table
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_app_stream, run_stream
-from metricloom.streaming.state import RunningTable
-
-# Most batches store only the first dates that they change. Every so many, one stores them all, which bounds
-# the folders that a later batch has to read.
-BATCHES_PER_FULL_COPY = 100
+from metricloom.streaming.state import WeeklyTable, dates_in, week_of
 
 _PAIR = ("user_id", "source")
-_FIRST_DATES = "user_id bigint, source string, event_date date"
-_COUNTS = ("new_users", *SOURCES)
-_DAILY = "event_date date, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+_DAILY = "event_date date, " + ", ".join(f"{name} bigint" for name in ("new_users", *SOURCES))
 
 
-def _earliest(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_PAIR).agg(F.min("event_date").alias("event_date"))
+def _first_dates_table(spark: SparkSession, output: str) -> WeeklyTable:
+    return WeeklyTable(spark, f"{output}/first_dates", "user_id bigint, source string, event_date date")
 
 
 def stored_first_dates(spark: SparkSession, output: str) -> DataFrame:
     """The first ``event_date`` of every user and source, as ``stream_new_users`` has it in ``output``."""
-    return _earliest(stored_table(spark, output, "first_dates", _FIRST_DATES))
+    return _first_dates_table(spark, output).read().drop("week")
 
 
-def _entries_before(spark: SparkSession, output: str, batch: int) -> DataFrame:
-    """The last full copy of the first dates and the changes since. A pair's earliest entry is the valid one."""
-    if batch == 0:
-        return literal_table(spark, [], _FIRST_DATES)
-    full_copy = (batch - 1) // BATCHES_PER_FULL_COPY * BATCHES_PER_FULL_COPY
-    folders = (f"{output}/first_dates/batch={earlier}" for earlier in range(full_copy, batch))
-    return spark.read.schema(_FIRST_DATES).parquet(*folders)
+def _changed_first_dates(events: DataFrame) -> DataFrame:
+    """A stream of the pairs whose first ``event_date`` a batch sets or moves back.
 
+    ``not_after`` is a date from the pair's very first batch, so no first date that was ever stored for it is later.
+    """
+    # In a stream this is the time of the batch, and it stays the same when the batch is replayed.
+    this_batch = F.current_timestamp()
+    pairs = events.select(*_PAIR, event_date(), this_batch.alias("arrived")).groupBy(*_PAIR)
+    firsts = pairs.agg(
+        F.min("event_date").alias("event_date"),
+        F.min_by("arrived", "event_date").alias("set_at"),
+        F.min_by("event_date", "arrived").alias("not_after"),
+    )
+    return firsts.where(F.col("set_at") == this_batch).drop("set_at")
 
-def _old_and_new(entries: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Every pair of the users in a batch, with its ``old`` first date (null if it had none) and its ``new`` one."""
-    known = entries.join(broadcast_if_small(arrivals.select("user_id")), "user_id", "left_semi")
-    both = stack([known.withColumn("old", F.col("event_date")), arrivals])
-    return both.groupBy(*_PAIR).agg(F.min("old").alias("old"), F.min("event_date").alias("new"))
 
-
-def _corrections(pairs: DataFrame) -> DataFrame:
-    """What the batch's users add to each day's counts now, and with a minus sign what they added before."""
-    dated = variants(pairs, "state", {name: {"event_date": name} for name in ("old", "new")})
-    counts = new_users_by_source(dated.where("event_date IS NOT NULL"), ["state"])
-    sign = F.when(F.col("state") == "old", -1).otherwise(1)
-    return counts.select("event_date", *((sign * F.col(name)).alias(name) for name in _COUNTS))
+def _earliest(entries: DataFrame) -> DataFrame:
+    firsts = entries.groupBy(*_PAIR).agg(F.min("event_date").alias("event_date"))
+    return firsts.withColumn("week", week_of("event_date"))
 
 
 def stream_new_users(
@@ -63,19 +52,20 @@ def stream_new_users(
     every: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep ``first_dates`` per user and source, and the daily ``new_users``. A late, earlier row moves a date back."""
+    """Keep ``first_dates`` per user and source, and the daily ``new_users``. A late, earlier row moves a date back.
+
+    Both are filed by the week of the first date, so returning users cause no stored row to be read.
+    """
     output = output_folder(spark, output, "new_users")
     state = f"{output}/new_users_state"
-    daily = RunningTable(spark, f"{state}/daily", _DAILY)
-
-    def absorb(events: DataFrame, batch: int) -> None:
-        entries = _entries_before(spark, output, batch)
-        pairs = materialize(_old_and_new(entries, materialize(first_dates(events))))
-        changes = pairs.where("NOT old <=> new").select(*_PAIR, F.col("new").alias("event_date"))
-        upserted = changes if batch % BATCHES_PER_FULL_COPY else _earliest(stack([entries, changes]))
-        store_table(upserted, output, f"first_dates/batch={batch}")
-        counts = side_by_side([daily.before(batch), _corrections(pairs)], ["event_date"]).where("new_users > 0")
-        store_table(daily.save(counts, batch), output, "new_users")
-
-    run_stream(read_app_stream(spark, data, files_per_batch).select(*_PAIR, "event_time"), absorb, state, every)
-    return stored_table(spark, output, "new_users", _DAILY)
+    first_dates, daily = _first_dates_table(spark, output), WeeklyTable(spark, f"{output}/new_users", _DAILY)
+
+    def absorb(rows: DataFrame, batch: int) -> None:
+        changes = materialize(rows)
+        passed = F.sequence(week_of("event_date"), week_of("not_after"), F.expr("INTERVAL 7 DAYS"))
+        if weeks := dates_in(changes.select(F.explode(passed).alias("week")), "week"):
+            firsts = first_dates.revise(weeks, lambda old: _earliest(stack([old, changes])), state, batch)
+            daily.replace_days(weeks, new_users_by_source(firsts, ["week"]))
+
+    run_stream(_changed_first_dates(read_app_stream(spark, data, files_per_batch)), absorb, state, every)
+    return daily.read().drop("week")

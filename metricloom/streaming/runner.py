@@ -30,8 +30,9 @@ def read_app_stream(spark: SparkSession, data: Inbox, files_per_batch: int = FIL
 def run_stream(stream: DataFrame, absorb: Callable[[DataFrame, int], None], state: str, every: str | None) -> None:
     """Hand each new batch and its number to ``absorb``: until none is left, or at an interval for good.
 
-    After a stop, Spark offers an unfinished batch again with the same rows and number.
+    After a stop, Spark offers an unfinished batch again with the same rows and number. ``absorb`` must read a batch
+    once and in full, because that is what updates the keyed state.
     """
-    writer = stream.writeStream.foreachBatch(absorb).option("checkpointLocation", f"{state}/progress")
+    writer = stream.writeStream.outputMode("update").foreachBatch(absorb)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    triggered.start().awaitTermination()
+    triggered.start(checkpointLocation=f"{state}/progress").awaitTermination()

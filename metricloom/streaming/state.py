@@ -1,65 +1,80 @@
-"""What a streaming job remembers, as Parquet tables in which every batch has a place of its own to write to."""
+"""How a batch changes what is stored: totals before and after it, and tables that take it in exactly once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import is_one_of_days
 from metricloom.operators.joins import collect_at_most
-from metricloom.sources.folders import exists, matching
-from metricloom.sources.sinks import MOST_DAYS, store_table, stored_table
-from metricloom.sources.tables import literal_table
+from metricloom.operators.reshape import stack
+from metricloom.sources.folders import exists, make_folder
+from metricloom.sources.sinks import MOST_DAYS, PartitionedTable, store_table, stored_table
 
 
 @dataclass(frozen=True)
-class Journal:
-    """The dated tallies of all batches, filed by week. A batch reads back the days it touches, never the history."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def record(self, tallies: DataFrame, batch: int) -> DataFrame:
-        """Store a batch's tallies, in place of an earlier attempt's, and read them back."""
-        filed = tallies.withColumns({"week": F.trunc("event_date", "week"), "batch": F.lit(batch)})
-        # Rebalancing gives a small week one file and splits a huge one; the order lets scans skip days.
-        writer = filed.hint("rebalance", "week").sortWithinPartitions("week", "batch", "event_date").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["week", "batch"])
-        return self._read(matching(self.spark, f"{self.path}/week=*/batch={batch}"))
-
-    def read(self, days: Sequence[date]) -> DataFrame:
-        """Every batch's tallies for the given days."""
-        weeks = sorted({f"{self.path}/week={day - timedelta(days=day.weekday())}" for day in days})
-        filed = self._read([folder for folder in weeks if exists(self.spark, folder)])
-        return filed.where(is_one_of_days("event_date", days))
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
-
-def days_of(tallies: DataFrame) -> list[date]:
-    """The days that a batch's tallies touch."""
-    days = collect_at_most(tallies.select("event_date").distinct(), MOST_DAYS, "days in one batch")
-    return sorted(row.event_date for row in days)
-
-
-@dataclass(frozen=True)
-class RunningTable:
-    """A calendar-sized table that every batch rewrites. Two copies alternate, so a replay finds its start intact."""
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def before(self, batch: int) -> DataFrame:
-        """The table as the previous batch left it."""
-        return stored_table(self.spark, self.path, f"copy_{(batch - 1) % 2}", self.schema)
-
-    def save(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the table as this batch leaves it, and read it back."""
-        return store_table(rows.repartition(1), self.path, f"copy_{batch % 2}")
+class KeyedTotals:
+    """Totals per key in Spark's state store, with what they were before each batch.
+
+    ``sums`` are added up. ``seen`` names a column whose values are gathered; each must arrive only once per key.
+    """
+
+    keys: Sequence[str]
+    sums: Sequence[str]
+    seen: str | None = None
+
+    def follow(self, entries: DataFrame) -> DataFrame:
+        """A stream, for update mode, of the new totals of the keys that a batch touches along with its own entries."""
+        figures = [F.sum(name).alias(f"_total_{name}") for name in self.sums]
+        figures += [F.collect_set(self.seen).alias("_all_seen")] if self.seen else []
+        return stack([entries.groupBy(*self.keys).agg(*figures), entries])
+
+    def before_and_after(self, batch: DataFrame) -> DataFrame:
+        """From a batch of ``follow``, two rows per key: its totals before with ``sign`` -1, and after with +1."""
+        after = {name: F.sum(f"_total_{name}") for name in self.sums}
+        before = {name: total - F.sum(name) for name, total in after.items()}
+        if self.seen:
+            after[self.seen] = F.flatten(F.collect_list("_all_seen"))
+            before[self.seen] = F.array_except(after[self.seen], F.collect_list(self.seen))
+        both = (
+            F.struct(F.lit(sign).alias("sign"), *(total.alias(name) for name, total in totals.items()))
+            for sign, totals in ((-1, before), (1, after))
+        )
+        return batch.groupBy(*self.keys).agg(F.array(*both).alias("_both")).select(*self.keys, F.inline("_both"))
+
+
+def week_of(column: str) -> Column:
+    """The Monday on or before a date or timestamp."""
+    return F.trunc(F.to_date(column), "week")
+
+
+def dates_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct dates in a column of a batch."""
+    return sorted(row[0] for row in collect_at_most(rows.select(column).distinct(), MOST_DAYS, "dates in one batch"))
+
+
+def once_per_batch(spark: SparkSession, state: str, name: str, batch: int, rows: DataFrame) -> DataFrame:
+    """Store rows that are computed from what the batch is about to replace. A replay gets the first attempt's rows."""
+    finished = f"{state}/{name}/_batch_{batch}"
+    if not exists(spark, finished):
+        store_table(rows, state, name)
+        make_folder(spark, finished)
+    return stored_table(spark, state, name, rows.schema)
+
+
+class WeeklyTable(PartitionedTable):
+    """A table that is filed by the column ``week``, so that a batch rewrites only the weeks that it touches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, week date", "week")
+
+    def revise(
+        self, weeks: Sequence[date], change: Callable[[DataFrame], DataFrame], state: str, batch: int
+    ) -> DataFrame:
+        """Replace some weeks' rows by what ``change`` makes of them, once per batch, and return the new rows."""
+        name = f"pending_{self.path.rpartition('/')[2]}"
+        rows = once_per_batch(self.spark, state, name, batch, change(self.read_days(weeks)))
+        # Rebalancing gives a small week one file and splits a huge one.
+        self.replace_days(weeks, rows.hint("rebalance", "week"), compact=False)
+        return rows

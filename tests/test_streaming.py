@@ -3,10 +3,13 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from queue import Queue
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.streaming import StreamingQueryListener
 
 from metricloom import plans
 from metricloom.sources.schemas import LOGS
@@ -70,15 +73,64 @@ def test_first_dates_and_new_users_equal_those_of_the_whole_history(spark, awkwa
     assert_same_rows(new_users.stored_first_dates(spark, str(tmp_path / "output")), sql_records(awkward_data, firsts))
 
 
-def test_an_earlier_row_moves_a_first_date_back_across_a_full_copy(spark, tiny_data, tmp_path, monkeypatch):
-    monkeypatch.setattr(new_users, "BATCHES_PER_FULL_COPY", 2)
+def test_an_earlier_row_moves_a_first_date_back_across_weeks(spark, tiny_data, tmp_path):
     schema = pq.read_schema(f"{tiny_data}/feed_actions.parquet")
     (tmp_path / "message_actions.parquet").mkdir()
-    for user, day in ((1, 9), (2, 8), (3, 8), (1, 2)):
+    for user, day in ((1, 29), (2, 8), (3, 8), (1, 2)):
         row = {"user_id": user, "action": "view", "event_time": datetime(2022, 1, day)}
         deliver(tmp_path, "feed_actions", pa.Table.from_pylist([row], schema))
     table = new_users.stream_new_users(spark, str(tmp_path), output=str(tmp_path / "output"), files_per_batch=1)
     assert {row["event_date"].day: row["new_users"] for row in records(table)} == {2: 1, 8: 2}
+    assert new_users.stored_first_dates(spark, str(tmp_path / "output")).count() == 3
+
+
+class Batches(StreamingQueryListener):
+    """Collects the progress report of every batch."""
+
+    def __init__(self):
+        self.reports = Queue()
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.reports.put(event.progress)
+
+    def onQueryTerminated(self, event):
+        pass
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitoring.stream_feed_metrics,
+        monitoring.stream_feed_alerts,
+        daily_cube.stream_daily_cube,
+        new_users.stream_new_users,
+        experiment_monitor.stream_ab_monitor,
+    ],
+)
+def test_one_late_row_touches_only_its_own_keys_and_the_weeks_around_it(spark, tiny_data, tmp_path, job):
+    inbox, output, listener = tmp_path / "inbox", tmp_path / "output", Batches()
+    for name in LOGS:
+        deliver(inbox, name, pq.read_table(f"{tiny_data}/{name}.parquet"))
+    job(spark, str(inbox), output=str(output))
+    # April's files are corrupted on purpose: reading them would fail, and writing them would mend them.
+    far_away = list(output.glob("**/*=2022-04-*/*.parquet"))
+    for file in far_away:
+        file.write_bytes(b"corrupt")
+    row = {"user_id": -1, "action": "view", "event_time": datetime(2022, 5, 26), "exp_group": 1}
+    deliver(inbox, "feed_actions", pa.Table.from_pylist([row], pq.read_schema(f"{tiny_data}/feed_actions.parquet")))
+    spark.streams.addListener(listener)
+    try:
+        job(spark, str(inbox), output=str(output))
+        while (report := listener.reports.get(timeout=60)).batchId == 0:
+            pass
+    finally:
+        spark.streams.removeListener(listener)
+    assert {(store.numRowsUpdated, store.numRowsTotal > 1) for store in report.stateOperators} == {(1, True)}
+    assert all(file.read_bytes() == b"corrupt" for file in far_away)
+    assert far_away or job is experiment_monitor.stream_ab_monitor
 
 
 def test_the_monitor_tests_the_experiment_through_each_day(spark, sample_data, tmp_path):
@@ -112,6 +164,20 @@ def test_late_rows_withdraw_and_revise_alerts(spark, tiny_data, tmp_path):
     assert frame_of(changes, "batch")["change"].tolist() == ["raised", "withdrawn", "raised", "revised"]
 
 
+def test_alerts_do_not_depend_on_the_order_in_which_distant_weeks_arrive(spark, tiny_data, tmp_path):
+    schema = pq.read_schema(f"{tiny_data}/feed_actions.parquet")
+    for sunday_evening in ((1, 30, 21), (3, 13, 21), (1, 2, 21), (1, 30, 22)):
+        times = (datetime(2022, *sunday_evening) + bucket * timedelta(minutes=15) for bucket in range(12))
+        rows = [{"user_id": 1, "action": "view", "event_time": moment} for moment in times]
+        deliver(tmp_path, "feed_actions", pa.Table.from_pylist(rows, schema))
+    one_by_one, at_once = (
+        records(monitoring.stream_feed_alerts(spark, str(tmp_path), output=f"{tmp_path}/by_{n}", files_per_batch=n))
+        for n in (1, 4)
+    )
+    assert_same_rows(one_by_one, at_once)
+    assert {datetime(2022, 1, 3), datetime(2022, 3, 13, 21)} <= {row["bucket_start"] for row in at_once}
+
+
 def test_a_running_job_takes_in_files_as_they_arrive(spark, tiny_data, tmp_path):
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 300
