@@ -36,13 +36,22 @@ def _tally(weight: str | None, condition: Column | None = None) -> Column:
     return or_zero(F.sum(amount if condition is None else F.when(condition, amount)))
 
 
-def _full_grid(counts: DataFrame, row: str, column: str, by: Sequence[str]) -> DataFrame:
-    """Every combination of a group's row and column levels, with its count, both totals and the table's shape."""
+def _with_expected(
+    df: DataFrame, row: str, column: str, by: Sequence[str], weight: str | None, *, empty_cells: bool
+) -> DataFrame:
+    """A group's cells, the empty ones only on request, with counts, totals, residuals and the table's shape."""
+    tallies = df.dropna(subset=[row, column]).groupBy(*by, row, column).agg(_tally(weight).alias("observed"))
+    counts = materialize(tallies.where("observed > 0"))
     rows = counts.groupBy(*by, row).agg(F.sum("observed").alias("row_total"))
     columns = counts.groupBy(*by, column).agg(F.sum("observed").alias("column_total"))
     shape = columns.groupBy(*by).agg(F.count("*").alias("width"), F.sum("column_total").alias("n"))
-    grid = with_every_level(rows, attach(columns, shape, by), by)
-    return attach(grid, counts, [*by, row, column]).withColumn("observed", or_zero("observed"))
+    if empty_cells:
+        grid = with_every_level(rows, attach(columns, shape, by), by)
+        cells = attach(grid, counts, [*by, row, column]).withColumn("observed", or_zero("observed"))
+    else:
+        cells = attach(attach(counts, rows, [*by, row]), attach(columns, shape, by), [*by, column])
+    expected = F.col("row_total").cast("double") * F.col("column_total") / F.col("n")
+    return cells.withColumns({"expected": expected, "residual": (F.col("observed") - expected) / F.sqrt(expected)})
 
 
 def crosstab(df: DataFrame, row: str, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -69,14 +78,8 @@ def crosstab(df: DataFrame, row: str, column: str, by: Sequence[str] = (), weigh
 
 def residuals(df: DataFrame, row: str, column: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Per cell: the count ``observed``, that ``expected`` under independence, their Pearson residual and its band."""
-    counts = df.dropna(subset=[row, column]).groupBy(*by, row, column).agg(_tally(weight).alias("observed"))
     band = F.coalesce(*(F.when(F.col("residual") < border, name) for border, name in RESIDUAL_BANDS))
-    return (
-        _full_grid(materialize(counts.where("observed > 0")), row, column, by)
-        .withColumn("expected", F.col("row_total").cast("double") * F.col("column_total") / F.col("n"))
-        .withColumn("residual", (F.col("observed") - F.col("expected")) / F.sqrt("expected"))
-        .withColumn("band", band)
-    )
+    return _with_expected(df, row, column, by, weight, empty_cells=True).withColumn("band", band)
 
 
 def chi2_term(observed: ColumnLike, expected: ColumnLike, yates: Column) -> Column:
@@ -88,13 +91,21 @@ def chi2_term(observed: ColumnLike, expected: ColumnLike, yates: Column) -> Colu
 def independence_of_cells(
     cells: DataFrame, row: str, column: str, by: Sequence[str] = (), *, yates: bool = False, alpha: float = ALPHA
 ) -> DataFrame:
-    """From ``residuals``: ``chi2``, ``df``, the verdict and the cell with the ``largest`` residual."""
-    df = (F.count("*") / F.max("width") - 1).cast("long") * (F.max("width") - 1)
-    plain, corrected = (F.sum(chi2_term("observed", "expected", F.lit(flag))) for flag in (False, True))
+    """From ``residuals``: ``chi2``, ``df``, the verdict and the cell with the ``largest`` residual.
+
+    Empty cells may be left out. Each adds its expected count, and together those are what the others lack of ``n``.
+    """
+    height, width = F.count_distinct(row), F.max("width")
+    df, is_full = (height - 1) * (width - 1), F.count("*") == height * width
+    of_empty_cells = F.when(is_full, 0.0).otherwise(F.max("n") - F.sum("expected"))
+    plain = F.sum(chi2_term("observed", "expected", F.lit(False))) + of_empty_cells
+    # All four cells of a two-by-two table are equally far from what is expected.
+    gap = F.max(F.abs(F.col("observed") - F.col("expected")))
+    corrected = F.when(gap > 0.5, plain * (1 - 0.5 / gap) ** 2).otherwise(0.0)
     table = cells.groupBy(*by).agg(
         F.when(F.lit(yates) & (df == 1), corrected).otherwise(plain).alias("chi2"),
         df.alias("df"),
-        F.min(F.least("observed", "expected")).alias("min_cell"),
+        (F.min(F.least("observed", "expected")) * is_full.cast("int")).alias("min_cell"),
         F.min(F.struct((-F.col("residual")).alias("order"), row, column)).dropFields("order").alias("largest"),
     )
     return with_verdict(table, chi2_tail("chi2", "df"), alpha)
@@ -111,7 +122,8 @@ def chi2_independence(
     alpha: float = ALPHA,
 ) -> DataFrame:
     """The chi-square test of independence for tables of any shape. ``yates`` affects two-by-two tables only."""
-    return independence_of_cells(residuals(df, row, column, by, weight), row, column, by, yates=yates, alpha=alpha)
+    cells = _with_expected(df, row, column, by, weight, empty_cells=False)
+    return independence_of_cells(cells, row, column, by, yates=yates, alpha=alpha)
 
 
 def goodness_of_fit(
