@@ -30,6 +30,9 @@ _HYPERGEOMETRIC_MEMBERS = 10**9
 _DRAWS_PER_SPLIT = 12
 _MOST_UNROLLED_MEMBERS = 1_000_000
 
+# A group of fewer blocks than this shares its replicates among tasks as well, if cells times replicates is worth it.
+_TASKS_PER_GROUP, _LEAST_WORK_PER_TASK = 8, 400_000
+
 
 class Resampled(NamedTuple):
     """The ``observed_figures`` of each group, and its replicates."""
@@ -180,10 +183,15 @@ def replicate_sums(
         for side, other in (SIDES, SIDES[::-1])
         if scheme.size
     ]
-    blocks = cells.select(
+    worthwhile = F.ceil(F.col("cell_total") * replicates / _LEAST_WORK_PER_TASK)
+    spare = F.ceil(_TASKS_PER_GROUP / F.ceil(F.col("cell_total") / scheme.cells_per_block))
+    shares = F.least(worthwhile, spare, F.lit(replicates))
+    blocks = cells.withColumn("_share", F.explode(F.sequence(F.lit(1), shares))).select(
         *by,
+        "_share",
+        shares.alias("_shares"),
         F.floor(F.col("cell_before") / scheme.cells_per_block).alias("_block"),
-        F.xxhash64(F.lit(seed), *by).alias("_stream"),
+        F.xxhash64(F.lit(seed), *by, "_share").alias("_stream"),
         "cell_before",
         *(f"{side}{figure}" for side in SIDES for figure in ("", "_before", "_total")),
         *sizes,
@@ -198,17 +206,17 @@ def replicate_sums(
     def resample(table):
         ordered = table.sort_by("cell_before")
         block = {name: ordered[name].to_numpy() for name in ordered.column_names if name not in by}
-        result = {name: pa.repeat(ordered[name][0], replicates) for name in by}
-        result["replicate"] = np.arange(1, replicates + 1, dtype=np.int32)
+        numbers = np.arange(block["_share"][0], replicates + 1, block["_shares"][0], dtype=np.int32)
+        result = {name: pa.repeat(ordered[name][0], len(numbers)) for name in by} | {"replicate": numbers}
         for side in SIDES:
-            result[f"n_{side}"], sums = _block_sums(block, side, names, replicates, replace)
+            result[f"n_{side}"], sums = _block_sums(block, side, names, len(numbers), replace)
             result |= {f"{name}_{side}": column for name, column in zip(names, sums.T)}
         return pa.table(result)
 
     schema = StructType([*cells.select(*by).schema, *StructType.fromDDL("replicate int"), *figures])
     return (
-        blocks.repartition(shuffle_width(cells.sparkSession), *by, "_block")
-        .groupBy(*by, "_block")
+        blocks.repartition(shuffle_width(cells.sparkSession), *by, "_block", "_share")
+        .groupBy(*by, "_block", "_share")
         .applyInArrow(resample, schema)
         .groupBy(*by, "replicate")
         .agg(*(F.sum(figure.name).alias(figure.name) for figure in figures))
