@@ -17,16 +17,26 @@ from metricloom.sources.delimited import write_delimited
 from metricloom.sources.sinks import store_table
 from metricloom.sources.tables import Data
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data)`` in the batch and streaming job modules, by name."""
+
+def jobs_in(module: types.ModuleType) -> Jobs:
+    """A module's public functions from ``(spark, data)`` to a DataFrame, by name."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        is_own_and_public = function.__module__ == module.__name__ and not name.startswith(("_", "read_"))
+        spec = inspect.getfullargspec(function)
+        if is_own_and_public and spec.args == ["spark", "data"] and spec.annotations["return"] is DataFrame:
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> Jobs:
+    """All batch and streaming jobs, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own_and_public = function.__module__ == found.name and not name.startswith(("_", "read_"))
-                if is_own_and_public and inspect.getfullargspec(function).args == ["spark", "data"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
@@ -44,7 +54,7 @@ def _parse_data(text: str) -> Data:
     return json.loads(text) if text.startswith("{") else text
 
 
-def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
     """One sub-command per job, with an option per keyword argument."""
     parser = argparse.ArgumentParser(prog="metricloom", description="Product analytics and experiments on Spark.")
     parser.add_argument("--master", help="the Spark master, such as 'local[*]'; spark-submit sets it by itself")
@@ -62,9 +72,9 @@ def build_parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.Argument
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the chosen job, and show or store its result."""
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the chosen one of the ``jobs`` (by default, of all), and show or store its result."""
+    jobs = jobs or find_jobs()
     chosen = build_parser(jobs).parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("metricloom").setLevel(logging.INFO)
