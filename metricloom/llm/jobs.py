@@ -1,6 +1,6 @@
 """Each corpus operator applied with its production settings to a whole table, as a report with one row per item.
 
-Every job takes a session and the folder that holds the tables documents, labels, pages and embeddings.
+Every job takes a session and ``data``, the folder that holds the tables documents, labels, pages and embeddings.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +26,8 @@ MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 QUERY_SPACING = 100
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_corpus_table(spark, folder, "documents")
+def _documents(spark: SparkSession, data: str) -> DataFrame:
+    return read_corpus_table(spark, data, "documents")
 
 
 def _held_out_from_quality() -> Column:
@@ -43,19 +43,19 @@ def _predictions(scored: DataFrame, score: str, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
 
 
-def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, data: str) -> DataFrame:
     """Each document's fingerprint of 4-word shingles, and the least doc_id that steps of up to 4 bits lead to."""
-    groups = near_duplicate_groups(_documents(spark, folder))
+    groups = near_duplicate_groups(_documents(spark, data))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, data: str) -> DataFrame:
     """The ten nearest other vectors found for every vector whose vec_id is divisible by 100."""
-    vectors = read_corpus_table(spark, folder, "embeddings")
+    vectors = read_corpus_table(spark, data, "embeddings")
     return nearest_neighbours(build_multi_index(vectors), vectors.where(F.col("vec_id") % QUERY_SPACING == 0), k=10)
 
 
-def license_report(spark: SparkSession, folder: str) -> DataFrame:
+def license_report(spark: SparkSession, data: str) -> DataFrame:
     """Each document's licence ``labels`` and the score of its best notice, which is 0 without one.
 
     The base columns count and place only the plain mentions of the MIT, Apache 2 and CC BY-NC licences.
@@ -64,7 +64,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     def joined(labels: str) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    scanned = scan_licenses(_documents(spark, folder), [*MENTIONS, *NOTICES])
+    scanned = scan_licenses(_documents(spark, data), [*MENTIONS, *NOTICES])
     return scanned.withColumn("base", F.filter("licenses", lambda notice: notice["template"] < len(MENTIONS))).select(
         "doc_id",
         "n_words",
@@ -77,21 +77,21 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's quality by a rule ensemble that never sees the labels of the ``held_out`` third."""
-    docs, labels = _documents(spark, folder), read_corpus_table(spark, folder, "labels")
+    docs, labels = _documents(spark, data), read_corpus_table(spark, data, "labels")
     model = train_rule_ensemble(docs, labels.where(~_held_out_from_quality()))
     return _predictions(score_quality(docs, model), "quality_score", _held_out_from_quality())
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
     """Each document's counts of words, symbols and repetitions, and whether the rules and the n-gram model keep it."""
-    docs = _documents(spark, folder)
-    model = train_ngram_model(docs, read_corpus_table(spark, folder, "labels"))
+    docs = _documents(spark, data)
+    model = train_ngram_model(docs, read_corpus_table(spark, data, "labels"))
     return judge_quality(docs, model).select("doc_id", *COUNTS, "base_failed", "kept", "probability")
 
 
-def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+def secret_report(spark: SparkSession, data: str) -> DataFrame:
     """Each document's secrets, counted by known shape and listed as 'kind:start:end'; the secrets are not shown.
 
     ``base_sha256`` is a digest of that list without the spans that only their entropy gave away.
@@ -104,7 +104,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return scan_secrets(_documents(spark, folder)).select(
+    return scan_secrets(_documents(spark, data)).select(
         "doc_id",
         *(count(shape.kind) for shape in SHAPES),
         F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != ENTROPY)), 256).alias("base_sha256"),
@@ -113,32 +113,32 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, data: str) -> DataFrame:
     """The article of every page as plain text, with its length in code points."""
-    pages = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    pages = extract_main_text(read_corpus_table(spark, data, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
-    pieces = pack_documents(_documents(spark, folder))
+    pieces = pack_documents(_documents(spark, data))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, data: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn, for up to 3 epochs."""
-    decisions = mix_decisions(_documents(spark, folder), MIXTURE)
+    decisions = mix_decisions(_documents(spark, data), MIXTURE)
     return decisions.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> SubwordModel:
+def toxicity_model(spark: SparkSession, data: str) -> SubwordModel:
     """The toxicity model of a corpus. It never sees the labels of a fifth of the documents."""
-    labels = read_corpus_table(spark, folder, "labels")
-    return train_toxicity_model(_documents(spark, folder), labels.where(~_held_out_from_toxicity()))
+    labels = read_corpus_table(spark, data, "labels")
+    return train_toxicity_model(_documents(spark, data), labels.where(~_held_out_from_toxicity()))
 
 
-def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's probability of being toxic, with the fifth marked that is ``held_out`` from training."""
-    scored = score_toxicity(_documents(spark, folder), toxicity_model(spark, folder))
+    scored = score_toxicity(_documents(spark, data), toxicity_model(spark, data))
     return _predictions(scored, "toxicity", _held_out_from_toxicity())
