@@ -100,11 +100,12 @@ def _matches(text: Column, pattern: str, wanted: Callable[[Column], Column]) ->
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), judge)
 
 
-def peak_entropy(token: Column, window: int) -> Column:
+def peak_entropy(token: Column, window: int, enough: float = math.inf) -> Column:
     """The greatest Shannon entropy, in bits per character, of ``window`` characters in a row of an ASCII token.
 
     A window's entropy is log2(window) - sum(c * log2(c)) / window over its character counts c. Each step changes two
-    counts, and so two terms of the sum. A token shorter than the window gives null.
+    counts, and so two terms of the sum. The first window with ``enough`` bits ends the search. A token shorter than
+    the window gives null.
     """
     term = [count * math.log2(count) if count else 0.0 for count in range(window + 1)]
     rise = F.lit([after - before for before, after in zip(term, term[1:])])
@@ -117,17 +118,20 @@ def peak_entropy(token: Column, window: int) -> Column:
         recounted = F.concat(F.slice(counts, 1, code), F.array(count + by), F.slice(counts, code + 2, _ASCII_CODES))
         return state(recounted, before["total"] + by * rise[count + min(by, 0)], before["least"])
 
+    def noted(now: Column, at: Column) -> Column:
+        return state(now["counts"], now["total"], F.when(at >= window - 1, F.least(now["least"], now["total"])))
+
+    def peak(now: Column) -> Column:
+        return math.log2(window) - now["least"] / window
+
     def slide(codes: Column) -> Column:
         def step(before: Column, at: Column) -> Column:
             shrunk = F.when(at >= window, changed(before, codes[at - window], -1)).otherwise(before)
-            return _let(_let(shrunk, lambda rest: changed(rest, codes[at], 1)), lambda now: noted(now, at))
-
-        def noted(now: Column, at: Column) -> Column:
-            return state(now["counts"], now["total"], F.when(at >= window - 1, F.least(now["least"], now["total"])))
+            moved = _let(_let(shrunk, lambda rest: changed(rest, codes[at], 1)), lambda now: noted(now, at))
+            return F.when(peak(before) >= enough, before).otherwise(moved)
 
         empty = state(F.array_repeat(F.lit(0), _ASCII_CODES), F.lit(0.0), F.lit(None).cast("double"))
-        places = F.transform(codes, lambda _, at: at)
-        return F.aggregate(places, empty, step, lambda last: math.log2(window) - last["least"] / window)
+        return F.aggregate(F.transform(codes, lambda _, at: at), empty, step, peak)
 
     return _let(F.transform(F.split(token, ""), lambda character: F.ascii(character)), slide)
 
@@ -135,7 +139,7 @@ def peak_entropy(token: Column, window: int) -> Column:
 def _looks_random(token: Column, alphabets: Sequence[Alphabet], allow_list: Sequence[str]) -> Column:
     def has_random_run(alphabet: Alphabet) -> Column:
         found = F.regexp_extract_all(token, F.lit(f"[{alphabet.characters}]{{{alphabet.window},}}"), 0)
-        return F.exists(found, lambda run: peak_entropy(run, alphabet.window) >= alphabet.bits)
+        return F.exists(found, lambda run: peak_entropy(run, alphabet.window, alphabet.bits) >= alphabet.bits)
 
     suspect = F.lit(False)
     for alphabet in alphabets:
