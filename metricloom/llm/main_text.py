@@ -6,6 +6,7 @@ share of its text that is links, and the best container is kept along with its g
 
 import re
 from collections import Counter, defaultdict
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,7 +33,7 @@ _CHROME_ROLES = frozenset(
 _CHROME_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A name that starts with one of these, such as 'has-sidebar' or 'tag-cookies', describes the page and not the element.
@@ -68,33 +69,43 @@ def _is_article(element: Element) -> bool:
 
 def _looks_like_chrome(element: Element) -> bool:
     attributes = element.attributes
-    if element.tag in _CHROME_TAGS or not attributes.keys() - {"href"}:
-        return element.tag in _CHROME_TAGS
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return (
-        hidden
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
+        element.tag in _CHROME_TAGS
         or attributes.get("role") in _CHROME_ROLES
+        or "hidden" in attributes
+        or attributes.get("aria-hidden") == "true"
+        or _INVISIBLE.search(attributes.get("style", "")) is not None
         or not _CHROME_WORDS.isdisjoint(_name_words(element))
     )
 
 
-def _chrome(elements: list[Element]) -> list[bool]:
-    """Which elements lie in menus, adverts and the like. What wraps the main part, or a titled article, never does."""
-    titled, wraps = [False] * len(elements), [False] * len(elements)
-    for number in reversed(range(len(elements))):
-        element = elements[number]
-        wraps[number] |= element.tag == "main" or element.tag == "article" and titled[number]
-        titled[element.parent] |= titled[number] or element.tag == "h1"
-        wraps[element.parent] |= wraps[number]
-    chrome = [False] * len(elements)
-    for number, element in enumerate(elements):
-        chrome[number] = chrome[element.parent] or not wraps[number] and _looks_like_chrome(element)
+def _wrappers(page: Page) -> list[bool]:
+    """Which elements enclose the article: by holding the main part, a titled article, or the title and most text."""
+    count = len(page.elements)
+    titled, wraps, lengths = [False] * count, [False] * count, [0] * count
+    for number, text in chain.from_iterable(page.paragraphs):
+        lengths[number] += len(text.strip())
+    total = sum(lengths)
+    for number in reversed(range(1, count)):
+        tag, parent = page.elements[number].tag, page.elements[number].parent
+        holds_most = tag in ("div", "form") and 2 * lengths[number] > total
+        wraps[number] |= tag == "main" or titled[number] and (tag == "article" or holds_most)
+        titled[parent] |= titled[number] or tag == "h1"
+        wraps[parent] |= wraps[number]
+        lengths[parent] += lengths[number]
+    return wraps
+
+
+def _chrome(page: Page) -> list[bool]:
+    """Which elements lie in menus, adverts and the like. What encloses the article never does, whatever its name."""
+    chrome = [False] * len(page.elements)
+    for number, (element, wraps) in enumerate(zip(page.elements, _wrappers(page))):
+        chrome[number] = chrome[element.parent] or not wraps and _looks_like_chrome(element)
     return chrome
 
 
 def _paragraphs(page: Page) -> list[_Paragraph]:
-    chrome, found = _chrome(page.elements), []
+    chrome, found = _chrome(page), []
     for runs in page.paragraphs:
         shown = [(page.elements[number], text) for number, text in runs if not chrome[number]]
         if whole := " ".join("".join([text for _, text in shown]).split()):

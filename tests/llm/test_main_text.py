@@ -39,6 +39,10 @@ PAGES = {
         f"{TEXT}\nEnd\na\nb\n1\n2",
     ),
     "a page inside a form": (f'<form><div class="sidebar-left"><main>{BODY}</main><aside>x</aside></div></form>', TEXT),
+    "a misleading wrapper": (
+        f'<div id="content-sidebar-wrap"><div><h1>Flood</h1>{BODY}</div><div id="sidebar">More</div></div>',
+        f"Flood\n{TEXT}",
+    ),
     "a describing class": (f'<div class="has-sidebar tag-cookies">{BODY}</div>', TEXT),
     "a short article": (f'<div class="ad">{FIRST}</div><article><h1>Hi</h1><p><b>Hi<br></article>', "Hi\nHi"),
     "scripts and comments": (
