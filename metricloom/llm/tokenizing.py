@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from metricloom.llm.batches import ranges, text_slices
@@ -19,7 +20,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _SHARED_VOCABULARY_BYTES = 32 * 2**20
 _ENCODED_AT_ONCE_BYTES = 2**16
+_LINE_BYTES = 2**10
 _STOPS = b".,;:!?"
+# How a byte-level vocabulary spells the space.
+_SPACE = "Ġ"
 
 
 def _byte_class(*members: range | bytes) -> np.ndarray:
@@ -52,7 +56,7 @@ def encodes_words_apart(definition: str) -> bool:
         for token in settings.get("added_tokens") or ()
     )
     usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    return usual and not settings.get("normalizer") and not any(crossing)
+    return usual and _SPACE in settings["model"]["vocab"] and not settings.get("normalizer") and not any(crossing)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -85,25 +89,34 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        vocabulary = self._tokenizer.get_vocab()
+        self._begins_with_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._begins_with_space[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
 
     def _encode_each(self, texts: pa.Array) -> Iterator[list[int]]:
         for part in text_slices(texts, _ENCODED_AT_ONCE_BYTES):
             for encoding in self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False):
                 yield encoding.ids
 
+    def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in one array, and the start and the length there of each word.
+
+        Most words are a space and a letter, then no other space. These are encoded many to a line, which saves half of
+        the time, and told apart again by the tokens that begin with a space.
+        """
+        is_plain = pc.match_substring_regex(words, r"^ \pL[^ ]*$").to_numpy(zero_copy_only=False)
+        lines = ["".join(part.to_pylist()) for part in text_slices(words.filter(is_plain), _LINE_BYTES)]
+        plain = np.fromiter(chain.from_iterable(self._encode_each(pa.array(lines, pa.string()))), np.uint32)
+        others = [np.array(ids, np.uint32) for ids in self._encode_each(words.filter(~is_plain))]
+        bounds = np.r_[np.flatnonzero(self._begins_with_space[plain]), np.cumsum([len(plain), *map(len, others)])]
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))
+        return np.concatenate([plain, *others]), bounds[places], np.diff(bounds)[places]
+
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         words, counts = zip(*map(_words, text_slices(texts)))
         coded = pa.concat_arrays(words).dictionary_encode()
         del words
-        lengths = np.zeros(len(coded.dictionary), np.int64)
-
-        def all_ids() -> Iterator[int]:
-            for word, own_ids in enumerate(self._encode_each(coded.dictionary)):
-                lengths[word] = len(own_ids)
-                yield from own_ids
-
-        ids = np.fromiter(all_ids(), np.uint32)
-        starts = np.cumsum(lengths) - lengths
+        ids, starts, lengths = self._encode_distinct(coded.dictionary)
         for codes in np.split(coded.indices.to_numpy(), np.cumsum(np.concatenate(counts))[:-1]):
             yield ids[ranges(starts[codes], lengths[codes])]
 
