@@ -9,7 +9,7 @@ from metricloom.operators.reshape import stack
 from metricloom.plans.daily_cube import cube_table
 from metricloom.session import materialize, output_folder
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_app_stream, run_stream
-from metricloom.streaming.state import KeyedTotals, WeeklyTable, dates_in, week_of
+from metricloom.streaming.state import KeyedTotals, WeeklyTable, dates_in, first_seen, week_of
 
 _USER_DAYS = KeyedTotals(keys=("event_date", "user_id"), sums=("entries", *MEASURES), seen="profile")
 _CELL = ("week", "event_date", "dimension", "dimension_value")
@@ -17,20 +17,25 @@ _CELL = ("week", "event_date", "dimension", "dimension_value")
 
 def _entries(events: DataFrame) -> DataFrame:
     """What each event adds to the day of its user and of its receiver. Peers and profiles count when first seen."""
-    dated = events.select("*", event_date(), F.struct(*ATTRIBUTES).alias("profile"))
+    dated = events.select("*", event_date())
     counted = dated.selectExpr(
         "event_date",
         "stack(2, user_id, int(action = 'view'), int(action = 'like'), int(is_message), 0, receiver_id, 0, 0, 0, 1)"
         " AS (user_id, views, likes, messages_sent, messages_received)",
     )
-    facts = dated.selectExpr("event_date", "user_id", "stack(2, profile, NULL, NULL, receiver_id) AS (profile, peer)")
-    first_seen = facts.dropna(how="all", subset=["profile", "peer"]).dropDuplicates()
-    new_facts = first_seen.selectExpr(
+    # A fact is either a user's attributes, with no peer, or a peer, with no attributes.
+    peers = F.explode(F.array_distinct(F.array(F.lit(None), "receiver_id")))
+    facts = dated.withColumn("peer", peers).select(
+        "event_date", "user_id", "peer", *(F.when(F.isnull("peer"), F.col(name)).alias(name) for name in ATTRIBUTES)
+    )
+    new_facts = first_seen(facts).withColumn("profile", F.when(F.isnull("peer"), F.struct(*ATTRIBUTES)))
+    at_both_ends = new_facts.selectExpr(
         "event_date",
         "stack(2, user_id, profile, int(peer IS NOT NULL), 0, peer, NULL, 0, 1)"
         " AS (user_id, profile, users_sent, users_received)",
     )
-    return stack([counted, new_facts]).where("user_id IS NOT NULL").fillna(0, MEASURES).withColumn("entries", F.lit(1))
+    entries = stack([counted, at_both_ends]).where("user_id IS NOT NULL")
+    return entries.fillna(0, MEASURES).withColumn("entries", F.lit(1))
 
 
 def _cube_changes(batch: DataFrame) -> DataFrame:

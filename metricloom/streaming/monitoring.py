@@ -24,7 +24,7 @@ from metricloom.plans.monitoring import feed_series
 from metricloom.session import materialize, output_folder
 from metricloom.sources.tables import literal_table
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_stream, run_stream
-from metricloom.streaming.state import WeeklyTable, dates_in, once_per_batch, week_of
+from metricloom.streaming.state import WeeklyTable, dates_in, first_seen, once_per_batch, week_of
 
 _BUCKETS = "bucket_start timestamp, users_feed bigint, views bigint, likes bigint"
 _ALERTS = "metric string, bucket_start timestamp, value bigint, low double, up double, deviation double, message string"
@@ -66,7 +66,7 @@ def _follow_buckets(feed: DataFrame, state: str, every: str | None, publish: Cal
             publish(_progress(buckets, weeks), batch)
 
     actions = feed.withColumn("bucket_start", bucket_start("event_time"))
-    newcomers = actions.select("bucket_start", "user_id").dropDuplicates()
+    newcomers = first_seen(actions.select("bucket_start", "user_id"))
     run_stream(stack([newcomers, actions.select("bucket_start", "action")]), absorb, state, every)
 
 

@@ -1,9 +1,10 @@
 """How a batch changes what is stored: totals before and after it, and tables that take it in exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,19 @@ from metricloom.sources.folders import exists, make_folder
 from metricloom.sources.sinks import MOST_DAYS, PartitionedTable, store_table, stored_table
 
 
+def first_seen(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a stream of plain columns, each in the batch that brings it first.
+
+    Spark shuffles every row to the task that remembers its like, so a bot's repeats are dropped before that.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates()
+
+
 @dataclass(frozen=True)
 class KeyedTotals:
     """Totals per key in Spark's state store, with what they were before each batch.
