@@ -10,7 +10,7 @@ from metricloom.operators.activity import event_date
 from metricloom.operators.profiling import profile
 from metricloom.operators.reshape import stack
 from metricloom.session import output_folder
-from metricloom.sources.delimited import read_delimited
+from metricloom.sources.delimited import has_quoted_line_breaks, read_delimited
 from metricloom.sources.schemas import LOGS, SCHEMAS
 from metricloom.sources.sinks import PartitionedTable
 from metricloom.sources.tables import Data, read_log, read_table
@@ -46,16 +46,17 @@ def logs_by_day_load(
 
 
 def ab_results_csv_ingest(
-    spark: SparkSession, data: str, *, output: str | None = None, multiline: bool = True
+    spark: SparkSession, data: str, *, output: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Load the ';'-separated experiment results at ``data`` into the typed table ``ab_results``, and return it.
 
     Rows are stored by the file that they came from. Loading a file again replaces its rows, so nothing doubles,
-    while repeated rows within the files are kept. A wrong header refuses the whole load. Turn ``multiline`` off
-    for huge files without line breaks in quotes, so that each is read by many tasks.
+    while repeated rows within the files are kept. A wrong header refuses the whole load. A huge file is read by
+    many tasks unless there are line breaks in quotes. ``multiline`` says whether there are; else a scan finds out.
     """
     schema = SCHEMAS["ab_results"]
     folder = output_folder(spark, output, "ingest")
+    multiline = has_quoted_line_breaks(spark, data) if multiline is None else multiline
     rows = read_delimited(spark, data, schema, exact_header=True, multiline=multiline)
     table = PartitionedTable(spark, f"{folder}/ab_results", f"{schema}, source_file string", "source_file")
     table.replace(rows.withColumn("source_file", F.md5(F.col("_metadata.file_path"))), compact=False)

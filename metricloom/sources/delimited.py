@@ -31,6 +31,11 @@ def _typed(field: StructField) -> Column:
     return value.alias(field.name)
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line of the files leaves a quote open."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
