@@ -72,25 +72,28 @@ class Bag:
         places = (np.arange(len(characters)) - starts[word_at]).astype(np.uint64)
         word_hashes = np.add.reduceat(scrambled(characters | places << np.uint64(32)), starts)
 
-        gram_words, gram_buckets, rolling = [numbers], [buckets_of(word_hashes)], characters
+        # One row per character, with the word itself and each run that starts there; -1 where there is none.
+        grams, rolling = np.full((len(characters), len(sizes) + 1), -1, np.int32), characters
+        grams[starts, -1] = buckets_of(word_hashes)
         for size in range(2, max(sizes) + 1):
             rolling = rolling[:-1] * _MULTIPLIERS[0] + characters[size - 1 :]
             if size in sizes:
                 inside = word_at[: len(rolling)] == word_at[size - 1 :]
-                gram_words.append(word_at[size - 1 :][inside])
-                gram_buckets.append(buckets_of(rolling[inside]))
-        self._gram_words, self._gram_buckets = np.concatenate(gram_words), np.concatenate(gram_buckets)
+                grams[: len(rolling), sizes.index(size)] = np.where(inside, buckets_of(rolling), -1)
+        self._gram_buckets = grams[grams >= 0]
+        self._gram_counts = 1 + sum(np.maximum(lengths - size + 1, 0) for size in sizes)
 
         firsts = np.flatnonzero(words.owners[1:] == words.owners[:-1]) if word_pairs else np.zeros(0, int)
         self._pair_owners = words.owners[firsts]
         pair_hashes = scrambled(word_hashes)[words.codes[firsts]] + word_hashes[words.codes[firsts + 1]]
         self._pair_buckets = buckets_of(pair_hashes)
-        grams = words.sums(np.bincount(self._gram_words)) + np.bincount(self._pair_owners, minlength=words.texts)
-        self.sizes = np.maximum(grams, 1)
+        pairs = np.bincount(self._pair_owners, minlength=words.texts)
+        self.sizes = np.maximum(words.sums(self._gram_counts) + pairs, 1)
 
     def means(self, per_bucket: np.ndarray) -> np.ndarray:
         """The matrix times a vector: each text's mean of ``per_bucket`` over its n-grams."""
-        per_word = np.bincount(self._gram_words, per_bucket[self._gram_buckets])
+        starts = np.cumsum(self._gram_counts) - self._gram_counts
+        per_word = np.add.reduceat(per_bucket.take(self._gram_buckets), starts)
         pairs = np.bincount(self._pair_owners, per_bucket[self._pair_buckets], self.words.texts)
         return (self.words.sums(per_word) + pairs) / self.sizes
 
@@ -99,4 +102,4 @@ class Bag:
         shares = per_text / self.sizes
         per_word = np.bincount(self.words.codes, shares[self.words.owners], len(self.words.vocabulary))
         pairs = np.bincount(self._pair_buckets, shares[self._pair_owners], self.width)
-        return np.bincount(self._gram_buckets, per_word[self._gram_words], self.width) + pairs
+        return np.bincount(self._gram_buckets, per_word.repeat(self._gram_counts), self.width) + pairs
