@@ -27,6 +27,7 @@ CALIBRATION_QUERIES = 200
 SHARD_ROWS = 8_192
 QUERIES_PER_BLOCK = 4_096
 
+_LEAST_SHARD_ROWS = 256
 _QUERIES_AT_ONCE = 256
 # A matrix product misjudges a squared distance by far less than this share of the squared norms.
 _ROUNDING = 1e-11
@@ -162,6 +163,8 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1.")
     width = shuffle_width(queries.sparkSession)
+    # Smaller shards give work to every task while the index is small.
+    shard_rows = min(shard_rows, max(math.ceil(index.cell_sizes.sum() / width), _LEAST_SHARD_ROWS))
     asked = checkpoint(_distinct_queries(index, queries, key, vector))
     sample = bounded_sample(asked, calibration_queries, ["query_id", "query_hash"]).toArrow()
     visits = _cells_for_recall(index, sample, k, recall)
