@@ -16,7 +16,6 @@ from metricloom.functions.tails import t_critical_value
 from metricloom.functions.vectors import as_matrix, is_complete_vector, project
 from metricloom.operators.encoding import Terms, numeric_terms
 from metricloom.operators.joins import attach_to_rows
-from metricloom.operators.kmeans import cluster_stats
 from metricloom.operators.linear_algebra import Scatter, scatter_matrix, sum_over_batches
 from metricloom.operators.regression import EXACT_FIT, INTERCEPT, LinearFit, independent_columns, scaled_inverse
 from metricloom.session import materialize
@@ -77,7 +76,7 @@ def _fit_within(total: Scatter, levels: DataFrame, offered: Sequence[int]) -> _S
     return _Slopes(slopes, inverse, relations, residual_ss if df and residual_ss > EXACT_FIT * spreads[-1] else 0.0, df)
 
 
-def _aliased_levels(levels: DataFrame, baseline: np.ndarray, relations: np.ndarray) -> list[str]:
+def _aliased_levels(levels: DataFrame, baseline: np.ndarray, relations: np.ndarray) -> list[tuple]:
     """The levels whose dummies are combinations of the terms and earlier dummies: one for each relation.
 
     A relation equals a sum of dummies, so the last level in that sum is aliased. The relations that are left to
@@ -85,11 +84,11 @@ def _aliased_levels(levels: DataFrame, baseline: np.ndarray, relations: np.ndarr
     """
     aliased, terms = [], F.slice("centroid", 1, len(baseline) - 1)
     while len(relations):
-        parts = levels.select("level", project(terms, baseline[:-1], relations).alias("parts"))
+        parts = levels.withColumn("parts", project(terms, baseline[:-1], relations))
         involved = parts.where(F.exists("parts", lambda part: F.abs(part) > _OFF_RELATION))
         if (last := involved.orderBy(F.desc("level")).first()) is None:
             break
-        aliased.append(last.level)
+        aliased.append((last.level, last.n, last.centroid))
         relations = np.linalg.svd([last.parts])[2][1:] @ relations
     return aliased
 
@@ -108,8 +107,10 @@ class FactorModel:
         """Reduce complete rows, in two passes."""
         design = (terms + numeric_terms({label: label})).values
         rows = df.select(F.col(factor).cast("string").alias("level"), design.alias("design"))
-        levels = materialize(cluster_stats(rows, "design", ["level"]).drop("within_ss"))
-        return cls(terms, factor, scatter_matrix(rows, "design", len(terms.names) + 1), levels)
+        width = len(terms.names) + 1
+        centroid = F.expr(f"array({', '.join(f'avg(design[{place}])' for place in range(width))})")
+        levels = materialize(rows.groupBy("level").agg(F.count("*").alias("n"), centroid.alias("centroid")))
+        return cls(terms, factor, scatter_matrix(rows, "design", width), levels)
 
     def fit(self) -> LinearFit:
         """The fit with a dummy for every level but the first, after the terms. Redundant later ones are aliased."""
@@ -118,8 +119,8 @@ class FactorModel:
             return LinearFit(names, {}, 0, 0.0, 0.0, 0)
         kept = independent_columns(total.products[:-1, :-1])[: total.n - 1]
         slopes = _fit_within(total, self.levels, kept)
-        in_baseline = level.isin(first.level, *_aliased_levels(self.levels, np.array(first.centroid), slopes.relations))
-        _, sizes, centroids = zip(*self.levels.where(in_baseline).collect())
+        pooled, sizes, centroids = zip(first, *_aliased_levels(self.levels, np.array(first.centroid), slopes.relations))
+        in_baseline = level.isin(*pooled)
         size, baseline = sum(sizes), np.average(centroids, axis=0, weights=sizes)
         if len(sizes) > 1:
             merged = self.levels.where(level == first.level).select(level, F.lit(size), F.lit(baseline.tolist()))
