@@ -2,22 +2,20 @@
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from metricloom.llm.batches import per_text, runs, utf8_bytes
+from metricloom.llm.batches import per_text, utf8_bytes
 from metricloom.llm.ngrams import Bag, Words
 from metricloom.llm.text_statistics import COUNTS, count_texts
 from metricloom.llm.training import (
-    MINIBATCH_BYTES,
     TRAINING_BYTES,
     TRAINING_ROWS,
     Adam,
     Examples,
+    Minibatches,
     collect_examples,
     labelled_sample,
     prior_margin,
@@ -68,17 +66,16 @@ class NgramModel:
         return sigmoid(self.scale * self.margins(_bag(words)) + self.shift)
 
 
-def _batches(examples: Examples, chosen: np.ndarray) -> list[tuple[Bag, np.ndarray]]:
-    texts, labels = examples.texts.filter(chosen), examples.labels[chosen]
-    parts = runs(pc.binary_length(texts).to_numpy(), MINIBATCH_BYTES)
-    return [(_bag(Words.of(texts[part])), labels[part]) for part in parts]
+def _batches(examples: Examples, chosen: np.ndarray) -> Minibatches:
+    own = Examples(examples.texts.filter(chosen), examples.labels[chosen])
+    return Minibatches(own, lambda texts: _bag(Words.of(texts)))
 
 
-def _logistic_regression(batches: list[tuple[Bag, np.ndarray]]) -> NgramModel:
+def _logistic_regression(batches: Minibatches) -> NgramModel:
     weights, bias = np.zeros(2**BUCKET_BITS), np.zeros(1)
-    move_weights, move_bias, steps = Adam(weights), Adam(bias), max(_FEWEST_STEPS, _EPOCHS * len(batches))
-    for step, (bag, labels) in enumerate(islice(cycle(batches), steps)):
-        errors, left = (sigmoid(bag.means(weights) + bias) - labels) / len(labels), 1 - step / steps
+    move_weights, move_bias = Adam(weights), Adam(bias)
+    for bag, labels, left in batches.schedule(_EPOCHS, _FEWEST_STEPS):
+        errors = (sigmoid(bag.means(weights) + bias) - labels) / len(labels)
         move_weights.step(bag.spread(errors) + _RIDGE * weights, _WEIGHT_RATE * left)
         move_bias.step(errors.sum(keepdims=True), _BIAS_RATE * left)
     return NgramModel(weights.astype(np.float32), bias.item())

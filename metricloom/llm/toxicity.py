@@ -6,21 +6,20 @@ off that mean. A misspelt or decorated word that training never saw still shares
 
 import string
 from dataclasses import dataclass
-from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from metricloom.llm.batches import per_text, runs
+from metricloom.llm.batches import per_text
 from metricloom.llm.ngrams import Bag, Words
 from metricloom.llm.training import (
-    MINIBATCH_BYTES,
     TRAINING_BYTES,
     TRAINING_ROWS,
     Adam,
     Examples,
+    Minibatches,
     collect_examples,
     labelled_sample,
     prior_margin,
@@ -68,13 +67,12 @@ class SubwordModel:
         return self.toxic_share(_bag(texts))
 
 
-def _paces(batches: list[tuple[Bag, np.ndarray]]) -> np.ndarray:
+def _paces(batches: Minibatches) -> np.ndarray:
     """How fast each bucket's vector may move: the more its n-grams keep to toxic texts, the faster.
 
     A few words make a long text toxic. At one pace for all, the model would memorise the many others instead.
     """
-    toxic = sum(bag.spread(labels * bag.sizes) for bag, labels in batches)
-    clean = sum(bag.spread((1 - labels) * bag.sizes) for bag, labels in batches)
+    clean, toxic = sum(np.array([bag.spread((labels == x) * bag.sizes) for x in (0, 1)]) for bag, labels in batches)
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     ratios = np.log(toxic / share + _PRIOR_OCCURRENCES) - np.log(clean / (1 - share) + _PRIOR_OCCURRENCES)
     return ((np.maximum(ratios, 0) / max(ratios.max(), 1e-9)) ** 3).astype(np.float32)[:, None]
@@ -89,13 +87,12 @@ def fit_subword_model(examples: Examples, seed: int = 0) -> SubwordModel:
     )
     if len(set(examples.labels)) < 2:
         return model
-    parts = runs(pc.binary_length(examples.texts).to_numpy(), MINIBATCH_BYTES)
-    batches = [(_bag(examples.texts[part]), examples.labels[part]) for part in parts]
-    paces, steps = _paces(batches), max(_FEWEST_STEPS, _EPOCHS * len(batches))
+    batches = Minibatches(examples, _bag)
+    paces = _paces(batches)
     embeddings, output, bias = Adam(model.embeddings), Adam(model.output), Adam(model.bias)
     by_class = np.array([-1, 1], np.float32)
-    for step, (bag, labels) in enumerate(islice(cycle(batches), steps)):
-        errors, left = (model.toxic_share(bag) - labels) / len(labels), 1 - step / steps
+    for bag, labels, left in batches.schedule(_EPOCHS, _FEWEST_STEPS):
+        errors = (model.toxic_share(bag) - labels) / len(labels)
         bucket_errors = np.outer(bag.spread(errors).astype(np.float32), by_class)
         embedding_gradient, output_gradient = bucket_errors @ model.output.T, model.embeddings.T @ bucket_errors
         embeddings.step(embedding_gradient, _EMBEDDING_RATE * left * paces)

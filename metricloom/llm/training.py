@@ -1,21 +1,27 @@
 """What the classifiers share: their folds, their bounded training samples and a little numerical code."""
 
+from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.llm.batches import valid_text
+from metricloom.llm.batches import runs, valid_text
 from metricloom.llm.frames import bounded_sample, checkpoint, uniform_draw
+from metricloom.llm.ngrams import Bag
 from metricloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TRAINING_ROWS = 10_000
 TRAINING_BYTES = 24 * 2**20
-MINIBATCH_BYTES = 2**19
+
+_MINIBATCH_BYTES = 2**19
+_KEPT_MINIBATCHES = 8
 
 
 def fold(folds: int, key: str = "doc_id") -> Column:
@@ -62,6 +68,32 @@ def collect_examples(sample: DataFrame, rows: int, size: int) -> Examples:
     return Examples(table["text"].combine_chunks(), table["label"].to_numpy().astype(float))
 
 
+class Minibatches:
+    """Examples in parts of equal size, each as a bag and its labels. It can be iterated again and again.
+
+    A bag is some eight times as large as its texts, so only the first few are kept and the others are made anew.
+    """
+
+    def __init__(self, examples: Examples, bag_of: Callable[[pa.Array], Bag]):
+        parts = runs(pc.binary_length(examples.texts).to_numpy(), _MINIBATCH_BYTES)
+        self._parts, self._bag_of = [(examples.texts[part], examples.labels[part]) for part in parts], bag_of
+        self._kept = [(bag_of(texts), labels) for texts, labels in self._parts[:_KEPT_MINIBATCHES]]
+
+    def __len__(self) -> int:
+        return len(self._parts)
+
+    def __iter__(self) -> Iterator[tuple[Bag, np.ndarray]]:
+        yield from self._kept
+        for texts, labels in self._parts[_KEPT_MINIBATCHES:]:
+            yield self._bag_of(texts), labels
+
+    def schedule(self, epochs: int, fewest_steps: int) -> Iterator[tuple[Bag, np.ndarray, float]]:
+        """The minibatch of every training step, with the share of the steps that is still left."""
+        steps = max(fewest_steps, epochs * len(self))
+        for step, (bag, labels) in zip(range(steps), chain.from_iterable(repeat(self, steps))):
+            yield bag, labels, 1 - step / steps
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
