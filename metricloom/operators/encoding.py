@@ -27,11 +27,6 @@ class Terms:
     def __add__(self, other: "Terms") -> "Terms":
         return Terms(self.names + other.names, F.concat(self.values, other.values))
 
-    def times(self, name: str, factor: Column) -> "Terms":
-        """The interaction of every term with a number, named ``<term>:<name>``."""
-        products = F.transform(self.values, lambda value: value * factor)
-        return Terms(tuple(f"{term}:{name}" for term in self.names), products)
-
 
 def recode(value: ColumnLike, replacements: Iterable[Sequence]) -> Column:
     """Replace whole values by their partners in (old, new) pairs, and keep all others."""

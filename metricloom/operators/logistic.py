@@ -29,6 +29,8 @@ _SETTLED_STEP = 1e-8
 # Once a direction keeps less than this share of its starting curvature, the fit is running off to infinity.
 _VANISHED = 1e-13
 
+ESTIMATES = "model string, term string, n bigint, coefficient double, std_error double, loss double, size int"
+
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 
 
@@ -138,10 +140,13 @@ def logistic_table(spark: SparkSession, fits: Mapping[str, LogisticFit]) -> Data
         for model, fit in fits.items()
         for term in fit.terms
     )
-    schema = "model string, term string, n bigint, coefficient double, std_error double, loss double, size int"
+    return with_wald_tests(literal_table(spark, rows, ESTIMATES))
+
+
+def with_wald_tests(estimates: DataFrame) -> DataFrame:
+    """Give a table of ``ESTIMATES`` each term's ``z`` and ``p_value``, and its model's ``aic`` in place of its size."""
     return (
-        literal_table(spark, rows, schema)
-        .withColumn("z", F.try_divide("coefficient", "std_error"))
+        estimates.withColumn("z", F.try_divide("coefficient", "std_error"))
         .withColumns({"p_value": normal_tail("z"), "aic": 2 * (F.col("size") + F.col("loss"))})
         .drop("size")
     )

@@ -14,10 +14,11 @@ from metricloom.operators.encoding import dummies, find_levels, numeric_terms
 from metricloom.operators.factor_logistic import ridge_logistic
 from metricloom.operators.joins import attach, attach_to_rows, collect_at_most
 from metricloom.operators.linear_algebra import MOST_TERMS
-from metricloom.operators.logistic import covariate_patterns, fit_logistic_models, linear_predictor, logistic_table
+from metricloom.operators.logistic import covariate_patterns, linear_predictor
 from metricloom.operators.means import proportion_z_test
 from metricloom.operators.resampling import line_up_values
 from metricloom.operators.reshape import scopes, stack, variants, with_all_keys
+from metricloom.operators.stratified_logistic import stratified_logistic_models
 from metricloom.plans.inputs import VARIANTS, read_shop_users
 from metricloom.session import materialize, output_folder
 from metricloom.sources.sinks import store_table
@@ -184,12 +185,8 @@ def purchase_odds_table(spark: SparkSession, data: Data) -> DataFrame:
 
 def purchase_logit_model(spark: SparkSession, data: Data) -> DataFrame:
     """Coefficients and AIC of three logistic models of purchase: by system, plus variant, plus their interaction."""
-    patterns = covariate_patterns(read_shop_users(spark, data), "purchase", [_SYSTEM, VARIANTS.column])
-    systems = dummies(_SYSTEM, find_levels(patterns, [_SYSTEM]), "os")
-    additive = systems + numeric_terms({"variant": VARIANTS.column})
-    terms = additive + systems.times("variant", F.col(VARIANTS.column))
-    models = {"system": systems.names, "additive": additive.names, "interaction": terms.names}
-    return logistic_table(spark, fit_logistic_models(patterns, terms, models)).drop("loss")
+    models = stratified_logistic_models(_purchase_tables(spark, data, [_SYSTEM]), _SYSTEM, "os", "variant")
+    return models.replace("stratum", "system", "model").drop("loss")
 
 
 def purchase_logit_l2(spark: SparkSession, data: Data, *, penalty: float = 1.0) -> DataFrame:

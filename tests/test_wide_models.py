@@ -102,3 +102,57 @@ def test_a_ridge_fit_that_does_not_converge_raises(spark, monkeypatch):
     monkeypatch.setattr(logistic, "_MOST_ITERATIONS", 1)
     with pytest.raises(logistic.NotConverged):
         shop.purchase_logit_l2(spark, many_versions(spark, 20)[1])
+
+
+def users_in_cells(spark, cells: dict[str, tuple]) -> tuple[pd.DataFrame, dict]:
+    """Per system, so many users who bought and who did not in variant 0, and then in variant 1."""
+    kinds = [(0, 1), (0, 0), (1, 1), (1, 0)]
+    rows = [(name, *kind) for name, counts in cells.items() for kind, count in zip(kinds, counts) for _ in range(count)]
+    users = pd.DataFrame(rows, columns=["operating_system", "experiment_variant", "purchase"])
+    return users, source(spark, "aa_conversion", users.assign(row_id=users.index).to_dict("records"))
+
+
+def test_the_models_of_five_thousand_systems_have_no_slope_left(spark):
+    counts = np.random.default_rng(2).integers(1, 3, (5_000, 4))
+    users, data = users_in_cells(spark, {f"{at:04}": own for at, own in enumerate(counts)})
+    table = shop.purchase_logit_model(spark, data).toPandas().set_index(["model", "term"])["coefficient"]
+    assert table.groupby("model").count().to_dict() == {"system": 5_000, "additive": 5_001, "interaction": 10_000}
+    systems, variant = "os_" + users["operating_system"], users["experiment_variant"]
+    margins = {"system": [systems], "additive": [systems, variant], "interaction": [[systems, variant]]}
+    for model, groupings in margins.items():
+        found = table[model]
+        effects = found.get("variant", 0) + (systems + ":variant").map(found).fillna(0)
+        log_odds = found["intercept"] + systems.map(found).fillna(0) + effects * variant
+        errors = users["purchase"] - 1 / (1 + np.exp(-log_odds))
+        for grouping in groupings:
+            np.testing.assert_allclose(errors.groupby(grouping).sum(), 0, atol=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("cells", "finite"),
+    [
+        ({"a": (3, 5, 4, 2)}, {"system", "additive", "interaction"}),
+        ({"a": (1, 900, 800, 1), "b": (2, 7, 500, 1)}, {"system", "additive", "interaction"}),
+        ({"a": (3, 5, 0, 2), "b": (1, 4, 6, 2), "c": (0, 0, 2, 3)}, {"system", "additive"}),
+        ({"a": (0, 5, 4, 2), "b": (1, 4, 6, 0)}, {"system"}),
+        ({"a": (3, 5, 0, 0), "b": (0, 0, 6, 2)}, {"system"}),
+        ({"a": (3, 5, 4, 2), "b": (0, 4, 0, 2)}, set()),
+    ],
+    ids=["one system", "a huge effect", "empty cells", "separated", "collinear", "nobody buys"],
+)
+def test_just_the_purchase_models_with_a_finite_optimum_have_figures(spark, cells, finite):
+    users, data = users_in_cells(spark, cells)
+    dummies = pd.get_dummies(users["operating_system"], prefix="os", drop_first=True, dtype=float)
+    system, variant = dummies.assign(intercept=1.0), users["experiment_variant"]
+    additive = system.assign(variant=variant)
+    interaction = additive.join(dummies.mul(variant, axis=0).add_suffix(":variant"))
+    rows = keyed(shop.purchase_logit_model(spark, data), "model", "term")
+    for model, design in {"system": system, "additive": additive, "interaction": interaction}.items():
+        coefficients, errors, aic = [None] * design.shape[1], [None] * design.shape[1], None
+        if model in finite:
+            coefficients, errors, loss = textbook.logistic(design, users["purchase"])
+            aic = 2 * (design.shape[1] + loss)
+        for term, coefficient, error in zip(design, coefficients, errors):
+            figures = {"coefficient": coefficient, "std_error": error, "aic": aic}
+            assert_figures(rows.pop((model, term)), 1e-6, n=len(users), **figures)
+    assert not rows
