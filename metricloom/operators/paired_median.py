@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from metricloom.operators.arms import SIDES
 from metricloom.operators.joins import collect_at_most
+from metricloom.operators.reshape import stack
 from metricloom.session import materialize, ship_with_tasks, shuffle_width
 from metricloom.sources.tables import literal_table
 
@@ -27,6 +28,9 @@ ship_with_tasks(__name__)
 LEAST_BLOCK_CELLS = 8_192
 MOST_BLOCKS = 500_000
 
+# Groups are searched in turns, each of which holds about this many replicates, probes and outlines of blocks.
+FIGURES_PER_TURN = 200_000
+
 # A quantile is settled once it is known to this fraction of the replicates' standard deviation, in rank.
 _RESOLUTION = 0.04
 _MOST_PROBES_PER_GAP = 256
@@ -182,6 +186,28 @@ def _per_stream(rows: Sequence[Row]) -> dict[int, list[Row]]:
     return grouped
 
 
+def _medians(blocks: DataFrame, replicates: int) -> DataFrame:
+    """The ``medians`` of all replicates, for each ``stream`` that has blocks."""
+    outline = blocks.select("stream", "block", "low", "high", *SIDES, "control_total", "test_total")
+    outlines = _per_stream(collect_at_most(outline, MOST_BLOCKS, "blocks of values"))
+    searches = {stream: _QuantileSearch(rows, stream, replicates) for stream, rows in outlines.items()}
+    meetings = _meetings(blocks, searches)
+    while probes := {stream: at for stream, search in searches.items() if len(at := search.probes())}:
+        for stream, findings in _probe(meetings, probes).items():
+            searches[stream].narrow(findings)
+    found = ((stream, search.medians()) for stream, search in searches.items())
+    return literal_table(blocks.sparkSession, found, "stream bigint, medians array<double>")
+
+
+def _medians_by_group(blocks: DataFrame, replicates: int, by: Sequence[str]) -> DataFrame:
+    """``_medians`` for any number of groups. Each turn's results are stored before the next turn begins."""
+    groups, count = blocks.agg(F.count_distinct("stream"), F.count("*")).first()
+    turns = (groups * (replicates + _MOST_PROBES_PER_GAP) + count) // FIGURES_PER_TURN + 1
+    shares = (blocks.where(F.pmod("stream", F.lit(turns)) == turn) for turn in range(turns))
+    medians = stack(materialize(_medians(share, replicates)) for share in shares)
+    return medians.join(blocks.select("stream", *by).distinct(), "stream")
+
+
 def paired_median_replicates(
     cells: DataFrame, value: str, replicates: int, seed: int, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -190,16 +216,7 @@ def paired_median_replicates(
     ``cells`` comes from ``line_up``. Groups that lack an arm have no replicates.
     """
     blocks = materialize(_sorted_blocks(cells, value, seed, by))
-    outlines = _per_stream(collect_at_most(blocks.drop("cells", *by), MOST_BLOCKS, "blocks of values"))
-    searches = {stream: _QuantileSearch(rows, stream, replicates) for stream, rows in outlines.items()}
-    meetings = _meetings(blocks, searches)
-    while probes := {stream: at for stream, search in searches.items() if len(at := search.probes())}:
-        for stream, findings in _probe(meetings, probes).items():
-            searches[stream].narrow(findings)
-    found = ((stream, search.medians()) for stream, search in searches.items())
-    medians = literal_table(cells.sparkSession, found, "stream bigint, medians array<double>")
-    if by:
-        medians = medians.join(blocks.select("stream", *by).distinct(), "stream")
+    medians = _medians_by_group(blocks, replicates, by) if by else _medians(blocks, replicates)
     return medians.select(*by, F.posexplode("medians").alias("replicate", "diff")).withColumn(
         "replicate", F.col("replicate") + 1
     )

@@ -106,6 +106,19 @@ def test_medians_of_paired_draws_are_distributed_as_if_drawn(spark, monkeypatch)
         assert largest_gap(medians.get_group(name), direct_bootstrap(*arms, np.median)) < 0.04, name
 
 
+def test_groups_that_are_searched_in_turns_get_the_same_medians(spark, monkeypatch):
+    table = two_arms(spark, {f"case {at}": (np.arange(9 + at) / 4, np.arange(12) % (at + 2)) for at in range(8)})
+
+    def medians():
+        return bootstrap_difference(table, CONTROL_AND_TEST, "x", ["case"], statistic="median", replicates=44)[1]
+
+    at_once = records(medians())
+    monkeypatch.setattr(paired_median, "FIGURES_PER_TURN", 1_000)
+    monkeypatch.setattr(paired_median, "MOST_BLOCKS", 7)
+    assert len(at_once) == 8 * 44
+    assert_same_rows(medians(), at_once, 1e-12)
+
+
 @pytest.mark.parametrize("statistic", ["mean", "median"])
 def test_a_seed_fixes_the_replicates_in_any_row_order(spark, statistic):
     table = two_arms(spark, {"": (np.arange(60) % 17 / 4, np.arange(45) / 8)})
