@@ -65,14 +65,19 @@ class PartitionedTable:
 
     def replace_days(self, days: Iterable[date], df: DataFrame, *, compact: bool = True) -> None:
         """``replace``, which also empties those of the given days that ``df`` has no rows for."""
-        if stored_before := [day for day in days if self._folders([day])]:
+        if self._folders(days := list(days)):
             df = materialize(df)
-            filled = {row[0] for row in df.select(self.partition).distinct().collect()}
-            no_rows = literal_table(self.spark, [], self.schema).drop(self.partition)
-            for day in set(stored_before) - filled:
-                store_table(no_rows, self.path, f"{self.partition}={day}")
+            self.empty_unfilled(days, df)
         self.replace(df, compact=compact)
 
+    def empty_unfilled(self, days: Iterable[date], stored: DataFrame) -> None:
+        """Empty those of the given days that the stored table of their new rows has nothing for."""
+        if written := {day for day in days if self._folders([day])}:
+            filled = {row[0] for row in stored.select(self.partition).distinct().collect()}
+            for day in written - filled:
+                no_rows = literal_table(self.spark, [], self.schema).drop(self.partition)
+                store_table(no_rows, self.path, f"{self.partition}={day}")
+
     def add_missing(self, df: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key their partition does not hold yet."""
         missing = df.join(self.read(), [self.partition, *key], "left_anti")

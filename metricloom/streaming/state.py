@@ -89,6 +89,7 @@ class WeeklyTable(PartitionedTable):
         """Replace some weeks' rows by what ``change`` makes of them, once per batch, and return the new rows."""
         name = f"pending_{self.path.rpartition('/')[2]}"
         rows = once_per_batch(self.spark, state, name, batch, change(self.read_days(weeks)))
+        self.empty_unfilled(weeks, rows)
         # Rebalancing gives a small week one file and splits a huge one.
-        self.replace_days(weeks, rows.hint("rebalance", "week"), compact=False)
+        self.replace(rows.hint("rebalance", "week"), compact=False)
         return rows
