@@ -156,3 +156,9 @@ def test_just_the_purchase_models_with_a_finite_optimum_have_figures(spark, cell
             figures = {"coefficient": coefficient, "std_error": error, "aic": aic}
             assert_figures(rows.pop((model, term)), 1e-6, n=len(users), **figures)
     assert not rows
+
+
+def test_the_purchase_models_of_no_users_have_their_common_terms_without_figures(spark):
+    rows = shop.purchase_logit_model(spark, users_in_cells(spark, {})[1]).collect()
+    assert sorted(row.term for row in rows) == ["intercept"] * 3 + ["variant"] * 2
+    assert {row[2:] for row in rows} == {(0, None, None, None, None, None)}
