@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from metricloom.session import shared_folder
 
 _DRAW_BITS = 52
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a folder: documents, labels, pages or embeddings."""
+    """The table ``<name>.parquet`` of a folder: documents, labels, pages, embeddings or conversations."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -21,6 +22,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def releasing_shuffles(df: DataFrame) -> DataFrame:
+    """``df`` for one action, after which Spark frees its shuffle files without waiting for garbage collection."""
+    settings = df.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # A DataFrame keeps the setting under which it was made.
+        return df.select("*")
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def text_of(column: str) -> Column:
     """A text column in which null reads as the empty text."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))

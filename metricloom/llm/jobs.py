@@ -1,12 +1,16 @@
 """Each corpus operator applied with its production settings to a whole table, as a report with one row per item.
 
-Every job takes a session and ``data``, the folder that holds the tables documents, labels, pages and embeddings.
+Every job takes a session and ``data``, the folder that holds the tables documents, labels, pages, embeddings and
+conversations.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricloom.llm.conversation_repair import repair_conversations
+from metricloom.llm.digests import joined_sha256
 from metricloom.llm.frames import read_corpus_table
+from metricloom.llm.language_model import score_texts, train_language_model
 from metricloom.llm.license_templates import MENTIONS, NOTICES
 from metricloom.llm.licenses import scan_licenses
 from metricloom.llm.main_text import extract_main_text
@@ -14,6 +18,7 @@ from metricloom.llm.mixing import Mixture, mix_decisions
 from metricloom.llm.multi_index import build_multi_index
 from metricloom.llm.neighbours import nearest_neighbours
 from metricloom.llm.packing import pack_documents
+from metricloom.llm.prefix_trie import PrefixTrie, prefix_trie
 from metricloom.llm.quality_filter import judge_quality, train_ngram_model
 from metricloom.llm.rule_ensemble import score_quality, train_rule_ensemble
 from metricloom.llm.secret_scan import ENTROPY, SHAPES, scan_secrets
@@ -21,6 +26,7 @@ from metricloom.llm.simhash import near_duplicate_groups
 from metricloom.llm.text_statistics import COUNTS
 from metricloom.llm.toxicity import SubwordModel, score_toxicity, train_toxicity_model
 from metricloom.llm.training import fold
+from metricloom.llm.vocabulary import token_blocks
 
 MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 QUERY_SPACING = 100
@@ -142,3 +148,46 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     """Each document's probability of being toxic, with the fifth marked that is ``held_out`` from training."""
     scored = score_toxicity(_documents(spark, data), toxicity_model(spark, data))
     return _predictions(scored, "toxicity", _held_out_from_toxicity())
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """Every node with ``ends_sha256``, a digest of the comma-joined, ascending ids of those that end there."""
+    node = ["conv_id", "depth"]
+    digests = joined_sha256(trie.endings, node, F.col("conv_ids")[0], F.array_join("conv_ids", ","), ",")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(digests, node, "left").select(*trie.nodes.columns, digest)
+
+
+def conversation_prefixes(spark: SparkSession, data: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with how many share it and how much text that saves."""
+    return trie_report(prefix_trie(read_corpus_table(spark, data, "conversations")))
+
+
+def repair_report(repaired: DataFrame) -> DataFrame:
+    """The rows of ``repair_conversations`` with a digest of their 'role:text' lines in place of the messages."""
+    lines = F.transform("messages", lambda message: F.concat_ws(":", message["role"], message["text"]))
+    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("messages")
+
+
+def conversation_repairs(spark: SparkSession, data: str) -> DataFrame:
+    """The faults of every conversation, and the cheapest edits after which its roles alternate."""
+    return repair_report(repair_conversations(read_corpus_table(spark, data, "conversations")))
+
+
+def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of all documents but the ``held_out`` seventh.
+
+    ``base_score`` is that under the add-one model of single tokens, of which training saw ``train_tokens``.
+    """
+    docs, held_out = _documents(spark, data), fold(7).eqNullSafe(2)
+    training, others = token_blocks(docs.where(~held_out)), token_blocks(docs.where(held_out))
+    model = train_language_model(training)
+    return score_texts(training.union(others), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
