@@ -1,98 +1,233 @@
 """Bootstrap any statistic of the differences between paired draws from two arms.
 
-Means and medians have shortcuts (see ``bootstrap``). Any other statistic needs the draws themselves. They are a lazy
-table that is spread over all tasks and made anew from the seed whenever it is read, so it is never stored.
+Means and medians have shortcuts (see ``bootstrap``). Any other statistic needs the draws themselves, but they never
+leave the task that makes them. Each arm's distinct values are cut into blocks, and a tile is one block of either arm.
+Seeded binomial splits tell every tile how many of a replicate's pairs fall on it; the tile draws them and reduces them
+to partial results (see ``mergeable``), and only those are shuffled.
 """
 
 import math
-from collections.abc import Callable, Mapping
-from fractions import Fraction
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from metricloom.functions.numeric import finite
 from metricloom.operators.arms import SIDES, Arms
-from metricloom.operators.joins import broadcast_if_small
-from metricloom.operators.ordering import running_totals
-from metricloom.operators.resampling import Resampled, line_up_values, observed_figures
-from metricloom.operators.reshape import expand_range, stack
-from metricloom.session import materialize, shuffle_width
+from metricloom.operators.mergeable import Mergeable, RankMean
+from metricloom.operators.resampling import Resampled, draws_before, line_up_values, observed_figures
+from metricloom.operators.reshape import stack, variants, with_every_level
+from metricloom.session import materialize, ship_with_tasks, shuffle_width
 from metricloom.sources.tables import literal_table
 
-# An aggregate over the column ``diff``, or a function from the draws (replicate, diff) and their number per replicate
-# to a table (replicate, value).
-Statistic = Column | Callable[[DataFrame, int], DataFrame]
+ship_with_tasks(__name__)
 
-DRAWS_PER_TASK = 20_000_000
+# The last two kinds are an aggregate over the column ``diff``, and a function from the draws (replicate, diff) and
+# their number per replicate to a table (replicate, value).
+Statistic = Mergeable | RankMean | Column | Callable[[DataFrame, int], DataFrame]
 
-_SKETCH_ERROR = 1e-4
+BLOCK_VALUES = 2**20
+DRAWS_AT_ONCE = 2**22
 
+# The first bands of a RankMean reach so many standard errors, which fewer than one replicate in a million exceeds.
+_REACH = 7.5
+_VALUES = "statistic string, replicate int, value double"
+_PARTIALS = "replicate int, control_start long, test_start long, partials binary"
 
-def _mean_over_ranks(draws: DataFrame, size: int, start: float, stop: float) -> DataFrame:
-    """Each replicate's mean over a stretch of its sorted draws, in which draw i (from 0) fills the ranks i to i + 1.
 
-    All replicates come from one distribution, so the first shows near which values the stretch ends. Only the draws
-    in those bands are told apart; the others are lumped. Should an end fall into a lump, the bands are widened.
-    """
-    reach, diff = 3 / math.sqrt(size) + 2 * _SKETCH_ERROR, F.col("diff")
-    while True:
-        shares = [end / size + side * reach for end in (start, stop) for side in (-1, 1)]
-        inner = [share for share in shares if 0 < share < 1]
-        found = dict(zip(inner, draws.where("replicate = 1").approxQuantile("diff", inner, _SKETCH_ERROR)))
-        low, high, late_low, late_high = (found.get(share, math.copysign(math.inf, share - 0.5)) for share in shares)
-        told_apart = F.when(diff.between(low, high) | diff.between(late_low, late_high), diff)
-        lumps = draws.groupBy("replicate", diff > high, diff > late_high, told_apart).agg(
-            F.min(diff).alias("least"), F.max(diff).alias("most"), F.avg(diff).alias("mean"), F.count("*").alias("n")
-        )
-        inside = F.least(F.expr("n_before + n"), F.lit(stop)) - F.greatest("n_before", F.lit(start))
-        lumps = lumps.select("replicate", "least", "most", "mean", "n")
-        means = materialize(
-            running_totals(lumps, ["least"], ["n"], ["replicate"])
-            .where(inside > 0)
-            .groupBy("replicate")
-            .agg(
-                (F.sum(inside * F.expr("IF(least = most, least, mean)")) / F.sum(inside)).alias("value"),
-                F.bool_or((inside < F.col("n")) & F.expr("least < most")).alias("cuts_a_lump"),
-            )
-        )
-        if means.where("cuts_a_lump").isEmpty():
-            return means.select("replicate", "value")
-        reach *= 2
-
-
-def quantile(probability: float) -> Statistic:
-    """The exact, linearly interpolated quantile."""
-    if not 0 <= probability <= 1:
-        raise ValueError("A probability must lie from 0 to 1.")
-    return lambda draws, size: _mean_over_ranks(draws, size, (size - 1) * probability, (size - 1) * probability + 1)
-
-
-def trimmed_mean(share: float) -> Statistic:
-    """The mean without a ``share`` of the draws, rounded down, at each extreme."""
-    if not 0 <= share < 0.5:
-        raise ValueError("The share to trim must be at least 0 and below a half.")
-
-    def statistic(draws: DataFrame, size: int) -> DataFrame:
-        trimmed = math.floor(Fraction(share).limit_denominator(1_000_000) * size)
-        return _mean_over_ranks(draws, size, trimmed, size - trimmed)
-
-    return statistic
-
-
-def paired_draws(cells: DataFrame, sizes: Mapping[str, int], replicates: int, seed: int) -> DataFrame:
-    """Rows (replicate, diff): test minus control, as many per replicate as the larger of the arms' ``sizes``."""
-    spark, size = cells.sparkSession, max(sizes.values())
-    tasks = max(shuffle_width(spark), replicates * size // DRAWS_PER_TASK)
-    draws = spark.range(replicates * size, numPartitions=tasks).select(
-        F.expr(f"int(id DIV {size} + 1)").alias("replicate"),
-        *(F.pmod(F.xxhash64(F.lit(seed), F.lit(side), "id"), F.lit(sizes[side])).alias(f"at_{side}") for side in SIDES),
+class _Block:
+    """Some of an arm's distinct values. They stand for the ``members`` from ``start`` on, of its ``total``."""
+
+    def __init__(self, row: pa.Table):
+        self.start, self.members, self.total = (row[name][0].as_py() for name in ("start", "members", "total"))
+        values, counts = (row[name][0].values.to_numpy() for name in ("values", "counts"))
+        is_short = self.members <= DRAWS_AT_ONCE
+        self._values, self._ends = (values.repeat(counts), None) if is_short else (values, counts.cumsum())
+
+    def share_of(self, draws: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+        """How many of each replicate's draws from the whole arm fall on this block."""
+        ends = self.start, self.start + self.members
+        first, last = (draws_before(end, self.total, draws, True, seed) for end in ends)
+        return last - first
+
+    def draw(self, rng: np.random.Generator, count: int) -> np.ndarray:
+        picked = rng.integers(self.members, size=count)
+        return self._values.take(picked if self._ends is None else self._ends.searchsorted(picked, "right"))
+
+
+class _Tile:
+    """A control and a test block, and which of the tile's ``copies`` this is. Copies take turns at the replicates."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("side")
+        self.control, self.test = _Block(rows[:1]), _Block(rows[1:])
+        self.copy, self.copies = rows["copy"][0].as_py(), rows["copies"][0].as_py()
+
+    def _differences(self, count: int, seed: Sequence[int]) -> Iterator[np.ndarray]:
+        rng = np.random.default_rng(seed)
+        for left in range(count, 0, -DRAWS_AT_ONCE):
+            yield self.test.draw(rng, min(left, DRAWS_AT_ONCE)) - self.control.draw(rng, min(left, DRAWS_AT_ONCE))
+
+    def replicates(self, replicates: int, seed: int) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+        """Each replicate that has pairs here, with their differences in arrays of bounded size."""
+        seed, row, column = seed % 2**64, self.control.start, self.test.start
+        pairs = np.full(replicates, max(self.control.total, self.test.total))
+        counts = self.test.share_of(self.control.share_of(pairs, [0, seed]), [1, seed, row]).tolist()
+        for at in range(self.copy, replicates, self.copies):
+            if counts[at]:
+                yield at + 1, self._differences(counts[at], [2, seed, row, column, at])
+
+
+def _blocks(cells: DataFrame, block_values: int) -> DataFrame:
+    def gather(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("start").combine_chunks()
+        lists = {name: pa.ListArray.from_arrays([0, len(rows)], rows[name].chunk(0)) for name in ("values", "counts")}
+        firsts = {name: rows[name][:1] for name in ("side", "start", "total")}
+        return pa.table(firsts | {"members": [rows["counts"].to_numpy().sum()]} | lists)
+
+    arms = {side: {"counts": side, "start": f"{side}_before", "total": f"{side}_total"} for side in SIDES}
+    block = F.expr(f"cell_before DIV {block_values}").alias("block")
+    rows = variants(cells, "side", arms).select("side", block, "start", "total", "counts", F.expr("_value AS values"))
+    schema = "side string, start long, total long, members long, values array<double>, counts array<long>"
+    return materialize(rows.where("counts > 0").groupBy("side", "block").applyInArrow(gather, schema))
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """Where each tile starts in both arms, and the ``share`` of all pairs that it can expect."""
+    control, test = (
+        blocks.where(F.col("side") == side).selectExpr(f"start AS {side}_start", f"members / total AS {side}")
+        for side in SIDES
     )
-    for side in SIDES:
-        members = expand_range(cells, f"{side}_before", F.expr(f"{side}_before + {side} - 1"), f"at_{side}")
-        values = materialize(members.select(f"at_{side}", F.col("_value").alias(side)))
-        draws = draws.join(broadcast_if_small(values), f"at_{side}")
-    return draws.selectExpr("replicate", "test - control AS diff")
+    pairs = with_every_level(control, materialize(test))
+    return materialize(pairs.selectExpr("control_start", "test_start", "control * test AS share"))
+
+
+def _batch(rows: Iterable[Sequence], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+@dataclass(frozen=True)
+class DrawGrid:
+    """The paired draws of all replicates. They are made anew from the seed whenever they are needed."""
+
+    blocks: DataFrame
+    tiles: DataFrame
+    size: int
+    replicates: int
+    seed: int
+
+    def _per_tile(self, work: Callable[[_Tile], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+        """A tile gets tasks in proportion to its pairs, so a value that most rows share makes no task long."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(_Tile(pa.Table.from_batches(batches)))
+
+        width, name = shuffle_width(self.tiles.sparkSession), ("control_start", "test_start", "copy")
+        copied = self.tiles.withColumn("copies", F.least(F.ceil(F.col("share") * width), F.lit(self.replicates)))
+        copied = copied.withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+        own_start = F.expr("IF(side = 'control', control_start, test_start)")
+        wanted = copied.withColumn("side", F.explode(F.lit(list(SIDES)))).withColumn("start", own_start)
+        task = (F.pmod(F.hash(*name[:2]), F.lit(width)) + F.col("copy")).cast("int")
+        dealt = wanted.join(self.blocks, ["side", "start"]).withColumn("task", task).repartitionById(width, "task")
+        return dealt.groupBy("task", *name).applyInArrow(run, schema)
+
+    def rows(self) -> DataFrame:
+        """Rows (replicate, diff). An aggregate over them is reduced in the tasks that draw them."""
+        replicates, seed = self.replicates, self.seed
+
+        def unroll(tile: _Tile) -> Iterator[pa.RecordBatch]:
+            for replicate, parts in tile.replicates(replicates, seed):
+                for diffs in parts:
+                    yield pa.record_batch({"replicate": np.full(len(diffs), replicate, np.int32), "diff": diffs})
+
+        return self._per_tile(unroll, "replicate int, diff double")
+
+    def reduced(self, statistics: Mapping[str, Mergeable]) -> DataFrame:
+        """The ``value`` of every ``statistic`` in every ``replicate``, from a single pass over the draws."""
+        replicates, seed, is_one_tile = self.replicates, self.seed, self.tiles.count() == 1
+        if not (is_one_tile and self.size <= DRAWS_AT_ONCE or all(x.merge for x in statistics.values())):
+            raise ValueError("The arms are too large for one task. Say how a statistic's partial results are merged.")
+        values, partials = (to_arrow_schema(StructType.fromDDL(schema)) for schema in (_VALUES, _PARTIALS))
+
+        def merged(first: Sequence, second: Sequence) -> list:
+            return [statistic.merge(*pair) for statistic, *pair in zip(statistics.values(), first, second)]
+
+        def own_results(tile: _Tile) -> Iterator[tuple[int, list]]:
+            for replicate, parts in tile.replicates(replicates, seed):
+                yield replicate, reduce(merged, ([x.partial(diffs) for x in statistics.values()] for diffs in parts))
+
+        def finished(replicate: int, results: Sequence) -> list[tuple]:
+            return [(name, replicate, statistics[name].finish(result)) for name, result in zip(statistics, results)]
+
+        def finish_in_tile(tile: _Tile) -> Iterator[pa.RecordBatch]:
+            yield _batch((row for own in own_results(tile) for row in finished(*own)), values)
+
+        def hand_on(tile: _Tile) -> Iterator[pa.RecordBatch]:
+            for replicate, results in own_results(tile):
+                yield _batch([(replicate, tile.control.start, tile.test.start, cloudpickle.dumps(results))], partials)
+
+        def gathered(rows: pa.Table) -> list:
+            ordered = rows.sort_by([("control_start", "ascending"), ("test_start", "ascending")])
+            return reduce(merged, (cloudpickle.loads(cell.as_py()) for cell in ordered["partials"]))
+
+        def merge_row(key: tuple, rows: pa.Table) -> pa.Table:
+            return pa.table(_batch([(*(x.as_py() for x in key), 0, cloudpickle.dumps(gathered(rows)))], partials))
+
+        def finish(key: tuple, rows: pa.Table) -> pa.Table:
+            return pa.table(_batch(finished(key[0].as_py(), gathered(rows)), values))
+
+        if is_one_tile:
+            return self._per_tile(finish_in_tile, _VALUES)
+        by_row = self._per_tile(hand_on, _PARTIALS).groupBy("replicate", "control_start")
+        return by_row.applyInArrow(merge_row, _PARTIALS).groupBy("replicate").applyInArrow(finish, _VALUES)
+
+    def _banded(self, statistics: Mapping[str, RankMean], reach: float) -> dict[str, Mergeable]:
+        """All replicates come from one distribution, so a sketch of one shows near which values the ranks lie."""
+        shares = {name: statistic.band_shares(self.size, reach) for name, statistic in statistics.items()}
+        inner = sorted({share for own in shares.values() for share in own if 0 < share < 1})
+        pilot, error = replace(self, replicates=1).rows(), 0.05 / math.sqrt(self.size)
+        found = dict(zip(inner, pilot.approxQuantile("diff", inner, error))) if inner else {}
+        return {
+            name: statistics[name].within([found.get(x, math.copysign(math.inf, x - 0.5)) for x in own], self.size)
+            for name, own in shares.items()
+        }
+
+    def evaluated(self, statistics: Mapping[str, Mergeable | RankMean], reach: float = _REACH) -> DataFrame:
+        """``reduced``, for means over ranks too. Should a replicate's ranks miss their bands, these are widened."""
+        ranked = {name: statistic for name, statistic in statistics.items() if isinstance(statistic, RankMean)}
+        values = materialize(self.reduced({**statistics, **self._banded(ranked, reach)}))
+        is_settled = values.where(F.col("statistic").isin(*ranked) & F.isnull("value")).isEmpty()
+        return values if is_settled else self.evaluated(statistics, 4 * reach)
+
+
+def draw_grid(cells: DataFrame, replicates: int, seed: int, block_values: int = BLOCK_VALUES) -> DrawGrid | None:
+    """The draws from the ``cells`` of ``line_up_values``, or None if an arm is empty."""
+    sizes = cells.select(*(f"{side}_total" for side in SIDES)).first()
+    if not (sizes and all(sizes)):
+        return None
+    blocks = _blocks(cells, block_values)
+    return DrawGrid(blocks, _tiles(blocks), max(sizes), replicates, seed)
+
+
+def _value_tables(grid: DrawGrid, statistics: Mapping[str, Statistic]) -> Iterator[DataFrame]:
+    in_tasks = {name: entry for name, entry in statistics.items() if isinstance(entry, Mergeable | RankMean)}
+    aggregates = {name: entry for name, entry in statistics.items() if isinstance(entry, Column)}
+    if in_tasks:
+        yield grid.evaluated(in_tasks)
+    if aggregates:
+        named = F.create_map(*(x for name, entry in aggregates.items() for x in (F.lit(name), entry.cast("double"))))
+        by_replicate = grid.rows().groupBy("replicate").agg(named.alias("values"))
+        yield by_replicate.select("replicate", F.explode("values").alias("statistic", "value"))
+    for name in statistics.keys() - in_tasks.keys() - aggregates.keys():
+        values = statistics[name](grid.rows(), grid.size)
+        yield values.select(F.lit(name).alias("statistic"), "replicate", F.col("value").cast("double"))
 
 
 def bootstrap_statistics(
@@ -103,25 +238,17 @@ def bootstrap_statistics(
     *,
     replicates: int = 1_000,
     seed: int = 0,
+    block_values: int = BLOCK_VALUES,
 ) -> Resampled:
     """The ``value`` of every ``statistic`` in every ``replicate``, all on the same draws; none if an arm is empty.
 
-    Both arms are drawn with replacement to the larger one's size. The result follows from the seed and the values
-    alone. The work is rows times replicates.
+    Both arms are drawn with replacement to the larger one's size. The result follows from the seed, the values and
+    ``block_values`` alone. The work is rows times replicates. Each block is shuffled once for every block of the other
+    arm, so raise ``block_values`` as far as memory allows for arms of many millions of distinct values.
     """
     if replicates < 1 or not statistics:
         raise ValueError("At least one replicate and one statistic are needed.")
-    cells = line_up_values(df, arms, value)
-    observed = observed_figures(cells)
-    sizes = dict(zip(SIDES, observed.select("n_control", "n_test").first()))
-    tables = [literal_table(df.sparkSession, [], "statistic string, replicate int, value double")]
-    if all(sizes.values()):
-        draws = paired_draws(cells, sizes, replicates, seed)
-        for name, statistic in statistics.items():
-            if isinstance(statistic, Column):
-                values = draws.groupBy("replicate").agg(statistic.alias("value"))
-            else:
-                values = statistic(draws, max(sizes.values()))
-            number = finite(F.col("value").cast("double")).alias("value")
-            tables.append(values.select(F.lit(name).alias("statistic"), "replicate", number))
-    return Resampled(observed, stack(tables))
+    cells = materialize(line_up_values(df, arms, value))
+    grid = draw_grid(cells, replicates, seed, block_values)
+    values = stack([literal_table(df.sparkSession, [], _VALUES), *(_value_tables(grid, statistics) if grid else ())])
+    return Resampled(observed_figures(cells), values.withColumn("value", finite("value")))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +11,10 @@ from metricloom.operators.arms import ALPHA, SIDES, Arms
 from metricloom.operators.bootstrap import SUMMARY_COLUMNS, bootstrap_difference, bootstrap_means, summarize_replicates
 from metricloom.operators.distributions import with_mean_interval
 from metricloom.operators.joins import attach
+from metricloom.operators.mergeable import of_means, quantile, trimmed_mean
 from metricloom.operators.normality import qq_table, shapiro_wilk
 from metricloom.operators.ordering import approximate_quantiles
-from metricloom.operators.paired_draws import Statistic, bootstrap_statistics, quantile, trimmed_mean
+from metricloom.operators.paired_draws import Statistic, bootstrap_statistics
 from metricloom.operators.profiling import describe_numeric
 from metricloom.operators.reshape import scopes, variants, with_all_keys
 from metricloom.operators.sampling import MODES, sample_rows
@@ -141,12 +143,12 @@ def bootstrap_custom_statistic(
 ) -> DataFrame:
     """Compare two arms by bootstrapping any statistics of the differences between paired draws.
 
-    ``statistics`` maps names to an aggregate over the column ``diff``, as a column or as SQL, or to a function of the
-    draws (see ``paired_draws``). The default is the 0.9 quantile, the mean trimmed by a tenth at each end, and the
-    balance of signs. Stores every replicate's values as ``custom_statistic_replicates``.
+    ``statistics`` maps names to NumPy functions with a way to merge them (see ``mergeable``), or to an aggregate over
+    the column ``diff``, as a column or as SQL. The default is the 0.9 quantile, the mean trimmed by a tenth at each
+    end, and the balance of signs. Stores every replicate's values as ``custom_statistic_replicates``.
     """
     if statistics is None:
-        statistics = {"q90": quantile(0.9), "trimmed_mean": trimmed_mean(0.1), "mean_sign": F.avg(F.signum("diff"))}
+        statistics = {"q90": quantile(0.9), "trimmed_mean": trimmed_mean(0.1), "mean_sign": of_means(float, np.sign)}
     chosen = {name: F.expr(entry) if isinstance(entry, str) else entry for name, entry in statistics.items()}
     rows = read_observations(spark, data, "outliers")
     observed, values = bootstrap_statistics(rows, TREATMENT, _VALUE, chosen, replicates=replicates, seed=seed)

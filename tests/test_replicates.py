@@ -1,18 +1,19 @@
 """Bootstraps of a caller's own statistic, and the table of A/A replicates."""
 
 import math
+import re
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from metricloom.operators import paired_draws, resampling
+from metricloom.operators import mergeable, paired_draws, resampling
 from metricloom.operators.aa import Audit, subsample_tests
 from metricloom.plans import diagnostics, shop
 from metricloom.plans.inputs import CONTROL_AND_TEST
-from metricloom.sources.tables import literal_table
 from tests import textbook
-from tests.support import assert_figures, assert_same_rows, frame_of, keyed, records, results, source, two_arms
+from tests.support import assert_figures, assert_same_rows, frame_of, keyed, plan_of, records, results, source, two_arms
 
 
 def test_the_default_statistics_have_the_distribution_of_direct_resampling(spark, tmp_path):
@@ -35,16 +36,62 @@ def test_the_default_statistics_have_the_distribution_of_direct_resampling(spark
     assert not direct and len(pd.read_parquet(tmp_path / "custom_statistic_replicates")) == 3_000
 
 
-def test_order_statistics_are_exact_even_if_the_first_replicate_misleads(spark):
-    diffs = np.random.default_rng(1).normal([[0], [0], [3]], size=(3, 2_001)).round(2)
-    rows = ((replicate, diff) for replicate, own in enumerate(diffs, 1) for diff in own)
-    draws = literal_table(spark, rows, "replicate int, diff double")
-    quantiles, means = (
-        frame_of(statistic(draws, 2_001), "replicate")["value"]
-        for statistic in (paired_draws.quantile(0.8003), paired_draws.trimmed_mean(0.3))
-    )
-    np.testing.assert_allclose(quantiles, np.quantile(diffs, 0.8003, axis=1))
-    np.testing.assert_allclose(means, np.sort(diffs)[:, 600:-600].mean(axis=1))
+def grid_of(spark, control, test, replicates: int, block_values: int) -> paired_draws.DrawGrid:
+    cells = resampling.line_up_values(two_arms(spark, {"only": (control, test)}), CONTROL_AND_TEST, "x")
+    return paired_draws.draw_grid(cells, replicates, 5, block_values)
+
+
+def drawn(grid: paired_draws.DrawGrid) -> np.ndarray:
+    return frame_of(grid.rows(), "replicate", "diff")["diff"].to_numpy().reshape(grid.replicates, grid.size)
+
+
+@pytest.mark.parametrize("block_values", [150, 10**6])
+def test_statistics_are_exact_for_their_draws_even_if_the_first_bands_mislead(spark, block_values):
+    control, test = np.random.default_rng(1).normal([[0], [3]], size=(2, 2_001)).round(2)
+    grid = grid_of(spark, control[:700], test, 9, block_values)
+    diffs = drawn(grid)
+    cases = {
+        "quantile": (mergeable.quantile(0.8003), np.quantile(diffs, 0.8003, axis=1)),
+        "least": (mergeable.quantile(0), diffs[:, 0]),
+        "trimmed": (mergeable.trimmed_mean(0.3), diffs[:, 600:-600].mean(axis=1)),
+        "spread": (mergeable.of_means(lambda x, xx: math.sqrt(xx - x * x), np.positive, np.square), diffs.std(axis=1)),
+        "greatest": (mergeable.Mergeable(np.max, max), diffs[:, -1]),
+        "distinct": (mergeable.Mergeable(set, set.union, len), [len(set(own)) for own in diffs]),
+    }
+    values = frame_of(grid.evaluated({name: case[0] for name, case in cases.items()}, reach=0.5), "replicate")
+    for name, (_, expected) in cases.items():
+        np.testing.assert_allclose(values.loc[values["statistic"] == name, "value"], expected)
+
+
+def test_tiles_share_the_pairs_out_as_independent_draws_would(spark):
+    control, test = [0] * 5 + [1, 2, 2], [10, 20, 20, 20, 30] * 4
+    diffs = drawn(grid_of(spark, control, test, 3_000, block_values=1))
+    for difference, share in pd.Series(np.subtract.outer(test, control).ravel()).value_counts(normalize=True).items():
+        counts = (diffs == difference).sum(axis=1)
+        assert [counts.mean(), counts.var()] == pytest.approx([20 * share, 20 * share * (1 - share)], rel=0.12)
+
+
+def test_a_function_of_all_draws_runs_only_where_one_task_holds_them(spark):
+    median = {"median": mergeable.of_all_values(np.median)}
+    grid = grid_of(spark, range(30), range(5, 50), 7, block_values=100)
+    np.testing.assert_allclose(frame_of(grid.reduced(median), "replicate")["value"], np.median(drawn(grid), axis=1))
+    with pytest.raises(ValueError, match="too large"):
+        grid_of(spark, range(30), range(5, 50), 7, block_values=20).reduced(median)
+
+
+def test_no_exchange_carries_the_draws_of_large_arms(spark):
+    rows = spark.range(1_000_000).selectExpr("IF(id % 2 = 0, 'control', 'test') AS arm", "randn(1) + id % 2 AS x")
+    grid = paired_draws.draw_grid(resampling.line_up_values(rows, CONTROL_AND_TEST, "x"), 100, 0, block_values=2**19)
+    signs = mergeable.of_means(float, np.sign)
+    for table in (grid.reduced({"signs": signs}), grid.rows().groupBy("replicate").avg("diff")):
+        shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(table))
+        assert shuffled and not any("diff" in columns for columns in shuffled)
+    values = frame_of(grid.evaluated({"q90": mergeable.quantile(0.9), "signs": signs}), "replicate")
+    found, exact = values.groupby("statistic")["value"], NormalDist(1, math.sqrt(2))
+    balance, q90 = 1 - 2 * exact.cdf(0), exact.inv_cdf(0.9)
+    assert found.mean().tolist() == pytest.approx([q90, balance], abs=0.01)
+    errors = np.array([0.3 / exact.pdf(q90), math.sqrt(1 - balance**2)]) / math.sqrt(500_000)
+    assert found.std().tolist() == pytest.approx(errors, rel=0.2)
 
 
 def test_a_callers_own_statistics_follow_from_the_seed_in_any_row_order(spark):
