@@ -1,6 +1,7 @@
 """Find the faults of chat transcripts, and repair each at the least cost into alternating user and assistant turns."""
 
 from functools import cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -10,17 +11,33 @@ from pyspark.sql.types import DataType
 
 from metricloom.llm.conversations import ChatColumns
 from metricloom.llm.edit_search import FAULTS, SOUND, Costs, cheapest_edits, edited_turns
+from metricloom.llm.frames import checkpoint
+from metricloom.operators.joins import broadcast_if_small
+from metricloom.operators.ordering import running_totals
 from metricloom.session import ship_with_tasks
+from metricloom.sources.tables import literal_table
 
 ship_with_tasks(__name__)
 
 ROLES = {"s": "system", "u": "user", "a": "assistant"}
 SENTENCE_ENDS = (".", "!", "?")
+TURNS_PER_ROW = 10_000
 
+_ORDER = ("turn", "role", "text", "copy")
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _ILLEGAL_SUCCESSION = "(?!su|ua|au).(?=.)"
 
 
+class Repairs(NamedTuple):
+    """One row for each of the ``conversations``. The messages of one too long for a row are null there.
+
+    They are in ``long_turns`` instead, as rows of its key, ``position``, role and text.
+    """
+
+    conversations: DataFrame
+    long_turns: DataFrame
+
+
 def _fault() -> Column:
     """The letter of a turn's first fault. ``copy`` numbers the turns of a conversation with one role and text."""
     last_character = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
@@ -32,16 +49,46 @@ def _fault() -> Column:
     )
 
 
+def _letters() -> dict[str, Column]:
+    initial = F.left("role", F.lit(1))
+    return {"initials": F.when(initial.isin(*ROLES), initial).otherwise("?"), "faults": _fault()}
+
+
+def _gaps(least: Column, greatest: Column, distinct: Column) -> Column:
+    return F.when(distinct > 0, F.try_subtract(greatest, least) - (distinct - 1)).otherwise(0).alias("gaps")
+
+
 def _diagnosed(rows: DataFrame) -> DataFrame:
     """One row per conversation: its ``turns`` in order, and their ``initials`` and ``faults`` as a letter each."""
     copy = F.row_number().over(Window.partitionBy("id", "role", "text").orderBy("turn"))
-    initial = F.left("role", F.lit(1))
-    letters = F.when(initial.isin(*ROLES), initial).otherwise("?").alias("initial"), _fault().alias("fault")
-    turn = F.when(F.isnotnull("role"), F.struct("turn", "role", "text", "copy", *letters))
+    turn = F.when(F.isnotnull("role"), F.struct(*_ORDER, *_letters()))
     # One shuffle by conversation serves both the window and the grouping.
-    numbered = rows.repartition("id").withColumn("copy", copy)
-    gathered = numbered.groupBy("id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return gathered.withColumns({f"{name}s": F.array_join(f"turns.{name}", "") for name in ("initial", "fault")})
+    lettered = rows.repartition("id").withColumn("copy", copy).withColumns(_letters())
+    numbers = F.array_distinct(F.array_compact("turns.turn"))
+    return (
+        lettered.groupBy("id")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .select("*", _gaps(F.array_min(numbers), F.array_max(numbers), F.size(numbers)))
+        .withColumns({name: F.array_join(f"turns.{name}", "") for name in _letters()})
+    )
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Every turn with its letters and its ``place`` in its conversation, by sorts that spread one over many tasks."""
+    turns = rows.where("role IS NOT NULL").withColumns({"n": F.lit(1), "tie_break": F.monotonically_increasing_id()})
+    copies = running_totals(turns, ["turn", "tie_break"], ["n"], ["id", "role", "text"])
+    numbered = copies.selectExpr("id", "turn", "role", "text", "n_before + 1 AS copy", "n")
+    in_order = running_totals(numbered, _ORDER, ["n"], ["id"]).withColumnRenamed("n_before", "place")
+    return checkpoint(in_order.withColumns(_letters()))
+
+
+def _diagnosed_by_letters(placed: DataFrame, turns_per_row: int) -> DataFrame:
+    """``_diagnosed`` without the turns. Only two letters of each are gathered, a part at a time."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", *_letters())))
+    figures = F.min("place").alias("place"), *(F.array_join(in_order[name], "").alias(name) for name in _letters())
+    parts = placed.groupBy("id", F.expr(f"place DIV {turns_per_row}")).agg(*figures)
+    gaps = placed.groupBy("id").agg(_gaps(F.min("turn"), F.max("turn"), F.count_distinct("turn")))
+    return parts.groupBy("id").agg(*figures).join(gaps, "id")
 
 
 def _repair(costs: Costs) -> Column:
@@ -60,15 +107,41 @@ def _repair(costs: Costs) -> Column:
     return F.arrow_udf(plan_batch, result)("initials", "faults")
 
 
-def _message(place: Column) -> Column:
-    source = F.get("turns", place["source"])
-    role, text = F.coalesce(place["role"], source["role"]), F.coalesce(source["text"], F.lit(""))
+def _message(new_role: Column, source: Column) -> Column:
+    role, text = F.coalesce(new_role, source["role"]), F.coalesce(source["text"], F.lit(""))
     return F.struct(role.alias("role"), text.alias("text"))
 
 
+def _findings(planned: DataFrame, key: str, messages: Column) -> DataFrame:
+    return planned.select(
+        F.col("id").alias(key),
+        "gaps",
+        *(F.regexp_count("faults", F.lit(letter)).cast("long").alias(name) for name, letter in FAULTS.items()),
+        F.regexp_count("initials", F.lit(_ILLEGAL_SUCCESSION)).cast("long").alias("illegal"),
+        "repair.cost",
+        "repair.audit",
+        messages.alias("messages"),
+    )
+
+
+def _repair_long(rows: DataFrame, key: str, costs: Costs, turns_per_row: int) -> Repairs:
+    placed = _placed(rows)
+    planned = checkpoint(_diagnosed_by_letters(placed, turns_per_row).withColumn("repair", _repair(costs)))
+    layout = planned.select("id", F.posexplode("repair.layout").alias("position", "edit"))
+    # An inserted turn has no source. A negative place finds none either, and is no hot key.
+    sourced = layout.selectExpr("*", "coalesce(edit.source, ~position) AS place").join(placed, ["id", "place"], "left")
+    turns = sourced.withColumn("message", _message(F.col("edit.role"), F.struct("role", "text")))
+    return Repairs(_findings(planned, key, F.lit(None)), turns.select(F.col("id").alias(key), "position", "message.*"))
+
+
 def repair_conversations(
-    turns: DataFrame, roster: DataFrame | None = None, *, columns: ChatColumns = ChatColumns(), costs: Costs = Costs()
-) -> DataFrame:
+    turns: DataFrame,
+    roster: DataFrame | None = None,
+    *,
+    columns: ChatColumns = ChatColumns(),
+    costs: Costs = Costs(),
+    turns_per_row: int = TURNS_PER_ROW,
+) -> Repairs:
     """One row per conversation: its key, what was wrong with it, and its repaired ``messages`` (role and text).
 
     A turn's first fault counts: ``blank`` (only white space), ``duplicate`` (role and text came before) or
@@ -78,18 +151,19 @@ def repair_conversations(
 
     Turns go by number, null first, and then by role and text; a repeated row is a duplicate. A null role or text is
     empty, a turn without a key is left out, and other columns are ignored. A key of ``roster`` without turns gets zeros
-    and no messages, and an empty table gives an empty result. Texts of any length stay whole; like a document, a
-    conversation has to fit in one row.
+    and no messages, and an empty table gives an empty result. Texts of any length stay whole. Those of a conversation
+    with more than ``turns_per_row`` turns are never gathered; the search sees two letters per turn.
     """
-    numbers = F.array_distinct(F.array_compact("turns.turn"))
-    span = F.try_subtract(F.array_max(numbers), F.array_min(numbers))
-    planned = _diagnosed(columns.read(turns, roster)).withColumn("repair", _repair(costs))
-    return planned.select(
-        F.col("id").alias(columns.key),
-        F.when(F.size(numbers) > 0, span - (F.size(numbers) - 1)).otherwise(0).alias("gaps"),
-        *(F.regexp_count("faults", F.lit(letter)).cast("long").alias(name) for name, letter in FAULTS.items()),
-        F.regexp_count("initials", F.lit(_ILLEGAL_SUCCESSION)).cast("long").alias("illegal"),
-        "repair.cost",
-        "repair.audit",
-        F.transform("repair.layout", _message).alias("messages"),
-    )
+    rows = columns.read(turns, roster)
+    long = checkpoint(rows.groupBy("id").agg(F.count("role").alias("n")).where(F.col("n") > turns_per_row).select("id"))
+    messages = F.transform("repair.layout", lambda edit: _message(edit["role"], F.get("turns", edit["source"])))
+
+    def in_rows(short: DataFrame) -> DataFrame:
+        return _findings(_diagnosed(short).withColumn("repair", _repair(costs)), columns.key, messages)
+
+    if long.isEmpty():
+        no_turns = literal_table(turns.sparkSession, [], "id long, position int, role string, text string")
+        return Repairs(in_rows(rows), no_turns.withColumnRenamed("id", columns.key))
+    long = broadcast_if_small(long)
+    apart = _repair_long(rows.join(long, "id", "left_semi"), columns.key, costs, turns_per_row)
+    return Repairs(in_rows(rows.join(long, "id", "left_anti")).union(apart.conversations), apart.long_turns)

@@ -7,9 +7,9 @@ conversations.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.llm.conversation_repair import repair_conversations
+from metricloom.llm.conversation_repair import Repairs, repair_conversations
 from metricloom.llm.digests import joined_sha256
-from metricloom.llm.frames import read_corpus_table
+from metricloom.llm.frames import checkpoint, read_corpus_table
 from metricloom.llm.language_model import score_texts, train_language_model
 from metricloom.llm.license_templates import MENTIONS, NOTICES
 from metricloom.llm.licenses import scan_licenses
@@ -27,6 +27,7 @@ from metricloom.llm.text_statistics import COUNTS
 from metricloom.llm.toxicity import SubwordModel, score_toxicity, train_toxicity_model
 from metricloom.llm.training import fold
 from metricloom.llm.vocabulary import token_blocks
+from metricloom.operators.joins import broadcast_if_small
 
 MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 QUERY_SPACING = 100
@@ -163,10 +164,13 @@ def conversation_prefixes(spark: SparkSession, data: str) -> DataFrame:
     return trie_report(prefix_trie(read_corpus_table(spark, data, "conversations")))
 
 
-def repair_report(repaired: DataFrame) -> DataFrame:
-    """The rows of ``repair_conversations`` with a digest of their 'role:text' lines in place of the messages."""
+def repair_report(repairs: Repairs) -> DataFrame:
+    """Every conversation's findings, with a digest of its repaired 'role:text' lines in place of the messages."""
     lines = F.transform("messages", lambda message: F.concat_ws(":", message["role"], message["text"]))
-    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("messages")
+    long = joined_sha256(repairs.long_turns, ["conv_id"], F.col("position"), F.concat_ws(":", "role", "text"), "\n")
+    digest = F.coalesce("sha256", F.sha2(F.array_join(lines, "\n"), 256))
+    joined = repairs.conversations.join(broadcast_if_small(checkpoint(long)), "conv_id", "left")
+    return joined.withColumn("repaired_sha256", digest).drop("messages", "sha256")
 
 
 def conversation_repairs(spark: SparkSession, data: str) -> DataFrame:

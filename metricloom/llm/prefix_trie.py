@@ -6,6 +6,9 @@ prefix finds both ends by binary search in a sparse table of the LCPs, so nothin
 
 The sorted paths are cut into blocks of bounded size, and each block also sees the last path of the one before. All
 figures of a node are sums over pairs of neighbours, so a node that spans blocks, as the root does, just adds its parts.
+
+A long conversation is cut as well, into segments. Each is a path of its own whose first step, its stem, stands for all
+that came before. What a conversation adds in its later segments is summed first and handed to the earlier ones.
 """
 
 import hashlib
@@ -15,9 +18,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from metricloom.functions.numeric import or_zero
 from metricloom.llm.batches import ranges
 from metricloom.llm.conversations import ChatColumns
 from metricloom.llm.frames import checkpoint
@@ -29,6 +33,7 @@ from metricloom.session import ship_with_tasks, shuffle_width
 ship_with_tasks(__name__)
 
 BLOCK_TURNS = 2**17
+SEGMENT_TURNS = 2**12
 FIGURES = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 
 _STEP = np.dtype([("digest", "V12"), ("size", ">u4")])
@@ -59,10 +64,28 @@ def _step() -> Column:
     return F.concat(digest.substr(1, 2 * _STEP["digest"].itemsize), F.lpad(F.hex(F.length("text")), 8, "0"))
 
 
-def _paths(rows: DataFrame) -> DataFrame:
-    steps = rows.select("id", F.when(F.isnotnull("role"), F.struct("turn", _step().alias("step"))).alias("entry"))
-    in_order = F.sort_array(F.collect_list("entry"))["step"]
-    return steps.groupBy("id").agg(F.unhex(F.array_join(in_order, "")).alias("path"), (F.count("entry") + 1).alias("n"))
+def _stem() -> Column:
+    """A step of size 0 for a conversation's earlier segments. Their digests hold their places, so XOR may join them."""
+    earlier = Window.partitionBy("id").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    digest = F.sha2(F.concat_ws(":", "start", "steps"), 256)
+    halves = (F.bit_xor(F.conv(digest.substr(at, 12), 16, 10).cast("long")).over(earlier) for at in (1, 13))
+    return F.format_string("%012x%012x00000000", *map(or_zero, halves))
+
+
+def _paths(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Each segment's ``path`` of ``n`` steps, after ``start`` turns. The last is never full, but may be empty."""
+    is_turn = F.isnotnull("role")
+    steps = rows.select("id", "turn", F.when(is_turn, _step()).alias("step"), is_turn.cast("int").alias("turns"))
+    numbered = steps.withColumn("tie_break", F.monotonically_increasing_id())
+    own, following = (F.expr(f"({at}) DIV {segment_turns}") for at in ("turns_before", "turns_before + turns"))
+    entry = F.when((F.col("segment") == own) & F.isnotnull("step"), F.struct("turns_before", "step"))
+    return (
+        running_totals(numbered, ["turn", "step", "tie_break"], ["turns"], ["id"])
+        .withColumn("segment", F.explode(F.array_distinct(F.array(own, following))))
+        .groupBy("id", (F.col("segment") * segment_turns).alias("start"))
+        .agg(F.array_join(F.sort_array(F.collect_list(entry))["step"], "").alias("steps"), F.count(entry).alias("n"))
+        .select("id", "start", F.unhex(F.concat(_stem(), "steps")).alias("path"), (F.col("n") + 1).alias("n"))
+    )
 
 
 def _blocks(paths: DataFrame, block_turns: int) -> DataFrame:
@@ -71,8 +94,7 @@ def _blocks(paths: DataFrame, block_turns: int) -> DataFrame:
     placed = running_totals(paths, ["path", "id"], ["n"]).withColumn("room", F.least(even_share, F.lit(block_turns)))
     own, following = F.expr("n_before DIV room"), F.expr("IF(n_before + n < n_total, n_before + n, n_before) DIV room")
     dealt = placed.withColumn("block", F.explode(F.array_distinct(F.array(own, following))))
-    borrowed = (F.col("block") > own).alias("borrowed")
-    return dealt.select("block", F.col("n_before").alias("place"), borrowed, "id", "path")
+    return dealt.select(*paths.columns, "block", F.expr("n_before AS place"), (F.col("block") > own).alias("borrowed"))
 
 
 def _sums(terms: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -85,7 +107,7 @@ class _Block:
     """Sorted paths. ``lcps`` holds what each shares with the one before it, and -1 for the first."""
 
     def __init__(self, table: pa.Table):
-        table = table.sort_by("place")
+        self.table = table = table.sort_by("place")
         self.ids, self.borrows = table["id"].to_numpy(), table["borrowed"][0].as_py()
         self.steps = np.frombuffer(b"".join(table["path"].to_pylist()), _STEP)
         self.lengths = pc.binary_length(table["path"]).to_numpy().astype(np.int64) // _STEP.itemsize
@@ -93,6 +115,11 @@ class _Block:
         self.sizes_before = np.append(0, np.cumsum(self.steps["size"], dtype=np.int64))
         self.lcps = np.append(-1, self._common_prefixes())
         self.lcp_minima, self.id_minima = SparseTable(self.lcps), SparseTable(self.ids)
+        # What each path adds to a subtree that also holds the one before it.
+        self.terms = {
+            "n_leaves": ((self.lcps > 0) & (self.lcps < np.roll(self.lengths, 1))).astype(np.int64),
+            "saved_tokens": self._prefix_sizes(np.arange(len(table)), self.lcps),
+        }
 
     def _common_prefixes(self) -> np.ndarray:
         common = np.minimum(self.lengths[:-1], self.lengths[1:])
@@ -117,7 +144,7 @@ class _Block:
 
         on_first, on_last = first == 0, last == len(self.ids) - 1
         chosen = np.where(on_first, depths, self.lengths[0] + 1 + depths)
-        return pa.array(digests(0) + digests(-1)).take(pa.array(chosen, mask=~(on_first | on_last) | (depths < 0)))
+        return pa.array(digests(0) + digests(-1)).take(pa.array(chosen, mask=~(on_first | on_last) | (depths < 1)))
 
     def _branches(self, first: np.ndarray, last: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """How many paths after ``first`` and up to ``last`` leave their neighbour at just that depth, and go on."""
@@ -125,36 +152,56 @@ class _Block:
         by_depth, offsets = np.sort(self.lcps[forks] * len(self.ids) + forks), depths * len(self.ids)
         return by_depth.searchsorted(offsets + last, "right") - by_depth.searchsorted(offsets + first, "right")
 
-    def parts(self) -> dict[str, np.ndarray | pa.Array]:
+    def parts(self, segment_turns: int) -> pa.Table:
         """This block's part in every node. A path's candidates are the prefixes that the path before it lacks."""
-        every_row, new = np.arange(len(self.ids)), self.lengths - self.lcps
-        rows, depths = np.repeat(every_row, new), ranges(self.lcps + 1, new)
+        known = np.maximum(self.lcps, 0)
+        rows, depths = np.arange(len(known)).repeat(self.lengths - known), ranges(known + 1, self.lengths - known)
         (first, last), parents = self._members(rows, depths), self._members(rows, depths - 1)
         # What a node has by its first member alone was counted by the earlier block if that member is borrowed.
         opens = (first >= self.borrows).astype(np.int64)
-        shared_sizes = _sums(self._prefix_sizes(every_row, self.lcps), first, last)
+
+        def over_subtree(name: str) -> np.ndarray:
+            later = self.table[f"later_{name}"].to_numpy()
+            return _sums(self.terms[name] + later, first, last) + opens * later[first]
+
+        # The end of a full segment is also the stem of the next, which has only that node's children and endings.
+        turns = self.table["start"].to_numpy()[rows] + depths - 1
+        is_own, is_end = (depths > 1) | (turns == 0), (self.lengths[first] == depths) & (depths <= segment_turns)
         # The paths that stop at a node are equal, and come first among its members.
-        copies = np.cumsum(new > 0)
-        stops = np.where(self.lengths[first] == depths, copies.searchsorted(copies[first], "right"), first)
-        own_first = first + 1 - opens
-        endings = np.maximum(stops - own_first, 0)
-        return {
+        copies, own_first = np.cumsum(self.lengths > self.lcps), first + 1 - opens
+        endings = (copies.searchsorted(copies[first], "right") - own_first) * is_end
+        above = (last - first) * self._prefix_sizes(rows, depths - 1)
+        columns = {
+            "block": self.table["block"].take(rows),
             "link": self._links(first, last, depths),
             "parent_link": self._links(*parents, depths - 1),
             "conv_id": self.id_minima.minimum(first, last),
-            "depth": depths,
-            "parent_conv_id": pa.array(self.id_minima.minimum(*parents), mask=depths == 0),
-            "n_convs": opens + last - first,
+            "depth": turns,
+            "parent_conv_id": pa.array(self.id_minima.minimum(*parents), mask=depths == 1),
+            "n_convs": is_own * (opens + last - first),
             "n_children": opens * (self.lengths[first] > depths) + self._branches(first, last, depths),
-            "n_leaves": opens + _sums(self.lcps < np.roll(self.lengths, 1), first, last),
-            "saved_tokens": shared_sizes - (last - first) * self._prefix_sizes(rows, depths - 1),
+            "n_leaves": is_own * (opens + over_subtree("n_leaves")),
+            "saved_tokens": is_own * (over_subtree("saved_tokens") - above),
             "ending": pa.ListArray.from_arrays(np.append(0, np.cumsum(endings)), self.ids[ranges(own_first, endings)]),
         }
+        return pa.table(columns)
+
+
+def _with_later_terms(paths: DataFrame, block_turns: int) -> DataFrame:
+    """Add the leaves and the saved tokens that each conversation has in its ``later_`` segments."""
 
+    def own_terms(table: pa.Table) -> pa.Table:
+        block = _Block(table)
+        return pa.table({"id": block.ids, "start": block.table["start"]} | block.terms)[int(block.borrows) :]
 
-def _block_parts(table: pa.Table) -> pa.Table:
-    parts = pa.table(_Block(table).parts())
-    return parts.add_column(0, "block", pa.repeat(table["block"][0], len(parts)))
+    names, continued = ("n_leaves", "saved_tokens"), paths.where("start > 0")
+    if continued.isEmpty():
+        return paths.withColumns({f"later_{name}": F.lit(0) for name in names})
+    schema = ", ".join(f"{name} long" for name in ("id", "start", *names))
+    terms = _blocks(continued, block_turns).groupBy("block").applyInArrow(own_terms, schema)
+    later = Window.partitionBy("id").orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1)
+    sums = (or_zero(F.sum(name).over(later)).alias(f"later_{name}") for name in names)
+    return paths.join(terms, ["id", "start"], "left").select(*paths.columns, *sums)
 
 
 def prefix_trie(
@@ -163,6 +210,7 @@ def prefix_trie(
     *,
     columns: ChatColumns = ChatColumns(),
     block_turns: int = BLOCK_TURNS,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> PrefixTrie:
     """One node for every distinct sequence of first turns, by role and text, from the root at depth 0.
 
@@ -170,11 +218,12 @@ def prefix_trie(
     again. A null role or text is empty, a turn without a key is left out, and other columns are ignored. The keys of
     ``roster`` are members even without a turn. With no conversation at all there is no node, not even the root.
 
-    Texts of any length are hashed where they are read. A conversation is gathered as 16 bytes per turn, and a task
-    takes about ``block_turns`` turns however many conversations share a prefix. The result does not depend on that.
+    Texts of any length are hashed where they are read. A row holds at most ``segment_turns`` turns however long a
+    conversation is, and a task about ``block_turns`` however many share a prefix. The result depends on neither.
     """
-    blocks = _blocks(_paths(columns.read(turns, roster)), block_turns)
-    parts = checkpoint(blocks.groupBy("block").applyInArrow(_block_parts, _PARTS))
+    paths = checkpoint(_paths(columns.read(turns, roster), segment_turns))
+    blocks = _blocks(_with_later_terms(paths, block_turns), block_turns).groupBy("block")
+    parts = checkpoint(blocks.applyInArrow(lambda table: _Block(table).parts(segment_turns), _PARTS))
     linked = parts.where("link IS NOT NULL")
     least = linked.groupBy("link").agg(F.min("conv_id").alias("least"))
     # Each block gets its own copy of its links, so no join key has more rows than a block.
@@ -184,9 +233,9 @@ def prefix_trie(
         joined = rows.join(directory.withColumnRenamed("link", link), ["block", link], "left")
         return joined.withColumn(member, F.coalesce("least", member)).drop("least")
 
-    identity = ("conv_id", "depth", "parent_conv_id")
-    spanning = resolved(resolved(linked, "link", "conv_id"), "parent_link", "parent_conv_id")
-    inner = resolved(parts.where("link IS NULL"), "parent_link", "parent_conv_id").select(*identity, *FIGURES)
-    nodes = inner.unionByName(spanning.groupBy(*identity).agg(*(F.sum(name).alias(name) for name in FIGURES)))
-    endings = resolved(parts.where("size(ending) > 0"), "link", "conv_id")
-    return PrefixTrie(nodes, endings.selectExpr("conv_id", "depth", "ending AS conv_ids"))
+    named = resolved(resolved(parts, "link", "conv_id"), "parent_link", "parent_conv_id")
+    is_whole = F.isnull("link") & (F.col("depth") % segment_turns > 0)
+    totals = F.max("parent_conv_id").alias("parent_conv_id"), *(F.sum(name).alias(name) for name in FIGURES)
+    joined = named.where(~is_whole).groupBy("conv_id", "depth").agg(*totals)
+    endings = named.where("size(ending) > 0").selectExpr("conv_id", "depth", "ending AS conv_ids")
+    return PrefixTrie(joined.union(named.where(is_whole).select(*joined.columns)), endings)

@@ -51,17 +51,18 @@ def test_worked_example(spark):
         (1, 5, "assistant", " "),
         (1, 6, "user", "Thanks!"),
     ]
-    row = only(repair_conversations(turns_table(spark, rows)))
+    row = only(repair_conversations(turns_table(spark, rows)).conversations)
     assert_figures(row, gaps=1, blank=1, duplicate=1, truncated=1, illegal=2, cost=15, audit="KKDDDR")
     expected = [("system", "Be brief."), ("user", "Why?"), ("assistant", "Thanks!")]
     assert [(message["role"], message["text"]) for message in row["messages"]] == expected
 
 
-def test_random_conversations(spark):
+@pytest.mark.parametrize("turns_per_row", [4, 10_000])
+def test_random_conversations_in_rows_or_spread_out(spark, spread_out, turns_per_row):
     texts = ["", " \n", "cut of", *(f"Line {number}{'.!?'[number % 3]}" for number in range(30))]
     long_one = [(-1, turn, *row[2:]) for turn, row in enumerate(random_turns(2, 20, 9, texts))]
-    rows = random_turns(1, 300, 9, texts) + long_one
-    repaired = repair_conversations(turns_table(spark, rows))
+    rows = random_turns(1, 300, 9, texts) + long_one + [(-2, *row[1:]) for row in ODD_TURNS]
+    repaired = repair_conversations(turns_table(spark, rows), turns_per_row=turns_per_row)
     assert_same_rows(repair_report(repaired), direct_repairs(by_conversation(rows)))
 
 
@@ -73,7 +74,7 @@ def test_odd_rows_ties_and_clashing_columns(spark):
 
 
 def test_no_turns(spark):
-    assert repair_conversations(turns_table(spark, [])).isEmpty()
+    assert all(table.isEmpty() for table in repair_conversations(turns_table(spark, [])))
 
 
 def test_sample_conversations_take_one_shuffle(spark, sample_data):

@@ -38,18 +38,18 @@ def test_worked_example(spark):
     assert endings == {(1, 3): [1], (1, 2): [2], (3, 2): [3], (4, 1): [4]}
 
 
-@pytest.mark.parametrize("block_turns", [1, 23, 10**6])
-def test_blocks_of_any_size_give_the_direct_trie(spark, spread_out, block_turns):
+@pytest.mark.parametrize(("block_turns", "segment_turns"), [(1, 100), (23, 2), (10**6, 1)])
+def test_blocks_and_segments_of_any_size_give_the_direct_trie(spark, spread_out, block_turns, segment_turns):
     rows, roster = random_turns(block_turns, 200, 5, ["", "é?", "Yes."]), [-1, -2, 5_000]
     turnless = spark.createDataFrame(zip(roster), ["conv_id"])
-    trie = prefix_trie(turns_table(spark, rows), turnless, block_turns=block_turns)
+    trie = prefix_trie(turns_table(spark, rows), turnless, block_turns=block_turns, segment_turns=segment_turns)
     assert_same_rows(trie_report(trie), direct_trie(by_conversation(rows, roster)))
 
 
-def test_copies_of_one_conversation_are_split_over_blocks(spark):
+def test_many_copies_and_a_long_conversation_are_split_over_blocks(spark):
     copies = [(key, turn, "user", "Again.") for key in range(10_000, 13_000) for turn in range(2)]
     rows = copies + random_turns(0, 300, 4, ["Again.", "No."]) + [(-1, turn, "user", "Again.") for turn in range(900)]
-    trie = prefix_trie(turns_table(spark, rows), block_turns=300)
+    trie = prefix_trie(turns_table(spark, rows), block_turns=300, segment_turns=64)
     assert trie.endings.agg(F.max(F.size("conv_ids"))).first()[0] <= 100
     assert_same_rows(trie_report(trie), direct_trie(by_conversation(rows)))
 
