@@ -3,8 +3,10 @@
 import re
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_SETTINGS_LOCK = threading.RLock()
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -55,6 +58,20 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@contextmanager
+def settings_for_a_while(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings just long enough to start something that keeps a copy of them."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which to spread work that is small in bytes but heavy to compute."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

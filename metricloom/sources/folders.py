@@ -20,6 +20,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes of each file that matches a glob pattern."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getLen() for status in file_system.globStatus(path) or ()]
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, path = _resolve(spark, location)

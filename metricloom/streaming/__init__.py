@@ -5,6 +5,7 @@ receive new files (or a mapping from those names to folders). A call handles wha
 table; the next call with the same ``output`` resumes. With ``every``, such as '15 minutes', it keeps running.
 
 What a job must remember per user lives in Spark's keyed state, so a batch reads and writes only the keys of its own
-rows. Rows may be late by any time, so there is no watermark. Results are Parquet tables filed by date, of which a
-batch replaces only the parts that it changes, in such a way that a replayed batch changes nothing.
+rows. A watermark evicts the days and quarter-hours that are older than ``lateness``. No row is dropped for that: every
+batch also appends its changes to Parquet logs, which only later rows open. Results are Parquet tables filed by date, of
+which a batch replaces only the parts that it changes, in such a way that a replayed batch changes nothing.
 """

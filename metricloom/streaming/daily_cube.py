@@ -3,47 +3,76 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.operators.activity import ATTRIBUTES, CUBE_SCHEMA, MEASURES, dimension_cube, event_date
+from metricloom.functions.clock import is_one_of_days
+from metricloom.operators.activity import ATTRIBUTES, CUBE_SCHEMA, MEASURES, dimension_cube
 from metricloom.operators.kpis import side_by_side
 from metricloom.operators.reshape import stack
 from metricloom.plans.daily_cube import cube_table
 from metricloom.session import materialize, output_folder
-from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_app_stream, run_stream
+from metricloom.streaming.change_log import ChangeLog
+from metricloom.streaming.runner import FILES_PER_BATCH, LATENESS, Inbox, read_app_stream, run_stream
 from metricloom.streaming.state import KeyedTotals, WeeklyTable, dates_in, first_seen, week_of
 
-_USER_DAYS = KeyedTotals(keys=("event_date", "user_id"), sums=("entries", *MEASURES), seen="profile")
+# A row with a peer is a contact, which passes by the totals on its way to be stored.
+_USER_DAYS = KeyedTotals(keys=("day", "user_id", "peer"), sums=MEASURES, seen="profile")
+_USER_DAY = ["week", "event_date", "user_id"]
 _CELL = ("week", "event_date", "dimension", "dimension_value")
+_AT_BOTH_ENDS = "stack(2, user_id, 1, 0, peer, 0, 1) AS (user_id, users_sent, users_received)"
 
 
-def _entries(events: DataFrame) -> DataFrame:
-    """What each event adds to the day of its user and of its receiver. Peers and profiles count when first seen."""
-    dated = events.select("*", event_date())
-    counted = dated.selectExpr(
-        "event_date",
-        "stack(2, user_id, int(action = 'view'), int(action = 'like'), int(is_message), 0, receiver_id, 0, 0, 0, 1)"
-        " AS (user_id, views, likes, messages_sent, messages_received)",
+def _follow_user_days(events: DataFrame, lateness: str) -> DataFrame:
+    """What each event adds to the day of its user and of its receiver. A peer counts when first seen that day."""
+    dated = events.withColumn("day", F.date_trunc("day", "event_time")).withWatermark("day", lateness)
+    counted = dated.withColumn("profile", F.struct(*ATTRIBUTES)).selectExpr(
+        "day",
+        "stack(2, user_id, profile, int(action = 'view'), int(action = 'like'), int(is_message), 0,"
+        " receiver_id, NULL, 0, 0, 0, 1) AS (user_id, profile, views, likes, messages_sent, messages_received)",
+        "bigint(NULL) AS peer",
     )
-    # A fact is either a user's attributes, with no peer, or a peer, with no attributes.
-    peers = F.explode(F.array_distinct(F.array(F.lit(None), "receiver_id")))
-    facts = dated.withColumn("peer", peers).select(
-        "event_date", "user_id", "peer", *(F.when(F.isnull("peer"), F.col(name)).alias(name) for name in ATTRIBUTES)
-    )
-    new_facts = first_seen(facts).withColumn("profile", F.when(F.isnull("peer"), F.struct(*ATTRIBUTES)))
-    at_both_ends = new_facts.selectExpr(
-        "event_date",
-        "stack(2, user_id, profile, int(peer IS NOT NULL), 0, peer, NULL, 0, 1)"
-        " AS (user_id, profile, users_sent, users_received)",
-    )
-    entries = stack([counted, at_both_ends]).where("user_id IS NOT NULL")
-    return entries.fillna(0, MEASURES).withColumn("entries", F.lit(1))
+    messages = dated.withColumnRenamed("receiver_id", "peer").where("peer IS NOT NULL")
+    peers = first_seen(messages, _USER_DAYS.keys, spread_by="event_time").selectExpr("day", _AT_BOTH_ENDS)
+    entries = stack([counted, peers]).where("user_id IS NOT NULL").fillna(0, MEASURES)
+    return stack([_USER_DAYS.follow(entries), messages.select(*_USER_DAYS.keys)])
+
+
+def _user_days(settled: DataFrame, prefix: str) -> DataFrame:
+    attributes = (F.array_min(F.col(f"{prefix}profile")[name]).alias(name) for name in ATTRIBUTES)
+    return settled.select(*_USER_DAY, *attributes, *(F.col(prefix + name).alias(name) for name in MEASURES))
+
 
+class _History:
+    """All user-days and contacts as change logs, for the rows of days that the state store has evicted."""
 
-def _cube_changes(batch: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, state: str):
+        columns = "gender int, age int, os string, " + ", ".join(f"{name} bigint" for name in MEASURES)
+        merges = dict.fromkeys(ATTRIBUTES, "min") | dict.fromkeys(MEASURES, "sum")
+        self._days = ChangeLog(spark, state, "user_days", f"event_date date, user_id bigint, {columns}", merges)
+        self._contacts = ChangeLog(spark, state, "contacts", "event_date date, user_id bigint, peer bigint", {})
+
+    def take_in(self, settled: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Store a batch, and return its users' days as they were before it and as they are now."""
+        users, contacts = settled.where("peer IS NULL"), settled.where("peer IS NOT NULL").select(*_USER_DAY, "peer")
+        added, before = _user_days(users, ""), _user_days(users.where("NOT is_new"), "earlier_")
+        touched, evicted = dates_in(users, "week"), users.where("is_new IS NULL").select(*_USER_DAY)
+        self._days.prepare(touched, batch)
+        self._contacts.prepare(touched, batch)
+        if weeks := dates_in(evicted, "week"):
+            is_late = is_one_of_days("event_date", dates_in(evicted, "event_date"))
+            known = self._contacts.recall(weeks, is_late, contacts.where(is_late), batch)
+            unknown = contacts.where(is_late).join(known, contacts.columns, "left_anti")
+            peers = unknown.selectExpr("week", "event_date", _AT_BOTH_ENDS)
+            added = materialize(self._days.merged(stack([added, peers])))
+            before = materialize(stack([before, self._days.recall(weeks, is_late, evicted, batch)]))
+        self._days.append(added, batch)
+        self._contacts.append(contacts, batch)
+        return before, self._days.merged(stack([before, added]))
+
+
+def _cube_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Take the touched users out of the cells where they counted, and add them to those where they count now."""
-    attributes = {name: F.array_min(F.col("profile")[name]) for name in ATTRIBUTES}
-    signed = {name: F.col("sign") * F.col(name) for name in MEASURES} | {"users": F.col("sign")}
-    user_days = _USER_DAYS.before_and_after(batch).where("entries > 0").withColumns(attributes | signed)
-    return dimension_cube(user_days, measures=list(signed)).withColumn("week", week_of("event_date"))
+    signed = stack([before.withColumn("users", F.lit(-1)), after.withColumn("users", F.lit(1))])
+    user_days = signed.withColumns({name: F.col("users") * F.col(name) for name in MEASURES})
+    return dimension_cube(user_days, measures=[*MEASURES, "users"]).withColumn("week", week_of("event_date"))
 
 
 def stream_daily_cube(
@@ -52,19 +81,25 @@ def stream_daily_cube(
     *,
     output: str | None = None,
     every: str | None = None,
+    lateness: str = LATENESS,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep ``daily_cube`` current. A batch corrects it by its own users, and replaces only the days that it touches."""
+    """Keep ``daily_cube`` current. A batch corrects it by its own users, and replaces only the days that it touches.
+
+    Days within ``lateness`` of the newest are live state. A row of an older day counts too, from the stored user-days.
+    """
     output = output_folder(spark, output, "daily_cube")
     cube = cube_table(spark, output)
     state = f"{output}/daily_cube_state"
-    cells = WeeklyTable(spark, f"{state}/cells", f"{CUBE_SCHEMA}, users bigint")
+    history, cells = _History(spark, state), WeeklyTable(spark, f"{state}/cells", f"{CUBE_SCHEMA}, users bigint")
 
     def absorb(rows: DataFrame, batch: int) -> None:
-        changes = materialize(_cube_changes(rows))
+        dates = {"event_date": F.to_date("day"), "week": week_of("day")}
+        settled = materialize(_USER_DAYS.settle(rows).withColumns(dates))
+        changes = materialize(_cube_changes(*history.take_in(settled, batch)))
         if weeks := dates_in(changes, "week"):
             now = cells.revise(weeks, lambda old: side_by_side([old, changes], _CELL).where("users > 0"), state, batch)
             cube.replace(now.join(changes, "event_date", "left_semi"))
 
-    run_stream(_USER_DAYS.follow(_entries(read_app_stream(spark, data, files_per_batch))), absorb, state, every)
+    run_stream(_follow_user_days(read_app_stream(spark, data, files_per_batch), lateness), absorb, state, every)
     return cube.read()

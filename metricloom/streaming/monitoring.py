@@ -1,73 +1,45 @@
 """The feed's quarter-hour metrics and their alerts, kept current from the stream of actions."""
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import (
-    DAY_SECONDS,
-    QUARTER_HOUR_SECONDS,
-    bucket_number,
-    bucket_start,
-    days_between,
-    is_one_of_days,
-)
-from metricloom.operators.activity import action_counts
+from metricloom.functions.clock import DAY_SECONDS, QUARTER_HOUR_SECONDS, bucket_number, days_between, is_one_of_days
 from metricloom.operators.anomalies import Corridor, alert_message, is_outside, with_corridor
-from metricloom.operators.kpis import side_by_side
 from metricloom.operators.reshape import stack
 from metricloom.plans.monitoring import feed_series
 from metricloom.session import materialize, output_folder
 from metricloom.sources.tables import literal_table
-from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_stream, run_stream
-from metricloom.streaming.state import WeeklyTable, dates_in, first_seen, once_per_batch, week_of
+from metricloom.streaming.bucket_counts import BUCKETS, follow_buckets
+from metricloom.streaming.change_log import ChangeLog
+from metricloom.streaming.runner import FILES_PER_BATCH, LATENESS, Inbox, read_stream
+from metricloom.streaming.state import WeeklyTable, once_per_batch, week_of
 
-_BUCKETS = "bucket_start timestamp, users_feed bigint, views bigint, likes bigint"
 _ALERTS = "metric string, bucket_start timestamp, value bigint, low double, up double, deviation double, message string"
 _BUCKETS_PER_WEEK = 7 * DAY_SECONDS // QUARTER_HOUR_SECONDS
 
 
 class _Progress(NamedTuple):
-    """The counts after a batch, the weeks in which closed buckets may have changed, and the first and open bucket."""
+    """The weeks in which a batch may have changed closed buckets, and the first and the open bucket after it."""
 
-    buckets: WeeklyTable
     weeks: set[date]
     first: int
     open: int
 
 
-def _progress(buckets: WeeklyTable, touched: Iterable[date]) -> _Progress:
+def _progress(buckets: ChangeLog, touched: Iterable[date]) -> _Progress:
     """A new bucket closes the one before it and the gap between them, so the neighbouring stored weeks count too."""
-    stored, weeks = buckets.days(), set()
+    stored, weeks = buckets.weeks(), set()
     for week in touched:
         at = bisect_left(stored, week)
         neighbours = stored[max(at - 1, 0) : at + 2]
         weeks.update(days_between(neighbours[0], neighbours[-1])[::7])
-    ends, number = buckets.read_days([stored[0], stored[-1]]), bucket_number("bucket_start")
-    return _Progress(buckets, weeks, *ends.agg(F.min(number), F.max(number)).first())
-
-
-def _follow_buckets(feed: DataFrame, state: str, every: str | None, publish: Callable[[_Progress, int], None]) -> None:
-    """Keep the counts of every bucket, the open one included, and call ``publish`` after each batch.
-
-    The keyed state knows which users a bucket has had, so its distinct count grows by plain addition and stays exact.
-    """
-    buckets = WeeklyTable(feed.sparkSession, f"{state}/buckets", _BUCKETS)
-
-    def absorb(rows: DataFrame, batch: int) -> None:
-        counts = rows.groupBy("bucket_start").agg(F.count("user_id").alias("users_feed"), *action_counts())
-        added = materialize(counts.withColumn("week", week_of("bucket_start")))
-        if weeks := dates_in(added, "week"):
-            buckets.revise(weeks, lambda old: side_by_side([old, added], ["week", "bucket_start"]), state, batch)
-            publish(_progress(buckets, weeks), batch)
-
-    actions = feed.withColumn("bucket_start", bucket_start("event_time"))
-    newcomers = first_seen(actions.select("bucket_start", "user_id"))
-    run_stream(stack([newcomers, actions.select("bucket_start", "action")]), absorb, state, every)
+    ends, number = buckets.changes([stored[0], stored[-1]]), bucket_number("bucket_start")
+    return _Progress(weeks, *ends.agg(F.min(number), F.max(number)).first())
 
 
 def stream_feed_metrics(
@@ -76,17 +48,22 @@ def stream_feed_metrics(
     *,
     output: str | None = None,
     every: str | None = None,
+    lateness: str = LATENESS,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep ``feed_metrics``: exact users, views and likes of every closed quarter-hour. Late rows correct it."""
+    """Keep ``feed_metrics``: exact users, views and likes of every closed quarter-hour. Late rows correct it.
+
+    Buckets within ``lateness`` of the newest are live state. A row of an older one counts too, from stored bitmaps.
+    """
     output = output_folder(spark, output, "feed_metrics")
-    metrics = WeeklyTable(spark, f"{output}/feed_metrics", _BUCKETS)
+    metrics = WeeklyTable(spark, f"{output}/feed_metrics", BUCKETS)
 
-    def publish(progress: _Progress, batch: int) -> None:
-        metrics.replace(progress.buckets.read_days(progress.weeks).where(bucket_number("bucket_start") < progress.open))
+    def publish(buckets: ChangeLog, touched: list[date], batch: int) -> None:
+        progress = _progress(buckets, touched)
+        metrics.replace(buckets.read(progress.weeks).where(bucket_number("bucket_start") < progress.open))
 
     feed = read_stream(spark, data, "feed_actions", files_per_batch)
-    _follow_buckets(feed, f"{output}/feed_metrics_state", every, publish)
+    follow_buckets(feed, f"{output}/feed_metrics_state", lateness, every, publish)
     return metrics.read().drop("week")
 
 
@@ -94,20 +71,20 @@ def _shifted(weeks: Iterable[date], shifts: range) -> set[date]:
     return {week + timedelta(weeks=shift) for week in weeks for shift in shifts}
 
 
-def _judge(progress: _Progress, rule: Corridor) -> tuple[set[date], DataFrame]:
+def _judge(buckets: ChangeLog, progress: _Progress, rule: Corridor) -> tuple[set[date], DataFrame]:
     """The weeks whose verdicts a batch may have changed, and their alerts."""
     reach = rule.memory // _BUCKETS_PER_WEEK + 1
     judged = _shifted(progress.weeks, range(reach + 1))
     needed = _shifted(judged, range(-reach, 1))
-    start = bucket_number("week")
+    counts, start = buckets.read(needed), bucket_number("week")
     spine = (
-        literal_table(progress.buckets.spark, zip(needed), "week date")
+        literal_table(counts.sparkSession, zip(needed), "week date")
         .select(F.explode(F.sequence(start, start + (_BUCKETS_PER_WEEK - 1))).alias("number"))
         .where(F.col("number").between(progress.first, progress.open - 1))
         .select(F.timestamp_seconds(F.col("number") * QUARTER_HOUR_SECONDS).alias("bucket_start"))
     )
     return judged, (
-        with_corridor(feed_series(spine, progress.buckets.read_days(needed)), rule)
+        with_corridor(feed_series(spine, counts), rule)
         .withColumns({"message": alert_message(), "week": week_of("bucket_start")})
         .where(is_outside("value", "low", "up") & is_one_of_days("week", judged))
         .select("metric", "bucket_start", "value", "low", "up", "deviation", "message", "week")
@@ -134,19 +111,21 @@ def stream_feed_alerts(
     log_changes: bool = False,
     output: str | None = None,
     every: str | None = None,
+    lateness: str = LATENESS,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep ``feed_alerts``: the closed quarter-hours that leave their corridor, outages included.
 
-    The weeks around the rows of each batch are judged anew, so late rows revise or withdraw alerts.
+    The weeks around the rows of each batch are judged anew, so late rows revise or withdraw alerts, also from beyond
+    ``lateness``, which only bounds the live state.
     ``log_changes`` also stores what each batch changed in ``feed_alert_changes``, for a notifier to pass on.
     """
     output = output_folder(spark, output, "feed_alerts")
     state = f"{output}/feed_alerts_state"
     alerts, rule = WeeklyTable(spark, f"{output}/feed_alerts", _ALERTS), Corridor(width, window)
 
-    def publish(progress: _Progress, batch: int) -> None:
-        weeks, breaches = _judge(progress, rule)
+    def publish(buckets: ChangeLog, touched: list[date], batch: int) -> None:
+        weeks, breaches = _judge(buckets, _progress(buckets, touched), rule)
         if log_changes:
             breaches = materialize(breaches)
             changes = _alert_changes(alerts.read_days(weeks), breaches).drop("week")
@@ -154,5 +133,5 @@ def stream_feed_alerts(
         alerts.replace_days(weeks, breaches)
 
     feed = read_stream(spark, data, "feed_actions", files_per_batch)
-    _follow_buckets(feed, state, every, publish)
+    follow_buckets(feed, state, lateness, every, publish)
     return alerts.read().drop("week")

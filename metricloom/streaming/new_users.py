@@ -4,23 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.operators.activity import event_date
-from metricloom.operators.kpis import SOURCES, new_users_by_source
+from metricloom.operators.kpis import SOURCES, new_users_by_source, side_by_side
 from metricloom.operators.reshape import stack
 from metricloom.session import materialize, output_folder
+from metricloom.streaming.change_log import ChangeLog
 from metricloom.streaming.runner import FILES_PER_BATCH, Inbox, read_app_stream, run_stream
 from metricloom.streaming.state import WeeklyTable, dates_in, week_of
 
 _PAIR = ("user_id", "source")
-_DAILY = "event_date date, " + ", ".join(f"{name} bigint" for name in ("new_users", *SOURCES))
+_COUNTS = ("new_users", *SOURCES)
+_DAILY = "event_date date, " + ", ".join(f"{name} bigint" for name in _COUNTS)
+_DAY = ("week", "event_date")
 
 
-def _first_dates_table(spark: SparkSession, output: str) -> WeeklyTable:
-    return WeeklyTable(spark, f"{output}/first_dates", "user_id bigint, source string, event_date date")
+def _first_dates_log(spark: SparkSession, output: str) -> ChangeLog:
+    """A first date is entered with ``sign`` 1, and taken back with -1 when an earlier one turns up."""
+    schema = "event_date date, user_id bigint, source string, sign bigint"
+    return ChangeLog(spark, output, "first_dates", schema, {"sign": "sum"}, is_live="sign != 0")
 
 
 def stored_first_dates(spark: SparkSession, output: str) -> DataFrame:
     """The first ``event_date`` of every user and source, as ``stream_new_users`` has it in ``output``."""
-    return _first_dates_table(spark, output).read().drop("week")
+    return _first_dates_log(spark, output).read().select(*_PAIR, "event_date")
 
 
 def _changed_first_dates(events: DataFrame) -> DataFrame:
@@ -39,9 +44,11 @@ def _changed_first_dates(events: DataFrame) -> DataFrame:
     return firsts.where(F.col("set_at") == this_batch).drop("set_at")
 
 
-def _earliest(entries: DataFrame) -> DataFrame:
-    firsts = entries.groupBy(*_PAIR).agg(F.min("event_date").alias("event_date"))
-    return firsts.withColumn("week", week_of("event_date"))
+def _before_and_after(known: DataFrame, changed: DataFrame) -> DataFrame:
+    """Some users' ``known`` first dates with ``sign`` -1, and with 1 what the changed pairs make of them."""
+    firsts = stack([known, changed]).groupBy(*_PAIR).agg(F.min("event_date").alias("event_date"))
+    signed = stack([known.withColumn("sign", F.lit(-1)), firsts.withColumn("sign", F.lit(1))])
+    return signed.withColumn("week", week_of("event_date"))
 
 
 def stream_new_users(
@@ -54,18 +61,27 @@ def stream_new_users(
 ) -> DataFrame:
     """Keep ``first_dates`` per user and source, and the daily ``new_users``. A late, earlier row moves a date back.
 
-    Both are filed by the week of the first date, so returning users cause no stored row to be read.
+    A batch appends only the dates that it sets or takes back; ``stored_first_dates`` reads the table. It is filed by
+    the week of the first date, so returning users cause no stored row to be read.
     """
     output = output_folder(spark, output, "new_users")
     state = f"{output}/new_users_state"
-    first_dates, daily = _first_dates_table(spark, output), WeeklyTable(spark, f"{output}/new_users", _DAILY)
+    first_dates, daily = _first_dates_log(spark, output), WeeklyTable(spark, f"{output}/new_users", _DAILY)
 
     def absorb(rows: DataFrame, batch: int) -> None:
-        changes = materialize(rows)
+        changed = materialize(rows)
         passed = F.sequence(week_of("event_date"), week_of("not_after"), F.expr("INTERVAL 7 DAYS"))
-        if weeks := dates_in(changes.select(F.explode(passed).alias("week")), "week"):
-            firsts = first_dates.revise(weeks, lambda old: _earliest(stack([old, changes])), state, batch)
-            daily.replace_days(weeks, new_users_by_source(firsts, ["week"]))
+        if not (weeks := dates_in(changed.select(F.explode(passed).alias("week")), "week")):
+            return
+        first_dates.prepare(weeks, batch)
+        in_span = F.col("event_date").between(*changed.agg(F.min("event_date"), F.max("not_after")).first())
+        # A user's other sources matter too: two pairs with one first date are one new user.
+        known = first_dates.recall(weeks, in_span, changed.select("user_id"), batch)
+        signed = materialize(_before_and_after(known, changed))
+        first_dates.append(first_dates.merged(signed), batch)
+        counts = new_users_by_source(signed, ["sign", "week"])
+        changes = counts.select(*_DAY, *((F.col("sign") * F.col(name)).alias(name) for name in _COUNTS))
+        daily.revise(weeks, lambda old: side_by_side([old, changes], _DAY).where("new_users > 0"), state, batch)
 
     run_stream(_changed_first_dates(read_app_stream(spark, data, files_per_batch)), absorb, state, every)
     return daily.read().drop("week")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from metricloom.operators.activity import app_events
-from metricloom.session import use_utc
+from metricloom.session import settings_for_a_while, use_utc
 from metricloom.sources.schemas import LOGS, SCHEMAS
 
 Inbox = str | Mapping[str, str]
@@ -13,6 +13,15 @@ Inbox = str | Mapping[str, str]
 # A backlog is worked off in batches of this many files per log.
 FILES_PER_BATCH = 10_000
 
+# How far behind the newest row keys stay in the state store. This trades memory for speed and changes no result.
+LATENESS = "3 days"
+
+# Keys are evicted along with the next rows, and a log that falls silent does not hold the watermark back.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
+}
+
 
 def read_stream(spark: SparkSession, data: Inbox, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The arriving files of a source table, with its declared schema."""
@@ -35,4 +44,6 @@ def run_stream(stream: DataFrame, absorb: Callable[[DataFrame, int], None], stat
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(absorb)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    triggered.start(checkpointLocation=f"{state}/progress").awaitTermination()
+    with settings_for_a_while(stream.sparkSession, _STREAM_SETTINGS):
+        query = triggered.start(checkpointLocation=f"{state}/progress")
+    query.awaitTermination()

@@ -1,10 +1,9 @@
-"""How a batch changes what is stored: totals before and after it, and tables that take it in exactly once."""
+"""What a job remembers per key in Spark's state store, and tables that take a batch in exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,52 +12,75 @@ from metricloom.operators.reshape import stack
 from metricloom.sources.folders import exists, make_folder
 from metricloom.sources.sinks import MOST_DAYS, PartitionedTable, store_table, stored_table
 
+_SALTS = 256
 
-def first_seen(stream: DataFrame) -> DataFrame:
-    """The distinct rows of a stream of plain columns, each in the batch that brings it first.
 
-    Spark shuffles every row to the task that remembers its like, so a bot's repeats are dropped before that.
-    """
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def first_seen(stream: DataFrame, columns: Sequence[str], spread_by: str) -> DataFrame:
+    """The distinct values of some columns of a stream, each in the batch that brings it first.
 
-    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates()
+    Spark sends every row to the task that remembers its like, so repeats are first thinned out in many tasks.
+    """
+    salted = stream.select(*columns, F.pmod(F.hash(spread_by), F.lit(_SALTS)).alias("_salt"))
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
 
 
 @dataclass(frozen=True)
 class KeyedTotals:
     """Totals per key in Spark's state store, with what they were before each batch.
 
-    ``sums`` are added up. ``seen`` names a column whose values are gathered; each must arrive only once per key.
+    ``sums`` are added up, and the few distinct values of the column ``seen`` are gathered. If one of the ``keys`` has a
+    watermark, Spark evicts the keys behind it. Their later entries still reach the batch, but without totals.
     """
 
     keys: Sequence[str]
     sums: Sequence[str]
     seen: str | None = None
 
+    @property
+    def _state_keys(self) -> list[str]:
+        return [*self.keys, "_value"] if self.seen else [*self.keys]
+
     def follow(self, entries: DataFrame) -> DataFrame:
         """A stream, for update mode, of the new totals of the keys that a batch touches along with its own entries."""
-        figures = [F.sum(name).alias(f"_total_{name}") for name in self.sums]
-        figures += [F.collect_set(self.seen).alias("_all_seen")] if self.seen else []
-        return stack([entries.groupBy(*self.keys).agg(*figures), entries])
-
-    def before_and_after(self, batch: DataFrame) -> DataFrame:
-        """From a batch of ``follow``, two rows per key: its totals before with ``sign`` -1, and after with +1."""
-        after = {name: F.sum(f"_total_{name}") for name in self.sums}
-        before = {name: total - F.sum(name) for name, total in after.items()}
+        entries = entries.withColumn("_entries", F.lit(1))
+        totals = [F.sum(name).alias(f"_total_{name}") for name in ("_entries", *self.sums)]
         if self.seen:
-            after[self.seen] = F.flatten(F.collect_list("_all_seen"))
-            before[self.seen] = F.array_except(after[self.seen], F.collect_list(self.seen))
-        both = (
-            F.struct(F.lit(sign).alias("sign"), *(total.alias(name) for name, total in totals.items()))
-            for sign, totals in ((-1, before), (1, after))
+            # Every value is also counted under a key of its own, which tells whether a batch is the first to bring it.
+            entries = entries.withColumn("_value", F.explode(F.array_distinct(F.array(F.lit(None), self.seen))))
+            totals.append(F.collect_set(self.seen).alias("_all_seen"))
+        return stack([entries.groupBy(*self._state_keys).agg(*totals), entries])
+
+    def settle(self, batch: DataFrame) -> DataFrame:
+        """From a batch of ``follow``, one row per key: the batch's own figures, and as ``earlier_`` those before it.
+
+        ``is_new`` says that there was nothing before. It is null, like all earlier figures, for an evicted key.
+        """
+        figures = {"is_new": F.sum("_total__entries") == F.sum("_entries")}
+        for name in self.sums:
+            figures |= {name: F.sum(name), f"earlier_{name}": F.sum(f"_total_{name}") - F.sum(name)}
+        gathered = [F.first("_all_seen", ignorenulls=True).alias("_all_seen")] if self.seen else []
+        settled = batch.groupBy(*self._state_keys).agg(*(x.alias(name) for name, x in figures.items()), *gathered)
+        if not self.seen:
+            return settled
+
+        def of_whole_key(name: str) -> Column:
+            return F.first(F.when(F.isnull("_value"), F.col(name)), ignorenulls=True)
+
+        earlier = F.array_except(of_whole_key("_all_seen"), F.collect_list(F.when(F.col("is_new"), F.col("_value"))))
+        return settled.groupBy(*self.keys).agg(
+            *(of_whole_key(name).alias(name) for name in figures),
+            F.collect_list("_value").alias(self.seen),
+            earlier.alias(f"earlier_{self.seen}"),
         )
-        return batch.groupBy(*self.keys).agg(F.array(*both).alias("_both")).select(*self.keys, F.inline("_both"))
+
+    def before_and_after(self, batch: DataFrame) -> DataFrame:
+        """From a batch of ``follow``, two rows per key: its sums before with ``sign`` -1, and after with +1."""
+        signed = self.settle(batch).withColumn("sign", F.explode(F.lit([-1, 1])))
+        sums = (F.expr(f"earlier_{name} + IF(sign > 0, {name}, 0)").alias(name) for name in self.sums)
+        return signed.select(*self.keys, "sign", *sums)
 
 
-def week_of(column: str) -> Column:
+def week_of(column: Column | str) -> Column:
     """The Monday on or before a date or timestamp."""
     return F.trunc(F.to_date(column), "week")
 
@@ -68,12 +90,16 @@ def dates_in(rows: DataFrame, column: str) -> list[date]:
     return sorted(row[0] for row in collect_at_most(rows.select(column).distinct(), MOST_DAYS, "dates in one batch"))
 
 
+def was_stored(spark: SparkSession, state: str, name: str, batch: int) -> bool:
+    """Whether an attempt at this batch got through ``once_per_batch``."""
+    return exists(spark, f"{state}/{name}/_batch_{batch}")
+
+
 def once_per_batch(spark: SparkSession, state: str, name: str, batch: int, rows: DataFrame) -> DataFrame:
     """Store rows that are computed from what the batch is about to replace. A replay gets the first attempt's rows."""
-    finished = f"{state}/{name}/_batch_{batch}"
-    if not exists(spark, finished):
+    if not was_stored(spark, state, name, batch):
         store_table(rows, state, name)
-        make_folder(spark, finished)
+        make_folder(spark, f"{state}/{name}/_batch_{batch}")
     return stored_table(spark, state, name, rows.schema)
 
 

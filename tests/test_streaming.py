@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from queue import Queue
 
@@ -13,11 +14,16 @@ from pyspark.sql.streaming import StreamingQueryListener
 
 from metricloom import plans
 from metricloom.sources.schemas import LOGS
-from metricloom.streaming import daily_cube, experiment_monitor, monitoring, new_users
+from metricloom.streaming import change_log, daily_cube, experiment_monitor, monitoring, new_users
 from tests import textbook
 from tests.support import assert_figures, assert_same_rows, feed_units, frame_of, keyed, only, records, sql_records
 
 FEED = ["feed_actions"]
+CLOSED_BUCKETS = """
+    SELECT time_bucket(INTERVAL 15 MINUTE, event_time) AS bucket_start, count(DISTINCT user_id) AS users_feed,
+        count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes
+    FROM feed_actions GROUP BY 1 QUALIFY bucket_start < max(bucket_start) OVER ()
+"""
 
 
 def deliver(inbox, name: str, rows: pa.Table) -> None:
@@ -44,13 +50,8 @@ def run_with_a_crash(spark, job, data: str, names, tmp_path):
 
 
 def test_feed_metrics_are_exact_for_every_closed_bucket(spark, awkward_data, tmp_path):
-    closed_buckets = """
-        SELECT time_bucket(INTERVAL 15 MINUTE, event_time) AS bucket_start, count(DISTINCT user_id) AS users_feed,
-            count(*) FILTER (action = 'view') AS views, count(*) FILTER (action = 'like') AS likes
-        FROM feed_actions GROUP BY 1 QUALIFY bucket_start < max(bucket_start) OVER ()
-    """
     table = run_with_a_crash(spark, monitoring.stream_feed_metrics, awkward_data, FEED, tmp_path)
-    assert_same_rows(table, sql_records(awkward_data, closed_buckets))
+    assert_same_rows(table, sql_records(awkward_data, CLOSED_BUCKETS))
 
 
 def test_the_streamed_cube_equals_the_backfill(spark, awkward_data, tmp_path):
@@ -100,6 +101,91 @@ class Batches(StreamingQueryListener):
         pass
 
 
+@contextmanager
+def reports_of_batches(spark):
+    listener = Batches()
+    spark.streams.addListener(listener)
+    try:
+        yield iter(lambda: listener.reports.get(timeout=60), None)
+    finally:
+        spark.streams.removeListener(listener)
+
+
+def activity(schemas: dict, days, users) -> dict[str, pa.Table]:
+    """Both logs for users who each view a post and write to the next user at noon of the given days of 2022."""
+    rows = [
+        {"user_id": user, "receiver_id": user + 1, "action": "view", "age": 20 + user % 3 + len(users)}
+        | {"event_time": datetime(2022, 1, 1, 12) + timedelta(days=day)}
+        for day in days
+        for user in users
+    ]
+    return {name: pa.Table.from_pylist(rows, schema) for name, schema in schemas.items()}
+
+
+@pytest.fixture(scope="module")
+def schemas(tiny_data) -> dict:
+    return {name: pq.read_schema(f"{tiny_data}/{name}.parquet") for name in LOGS}
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (monitoring.stream_feed_metrics, CLOSED_BUCKETS),
+        (daily_cube.stream_daily_cube, plans.statement("daily_cube_backfill")),
+    ],
+    ids=["metrics", "cube"],
+)
+def test_live_state_stays_flat_and_a_month_late_row_still_counts(spark, schemas, tmp_path, job, statement):
+    def arrive(days, users) -> None:
+        for name, rows in activity(schemas, days, users).items():
+            deliver(tmp_path, name, rows)
+
+    options = {"output": str(tmp_path / "output"), "lateness": "2 days", "files_per_batch": 1}
+    regulars = [*range(-3, 70), 2**62]
+    for week in range(5):
+        arrive(range(7 * week, 7 * week + 7), regulars)
+    with reports_of_batches(spark) as reports:
+        job(spark, str(tmp_path), **options)
+        sizes = [sum(store.numRowsTotal for store in next(reports).stateOperators) for _ in range(5)]
+    assert sizes[0] > 0 and len(set(sizes[1:])) == 1
+    # Known and new users return to evicted days, to live ones, and to those at the watermark.
+    for users in ([-1, 63, 64, 500, 2**62], [500, 501]):
+        arrive([0, 1, *range(29, 35)], users)
+        table = job(spark, str(tmp_path), **options)
+    assert_same_rows(table, sql_records(str(tmp_path), statement))
+
+
+def test_a_batch_of_new_users_appends_only_its_own_changes(spark, schemas, tmp_path):
+    def arrive(day: int, users) -> set:
+        for name, rows in activity(schemas, [day], users).items():
+            deliver(tmp_path, name, rows)
+        new_users.stream_new_users(spark, str(tmp_path), output=str(tmp_path / "output"))
+        return set((tmp_path / "output" / "first_dates").glob("*/*.parquet"))
+
+    first, second = arrive(4, range(1_000)), arrive(3, [7, 2_000])
+    appended = [row for file in second - first for row in pq.read_table(file).to_pylist()]
+    changes = sorted((row["user_id"], row["event_date"].day, row["sign"]) for row in appended)
+    assert first < second and changes == [(7, 4, 1), (7, 5, -1), (2_000, 4, 1)]
+
+
+def test_a_change_log_survives_replays_and_a_broken_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "LOOSE_FILES", 2)
+    log = change_log.ChangeLog(spark, str(tmp_path), "log", "key int, n bigint", {"n": "sum"})
+    week, folder = date(2022, 1, 3), tmp_path / "log" / "week=2022-01-03"
+    changes = spark.createDataFrame([(1, 1, week), (None, 10, week)], "key int, n bigint, week date")
+    for batch in (0, 1, 1, 2):
+        log.prepare([week], batch)
+        log.append(changes, batch)
+    assert len(list(folder.glob("*.parquet"))) == 2
+    # The week's files vanish, as they would if the job had died while it replaced them.
+    for file in folder.glob("*.parquet"):
+        file.unlink()
+    for batch in (2, 3):
+        log.prepare([week], batch)
+        log.append(changes, batch)
+    assert {key: row["n"] for key, row in keyed(log.read(), "key").items()} == {1: 4, None: 40}
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -111,7 +197,7 @@ class Batches(StreamingQueryListener):
     ],
 )
 def test_one_late_row_touches_only_its_own_keys_and_the_weeks_around_it(spark, tiny_data, tmp_path, job):
-    inbox, output, listener = tmp_path / "inbox", tmp_path / "output", Batches()
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
     for name in LOGS:
         deliver(inbox, name, pq.read_table(f"{tiny_data}/{name}.parquet"))
     job(spark, str(inbox), output=str(output))
@@ -121,14 +207,14 @@ def test_one_late_row_touches_only_its_own_keys_and_the_weeks_around_it(spark, t
         file.write_bytes(b"corrupt")
     row = {"user_id": -1, "action": "view", "event_time": datetime(2022, 5, 26), "exp_group": 1}
     deliver(inbox, "feed_actions", pa.Table.from_pylist([row], pq.read_schema(f"{tiny_data}/feed_actions.parquet")))
-    spark.streams.addListener(listener)
-    try:
+    with reports_of_batches(spark) as reports:
         job(spark, str(inbox), output=str(output))
-        while (report := listener.reports.get(timeout=60)).batchId == 0:
-            pass
-    finally:
-        spark.streams.removeListener(listener)
-    assert {(store.numRowsUpdated, store.numRowsTotal > 1) for store in report.stateOperators} == {(1, True)}
+        report = next(report for report in reports if report.batchId == 1)
+    logs = [file for name in ("user_bitmaps", "user_days") for file in output.glob(f"*/{name}/*-05-*/*.parquet")]
+    assert sum(row["batch"] == 1 for file in logs for row in pq.read_table(file).to_pylist()) == bool(logs)
+    # The cube has a key for the user's day and one for the attributes seen on it.
+    assert sum(store.numRowsUpdated for store in report.stateOperators) == 1 + (job is daily_cube.stream_daily_cube)
+    assert all(store.numRowsTotal > 1 for store in report.stateOperators)
     assert all(file.read_bytes() == b"corrupt" for file in far_away)
     assert far_away or job is experiment_monitor.stream_ab_monitor
 
