@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricloom.session import shared_folder
+from metricloom.session import settings_for_a_while, shared_folder
 
 _DRAW_BITS = 52
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -24,14 +24,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def releasing_shuffles(df: DataFrame) -> DataFrame:
     """``df`` for one action, after which Spark frees its shuffle files without waiting for garbage collection."""
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame keeps the setting under which it was made.
+    with settings_for_a_while(df.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return df.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def text_of(column: str) -> Column:

@@ -36,6 +36,7 @@ from metricloom.llm.ngram_trie import (
 from metricloom.llm.shards import PACKETS, ShardFiles, ask, in_shard_order, joined, pack, pack_apart, packets, unpack
 from metricloom.llm.vocabulary import SHARD_WORDS, Tokens, Vocabulary, build_vocabulary
 from metricloom.operators.ordering import running_totals
+from metricloom.operators.reshape import stack
 from metricloom.session import output_folder, ship_with_tasks
 from metricloom.sources.sinks import store_table
 from metricloom.sources.tables import literal_table
@@ -45,6 +46,7 @@ ship_with_tasks(__name__)
 ORDER = 3
 PROBABILITY_BITS = 8
 SHARD_TOKENS = 1_000_000
+WAVES = 2
 
 # Every task knows where the shards begin. Beyond this many, they grow in size and not in number.
 MOST_SHARDS = 2**20
@@ -266,13 +268,13 @@ def train_language_model(
     return model
 
 
-def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id") -> DataFrame:
+def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id", waves: int = WAVES) -> DataFrame:
     """One row per text of the ``token_blocks``: its ``key``, and ``score``, the model's log10 probability of it.
 
     ``n_tokens`` counts its words and its end, ``n_known`` those that the model has seen, and ``unigram_score`` is the
     log10 probability by the add-one estimates alone. A null or empty text is its end token. Rows with null or repeated
     keys stay, equal texts tie, and no blocks give no rows. A text of any length is scored whole, in about 100 bytes of
-    memory per token.
+    memory per token. The blocks are scored in ``waves``, each of which frees its shuffle files for the next.
     """
     schema = StructType([StructField(key, blocks.schema["keys"].dataType.elementType), *StructType.fromDDL(_SCORES)])
 
@@ -292,7 +294,10 @@ def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id")
         sums = map(tokens.sums, (known, np.log10(alone), np.log10(probabilities)))
         return pa.table([block["keys"][0].values, tokens.lengths, *sums], schema.names)
 
-    words = model.vocabulary.look_up(blocks)
-    weights = ask(_per_block(blocks, words, deal, PACKETS), model.answer)
-    replies = words.withColumn("about_words", F.lit(True)).union(weights.withColumn("about_words", F.lit(False)))
-    return _per_block(blocks, replies, interpolate, schema)
+    def scored(wave: DataFrame) -> DataFrame:
+        words = model.vocabulary.look_up(wave)
+        weights = ask(_per_block(wave, words, deal, PACKETS), model.answer)
+        replies = words.withColumn("about_words", F.lit(True)).union(weights.withColumn("about_words", F.lit(False)))
+        return checkpoint(releasing_shuffles(_per_block(wave, replies, interpolate, schema)))
+
+    return stack(scored(blocks.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)) for wave in range(waves))
