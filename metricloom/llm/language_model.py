@@ -34,7 +34,7 @@ from metricloom.llm.ngram_trie import (
     estimate_discount,
 )
 from metricloom.llm.shards import PACKETS, ShardFiles, ask, in_shard_order, joined, pack, pack_apart, packets, unpack
-from metricloom.llm.vocabulary import SHARD_WORDS, Tokens, Vocabulary, build_vocabulary
+from metricloom.llm.vocabulary import SHARD_WORDS, Tokens, Vocabulary, build_vocabulary, lane
 from metricloom.operators.ordering import running_totals
 from metricloom.operators.reshape import stack
 from metricloom.session import output_folder, ship_with_tasks
@@ -116,8 +116,9 @@ def _per_block(
     blocks: DataFrame, replies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
 ) -> DataFrame:
     """Bring each block together with the packets that are addressed to it."""
-    tasks = blocks.count() // 2 + 1
-    left, right = (x.repartition(tasks, "block").groupBy("block") for x in (blocks["block", "tokens", "keys"], replies))
+    tasks = (blocks.agg(F.max(lane())).first()[0] or 0) + 1
+    sides = (rows.withColumn("lane", lane()) for rows in (blocks["block", "tokens", "keys"], replies))
+    left, right = (rows.repartitionById(tasks, "lane").groupBy("lane", "block") for rows in sides)
     return left.cogroup(right).applyInArrow(work, schema)
 
 

@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -88,7 +88,13 @@ def token_blocks(
     rows = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
     schema = StructType.fromDDL("n_words long, n_tokens long, words binary, tokens binary")
     blocks = rows.mapInArrow(cut, schema.add("keys", ArrayType(rows.schema["key"].dataType)))
-    return checkpoint(blocks.withColumn("block", F.uuid()))
+    place = F.spark_partition_id() + F.monotonically_increasing_id() % 2**33
+    return checkpoint(blocks.withColumn("block", F.concat_ws("/", place, F.uuid())))
+
+
+def lane() -> Column:
+    """A small number in a block's name by which the blocks deal out as evenly as the texts were read."""
+    return F.substring_index("block", "/", 1).cast("int")
 
 
 @dataclass(frozen=True)
