@@ -32,10 +32,15 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return not df.select().offset(rows).take(1)
 
 
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Measure a materialized table. If it is small it is broadcast; if not, joins shuffle it as usual."""
+def is_small(stored: DataFrame) -> bool:
+    """Measure whether a materialized table is small enough to be broadcast."""
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
+    return (size or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A materialized table that is broadcast if it ``is_small``; if not, joins shuffle it as usual."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -62,8 +67,8 @@ def attach_to_rows(df: DataFrame, summary: DataFrame, by: Sequence[str] = ()) ->
     return attach(df, broadcast_if_small(materialize(summary)) if by else summary, by)
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Inner-join facts to a dimension with a unique ``key``, however many facts share one key.
+def look_up(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner- or left-join facts to a dimension with a unique ``key``, however many facts share one key.
 
     The facts of the hottest keys stay where they were read and meet their dimension rows by broadcast,
     at most one row per hot key. All other facts take the ordinary join.
@@ -72,7 +77,7 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     frequent = probe.groupBy(key).count().where(F.col("count") >= _PROBED_ROWS_PER_HOT_KEY)
     hot_keys = [row[key] for row in frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
     if not hot_keys:
-        return facts.join(dimension, key)
-    is_hot = F.col(key).isin(hot_keys)
-    hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key)
-    return facts.where(~is_hot).join(dimension, key).unionByName(hot)
+        return facts.join(dimension, key, how)
+    is_hot = F.col(key).isin(hot_keys) | F.col(key).isNull()
+    hot = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
+    return facts.where(~is_hot).join(dimension, key, how).unionByName(hot)

@@ -1,83 +1,180 @@
-"""The Euclidean silhouette of every row, to a stated tolerance and in time linear in the rows.
+"""The Euclidean silhouette of every row, to a stated tolerance, for any number of rows and of clusters.
 
-A row's mean distance to a cluster is taken against that cluster's micro-clusters instead of each of its points. Their
-spread bounds the error, and they are made finer until the bound holds for every row.
+Space is cut into boxes of points. The centroids bound every mean distance, which rules out most clusters as the nearest
+one of any point in a box. The box then meets the micro-clusters of the remaining ones, tile by tile. Their spread
+bounds the error, and only the points that miss the tolerance meet finer ones.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricloom.functions.numeric import ColumnLike, as_column
+from metricloom.functions.numeric import ColumnLike, as_column, or_zero
 from metricloom.functions.vectors import as_matrix, distance_tiles
-from metricloom.operators.joins import attach
-from metricloom.operators.micro_clusters import MicroClusters, condense, weighted_points
-from metricloom.session import materialize, ship_with_tasks
+from metricloom.operators.boxes import with_boxes
+from metricloom.operators.joins import attach, look_up
+from metricloom.operators.micro_clusters import PAGE_ROWS, centroids, micro_cluster_pages
+from metricloom.operators.reshape import with_every_level
+from metricloom.operators.supports import Bounds, moments, pooled
+from metricloom.session import materialize, ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
 TOLERANCE = 0.02
 
-_FIRST_MICRO_CLUSTERS, _REFINEMENT = 512, 4
-
-
-def _total_distances(points: np.ndarray, cluster: MicroClusters) -> np.ndarray:
-    """Three rows: the least, the likely and the greatest sum of distances from each point to those of a cluster.
-
-    A mean distance lies between the distance to the mean and the root of the mean squared distance.
-    """
-    least, greatest = np.empty((2, len(points)))
-    for rows, squared in distance_tiles(points, cluster.means):
-        least[rows] = np.sqrt(np.abs(squared, out=squared)) @ cluster.weights
-        greatest[rows] = np.sqrt(squared + cluster.spreads) @ cluster.weights
-    # To second order only the spread across the line of sight lengthens a distance.
-    return np.array([least, greatest - (greatest - least) / points.shape[1], greatest])
-
-
-def _silhouettes(points: np.ndarray, groups: np.ndarray, clusters: dict[int, MicroClusters]) -> list[np.ndarray]:
-    """The silhouette of each point, and the most by which it can be wrong."""
-    to_own = np.full((3, len(points)), np.nan)
-    to_other = np.full((3, len(points)), np.inf)
-    for group, cluster in clusters.items():
-        totals = _total_distances(points, cluster)
-        size = cluster.weights.sum()
-        inside = groups == group
-        to_other[:, ~inside] = np.minimum(to_other, totals / size)[:, ~inside]
+_FIRST_RESOLUTION = 0.45
+_LEAST_BOX_POINTS, _MOST_BOX_POINTS = 4_096, 65_536
+_PAGES_PER_TILE, _BOXES_PER_COPY = 16, 256
+
+# A task tries to rule a cluster out on so many pooled rows, in turn, before it measures it.
+_PRUNING_ROWS = (1, 32)
+
+# Parts of mean distances. Those with the same point and ``rival`` add up, and a null rival is the point's own cluster.
+_PARTS = "id long, rival long, likely double, low double, high double"
+
+
+def _total_distances(points: np.ndarray, support: np.ndarray, at_most: bool) -> np.ndarray:
+    """The least, or the greatest, that the sum of each point's distances to those of a support can be."""
+    totals = np.empty(len(points))
+    for rows, squared in distance_tiles(points, support[:, 2:]):
+        if at_most:
+            squared += support[:, 1]
+        totals[rows] = np.sqrt(np.abs(squared, out=squared), out=squared) @ support[:, 0]
+    return totals
+
+
+def _mean_distances(points: np.ndarray, support: np.ndarray, size: float) -> np.ndarray:
+    """The ``Bounds`` of each point, as three rows."""
+    low, high = (_total_distances(points, support, at_most) / size for at_most in (False, True))
+    return np.array(Bounds.between(low, high, points.shape[1]))
+
+
+def _contenders(box: pa.Table, page: pa.Table) -> pa.Table:
+    """Of a page of centroids, the clusters that some point of the box belongs to or may be nearest to."""
+    points, own = as_matrix(box["centre"].combine_chunks()), box["group"].to_numpy()
+    entries = page["entries"][0].values
+    groups, rows = entries.field("group").to_numpy(), as_matrix(entries.field("row"))
+    is_needed = np.isin(groups, own)
+    for part, squared in distance_tiles(points, rows[:, 2:]):
+        squared[own[part, None] == groups] = math.inf
+        is_needed |= (squared <= (squared + rows[:, 1]).min(axis=1, keepdims=True)).any(axis=0)
+    return pa.table({"box": pa.repeat(box["box"][0], is_needed.sum()), "group": groups[is_needed]})
+
+
+def _tile_parts(points: np.ndarray, own: np.ndarray, pages: pa.Table) -> Iterator[tuple]:
+    """The points, rival and bounds of each part. The clusters that are whole here compete, and yield a single part."""
+    supports = [cell.values.to_numpy().reshape(-1, points.shape[1] + 2) for cell in pages["support"]]
+    about, middle = pages.select(["group", "size", "pages"]).to_pylist(), points.mean(axis=0)
+    nearest, whole = np.full((3, len(points)), math.inf), None
+    for at in np.argsort([np.square(moments(support)[0] - middle).sum() for support in supports]):
+        support, (group, size, page_count) = supports[at], about[at].values()
+        members, others = np.flatnonzero(own == group), np.flatnonzero(own != group)
         if size > 1:
-            to_own[:, inside] = totals[::-1, inside] / (size - 1)
-    with np.errstate(invalid="ignore"):
-        least, likely, greatest = np.nan_to_num((to_other - to_own) / np.maximum(to_own, to_other))
-    return [likely, np.maximum(likely - least, greatest - likely)]
-
-
-def _score(point: Column, group: Column, clusters: dict[int, MicroClusters]) -> Column:
-    @F.arrow_udf("value double, error double")
-    def score(points: pa.Array, groups: pa.Array) -> pa.Array:
-        figures = _silhouettes(as_matrix(points), groups.to_numpy(), clusters)
-        return pa.StructArray.from_arrays(figures, ["value", "error"])
-
-    return score(point, group) if len(clusters) > 1 else F.lit(None).cast(score.returnType)
+            yield members, None, _mean_distances(points[members], support, size - 1)
+        if page_count > 1:
+            yield others, group, _mean_distances(points[others], support, size)
+            continue
+        for rows in _PRUNING_ROWS:
+            others = others[_total_distances(points[others], pooled(support, rows), False) / size < nearest[2, others]]
+        nearest[:, others] = np.minimum(nearest[:, others], _mean_distances(points[others], support, size))
+        whole = group
+    if whole is not None:
+        yield np.arange(len(points)), whole, nearest
+
+
+def _measure_tile(box: pa.Table, pages: pa.Table) -> pa.Table:
+    ids, points = box["id"].to_numpy(), as_matrix(box["centre"].combine_chunks())
+    parts = []
+    for rows, rival, bounds in _tile_parts(points, box["group"].to_numpy(), pages):
+        rivals = pa.repeat(pa.scalar(rival, pa.int64()), len(rows))
+        parts.append(pa.table([ids[rows], rivals, *bounds], ["id", "rival", *Bounds._fields]))
+    return pa.concat_tables(parts).combine_chunks()
+
+
+def _per_tile(boxed: DataFrame, dealt: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Let the rows of each ``box`` and ``tile`` of ``dealt`` meet the points of that box."""
+    tile, width = ["box", "tile"], shuffle_width(boxed.sparkSession)
+    points = boxed["box", "id", "group", "centre"].join(dealt.select(*tile).distinct(), "box")
+    left, right = (rows.toDF(*rows.columns).repartition(width, *tile).groupBy(*tile) for rows in (points, dealt))
+    return left.cogroup(right).applyInArrow(work, schema)
+
+
+def _needed_clusters(boxed: DataFrame, groups: DataFrame, tile_rows: int) -> DataFrame:
+    tile = F.pmod("group", F.lit(groups.count() // tile_rows + 1)).alias("tile")
+    pages = groups.groupBy(tile).agg(F.collect_list(F.struct("group", "row")).alias("entries"))
+    dealt = with_every_level(pages, materialize(boxed.select("box").distinct()))
+    return materialize(_per_tile(boxed, dealt, _contenders, "box string, group long"))
+
+
+def _silhouette(own: str, other: str) -> Column:
+    a, b = F.col(f"own_{own}"), F.col(f"other_{other}")
+    return or_zero(F.try_divide(b - a, F.greatest(a, b)))
+
+
+def _dealt(needed: DataFrame, pages: DataFrame, tile_numbers: int) -> DataFrame:
+    """The pages that each box needs, in tiles of about so many numbers. Many tasks copy a page in demand."""
+    copies = needed.groupBy("group").agg(F.ceil(F.count("*") / _BOXES_PER_COPY).alias("copies"))
+    demand = materialize(pages.groupBy("group").agg(F.sum(F.size("support")).alias("numbers")).join(copies, "group"))
+    tiles = F.ceil(F.sum("numbers").over(Window.partitionBy("box")) / tile_numbers).alias("tiles")
+    wanted = needed.join(demand, "group").select("box", "group", tiles, F.pmod(F.hash("box"), "copies").alias("copy"))
+    copied = pages.join(demand, "group").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    return wanted.join(copied, ["group", "copy"]).withColumn("tile", F.pmod(F.xxhash64("group", "page"), "tiles"))
+
+
+def _bounded_silhouettes(boxed: DataFrame, dealt: DataFrame) -> DataFrame:
+    """Each point's ``silhouette``, and the ``error`` that it can have at most."""
+    parts = _per_tile(boxed, dealt, _measure_tile, _PARTS).repartition("id")
+    means = parts.groupBy("id", "rival").agg(*(F.sum(name).alias(name) for name in Bounds._fields))
+    sides = {"own": F.isnull("rival"), "other": F.isnotnull("rival")}
+    least = (F.min(F.when(sides[side], F.col(x))).alias(f"{side}_{x}") for side in sides for x in Bounds._fields)
+    value, lowest, highest = _silhouette("likely", "likely"), _silhouette("high", "low"), _silhouette("low", "high")
+    error = F.greatest(value - lowest, highest - value).alias("error")
+    return materialize(means.groupBy("id").agg(*least).select("id", value.alias("silhouette"), error))
+
+
+def _scores(points: DataFrame, groups: DataFrame, dimensions: int, tolerance: float, page_rows: int) -> DataFrame:
+    even_share = points.count() // shuffle_width(points.sparkSession)
+    pending = with_boxes(points, dimensions, min(max(even_share, _LEAST_BOX_POINTS), _MOST_BOX_POINTS))
+    tile_rows, resolution, settled = _PAGES_PER_TILE * page_rows, _FIRST_RESOLUTION, None
+    needed = _needed_clusters(pending, groups, tile_rows)
+    while True:
+        pages = micro_cluster_pages(points, groups, dimensions, resolution, page_rows)
+        scored = _bounded_silhouettes(pending, _dealt(needed, pages, tile_rows * (dimensions + 2)))
+        good = scored.where(F.col("error") <= tolerance)
+        settled = good if settled is None else settled.union(good)
+        if (worst := scored.agg(F.max("error")).first()[0]) <= tolerance:
+            return settled.drop("error")
+        pending = materialize(pending.join(good, "id", "left_anti"))
+        needed = materialize(needed.join(pending, "box", "left_semi"))
+        # The error falls with the square of the cells' size.
+        resolution *= 0.7 * math.sqrt(tolerance / worst)
 
 
 def with_silhouette(
-    df: DataFrame, features: Sequence[ColumnLike], label: str, tolerance: float = TOLERANCE, seed: int = 0
+    df: DataFrame, features: Sequence[ColumnLike], label: str, tolerance: float = TOLERANCE, page_rows: int = PAGE_ROWS
 ) -> DataFrame:
     """Add ``silhouette`` and the overall ``mean_silhouette`` to the complete rows that have a label.
 
-    Both are certain to be within ``tolerance`` of the exact values. A row alone in its cluster scores 0. With a single
-    cluster all scores are null.
+    Both are certain to be within ``tolerance`` of the exact values, which 0 asks for. A row alone in its cluster scores
+    0. With a single cluster all scores are null. The time is linear in the rows for clusters that lie apart in a few
+    dimensions; where all overlap, every row meets a summary of every cluster.
     """
     if tolerance < 0:
         raise ValueError("The tolerance cannot be negative.")
-    rows = df.where(F.col(label).isNotNull())
-    point, group = F.array(*(as_column(feature).cast("double") for feature in features)), F.xxhash64(label)
-    points, size = weighted_points(rows, features, group), _FIRST_MICRO_CLUSTERS
-    while True:
-        bounded = materialize(rows.withColumn("silhouette", _score(point, group, condense(points, size, seed))))
-        if bounded.where(F.col("silhouette.error") > tolerance).isEmpty():
-            scored = bounded.withColumn("silhouette", F.col("silhouette.value"))
-            return attach(scored, scored.agg(F.avg("silhouette").alias("mean_silhouette")))
-        size *= _REFINEMENT
+    # Adding zero turns -0.0 into 0.0, so that equal points have equal names.
+    centre, group = F.array(*(as_column(feature).cast("double") + 0.0 for feature in features)), F.xxhash64(label)
+    rows = df.where(F.col(label).isNotNull()).withColumn("_point", F.concat_ws(" ", group, centre.cast("string")))
+    counted = rows.groupBy("_point", group.alias("group"), centre.alias("centre")).agg(F.count("*").alias("weight"))
+    points = materialize(counted.withColumn("id", F.monotonically_increasing_id()))
+    groups = centroids(points, len(features))
+    if groups.count() < 2:
+        scored = rows.withColumn("silhouette", F.lit(None).cast("double"))
+        return scored.withColumn("mean_silhouette", F.col("silhouette")).drop("_point")
+    scores = _scores(points.drop("_point"), groups, len(features), tolerance, page_rows)
+    known = materialize(points.join(scores, "id").select("_point", "weight", "silhouette"))
+    scored = look_up(rows, known.drop("weight"), "_point").drop("_point")
+    return attach(scored, known.selectExpr("sum(weight * silhouette) / sum(weight) AS mean_silhouette"))

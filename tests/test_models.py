@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metricloom.operators import hierarchy, logistic, silhouette
 from metricloom.operators.encoding import numeric_terms
 from metricloom.operators.kmeans import KMeans, fit_kmeans, with_kmeans
-from metricloom.operators.linkage import Box, Cluster
+from metricloom.operators.linkage import Box, Cluster, Rule
 from metricloom.operators.pca import principal_components
 from metricloom.operators.regression import coefficient_table, fit_linear_models
 from metricloom.plans import cars, embeddings, shop
@@ -243,7 +243,7 @@ def test_linking_weighted_points_equals_linking_their_copies(copies, cut, seed):
     points = np.random.default_rng(seed).normal(size=(len(copies), 2))
     clusters = [Cluster(at, 0.0, np.array([[count, 0, *points[at]]])) for at, count in enumerate(copies)]
     box, roots = Box(clusters, np.full(2, -np.inf), np.full(2, np.inf)), np.arange(len(copies))
-    box.link(cut)
+    box.link(Rule.up_to(cut))
     for merge in reversed(box.merges):
         roots[merge.id] = roots[merge.keeper]
     branches = roots.repeat(copies)
@@ -275,7 +275,7 @@ def linked(spark, points: np.ndarray, **options) -> tuple[pd.Series, bool]:
 def test_overlapping_points_are_linked_as_from_all_pairs_in_one_box_or_many(spark, seed, per_box, cut):
     points = overlapping_sizes(3_001, seed)
     found, exact = linked(spark, points, distance=cut, clusters_per_box=per_box)
-    assert agreement(found, textbook.linkage_by_chains(points, cut)) == 1 and exact == (cut < 9)
+    assert agreement(found, textbook.linkage_by_chains(points, cut)) == 1 and exact
 
 
 def test_any_number_of_clusters_can_be_asked_for(spark):
