@@ -1,17 +1,30 @@
-"""Principal components of unscaled vectors."""
+"""Principal components of unscaled vectors.
 
+Narrow vectors are reduced to their scatter matrix in one pass. For wide ones that matrix is never formed: each pass
+multiplies it with a block of directions, as X'(XV), and the components are the best ones within the subspace that these
+blocks span. The next block is what they still lack, their residuals, so the subspace is a block Krylov space.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from metricloom.functions.numeric import ColumnLike
+from metricloom.functions.numeric import ColumnLike, as_column
 from metricloom.functions.vectors import project
-from metricloom.operators.linear_algebra import scatter_matrix
+from metricloom.operators.linear_algebra import scatter_matrix, sum_matrices
+
+WIDEST_SCATTER = 512
 
 # Shares and loadings that differ by less than this are equal but for rounding.
 _NOISE = 1e-12
 
+# A component is settled once its residual is below this share of the greatest variance.
+_SETTLED = 1e-10
+_LEAST_BLOCK, _MOST_BLOCK, _SPARE_COMPONENTS = 64, 512, 16
+_MOST_PASSES = 300
+
 
 @dataclass(frozen=True)
 class Components:
@@ -20,27 +33,78 @@ class Components:
     mean: np.ndarray
     directions: np.ndarray
     variances: np.ndarray
+    total_variance: float
+
+    @classmethod
+    def within(cls, basis: np.ndarray, covariance: np.ndarray, mean: np.ndarray, total_variance: float) -> "Components":
+        """The components in the span of orthonormal rows, given the covariance of the coordinates along them."""
+        strengths, columns = np.linalg.eigh(covariance)
+        directions = columns.T[::-1] @ basis
+        leading = (np.abs(directions) >= np.abs(directions).max(axis=1, keepdims=True) - _NOISE).argmax(axis=1)
+        signs = np.sign(directions[np.arange(len(directions)), leading])
+        return cls(mean, directions * signs[:, None], np.maximum(strengths[::-1], 0), total_variance)
 
     def share(self, count: int) -> float:
         """The share of all variance that the first ``count`` components explain."""
-        return float(self.variances[:count].sum() / self.variances.sum()) if count else 0.0
+        return min(float(self.variances[:count].sum() / self.total_variance), 1.0) if count else 0.0
 
     def needed_for(self, share: float) -> int:
-        """The fewest components that explain ``share`` of the variance; 0 if there is none."""
-        if not self.variances.any():
+        """The fewest components that explain ``share`` of the variance, or all that there are; 0 without variance."""
+        if not self.total_variance:
             return 0
-        return int((self.variances.cumsum() / self.variances.sum()).searchsorted(share - _NOISE)) + 1
+        return int((self.variances[:-1].cumsum() / self.total_variance).searchsorted(share - _NOISE)) + 1
 
     def scores(self, vector: ColumnLike, count: int) -> Column:
         """A vector's centred projections on the first ``count`` components."""
         return project(vector, self.mean, self.directions[:count])
 
 
-def principal_components(df: DataFrame, vector: ColumnLike, width: int) -> Components:
-    """Fit the components of complete vectors from their scatter matrix."""
+def _beyond(basis: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Orthonormal rows for what some directions add to a basis. The second round removes the first one's rounding."""
+    for _ in range(2):
+        directions = directions / np.linalg.norm(directions, axis=1, keepdims=True)
+        directions -= directions @ basis.T @ basis
+        squares, mixes = np.linalg.eigh(directions @ directions.T)
+        directions = (mixes[:, squares > _NOISE] / np.sqrt(squares[squares > _NOISE])).T @ directions
+    return directions
+
+
+def _by_subspace_iteration(vectors: DataFrame, width: int, wanted: Callable[[Components], int]) -> Components:
+    anchor = np.array(first[0], float) if (first := vectors.first()) else np.zeros(width)
+    totals = sum_matrices(vectors, lambda rows: np.append(len(rows), (rows - anchor).sum(axis=0)), (width + 1,))
+    mean, degrees = anchor + totals[1:] / max(totals[0], 1), max(totals[0] - 1, 1)
+    total_variance = sum_matrices(vectors, lambda rows: np.square(rows - mean).sum(), (1,)).item() / degrees
+
+    def times_covariance(block: np.ndarray) -> np.ndarray:
+        return sum_matrices(vectors, lambda rows: block @ (rows - mean).T @ (rows - mean), block.shape) / degrees
+
+    rng, basis, images = np.random.default_rng(0), np.zeros((0, width)), np.zeros((0, width))
+    lacking = rng.standard_normal((_LEAST_BLOCK, width))
+    for _ in range(_MOST_PASSES):
+        block = _beyond(basis, lacking)
+        basis, images = np.vstack([basis, block]), np.vstack([images, times_covariance(block)])
+        found = Components.within(basis, images @ basis.T, mean, total_variance)
+        count = wanted(found)
+        # Only the leading directions are carried on, so the subspace follows the components wanted and not the width.
+        leading = found.directions[: 3 * count + 4 * _LEAST_BLOCK]
+        basis, images = leading, leading @ basis.T @ images
+        residuals = images - found.variances[: len(basis), None] * basis
+        unsettled = np.flatnonzero(np.linalg.norm(residuals, axis=1) > _SETTLED * found.variances[0])
+        is_roomy = count + _SPARE_COMPONENTS <= len(basis)
+        if len(found.directions) == width or is_roomy and not (unsettled < count).any():
+            return found
+        size = min(max(count + _SPARE_COMPONENTS, _LEAST_BLOCK), _MOST_BLOCK)
+        lacking = np.vstack([residuals[unsettled[:size]], rng.standard_normal((0 if is_roomy else size, width))])
+    raise ArithmeticError(f"The principal components did not settle in {_MOST_PASSES} passes.")
+
+
+def principal_components(
+    df: DataFrame, vector: ColumnLike, width: int, *, count: int | None = None, share: float = 1.0
+) -> Components:
+    """Fit at least the first ``count`` components of complete vectors, or else as many as explain ``share``."""
+    if width > WIDEST_SCATTER:
+        vectors = df.select(as_column(vector).alias("vector"))
+        return _by_subspace_iteration(vectors, width, lambda found: count or found.needed_for(share))
     scatter = scatter_matrix(df, vector, width)
-    strengths, columns = np.linalg.eigh(scatter.products / max(scatter.n - 1, 1))
-    directions = columns.T[::-1]
-    leading = (np.abs(directions) >= np.abs(directions).max(axis=1, keepdims=True) - _NOISE).argmax(axis=1)
-    signs = np.sign(directions[np.arange(width), leading])
-    return Components(scatter.mean, directions * signs[:, None], np.maximum(strengths[::-1], 0))
+    covariance = scatter.products / max(scatter.n - 1, 1)
+    return Components.within(np.eye(width), covariance, scatter.mean, covariance.trace())

@@ -1,16 +1,15 @@
-"""First looks at a table: completeness, frequencies, summaries and correlations."""
+"""First looks at a table: completeness, frequencies and summaries."""
 
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations_with_replacement
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.aggregates import mean, pearson, sample_variance
-from metricloom.functions.numeric import finite, is_finite, or_zero
+from metricloom.functions.aggregates import mean, sample_variance
+from metricloom.functions.numeric import is_finite, or_zero
 from metricloom.operators.joins import attach
 from metricloom.operators.ordering import QUARTILES, quantiles
 from metricloom.operators.reshape import stack, with_all_keys
@@ -109,26 +108,3 @@ def describe_categorical(df: DataFrame, columns: Sequence[str], by: Sequence[str
         (-F.col("top.rarity")).alias("top_count"),
         (-F.col("top.rarity") / F.col("n")).alias("top_share"),
     )
-
-
-def correlations(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The Pearson matrix in long form, from one pass. Each pair uses the ``n`` rows where both are finite."""
-    values = df.select(*by, *(finite(F.col(name).cast("double")).alias(name) for name in columns))
-    pairs = list(combinations_with_replacement(columns, 2))
-    observations = ", ".join(f"{at}, `{a}`, `{b}`" for at, (a, b) in enumerate(pairs))
-    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
-    half = (
-        values.selectExpr(*by, f"stack({len(pairs)}, {observations}) AS (pair, x, y)")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy(*by, "pair")
-        .agg(F.count("*").alias("n"), pearson("x", "y").alias("r"))
-    )
-    if not by:
-        half = with_all_keys(half, "pair", range(len(pairs)))
-    return half.withColumn("names", F.explode(F.array_distinct(F.array(names, F.reverse(names))))).select(
-        *by,
-        F.col("names")[0].alias("column_a"),
-        F.col("names")[1].alias("column_b"),
-        or_zero("n").alias("n"),
-        F.when(F.col("names")[0] == F.col("names")[1], F.signum("r")).otherwise(F.col("r")).alias("r"),
-    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metricloom.functions.text import first_token
 from metricloom.operators.contingency import chi2_independence
+from metricloom.operators.correlation import correlations
 from metricloom.operators.distributions import box_stats
 from metricloom.operators.encoding import Levels, all_dummies, clean_label, find_levels, numeric_terms, ordinal_code
 from metricloom.operators.factor_regression import FactorModel
@@ -16,7 +17,6 @@ from metricloom.operators.kmeans import KMeans, fit_kmeans, in_order, with_kmean
 from metricloom.operators.pca import principal_components
 from metricloom.operators.profiling import (
     complete_rows,
-    correlations,
     describe_categorical,
     describe_numeric,
     is_complete,
@@ -139,7 +139,7 @@ def car_pca_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every car's scores on the first two principal components of its measures; null if one is missing."""
     cars = read_table(spark, data, "cars")
     vector = F.array(*MEASURES)
-    components = principal_components(complete_rows(cars, MEASURES), vector, len(MEASURES))
+    components = principal_components(complete_rows(cars, MEASURES), vector, len(MEASURES), count=2)
     scores = F.when(is_complete(cars, MEASURES), components.scores(vector, 2))
     return cars.select("car_id", scores[0].alias("pc1"), scores[1].alias("pc2"))
 
@@ -207,14 +207,16 @@ def car_kmeans_silhouette(spark: SparkSession, data: Data, *, k: int = 3, seed:
 
 
 def car_hierarchical_clusters(
-    spark: SparkSession, data: Data, *, distance: float | None = None, clusters: int | None = None
+    spark: SparkSession, data: Data, *, distance: float | None = None, clusters: int | None = None, exact: bool = True
 ) -> DataFrame:
     """Label every car by average linkage of its size, cut at ``distance`` (9.5 unless ``clusters`` is given).
 
-    Whether the result is exact or approximate is logged, and kept as ``exact`` in the cluster column's metadata.
+    Without ``exact``, close decisions between large clusters are made on estimates. Whether the result is certain to be
+    exact is logged, and kept as ``exact`` in the cluster column's metadata.
     """
     if distance is None and clusters is None:
         distance = CUT_DISTANCE
-    labels, exact = average_linkage(_measured_cars(spark, data), "car_id", SIZE, distance=distance, clusters=clusters)
-    log.info("The hierarchical clusters are %s.", "exact" if exact else "approximate between large clusters")
-    return labels.withMetadata("cluster", {"exact": exact})
+    cars = _measured_cars(spark, data)
+    found = average_linkage(cars, "car_id", SIZE, distance=distance, clusters=clusters, exact=exact)
+    log.info("The hierarchical clusters are %s.", "exact" if found.exact else "approximate between large clusters")
+    return found.labels.withMetadata("cluster", {"exact": found.exact})

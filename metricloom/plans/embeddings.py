@@ -21,7 +21,7 @@ def embedding_cluster_stats(spark: SparkSession, data: Data, *, width: int = 64)
 def embedding_pca_variance_share(spark: SparkSession, data: Data, *, share: float = 0.9, width: int = 64) -> DataFrame:
     """Every vector's scores on the fewest principal components that explain ``share`` of the variance."""
     vectors = _vectors(spark, data, width)
-    components = principal_components(vectors, "embedding", width)
+    components = principal_components(vectors, "embedding", width, share=share)
     count = components.needed_for(share)
     return vectors.where(F.lit(count > 0)).select(
         "vec_id",
