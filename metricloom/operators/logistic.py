@@ -1,4 +1,4 @@
-"""Logistic regression by Newton's method on covariate patterns, and scoring from a coefficient table."""
+"""Logistic regression by Newton's method on covariate patterns."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricloom.functions.tails import normal_tail
@@ -150,9 +150,3 @@ def with_wald_tests(estimates: DataFrame) -> DataFrame:
         .withColumns({"p_value": normal_tail("z"), "aic": 2 * (F.col("size") + F.col("loss"))})
         .drop("size")
     )
-
-
-def linear_predictor(coefficients: Mapping[str, float], term: Callable[[str], Column]) -> Column:
-    """A row's log-odds: each coefficient times the column that ``term`` makes of its name."""
-    parts = (F.lit(value) if name == INTERCEPT else value * term(name) for name, value in coefficients.items())
-    return sum(parts, F.lit(0.0))

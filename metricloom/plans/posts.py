@@ -8,25 +8,71 @@ from pyspark.sql import functions as F
 from metricloom.functions.numeric import logit, sigmoid
 from metricloom.functions.tails import normal_tail
 from metricloom.operators.activity import action_counts
+from metricloom.operators.sparse_design import Design, factor, intercept, one_model, with_effects
+from metricloom.operators.sparse_logistic import sparse_ridge_logistic
+from metricloom.session import materialize, output_folder
+from metricloom.sources.sinks import store_table
 from metricloom.sources.tables import Data, read_log
 
 
+def _viewed_pairs(spark: SparkSession, data: Data) -> DataFrame:
+    """Every user and post with a view, and whether the user ever ``liked`` the post."""
+    actions = read_log(spark, data, "feed_actions").where("post_id IS NOT NULL AND action IN ('view', 'like')")
+    counts = actions.groupBy("user_id", "post_id").agg(*action_counts())
+    return counts.where("views > 0").selectExpr("user_id", "post_id", "likes > 0 AS liked")
+
+
 def post_like_log_odds(spark: SparkSession, data: Data, *, confidence: float = 0.95) -> DataFrame:
     """Each post's chance of being liked by a viewer, as log-odds with a test against even odds and an interval.
 
     A user counts once per post, and a like counts only if that user also viewed it. The interval is set around the
     log-odds and turned back into probabilities. A post that nobody or everybody liked has only its probability.
     """
-    actions = read_log(spark, data, "feed_actions").where("post_id IS NOT NULL AND action IN ('view', 'like')")
-    viewers = actions.groupBy("post_id", "user_id").agg(*action_counts()).where("views > 0")
     log_odds, error = F.col("log_odds"), F.col("std_error")
     reach = round(NormalDist().inv_cdf((1 + confidence) / 2), 6) * error
     return (
-        viewers.groupBy("post_id")
-        .agg(F.count("*").alias("viewers"), F.count_if(F.col("likes") > 0).alias("likers"))
+        _viewed_pairs(spark, data)
+        .groupBy("post_id")
+        .agg(F.count("*").alias("viewers"), F.count_if("liked").alias("likers"))
         .withColumn("probability", F.col("likers") / F.col("viewers"))
         .withColumn("log_odds", logit("probability"))
         .withColumn("std_error", F.expr("sqrt(try_divide(1, likers) + try_divide(1, viewers - likers))"))
         .withColumn("p_value", normal_tail(log_odds / error))
         .withColumns({"prob_low": sigmoid(log_odds - reach), "prob_high": sigmoid(log_odds + reach)})
     )
+
+
+def _like_design(base_user: int | None = None, base_post: int | None = None) -> Design:
+    return {
+        "intercept": intercept(),
+        "user_effect": factor("user", "user_id", base_user),
+        "post_effect": factor("post", "post_id", base_post),
+    }
+
+
+def score_like_pairs(pairs: DataFrame, model: str | DataFrame) -> DataFrame:
+    """Add the effects and the ``probability`` of a like to any pairs of user_id and post_id, without fitting.
+
+    ``model`` is the table that ``like_propensity_scoring`` stored, or its path. An unknown user or post has effect 0.
+    """
+    coefficients = one_model(pairs.sparkSession.read.parquet(model) if isinstance(model, str) else model)
+    scored = with_effects(pairs, _like_design(), coefficients, "probability")
+    return scored.withColumn("probability", sigmoid("probability")).where(F.lit(not coefficients.isEmpty()))
+
+
+def like_propensity_scoring(
+    spark: SparkSession, data: Data, *, penalty: float = 1.0, model: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Tell each post's appeal from its viewers' readiness to like, and give every viewed pair its chance of a like.
+
+    The log-odds are an intercept plus one ridge-penalised effect per user and one per post; the least ids have effect
+    0. The coefficients are stored as ``like_model``. Given the path of such a ``model``, nothing is fitted. There are
+    no rows unless the model has seen pairs both with and without a like.
+    """
+    pairs = materialize(_viewed_pairs(spark, data))
+    if model:
+        return score_like_pairs(pairs, model)
+    design = _like_design(*pairs.agg(F.min("user_id"), F.min("post_id")).first())
+    outcomes = pairs.selectExpr("*", "bigint(liked) AS hits", "bigint(NOT liked) AS misses")
+    fitted = sparse_ridge_logistic(outcomes, design, penalty).select("term", "coefficient")
+    return score_like_pairs(pairs, store_table(fitted, output_folder(spark, output, "posts"), "like_model"))

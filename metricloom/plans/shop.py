@@ -12,23 +12,28 @@ from metricloom.operators.aa import Audit, false_positive_rate, subsample_moment
 from metricloom.operators.arms import ALPHA, Arms
 from metricloom.operators.encoding import dummies, find_levels, numeric_terms
 from metricloom.operators.factor_logistic import ridge_logistic
-from metricloom.operators.joins import attach, attach_to_rows, collect_at_most
-from metricloom.operators.linear_algebra import MOST_TERMS
-from metricloom.operators.logistic import covariate_patterns, linear_predictor
+from metricloom.operators.joins import attach, attach_to_rows, has_at_most
+from metricloom.operators.logistic import covariate_patterns
 from metricloom.operators.means import proportion_z_test
 from metricloom.operators.resampling import line_up_values
 from metricloom.operators.reshape import scopes, stack, variants, with_all_keys
+from metricloom.operators.sparse_design import COEFFICIENTS, factor, intercept, number, one_model, with_effects
+from metricloom.operators.sparse_logistic import sparse_ridge_logistic
 from metricloom.operators.stratified_logistic import stratified_logistic_models
 from metricloom.plans.inputs import VARIANTS, read_shop_users
 from metricloom.session import materialize, output_folder
 from metricloom.sources.sinks import store_table
-from metricloom.sources.tables import Data, read_table
+from metricloom.sources.tables import Data, literal_table, read_table
 
 SUSPECT_VERSION = "v2.8.0"
 
 # The purchase model in use, in log-odds, under the term names that ``purchase_logit_model`` reports.
 PURCHASE_COEFFICIENTS = {"intercept": -2.4, "os_iOS": 0.45, "os_web": 0.2, "variant": 0.38, "os_iOS:variant": -0.05}
 
+# With so few systems, Newton's method on dense dummies needs fewer passes than the sparse solver.
+_MOST_DENSE_SYSTEMS = 100
+
+_PURCHASE_TERM = r"\A(intercept\z|variant\z|os_|version_)"
 _SYSTEM = "operating_system"
 _BY_VARIANT = {"n_control": "n_0", "n_test": "n_1", "mean_control": "rate_0", "mean_test": "rate_1"}
 
@@ -192,38 +197,37 @@ def purchase_logit_model(spark: SparkSession, data: Data) -> DataFrame:
 def purchase_logit_l2(spark: SparkSession, data: Data, *, penalty: float = 1.0) -> DataFrame:
     """A ridge-penalised logistic model of purchase, which stays finite even for very rare app versions."""
     patterns = covariate_patterns(read_shop_users(spark, data), "purchase", [_SYSTEM, "version", VARIANTS.column])
-    terms = numeric_terms({"variant": VARIANTS.column}) + dummies(_SYSTEM, find_levels(patterns, [_SYSTEM]), "os")
-    return ridge_logistic(patterns, terms, "version", penalty)
-
-
-def _purchase_term(name: str) -> Column:
-    """The column behind a term name: 'variant', 'os_LEVEL', 'version_LEVEL' or 'os_LEVEL:variant'."""
-    if name == "variant":
-        return F.col(VARIANTS.column)
-    if name.endswith(":variant"):
-        return _purchase_term(name.removesuffix(":variant")) * F.col(VARIANTS.column)
-    for prefix, column in (("os_", _SYSTEM), ("version_", "version")):
-        if name.startswith(prefix):
-            return (F.col(column) == name.removeprefix(prefix)).cast("int")
-    raise ValueError(f"{name!r} is not a term of the purchase models.")
+    if has_at_most(patterns.select(_SYSTEM).distinct(), _MOST_DENSE_SYSTEMS):
+        terms = numeric_terms({"variant": VARIANTS.column}) + dummies(_SYSTEM, find_levels(patterns, [_SYSTEM]), "os")
+        return ridge_logistic(patterns, terms, "version", penalty)
+    first_system, first_version = patterns.agg(F.min(_SYSTEM), F.min("version")).first()
+    design = {
+        "intercept": intercept(),
+        "variant": number("variant", VARIANTS.column),
+        "system": factor("os", _SYSTEM, first_system),
+        "build": factor("version", "version", first_version),
+    }
+    return sparse_ridge_logistic(patterns, design, penalty)
 
 
 def purchase_scoring(spark: SparkSession, data: Data, *, coefficients: str | DataFrame | None = None) -> DataFrame:
     """Every user's purchase probability, and the purchases to expect from their operating system.
 
-    ``coefficients`` is a (term, coefficient) table, or its Parquet path, such as one model of the logistic jobs.
+    ``coefficients`` is a (term, coefficient) table, or its Parquet path, such as one model of the logistic jobs. It may
+    be of any length, for it is joined to the users and never collected.
     """
-    model = PURCHASE_COEFFICIENTS
-    if coefficients is not None:
-        table = spark.read.parquet(coefficients) if isinstance(coefficients, str) else coefficients
-        rows = collect_at_most(table.select("term", "coefficient"), MOST_TERMS, "coefficients")
-        model = {row.term: row.coefficient for row in rows}
-        if len(model) < len(rows) or None in model.values():
-            raise ValueError("The coefficient table must hold one model, with one value per term.")
+    if coefficients is None:
+        coefficients = literal_table(spark, PURCHASE_COEFFICIENTS.items(), COEFFICIENTS)
+    model = one_model(spark.read.parquet(coefficients) if isinstance(coefficients, str) else coefficients)
+    if unknown := model.where(~F.col("term").rlike(_PURCHASE_TERM)).first():
+        raise ValueError(f"{unknown.term!r} is not a term of the purchase models.")
+    factors = {"system": factor("os", _SYSTEM), "build": factor("version", "version")}
+    design = {"intercept": intercept(), "variant": number("variant", VARIANTS.column)} | factors
+    design |= {f"{name}_by_variant": slot.times(design["variant"]) for name, slot in factors.items()}
     is_known = F.col(_SYSTEM).isNotNull() & F.col(VARIANTS.column).isin(0, 1)
     scored = (
-        read_table(spark, data, "aa_conversion")
-        .select("row_id", _SYSTEM, F.when(is_known, linear_predictor(model, _purchase_term)).alias("log_odds"))
+        with_effects(read_table(spark, data, "aa_conversion"), design, model, "log_odds")
+        .select("row_id", _SYSTEM, F.when(is_known, F.col("log_odds")).alias("log_odds"))
         .withColumn("probability", sigmoid("log_odds"))
     )
     expected = scored.groupBy(_SYSTEM).agg(F.sum("probability").alias("expected_purchases"))
