@@ -2,11 +2,14 @@
 
 Paragraphs pass points for their length and commas to their ancestors. A container's points are discounted by the
 share of its text that is links, and the best container is kept along with its good siblings.
+
+Only markup that is certain, such as ``<nav>`` or a hidden element, is removed before scoring. A suspicious class or id
+merely lowers a score. It counts again once the container is chosen, and then only for blocks inside it or beside it.
 """
 
 import re
 from collections import Counter, defaultdict
-from itertools import chain
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,17 +26,25 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.8
 
+# What is left of a block's points if one of its names means chrome and nothing else, and if one merely mentions it.
+NAMED_WEIGHT, MENTIONED_WEIGHT = 0.1, 0.5
+
+# About the points of one sentence, and of two long ones.
+_SENTENCE_POINTS, _ARTICLE_POINTS = 1, 6
+
 # Tags, ARIA roles and words in class names and ids that mark what surrounds an article.
-_CHROME_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
-)
+_CHROME_TAGS = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 _CHROME_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
+    "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
+    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
+)
+# Words for a shape or a place, which add nothing to the meaning of a name.
+_LAYOUT_WORDS = frozenset(
+    "area bar block bottom box container left list page right section site slot thread top widget wrap wrapper".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A name that starts with one of these, such as 'has-sidebar' or 'tag-cookies', describes the page and not the element.
@@ -41,6 +52,7 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary th".split())
 _GROUPING_TAGS = _PARAGRAPH_TAGS | frozenset("dl figure hgroup ol ul".split())
 _TABLE_PARTS = frozenset("table tbody td tfoot thead tr".split())
+_CELL_TAGS = _TABLE_PARTS - {"table", "td"} | {"th"}
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -52,22 +64,33 @@ class _Paragraph(NamedTuple):
     link_length: int
 
 
-def _name_words(element: Element) -> set[str]:
-    # A heading's id is usually made from its text.
-    own_id = "" if element.tag in HEADINGS else element.attributes.get("id", "")
-    words = set()
-    for name in [*element.attributes.get("class", "").split(), own_id]:
-        parts = [part.lower() for part in _NAME_WORD.findall(name)]
-        if parts and parts[0] not in _DESCRIBING_WORDS:
-            words.update(parts)
-    return words
+def _names(element: Element, attribute: str) -> list[set[str]]:
+    """The words of each of an element's class names, or of its id."""
+    names = ([part.lower() for part in _NAME_WORD.findall(x)] for x in element.attributes.get(attribute, "").split())
+    return [set(words) - _LAYOUT_WORDS for words in names if words and words[0] not in _DESCRIBING_WORDS]
+
+
+def _mentions(element: Element, words: frozenset[str], attributes: tuple[str, ...] = ("class", "id")) -> bool:
+    return any(name & words for attribute in attributes for name in _names(element, attribute))
+
+
+def _weight(element: Element) -> float:
+    """How far an element's names let it count. Those of headings and table parts describe text, not layout."""
+    if element.tag in HEADINGS or element.tag in _CELL_TAGS or not _mentions(element, _CHROME_WORDS):
+        return MENTIONED_WEIGHT if element.tag in ("form", "header") else 1
+    is_named = any(name and name <= _CHROME_WORDS for name in _names(element, "class") + _names(element, "id"))
+    return NAMED_WEIGHT if is_named else MENTIONED_WEIGHT
+
+
+def _is_main(element: Element) -> bool:
+    return "main" in (element.tag, element.attributes.get("role"))
 
 
 def _is_article(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
 
 
-def _looks_like_chrome(element: Element) -> bool:
+def _is_certain_chrome(element: Element) -> bool:
     attributes = element.attributes
     return (
         element.tag in _CHROME_TAGS
@@ -75,42 +98,32 @@ def _looks_like_chrome(element: Element) -> bool:
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or _INVISIBLE.search(attributes.get("style", "")) is not None
-        or not _CHROME_WORDS.isdisjoint(_name_words(element))
     )
 
 
-def _wrappers(page: Page) -> list[bool]:
-    """Which elements enclose the article: by holding the main part, a titled article, or the title and most text."""
-    count = len(page.elements)
-    titled, wraps, lengths = [False] * count, [False] * count, [0] * count
-    for number, text in chain.from_iterable(page.paragraphs):
-        lengths[number] += len(text.strip())
-    total = sum(lengths)
-    for number in reversed(range(1, count)):
-        tag, parent = page.elements[number].tag, page.elements[number].parent
-        holds_most = tag in ("div", "form") and 2 * lengths[number] > total
-        wraps[number] |= tag == "main" or titled[number] and (tag == "article" or holds_most)
-        titled[parent] |= titled[number] or tag == "h1"
-        wraps[parent] |= wraps[number]
-        lengths[parent] += lengths[number]
-    return wraps
-
-
-def _chrome(page: Page) -> list[bool]:
-    """Which elements lie in menus, adverts and the like. What encloses the article never does, whatever its name."""
-    chrome = [False] * len(page.elements)
-    for number, (element, wraps) in enumerate(zip(page.elements, _wrappers(page))):
-        chrome[number] = chrome[element.parent] or not wraps and _looks_like_chrome(element)
-    return chrome
-
-
-def _paragraphs(page: Page) -> list[_Paragraph]:
-    chrome, found = _chrome(page), []
+def _holders(elements: list[Element], is_wanted: Callable[[Element], bool]) -> list[bool]:
+    """Which elements are, or hold, a wanted one."""
+    holds = list(map(is_wanted, elements))
+    for number in reversed(range(1, len(elements))):
+        holds[elements[number].parent] |= holds[number]
+    return holds
+
+
+def _paragraphs(page: Page, holds_main: list[bool]) -> list[_Paragraph]:
+    """The text outside certain chrome. A line that is all inline chrome, such as a lone 'Reply' link, goes too."""
+    elements, found = page.elements, []
+    removed, in_code, in_named = ([False] * len(elements) for _ in range(3))
+    for number, element in enumerate(elements):
+        removed[number] = removed[element.parent] or not holds_main[number] and _is_certain_chrome(element)
+        in_code[number] = in_code[element.parent] or element.tag in ("code", "pre")
+        if element.block != number and not in_code[number]:
+            in_named[number] = in_named[element.parent] or _weight(element) == NAMED_WEIGHT
     for runs in page.paragraphs:
-        shown = [(page.elements[number], text) for number, text in runs if not chrome[number]]
-        if whole := " ".join("".join([text for _, text in shown]).split()):
-            linked = sum(len(" ".join(text.split())) for element, text in shown if element.in_link)
-            found.append(_Paragraph(shown[0][0].block, whole, linked))
+        shown = [run for run in runs if not removed[run.element]]
+        if any(text.strip() and not in_named[number] for number, text in shown):
+            whole = " ".join("".join([text for _, text in shown]).split())
+            linked = sum(len(" ".join(text.split())) for number, text in shown if elements[number].in_link)
+            found.append(_Paragraph(elements[shown[0].element].block, whole, linked))
     return found
 
 
@@ -120,32 +133,44 @@ def _points(text: str) -> float:
 
 
 class _Tree:
-    """The blocks of a page, with the text, links and points below each."""
+    """The blocks of a page, with the text, links and points below each.
 
-    def __init__(self, elements: list[Element], paragraphs: list[_Paragraph]):
+    ``weight`` is a block's own, and ``standing`` the least of it and all that enclose it.
+    """
+
+    def __init__(self, elements: list[Element], paragraphs: list[_Paragraph], holds_main: list[bool]):
         self.elements, self.above = elements, [elements[element.parent].block for element in elements]
         self.length, self.link_length, self.points = Counter(), Counter(), defaultdict(float)
         self.links = Counter(element.block for element in elements if element.tag == "a")
-        self.container, self.article = [0] * len(elements), [0] * len(elements)
+        self.is_titled = _holders(elements, lambda element: element.tag in HEADINGS)
+        self.weight = [1 if is_exempt else _weight(element) for element, is_exempt in zip(elements, holds_main)]
+        self.container, self.article, self.standing = [0] * len(elements), [0] * len(elements), [1] * len(elements)
+        arriving = [1] * len(elements)
         for number, element in enumerate(elements):
-            above = self.above[number]
-            self.container[number] = self.container[above] if element.tag in _GROUPING_TAGS else number
+            above, is_grouping = self.above[number], element.tag in _GROUPING_TAGS
+            self.container[number] = self.container[above] if is_grouping else number
+            arriving[number] = arriving[above] * self._passed_on(number) if is_grouping else 1
             self.article[number] = number if _is_article(element) else self.article[above]
+            self.standing[number] = min(self.weight[number], self.standing[above])
         for block, text, link_length in paragraphs:
             self.length[block] += len(text)
             self.link_length[block] += link_length
-            self._pass_up(self.container[block], _points(text))
+            self._pass_up(self.container[block], arriving[block] * _points(text) * max(1 - link_length / len(text), 0))
         for number in reversed(range(1, len(elements))):
             if number in self.length:
                 for figure in (self.length, self.link_length, self.links):
                     figure[self.above[number]] += figure[number]
 
+    def _passed_on(self, block: int) -> float:
+        """The share of a block's points that reaches its parent. Named chrome does nothing for what holds it."""
+        return 0 if self.weight[block] == NAMED_WEIGHT else self.weight[block]
+
     def _pass_up(self, block: int, points: float) -> None:
         for share in ANCESTOR_SHARES:
             self.points[block] += share * points
             if block == 0:
                 return
-            block = self.above[block]
+            block, points = self.above[block], points * self._passed_on(block)
 
     def link_density(self, block: int) -> float:
         return self.link_length[block] / max(self.length[block], 1)
@@ -154,20 +179,24 @@ class _Tree:
         return self.points.get(block, 0) * (1 - self.link_density(block))
 
     def _claim(self, block: int) -> float:
-        """The score, raised where the markup itself calls a block the content."""
-        named = not _CONTENT_WORDS.isdisjoint(_name_words(self.elements[block]))
-        bonus = 25 * bool(self.article[block]) + 10 * named
-        return self.score(block) + bonus * (1 - self.link_density(block))
-
-    def best_container(self) -> int:
-        """The block with the best claim, widened to its article, to its table, or through wrappers that add nothing."""
-        best = max(sorted(self.points), key=self._claim)
+        """The score, raised where the markup itself calls a block the content, and lowered by suspicious names.
+
+        A block's own name counts twice. However long one in named chrome is, it claims less than a short article.
+        """
+        element, score = self.elements[block], self.score(block)
+        bonus = 25 * bool(self.article[block]) + 10 * _mentions(element, _CONTENT_WORDS)
+        bonus = (bonus if _is_article(element) else min(bonus, 10 * score)) * (1 - self.link_density(block))
+        claim = self.weight[block] * self.standing[block] * (score + bonus)
+        return claim / (1 + claim / _ARTICLE_POINTS) if self.standing[block] == NAMED_WEIGHT else claim
+
+    def _widened(self, best: int) -> int:
+        """A block widened to its article, to its table, or through wrappers that add nothing."""
         if self.elements[self.article[best]].tag == "article":
             return self.article[best]
         while best and not _is_article(self.elements[best]):
             above = self.above[best]
             is_minor_cell = self.elements[best].tag in _TABLE_PARTS and self.score(best) < 10
-            if self.length[above] > self.length[best] and not is_minor_cell:
+            if self.length[above] > self.length[best] and not is_minor_cell or self.weight[above] < 1:
                 break
             best = above
         return best
@@ -175,7 +204,7 @@ class _Tree:
     def _joins(self, block: int, best: int) -> bool:
         """Whether a sibling of the best container continues it: a container that scores well, or plain prose."""
         tag, best_tag = self.elements[block].tag, self.elements[best].tag
-        if _is_article(self.elements[best]) and tag != best_tag:
+        if _is_article(self.elements[best]) and tag != best_tag or self.weight[best] < 1:
             return False
         if tag in _GROUPING_TAGS or tag == best_tag == "section" or _is_article(self.elements[self.above[best]]):
             return self.link_density(block) < 0.5
@@ -185,13 +214,35 @@ class _Tree:
         is_prose = self.elements[block].tag in _PARAGRAPH_TAGS
         return not is_prose and self.links[block] > 1 and self.link_density(block) > MENU_LINK_DENSITY
 
+    def _belongs(self, block: int) -> bool:
+        """Whether a block in or beside the best container is part of the article, whatever its names suggest."""
+        element = self.elements[block]
+        if self.weight[block] == 1 or element.tag == "td" and self.link_density(block) == 0 and self.article[block]:
+            return True
+        if element.tag == "header" or _mentions(element, frozenset({"header"})):
+            # A header is the article's own, with its title and lead, if the markup ties it to the article.
+            return self.is_titled[block] and (bool(self.article[block]) or _mentions(element, _CONTENT_WORDS))
+        if self.weight[block] == NAMED_WEIGHT or element.tag == "form":
+            return False
+        # Sections get their ids from their titles, as 'market-share' does, whereas a class states a purpose.
+        is_section = (element.tag == "section" or self.is_titled[block]) and self.score(block) >= _SENTENCE_POINTS
+        return is_section and self.link_density(block) < 0.5 and not _mentions(element, _CHROME_WORDS, ("class",))
+
     def kept_blocks(self) -> set[int]:
-        """The best container and the siblings that join it, with all that they hold except lists of links."""
-        best, kept = self.best_container(), set()
+        """The best container and the siblings that join it, with all that belongs in them."""
+        winner = max(sorted(self.points), key=self._claim)
+        if self.standing[winner] == NAMED_WEIGHT:
+            is_declared_elsewhere = any(self.standing[article] == 1 for article in set(self.article) - {0})
+            if is_declared_elsewhere or self.score(winner) < _ARTICLE_POINTS:
+                return set()
+        best, kept, above_winner = self._widened(winner), set(), {winner}
+        while winner:
+            above_winner.add(winner := self.above[winner])
         for block in sorted(self.length):
             above = self.above[block]
             is_sibling = block and best and above == self.above[best] and self._joins(block, best)
-            if (block == best or above in kept or is_sibling) and not self._is_menu(block):
+            is_candidate = (block == best or above in kept or is_sibling) and not self._is_menu(block)
+            if is_candidate and (block in above_winner or self._belongs(block)):
                 kept.add(block)
         return kept
 
@@ -199,10 +250,10 @@ class _Tree:
 def main_text(source: str) -> str:
     """The paragraphs of a page's article in their order, one per line, with white space folded; empty if none."""
     page = Page(source)
-    paragraphs = _paragraphs(page)
-    if not paragraphs:
+    holds_main = _holders(page.elements, _is_main)
+    if not (paragraphs := _paragraphs(page, holds_main)):
         return ""
-    kept = _Tree(page.elements, paragraphs).kept_blocks()
+    kept = _Tree(page.elements, paragraphs, holds_main).kept_blocks()
     return "\n".join(paragraph.text for paragraph in paragraphs if paragraph.block in kept)
 
 
@@ -215,6 +266,6 @@ def extract_main_text(pages: DataFrame, *, html: str = "html", text: str = "text
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments go. A null or empty page,
     or one without an article, gives the empty text. Of containers that tie, the first wins. Every row stays, repeated
-    or not, other columns pass through, and nothing is shuffled.
+    or not, an empty table stays empty, other columns pass through, and nothing is shuffled.
     """
     return pages.withColumn(text, per_text(_main_texts, "string", html))

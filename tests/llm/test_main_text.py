@@ -18,6 +18,19 @@ BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 TEXT = f"{FIRST}\n{SECOND}"
 LINKS = "".join(f'<li><a href="/{n}">Another story that you may like, number {n}, is here</a>' for n in range(9))
 FRAGMENTS = "<p> </p> <div> </div> <article> <li> <td> <a href=x> <br> <!-- < > = \" & é x,".split()
+MISLEADING = [
+    f'{attribute}="{name}"'
+    for attribute in ("class", "id")
+    for name in "sidebar-right ad-free navOpen modal-closed fixed-header social comments-enabled grid".split()
+]
+CHROME = [
+    "",
+    f"<nav><ul>{LINKS}</ul></nav>",
+    f'<div class="ad-slot"><p>{SECOND}</p></div>',
+    f'<div class="related-posts"><h3>More</h3><ul>{LINKS}</ul></div>',
+    f'<ol class="comment-list"><li>{BODY * 6}</ol>',
+    f'<div id="comments"><h3>Comments</h3><div class="comment">{BODY * 6}</div></div>',
+]
 
 PAGES = {
     "no markup": ("just  words", "just words"),
@@ -43,6 +56,40 @@ PAGES = {
         f'<div id="content-sidebar-wrap"><div><h1>Flood</h1>{BODY}</div><div id="sidebar">More</div></div>',
         f"Flood\n{TEXT}",
     ),
+    "an article with a state in its class": (
+        f'<article class="post comments-open"><h2>Flood</h2>{BODY}</article><p>Made in 2020',
+        f"Flood\n{TEXT}",
+    ),
+    "a form around everything": (
+        f'<form id="aspnetForm"><nav>Home</nav><div><h2>Flood</h2>{BODY}</div></form>',
+        f"Flood\n{TEXT}",
+    ),
+    "a main role": (f'<div class="layout-sidebar"><div role="main">{BODY}</div><div>More</div></div>', TEXT),
+    "a site name outside the wrapper": (
+        f'<h1>The Daily</h1><div class="content-sidebar-wrap"><div><h2>Flood</h2>{BODY}</div><aside>x</aside></div>',
+        f"Flood\n{TEXT}",
+    ),
+    "sections named after their titles": (
+        f'<article>{BODY}<section id="related-work"><p>{FIRST}</section><div id="market-share"><h2>Share</h2>{BODY}',
+        f"{TEXT}\n{FIRST}\nShare\n{TEXT}",
+    ),
+    "table headers and highlighted code": (
+        f'<article>{BODY}<table><tr class="header"><th>Day<tr><td class="comment">Wet</table>'
+        '<pre><span class="hljs-comment"># rain</span></pre>',
+        f"{TEXT}\nDay\nWet\n# rain",
+    ),
+    "titled comments and adverts in the article": (
+        f'<article>{BODY}<aside><article><h1>Sale</h1>{BODY}</article></aside><p><a class="reply">Reply</a></p>'
+        f'<section id="comments"><article><h1>First</h1>{BODY * 40}</article></section></article>',
+        TEXT,
+    ),
+    "a comment service beside the article": (f'<div>{BODY}</div><div id="disqus_thread">{BODY * 40}</div>', TEXT),
+    "the article's own header": (
+        f"<header><h1>The Daily</h1></header><article><header><h1>Flood</h1><p>In short</header>{BODY}</article>",
+        f"Flood\nIn short\n{TEXT}",
+    ),
+    "a header that is never closed": (f'<div id="header"><a href="/">Home</a><div>{BODY}</div>', TEXT),
+    "an empty article and an advert": (f'<div class="ad">{TEXT}</div><article></article>', ""),
     "a describing class": (f'<div class="has-sidebar tag-cookies">{BODY}</div>', TEXT),
     "a short article": (f'<div class="ad">{FIRST}</div><article><h1>Hi</h1><p><b>Hi<br></article>', "Hi\nHi"),
     "scripts and comments": (
@@ -66,6 +113,19 @@ def test_a_page_gives_its_article(name):
     assert main_text(source) == expected
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.lists(st.tuples(st.sampled_from(["div", "section", "form"]), st.sampled_from(MISLEADING)), max_size=4),
+    st.sampled_from(["article", "div", "main"]),
+    st.lists(st.sampled_from(CHROME), min_size=3, max_size=3),
+)
+def test_misleading_names_around_an_article_do_not_lose_it(wrappers, holder, chrome):
+    page = f"<{holder}><h2>Flood</h2>{BODY}{chrome[0]}{BODY}</{holder}>"
+    for tag, name in wrappers:
+        page = f"<{tag} {name}>{page}{chrome[1]}</{tag}>"
+    assert main_text(chrome[2] + page) == f"Flood\n{TEXT}\n{TEXT}"
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_gives_trimmed_lines(parts):
