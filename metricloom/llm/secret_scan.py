@@ -61,6 +61,7 @@ MASK = "[SECRET]"
 
 _TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
 _ASCII_CODES = 128
+_WINDOWS_PER_STRETCH = 64
 _UTF32_MARK = bytes.fromhex("0000feff")
 
 
@@ -136,10 +137,25 @@ def peak_entropy(token: Column, window: int, enough: float = math.inf) -> Column
     return _let(F.transform(F.split(token, ""), lambda character: F.ascii(character)), slide)
 
 
+def _has_random_window(run: Column, alphabet: Alphabet) -> Column:
+    """A run is searched in overlapping stretches, so that the dull parts of a long one cost next to nothing.
+
+    Equal stretches are searched once. One with k distinct characters is skipped if log2(k) bits would be too few.
+    """
+    window, bits, stride = alphabet.window, alphabet.bits, _WINDOWS_PER_STRETCH
+    stretches = F.regexp_extract_all(run, F.lit(f"(?=(.{{{window},{window + stride - 1}}})).{{1,{stride}}}"), 1)
+
+    def is_random(stretch: Column) -> Column:
+        is_varied = F.size(F.array_distinct(F.split(stretch, ""))) >= 2**bits
+        return F.when(is_varied, peak_entropy(stretch, window, bits) >= bits).otherwise(False)
+
+    return F.exists(F.array_distinct(stretches), is_random)
+
+
 def _looks_random(token: Column, alphabets: Sequence[Alphabet], allow_list: Sequence[str]) -> Column:
     def has_random_run(alphabet: Alphabet) -> Column:
         found = F.regexp_extract_all(token, F.lit(f"[{alphabet.characters}]{{{alphabet.window},}}"), 0)
-        return F.exists(found, lambda run: peak_entropy(run, alphabet.window, alphabet.bits) >= alphabet.bits)
+        return F.exists(found, lambda run: _has_random_window(run, alphabet))
 
     suspect = F.lit(False)
     for alphabet in alphabets:
@@ -218,7 +234,8 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``, the ``secret_spans`` of each whole text; a column of that name is replaced.
 
-    Every row stays, repeated or not, and other columns pass through. A null or empty text has no spans.
+    Every row stays, repeated or not, and other columns pass through. A null or empty text has no spans, and an empty
+    table stays empty.
     """
     return docs.withColumn("secrets", secret_spans(text_of(text), shapes, alphabets, allow_list))
 
