@@ -27,13 +27,12 @@ ship_with_tasks(__name__)
 
 CHARACTER_SIZES = (2, 3, 4)
 BUCKET_BITS = 18
-CALIBRATION_SHARE = 0.2
+FOLDS = 3
 
 _EPOCHS, _FEWEST_STEPS = 3, 120
 # Learning rates at the start, which fall linearly to zero. Weights are large because they multiply small shares.
 _WEIGHT_RATE, _BIAS_RATE = 4.0, 0.1
 _RIDGE = 2e-7
-_FEWEST_CALIBRATION_EXAMPLES = 3
 
 
 @dataclass(frozen=True)
@@ -94,18 +93,21 @@ def platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float
 
 
 def fit_ngram_model(examples: Examples) -> NgramModel:
-    """Train on four fifths of each class and calibrate on the rest, unless that leaves a class under three examples."""
-    classes = [np.flatnonzero(examples.labels == label) for label in (0, 1)]
-    if not all(map(len, classes)):
-        return NgramModel(np.zeros(2**BUCKET_BITS, np.float32), prior_margin(examples.labels))
-    held_back = np.zeros(len(examples.labels), bool)
-    if CALIBRATION_SHARE * min(map(len, classes)) < _FEWEST_CALIBRATION_EXAMPLES:
-        return _logistic_regression(_batches(examples, ~held_back))
-    for rows in classes:
-        held_back[rows[: int(CALIBRATION_SHARE * len(rows))]] = True
-    model = _logistic_regression(_batches(examples, ~held_back))
-    margins = np.concatenate([model.margins(bag) for bag, _ in _batches(examples, held_back)])
-    return NgramModel(model.weights, model.bias, *platt_scaling(margins, examples.labels[held_back]))
+    """The mean of one model per fold, each trained on the other folds, calibrated on their out-of-fold margins."""
+    labels, margins, models = examples.labels, np.zeros(len(examples.labels)), []
+    if len(set(labels)) < 2:
+        return NgramModel(np.zeros(2**BUCKET_BITS, np.float32), prior_margin(labels))
+    # Each class is dealt out in turn, so the folds are as alike as they can be.
+    folds = np.argsort(np.argsort(labels, kind="stable")) % FOLDS
+    for held_back in (folds == fold for fold in np.unique(folds)):
+        models.append(_logistic_regression(_batches(examples, ~held_back)))
+        margins[held_back] = np.concatenate([models[-1].margins(bag) for bag, _ in _batches(examples, held_back)])
+    scale, shift = platt_scaling(margins, labels)
+    if scale < 0:
+        # Margins that do worse than chance on unseen texts are no evidence either way.
+        scale, shift = 0.0, prior_margin(labels)
+    weights, bias = np.mean([model.weights for model in models], axis=0), np.mean([model.bias for model in models])
+    return NgramModel(weights, float(bias), scale, shift)
 
 
 def train_ngram_model(
@@ -141,7 +143,8 @@ def judge_quality(
 
     ``base_failed`` says that a text is too short or too repetitive, as a null or empty one always is. A text is kept
     if it did not fail and its probability reaches the threshold; figures exactly at a threshold pass. Columns with
-    these names are replaced and others pass through. Every row stays, repeated or not, and nothing is shuffled.
+    these names are replaced and others pass through. Every row stays, repeated or not, an empty table stays empty,
+    and nothing is shuffled.
     """
     fields = ", ".join([*(f"{name} long" for name in COUNTS), "probability double"])
     figures = per_text(partial(_measure, model), fields, text)
