@@ -18,10 +18,11 @@ from metricloom.llm.text_statistics import STATISTICS, text_statistics
 from metricloom.llm.training import labelled_sample, prior_margin, sigmoid
 
 TRAINING_ROWS = 20_000
+ROWS_PER_TREE = 4_000
 PENALTY = 0.002
 
 _TREES, _DEPTH, _SHRINKAGE = 40, 3, 0.3
-_ROWS_PER_TREE, _FEWEST_ROWS_PER_NODE = 4_000, 2
+_FEWEST_ROWS_PER_NODE = 2
 _MOST_NEWTON_STEPS, _MOST_SWEEPS, _TOLERANCE = 25, 100, 1e-3
 
 
@@ -89,12 +90,14 @@ def _leaves(statistics: dict[str, np.ndarray], errors: np.ndarray, rows: np.ndar
         yield from _leaves(statistics, errors, rows[condition.holds(statistics)[rows]], (*path, condition))
 
 
-def _candidate_rules(statistics: dict[str, np.ndarray], labels: np.ndarray, seed: int) -> list[Rule]:
+def _candidate_rules(
+    statistics: dict[str, np.ndarray], labels: np.ndarray, rows_per_tree: int, seed: int
+) -> list[Rule]:
     """The paths of boosted trees, each grown on some rows and statistics. Of rules that agree, the shortest stays."""
     random, margins, paths = np.random.default_rng(seed), np.full(len(labels), prior_margin(labels)), []
     for _ in range(_TREES):
         shares = sigmoid(margins)
-        rows = random.permutation(len(labels))[: min(_ROWS_PER_TREE, len(labels) - len(labels) // 4)]
+        rows = random.permutation(len(labels))[: min(rows_per_tree, len(labels) - len(labels) // 4)]
         names = random.permutation([*statistics])[: len(statistics) // 2 + 1].tolist()
         for leaf in filter(None, _leaves({name: statistics[name] for name in names}, labels - shares, rows)):
             inside = _fires(leaf, statistics)
@@ -141,9 +144,15 @@ def lasso_logistic(design: np.ndarray, labels: np.ndarray, penalty: float) -> tu
     return float(weights[0]), weights[1:]
 
 
-def fit_rules(statistics: dict[str, np.ndarray], labels: np.ndarray, penalty: float, seed: int = 0) -> RuleEnsemble:
+def fit_rules(
+    statistics: dict[str, np.ndarray],
+    labels: np.ndarray,
+    penalty: float,
+    seed: int = 0,
+    rows_per_tree: int = ROWS_PER_TREE,
+) -> RuleEnsemble:
     """Fit an ensemble to columns of statistics. Without examples of both classes it has no rules."""
-    rules = _candidate_rules(statistics, labels, seed) if len(set(labels)) == 2 else []
+    rules = _candidate_rules(statistics, labels, rows_per_tree, seed) if len(set(labels)) == 2 else []
     if not rules:
         return RuleEnsemble(prior_margin(labels), {})
     intercept, weights = lasso_logistic(np.column_stack([_fires(rule, statistics) for rule in rules]), labels, penalty)
@@ -160,10 +169,12 @@ def train_rule_ensemble(
     statistics: Sequence[str] = STATISTICS,
     penalty: float = PENALTY,
     training_rows: int = TRAINING_ROWS,
+    rows_per_tree: int = ROWS_PER_TREE,
     seed: int = 0,
 ) -> RuleEnsemble:
     """Fit to the statistics of a random sample of at most ``training_rows`` labelled documents.
 
+    Each tree is grown on three quarters of the sample, but on at most ``rows_per_tree``; the lasso sees all of it.
     A greater ``penalty`` leaves fewer rules. Null and contradictory labels are passed over, and repeated rows count
     once. Without examples of both classes every text gets the smoothed share of label 1, and without any, 0.5.
     """
@@ -171,13 +182,13 @@ def train_rule_ensemble(
     described = sample.select("draw", "label", text_statistics().alias("all")).select("draw", "label", "all.*")
     table = described.dropDuplicates(["draw"]).orderBy("draw").limit(training_rows).toArrow()
     columns = {name: table[name].to_numpy() for name in statistics}
-    return fit_rules(columns, table["label"].to_numpy().astype(float), penalty, seed)
+    return fit_rules(columns, table["label"].to_numpy().astype(float), penalty, seed, rows_per_tree)
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, *, text: str = "text") -> DataFrame:
     """Add ``quality_score``, the probability of label 1 for each whole text; a column of that name is replaced.
 
     Texts that fire the same rules tie. A null or empty text is scored with all statistics at 0. Every row stays,
-    repeated or not, other columns pass through, and nothing is shuffled.
+    repeated or not, an empty table stays empty, other columns pass through, and nothing is shuffled.
     """
     return docs.withColumn("quality_score", model.probability(text_statistics(text)))
