@@ -3,7 +3,7 @@
 Character n-grams stay within a word, so they are hashed once per distinct word and not once per occurrence.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,8 @@ ship_with_tasks(__name__)
 # The odd multipliers of the SplitMix64 generator.
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
+CHARACTERS_AT_ONCE = 2**20
+
 
 class Words(NamedTuple):
     """The words of some texts in order: each one's number in ``vocabulary``, and the number of its text."""
@@ -52,48 +54,76 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return (values ^ values >> np.uint64(32)) * _MULTIPLIERS[1]
 
 
+class _Stretch(NamedTuple):
+    """For the ``words`` in a stretch of the vocabulary: its part in their hashes, and the runs that start in it."""
+
+    words: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
+    buckets: np.ndarray
+
+
 class Bag:
     """A sparse matrix of texts by hash buckets, whose row holds the share of each bucket among a text's n-grams.
 
     The n-grams are the words, the runs of ``sizes`` characters in each '<word>', and with ``word_pairs`` every two
-    words in a row. A text without words has a row of zeros.
+    words in a row. A text without words has a row of zeros. Runs are hashed ``CHARACTERS_AT_ONCE`` and only the first
+    such stretch is kept, so a word of any length takes little more memory than its text.
     """
 
     def __init__(self, words: Words, sizes: Sequence[int], bucket_bits: int, word_pairs: bool = False):
-        def buckets_of(hashes: np.ndarray) -> np.ndarray:
-            return (scrambled(hashes) >> np.uint64(64 - bucket_bits)).astype(np.int32)
-
-        self.words, self.width = words, 2**bucket_bits
-        marked = "".join([f"<{word}>" for word in words.vocabulary.to_pylist()])
-        characters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
-        lengths = pc.utf8_length(words.vocabulary).to_numpy() + 2
-        numbers, starts = np.arange(len(lengths), dtype=np.int32), np.cumsum(lengths) - lengths
-        word_at = np.repeat(numbers, lengths)
-        places = (np.arange(len(characters)) - starts[word_at]).astype(np.uint64)
-        word_hashes = np.add.reduceat(scrambled(characters | places << np.uint64(32)), starts)
-
-        # One row per character, with the word itself and each run that starts there; -1 where there is none.
-        grams, rolling = np.full((len(characters), len(sizes) + 1), -1, np.int32), characters
-        grams[starts, -1] = buckets_of(word_hashes)
-        for size in range(2, max(sizes) + 1):
-            rolling = rolling[:-1] * _MULTIPLIERS[0] + characters[size - 1 :]
-            if size in sizes:
-                inside = word_at[: len(rolling)] == word_at[size - 1 :]
-                grams[: len(rolling), sizes.index(size)] = np.where(inside, buckets_of(rolling), -1)
-        self._gram_buckets = grams[grams >= 0]
-        self._gram_counts = 1 + sum(np.maximum(lengths - size + 1, 0) for size in sizes)
+        self.words, self.width, self._run_sizes, self._shift = words, 2**bucket_bits, sizes, np.uint64(64 - bucket_bits)
+        self._marked = "".join([f"<{word}>" for word in words.vocabulary.to_pylist()])
+        lengths = pc.utf8_length(words.vocabulary).to_numpy().astype(np.int64) + 2
+        self._bounds, self._first_stretch = np.append(0, np.cumsum(lengths)), None
+        word_hashes = np.zeros(len(lengths), np.uint64)
+        for stretch in self._stretches():
+            word_hashes[stretch.words] += stretch.hashes
+        self._word_buckets = self._buckets(word_hashes)
 
         firsts = np.flatnonzero(words.owners[1:] == words.owners[:-1]) if word_pairs else np.zeros(0, int)
         self._pair_owners = words.owners[firsts]
         pair_hashes = scrambled(word_hashes)[words.codes[firsts]] + word_hashes[words.codes[firsts + 1]]
-        self._pair_buckets = buckets_of(pair_hashes)
+        self._pair_buckets = self._buckets(pair_hashes)
         pairs = np.bincount(self._pair_owners, minlength=words.texts)
-        self.sizes = np.maximum(words.sums(self._gram_counts) + pairs, 1)
+        self.sizes = np.maximum(words.sums(1 + sum(np.maximum(lengths - size + 1, 0) for size in sizes)) + pairs, 1)
+
+    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
+        return (scrambled(hashes) >> self._shift).astype(np.int32)
+
+    def _stretch(self, start: int) -> _Stretch:
+        sizes = self._run_sizes
+        text = self._marked[start : start + CHARACTERS_AT_ONCE + max(sizes) - 1]
+        characters = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+        lengths_here = np.diff(self._bounds.clip(start, start + len(text)))
+        word_at, own = np.arange(len(lengths_here), dtype=np.int32).repeat(lengths_here), slice(CHARACTERS_AT_ONCE)
+        # One row per character, with each run that starts there; -1 where there is none.
+        runs, rolling = np.full((len(text), len(sizes)), -1, np.int32), characters
+        for size in range(2, max(sizes) + 1):
+            rolling = rolling[:-1] * _MULTIPLIERS[0] + characters[size - 1 :]
+            if size in sizes:
+                inside = word_at[: len(rolling)] == word_at[size - 1 :]
+                runs[: len(rolling), sizes.index(size)] = np.where(inside, self._buckets(rolling), -1)
+        characters, word_at, runs = characters[own], word_at[own], runs[own]
+        places = np.arange(start, start + len(word_at)) - self._bounds[word_at]
+        firsts = np.flatnonzero(np.diff(word_at, prepend=-1))
+        words, held = word_at[firsts], np.diff(firsts, append=len(word_at))
+        hashes = np.add.reduceat(scrambled(characters | places.astype(np.uint64) << np.uint64(32)), firsts)
+        left = self._bounds[words + 1] - start - firsts
+        return _Stretch(words, hashes, sum((left - size + 1).clip(0, held) for size in sizes), runs[runs >= 0])
+
+    def _stretches(self) -> Iterator[_Stretch]:
+        if self._marked:
+            self._first_stretch = self._first_stretch or self._stretch(0)
+            yield self._first_stretch
+        yield from map(self._stretch, range(CHARACTERS_AT_ONCE, len(self._marked), CHARACTERS_AT_ONCE))
 
     def means(self, per_bucket: np.ndarray) -> np.ndarray:
         """The matrix times a vector: each text's mean of ``per_bucket`` over its n-grams."""
-        starts = np.cumsum(self._gram_counts) - self._gram_counts
-        per_word = np.add.reduceat(per_bucket.take(self._gram_buckets), starts)
+        per_word = per_bucket[self._word_buckets].astype(float)
+        for words, _, counts, buckets in self._stretches():
+            starts = (np.cumsum(counts) - counts)[counts > 0]
+            per_word[words[counts > 0]] += np.add.reduceat(per_bucket.take(buckets), starts)
         pairs = np.bincount(self._pair_owners, per_bucket[self._pair_buckets], self.words.texts)
         return (self.words.sums(per_word) + pairs) / self.sizes
 
@@ -101,5 +131,7 @@ class Bag:
         """The transposed matrix times a vector: what each bucket gets if every text shares out its figure."""
         shares = per_text / self.sizes
         per_word = np.bincount(self.words.codes, shares[self.words.owners], len(self.words.vocabulary))
-        pairs = np.bincount(self._pair_buckets, shares[self._pair_owners], self.width)
-        return np.bincount(self._gram_buckets, per_word.repeat(self._gram_counts), self.width) + pairs
+        totals = np.bincount(self._word_buckets, per_word, self.width).astype(float, copy=False)
+        for words, _, counts, buckets in self._stretches():
+            totals += np.bincount(buckets, per_word[words].repeat(counts), self.width)
+        return totals + np.bincount(self._pair_buckets, shares[self._pair_owners], self.width)

@@ -2,6 +2,8 @@
 
 import random
 import re
+import string
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -9,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from metricloom.llm import jobs
+from metricloom.llm import jobs, ngrams
 from metricloom.llm.frames import read_corpus_table
 from metricloom.llm.ngrams import Bag, Words
-from metricloom.llm.quality_filter import judge_quality, platt_scaling, train_ngram_model
+from metricloom.llm.quality_filter import NgramModel, fit_ngram_model, judge_quality, platt_scaling, train_ngram_model
 from metricloom.llm.rule_ensemble import fit_rules, lasso_logistic, score_quality, train_rule_ensemble
-from metricloom.llm.toxicity import drop_toxic, fit_subword_model, score_toxicity, train_toxicity_model
+from metricloom.llm.text_statistics import text_statistics
+from metricloom.llm.toxicity import SubwordModel, drop_toxic, fit_subword_model, score_toxicity, train_toxicity_model
 from metricloom.llm.training import Examples, collect_examples, labelled_sample, sigmoid
 from metricloom.sources.tables import literal_table
 from tests.llm import corpus
@@ -38,6 +41,32 @@ def plain_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_statistics(text: str) -> list[float]:
+    words, lines = corpus.WORD.findall(text), text.count("\n") + 1
+    count, characters, symbols, duplicate_lines, repeated = plain_counts(text)
+    short, stutters = sum(len(word) <= 3 for word in words), sum(a == b for a, b in zip(words, words[1:]))
+    per_word = [figure / max(count, 1) for figure in (characters, short, stutters, repeated)]
+    marks = [symbols, *(len(re.findall(pattern, text)) for pattern in ("[A-Z]", "[0-9]", "[.,;:]", "[!?]"))]
+    per_character = [figure / max(characters, 1) for figure in marks]
+    return [count, per_word[0], count / lines, *per_word[1:], duplicate_lines / lines, *per_character]
+
+
+def plain_buckets(words: list[str], sizes, word_pairs: bool) -> list[int]:
+    """The bucket of every n-gram of some words, hashed one by one."""
+    first, second = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
+
+    def mixed(value: int) -> int:
+        value = value * first % 2**64
+        return (value ^ value >> 32) * second % 2**64
+
+    marked = [[ord(character) + 1 for character in f"<{word}>"] for word in words]
+    hashes = [sum(mixed(code | place << 32) for place, code in enumerate(word)) for word in marked]
+    hashes += [mixed(a) + b for a, b in zip(hashes, hashes[1:]) if word_pairs]
+    runs = (word[at : at + size] for word in marked for size in sizes for at in range(len(word) - size + 1))
+    hashes += [sum(code * first**place for place, code in enumerate(reversed(run))) for run in runs]
+    return [mixed(value) >> 46 for value in hashes]
+
+
 def hit_rates(predicted: dict, folder: str, label: str) -> list[float]:
     """The share of right predictions among the documents labelled 0, and among those labelled 1."""
     truths = {row["doc_id"]: row[label] for row in corpus.rows_of(folder, "labels")}
@@ -103,6 +132,47 @@ def test_a_bag_counts_its_ngrams_and_its_two_products_are_transposes():
     assert bag.means(per_bucket) @ per_text == pytest.approx(per_bucket @ bag.spread(per_text))
 
 
+def test_statistics_equal_a_plain_recount(spark, tiny_data):
+    texts = [*corpus.ODD_TEXTS, *(doc["text"] for doc in corpus.rows_of(tiny_data, "documents"))]
+    for text, found in corpus.documents(spark, texts).select("text", text_statistics()).collect():
+        assert list(found) == pytest.approx(plain_statistics(text or ""))
+
+
+@pytest.mark.parametrize("characters_at_once", [1, 7, 2**20])
+def test_ngram_scores_equal_plain_sums_however_the_words_are_cut(monkeypatch, characters_at_once):
+    monkeypatch.setattr(ngrams, "CHARACTERS_AT_ONCE", characters_at_once)
+    draw, texts = np.random.default_rng(0), ["One, TWO three!", "naïve 😀 -- x", "long" * 40, corpus.prose(0, 30)]
+    quality = NgramModel(draw.normal(0, 9, 2**18), 0.2, 0.7, -0.1)
+    toxicity = SubwordModel(draw.normal(0, 9, (2**18, 4)), draw.normal(size=(4, 2)), draw.normal(size=2))
+    scores = quality.probabilities(Words.of(pa.array(texts))), toxicity.probabilities(pa.array(texts))
+    for words, good, toxic in zip(map(corpus.WORD.findall, texts), *scores):
+        margin = quality.weights[plain_buckets(words, (2, 3, 4), True)].mean() + 0.2
+        assert good == pytest.approx(1 / (1 + np.exp(0.1 - 0.7 * margin)))
+        bare = [word.strip(string.punctuation).lower() for word in words]
+        mean_vector = toxicity.embeddings[plain_buckets(bare, (3, 4, 5, 6), False)].mean(axis=0)
+        odds = np.exp(mean_vector @ toxicity.output + toxicity.bias)
+        assert toxic == pytest.approx(odds[1] / odds.sum())
+
+
+def test_one_huge_word_takes_little_memory():
+    words = Words.of(pa.array([np.random.default_rng(0).bytes(10_000_000).hex()]))
+    tracemalloc.start()
+    mean = Bag(words, (3, 4, 5, 6), 18).means(np.ones(2**18))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert mean == pytest.approx([1]) and peak < 200e6
+
+
+@pytest.mark.parametrize("bad_examples", [3, 14, 15])
+def test_the_ngram_model_is_calibrated_on_few_examples_too(bad_examples):
+    labels = (np.arange(40) >= bad_examples).astype(float)
+    texts = [corpus.prose(at, 30) if label else corpus.prose(at, 30).upper() for at, label in enumerate(labels)]
+    model = fit_ngram_model(Examples(pa.array(texts), labels))
+    unseen = model.probabilities(Words.of(pa.array([corpus.prose(99, 30).upper(), corpus.prose(99, 30)])))
+    assert unseen == pytest.approx([1 / (bad_examples + 2), 1 - 1 / (42 - bad_examples)], abs=0.1)
+    assert 0.01 < unseen[0] and model.scale != 1
+
+
 def test_platt_scaling_recovers_a_known_curve():
     draw = np.random.default_rng(0)
     margins = draw.normal(0, 6, 20_000)
