@@ -94,6 +94,11 @@ class Codebooks:
         front, back = np.split(query, [self.first.shape[1]])
         return np.square(self.first - front).sum(axis=1), np.square(self.second - back).sum(axis=1)
 
+    def cell_distances(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The summed distances of a query's halves to the centroids of some cells."""
+        front, back = self.half_distances(query)
+        return front[cells // len(back)] + back[cells % len(back)]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells, nearest first. A heap holds the frontier of the grid that the two sorted codebooks span."""
         front, back = self.half_distances(query)
@@ -124,19 +129,21 @@ def build_multi_index(
     key: str = "vec_id",
     vector: str = "embedding",
     training_vectors: int = TRAINING_VECTORS,
+    most_centroids: int = MOST_CENTROIDS,
     seed: int = 0,
 ) -> MultiIndex:
     """Index every usable row, with codebooks fitted to a random sample of at most ``training_vectors``.
 
     Rows take no part if their key is null, or if their vector is null, zero, holds a null or non-finite component,
     or differs in length from most others. Repeated rows are separate entries, other columns are ignored, and a table
-    without usable rows gives an empty index. The codebooks grow with the table, to at most 1,024 centroids each.
+    without usable rows gives an empty index. The codebooks grow with the table, to ``most_centroids`` each.
+    Every task holds one number per cell, and there are that many squared.
     """
     lengths = usable_vectors(vectors, key, vector).groupBy(F.size("vector").alias("dimension")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
     rows = usable_vectors(vectors, key, vector, dimension)
     sample = as_matrix(bounded_sample(rows, training_vectors, ["id", "vector"], seed).toArrow()["vector"])
-    centroids = min(math.isqrt(count // VECTORS_PER_CELL) + 1, MOST_CENTROIDS)
+    centroids = min(math.isqrt(count // VECTORS_PER_CELL) + 1, most_centroids)
     codebooks = Codebooks.fit(sample if len(sample) else np.zeros((1, dimension)), centroids, seed)
 
     def cells_of(batch: pa.Array) -> pa.Array:

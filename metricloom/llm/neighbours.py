@@ -1,7 +1,8 @@
 """Approximate nearest neighbours, by Euclidean distance, through an inverted multi-index.
 
 Entries are laid out cell after cell and cut into shards of bounded size, so a crowded cell spans several shards.
-Each query goes to the shards that hold its cells; a task reranks one shard for one block of queries.
+Each query goes to the shards that hold its cells, taking along only how far its traversal reached. A task reranks one
+shard, a few neighbouring queries at a time, and reads just the cells within their reach.
 """
 
 import math
@@ -10,7 +11,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +24,13 @@ ship_with_tasks(__name__)
 
 TARGET_RECALL = 0.97
 CALIBRATION_QUERIES = 200
-SHARD_ROWS = 8_192
-QUERIES_PER_BLOCK = 4_096
+# Each side of a task has at most so many rows, and so many numbers. Where every query needs every shard, the rows that
+# are shuffled fall in proportion.
+SHARD_ROWS = QUERIES_PER_BLOCK = 2**17
+_NUMBERS_PER_SIDE = 2**23
 
 _LEAST_SHARD_ROWS = 256
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 32
 # A matrix product misjudges a squared distance by far less than this share of the squared norms.
 _ROUNDING = 1e-11
 _FOUND = "query_id long, query_hash long, id long, cell int, score double"
@@ -89,52 +91,51 @@ def _cells_for_recall(index: MultiIndex, sample: pa.Table, k: int, recall: float
 def _route_queries(
     codebooks: Codebooks, sizes: np.ndarray, visits: int, k: int, shard_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row per query and shard, with the cells that the query visits there."""
+    """One row per query and shard, with the query's ``home`` cell and the summed distance of its last as ``reach``."""
     starts, size_of = np.cumsum(sizes) - sizes, sizes.tolist()
     first_shard = starts // shard_rows
     shard_counts = (starts + sizes - 1) // shard_rows - first_shard + 1
 
-    def visited(query: np.ndarray) -> np.ndarray:
+    def visited(query: np.ndarray) -> list[int]:
         cells, entries = [], 0
         for cell in filter(size_of.__getitem__, codebooks.traverse(query)):
             cells.append(cell)
             entries += size_of[cell]
             if len(cells) >= visits and entries > k:
                 break
-        return np.sort(np.array(cells, np.int32))
+        return cells
 
     for batch in batches:
         for row, query in enumerate(as_matrix(batch["vector"])):
-            cells = visited(query)
-            shards, bounds = np.unique(ranges(first_shard[cells], shard_counts[cells]), return_index=True)
-            cells = np.repeat(cells, shard_counts[cells])
-            lists = pa.ListArray.from_arrays(np.r_[bounds, len(cells)].astype(np.int32), cells)
-            copies = batch.take(np.full(len(shards), row))
-            yield copies.append_column("shard", pa.array(shards)).append_column("cells", lists)
-
-
-def _search_shard(queries: pa.Table, entries: pa.Table, k: int) -> Iterator[pa.Table]:
-    """Measure every cell of a shard against just the queries that visit it, and rerank."""
-    entries = entries.sort_by("cell")
-    points, cells = as_matrix(entries["vector"]), entries["cell"].to_numpy()
+            if cells := visited(query):
+                shards = np.unique(ranges(first_shard[cells], shard_counts[cells]))
+                reach = codebooks.cell_distances(query, np.array(cells[-1]))
+                copies = batch.take(np.full(len(shards), row))
+                places = [shards, np.full(len(shards), cells[0]), np.full(len(shards), reach)]
+                yield pa.record_batch([*copies.columns, *places], [*copies.column_names, "shard", "home", "reach"])
+
+
+def _search_shard(codebooks: Codebooks, queries: pa.Table, entries: pa.Table, k: int) -> Iterator[pa.Table]:
+    """Measure each query against the entries of the cells within its reach, and rerank."""
+    queries, entries = queries.sort_by("home"), entries.sort_by("cell")
+    cells, starts, sizes = np.unique(entries["cell"].to_numpy(), return_index=True, return_counts=True)
+    points, entries = as_matrix(entries["vector"]), entries.select(["id", "cell"])
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         block = queries[start : start + _QUERIES_AT_ONCE]
-        asked, visits = as_matrix(block["vector"]), block["cells"].combine_chunks()
-        visited = visits.flatten().to_numpy()
-        order = np.argsort(visited, kind="stable")
-        wanted, bounds = np.unique(visited[order], return_index=True)
-        visitors = np.split(pc.list_parent_indices(visits).to_numpy()[order], bounds[1:])
-        rough = np.full((len(block), len(entries)), np.inf)
-        for rows, low, high in zip(visitors, np.searchsorted(cells, wanted), np.searchsorted(cells, wanted, "right")):
-            rough[rows, low:high] = squared_distances(asked[rows], points[low:high])
-        yield _rerank(block, entries, points, rough, k)
+        asked, reaches = as_matrix(block["vector"]), block["reach"].to_numpy()
+        visits = np.array([codebooks.cell_distances(query, cells) <= reach for query, reach in zip(asked, reaches)])
+        wanted = visits.any(axis=0)
+        if len(rows := ranges(starts[wanted], sizes[wanted])):
+            near = points[rows]
+            rough = np.where(visits[:, wanted].repeat(sizes[wanted], axis=1), squared_distances(asked, near), np.inf)
+            yield _rerank(block, entries.take(rows), near, rough, k)
 
 
 def _sharded(index: MultiIndex, shard_rows: int) -> DataFrame:
     sizes = index.cell_sizes
     layout = pa.table({"cell": np.arange(len(sizes), dtype=np.int32), "start": np.cumsum(sizes) - sizes, "size": sizes})
     place = F.col("start") + F.pmod(F.xxhash64("id", "vector"), F.col("size"))
-    # There are at most MOST_CENTROIDS squared cells, which bounds this broadcast.
+    # There are at most most_centroids squared cells, which bounds this broadcast.
     cells = F.broadcast(index.entries.sparkSession.createDataFrame(layout))
     return index.entries.join(cells, "cell").select("id", "vector", "cell", F.floor(place / shard_rows).alias("shard"))
 
@@ -163,25 +164,27 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1.")
     width = shuffle_width(queries.sparkSession)
+    most_rows = _NUMBERS_PER_SIDE // index.codebooks.dimension + 1
+    queries_per_block = min(queries_per_block, most_rows)
     # Smaller shards give work to every task while the index is small.
-    shard_rows = min(shard_rows, max(math.ceil(index.cell_sizes.sum() / width), _LEAST_SHARD_ROWS))
+    shard_rows = min(shard_rows, most_rows, max(math.ceil(index.cell_sizes.sum() / width), _LEAST_SHARD_ROWS))
     asked = checkpoint(_distinct_queries(index, queries, key, vector))
     sample = bounded_sample(asked, calibration_queries, ["query_id", "query_hash"]).toArrow()
     visits = _cells_for_recall(index, sample, k, recall)
     route = partial(_route_queries, index.codebooks, index.cell_sizes, visits, k, shard_rows)
     spread = asked.repartition(min(width, asked.count() // _QUERIES_AT_ONCE + 1))
-    routed = checkpoint(spread.mapInArrow(route, f"{asked.schema.toDDL()}, shard long, cells array<int>"))
+    routed = checkpoint(spread.mapInArrow(route, f"{asked.schema.toDDL()}, shard long, home long, reach double"))
 
     counts = routed.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_block).alias("blocks"))
     blocks = broadcast_if_small(checkpoint(counts))
     askers = routed.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("query_id", "query_hash"), "blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     entries = _sharded(index, shard_rows).join(blocks, "shard").withColumn("block", every_block)
+    search_shard = partial(_search_shard, index.codebooks, k=k)
 
     def search(own_queries: pa.Table, own_entries: pa.Table) -> pa.Table:
-        if not (len(own_queries) and len(own_entries)):
-            return pa.table({})
-        return pa.concat_tables(_search_shard(own_queries, own_entries, k))
+        found = list(search_shard(own_queries, own_entries)) if len(own_queries) and len(own_entries) else []
+        return pa.concat_tables(found) if found else pa.table({})
 
     left, right = (side.repartition(width, "shard", "block").groupBy("shard", "block") for side in (askers, entries))
     found = left.cogroup(right).applyInArrow(search, _FOUND)

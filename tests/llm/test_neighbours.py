@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from metricloom.llm import jobs
+from metricloom.llm import jobs, neighbours
+from metricloom.llm.frames import checkpoint, read_corpus_table
 from metricloom.llm.multi_index import Codebooks, build_multi_index
 from metricloom.llm.neighbours import nearest_neighbours
 from metricloom.sources.tables import literal_table
@@ -41,6 +42,27 @@ def test_the_job_has_exact_scores_in_order_and_finds_nine_tenths(spark, large_da
     assert recall_of(found, vectors, query_ids) >= 0.9
 
 
+def test_sample_vectors_outside_the_calibration_sample_find_nine_tenths(spark, large_data):
+    vectors = {row["vec_id"]: row["embedding"] for row in corpus.rows_of(large_data, "embeddings")}
+    table = read_corpus_table(spark, large_data, "embeddings")
+    found = nearest_neighbours(build_multi_index(table), table.where("vec_id % 8 = 0"), calibration_queries=20)
+    query_ids = [key for key in vectors if key % 8 == 0]
+    # This is the least that the other queries can have found, should the sampled ones have found everything.
+    assert (recall_of(found.collect(), vectors, query_ids) * len(query_ids) - 20) / (len(query_ids) - 20) >= 0.9
+
+
+def test_on_clustered_vectors_the_routed_rows_grow_in_proportion(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(neighbours, "checkpoint", lambda table: stored.append(checkpoint(table)) or stored[-1])
+    for clusters in (8, 32):
+        random = np.random.default_rng(clusters)
+        points = random.normal(0, 30, (clusters, 8)).repeat(500, axis=0) + random.normal(size=(clusters * 500, 8))
+        table = literal_table(spark, enumerate(points.tolist()), VECTORS)
+        nearest_neighbours(build_multi_index(table), table.where("vec_id % 50 = 0"), shard_rows=256)
+    small, large = (table.count() for table in stored if "reach" in table.columns)
+    assert large < 1.25 * 4 * small
+
+
 def test_recall_holds_beyond_the_calibration_sample_with_a_crowded_cell_and_small_blocks(spark):
     random = np.random.default_rng(1)
     points = random.normal(size=(30, 9))[random.integers(30, size=1_500)] * 2 + random.normal(size=(1_500, 9))
