@@ -157,6 +157,7 @@ def mix_decisions(
     ``figures`` defaults to ``sampling_figures(key=key)``. A null text has size 0, the null source is a source like
     any other, and a source without words is not taken. Rows equal in key and text share a draw, so they are taken
     together like one document. Other columns are ignored, an empty table gives an empty result, and reruns agree.
+    A text of any length is counted and taken whole, so a huge one can make its source miss the target.
     """
     measured = checkpoint(docs.select(F.col(key).alias("id"), *(figures or sampling_figures(key=key))))
     taken = (F.col("size") * F.col("copies")).alias("taken")

@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.batches import valid_text
-from metricloom.llm.frames import text_of
+from metricloom.llm.frames import checkpoint, text_of
 from metricloom.llm.tokenizing import Encoder, encodes_words_apart, read_tokenizer
+from metricloom.operators.joins import broadcast_if_small
 from metricloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,7 +31,7 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECES_PER_BATCH = 2_000
 _SEQUENCE_BITS = 32
-_PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, twin long, ids binary"
 
 
 class TournamentTree:
@@ -138,11 +139,22 @@ def _pack_group(capacity: int, max_padding: float, group: pa.Table) -> pa.Table:
             "doc_tokens": group["doc_tokens"].take(items),
             "sequence_id": (group["group"][0].as_py() << _SEQUENCE_BITS) + numbers,
             "offset": offsets,
+            "twin": group["twin"].take(items),
             "ids": [ids[item][skip * width : (skip + length) * width] for item, skip, length, _, _ in placed],
         }
     )
 
 
+def _with_earlier_copies(rows: DataFrame) -> DataFrame:
+    """Widen ``id`` by the number of equal rows in ``earlier`` partitions. Few have any, as copies lie together."""
+    placed = rows.withColumns({"content": F.xxhash64("id", "text"), "part": F.spark_partition_id()})
+    before = F.sum("count").over(Window.partitionBy("content").orderBy("part")) - F.col("count")
+    counts = placed.groupBy("content", "part").count().select("content", "part", before.alias("earlier"))
+    joined = placed.join(broadcast_if_small(checkpoint(counts.where("earlier > 0"))), ["content", "part"], "left")
+    wide_id = F.struct("id", F.coalesce("earlier", F.lit(0)).alias("earlier"))
+    return joined.select(wide_id.alias("id"), F.xxhash64(wide_id).alias("tag"), "text")
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str | None = None,
@@ -154,13 +166,15 @@ def pack_documents(
     seed: int = 0,
     key: str = "doc_id",
     text: str = "text",
+    number_copies: bool = False,
 ) -> DataFrame:
     """Pack the ids of all documents, each followed by ``end_id``, into sequences of at most ``sequence_length``.
 
     Returns one row per piece: ``key``, ``start`` and ``length`` within the document's ``doc_tokens`` ids, the
     ``sequence_id`` (unique, not consecutive), the gapless ``offset`` there, and the ``ids`` as little-endian 32-bit
     integers. Every id lies in exactly one piece. A null or empty text is the end id alone; repeated rows and null keys
-    are packed like any other; other columns are ignored; an empty table gives no pieces.
+    are packed like any other; other columns are ignored; an empty table gives no pieces. ``number_copies`` adds
+    ``copy``, which counts the rows with equal key and text from 1. It reads ``docs`` twice, so they must be stored.
 
     A group holds the pieces of about ``group_bytes`` of text, however long single documents are. Remainders are cut
     again only in a group that first-fit decreasing leaves with more than ``max_padding`` of its room unused.
@@ -169,6 +183,8 @@ def pack_documents(
         raise ValueError("sequence_length must be positive, and max_padding at least 0 and below 1.")
     definition = read_tokenizer(tokenizer_file)
     rows = docs.select(F.col(key).alias("id"), F.xxhash64(key).alias("tag"), valid_text(text).alias("text"))
+    if number_copies:
+        rows = _with_earlier_copies(rows)
     key_field = f"id {rows.schema['id'].dataType.simpleString()}"
     groups = (docs.agg(F.sum(F.octet_length(text_of(text)) + 1)).first()[0] or 0) // group_bytes + 1
     cut = partial(_cut_documents, definition, encodes_words_apart(definition), sequence_length, end_id)
@@ -176,14 +192,16 @@ def pack_documents(
     def pack(group: pa.Table) -> pa.Table:
         return _pack_group(sequence_length, max_padding, group)
 
-    return (
+    pieces = (
         rows.mapInArrow(cut, f"{key_field}, twin long, start long, doc_tokens long, ids binary")
         .withColumn("draw", F.xxhash64(F.lit(seed), "id", "twin", "start", "doc_tokens", "ids"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
         .groupBy("group")
         .applyInArrow(pack, f"{key_field}, {_PIECE}")
-        .withColumnRenamed("id", key)
     )
+    if number_copies:
+        pieces = pieces.withColumns({"id": F.col("id.id"), "copy": F.col("id.earlier") + F.col("twin")})
+    return pieces.drop("twin").withColumnRenamed("id", key)
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
