@@ -2,6 +2,8 @@
 
 This file belongs to ``metricloom.llm``. Every stage takes a session, the documents that the stage before it kept,
 and the folder of the source tables. All but the last return the columns of the documents.
+
+Every stage reads texts of any length whole, gives no rows for none, and is not disturbed by extra columns of any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,33 +17,50 @@ from metricloom.llm.secret_scan import MASK, redact_secrets
 from metricloom.llm.simhash import drop_near_duplicates
 from metricloom.llm.toxicity import drop_toxic
 from metricloom.session import output_folder
+from metricloom.sources.folders import exists, make_folder
+from metricloom.sources.sinks import store_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic. Null texts count as empty ones."""
+    """Drop the documents that a model of the folder's labels finds toxic.
+
+    A null text counts as empty, a long one is scored whole, repeated rows share their fate, and extra columns stay.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least doc_id of each SimHash group. Null and blank texts form one group, and so do repeated rows."""
+    """Keep the least doc_id of each SimHash group, with all its columns.
+
+    Null and blank texts form one group, and so do repeated rows. A long text is fingerprinted whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and count the masked texts' ``n_chars`` anew. All other rows, null texts too, stay the same."""
+    """Mask credentials and count the masked texts' ``n_chars`` anew.
+
+    A long text is scanned whole. Clean and null texts, repeated rows and extra columns stay as they are.
+    """
     length = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     redacted = redact_secrets(docs)
     return redacted.withColumn("n_chars", length) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document, under its own doc_id, up to three times or not at all. The null source is a source too."""
+    """Give each document, under its own doc_id, up to three times or not at all.
+
+    The null source is a source too, a long text is taken whole, repeated rows go together, and extra columns stay.
+    """
     return mix_documents(docs, MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences of 1,024 tokens. A null text is the end token alone."""
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    """Pack every row, repeats included, into sequences of 1,024 tokens. ``copy`` tells the pieces of repeats apart.
+
+    A null text is the end token alone, a long one is cut into many pieces, and extra columns are left behind.
+    """
+    return pack_documents(docs, number_copies=True).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -53,15 +72,25 @@ STAGES = [
 ]
 
 
+def _fingerprint(*tables: DataFrame) -> str:
+    """A name for the files that some tables are read from. It changes with their paths, sizes and times."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    first_rows = (table.where("_metadata.row_index = 0") for table in tables)
+    return "_".join(str(rows.agg(F.hex(F.bit_xor(file))).first()[0]) for rows in first_rows)
+
+
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the ``STAGES`` to the documents in ``sf_dir`` and return the packed pieces; no documents give none.
 
-    Each stage is stored in a new subfolder of ``output``, which by default lies under ``spark.checkpoint.dir``.
-    Extra columns of the documents are carried up to the last stage.
+    Each stage is stored in a subfolder of ``output``, by default a new folder under ``spark.checkpoint.dir``. A rerun
+    into the same folder skips the stages that were finished from the same input files, and replaces the others.
     """
     folder = output_folder(spark, output, "corpus_pipeline")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, labels = read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        finished = f"{folder}/{name}/_made_from_{_fingerprint(docs, labels)}"
+        if not exists(spark, finished):
+            store_table(stage(spark, docs, sf_dir), folder, name)
+            make_folder(spark, finished)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
