@@ -11,6 +11,7 @@ from tests.llm import corpus
 from tests.llm.test_mixing import reshared
 from tests.llm.test_secret_scan import plain_spans
 from tests.llm.test_simhash import close_pairs, plain_fingerprint
+from tests.support import assert_same_rows
 
 
 def run_stages(spark, folder, output) -> dict[str, list[dict]]:
@@ -65,6 +66,38 @@ def test_the_mix_comes_near_its_targets_and_is_packed_with_its_repeats(stages):
     assert sum(piece["length"] for piece in stages["packing"]) == sum(piece["doc_tokens"] for piece in first_pieces)
 
 
+def test_every_copy_of_a_document_is_whole_under_its_own_number(stages):
+    copies, packed = Counter(doc["doc_id"] for doc in stages["source_mixing"]), Counter()
+    for piece in sorted(stages["packing"], key=lambda piece: piece["start"]):
+        assert piece["start"] == packed[piece["doc_id"], piece["copy"]]
+        packed[piece["doc_id"], piece["copy"]] += piece["length"]
+    assert set(packed) == {(key, copy + 1) for key, count in copies.items() for copy in range(count)}
+
+
+def test_a_stopped_run_resumes_and_a_changed_input_starts_anew(spark, tmp_path, monkeypatch):
+    def watched(name: str, stage):
+        def run(*arguments):
+            started.append(name)
+            return stage(*arguments).where("raise_error('stopped') IS NULL" if len(started) == 4 else "true")
+
+        return name, run
+
+    started, names = [], [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*entry) for entry in corpus_pipeline.STAGES])
+    # The odd rows meet a trained model here. The insult is made up for the test.
+    rows = [(100 + at, corpus.prose(at, 30) + " snarfpudding" * 3 * (at % 2), "a") for at in range(20)]
+    corpus.write_table(tmp_path, "labels", [(key, key % 2) for key, _, _ in rows], doc_id="int64", toxic="int32")
+    types = {"doc_id": "int64", "text": "string", "source": "string"}
+    corpus.write_table(tmp_path, "documents", rows + corpus.odd_documents(), **types)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
+    resumed = run_stages(spark, tmp_path, tmp_path / "stages")
+    assert started == names[:4] + names[3:] and not any("snarf" in (doc["text"] or "") for doc in resumed["toxicity"])
+    corpus.write_table(tmp_path, "documents", rows + corpus.odd_documents(), **types)
+    assert_same_rows(run_stages(spark, tmp_path, tmp_path / "stages")["packing"], resumed["packing"])
+    assert started[6:] == names
+
+
 @pytest.mark.parametrize("rows, distinct", [(corpus.odd_documents(), 13), ([], 0)], ids=["odd", "empty"])
 def test_odd_and_empty_corpora_pass_through(spark, tmp_path, rows, distinct):
     types = {"doc_id": "int64", "text": "string", "source": "string", "n_chars": "int64", "row": "int32", "id": "int32"}

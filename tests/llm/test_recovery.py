@@ -4,8 +4,11 @@ import pytest
 
 from metricloom.llm import jobs
 
+JOBS = [jobs.simhash_groups, jobs.embedding_neighbours, jobs.packed_pieces, jobs.source_mix]
+JOBS += [jobs.conversation_prefixes, jobs.conversation_repairs, jobs.language_model_scores]
 
-@pytest.mark.parametrize("job", [jobs.simhash_groups, jobs.embedding_neighbours, jobs.packed_pieces, jobs.source_mix])
+
+@pytest.mark.parametrize("job", JOBS)
 def test_a_result_is_rebuilt_unchanged(spark, tiny_data, request, job):
     result = job(spark, tiny_data)
     rows = sorted(result.collect())
