@@ -8,15 +8,17 @@ A bitmap is kept as its non-zero 64-bit words, one row each. Dense ids thus shar
 themselves, and all of it is ordinary fixed-width aggregation.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.clock import QUARTER_HOUR_SECONDS, bucket_number, bucket_start
+from metricloom.functions.clock import QUARTER_HOUR_SECONDS, bucket_number, bucket_start, is_one_of_days
 from metricloom.operators.joins import collect_at_most
-from metricloom.session import materialize
+from metricloom.operators.reshape import stack
+from metricloom.session import materialize, run_together
 from metricloom.sources.sinks import MOST_DAYS
 from metricloom.streaming.change_log import ChangeLog
 from metricloom.streaming.runner import run_stream
@@ -29,6 +31,33 @@ _VISITS = KeyedTotals(keys=("bucket_start", "user_id"), sums=("views", "likes"))
 _WORD = ["bucket", "word"]
 
 
+class Buckets(NamedTuple):
+    """The ``BUCKETS`` after a batch: the log of the earlier batches, and what this one ``added`` to some weeks."""
+
+    log: ChangeLog
+    added: DataFrame
+    touched: list[date]
+    batch: int
+
+    def weeks(self) -> list[date]:
+        """All weeks that have a bucket."""
+        return sorted({*self.log.weeks(), *self.touched})
+
+    def _changes(self, weeks: Collection[date]) -> DataFrame:
+        earlier = self.log.changes(weeks).where(F.col("batch") < self.batch)
+        # A week has only so many buckets, so one task spares the shuffles.
+        return stack([earlier, self.added.where(is_one_of_days("week", weeks))]).coalesce(1)
+
+    def read(self, weeks: Collection[date]) -> DataFrame:
+        """The buckets of some weeks."""
+        return self.log.merged(self._changes(weeks).distinct())
+
+    def span(self) -> tuple[int, int]:
+        """The numbers of the first bucket and of the open one."""
+        weeks, number = self.weeks(), bucket_number("bucket_start")
+        return tuple(self._changes([weeks[0], weeks[-1]]).agg(F.min(number), F.max(number)).first())
+
+
 def _words(visits: DataFrame) -> DataFrame:
     """Per word of a bucket: the ``users`` not known to have been there, those sure to be new, and their actions."""
     bucket, word = bucket_number("bucket_start").alias("bucket"), F.shiftright("user_id", 6).alias("word")
@@ -49,9 +78,9 @@ def _checked(words: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def follow_buckets(
-    feed: DataFrame, state: str, lateness: str, every: str | None, publish: Callable[[ChangeLog, list[date], int], None]
+    feed: DataFrame, state: str, lateness: str, every: str | None, publish: Callable[[Buckets], None]
 ) -> None:
-    """Keep the ``BUCKETS``, the open one included. ``publish`` gets them with each batch's weeks and number."""
+    """Keep the counts of every bucket, the open one included, and call ``publish`` with each batch."""
     spark = feed.sparkSession
     bitmaps = ChangeLog(spark, state, "user_bitmaps", "bucket bigint, word bigint, users bigint", {"users": "bit_or"})
     counts = ChangeLog(spark, state, "bucket_counts", BUCKETS, dict.fromkeys(_COUNTS, "sum"))
@@ -71,9 +100,13 @@ def follow_buckets(
             stored = bitmaps.recall(late_weeks, in_span, words.where("is_evicted").select(*_WORD), batch)
             words = materialize(_checked(words, stored))
         start = F.timestamp_seconds(F.col("bucket") * QUARTER_HOUR_SECONDS).alias("bucket_start")
-        bitmaps.append(words.where("users != 0"), batch)
-        counts.append(counts.merged(words.select("week", start, *_COUNTS)), batch)
-        publish(counts, weeks, batch)
+        added = counts.merged(words.select("week", start, *_COUNTS))
+        run_together(
+            spark,
+            lambda: bitmaps.append(words.where("users != 0"), batch),
+            lambda: counts.append(added, batch),
+            lambda: publish(Buckets(counts, added, weeks, batch)),
+        )
 
     actions = feed.select(bucket_start("event_time").alias("bucket_start"), "user_id", "action")
     entries = actions.withWatermark("bucket_start", lateness).selectExpr(

@@ -1,5 +1,7 @@
 """The daily cube, kept current as feed and messenger files arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from metricloom.operators.activity import ATTRIBUTES, CUBE_SCHEMA, MEASURES, dim
 from metricloom.operators.kpis import side_by_side
 from metricloom.operators.reshape import stack
 from metricloom.plans.daily_cube import cube_table
-from metricloom.session import materialize, output_folder
+from metricloom.session import materialize, output_folder, run_together
 from metricloom.streaming.change_log import ChangeLog
 from metricloom.streaming.runner import FILES_PER_BATCH, LATENESS, Inbox, read_app_stream, run_stream
 from metricloom.streaming.state import KeyedTotals, WeeklyTable, dates_in, first_seen, week_of
@@ -63,8 +65,8 @@ class _History:
             peers = unknown.selectExpr("week", "event_date", _AT_BOTH_ENDS)
             added = materialize(self._days.merged(stack([added, peers])))
             before = materialize(stack([before, self._days.recall(weeks, is_late, evicted, batch)]))
-        self._days.append(added, batch)
-        self._contacts.append(contacts, batch)
+        appends = partial(self._days.append, added, batch), partial(self._contacts.append, contacts, batch)
+        run_together(settled.sparkSession, *appends)
         return before, self._days.merged(stack([before, added]))
 
 

@@ -3,7 +3,6 @@
 from bisect import bisect_left
 from collections.abc import Iterable
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +13,7 @@ from metricloom.operators.reshape import stack
 from metricloom.plans.monitoring import feed_series
 from metricloom.session import materialize, output_folder
 from metricloom.sources.tables import literal_table
-from metricloom.streaming.bucket_counts import BUCKETS, follow_buckets
-from metricloom.streaming.change_log import ChangeLog
+from metricloom.streaming.bucket_counts import BUCKETS, Buckets, follow_buckets
 from metricloom.streaming.runner import FILES_PER_BATCH, LATENESS, Inbox, read_stream
 from metricloom.streaming.state import WeeklyTable, once_per_batch, week_of
 
@@ -23,23 +21,14 @@ _ALERTS = "metric string, bucket_start timestamp, value bigint, low double, up d
 _BUCKETS_PER_WEEK = 7 * DAY_SECONDS // QUARTER_HOUR_SECONDS
 
 
-class _Progress(NamedTuple):
-    """The weeks in which a batch may have changed closed buckets, and the first and the open bucket after it."""
-
-    weeks: set[date]
-    first: int
-    open: int
-
-
-def _progress(buckets: ChangeLog, touched: Iterable[date]) -> _Progress:
+def _changed_weeks(buckets: Buckets) -> set[date]:
     """A new bucket closes the one before it and the gap between them, so the neighbouring stored weeks count too."""
     stored, weeks = buckets.weeks(), set()
-    for week in touched:
+    for week in buckets.touched:
         at = bisect_left(stored, week)
         neighbours = stored[max(at - 1, 0) : at + 2]
         weeks.update(days_between(neighbours[0], neighbours[-1])[::7])
-    ends, number = buckets.changes([stored[0], stored[-1]]), bucket_number("bucket_start")
-    return _Progress(weeks, *ends.agg(F.min(number), F.max(number)).first())
+    return weeks
 
 
 def stream_feed_metrics(
@@ -58,9 +47,8 @@ def stream_feed_metrics(
     output = output_folder(spark, output, "feed_metrics")
     metrics = WeeklyTable(spark, f"{output}/feed_metrics", BUCKETS)
 
-    def publish(buckets: ChangeLog, touched: list[date], batch: int) -> None:
-        progress = _progress(buckets, touched)
-        metrics.replace(buckets.read(progress.weeks).where(bucket_number("bucket_start") < progress.open))
+    def publish(buckets: Buckets) -> None:
+        metrics.replace(buckets.read(_changed_weeks(buckets)).where(bucket_number("bucket_start") < buckets.span()[1]))
 
     feed = read_stream(spark, data, "feed_actions", files_per_batch)
     follow_buckets(feed, f"{output}/feed_metrics_state", lateness, every, publish)
@@ -71,16 +59,17 @@ def _shifted(weeks: Iterable[date], shifts: range) -> set[date]:
     return {week + timedelta(weeks=shift) for week in weeks for shift in shifts}
 
 
-def _judge(buckets: ChangeLog, progress: _Progress, rule: Corridor) -> tuple[set[date], DataFrame]:
+def _judge(buckets: Buckets, rule: Corridor) -> tuple[set[date], DataFrame]:
     """The weeks whose verdicts a batch may have changed, and their alerts."""
     reach = rule.memory // _BUCKETS_PER_WEEK + 1
-    judged = _shifted(progress.weeks, range(reach + 1))
+    first, still_open = buckets.span()
+    judged = _shifted(_changed_weeks(buckets), range(reach + 1))
     needed = _shifted(judged, range(-reach, 1))
     counts, start = buckets.read(needed), bucket_number("week")
     spine = (
         literal_table(counts.sparkSession, zip(needed), "week date")
         .select(F.explode(F.sequence(start, start + (_BUCKETS_PER_WEEK - 1))).alias("number"))
-        .where(F.col("number").between(progress.first, progress.open - 1))
+        .where(F.col("number").between(first, still_open - 1))
         .select(F.timestamp_seconds(F.col("number") * QUARTER_HOUR_SECONDS).alias("bucket_start"))
     )
     return judged, (
@@ -124,12 +113,12 @@ def stream_feed_alerts(
     state = f"{output}/feed_alerts_state"
     alerts, rule = WeeklyTable(spark, f"{output}/feed_alerts", _ALERTS), Corridor(width, window)
 
-    def publish(buckets: ChangeLog, touched: list[date], batch: int) -> None:
-        weeks, breaches = _judge(buckets, _progress(buckets, touched), rule)
+    def publish(buckets: Buckets) -> None:
+        weeks, breaches = _judge(buckets, rule)
         if log_changes:
             breaches = materialize(breaches)
             changes = _alert_changes(alerts.read_days(weeks), breaches).drop("week")
-            once_per_batch(spark, output, f"feed_alert_changes/batch={batch}", batch, changes)
+            once_per_batch(spark, output, f"feed_alert_changes/batch={buckets.batch}", buckets.batch, changes)
         alerts.replace_days(weeks, breaches)
 
     feed = read_stream(spark, data, "feed_actions", files_per_batch)
