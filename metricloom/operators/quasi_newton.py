@@ -19,36 +19,39 @@ MOST_EVALUATIONS = 2_000
 
 
 class Position(Protocol):
-    """The function at a ``point``: its value, gradient and Hessian diagonal, and vectors ``kept`` beside them."""
+    """The function at a ``point``: its value, its gradient, and vectors ``kept`` beside them."""
 
     loss: float
     point: Vector
     gradient: Vector
-    curvature: Vector
     kept: Sequence[Vector]
 
     def dots(self, left: Sequence[Vector], right: Sequence[Vector]) -> np.ndarray:
         """The dot product of every vector on the left with every one on the right."""
 
+    def scaled(self, vector: Vector) -> Vector:
+        """A vector divided by what is known of the Hessian, such as its diagonal."""
+
     def moved(self, point: Vector, kept: Sequence[Vector]) -> Self:
         """The function at another point, to which some vectors are taken along."""
 
 
+def _combined(vectors: Sequence[Vector], weights: np.ndarray) -> Vector:
+    return sum(vector * weight for vector, weight in zip(vectors, weights.tolist()))
+
+
 def _step(at: Position, steps: Sequence[Vector], changes: Sequence[Vector]) -> tuple[Vector, float, float]:
     """The next step, the slope along it and the length of the gradient, by the two-loop recursion on dot products."""
     gradients, count = [at.gradient, *changes], len(steps)
-    scaled = [vector / at.curvature for vector in gradients]
-    dots = at.dots([*steps, *scaled, at.gradient], gradients)
-    # The step is held as weights on the earlier steps and on the scaled gradients, in that order.
-    weights, removed = np.zeros(2 * count + 1), np.zeros(count)
-    weights[count] = -1
+    dots = at.dots([*steps, at.gradient], gradients)
+    on_gradients = np.append(-1.0, np.zeros(count))
     for pair in reversed(range(count)):
-        removed[pair] = dots[pair] @ weights[count:] / dots[pair, pair + 1]
-        weights[count + 1 + pair] -= removed[pair]
+        on_gradients[pair + 1] = -dots[pair] @ on_gradients / dots[pair, pair + 1]
+    start = at.scaled(_combined(gradients, on_gradients))
+    products, on_steps = np.vstack([dots[:count], at.dots([start], gradients)]), np.append(np.zeros(count), 1.0)
     for pair in range(count):
-        weights[pair] = removed[pair] - weights @ dots[:-1, pair + 1] / dots[pair, pair + 1]
-    step = sum(vector * weight for vector, weight in zip([*steps, *scaled], weights.tolist()))
-    return step, weights @ dots[:-1, 0], np.sqrt(dots[-1, 0])
+        on_steps[pair] = -on_gradients[pair + 1] - on_steps @ products[:, pair + 1] / dots[pair, pair + 1]
+    return _combined([*steps, start], on_steps), on_steps @ products[:, 0], np.sqrt(dots[count, 0])
 
 
 def minimise(at: Position, gradient_length: float) -> Position:

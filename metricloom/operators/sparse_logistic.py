@@ -5,52 +5,79 @@ more. While the coefficients are few enough to travel with the tasks they are ar
 that they are a table that the rows join, and nothing that grows with them reaches the driver.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.numeric import sigmoid
+from metricloom.functions.numeric import or_zero, sigmoid
 from metricloom.functions.vectors import as_matrix
-from metricloom.operators.linear_algebra import sum_over_batches
+from metricloom.operators.linear_algebra import sum_matrices
 from metricloom.operators.logistic import pattern_derivatives
 from metricloom.operators.quasi_newton import minimise
 from metricloom.operators.regression import INTERCEPT
+from metricloom.operators.sparse_curvature import SparseCurvature
 from metricloom.operators.sparse_design import COEFFICIENTS, Design, Slot, by_term, features, with_effects
-from metricloom.session import materialize
+from metricloom.session import materialize, ship_with_tasks
 from metricloom.sources.tables import literal_table
 
+ship_with_tasks(__name__)
+
 TOLERANCE = 1e-3
 MOST_ARRAY_TERMS = 500_000
 
+# At most so many patterns, of at least so many rows each, inform the preconditioner. They change no result.
+_HEAVY_PATTERNS, _HEAVY_ROWS = 200_000, 16
+_TILE_ROWS = 1_000
+
+
+def _row_derivatives(rows: np.ndarray, point: np.ndarray) -> tuple:
+    """The rows' places and values, and the loss with its slope and curvature in the log-odds of each row."""
+    places, values = np.hsplit(rows[:, 2:], 2)
+    places = places.astype(np.int64)
+    return places, values, *pattern_derivatives((point[places] * values).sum(axis=1), rows[:, 0], rows[:, 1])
+
+
+def _in_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many rows to an array, filled up with rows of no weight. Spark reads these far faster than single rows."""
+    for batch in filter(len, batches):
+        rows = np.pad(as_matrix(batch["row"]), ((0, -len(batch) % _TILE_ROWS), (0, 0)))
+        yield pa.record_batch({"tile": list(rows.reshape(len(rows) // _TILE_ROWS, -1))})
+
 
 class _InArrays:
-    """The objective with one array element per term. The rows hold their terms' ``places``, or -1 for none."""
+    """The objective with one array element per term. A row is hits, misses, its terms' places and their values."""
 
-    def __init__(self, rows: DataFrame, penalties: np.ndarray, point: np.ndarray, kept: Sequence[np.ndarray] = ()):
-        self._rows, self._penalties, self.point, self.kept = rows, penalties, point, kept
+    def __init__(
+        self, tiles: DataFrame, heavy: np.ndarray, penalties: np.ndarray, point: np.ndarray, kept: Sequence[np.ndarray]
+    ):
+        self._tiles, self._heavy, self._penalties, self.point, self.kept = tiles, heavy, penalties, point, kept
+        width = heavy.shape[1]
 
-        def kernel(batch: pa.RecordBatch) -> np.ndarray:
-            places = as_matrix(batch["places"])
-            values = as_matrix(batch["values"]) * (places >= 0)
-            counts = batch["hits"].to_numpy(), batch["misses"].to_numpy()
-            loss, slopes, curvatures = pattern_derivatives((point[places] * values).sum(axis=1), *counts)
+        def kernel(some: np.ndarray) -> np.ndarray:
+            places, values, loss, slopes, curvatures = _row_derivatives(some.reshape(-1, width), point)
             parts = slopes[:, None] * values, curvatures[:, None] * values**2
-            per_term = (np.bincount(places.clip(0).ravel(), part.ravel(), len(point)) for part in parts)
-            return np.concatenate([[loss], *per_term])
+            return np.concatenate([[loss], *(np.bincount(places.ravel(), part.ravel(), len(point)) for part in parts)])
 
-        sums = sum_over_batches(rows, kernel, 1 + 2 * len(point))
+        sums = sum_matrices(tiles, kernel, (1 + 2 * len(point),))
         gradient, curvature = sums[1:].reshape(2, -1)
         self.loss = sums[0] + penalties @ point**2 / 2
-        self.gradient, self.curvature = gradient + penalties * point, curvature + penalties
+        self.gradient, self._curvature = gradient + penalties * point, curvature + penalties
 
     def dots(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
         return np.array([[a @ b for b in right] for a in left])
 
+    def scaled(self, vector: np.ndarray) -> np.ndarray:
+        if not len(self._heavy):
+            return vector / self._curvature
+        places, values, _, _, curvatures = _row_derivatives(self._heavy, self.point)
+        return SparseCurvature(self._curvature, places, values, curvatures).solve(vector)
+
     def moved(self, point: np.ndarray, kept: Sequence[np.ndarray]) -> "_InArrays":
-        return _InArrays(self._rows, self._penalties, point, kept)
+        return _InArrays(self._tiles, self._heavy, self._penalties, point, kept)
 
 
 class _InTable:
@@ -79,13 +106,16 @@ class _InTable:
         }
         stored = materialize(sums.join(terms, "term", "left").withColumns(penalised))
         self.table, self.loss = stored.where("term IS NOT NULL"), stored.agg(F.sum("loss")).first()[0]
-        self.point, self.gradient, self.curvature = map(F.col, ("coefficient", "gradient", "curvature"))
+        self.point, self.gradient = F.col("coefficient"), F.col("gradient")
         self.kept = [F.col(name) for name in terms.columns[3:]]
 
     def dots(self, left: Sequence[Column], right: Sequence[Column]) -> np.ndarray:
         by_left = self.table.select("*", F.posexplode(F.array(*left)).alias("place", "factor")).groupBy("place")
         return np.array(sorted(by_left.agg(*(F.sum(F.col("factor") * vector) for vector in right)).collect()))[:, 1:]
 
+    def scaled(self, vector: Column) -> Column:
+        return vector / F.col("curvature")
+
     def moved(self, point: Column, kept: Sequence[Column]) -> "_InTable":
         vectors = (vector.alias(f"kept_{at}") for at, vector in enumerate(kept))
         terms = self.table.select("term", "penalty", point.alias("coefficient"), *vectors)
@@ -95,10 +125,13 @@ class _InTable:
 def _fit_in_arrays(rows: DataFrame, design: Design, terms: DataFrame, goal: float) -> tuple[DataFrame, float]:
     spark, known = rows.sparkSession, terms.toArrow().sort_by("term")
     numbered = spark.createDataFrame(pa.table({"term": known["term"], "place": np.arange(len(known))}))
-    placed = by_term(rows, design, numbered, "place").fillna(-1, list(design))
-    arrays = F.array(*design).alias("places"), F.col("features.value").alias("values")
-    stored = materialize(placed.select("hits", "misses", *arrays))
-    best = minimise(_InArrays(stored, known["penalty"].to_numpy(), np.zeros(len(known))), goal)
+    values = (F.nvl2(name, slot.value, F.lit(0.0)) for name, slot in design.items())
+    numbers = F.array("hits", "misses", *map(or_zero, design), *values).alias("row")
+    stored, size = materialize(by_term(rows, design, numbered, "place").select(numbers)), F.expr("row[0] + row[1]")
+    heaviest = stored.where(size >= _HEAVY_ROWS).orderBy(size.desc()).limit(_HEAVY_PATTERNS).toArrow()
+    heavy = pc.list_flatten(heaviest["row"]).to_numpy().reshape(-1, 2 + 2 * len(design))
+    tiles = materialize(stored.mapInArrow(_in_tiles, "tile array<double>"))
+    best = minimise(_InArrays(tiles, heavy, known["penalty"].to_numpy(), np.zeros(len(known)), ()), goal)
     return spark.createDataFrame(pa.table({"term": known["term"], "coefficient": best.point})), best.loss
 
 

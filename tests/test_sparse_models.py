@@ -81,6 +81,17 @@ def test_two_factors_of_five_thousand_levels_are_fitted_and_scored(spark):
     np.testing.assert_allclose(frame_of(scored, "row_id")["log_odds"], log_odds, atol=1e-12)
 
 
+def test_a_nested_factor_with_millions_of_rows_per_level_converges(spark):
+    builds = np.arange(600)
+    rows = pd.DataFrame({"system": builds // 3, "build": builds, "n": (1e8 / (builds + 1) ** 1.5).astype(int)})
+    rows["hits"] = (rows["n"] * np.random.default_rng(4).uniform(0, 0.5, 600)).astype(int)
+    design = {"one": intercept(), "a": factor("system", "system"), "b": factor("build", "build")}
+    fitted = coefficients_of(sparse_ridge_logistic(as_table(spark, rows.eval("misses = n - hits")), design, 1))
+    dense = pd.get_dummies(rows[["system", "build"]].assign(intercept=1), columns=["system", "build"]).astype(float)
+    errors = rows["n"] / (1 + np.exp(-(dense @ fitted))) - rows["hits"]
+    assert np.linalg.norm(errors @ dense + fitted * (fitted.index != "intercept")) < 1e-3
+
+
 def test_coefficients_that_stay_in_a_table_give_the_same_fit(spark):
     rng = np.random.default_rng(1)
     rows = pd.DataFrame({"level": rng.integers(30, size=60), "x": rng.normal(size=60)})
