@@ -6,7 +6,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricloom.llm.anchors import BITS, TILE_ROWS, hamming_links
@@ -14,7 +14,7 @@ from metricloom.llm.batches import per_text, utf8_bytes
 from metricloom.llm.components import connected_components
 from metricloom.llm.frames import checkpoint
 from metricloom.operators.joins import broadcast_if_small, join_on, look_up
-from metricloom.session import ship_with_tasks
+from metricloom.session import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
@@ -53,6 +53,15 @@ def fingerprint(text: str = "text", shingle_words: int = SHINGLE_WORDS) -> Colum
     return per_text(partial(_fingerprints, shingle_words), "long", text)
 
 
+def _with_leaders(classes: DataFrame) -> DataFrame:
+    """Each fingerprint with the ``leader`` of its component, which is cut into parts lest it be a hot key."""
+    salted = classes.withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.lit(shuffle_width(classes.sparkSession))))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "fingerprint"))
+    parts = salted.groupBy("component", "part").agg(first.alias("leader"))
+    leaders = parts.withColumn("leader", F.min("leader").over(Window.partitionBy("component")))
+    return salted.join(leaders, ["component", "part"]).select("fingerprint", "leader")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -69,7 +78,7 @@ def near_duplicate_groups(
     like any other. A null key leads only a group without any other key, and of two leaders with one key the lesser
     fingerprint wins. Other columns are ignored, and an empty table gives an empty result.
 
-    Texts are read once and never shuffled. Equal fingerprints are merged before any are compared.
+    Texts of any length are read once, whole, and never shuffled. Equal fingerprints are merged before comparing.
     """
     prints = checkpoint(docs.select(F.col(key).alias("id"), fingerprint(text, shingle_words).alias("fingerprint")))
     distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
@@ -79,9 +88,7 @@ def near_duplicate_groups(
             "fingerprint", "id", F.coalesce("component", "fingerprint").alias("component")
         )
     )
-    first = F.min(F.struct(F.col("id").isNull(), "id", "fingerprint"))
-    leaders = look_up(classes.drop("id"), classes.groupBy("component").agg(first.alias("leader")), "component")
-    return look_up(prints, leaders.drop("component"), "fingerprint").select(
+    return look_up(prints, _with_leaders(classes), "fingerprint").select(
         F.col("id").alias(key),
         "fingerprint",
         F.col("leader.id").alias("component_id"),
