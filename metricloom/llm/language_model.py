@@ -34,7 +34,7 @@ from metricloom.llm.ngram_trie import (
     estimate_discount,
 )
 from metricloom.llm.shards import PACKETS, ShardFiles, ask, in_shard_order, joined, pack, pack_apart, packets, unpack
-from metricloom.llm.vocabulary import SHARD_WORDS, Tokens, Vocabulary, build_vocabulary, lane
+from metricloom.llm.vocabulary import SHARD_WORDS, Tokens, Vocabulary, build_vocabulary, lane, look_up_words
 from metricloom.operators.ordering import running_totals
 from metricloom.operators.reshape import stack
 from metricloom.session import output_folder, ship_with_tasks
@@ -257,7 +257,7 @@ def train_language_model(
         raise ValueError("The order must be at least 2, and a weight takes from 2 to 16 bits.")
     spark, folder = blocks.sparkSession, output_folder(blocks.sparkSession, output, "language_model")
     vocabulary = build_vocabulary(blocks, f"{folder}/vocabulary", shard_words)
-    words = vocabulary.look_up(blocks)
+    words = look_up_words(blocks, vocabulary)
     shard_tokens = max(shard_tokens, vocabulary.n_tokens // MOST_SHARDS + 1)
     firsts = _sorted_grams(store_table(_first_grams(blocks, words, order, shard_tokens), folder, "shards"), order)
     edges = _count(blocks, words, ShardFiles(f"{folder}/levels"), firsts)
@@ -296,7 +296,7 @@ def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id",
         return pa.table([block["keys"][0].values, tokens.lengths, *sums], schema.names)
 
     def scored(wave: DataFrame) -> DataFrame:
-        words = model.vocabulary.look_up(wave)
+        words = look_up_words(wave, model.vocabulary)
         weights = ask(_per_block(wave, words, deal, PACKETS), model.answer)
         replies = words.withColumn("about_words", F.lit(True)).union(weights.withColumn("about_words", F.lit(False)))
         return checkpoint(releasing_shuffles(_per_block(wave, replies, interpolate, schema)))

@@ -108,7 +108,7 @@ class Tokens:
 
     @classmethod
     def of(cls, block: pa.Table, replies: pa.Table) -> "Tokens":
-        """From a row of ``token_blocks`` and its packets of ``Vocabulary.look_up``."""
+        """From a row of ``token_blocks`` and its packets of ``look_up_words``."""
         codes, lengths, own_counts = unpack(block["tokens"][0].as_py())
         order = _by_frequency(own_counts)
         return cls(codes, lengths.astype(np.int64), *(x[order].astype(np.int64) for x in in_shard_order(replies)))
@@ -148,16 +148,18 @@ class Vocabulary:
     size: int
     n_tokens: int
 
-    def _answer(self, shard: int, payloads: list[bytes]) -> list[bytes]:
+    def answer(self, shard: int, payloads: list[bytes]) -> list[bytes]:
+        """For each packet of words, their ids and counts. The shards' ranks by frequency interleave to make the ids."""
         known, (words, _) = self.files.open(shard), _read_words(payloads)
         ranks = pc.index_in(words.flatten(), known["word"]).cast(pa.int64())
         ids = pc.add(pc.multiply(ranks, self.shards), shard + 1).fill_null(NO_WORD)
         counts = known["count"].take(ranks).fill_null(0)
         return pack_apart([ids.to_numpy(), counts.to_numpy()], words.value_lengths().to_pylist())
 
-    def look_up(self, blocks: DataFrame) -> DataFrame:
-        """Stored packets that tell each of the ``token_blocks`` the id and the count of its words."""
-        return checkpoint(releasing_shuffles(ask(_word_packets(blocks, self.shards), self._answer)))
+
+def look_up_words(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Stored packets that tell each of the ``token_blocks`` the id and the count of its words."""
+    return checkpoint(releasing_shuffles(ask(_word_packets(blocks, vocabulary.shards), vocabulary.answer)))
 
 
 def build_vocabulary(blocks: DataFrame, folder: str, shard_words: int = SHARD_WORDS) -> Vocabulary:
