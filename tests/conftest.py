@@ -1,6 +1,7 @@
 """A local session and the sample tables, shared by all tests."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -17,7 +18,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
     }
-    session = build_session("metricloom-tests", "local[*]", settings)
+    # Started from elsewhere, the workers cannot import this package, just as on a cluster that lacks it.
+    with chdir(scratch):
+        session = build_session("metricloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
