@@ -8,7 +8,7 @@ merely lowers a score. It counts again once the container is chosen, and then on
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.8
 
-# What is left of a block's points if one of its names means chrome and nothing else, and if one merely mentions it.
+# What is left of a block's points if one of its names calls it chrome, and if one merely mentions chrome.
 NAMED_WEIGHT, MENTIONED_WEIGHT = 0.1, 0.5
 
 # About the points of one sentence, and of two long ones.
@@ -42,12 +42,13 @@ _CHROME_WORDS = frozenset(
     "cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination "
     "popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar".split()
 )
-# Words for a shape or a place, which add nothing to the meaning of a name.
+# Words for a shape, a place or an owner, which do not change what a name stands for.
 _LAYOUT_WORDS = frozenset(
-    "area bar block bottom box container left list page right section site slot thread top widget wrap wrapper".split()
+    "area bar block bottom box container left list page reader right section site slot thread top user widget wrap "
+    "wrapper".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# A name that starts with one of these, such as 'has-sidebar' or 'tag-cookies', describes the page and not the element.
+# A name with one of these before its end, such as 'has-sidebar', describes the page and not the element.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _PARAGRAPH_TAGS = HEADINGS | frozenset("address blockquote caption dd dt figcaption li p pre summary th".split())
 _GROUPING_TAGS = _PARAGRAPH_TAGS | frozenset("dl figure hgroup ol ul".split())
@@ -64,22 +65,28 @@ class _Paragraph(NamedTuple):
     link_length: int
 
 
-def _names(element: Element, attribute: str) -> list[set[str]]:
-    """The words of each of an element's class names, or of its id."""
+def _names(element: Element, attribute: str) -> list[list[str]]:
+    """The telling words of each of an element's class names, or of its id."""
     names = ([part.lower() for part in _NAME_WORD.findall(x)] for x in element.attributes.get(attribute, "").split())
-    return [set(words) - _LAYOUT_WORDS for words in names if words and words[0] not in _DESCRIBING_WORDS]
+    own = (words for words in names if _DESCRIBING_WORDS.isdisjoint(words[:-1]))
+    return [*filter(None, ([word for word in words if word not in _LAYOUT_WORDS] for words in own))]
 
 
 def _mentions(element: Element, words: frozenset[str], attributes: tuple[str, ...] = ("class", "id")) -> bool:
-    return any(name & words for attribute in attributes for name in _names(element, attribute))
+    return bool(element.attributes) and any(words.intersection(name) for x in attributes for name in _names(element, x))
 
 
 def _weight(element: Element) -> float:
-    """How far an element's names let it count. Those of headings and table parts describe text, not layout."""
+    """How far an element's names let it count. Those of headings and table parts describe text, not layout.
+
+    A name says by its last word what it stands for, but an id with unknown words may just be made from a title. A
+    further name that stands for content makes up for some of the suspicion.
+    """
     if element.tag in HEADINGS or element.tag in _CELL_TAGS or not _mentions(element, _CHROME_WORDS):
         return MENTIONED_WEIGHT if element.tag in ("form", "header") else 1
-    is_named = any(name and name <= _CHROME_WORDS for name in _names(element, "class") + _names(element, "id"))
-    return NAMED_WEIGHT if is_named else MENTIONED_WEIGHT
+    names = _names(element, "class") + [x for x in _names(element, "id") if set(x) - _CHROME_WORDS <= _CONTENT_WORDS]
+    is_named, is_content = any(name[-1] in _CHROME_WORDS for name in names), any(map(_CONTENT_WORDS.issuperset, names))
+    return (NAMED_WEIGHT, MENTIONED_WEIGHT, 1)[1 - is_named + is_content]
 
 
 def _is_main(element: Element) -> bool:
@@ -140,7 +147,7 @@ class _Tree:
 
     def __init__(self, elements: list[Element], paragraphs: list[_Paragraph], holds_main: list[bool]):
         self.elements, self.above = elements, [elements[element.parent].block for element in elements]
-        self.length, self.link_length, self.points = Counter(), Counter(), defaultdict(float)
+        self.length, self.link_length, self.own_points, self.points = Counter(), Counter(), Counter(), Counter()
         self.links = Counter(element.block for element in elements if element.tag == "a")
         self.is_titled = _holders(elements, lambda element: element.tag in HEADINGS)
         self.weight = [1 if is_exempt else _weight(element) for element, is_exempt in zip(elements, holds_main)]
@@ -155,7 +162,8 @@ class _Tree:
         for block, text, link_length in paragraphs:
             self.length[block] += len(text)
             self.link_length[block] += link_length
-            self._pass_up(self.container[block], arriving[block] * _points(text) * max(1 - link_length / len(text), 0))
+            self.own_points[block] += (points := _points(text) * max(1 - link_length / len(text), 0))
+            self._pass_up(self.container[block], arriving[block] * points)
         for number in reversed(range(1, len(elements))):
             if number in self.length:
                 for figure in (self.length, self.link_length, self.links):
@@ -176,7 +184,7 @@ class _Tree:
         return self.link_length[block] / max(self.length[block], 1)
 
     def score(self, block: int) -> float:
-        return self.points.get(block, 0) * (1 - self.link_density(block))
+        return self.points[block] * (1 - self.link_density(block))
 
     def _claim(self, block: int) -> float:
         """The score, raised where the markup itself calls a block the content, and lowered by suspicious names.
@@ -228,24 +236,37 @@ class _Tree:
         is_section = (element.tag == "section" or self.is_titled[block]) and self.score(block) >= _SENTENCE_POINTS
         return is_section and self.link_density(block) < 0.5 and not _mentions(element, _CHROME_WORDS, ("class",))
 
-    def kept_blocks(self) -> set[int]:
-        """The best container and the siblings that join it, with all that belongs in them."""
-        winner = max(sorted(self.points), key=self._claim)
-        if self.standing[winner] == NAMED_WEIGHT:
-            is_declared_elsewhere = any(self.standing[article] == 1 for article in set(self.article) - {0})
-            if is_declared_elsewhere or self.score(winner) < _ARTICLE_POINTS:
-                return set()
-        best, kept, above_winner = self._widened(winner), set(), {winner}
-        while winner:
-            above_winner.add(winner := self.above[winner])
+    def _cleaned(self, best: int, spared: int) -> set[int]:
+        """A container and the siblings that join it, with what belongs in them. All on the way to ``spared`` does."""
+        kept, path = set(), {spared}
+        while spared:
+            path.add(spared := self.above[spared])
         for block in sorted(self.length):
             above = self.above[block]
             is_sibling = block and best and above == self.above[best] and self._joins(block, best)
             is_candidate = (block == best or above in kept or is_sibling) and not self._is_menu(block)
-            if is_candidate and (block in above_winner or self._belongs(block)):
+            if is_candidate and (block in path or self._belongs(block)):
                 kept.add(block)
         return kept
 
+    def kept_blocks(self) -> set[int]:
+        """The blocks of the article; none if the best that a page has is a little text in named chrome."""
+        winner = max(sorted(self.points), key=self._claim)
+        if self.standing[winner] == NAMED_WEIGHT:
+            is_declared_elsewhere = any(self.standing[article] == 1 for article in set(self.article) - {0})
+            if is_declared_elsewhere or self.score(winner) < _ARTICLE_POINTS and not self.article[winner]:
+                return set()
+        best = self._widened(winner)
+        kept, inside = self._cleaned(best, best), {best}
+        if sum(self.own_points[block] for block in kept) >= _ARTICLE_POINTS:
+            return kept
+        # Too little is left, so a block that merely mentions chrome may be the article's body after all.
+        for block in sorted(self.length):
+            if self.above[block] in inside and self.weight[block] > NAMED_WEIGHT:
+                inside.add(block)
+        body = max(sorted(inside), key=self.score)
+        return self._cleaned(best, body) if self.score(body) >= _ARTICLE_POINTS else kept
+
 
 def main_text(source: str) -> str:
     """The paragraphs of a page's article in their order, one per line, with white space folded; empty if none."""

@@ -88,6 +88,16 @@ PAGES = {
         f"<header><h1>The Daily</h1></header><article><header><h1>Flood</h1><p>In short</header>{BODY}</article>",
         f"Flood\nIn short\n{TEXT}",
     ),
+    "nested comments that outweigh the article": (
+        f'<div>{BODY}</div><div class="post-comments"><div>{BODY * 40}</div></div>',
+        TEXT,
+    ),
+    "comments that merely mention it": (f'<article>{BODY}<div class="comments-inner"><div>{BODY * 40}', TEXT),
+    "a body with a state in its class": (
+        f'<article><h1>Flood</h1><div class="share-enabled">{BODY}</div><div class="share-this">Share</div></article>',
+        f"Flood\n{TEXT}",
+    ),
+    "a body also named as one": (f'<article>{BODY}<div class="entry-content ad-free">{BODY}', f"{TEXT}\n{TEXT}"),
     "a header that is never closed": (f'<div id="header"><a href="/">Home</a><div>{BODY}</div>', TEXT),
     "an empty article and an advert": (f'<div class="ad">{TEXT}</div><article></article>', ""),
     "a describing class": (f'<div class="has-sidebar tag-cookies">{BODY}</div>', TEXT),
