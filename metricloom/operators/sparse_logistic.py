@@ -1,8 +1,10 @@
 """Ridge logistic regression on a sparse design: any number of factors with any number of levels.
 
-Each pass over the rows yields the loss, its gradient and the diagonal of its Hessian, and ``quasi_newton`` needs no
-more. While the coefficients are few enough to travel with the tasks they are arrays, and a pass shuffles no row. Beyond
-that they are a table that the rows join, and nothing that grows with them reaches the driver.
+The rows are numbered and packed into tiles once. Each pass over the tiles yields the loss, its gradient and its
+curvature in each term, and ``quasi_newton`` needs no more. While the coefficients can travel with the tasks
+they are arrays. Beyond that they are a table that sends each tile just its own, and none of them reaches the driver.
+
+A row is an array of its hits, its misses, the places of its terms and their values.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -13,15 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricloom.functions.numeric import or_zero, sigmoid
+from metricloom.functions.numeric import or_zero
 from metricloom.functions.vectors import as_matrix
 from metricloom.operators.linear_algebra import sum_matrices
 from metricloom.operators.logistic import pattern_derivatives
+from metricloom.operators.ordering import running_totals
 from metricloom.operators.quasi_newton import minimise
 from metricloom.operators.regression import INTERCEPT
 from metricloom.operators.sparse_curvature import SparseCurvature
-from metricloom.operators.sparse_design import COEFFICIENTS, Design, Slot, by_term, features, with_effects
-from metricloom.session import materialize, ship_with_tasks
+from metricloom.operators.sparse_design import COEFFICIENTS, Design, Slot, by_term, features
+from metricloom.session import materialize, ship_with_tasks, shuffle_width
 from metricloom.sources.tables import literal_table
 
 ship_with_tasks(__name__)
@@ -31,7 +34,9 @@ MOST_ARRAY_TERMS = 500_000
 
 # At most so many patterns, of at least so many rows each, inform the preconditioner. They change no result.
 _HEAVY_PATTERNS, _HEAVY_ROWS = 200_000, 16
-_TILE_ROWS = 1_000
+
+# A tile that is sent its coefficients is large, so that many rows share each.
+_TILE_ROWS, _ROUTED_TILE_ROWS = 1_000, 2**18
 
 
 def _row_derivatives(rows: np.ndarray, point: np.ndarray) -> tuple:
@@ -41,31 +46,51 @@ def _row_derivatives(rows: np.ndarray, point: np.ndarray) -> tuple:
     return places, values, *pattern_derivatives((point[places] * values).sum(axis=1), rows[:, 0], rows[:, 1])
 
 
-def _in_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_derivatives(rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """For every term, an equal part of the rows' loss, and their gradient and curvature."""
+    places, values, loss, slopes, curvatures = _row_derivatives(rows, point)
+    parts = slopes[:, None] * values, curvatures[:, None] * values**2
+    per_term = (np.bincount(places.ravel(), part.ravel(), len(point)) for part in parts)
+    return np.array([np.full(len(point), loss / len(point)), *per_term])
+
+
+def _plain_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Many rows to an array, filled up with rows of no weight. Spark reads these far faster than single rows."""
     for batch in filter(len, batches):
         rows = np.pad(as_matrix(batch["row"]), ((0, -len(batch) % _TILE_ROWS), (0, 0)))
         yield pa.record_batch({"tile": list(rows.reshape(len(rows) // _TILE_ROWS, -1))})
 
 
+def _routed_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tiles with the ascending ``places`` of their terms, and ``rows`` that refer to those by their order."""
+
+    def tile(rows: np.ndarray) -> pa.RecordBatch:
+        own_places = np.hsplit(rows[:, 2:], 2)[0]
+        places, order = np.unique(own_places.astype(np.int64), return_inverse=True)
+        own_places[:] = order.reshape(own_places.shape)
+        return pa.record_batch({"places": [places], "rows": [rows.tobytes()]})
+
+    held = []
+    for batch in filter(len, batches):
+        held.append(as_matrix(batch["row"]))
+        if sum(map(len, held)) >= _ROUTED_TILE_ROWS:
+            yield tile(np.vstack(held))
+            held = []
+    if held:
+        yield tile(np.vstack(held))
+
+
 class _InArrays:
-    """The objective with one array element per term. A row is hits, misses, its terms' places and their values."""
+    """The objective with one array element per term."""
 
     def __init__(
         self, tiles: DataFrame, heavy: np.ndarray, penalties: np.ndarray, point: np.ndarray, kept: Sequence[np.ndarray]
     ):
         self._tiles, self._heavy, self._penalties, self.point, self.kept = tiles, heavy, penalties, point, kept
         width = heavy.shape[1]
-
-        def kernel(some: np.ndarray) -> np.ndarray:
-            places, values, loss, slopes, curvatures = _row_derivatives(some.reshape(-1, width), point)
-            parts = slopes[:, None] * values, curvatures[:, None] * values**2
-            return np.concatenate([[loss], *(np.bincount(places.ravel(), part.ravel(), len(point)) for part in parts)])
-
-        sums = sum_matrices(tiles, kernel, (1 + 2 * len(point),))
-        gradient, curvature = sums[1:].reshape(2, -1)
-        self.loss = sums[0] + penalties @ point**2 / 2
-        self.gradient, self._curvature = gradient + penalties * point, curvature + penalties
+        sums = sum_matrices(tiles, lambda some: _term_derivatives(some.reshape(-1, width), point), (3, len(point)))
+        self.loss = sums[0].sum() + penalties @ point**2 / 2
+        self.gradient, self._curvature = sums[1] + penalties * point, sums[2] + penalties
 
     def dots(self, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
         return np.array([[a @ b for b in right] for a in left])
@@ -81,58 +106,64 @@ class _InArrays:
 
 
 class _InTable:
-    """The objective with one row per term. ``terms`` has term, penalty and coefficient, and then the kept vectors."""
-
-    def __init__(self, rows: DataFrame, design: Design, terms: DataFrame):
-        self._rows, self._design = rows, design
-        terms, log_odds, hits, misses = materialize(terms), F.col("log_odds"), F.col("hits"), F.col("misses")
-        chance, against = sigmoid(log_odds), sigmoid(-log_odds)
-        loss = (hits + misses) * F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(-hits * log_odds, misses * log_odds)
-        entries = with_effects(rows, design, terms, "log_odds").select(
-            loss.alias("loss"),
-            (misses * chance - hits * against).alias("slope"),
-            ((hits + misses) * chance * against).alias("bend"),
-            F.posexplode("features").alias("slot", "feature"),
-        )
-        sums = entries.groupBy("feature.term").agg(
-            F.expr("sum(IF(slot = 0, loss, 0)) AS loss"),
-            F.expr("sum(slope * feature.value) AS gradient"),
-            F.expr("sum(bend * feature.value * feature.value) AS curvature"),
-        )
-        penalised = {
-            "loss": F.expr("loss + coalesce(penalty * coefficient * coefficient / 2, 0)"),
-            "gradient": F.expr("gradient + penalty * coefficient"),
-            "curvature": F.expr("curvature + penalty"),
-        }
-        stored = materialize(sums.join(terms, "term", "left").withColumns(penalised))
-        self.table, self.loss = stored.where("term IS NOT NULL"), stored.agg(F.sum("loss")).first()[0]
-        self.point, self.gradient = F.col("coefficient"), F.col("gradient")
+    """The objective with one row per term. ``terms`` has place, penalty and coefficient, and then the kept vectors."""
+
+    def __init__(self, tiles: DataFrame, width: int, terms: DataFrame):
+        def derive(tile: pa.Table, sent: pa.Table) -> pa.Table:
+            sent, rows = sent.sort_by("place"), np.frombuffer(tile["rows"][0].as_buffer()).reshape(-1, width)
+            figures = _term_derivatives(rows, sent["coefficient"].to_numpy())
+            return pa.table([sent["place"], *figures], ["place", "loss", "gradient", "curvature"])
+
+        self._tiles, self._width, tasks = tiles, width, shuffle_width(tiles.sparkSession)
+        routes = tiles.select(F.col("tile").alias("tile"), F.explode("places").alias("place"))
+        sides = tiles.drop("places"), routes.join(terms["place", "coefficient"], "place")
+        left, right = (side.repartition(tasks, "tile").groupBy("tile") for side in sides)
+        parts = left.cogroup(right).applyInArrow(derive, "place long, loss double, gradient double, curvature double")
+        sums = parts.groupBy("place").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+        self.table, self.point, penalty = materialize(sums.join(terms, "place")), F.col("coefficient"), F.col("penalty")
+        self.loss = self.table.agg(F.sum(F.col("loss") + penalty * self.point**2 / 2)).first()[0]
+        self.gradient, self._curvature = F.col("gradient") + penalty * self.point, F.col("curvature") + penalty
         self.kept = [F.col(name) for name in terms.columns[3:]]
 
     def dots(self, left: Sequence[Column], right: Sequence[Column]) -> np.ndarray:
-        by_left = self.table.select("*", F.posexplode(F.array(*left)).alias("place", "factor")).groupBy("place")
+        by_left = self.table.select("*", F.posexplode(F.array(*left)).alias("number", "factor")).groupBy("number")
         return np.array(sorted(by_left.agg(*(F.sum(F.col("factor") * vector) for vector in right)).collect()))[:, 1:]
 
     def scaled(self, vector: Column) -> Column:
-        return vector / F.col("curvature")
+        return vector / self._curvature
 
     def moved(self, point: Column, kept: Sequence[Column]) -> "_InTable":
         vectors = (vector.alias(f"kept_{at}") for at, vector in enumerate(kept))
-        terms = self.table.select("term", "penalty", point.alias("coefficient"), *vectors)
-        return _InTable(self._rows, self._design, terms)
+        terms = self.table.select("place", "penalty", point.alias("coefficient"), *vectors)
+        return _InTable(self._tiles, self._width, terms)
 
 
-def _fit_in_arrays(rows: DataFrame, design: Design, terms: DataFrame, goal: float) -> tuple[DataFrame, float]:
-    spark, known = rows.sparkSession, terms.toArrow().sort_by("term")
-    numbered = spark.createDataFrame(pa.table({"term": known["term"], "place": np.arange(len(known))}))
+def _numbered(rows: DataFrame, design: Design, terms: DataFrame) -> DataFrame:
+    """Each ``row`` as numbers, by the stored ``place`` of every term. An empty slot is place 0 with value 0."""
     values = (F.nvl2(name, slot.value, F.lit(0.0)) for name, slot in design.items())
     numbers = F.array("hits", "misses", *map(or_zero, design), *values).alias("row")
-    stored, size = materialize(by_term(rows, design, numbered, "place").select(numbers)), F.expr("row[0] + row[1]")
-    heaviest = stored.where(size >= _HEAVY_ROWS).orderBy(size.desc()).limit(_HEAVY_PATTERNS).toArrow()
-    heavy = pc.list_flatten(heaviest["row"]).to_numpy().reshape(-1, 2 + 2 * len(design))
-    tiles = materialize(stored.mapInArrow(_in_tiles, "tile array<double>"))
+    return materialize(by_term(rows, design, terms, "place").select(numbers))
+
+
+def _fit_in_arrays(rows: DataFrame, width: int, terms: DataFrame, goal: float) -> tuple[DataFrame, float]:
+    known, size = terms.toArrow().sort_by("place"), F.expr("row[0] + row[1]")
+    heaviest = rows.where(size >= _HEAVY_ROWS).orderBy(size.desc()).limit(_HEAVY_PATTERNS).toArrow()
+    heavy = pc.list_flatten(heaviest["row"]).to_numpy().reshape(-1, width)
+    tiles = materialize(rows.mapInArrow(_plain_tiles, "tile array<double>"))
     best = minimise(_InArrays(tiles, heavy, known["penalty"].to_numpy(), np.zeros(len(known)), ()), goal)
-    return spark.createDataFrame(pa.table({"term": known["term"], "coefficient": best.point})), best.loss
+    return rows.sparkSession.createDataFrame(pa.table({"term": known["term"], "coefficient": best.point})), best.loss
+
+
+def _fit_in_table(rows: DataFrame, width: int, terms: DataFrame, goal: float) -> tuple[DataFrame, float]:
+    places = [F.col("row")[at] for at in range(2, width // 2 + 1)]
+    levels = rows.agg(*map(F.approx_count_distinct, places)).first()
+    # In the order of the factor with the most levels, each of those is sent to about one tile.
+    order = [places[at] for at in np.argsort(levels)[::-1]]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    tiles = ordered.mapInArrow(_routed_tiles, "places array<long>, rows binary")
+    stored = materialize(tiles.withColumn("tile", F.monotonically_increasing_id()))
+    best = minimise(_InTable(stored, width, terms.selectExpr("place", "penalty", "0D AS coefficient")), goal)
+    return terms.join(best.table, "place").select("term", "coefficient"), best.loss
 
 
 def sparse_ridge_logistic(
@@ -152,20 +183,18 @@ def sparse_ridge_logistic(
     if l2 <= 0:
         raise ValueError("The penalty must be positive.")
     rows = materialize(patterns.select("hits", "misses", features(design).alias("features")))
-    longest = F.max(F.sqrt(sum(F.col("features")[at]["value"] ** 2 for at in range(len(design)))))
+    entries = [F.col("features")[at] for at in range(len(design))]
+    longest = F.max(F.sqrt(sum(entry["value"] ** 2 for entry in entries)))
     hits, misses, reach = rows.agg(F.sum("hits"), F.sum("misses"), longest).first()
     if not (hits and misses):
         return literal_table(rows.sparkSession, [], f"{COEFFICIENTS}, n bigint, objective double")
-    entries = (F.col("features")[at] for at in range(len(design)))
+    occurring = rows.select(F.explode("features.term").alias("term"), F.lit(1).alias("terms")).dropna().distinct()
+    penalty = F.when(F.col("term") == INTERCEPT, 0.0).otherwise(float(l2)).alias("penalty")
+    placed = running_totals(occurring, ["term"], ["terms"]).withColumnRenamed("terms_before", "place")
+    terms = materialize(placed.select("term", "place", penalty))
     slots = {f"slot_{at}": Slot(entry["term"], entry["value"]) for at, entry in enumerate(entries)}
-    penalty = F.when(F.col("term") == INTERCEPT, 0.0).otherwise(float(l2))
-    occurring = rows.select(F.explode("features.term").alias("term")).dropna().distinct()
-    terms = materialize(occurring.withColumns({"penalty": penalty, "coefficient": F.lit(0.0)}))
     # The intercept can be off by as much as the other terms of the longest row together.
     goal = tolerance * min(l2, 1) / (2 * max(reach, 1))
-    if terms.count() <= most_array_terms:
-        fitted, loss = _fit_in_arrays(rows, slots, terms, goal)
-    else:
-        best = minimise(_InTable(rows, slots, terms), goal)
-        fitted, loss = best.table.select("term", "coefficient"), best.loss
+    fit = _fit_in_arrays if terms.count() <= most_array_terms else _fit_in_table
+    fitted, loss = fit(_numbered(rows, slots, terms), 2 + 2 * len(design), terms, goal)
     return fitted.withColumns({"n": F.lit(hits + misses).cast("long"), "objective": F.lit(float(loss))})
