@@ -38,6 +38,7 @@ from metricloom.llm.vocabulary import SHARD_WORDS, Tokens, Vocabulary, build_voc
 from metricloom.operators.ordering import running_totals
 from metricloom.operators.reshape import stack
 from metricloom.session import output_folder, ship_with_tasks
+from metricloom.sources.folders import qualified
 from metricloom.sources.sinks import store_table
 from metricloom.sources.tables import literal_table
 
@@ -137,13 +138,6 @@ class LanguageModel:
     vocabulary: Vocabulary
     firsts: np.ndarray
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
-        """The model that ``train_language_model`` stored in a folder."""
-        order, bits, discounts, *sizes = spark.read.parquet(f"{folder}/settings").first()
-        firsts = _sorted_grams(spark.read.parquet(f"{folder}/shards"), order)
-        return cls(folder, order, bits, discounts, Vocabulary(ShardFiles(f"{folder}/vocabulary"), *sizes), firsts)
-
     @property
     def quantiser(self) -> Quantiser:
         return Quantiser(self.bits, LEAST_DISCOUNT / max(self.vocabulary.n_tokens, 1))
@@ -255,7 +249,8 @@ def train_language_model(
     """
     if order < 2 or not 2 <= bits <= 16:
         raise ValueError("The order must be at least 2, and a weight takes from 2 to 16 bits.")
-    spark, folder = blocks.sparkSession, output_folder(blocks.sparkSession, output, "language_model")
+    spark = blocks.sparkSession
+    folder = qualified(spark, output_folder(spark, output, "language_model"))
     vocabulary = build_vocabulary(blocks, f"{folder}/vocabulary", shard_words)
     words = look_up_words(blocks, vocabulary)
     shard_tokens = max(shard_tokens, vocabulary.n_tokens // MOST_SHARDS + 1)
@@ -269,6 +264,14 @@ def train_language_model(
     return model
 
 
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that ``train_language_model`` stored in a folder."""
+    folder = qualified(spark, folder)
+    order, bits, discounts, *sizes = spark.read.parquet(f"{folder}/settings").first()
+    firsts = _sorted_grams(spark.read.parquet(f"{folder}/shards"), order)
+    return LanguageModel(folder, order, bits, discounts, Vocabulary(ShardFiles(f"{folder}/vocabulary"), *sizes), firsts)
+
+
 def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id", waves: int = WAVES) -> DataFrame:
     """One row per text of the ``token_blocks``: its ``key``, and ``score``, the model's log10 probability of it.
 

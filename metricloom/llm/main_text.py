@@ -73,7 +73,8 @@ def _names(element: Element, attribute: str) -> list[list[str]]:
 
 
 def _mentions(element: Element, words: frozenset[str], attributes: tuple[str, ...] = ("class", "id")) -> bool:
-    return bool(element.attributes) and any(words.intersection(name) for x in attributes for name in _names(element, x))
+    present = element.attributes.keys() & attributes
+    return any(words.intersection(name) for attribute in present for name in _names(element, attribute))
 
 
 def _weight(element: Element) -> float:

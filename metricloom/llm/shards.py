@@ -4,11 +4,11 @@ A block of texts talks to the shards in packets: rows of ``block``, ``shard`` an
 the one has to tell or ask the other. Spark shuffles the packets, and a task opens only the shards that it was sent to.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -90,15 +90,15 @@ def ask(requests: DataFrame, answer: Callable[[int, list[bytes]], list[bytes]])
 
 @dataclass(frozen=True)
 class ShardFiles:
-    """The files of one structure, in a ``folder`` that PyArrow can reach from every executor."""
+    """The files of one structure, in a ``folder`` (with its scheme) that PyArrow can reach from any executor."""
 
     folder: str
 
     def _locate(self, shard: int) -> tuple[fs.FileSystem, str]:
-        address = urlparse(f"{self.folder}/{shard:07d}.arrow")
-        if address.scheme in ("", "file"):
-            return fs.LocalFileSystem(use_mmap=True), address.path
-        return fs.FileSystem.from_uri(address._replace(scheme=address.scheme.replace("s3a", "s3")).geturl())
+        address = f"{self.folder}/{shard:07d}.arrow"
+        if address.startswith("file:"):
+            return fs.LocalFileSystem(use_mmap=True), address.removeprefix("file:")
+        return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", address))
 
     def write(self, shard: int, table: pa.Table, compression: str | None = None) -> None:
         """Store a shard. It gets its name only when complete, so a lost or repeated task does no harm."""

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from metricloom.llm.elias_fano import EliasFano
 from metricloom.llm.jobs import language_model_scores
-from metricloom.llm.language_model import LanguageModel, score_texts, train_language_model
+from metricloom.llm.language_model import load_language_model, score_texts, train_language_model
 from metricloom.llm.ngram_trie import Distinct, Trie, build_levels
 from metricloom.llm.shards import ShardFiles, pack, unpack
 from metricloom.llm.vocabulary import token_blocks
@@ -145,7 +145,7 @@ def test_odd_rows_and_a_stored_model(spark, tmp_path):
     blocks = token_blocks(with_clashing_columns(documents(spark, rows), "key", "block", "score", "tokens"))
     train_language_model(blocks, str(tmp_path), shard_tokens=20_000)
     direct = DirectModel([text for _, text, _ in rows])
-    scored = score_texts(blocks, LanguageModel.load(spark, str(tmp_path)))
+    scored = score_texts(blocks, load_language_model(spark, str(tmp_path)))
     assert_same_rows(scored, [direct.row(doc_id, text) for doc_id, text, _ in rows])
 
 
