@@ -74,7 +74,8 @@ def test_first_dates_and_new_users_equal_those_of_the_whole_history(spark, awkwa
     assert_same_rows(new_users.stored_first_dates(spark, str(tmp_path / "output")), sql_records(awkward_data, firsts))
 
 
-def test_an_earlier_row_moves_a_first_date_back_across_weeks(spark, tiny_data, tmp_path):
+def test_an_earlier_row_moves_a_first_date_back_across_weeks(spark, tiny_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "LOOSE_FILES", 0)
     schema = pq.read_schema(f"{tiny_data}/feed_actions.parquet")
     (tmp_path / "message_actions.parquet").mkdir()
     for user, day in ((1, 29), (2, 8), (3, 8), (1, 2)):
@@ -135,12 +136,13 @@ def schemas(tiny_data) -> dict:
     ],
     ids=["metrics", "cube"],
 )
-def test_live_state_stays_flat_and_a_month_late_row_still_counts(spark, schemas, tmp_path, job, statement):
+def test_live_state_stays_flat_and_a_month_late_row_still_counts(spark, schemas, tmp_path, monkeypatch, job, statement):
     def arrive(days, users) -> None:
         for name, rows in activity(schemas, days, users).items():
             deliver(tmp_path, name, rows)
 
     options = {"output": str(tmp_path / "output"), "lateness": "2 days", "files_per_batch": 1}
+    monkeypatch.setattr(change_log, "LOOSE_FILES", 1)
     regulars = [*range(-3, 70), 2**62]
     for week in range(5):
         arrive(range(7 * week, 7 * week + 7), regulars)
