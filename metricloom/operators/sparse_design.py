@@ -20,22 +20,26 @@ COEFFICIENTS = "term string, coefficient double"
 
 @dataclass(frozen=True)
 class Slot:
-    """The name of a row's ``term``, or null if it has none here, and the ``value`` that its coefficient multiplies."""
+    """The name of a row's ``term``, or null if it has none here, and the ``value`` that its coefficient multiplies.
 
-    term: Column
+    A term that all rows share is given as plain text.
+    """
+
+    term: Column | str
     value: Column
 
     def times(self, other: "Slot") -> "Slot":
         """The interaction '<term>:<other term>'."""
-        return Slot(F.concat(self.term, F.lit(":"), other.term), self.value * other.value)
+        return Slot(F.concat(F.lit(self.term), F.lit(":"), F.lit(other.term)), self.value * other.value)
 
 
+# Results are put under the slots' names, so those must differ from the columns that the slots read.
 Design = Mapping[str, Slot]
 
 
 def number(name: str, value: ColumnLike) -> Slot:
     """One term for a numeric column."""
-    return Slot(F.lit(name), as_column(value).cast("double"))
+    return Slot(name, as_column(value).cast("double"))
 
 
 def intercept() -> Slot:
@@ -51,18 +55,21 @@ def factor(prefix: str, level: ColumnLike, base: object = None) -> Slot:
 
 def features(design: Design) -> Column:
     """A row's terms and values, one entry per slot."""
-    return F.array(*(F.struct(slot.term.alias("term"), slot.value.alias("value")) for slot in design.values()))
+    return F.array(*(F.struct(F.lit(x.term).alias("term"), x.value.alias("value")) for x in design.values()))
 
 
 def by_term(rows: DataFrame, design: Design, stored: DataFrame, column: str) -> DataFrame:
-    """Add, under each slot's name, the ``column`` that a stored table has for the row's term there, or null."""
-    table, fits = stored.select("term", column), is_small(stored.select("term", column))
+    """Set, under each slot's name, the ``column`` that a stored table has for the row's term there, or null."""
+    rows, table = rows.drop(*design), stored.select("term", column)
+    fits = is_small(table)
     for name, slot in design.items():
-        keyed, entries = rows.withColumn("_term", slot.term), table.toDF("_term", name)
-        if fits:
-            rows = keyed.join(F.broadcast(entries), "_term", "left").drop("_term")
+        entries = table.toDF("_term", name)
+        if isinstance(slot.term, str):
+            rows = rows.withColumn(name, entries.where(F.col("_term") == slot.term).select(name).scalar())
+        elif fits:
+            rows = rows.withColumn("_term", slot.term).join(F.broadcast(entries), "_term", "left").drop("_term")
         else:
-            rows = look_up(materialize(keyed), entries, "_term", "left").drop("_term")
+            rows = look_up(materialize(rows.withColumn("_term", slot.term)), entries, "_term", "left").drop("_term")
     return rows
 
 

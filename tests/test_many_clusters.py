@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from metricloom.operators import hierarchy
 from metricloom.operators.boxes import with_boxes
+from metricloom.operators.linkage import Box, Cluster, Rule
 from metricloom.operators.silhouette import with_silhouette
 from metricloom.operators.supports import distance_sums, moments, pooled
 from tests import textbook
@@ -107,3 +108,15 @@ def test_boxes_that_make_no_progress_in_many_dimensions_are_tiled(spark):
     table, features = table_of(spark, points)
     found = hierarchy.average_linkage(table, "id", features, distance=4.2, clusters_per_box=10)
     assert same_partition(frame_of(found.labels, "id")["cluster"], textbook.linkage_by_chains(points, 4.2))
+
+
+@settings(deadline=None, max_examples=30)
+@given(st.integers(0, 9_999), st.integers(1, 4), st.floats(0.3, 4), st.sampled_from([1, 8, 32]))
+def test_a_box_settles_its_doubts_on_its_own_points(seed, dimensions, cut, pooled_from):
+    points, everywhere = np.random.default_rng(seed).standard_t(3, (120, dimensions)), np.full(dimensions, np.inf)
+    singles = [Cluster(at, 0.0, np.array([[1, 0, *point]])) for at, point in enumerate(points)]
+    box, roots = Box(singles, -everywhere, everywhere, pooled_from), np.arange(len(points))
+    box.link(Rule.up_to(cut))
+    for merge in reversed(box.merges):
+        roots[merge.id] = roots[merge.keeper]
+    assert not box.unsettled and same_partition(roots, textbook.linkage_by_chains(points, cut))
