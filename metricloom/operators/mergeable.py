@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Any, NamedTuple
@@ -13,6 +13,8 @@ from metricloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+MOST_VALUES = 2**16
+
 
 @dataclass(frozen=True)
 class Mergeable:
@@ -39,6 +41,72 @@ def of_means(finish: Callable[..., float], *terms: Callable[[np.ndarray], np.nda
     )
 
 
+class Moments(NamedTuple):
+    """Count, mean, and the sums of the powers 0 to 4 of the deviations, which stay precise however large the mean."""
+
+    count: int
+    mean: float
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> "Moments":
+        mean = values[0] + (values - values[0]).mean()
+        deviations = values - mean
+        squares = deviations * deviations
+        sums = [terms.sum() for terms in (deviations, squares, squares * deviations, squares * squares)]
+        return cls(len(values), mean, np.array([len(values), *sums]))
+
+    def _around(self, centre: float) -> np.ndarray:
+        """The sums for the deviations from another centre, by the binomial theorem."""
+        shift, powers = self.mean - centre, range(len(self.sums))
+        return np.array([sum(math.comb(n, k) * self.sums[k] * shift ** (n - k) for k in range(n + 1)) for n in powers])
+
+    def joined(self, other: "Moments") -> "Moments":
+        count = self.count + other.count
+        mean = self.mean + (other.mean - self.mean) * other.count / count
+        return Moments(count, mean, self._around(mean) + other._around(mean))
+
+    def variance(self, ddof: int = 0) -> float:
+        return self.sums[2] / (self.count - ddof) if self.count > ddof else math.nan
+
+    def std(self, ddof: int = 0) -> float:
+        return math.sqrt(self.variance(ddof))
+
+    def skewness(self) -> float:
+        return self.sums[3] / self.count / self.std() ** 3 if self.sums[2] else math.nan
+
+    def excess_kurtosis(self) -> float:
+        return self.sums[4] / self.count / self.variance() ** 2 - 3 if self.sums[2] else math.nan
+
+
+def of_moments(finish: Callable[[Moments], float]) -> Mergeable:
+    """A function of the first four ``Moments``: ``of_moments(Moments.skewness)``."""
+    return Mergeable(Moments.of, Moments.joined, finish)
+
+
+def _joined_counts(first: Sequence[np.ndarray], second: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    values, places = np.unique(np.append(first[0], second[0]), return_inverse=True)
+    return values, np.bincount(places, np.append(first[1], second[1])).astype(np.int64)
+
+
+def of_value_counts(function: Callable[[np.ndarray, np.ndarray], float], most_values: int = MOST_VALUES) -> Mergeable:
+    """Any function of the sorted distinct values and their counts, such as the mode or the median absolute deviation.
+
+    This suits any number of counts, prices or ratings. It is refused beyond ``most_values`` distinct ones.
+    """
+
+    def bounded(tally: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        if len(tally[0]) > most_values:
+            raise ValueError(f"There are over {most_values} distinct values. Round them, or use moments or ranks.")
+        return tally
+
+    return Mergeable(
+        lambda values: bounded(np.unique(values, return_counts=True)),
+        lambda first, second: bounded(_joined_counts(first, second)),
+        lambda tally: function(*tally),
+    )
+
+
 class _Banded(NamedTuple):
     """The distinct ``values`` in two bands with their ``counts``, and the count and sum below, between and above."""
 
@@ -55,8 +123,7 @@ class _Banded(NamedTuple):
         return cls(*np.unique(values[~(outside[0] | outside[1] | outside[2])], return_counts=True), lumps)
 
     def joined(self, other: "_Banded") -> "_Banded":
-        values, places = np.unique(np.append(self.values, other.values), return_inverse=True)
-        return _Banded(values, np.bincount(places, np.append(self.counts, other.counts)), self.lumps + other.lumps)
+        return _Banded(*_joined_counts(self, other), self.lumps + other.lumps)
 
     def mean_over(self, start: float, stop: float) -> float | None:
         (below, _), (between, total), _ = self.lumps
@@ -104,3 +171,37 @@ def trimmed_mean(share: float) -> RankMean:
         raise ValueError("The share to trim must be at least 0 and below a half.")
     exact = Fraction(share).limit_denominator(1_000_000)
     return RankMean(lambda size: (math.floor(exact * size), size - math.floor(exact * size)))
+
+
+@dataclass(frozen=True)
+class Derived:
+    """A ``function`` of other statistics of the same values. All ``parts`` are found in the same pass."""
+
+    function: Callable[..., float]
+    parts: Sequence["Mergeable | RankMean | Derived"]
+
+    def leaves(self) -> list[Mergeable | RankMean]:
+        """The statistics that it rests on, through any depth."""
+        return [leaf for part in self.parts for leaf in (part.leaves() if isinstance(part, Derived) else [part])]
+
+    def value(self, leaves: Iterator[float]) -> float:
+        """Its value from those of its ``leaves``."""
+        values = [part.value(leaves) if isinstance(part, Derived) else next(leaves) for part in self.parts]
+        return self.function(*values)
+
+
+def quantile_range(low: float = 0.25, high: float = 0.75) -> Derived:
+    """The distance between two exact quantiles, by default the interquartile range."""
+    return Derived(operator.sub, [quantile(high), quantile(low)])
+
+
+def winsorized_mean(share: float) -> Derived:
+    """The mean after a ``share`` of the values at each extreme, rounded down, is set to the nearest one that stays."""
+    inner = trimmed_mean(share)
+    least = RankMean(lambda size: (inner.ranks(size)[0], inner.ranks(size)[0] + 1))
+    greatest = RankMean(lambda size: (inner.ranks(size)[1] - 1, inner.ranks(size)[1]))
+
+    def mean(size: float, middle: float, low: float, high: float) -> float:
+        return middle + inner.ranks(int(size))[0] / size * (low + high - 2 * middle)
+
+    return Derived(mean, [Mergeable(len), inner, least, greatest])

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from metricloom.functions.numeric import finite
 from metricloom.operators.arms import SIDES, Arms
-from metricloom.operators.mergeable import Mergeable, RankMean
+from metricloom.operators.mergeable import Derived, Mergeable, RankMean
 from metricloom.operators.resampling import Resampled, draws_before, line_up_values, observed_figures
 from metricloom.operators.reshape import stack, variants, with_every_level
 from metricloom.session import materialize, ship_with_tasks, shuffle_width
@@ -31,7 +31,7 @@ ship_with_tasks(__name__)
 
 # The last two kinds are an aggregate over the column ``diff``, and a function from the draws (replicate, diff) and
 # their number per replicate to a table (replicate, value).
-Statistic = Mergeable | RankMean | Column | Callable[[DataFrame, int], DataFrame]
+Statistic = Mergeable | RankMean | Derived | Column | Callable[[DataFrame, int], DataFrame]
 
 BLOCK_VALUES = 2**20
 DRAWS_AT_ONCE = 2**22
@@ -216,11 +216,27 @@ def draw_grid(cells: DataFrame, replicates: int, seed: int, block_values: int =
     return DrawGrid(blocks, _tiles(blocks), max(sizes), replicates, seed)
 
 
+def _with_derived(grid: DrawGrid, statistics: Mapping[str, Mergeable | RankMean | Derived]) -> DataFrame:
+    """``grid.evaluated`` for the leaves of all statistics, from which each replicate's values are then worked out."""
+    if not any(isinstance(entry, Derived) for entry in statistics.values()):
+        return grid.evaluated(statistics)
+    trees = {name: x if isinstance(x, Derived) else Derived(float, [x]) for name, x in statistics.items()}
+    leaves = (leaf for tree in trees.values() for leaf in tree.leaves())
+    schema = to_arrow_schema(StructType.fromDDL(_VALUES))
+
+    def derive(key: tuple, rows: pa.Table) -> pa.Table:
+        values = iter(rows.sort_by("leaf")["value"].to_numpy())
+        return pa.table(_batch([(name, key[0].as_py(), tree.value(values)) for name, tree in trees.items()], schema))
+
+    found = grid.evaluated({str(number): leaf for number, leaf in enumerate(leaves)})
+    return found.withColumn("leaf", F.col("statistic").cast("int")).groupBy("replicate").applyInArrow(derive, _VALUES)
+
+
 def _value_tables(grid: DrawGrid, statistics: Mapping[str, Statistic]) -> Iterator[DataFrame]:
-    in_tasks = {name: entry for name, entry in statistics.items() if isinstance(entry, Mergeable | RankMean)}
+    in_tasks = {name: entry for name, entry in statistics.items() if isinstance(entry, Mergeable | RankMean | Derived)}
     aggregates = {name: entry for name, entry in statistics.items() if isinstance(entry, Column)}
     if in_tasks:
-        yield grid.evaluated(in_tasks)
+        yield _with_derived(grid, in_tasks)
     if aggregates:
         named = F.create_map(*(x for name, entry in aggregates.items() for x in (F.lit(name), entry.cast("double"))))
         by_replicate = grid.rows().groupBy("replicate").agg(named.alias("values"))

@@ -2,6 +2,7 @@
 
 import math
 import re
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -63,6 +64,48 @@ def test_statistics_are_exact_for_their_draws_even_if_the_first_bands_mislead(sp
         np.testing.assert_allclose(values.loc[values["statistic"] == name, "value"], expected)
 
 
+@pytest.mark.parametrize("block_values", [25, 10**6])
+def test_statistics_of_spread_and_shape_are_exact_for_their_draws(spark, block_values):
+    control, test = np.random.default_rng(2).lognormal(2, 1, size=(2, 905)).round()
+    diffs = drawn(grid_of(spark, control, test, 6, block_values))
+    scores = (diffs - diffs.mean(axis=1, keepdims=True)) / diffs.std(axis=1, keepdims=True)
+    spread = np.subtract(*np.quantile(diffs, [0.75, 0.25], axis=1))
+    std = mergeable.of_moments(mergeable.Moments.std)
+    mode = mergeable.of_value_counts(lambda values, counts: values[counts.argmax()])
+    cases = {
+        "iqr": (mergeable.quantile_range(), spread),
+        "winsorized": (mergeable.winsorized_mean(0.1), diffs.clip(diffs[:, [90]], diffs[:, [-91]]).mean(axis=1)),
+        "nested": (mergeable.Derived(np.divide, [mergeable.quantile_range(), std]), spread / diffs.std(axis=1)),
+        "undefined": (mergeable.Derived(lambda x: x / 0, [std]), np.full(6, np.nan)),
+        "skewness": (mergeable.of_moments(mergeable.Moments.skewness), (scores**3).mean(axis=1)),
+        "kurtosis": (mergeable.of_moments(mergeable.Moments.excess_kurtosis), (scores**4).mean(axis=1) - 3),
+        "mode": (mode, [pd.Series(own).mode()[0] for own in diffs]),
+    }
+    rows, statistics = two_arms(spark, {"only": (control, test)}), {name: case[0] for name, case in cases.items()}
+    _, table = paired_draws.bootstrap_statistics(
+        rows, CONTROL_AND_TEST, "x", statistics, replicates=6, seed=5, block_values=block_values
+    )
+    values = frame_of(table, "replicate")
+    for name, (_, expected) in cases.items():
+        np.testing.assert_allclose(values.loc[values["statistic"] == name, "value"], expected, err_msg=name)
+
+
+def test_merged_moments_keep_a_small_spread_around_a_huge_mean():
+    noise = np.random.default_rng(3).integers(0, 64, 1_000) / 64
+    merged = reduce(mergeable.Moments.joined, map(mergeable.Moments.of, np.split(1e9 + noise, [1, 10, 400])))
+    assert merged.variance(ddof=1) == pytest.approx(noise.var(ddof=1), rel=1e-10)
+    constant = mergeable.Moments.of(np.full(7, 0.1)).joined(mergeable.Moments.of(np.full(3, 0.1)))
+    assert constant.std() == 0 and math.isnan(constant.skewness())
+
+
+def test_too_many_distinct_values_are_refused_and_not_dropped():
+    statistic = mergeable.of_value_counts(lambda values, counts: len(values), most_values=3)
+    low, high = statistic.partial(np.array([1.0, 2, 2])), statistic.partial(np.array([3.0, 4]))
+    assert statistic.finish(statistic.merge(low, low)) == 2
+    with pytest.raises(ValueError, match="distinct"):
+        statistic.merge(low, high)
+
+
 def test_tiles_share_the_pairs_out_as_independent_draws_would(spark):
     control, test = [0] * 5 + [1, 2, 2], [10, 20, 20, 20, 30] * 4
     diffs = drawn(grid_of(spark, control, test, 3_000, block_values=1))
