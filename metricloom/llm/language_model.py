@@ -34,7 +34,15 @@ from metricloom.llm.ngram_trie import (
     estimate_discount,
 )
 from metricloom.llm.shards import PACKETS, ShardFiles, ask, in_shard_order, joined, pack, pack_apart, packets, unpack
-from metricloom.llm.vocabulary import SHARD_WORDS, Tokens, Vocabulary, build_vocabulary, lane, look_up_words
+from metricloom.llm.vocabulary import (
+    MARGIN_WORDS,
+    SHARD_WORDS,
+    Tokens,
+    Vocabulary,
+    build_vocabulary,
+    lane,
+    look_up_words,
+)
 from metricloom.operators.ordering import running_totals
 from metricloom.operators.reshape import stack
 from metricloom.session import output_folder, ship_with_tasks
@@ -62,12 +70,12 @@ _EDGES = "shard int, level int, node long, gram array<long>, count long, followe
 
 
 class _Grams:
-    """The n-gram that begins just before each token of a block. The end of one text is the start of the next.
+    """The n-gram that begins just before each ``chosen`` token. The end of one text is the start of the next.
 
     ``ids`` has the distinct ones in sorted order, one array per place, and ``rank`` says which each token has.
     """
 
-    def __init__(self, tokens: Tokens, order: int):
+    def __init__(self, tokens: Tokens, order: int, chosen: slice = slice(None)):
         # The block's own ranks of the ids sort like the ids, and are small enough to share a sort key.
         known, ranks = np.unique(np.append(tokens.ids, NO_WORD), return_inverse=True)
         stream = ranks.astype(np.int32)[tokens.codes]
@@ -75,6 +83,7 @@ class _Grams:
         while len(places) < order:
             places.append(np.roll(places[-1], -1))
             places[-1][ends] = NO_WORD
+        places = [place[chosen] for place in places]
         examples, self.rank = Distinct.of(places)
         self.ids = [known[place[examples]] for place in places]
 
@@ -118,7 +127,7 @@ def _per_block(
 ) -> DataFrame:
     """Bring each block together with the packets that are addressed to it."""
     tasks = (blocks.agg(F.max(lane())).first()[0] or 0) + 1
-    sides = (rows.withColumn("lane", lane()) for rows in (blocks["block", "tokens", "keys"], replies))
+    sides = (rows.withColumn("lane", lane()) for rows in (blocks["block", "tokens", "part_of", "keys"], replies))
     left, right = (rows.repartitionById(tasks, "lane").groupBy("lane", "block") for rows in sides)
     return left.cogroup(right).applyInArrow(work, schema)
 
@@ -188,7 +197,8 @@ def _count(blocks: DataFrame, words: DataFrame, levels: ShardFiles, firsts: np.n
     order, schema = firsts.shape[1], to_arrow_schema(StructType.fromDDL(_EDGES))
 
     def deal(block: pa.Table, replies: pa.Table) -> pa.Table:
-        grams = _Grams(Tokens.of(block, replies), order)
+        tokens = Tokens.of(block, replies)
+        grams = _Grams(tokens, order, tokens.own)
         return packets(block["block"][0].as_py(), grams.dealt(firsts, np.bincount(grams.rank)))
 
     def merge(received: pa.Table) -> pa.Table:
@@ -247,8 +257,8 @@ def train_language_model(
     executor. Weights are stored in ``bits`` bits. A shard gets the n-grams of about ``shard_tokens`` tokens; its size
     changes no score. Repeated texts count again, and a model of no text gives every token the probability 1.
     """
-    if order < 2 or not 2 <= bits <= 16:
-        raise ValueError("The order must be at least 2, and a weight takes from 2 to 16 bits.")
+    if not 2 <= order <= MARGIN_WORDS + 1 or not 2 <= bits <= 16:
+        raise ValueError(f"The order must be from 2 to {MARGIN_WORDS + 1}, and a weight takes from 2 to 16 bits.")
     spark = blocks.sparkSession
     folder = qualified(spark, output_folder(spark, output, "language_model"))
     vocabulary = build_vocabulary(blocks, f"{folder}/vocabulary", shard_words)
@@ -272,15 +282,23 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(folder, order, bits, discounts, Vocabulary(ShardFiles(f"{folder}/vocabulary"), *sizes), firsts)
 
 
+def _whole_texts(scores: DataFrame) -> DataFrame:
+    """Add up the segments of long texts. No other row is shuffled."""
+    sums = (F.sum(name).alias(name) for name in StructType.fromDDL(_SCORES).names)
+    long = scores.where("part_of IS NOT NULL").groupBy("part_of", "key").agg(*sums)
+    return stack([scores.where("part_of IS NULL"), long]).drop("part_of")
+
+
 def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id", waves: int = WAVES) -> DataFrame:
     """One row per text of the ``token_blocks``: its ``key``, and ``score``, the model's log10 probability of it.
 
     ``n_tokens`` counts its words and its end, ``n_known`` those that the model has seen, and ``unigram_score`` is the
     log10 probability by the add-one estimates alone. A null or empty text is its end token. Rows with null or repeated
-    keys stay, equal texts tie, and no blocks give no rows. A text of any length is scored whole, in about 100 bytes of
-    memory per token. The blocks are scored in ``waves``, each of which frees its shuffle files for the next.
+    keys stay, equal texts tie, and no blocks give no rows. A text of any length is scored whole, by as many tasks as it
+    has blocks. The blocks are scored in ``waves``, each of which frees its shuffle files for the next.
     """
-    schema = StructType([StructField(key, blocks.schema["keys"].dataType.elementType), *StructType.fromDDL(_SCORES)])
+    key_field = StructField("key", blocks.schema["keys"].dataType.elementType)
+    schema = StructType([key_field, blocks.schema["part_of"], *StructType.fromDDL(_SCORES)])
 
     def deal(block: pa.Table, replies: pa.Table) -> pa.Table:
         return packets(block["block"][0].as_py(), _Grams(Tokens.of(block, replies), model.order).dealt(model.firsts))
@@ -295,8 +313,9 @@ def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id",
             # The next longer context is on the path of the n-gram that begins one token earlier.
             rank = np.roll(rank, 1)
         known = (tokens.counts > 0).astype(np.int64)[tokens.codes]
-        sums = map(tokens.sums, (known, np.log10(alone), np.log10(probabilities)))
-        return pa.table([block["keys"][0].values, tokens.lengths, *sums], schema.names)
+        sums = map(tokens.sums, (np.ones_like(known), known, np.log10(alone), np.log10(probabilities)))
+        part_of = pa.repeat(block["part_of"][0], len(tokens.lengths))
+        return pa.table([block["keys"][0].values, part_of, *sums], schema.names)
 
     def scored(wave: DataFrame) -> DataFrame:
         words = look_up_words(wave, model.vocabulary)
@@ -304,4 +323,5 @@ def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id",
         replies = words.withColumn("about_words", F.lit(True)).union(weights.withColumn("about_words", F.lit(False)))
         return checkpoint(releasing_shuffles(_per_block(wave, replies, interpolate, schema)))
 
-    return stack(scored(blocks.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)) for wave in range(waves))
+    scores = stack(scored(blocks.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)) for wave in range(waves))
+    return _whole_texts(scores).withColumnRenamed("key", key)

@@ -2,12 +2,18 @@
 
 A block numbers its own words and spells each once. Only those spellings travel to the vocabulary's shards, so a word
 that makes up a third of the corpus is sent once per block. Frequent words get small ids, which compress well.
+
+A text that outgrows a block is cut into segments, which are blocks of their own. A segment repeats a few words of both
+neighbours as its margins. They complete the n-grams across the cuts, and are themselves neither counted nor scored.
 """
 
+import re
+import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +33,12 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 6 * 2**20
 SHARD_WORDS = 500_000
+MARGIN_WORDS = 31
 
 # The token that ends every text is spelt as the empty word, which no text can hold.
 _END = b""
 _SLICES_PER_BLOCK = 16
+_WORD, _TO_WORD_END = re.compile(rb"\S+"), re.compile(rb"\s*\S*")
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -45,49 +53,67 @@ def _by_frequency(counts: np.ndarray) -> np.ndarray:
     return np.argsort(-counts.astype(np.int64), kind="stable")
 
 
-def _block(keys: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+def _block(keys: pa.Array, texts: pa.Array, own: slice = slice(None), part_of: str | None = None) -> pa.RecordBatch:
     """Words are spelt in the order of their hashes, so each shard's are a run. Tokens are their ranks by frequency."""
     words = Words.of(pc.ascii_lower(texts))
     spellings, lengths = [*utf8_bytes(words.vocabulary), _END], np.bincount(words.owners, minlength=len(texts))
     tokens = np.insert(words.codes, np.cumsum(lengths), len(spellings) - 1)
     order = _hashes(spellings).argsort()
-    counts, codes = np.bincount(tokens)[order], np.empty(len(order), np.int32)
+    counts, codes = np.bincount(tokens[own], minlength=len(order))[order], np.empty(len(order), np.int32)
     codes[order[_by_frequency(counts)]] = np.arange(len(order))
     row = {
         "n_words": [len(spellings)],
-        "n_tokens": [len(tokens)],
+        "n_tokens": [len(tokens[own])],
         "words": [pack([_spelt([spellings[place] for place in order.tolist()]), counts])],
-        "tokens": [pack([codes[tokens], lengths + 1, counts])],
+        "tokens": [pack([codes[tokens], lengths + 1, counts, np.array(own.indices(len(tokens)))])],
+        "part_of": pa.array([part_of], pa.string()),
         "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
     }
     return pa.record_batch(row)
 
 
+def _segments(key: pa.Array, text: memoryview, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The blocks of one long text, each cut after a word. Keys may repeat, so a new name ties them together."""
+    name, start, before = uuid.uuid4().hex, 0, []
+    while start < len(text):
+        stop = _TO_WORD_END.match(text, min(start + block_bytes, len(text))).end()
+        after = [word[0] for word in islice(_WORD.finditer(text, stop), MARGIN_WORDS)]
+        so_far = b" ".join([*before, text[start:stop]])
+        # The end token belongs to the last segment alone.
+        own = slice(len(before), -len(after) - 1 if after else None)
+        yield _block(key, pa.array([b" ".join([so_far, *after])], pa.string()), own, name)
+        start, before = stop if after else len(text), so_far.rsplit(None, MARGIN_WORDS)[-MARGIN_WORDS:]
+
+
+def _cut(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    keys, texts = [], []
+    for batch in batches:
+        is_long = pc.binary_length(batch["text"]).to_numpy() > block_bytes
+        for row in np.flatnonzero(is_long).tolist():
+            yield from _segments(batch["key"].take([row]), memoryview(batch["text"][row].as_buffer()), block_bytes)
+        short, start = batch.filter(~is_long) if is_long.any() else batch, 0
+        for part in text_slices(short["text"], block_bytes // _SLICES_PER_BLOCK + 1):
+            keys.append(short["key"][start : start + len(part)])
+            texts.append(part)
+            start += len(part)
+            if sum(held.nbytes for held in texts) >= block_bytes:
+                yield _block(pa.concat_arrays(keys), pa.concat_arrays(texts))
+                keys, texts = [], []
+    if texts:
+        yield _block(pa.concat_arrays(keys), pa.concat_arrays(texts))
+
+
 def token_blocks(
     docs: DataFrame, *, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Store whole texts as rows of about ``block_bytes`` of text each. Such tables may be united.
 
     The tokens of a text are its words, which end at ASCII white space and have A-Z lower-cased, and then one end token.
+    A longer text fills several rows, which say that they are ``part_of`` it.
     """
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, texts = [], []
-        for batch in batches:
-            start = 0
-            for part in text_slices(batch["text"], block_bytes // _SLICES_PER_BLOCK + 1):
-                keys.append(batch["key"][start : start + len(part)])
-                texts.append(part)
-                start += len(part)
-                if sum(held.nbytes for held in texts) >= block_bytes:
-                    yield _block(pa.concat_arrays(keys), pa.concat_arrays(texts))
-                    keys, texts = [], []
-        if texts:
-            yield _block(pa.concat_arrays(keys), pa.concat_arrays(texts))
-
     rows = docs.select(F.col(key).alias("key"), valid_text(text).alias("text"))
-    schema = StructType.fromDDL("n_words long, n_tokens long, words binary, tokens binary")
-    blocks = rows.mapInArrow(cut, schema.add("keys", ArrayType(rows.schema["key"].dataType)))
+    schema = StructType.fromDDL("n_words long, n_tokens long, words binary, tokens binary, part_of string")
+    blocks = rows.mapInArrow(partial(_cut, block_bytes), schema.add("keys", ArrayType(rows.schema["key"].dataType)))
     place = F.spark_partition_id() + F.monotonically_increasing_id() % 2**33
     return checkpoint(blocks.withColumn("block", F.concat_ws("/", place, F.uuid())))
 
@@ -99,8 +125,12 @@ def lane() -> Column:
 
 @dataclass(frozen=True)
 class Tokens:
-    """A block's tokens as ``codes``, the ``lengths`` of its texts, and each code's ``ids`` and ``counts``."""
+    """A block's tokens as ``codes``, the ``lengths`` of its texts, and each code's ``ids`` and ``counts``.
+
+    The tokens outside ``own`` are the margins of a segment.
+    """
 
+    own: slice
     codes: np.ndarray
     lengths: np.ndarray
     ids: np.ndarray
@@ -109,13 +139,14 @@ class Tokens:
     @classmethod
     def of(cls, block: pa.Table, replies: pa.Table) -> "Tokens":
         """From a row of ``token_blocks`` and its packets of ``look_up_words``."""
-        codes, lengths, own_counts = unpack(block["tokens"][0].as_py())
+        codes, lengths, own_counts, own = unpack(block["tokens"][0].as_py())
         order = _by_frequency(own_counts)
-        return cls(codes, lengths.astype(np.int64), *(x[order].astype(np.int64) for x in in_shard_order(replies)))
+        known = (figures[order].astype(np.int64) for figures in in_shard_order(replies))
+        return cls(slice(*own.tolist()), codes, lengths.astype(np.int64), *known)
 
     def sums(self, per_token: np.ndarray) -> np.ndarray:
-        """Each text's sum of a figure over its tokens."""
-        return np.add.reduceat(per_token, np.cumsum(self.lengths) - self.lengths)
+        """Each text's sum of a figure over its own tokens."""
+        return np.add.reduceat(per_token[self.own], np.cumsum(self.lengths) - self.lengths)
 
 
 def _word_packets(blocks: DataFrame, shards: int) -> DataFrame:

@@ -15,7 +15,7 @@ from metricloom.llm.jobs import language_model_scores
 from metricloom.llm.language_model import load_language_model, score_texts, train_language_model
 from metricloom.llm.ngram_trie import Distinct, Trie, build_levels
 from metricloom.llm.shards import ShardFiles, pack, unpack
-from metricloom.llm.vocabulary import token_blocks
+from metricloom.llm.vocabulary import lane, token_blocks
 from tests.llm.corpus import WORD, ascii_lower, documents, odd_documents, prose, rows_of, with_clashing_columns
 from tests.support import assert_same_rows, records
 
@@ -125,6 +125,24 @@ def test_any_sharding_gives_the_direct_scores(spark, order, bits, shard_tokens):
     assert_same_rows(scored, [direct.row(*entry) for entry in enumerate(known + new)])
 
 
+@pytest.mark.parametrize(("order", "block_bytes"), [(3, 700), (6, 60)])
+def test_long_texts_are_counted_and_scored_across_their_cuts(spark, order, block_bytes):
+    long, gap = " ".join(babble(1, 40))[: 4 * block_bytes], " \n" * block_bytes
+    texts = [long, long, f"{gap}w1{gap}w2 W1{gap}", gap, "é" * block_bytes + " w1 w2", "w1 w2", None]
+    rows = [(doc_id, text, "web") for doc_id, text in zip([1, 1, None, None, 2, 3, 4], texts)]
+    blocks = token_blocks(documents(spark, rows), block_bytes=block_bytes)
+    direct = DirectModel(texts, order)
+    scored = score_texts(blocks, train_language_model(blocks, order=order, shard_tokens=300))
+    assert_same_rows(scored, [direct.row(doc_id, text) for doc_id, text, _ in rows])
+
+
+def test_a_long_text_is_dealt_to_many_tasks_in_bounded_blocks(spark):
+    blocks = token_blocks(documents(spark, ["two words " * 10_000]), block_bytes=5_000)
+    rows = records(blocks.select("n_tokens", lane().alias("lane")))
+    assert sum(row["n_tokens"] for row in rows) == 20_001 and max(row["n_tokens"] for row in rows) < 1_010
+    assert len({row["lane"] for row in rows}) == 20
+
+
 def test_direct_model_is_a_distribution():
     direct = DirectModel(babble(0, 50), bits=None)
     words = [gram[0] for gram in direct.counts if len(gram) == 1] + ["unknown"]
