@@ -100,30 +100,34 @@ def close_gaps(bins: list[list[Part]], capacity: int, max_padding: float) -> lis
 def _cut_documents(
     definition: str, by_word: bool, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Tokenize documents and cut them at every ``capacity`` ids. ``twin`` numbers the equal rows of a task."""
+    """Tokenize documents and cut them at every ``capacity`` ids. ``twin`` numbers the equal rows of a task.
+
+    A document's ids travel in the fewest bytes that hold its greatest, which is two for most vocabularies.
+    """
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder, seen = Encoder(definition, by_word), Counter()
-    end, step = np.array([end_id], ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
+    names = ["id", "twin", "start", "doc_tokens", "width", "ids"]
     for batch in batches:
         pieces = []
         for row, (tag, ids) in enumerate(zip(batch["tag"].to_pylist(), encoder.encode(batch["text"]), strict=True)):
-            data = ids.astype(ID_TYPE, copy=False).tobytes() + end
-            identity = xxhash.xxh3_64_intdigest(data) ^ tag
+            narrow = np.min_scalar_type(max(int(ids.max(initial=0)), end_id)).newbyteorder("<")
+            data, width = ids.astype(narrow).tobytes() + end_id.to_bytes(narrow.itemsize, "little"), narrow.itemsize
+            identity = xxhash.xxh3_64_intdigest(data, width) ^ tag
             seen[identity] += 1
-            for at in range(0, len(data), step):
-                start, tokens = at // ID_TYPE.itemsize, len(data) // ID_TYPE.itemsize
-                pieces.append((row, seen[identity], start, tokens, data[at : at + step]))
+            for start in range(0, len(ids) + 1, capacity):
+                piece = data[start * width : (start + capacity) * width]
+                pieces.append((row, seen[identity], start, len(ids) + 1, width, piece))
             if len(pieces) >= _PIECES_PER_BATCH or row == len(batch) - 1:
                 rows, *others = map(pa.array, zip(*pieces))
-                yield pa.record_batch([batch["id"].take(rows), *others], ["id", "twin", "start", "doc_tokens", "ids"])
+                yield pa.record_batch([batch["id"].take(rows), *others], names)
                 pieces = []
 
 
 def _pack_group(capacity: int, max_padding: float, group: pa.Table) -> pa.Table:
     group = group.sort_by("draw")
-    ids, width = group["ids"].to_pylist(), ID_TYPE.itemsize
-    bins = close_gaps(first_fit_decreasing([len(data) // width for data in ids], capacity), capacity, max_padding)
+    ids = [np.frombuffer(piece["ids"], f"<u{piece['width']}") for piece in group.select(["ids", "width"]).to_pylist()]
+    bins = close_gaps(first_fit_decreasing(list(map(len, ids)), capacity), capacity, max_padding)
     placed = []
     for number, parts in enumerate(bins):
         offset = 0
@@ -140,7 +144,7 @@ def _pack_group(capacity: int, max_padding: float, group: pa.Table) -> pa.Table:
             "sequence_id": (group["group"][0].as_py() << _SEQUENCE_BITS) + numbers,
             "offset": offsets,
             "twin": group["twin"].take(items),
-            "ids": [ids[item][skip * width : (skip + length) * width] for item, skip, length, _, _ in placed],
+            "ids": [ids[item][skip : skip + length].astype(ID_TYPE).tobytes() for item, skip, length, _, _ in placed],
         }
     )
 
@@ -193,7 +197,7 @@ def pack_documents(
         return _pack_group(sequence_length, max_padding, group)
 
     pieces = (
-        rows.mapInArrow(cut, f"{key_field}, twin long, start long, doc_tokens long, ids binary")
+        rows.mapInArrow(cut, f"{key_field}, twin long, start long, doc_tokens long, width long, ids binary")
         .withColumn("draw", F.xxhash64(F.lit(seed), "id", "twin", "start", "doc_tokens", "ids"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))
         .groupBy("group")

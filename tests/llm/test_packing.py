@@ -116,5 +116,13 @@ def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, plain_i
     assert np.frombuffer(sequence.ids, "<u4").tolist() == [*plain_ids(" a" * words), 0, 9, 9, 9][:padded_to]
 
 
+@pytest.mark.parametrize("end_id", [0, 70_000])
+def test_ids_of_every_width_come_back_as_32_bits(spark, plain_ids, end_id):
+    texts = ["", "a", "rather unusual vocabulary"]
+    pieces = pack_documents(corpus.documents(spark, texts), end_id=end_id).collect()
+    found = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces}
+    assert found == {doc_id: [*plain_ids(text), end_id] for doc_id, text in enumerate(texts)}
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(corpus.documents(spark, [])).collect() == []
