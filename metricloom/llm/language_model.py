@@ -138,7 +138,7 @@ def _sorted_grams(shards: DataFrame, order: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model in ``folder``, with a discount per length of context, and each shard's first n-gram in ``firsts``."""
+    """A model in ``folder``, with a discount per length of context, and each shard's lower bound in ``firsts``."""
 
     folder: str
     order: int
@@ -223,6 +223,24 @@ def _whole_nodes(edges: DataFrame) -> DataFrame:
     return nodes.join(repeats, "gram", "left").fillna(0).withColumn("followers", F.expr("followers - repeats"))
 
 
+def _separators(edges: DataFrame, order: int) -> DataFrame:
+    """Per ``shard`` with n-grams, the shortest prefix of its first that no earlier shard has, padded to a ``gram``.
+
+    Routed by these, an unseen n-gram that sorts between two shards goes to the one that knows more of its context.
+    """
+    earliest = edges.groupBy("level", "gram").agg(F.min(F.struct("shard", "node")).alias("place"))
+    padded = F.slice(F.concat(F.min_by("gram", "level"), F.array_repeat(F.lit(NO_WORD).cast("long"), order)), 1, order)
+    return earliest.where("place.node = 0").groupBy(F.col("place.shard").alias("shard")).agg(padded.alias("gram"))
+
+
+def _lower_bounds(separators: DataFrame, order: int) -> np.ndarray:
+    """Where the range of every shard begins. That of a shard without n-grams is empty."""
+    table = separators.toArrow().sort_by("shard")
+    bounds = pc.list_flatten(table["gram"]).to_numpy().reshape(-1, order).copy()
+    bounds[:1] = NO_WORD
+    return bounds.repeat(np.diff(table["shard"].to_numpy(), prepend=-1), axis=0)
+
+
 def _discounts(nodes: DataFrame, order: int) -> list[float]:
     tallies = nodes.groupBy("level").agg(F.expr("sum(once + int(count = 1))"), F.expr("sum(twice + int(count = 2))"))
     found = {level: counts for level, *counts in tallies.collect()}
@@ -264,8 +282,9 @@ def train_language_model(
     vocabulary = build_vocabulary(blocks, f"{folder}/vocabulary", shard_words)
     words = look_up_words(blocks, vocabulary)
     shard_tokens = max(shard_tokens, vocabulary.n_tokens // MOST_SHARDS + 1)
-    firsts = _sorted_grams(store_table(_first_grams(blocks, words, order, shard_tokens), folder, "shards"), order)
-    edges = _count(blocks, words, ShardFiles(f"{folder}/levels"), firsts)
+    cuts = _sorted_grams(_first_grams(blocks, words, order, shard_tokens), order)
+    edges = _count(blocks, words, ShardFiles(f"{folder}/levels"), cuts)
+    firsts = _lower_bounds(store_table(_separators(edges, order), folder, "shards"), order)
     nodes = checkpoint(_whole_nodes(edges))
     model = LanguageModel(folder, order, bits, _discounts(nodes, order), vocabulary, firsts)
     _smooth(model, edges, nodes).count()
@@ -278,7 +297,7 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     """The model that ``train_language_model`` stored in a folder."""
     folder = qualified(spark, folder)
     order, bits, discounts, *sizes = spark.read.parquet(f"{folder}/settings").first()
-    firsts = _sorted_grams(spark.read.parquet(f"{folder}/shards"), order)
+    firsts = _lower_bounds(spark.read.parquet(f"{folder}/shards"), order)
     return LanguageModel(folder, order, bits, discounts, Vocabulary(ShardFiles(f"{folder}/vocabulary"), *sizes), firsts)
 
 

@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -125,6 +126,15 @@ def test_any_sharding_gives_the_direct_scores(spark, order, bits, shard_tokens):
     assert_same_rows(scored, [direct.row(*entry) for entry in enumerate(known + new)])
 
 
+def test_an_unseen_n_gram_between_two_shards_keeps_the_backoff_of_its_context(spark):
+    known = ["a b c", "a c", "b d a", "d", "c a b d"]
+    asked = [" ".join(words) for words in product([*"abcd", "unknown"], repeat=3)]
+    model = train_language_model(token_blocks(documents(spark, known)), shard_tokens=1)
+    direct = DirectModel(known)
+    scored = score_texts(token_blocks(documents(spark, asked)), model, waves=1)
+    assert_same_rows(scored, [direct.row(*entry) for entry in enumerate(asked)])
+
+
 @pytest.mark.parametrize(("order", "block_bytes"), [(3, 700), (6, 60)])
 def test_long_texts_are_counted_and_scored_across_their_cuts(spark, order, block_bytes):
     long, gap = " ".join(babble(1, 40))[: 4 * block_bytes], " \n" * block_bytes
