@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metricloom.operators import hierarchy
+from metricloom.operators import hierarchy, linkage
 from metricloom.operators.boxes import with_boxes
 from metricloom.operators.linkage import Box, Cluster, Rule
 from metricloom.operators.silhouette import with_silhouette
@@ -103,6 +103,39 @@ def test_a_number_of_clusters_is_exact_under_the_coarsest_pooling(spark, measure
     assert measurements and found.exact and same_partition(frame_of(found.labels, "id")["cluster"], expected)
 
 
+def test_every_pass_frees_most_of_what_the_last_walls_held_back(spark, monkeypatch):
+    counts = []
+
+    def counted(rows, dimensions, capacity):
+        counts.append(rows.count())
+        assert len(counts) == 1 or counts[-1] < 0.6 * counts[-2], counts
+        return with_boxes(rows, dimensions, capacity)
+
+    monkeypatch.setattr(hierarchy, "with_boxes", counted)
+    points = np.random.default_rng(6).uniform(0, 10, (3_000, 2))
+    table, features = table_of(spark, points)
+    found = hierarchy.average_linkage(table, "id", features, distance=0.4, clusters_per_box=150)
+    assert same_partition(frame_of(found.labels, "id")["cluster"], textbook.linkage_by_chains(points, 0.4))
+
+
+def test_a_close_decision_between_large_clusters_does_not_take_all_their_pairs(monkeypatch):
+    pairs = []
+
+    def counted(first, second):
+        pairs.append(len(first) * len(second))
+        return distance_sums(first, second)
+
+    monkeypatch.setattr(linkage, "distance_sums", counted)
+    clouds = np.random.default_rng(7).uniform(-1, 1, (2, 12_000, 3)) + [[[0, 0, 0]], [[2, 0, 0]]]
+    supports = [np.c_[np.ones(len(cloud)), np.zeros(len(cloud)), cloud] for cloud in clouds]
+    distance, everywhere = distance_sums(*supports)[0] / 12_000**2, np.full(3, np.inf)
+    for cut, merges in ((0.997 * distance, 0), (1.003 * distance, 1)):
+        box = Box([Cluster(at, 0.0, support) for at, support in enumerate(supports)], -everywhere, everywhere)
+        box.link(Rule.up_to(cut))
+        assert len(box.merges) == merges and not box.unsettled
+    assert 128**2 < max(pairs) <= 2_048**2
+
+
 def test_boxes_that_make_no_progress_in_many_dimensions_are_tiled(spark):
     points = np.random.default_rng(5).normal(size=(60, 12))
     table, features = table_of(spark, points)
