@@ -2,7 +2,7 @@
 
 The rows are numbered and packed into tiles once. Each pass over the tiles yields the loss, its gradient and its
 curvature in each term, and ``quasi_newton`` needs no more. While the coefficients can travel with the tasks
-they are arrays. Beyond that they are a table that sends each tile just its own, and none of them reaches the driver.
+they are arrays. Beyond that ``sparse_blocks`` keeps them in a table, and none of them reaches the driver.
 
 A row is an array of its hits, its misses, the places of its terms and their values.
 """
@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import or_zero
@@ -22,9 +22,10 @@ from metricloom.operators.logistic import pattern_derivatives
 from metricloom.operators.ordering import running_totals
 from metricloom.operators.quasi_newton import minimise
 from metricloom.operators.regression import INTERCEPT
+from metricloom.operators.sparse_blocks import fit_in_blocks
 from metricloom.operators.sparse_curvature import SparseCurvature
 from metricloom.operators.sparse_design import COEFFICIENTS, Design, Slot, by_term, features
-from metricloom.session import materialize, ship_with_tasks, shuffle_width
+from metricloom.session import materialize, ship_with_tasks
 from metricloom.sources.tables import literal_table
 
 ship_with_tasks(__name__)
@@ -35,8 +36,7 @@ MOST_ARRAY_TERMS = 500_000
 # At most so many patterns, of at least so many rows each, inform the preconditioner. They change no result.
 _HEAVY_PATTERNS, _HEAVY_ROWS = 200_000, 16
 
-# A tile that is sent its coefficients is large, so that many rows share each.
-_TILE_ROWS, _ROUTED_TILE_ROWS = 1_000, 2**18
+_TILE_ROWS = 1_000
 
 
 def _row_derivatives(rows: np.ndarray, point: np.ndarray) -> tuple:
@@ -61,25 +61,6 @@ def _plain_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"tile": list(rows.reshape(len(rows) // _TILE_ROWS, -1))})
 
 
-def _routed_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tiles with the ascending ``places`` of their terms, and ``rows`` that refer to those by their order."""
-
-    def tile(rows: np.ndarray) -> pa.RecordBatch:
-        own_places = np.hsplit(rows[:, 2:], 2)[0]
-        places, order = np.unique(own_places.astype(np.int64), return_inverse=True)
-        own_places[:] = order.reshape(own_places.shape)
-        return pa.record_batch({"places": [places], "rows": [rows.tobytes()]})
-
-    held = []
-    for batch in filter(len, batches):
-        held.append(as_matrix(batch["row"]))
-        if sum(map(len, held)) >= _ROUTED_TILE_ROWS:
-            yield tile(np.vstack(held))
-            held = []
-    if held:
-        yield tile(np.vstack(held))
-
-
 class _InArrays:
     """The objective with one array element per term."""
 
@@ -105,39 +86,6 @@ class _InArrays:
         return _InArrays(self._tiles, self._heavy, self._penalties, point, kept)
 
 
-class _InTable:
-    """The objective with one row per term. ``terms`` has place, penalty and coefficient, and then the kept vectors."""
-
-    def __init__(self, tiles: DataFrame, width: int, terms: DataFrame):
-        def derive(tile: pa.Table, sent: pa.Table) -> pa.Table:
-            sent, rows = sent.sort_by("place"), np.frombuffer(tile["rows"][0].as_buffer()).reshape(-1, width)
-            figures = _term_derivatives(rows, sent["coefficient"].to_numpy())
-            return pa.table([sent["place"], *figures], ["place", "loss", "gradient", "curvature"])
-
-        self._tiles, self._width, tasks = tiles, width, shuffle_width(tiles.sparkSession)
-        routes = tiles.select(F.col("tile").alias("tile"), F.explode("places").alias("place"))
-        sides = tiles.drop("places"), routes.join(terms["place", "coefficient"], "place")
-        left, right = (side.repartition(tasks, "tile").groupBy("tile") for side in sides)
-        parts = left.cogroup(right).applyInArrow(derive, "place long, loss double, gradient double, curvature double")
-        sums = parts.groupBy("place").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
-        self.table, self.point, penalty = materialize(sums.join(terms, "place")), F.col("coefficient"), F.col("penalty")
-        self.loss = self.table.agg(F.sum(F.col("loss") + penalty * self.point**2 / 2)).first()[0]
-        self.gradient, self._curvature = F.col("gradient") + penalty * self.point, F.col("curvature") + penalty
-        self.kept = [F.col(name) for name in terms.columns[3:]]
-
-    def dots(self, left: Sequence[Column], right: Sequence[Column]) -> np.ndarray:
-        by_left = self.table.select("*", F.posexplode(F.array(*left)).alias("number", "factor")).groupBy("number")
-        return np.array(sorted(by_left.agg(*(F.sum(F.col("factor") * vector) for vector in right)).collect()))[:, 1:]
-
-    def scaled(self, vector: Column) -> Column:
-        return vector / self._curvature
-
-    def moved(self, point: Column, kept: Sequence[Column]) -> "_InTable":
-        vectors = (vector.alias(f"kept_{at}") for at, vector in enumerate(kept))
-        terms = self.table.select("place", "penalty", point.alias("coefficient"), *vectors)
-        return _InTable(self._tiles, self._width, terms)
-
-
 def _numbered(rows: DataFrame, design: Design, terms: DataFrame) -> DataFrame:
     """Each ``row`` as numbers, by the stored ``place`` of every term. An empty slot is place 0 with value 0."""
     values = (F.nvl2(name, slot.value, F.lit(0.0)) for name, slot in design.items())
@@ -145,7 +93,12 @@ def _numbered(rows: DataFrame, design: Design, terms: DataFrame) -> DataFrame:
     return materialize(by_term(rows, design, terms, "place").select(numbers))
 
 
-def _fit_in_arrays(rows: DataFrame, width: int, terms: DataFrame, goal: float) -> tuple[DataFrame, float]:
+def _fit_in_arrays(stored: DataFrame, design: Design, l2: float, goal: float) -> tuple[DataFrame, float]:
+    occurring = stored.select(F.explode(features(design)["term"]).alias("term"), F.lit(1).alias("terms"))
+    penalty = F.when(F.col("term") == INTERCEPT, 0.0).otherwise(float(l2)).alias("penalty")
+    placed = running_totals(occurring.dropna().distinct(), ["term"], ["terms"])
+    terms = materialize(placed.select("term", F.col("terms_before").alias("place"), penalty))
+    rows, width = _numbered(stored, design, terms), 2 + 2 * len(design)
     known, size = terms.toArrow().sort_by("place"), F.expr("row[0] + row[1]")
     heaviest = rows.where(size >= _HEAVY_ROWS).orderBy(size.desc()).limit(_HEAVY_PATTERNS).toArrow()
     heavy = pc.list_flatten(heaviest["row"]).to_numpy().reshape(-1, width)
@@ -154,18 +107,6 @@ def _fit_in_arrays(rows: DataFrame, width: int, terms: DataFrame, goal: float) -
     return rows.sparkSession.createDataFrame(pa.table({"term": known["term"], "coefficient": best.point})), best.loss
 
 
-def _fit_in_table(rows: DataFrame, width: int, terms: DataFrame, goal: float) -> tuple[DataFrame, float]:
-    places = [F.col("row")[at] for at in range(2, width // 2 + 1)]
-    levels = rows.agg(*map(F.approx_count_distinct, places)).first()
-    # In the order of the factor with the most levels, each of those is sent to about one tile.
-    order = [places[at] for at in np.argsort(levels)[::-1]]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    tiles = ordered.mapInArrow(_routed_tiles, "places array<long>, rows binary")
-    stored = materialize(tiles.withColumn("tile", F.monotonically_increasing_id()))
-    best = minimise(_InTable(stored, width, terms.selectExpr("place", "penalty", "0D AS coefficient")), goal)
-    return terms.join(best.table, "place").select("term", "coefficient"), best.loss
-
-
 def sparse_ridge_logistic(
     patterns: DataFrame,
     design: Design,
@@ -182,19 +123,19 @@ def sparse_ridge_logistic(
     """
     if l2 <= 0:
         raise ValueError("The penalty must be positive.")
-    rows = materialize(patterns.select("hits", "misses", features(design).alias("features")))
-    entries = [F.col("features")[at] for at in range(len(design))]
-    longest = F.max(F.sqrt(sum(entry["value"] ** 2 for entry in entries)))
-    hits, misses, reach = rows.agg(F.sum("hits"), F.sum("misses"), longest).first()
+    columns = {f"term_{at}": F.lit(slot.term) for at, slot in enumerate(design.values())}
+    columns |= {f"value_{at}": slot.value for at, slot in enumerate(design.values())}
+    rows = materialize(patterns.select("hits", "misses", *(column.alias(name) for name, column in columns.items())))
+    slots = {f"slot_{at}": Slot(F.col(f"term_{at}"), F.col(f"value_{at}")) for at in range(len(design))}
+    longest = F.max(F.sqrt(sum(slot.value**2 for slot in slots.values())))
+    sizes = F.count("*"), *(F.approx_count_distinct(slot.term) for slot in slots.values())
+    hits, misses, reach, count, *levels = rows.agg(F.sum("hits"), F.sum("misses"), longest, *sizes).first()
     if not (hits and misses):
         return literal_table(rows.sparkSession, [], f"{COEFFICIENTS}, n bigint, objective double")
-    occurring = rows.select(F.explode("features.term").alias("term"), F.lit(1).alias("terms")).dropna().distinct()
-    penalty = F.when(F.col("term") == INTERCEPT, 0.0).otherwise(float(l2)).alias("penalty")
-    placed = running_totals(occurring, ["term"], ["terms"]).withColumnRenamed("terms_before", "place")
-    terms = materialize(placed.select("term", "place", penalty))
-    slots = {f"slot_{at}": Slot(entry["term"], entry["value"]) for at, entry in enumerate(entries)}
     # The intercept can be off by as much as the other terms of the longest row together.
     goal = tolerance * min(l2, 1) / (2 * max(reach, 1))
-    fit = _fit_in_arrays if terms.count() <= most_array_terms else _fit_in_table
-    fitted, loss = fit(_numbered(rows, slots, terms), 2 + 2 * len(design), terms, goal)
+    if sum(levels) <= most_array_terms:
+        fitted, loss = _fit_in_arrays(rows, slots, l2, goal)
+    else:
+        fitted, loss = fit_in_blocks(rows, slots, count, levels, l2, goal)
     return fitted.withColumns({"n": F.lit(hits + misses).cast("long"), "objective": F.lit(float(loss))})

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from metricloom.operators import joins
+from metricloom.operators import joins, sparse_blocks
 from metricloom.operators.correlation import correlations
 from metricloom.operators.pca import principal_components
 from metricloom.operators.sparse_design import COEFFICIENTS, factor, intercept, number, with_effects
@@ -106,6 +106,29 @@ def test_coefficients_that_stay_in_a_table_give_the_same_fit(spark):
     assert fit.first()["objective"] == pytest.approx(loss)
 
 
+def test_a_fit_in_many_blocks_keeps_no_history_and_never_moves_its_rows(spark, monkeypatch):
+    estimates, folders, move = [], set(), sparse_blocks._InBlocks.moved
+
+    def recorded(at, point, kept):
+        estimates.append(at.blocks._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        folders.update(file.rpartition("/")[0] for file in at.blocks.inputFiles())
+        sent = at._tiles.selectExpr("1 - tile AS tile").repartitionById(2, "tile").groupBy("tile")
+        met = at._tiles.groupBy("tile").cogroup(sent).applyInArrow(lambda tile, sent: sent, "tile int")
+        assert at._parts == (2, 3) and plan_of(met).count(") Exchange") == 1
+        return move(at, point, kept)
+
+    parts = iter((2, 3))
+    monkeypatch.setattr(sparse_blocks, "even_parts", lambda *_: next(parts))
+    monkeypatch.setattr(sparse_blocks._InBlocks, "moved", recorded)
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({name: rng.integers(top, size=80) for name, top in (("user", 70), ("post", 50), ("hits", 2))})
+    design = {"one": intercept()} | {f"of_{x}": factor(x, x, int(rows[x].min())) for x in ("user", "post")}
+    fit = sparse_ridge_logistic(as_table(spark, rows.eval("misses = 1 - hits")), design, 1, most_array_terms=0)
+    dense = pd.get_dummies(rows[["user", "post"]].assign(intercept=1), columns=["user", "post"], drop_first=True)
+    np.testing.assert_allclose(coefficients_of(fit), newton_ridge(dense, rows["hits"].to_numpy()), atol=1e-3)
+    assert len(estimates) > 5 and max(estimates) < 2**20 and len(folders) == 2
+
+
 def test_a_model_too_long_to_broadcast_is_joined_with_its_hot_terms_apart(spark, spread_out, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
