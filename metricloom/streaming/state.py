@@ -50,6 +50,10 @@ class KeyedTotals:
             totals.append(F.collect_set(self.seen).alias("_all_seen"))
         return stack([entries.groupBy(*self._state_keys).agg(*totals), entries])
 
+    def repeated(self, batch: DataFrame, copies: str) -> DataFrame:
+        """The distinct rows of a batch of ``follow``, made to count as often as the column ``copies`` says."""
+        return batch.withColumns({name: F.col(name) * F.col(copies) for name in ("_entries", *self.sums)})
+
     def settle(self, batch: DataFrame) -> DataFrame:
         """From a batch of ``follow``, one row per key: the batch's own figures, and as ``earlier_`` those before it.
 

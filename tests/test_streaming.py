@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 
 from metricloom import plans
 from metricloom.sources.schemas import LOGS
-from metricloom.streaming import change_log, daily_cube, experiment_monitor, monitoring, new_users
+from metricloom.streaming import change_log, daily_cube, experiment_monitor, monitoring, new_users, runner
 from tests import textbook
 from tests.support import assert_figures, assert_same_rows, feed_units, frame_of, keyed, only, records, sql_records
 
@@ -157,6 +157,26 @@ def test_live_state_stays_flat_and_a_month_late_row_still_counts(spark, schemas,
     assert_same_rows(table, sql_records(str(tmp_path), statement))
 
 
+def test_a_large_backlog_fills_no_state_and_later_rows_of_its_days_count(spark, schemas, tmp_path, monkeypatch):
+    def state_after(days, users) -> int:
+        for name, rows in activity(schemas, days, users).items():
+            deliver(inbox, name, rows)
+        with reports_of_batches(spark) as reports:
+            cube = daily_cube.stream_daily_cube(spark, str(inbox), output=str(tmp_path))
+            report = next(reports)
+        assert_same_rows(cube, sql_records(str(inbox), plans.statement("daily_cube_backfill")))
+        return sum(store.numRowsTotal for store in report.stateOperators)
+
+    inbox = tmp_path / "in box"
+    monkeypatch.setattr(runner, "LARGE_BACKLOG_ROWS", 200)
+    assert state_after(range(4), range(40)) == 0
+    assert state_after([0, 3, 4, 4], [1, 2, 40, 500]) > 0
+    # The job dies before that batch is committed, and replays it once a second backlog has overtaken its days.
+    for marker in ("1", ".1.crc"):
+        (tmp_path / "daily_cube_state" / "progress" / "commits" / marker).unlink(missing_ok=marker != "1")
+    state_after([3, 4, 5, 5], range(30))
+
+
 def test_a_batch_of_new_users_appends_only_its_own_changes(spark, schemas, tmp_path):
     def arrive(day: int, users) -> set:
         for name, rows in activity(schemas, [day], users).items():
