@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from metricloom.operators import hierarchy, logistic, silhouette
+from metricloom.operators import hierarchy, kmeans, logistic, silhouette
 from metricloom.operators.encoding import numeric_terms
 from metricloom.operators.kmeans import KMeans, fit_kmeans, with_kmeans
 from metricloom.operators.linkage import Box, Cluster, Rule
@@ -196,6 +196,24 @@ def test_starts_that_are_seeded_on_few_rows_still_converge_on_all(spark):
     assert sorted(fit.sizes)[0] == 1 and fit.sse < 2.1 * len(points)
 
 
+def test_a_pass_of_kmeans_reads_a_few_tiles_and_counts_every_point(spark, monkeypatch):
+    rows_read, add_up = [], kmeans.sum_over_batches
+
+    def recorded(df, *arguments):
+        rows_read.append(df.count())
+        return add_up(df, *arguments)
+
+    monkeypatch.setattr(kmeans, "sum_over_batches", recorded)
+    points, names = np.random.default_rng(16).normal(size=(9_000, 8)), list("abcdefgh")
+    table = literal_table(spark, points.tolist(), ", ".join(f"{name} double" for name in names)).coalesce(1)
+    (fit,) = fit_kmeans(table, names, [3], KMeans(starts=2, max_iterations=3, seeding_rows=100)).values()
+    distances = textbook.distances(points, fit.centres)
+    labels = distances.argmin(axis=1)
+    assert rows_read == [2, 2, 2] and fit.sizes.tolist() == np.bincount(labels).tolist()
+    np.testing.assert_allclose(fit.means, pd.DataFrame(points).groupby(labels).mean(), atol=1e-12)
+    assert fit.sse == pytest.approx((distances.min(axis=1) ** 2).sum())
+
+
 def test_silhouettes_are_refined_until_they_meet_the_tolerance(spark):
     points = np.random.default_rng(15).standard_t(2, size=(1_500, 3))
     labels = (points[:, 0] > 0).astype(int)
