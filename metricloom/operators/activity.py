@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricloom.functions.numeric import or_zero
+from metricloom.operators.joins import tasks_to_group
 from metricloom.operators.reshape import stack
 
 ATTRIBUTES = ("gender", "age", "os")
@@ -50,8 +51,8 @@ def daily_contacts(events: DataFrame) -> DataFrame:
     return delivered.groupBy(event_date(), "user_id", "receiver_id").agg(F.count("*").alias("messages"))
 
 
-def combine_user_days(tallies: DataFrame, contacts: DataFrame) -> DataFrame:
-    """``user_days`` from ``own_tallies`` and ``daily_contacts``.
+def combine_user_days(tallies: DataFrame, contacts: DataFrame, tasks: int) -> DataFrame:
+    """``user_days`` from ``own_tallies`` and ``daily_contacts``, sorted and merged in so many ``tasks``.
 
     Every contact adds one peer at both of its ends. Peers are thus summed, so a popular receiver is no hot group.
     """
@@ -60,9 +61,11 @@ def combine_user_days(tallies: DataFrame, contacts: DataFrame) -> DataFrame:
         "stack(2, user_id, 1, 0, 0L, receiver_id, 0, 1, messages)"
         " AS (user_id, users_sent, users_received, messages_received)",
     )
+    sums = (F.sum(name).alias(name) for name in ("users_sent", "users_received", "messages_received"))
     attributes = (F.min(name).alias(name) for name in ATTRIBUTES)
     return (
-        stack([tallies, both_ends])
+        stack([tallies, both_ends.groupBy("user_id", "event_date").agg(*sums)])
+        .repartition(tasks, "user_id", "event_date")
         .groupBy("user_id", "event_date")
         .agg(*attributes, *(or_zero(F.sum(name)).alias(name) for name in MEASURES))
         .select("event_date", "user_id", *ATTRIBUTES, *MEASURES)
@@ -74,7 +77,7 @@ def user_days(events: DataFrame, *, both_products_only: bool = False) -> DataFra
 
     ``both_products_only`` keeps just the users with both views or likes and messages that day.
     """
-    days = combine_user_days(own_tallies(events), daily_contacts(events))
+    days = combine_user_days(own_tallies(events), daily_contacts(events), tasks_to_group(events))
     return days.where("views + likes > 0 AND messages_sent + messages_received > 0") if both_products_only else days
 
 

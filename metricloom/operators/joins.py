@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from metricloom.session import materialize
+from metricloom.session import even_parts, materialize, shuffle_width
 
 BROADCAST_BYTES = 16 * 2**20
 
@@ -14,6 +14,10 @@ HOT_KEY_ROWS = 200_000
 _PROBED_ROWS_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 1_000
 
+# A log row takes some ten times as much room in a hash table or a sort as in its file.
+STORED_BYTES_PER_TASK = 8 * 2**20
+_MOST_TASKS = 8_192
+
 
 class TooManyRows(ValueError):
     """A table that describes a model (levels, terms, days) is larger than such a model can be."""
@@ -38,6 +42,19 @@ def is_small(stored: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
+def tasks_to_group(source: DataFrame) -> int:
+    """Over how many tasks to spread a grouping that keeps many of a source's rows, so that each holds equally few.
+
+    Left alone, Spark joins partitions by their compressed size, and a task's groups grow to gigabytes with the input.
+    """
+    spark, size = source.sparkSession, int(source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    # This is what Spark says of a source whose size it does not know, give or take the columns that were dropped.
+    if size >= 2**56:
+        return shuffle_width(spark)
+    tasks = even_parts(spark, size, STORED_BYTES_PER_TASK / 16, STORED_BYTES_PER_TASK)
+    return min(tasks, max(shuffle_width(spark), _MOST_TASKS))
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A materialized table that is broadcast if it ``is_small``; if not, joins shuffle it as usual."""
     return F.broadcast(stored) if is_small(stored) else stored

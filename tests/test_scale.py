@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom import plans
-from metricloom.operators import reshape
+from metricloom.operators import joins, reshape
 from metricloom.operators.activity import app_events, user_days
 from metricloom.operators.anova import tukey_hsd
 from metricloom.operators.arms import Arms
@@ -93,6 +93,18 @@ def test_a_receiver_of_everyones_messages_keeps_every_peer(spark, tiny_data):
     assert_figures(only(days.where("user_id = 0")), messages_received=30_000, users_received=10_000, os=None)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make the smallest sample logs worth some dozens of tasks."""
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", 2**11)
+
+
+def test_user_days_are_merged_in_more_tasks_as_the_logs_grow(spark, tiny_data, small_tasks):
+    days = daily_cube.user_activity_daily(spark, tiny_data)
+    assert largest_task_share(days) < 0.1
+    assert_same_rows(days, sql_records(tiny_data, plans.statement("user_activity_daily")))
+
+
 @pytest.mark.parametrize("job", [experiments.experiment_scorecard, diagnostics.outlier_bootstrap_mean])
 def test_a_result_is_rebuilt_unchanged_after_all_shuffle_output_is_lost(spark, spread_out, tiny_data, job):
     result = job(spark, tiny_data)
