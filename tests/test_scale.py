@@ -105,6 +105,21 @@ def test_user_days_are_merged_in_more_tasks_as_the_logs_grow(spark, tiny_data, s
     assert_same_rows(days, sql_records(tiny_data, plans.statement("user_activity_daily")))
 
 
+def test_a_backfill_merges_its_user_days_in_more_tasks_as_the_logs_grow(
+    spark, tiny_data, small_tasks, tmp_path, monkeypatch
+):
+    shares, cube_of = [], daily_cube.dimension_cube
+
+    def recorded(days):
+        shares.append(largest_task_share(days))
+        return cube_of(days)
+
+    monkeypatch.setattr(daily_cube, "dimension_cube", recorded)
+    cube = daily_cube.daily_cube_backfill(spark, tiny_data, output=str(tmp_path))
+    assert max(shares) < 0.1
+    assert_same_rows(cube, sql_records(tiny_data, plans.statement("daily_cube_backfill")))
+
+
 @pytest.mark.parametrize("job", [experiments.experiment_scorecard, diagnostics.outlier_bootstrap_mean])
 def test_a_result_is_rebuilt_unchanged_after_all_shuffle_output_is_lost(spark, spread_out, tiny_data, job):
     result = job(spark, tiny_data)
