@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricloom.functions.numeric import logit, sigmoid
 from metricloom.functions.tails import normal_tail
 from metricloom.operators.activity import action_counts
+from metricloom.operators.joins import tasks_to_group
 from metricloom.operators.sparse_design import Design, factor, intercept, one_model, with_effects
 from metricloom.operators.sparse_logistic import sparse_ridge_logistic
 from metricloom.session import materialize, output_folder
@@ -18,7 +19,9 @@ from metricloom.sources.tables import Data, read_log
 def _viewed_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """Every user and post with a view, and whether the user ever ``liked`` the post."""
     actions = read_log(spark, data, "feed_actions").where("post_id IS NOT NULL AND action IN ('view', 'like')")
-    counts = actions.groupBy("user_id", "post_id").agg(*action_counts())
+    # Few rows share a pair, so grouping before the shuffle would only hold nearly a whole file in memory.
+    spread = actions.repartition(tasks_to_group(actions), "user_id", "post_id")
+    counts = spread.groupBy("user_id", "post_id").agg(*action_counts())
     return counts.where("views > 0").selectExpr("user_id", "post_id", "likes > 0 AS liked")
 
 

@@ -14,7 +14,7 @@ from metricloom.operators.arms import Arms
 from metricloom.operators.normality import qq_table
 from metricloom.operators.ordering import running_totals
 from metricloom.operators.ranks import pairwise_rank_figures, rank_figures
-from metricloom.plans import daily_cube, data_quality, diagnostics, experiments, feed_experiments
+from metricloom.plans import daily_cube, data_quality, diagnostics, experiments, feed_experiments, posts
 from metricloom.sources.tables import read_table
 from tests.support import assert_figures, assert_same_rows, keyed, only, plan_of, records, sql_records
 
@@ -120,6 +120,12 @@ def test_a_backfill_merges_its_user_days_in_more_tasks_as_the_logs_grow(
     assert_same_rows(cube, sql_records(tiny_data, plans.statement("daily_cube_backfill")))
 
 
+def test_viewed_pairs_are_grouped_only_after_they_are_spread_by_the_size_of_the_log(spark, tiny_data, small_tasks):
+    pairs = posts._viewed_pairs(spark, tiny_data)
+    steps = re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan_of(pairs))
+    assert largest_task_share(pairs) < 0.1 and steps[0] == "Exchange"
+
+
 @pytest.mark.parametrize("job", [experiments.experiment_scorecard, diagnostics.outlier_bootstrap_mean])
 def test_a_result_is_rebuilt_unchanged_after_all_shuffle_output_is_lost(spark, spread_out, tiny_data, job):
     result = job(spark, tiny_data)
