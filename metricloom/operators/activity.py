@@ -16,6 +16,8 @@ CUBE_SCHEMA = "event_date date, dimension string, dimension_value string, " + ",
     f"{measure} bigint" for measure in MEASURES
 )
 
+_PART = ("event_date", "user_id", "part")
+
 
 def event_date() -> Column:
     """The day of a log row."""
@@ -32,12 +34,21 @@ def app_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return stack([feed.withColumn("is_message", F.lit(False)), messages.withColumn("is_message", F.lit(True))])
 
 
-def own_tallies(events: DataFrame) -> DataFrame:
-    """What each user did per day in ``app_events``, and their least attributes.
+def _in_parts(rows: DataFrame, part: Column, tasks: int) -> DataFrame:
+    """Deal rows to so many ``tasks`` by user-day and ``part``, which spreads a very busy user over many of them.
+
+    Grouping by ``_PART`` then needs no further shuffle, so a task holds only the groups that it was dealt.
+    """
+    return rows.withColumn("part", part).repartition(tasks, *_PART)
+
+
+def own_tallies(events: DataFrame, tasks: int) -> DataFrame:
+    """What each user did per day in ``app_events``, and their least attributes, in one part per hour.
 
     ``os`` stays a grouping key, because taking the least text would make Spark sort the raw rows.
     """
-    return events.groupBy(event_date(), "user_id", "os").agg(
+    rows = _in_parts(events.withColumn("event_date", event_date()), F.hour("event_time"), tasks)
+    return rows.groupBy(*_PART, "os").agg(
         F.min("gender").alias("gender"),
         F.min("age").alias("age"),
         *action_counts(),
@@ -45,26 +56,28 @@ def own_tallies(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_contacts(events: DataFrame) -> DataFrame:
-    """The ``messages`` in ``app_events`` per day, sender and known receiver."""
-    delivered = events.where("receiver_id IS NOT NULL")
-    return delivered.groupBy(event_date(), "user_id", "receiver_id").agg(F.count("*").alias("messages"))
-
+def peer_tallies(events: DataFrame, tasks: int) -> DataFrame:
+    """Each user's distinct peers and received messages per day in ``app_events``, in parts that share no peer."""
+    both_ends = events.where("receiver_id IS NOT NULL").select(
+        event_date(),
+        F.expr("stack(2, user_id, receiver_id, true, receiver_id, user_id, false) AS (user_id, peer, is_sender)"),
+    )
+    rows = _in_parts(both_ends, F.pmod(F.xxhash64("peer"), F.lit(tasks)), tasks)
+    contacts = rows.groupBy(*_PART, "peer").agg(
+        F.expr("bool_or(is_sender) AS has_sent"), F.expr("count_if(NOT is_sender) AS received")
+    )
+    return contacts.groupBy(*_PART).agg(
+        F.count_if("has_sent").alias("users_sent"),
+        F.count_if(F.col("received") > 0).alias("users_received"),
+        F.sum("received").alias("messages_received"),
+    )
 
-def combine_user_days(tallies: DataFrame, contacts: DataFrame, tasks: int) -> DataFrame:
-    """``user_days`` from ``own_tallies`` and ``daily_contacts``, sorted and merged in so many ``tasks``.
 
-    Every contact adds one peer at both of its ends. Peers are thus summed, so a popular receiver is no hot group.
-    """
-    both_ends = contacts.selectExpr(
-        "event_date",
-        "stack(2, user_id, 1, 0, 0L, receiver_id, 0, 1, messages)"
-        " AS (user_id, users_sent, users_received, messages_received)",
-    )
-    sums = (F.sum(name).alias(name) for name in ("users_sent", "users_received", "messages_received"))
+def combine_user_days(tallies: DataFrame, peers: DataFrame, tasks: int) -> DataFrame:
+    """``user_days`` from the parts of ``own_tallies`` and ``peer_tallies``, sorted and merged in so many ``tasks``."""
     attributes = (F.min(name).alias(name) for name in ATTRIBUTES)
     return (
-        stack([tallies, both_ends.groupBy("user_id", "event_date").agg(*sums)])
+        stack(parts.drop("part") for parts in (tallies, peers))
         .repartition(tasks, "user_id", "event_date")
         .groupBy("user_id", "event_date")
         .agg(*attributes, *(or_zero(F.sum(name)).alias(name) for name in MEASURES))
@@ -77,7 +90,8 @@ def user_days(events: DataFrame, *, both_products_only: bool = False) -> DataFra
 
     ``both_products_only`` keeps just the users with both views or likes and messages that day.
     """
-    days = combine_user_days(own_tallies(events), daily_contacts(events), tasks_to_group(events))
+    tasks = tasks_to_group(events)
+    days = combine_user_days(own_tallies(events, tasks), peer_tallies(events, tasks), tasks)
     return days.where("views + likes > 0 AND messages_sent + messages_received > 0") if both_products_only else days
 
 

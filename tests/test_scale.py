@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricloom import plans
-from metricloom.operators import joins, reshape
+from metricloom.operators import activity, joins, reshape
 from metricloom.operators.activity import app_events, user_days
 from metricloom.operators.anova import tukey_hsd
 from metricloom.operators.arms import Arms
@@ -120,6 +120,35 @@ def test_a_backfill_merges_its_user_days_in_more_tasks_as_the_logs_grow(
     assert_same_rows(cube, sql_records(tiny_data, plans.statement("daily_cube_backfill")))
 
 
+def test_a_backfill_groups_users_only_in_tasks_sized_by_the_logs(spark, tiny_data, small_tasks, tmp_path, monkeypatch):
+    seen, cube_of = [], daily_cube.dimension_cube
+
+    def recorded(days):
+        seen.append(plan_of(days))
+        return cube_of(days)
+
+    monkeypatch.setattr(daily_cube, "dimension_cube", recorded)
+    daily_cube.daily_cube_backfill(spark, tiny_data, output=str(tmp_path))
+    (plan,) = seen
+    assert re.findall(r"(?s)\) Scan parquet.*?\) (Exchange|\w+Aggregate)", plan) == ["Exchange", "Exchange"]
+    shuffles = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan)
+    assert shuffles and all(int(tasks) > 20 and cause == "REPARTITION_BY_NUM" for tasks, cause in shuffles)
+
+
+def test_one_user_in_every_message_is_tallied_by_many_tasks(spark, tiny_data):
+    # User 0 writes twice to each of 5,000 users in the course of a day, and the first 2,000 of them answer.
+    messages = spark.range(12_000).selectExpr(
+        "if(id < 10000, 0, id % 5000 + 1) AS user_id",
+        "if(id < 10000, id % 5000 + 1, 0) AS receiver_id",
+        "timestamp_seconds(id * 7) AS event_time",
+    )
+    events = app_events(read_table(spark, tiny_data, "feed_actions").limit(0), messages)
+    for tallies in (activity.own_tallies, activity.peer_tallies):
+        assert largest_task_share(tallies(events, 32).where("user_id = 0")) < 0.25
+    busy = only(user_days(events).where("user_id = 0"))
+    assert_figures(busy, messages_sent=10_000, users_sent=5_000, messages_received=2_000, users_received=2_000)
+
+
 def test_viewed_pairs_are_grouped_only_after_they_are_spread_by_the_size_of_the_log(spark, tiny_data, small_tasks):
     pairs = posts._viewed_pairs(spark, tiny_data)
     steps = re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan_of(pairs))
