@@ -38,7 +38,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 def utf8_bytes(texts: pa.Array) -> list[bytes]:
     """The texts as UTF-8. On bytes, ``lower`` and ``split`` know only ASCII letters and ASCII white space."""
-    return texts.cast(pa.large_binary()).to_pylist()
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def valid_text(column: str) -> Column:

@@ -13,6 +13,9 @@ ship_with_tasks(__name__)
 _HEADER = np.dtype([("count", "<i8"), ("width", "<i8")])
 _WORD_BYTES = 8
 
+# A sequence is decoded whole if that takes at most this many values for each one that is asked about.
+_DECODED_PER_READ = 8
+
 
 class PackedArray:
     """Whole numbers of one width, at most 56 bits, in a buffer that is not copied."""
@@ -22,6 +25,7 @@ class PackedArray:
         starts = self._count * self.width // 8 + 1
         # One word starts at every byte, so any value is a single load and a shift.
         self._words = np.ndarray(starts, "<i8", buffer, _HEADER.itemsize, strides=1)
+        self._octets = np.frombuffer(buffer, np.uint8, starts, _HEADER.itemsize)
         self.nbytes = _HEADER.itemsize + self._padded(self._count * self.width)
 
     @staticmethod
@@ -32,7 +36,10 @@ class PackedArray:
     def encode(cls, values: np.ndarray, width: int) -> bytes:
         """The lowest ``width`` bits of each value."""
         octets = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, _WORD_BYTES)
-        packed = np.packbits(np.unpackbits(octets, axis=1, count=width, bitorder="little"), bitorder="little")
+        if width % 8:
+            packed = np.packbits(np.unpackbits(octets, axis=1, count=width, bitorder="little"), bitorder="little")
+        else:
+            packed = np.ascontiguousarray(octets[:, : width // 8])
         header = np.array((len(values), width), _HEADER)
         return header.tobytes() + packed.tobytes().ljust(cls._padded(len(values) * width), b"\0")
 
@@ -40,18 +47,28 @@ class PackedArray:
         return self._count
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
+        if self.width == 8:
+            return self._octets.take(index).astype(np.int64)
         offsets = index * self.width
         return self._words[offsets >> 3] >> (offsets & 7) & (2**self.width - 1)
 
 
+def _set_bits(words: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
+
+
 class EliasFano:
-    """A non-decreasing sequence of whole numbers from 0 up, in a buffer that is not copied."""
+    """A non-decreasing sequence of whole numbers from 0 up, in a buffer that is not copied.
+
+    Once it is asked about a large share of its values, it decodes them all and answers from those.
+    """
 
     def __init__(self, buffer):
         self._lows = PackedArray(buffer)
         self._highs = np.frombuffer(buffer, "<u8", offset=self._lows.nbytes)
         ones = np.append(0, np.cumsum(np.bitwise_count(self._highs), dtype=np.int64))
         self._before_word = {1: ones, 0: 64 * np.arange(len(ones)) - ones}
+        self._values = None
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
@@ -69,21 +86,36 @@ class EliasFano:
         before = self._before_word[bit]
         start, stop = before.searchsorted([ranks.min(), ranks.max()], "right")
         words = self._highs[start - 1 : stop] if bit else ~self._highs[start - 1 : stop]
-        places = np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
-        return places[ranks - before[start - 1]] + 64 * (start - 1)
+        return _set_bits(words)[ranks - before[start - 1]] + 64 * (start - 1)
 
     def __len__(self) -> int:
         return len(self._lows)
 
+    def _is_worth_decoding(self, queries: np.ndarray) -> bool:
+        return len(self) > 0 and (self._values is not None or len(queries) * _DECODED_PER_READ >= len(self))
+
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
+        if self._is_worth_decoding(index):
+            return self.decoded().take(index)
         return (self._select(1, index) - index - 1) << self._lows.width | self._lows[index]
 
     def decoded(self) -> np.ndarray:
-        """All values."""
-        return self[np.arange(len(self))]
+        """All values, in an array that is shared and cannot be changed."""
+        if self._values is None:
+            index, values = np.arange(len(self)), _set_bits(self._highs)
+            values -= index + 1
+            if self._lows.width:
+                values <<= self._lows.width
+                values |= self._lows[index]
+            values.flags.writeable = False
+            self._values = values
+        return self._values
 
     def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The index of the first value that is at least each target, or the length, and whether it equals it."""
+        if self._is_worth_decoding(targets):
+            index = self.decoded().searchsorted(targets)
+            return index, self.decoded().take(index, mode="clip") == targets
         width, last_zero = self._lows.width, self._before_word[0][-1] - 1
         zeros = (np.minimum((targets >> width) + side, last_zero) for side in (0, 1))
         index, stop = (self._select(0, rank) - rank for rank in zeros)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -31,9 +31,21 @@ from metricloom.llm.ngram_trie import (
     Quantiser,
     Trie,
     build_levels,
+    count_distinct,
     estimate_discount,
 )
-from metricloom.llm.shards import PACKETS, ShardFiles, ask, in_shard_order, joined, pack, pack_apart, packets, unpack
+from metricloom.llm.shards import (
+    PACKETS,
+    Answer,
+    ShardFiles,
+    ask,
+    in_shard_order,
+    joined,
+    pack,
+    pack_apart,
+    packets,
+    unpack,
+)
 from metricloom.llm.vocabulary import (
     MARGIN_WORDS,
     SHARD_WORDS,
@@ -70,45 +82,58 @@ _EDGES = "shard int, level int, node long, gram array<long>, count long, followe
 
 
 class _Grams:
-    """The n-gram that begins just before each ``chosen`` token. The end of one text is the start of the next.
-
-    ``ids`` has the distinct ones in sorted order, one array per place, and ``rank`` says which each token has.
-    """
+    """The n-gram that begins just before each ``chosen`` token. The end of one text is the start of the next."""
 
     def __init__(self, tokens: Tokens, order: int, chosen: slice = slice(None)):
         # The block's own ranks of the ids sort like the ids, and are small enough to share a sort key.
-        known, ranks = np.unique(np.append(tokens.ids, NO_WORD), return_inverse=True)
-        stream = ranks.astype(np.int32)[tokens.codes]
+        ids = np.append(tokens.ids, NO_WORD)
+        examples, ranks = Distinct.of([ids])
+        stream = ranks.take(tokens.codes)
         places, ends = [np.roll(stream, 1), stream], np.cumsum(tokens.lengths) - 1
         while len(places) < order:
             places.append(np.roll(places[-1], -1))
             places[-1][ends] = NO_WORD
-        places = [place[chosen] for place in places]
-        examples, self.rank = Distinct.of(places)
-        self.ids = [known[place[examples]] for place in places]
-
-    def dealt(self, firsts: np.ndarray, *also: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """A payload for each shard that has any of the n-grams, given the first n-gram of every shard."""
-        low, high = np.zeros(len(firsts), np.int64), np.full(len(firsts), len(self.ids[0]))
-        high[:1] = 0
-        while (low < high).any():
-            middle, is_less = (low + high) // 2, False
-            for ids, first in zip(reversed(self.ids), reversed(firsts.T)):
-                own = ids.take(middle, mode="clip")
-                is_less = (own < first) | (own == first) & is_less
-            is_less &= low < high
-            low, high = np.where(is_less, middle + 1, low), np.where(is_less, high, middle)
-        bounds = np.append(low, len(self.ids[0]))
-        for shard in np.flatnonzero(np.diff(bounds)).tolist():
-            own = slice(bounds[shard], bounds[shard + 1])
-            yield shard, pack([*_to_gaps([ids[own] for ids in self.ids]), *(values[own] for values in also)])
-
-
-def _to_gaps(grams: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
-    """Sorted n-grams as small numbers: where the earlier words repeat, a word is given as the gap to the one above."""
-    repeats = np.arange(len(grams[0])) > 0
+        self._ids, self._places = ids[examples], [place[chosen] for place in places]
+
+    def ranks(self) -> np.ndarray:
+        """Which of the distinct n-grams, in the order in which they are ``dealt``, each token has."""
+        return Distinct.of(self._places).rank.astype(np.intp)
+
+    def dealt(self, firsts: np.ndarray, *, with_counts: bool = False) -> Iterator[tuple[int, bytes]]:
+        """A payload of distinct n-grams for each shard that has any, given the first n-gram of every shard."""
+        places, counts = count_distinct(self._places)
+        grams = [self._ids.take(place) for place in places]
+        bounds = _shard_bounds(grams, firsts)
+        shards = np.flatnonzero(np.diff(bounds))
+        columns = [*_to_gaps(grams, bounds[shards]), *([counts] if with_counts else [])]
+        for shard in shards.tolist():
+            yield shard, pack(values[bounds[shard] : bounds[shard + 1]] for values in columns)
+
+
+def _shard_bounds(grams: Sequence[np.ndarray], firsts: np.ndarray) -> np.ndarray:
+    """Where each shard's run of the sorted n-grams begins, and where the last one ends."""
+    low, high = np.zeros(len(firsts), np.int64), np.full(len(firsts), len(grams[0]))
+    high[:1] = 0
+    while (low < high).any():
+        middle, is_less = (low + high) // 2, False
+        for ids, first in zip(reversed(grams), reversed(firsts.T)):
+            own = ids.take(middle, mode="clip")
+            is_less = (own < first) | (own == first) & is_less
+        is_less &= low < high
+        low, high = np.where(is_less, middle + 1, low), np.where(is_less, high, middle)
+    return np.append(low, len(grams[0]))
+
+
+def _to_gaps(grams: Sequence[np.ndarray], starts: np.ndarray) -> Iterator[np.ndarray]:
+    """Sorted n-grams as small numbers: where the earlier words repeat, a word is given as the gap to the one above.
+
+    Those at the ``starts`` of packets are given in full.
+    """
+    repeats = np.ones(len(grams[0]), bool)
+    repeats[starts] = False
     for words in grams:
-        gaps = words - np.roll(words, 1) * repeats
+        gaps = words.copy()
+        gaps[1:] -= words[:-1] * repeats[1:]
         yield gaps
         repeats &= gaps == 0
 
@@ -132,6 +157,11 @@ def _per_block(
     return left.cogroup(right).applyInArrow(work, schema)
 
 
+def _per_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Rows grouped by ``shard``. A task takes a few shards in turn, which share the cost of starting it."""
+    return rows.repartitionById(shards // 4 + 1, "shard").groupBy("shard")
+
+
 def _sorted_grams(shards: DataFrame, order: int) -> np.ndarray:
     return np.unique(pc.list_flatten(shards.toArrow()["gram"]).to_numpy().reshape(-1, order), axis=0)
 
@@ -159,11 +189,19 @@ class LanguageModel:
     def weights(self) -> ShardFiles:
         return ShardFiles(f"{self.folder}/weights")
 
-    def answer(self, shard: int, payloads: list[bytes]) -> list[bytes]:
+    def open_shard(self, shard: int) -> Answer:
         """For each packet of n-grams, the codes of the weights along their paths."""
-        asked = [_from_gaps(unpack(payload)) for payload in payloads]
-        codes = Trie(self.levels.open(shard)).weights(joined(asked), self.weights.open(shard), self.quantiser)
-        return pack_apart(codes, (len(grams[0]) for grams in asked))
+        trie, weights = Trie(self.levels.open(shard)), self.weights.open(shard)
+
+        def answer(payloads: list[bytes]) -> list[bytes]:
+            asked = [_from_gaps(unpack(payload)) for payload in payloads]
+            grams = joined(asked)
+            # In sorted order, the n-grams of all packets pass through the trie once, from its front to its back.
+            examples, rank = Distinct.of(grams)
+            codes = trie.weights([place.take(examples) for place in grams], weights, self.quantiser)
+            return pack_apart([column.take(rank) for column in codes], (len(packet[0]) for packet in asked))
+
+        return answer
 
 
 def _first_grams(blocks: DataFrame, words: DataFrame, order: int, shard_tokens: int) -> DataFrame:
@@ -199,19 +237,18 @@ def _count(blocks: DataFrame, words: DataFrame, levels: ShardFiles, firsts: np.n
     def deal(block: pa.Table, replies: pa.Table) -> pa.Table:
         tokens = Tokens.of(block, replies)
         grams = _Grams(tokens, order, tokens.own)
-        return packets(block["block"][0].as_py(), grams.dealt(firsts, np.bincount(grams.rank)))
+        return packets(block["block"][0].as_py(), grams.dealt(firsts, with_counts=True))
 
     def merge(received: pa.Table) -> pa.Table:
         parts = (unpack(payload.as_py()) for payload in received["payload"])
         *grams, counts = joined([*_from_gaps(gaps), own_counts] for *gaps, own_counts in parts)
-        examples, rank = Distinct.of(grams)
-        grams, shard = [place[examples] for place in grams], received["shard"][0].as_py()
-        built = build_levels(grams, np.bincount(rank, counts).astype(np.int64))
+        grams, counts = count_distinct(grams, counts)
+        built, shard = build_levels(grams, counts), received["shard"][0].as_py()
         levels.write(shard, built)
         return pa.Table.from_pylist([edge | {"shard": shard} for edge in _edges(Trie(built), grams)], schema)
 
-    dealt = _per_block(blocks, words, deal, PACKETS).repartitionById(max(len(firsts), 1), "shard")
-    return checkpoint(releasing_shuffles(dealt.groupBy("shard").applyInArrow(merge, _EDGES)))
+    dealt = _per_shard(_per_block(blocks, words, deal, PACKETS), len(firsts))
+    return checkpoint(releasing_shuffles(dealt.applyInArrow(merge, _EDGES)))
 
 
 def _whole_nodes(edges: DataFrame) -> DataFrame:
@@ -256,8 +293,8 @@ def _smooth(model: LanguageModel, edges: DataFrame, nodes: DataFrame) -> DataFra
         model.weights.write(shard, Trie(model.levels.open(shard)).smoothed(totals, model.discounts, model.quantiser))
         return own.select(["shard"])[:1]
 
-    whole = edges["shard", "node", "gram"].join(nodes, "gram").repartitionById(len(model.firsts) // 4 + 1, "shard")
-    return whole.groupBy("shard").applyInArrow(smooth, "shard int")
+    whole = edges["shard", "node", "gram"].join(nodes, "gram")
+    return _per_shard(whole, len(model.firsts)).applyInArrow(smooth, "shard int")
 
 
 def train_language_model(
@@ -324,21 +361,22 @@ def score_texts(blocks: DataFrame, model: LanguageModel, *, key: str = "doc_id",
 
     def interpolate(block: pa.Table, replies: pa.Table) -> pa.Table:
         tokens = Tokens.of(block, replies.filter(replies["about_words"]))
-        alone = ((tokens.counts + 1) / (model.vocabulary.n_tokens + model.vocabulary.size + 1))[tokens.codes]
-        probabilities, rank, codebook = alone.copy(), _Grams(tokens, model.order).rank, model.quantiser.codebook()
+        alone = (tokens.counts + 1) / (model.vocabulary.n_tokens + model.vocabulary.size + 1)
+        words, rank = tokens.codes.astype(np.intp), _Grams(tokens, model.order).ranks()
+        probabilities, codebook = alone.take(words), model.quantiser.codebook()
         codes = in_shard_order(replies.filter(pc.invert(replies["about_words"])))
-        for backoffs, shares in zip(codes[::2], codes[1::2]):
-            probabilities = codebook[shares[rank]] + codebook[backoffs[rank]] * probabilities
-            # The next longer context is on the path of the n-gram that begins one token earlier.
-            rank = np.roll(rank, 1)
-        known = (tokens.counts > 0).astype(np.int64)[tokens.codes]
-        sums = map(tokens.sums, (np.ones_like(known), known, np.log10(alone), np.log10(probabilities)))
+        for earlier, (backoffs, shares) in enumerate(zip(codes[::2], codes[1::2])):
+            # Each longer context is on the path of the n-gram that begins one token earlier.
+            probabilities *= codebook.take(np.roll(backoffs.take(rank), earlier))
+            probabilities += codebook.take(np.roll(shares.take(rank), earlier))
+        known = (tokens.counts > 0).take(words).astype(np.int64)
+        sums = map(tokens.sums, (np.ones_like(known), known, np.log10(alone).take(words), np.log10(probabilities)))
         part_of = pa.repeat(block["part_of"][0], len(tokens.lengths))
         return pa.table([block["keys"][0].values, part_of, *sums], schema.names)
 
     def scored(wave: DataFrame) -> DataFrame:
         words = look_up_words(wave, model.vocabulary)
-        weights = ask(_per_block(wave, words, deal, PACKETS), model.answer)
+        weights = ask(_per_block(wave, words, deal, PACKETS), model.open_shard)
         replies = words.withColumn("about_words", F.lit(True)).union(weights.withColumn("about_words", F.lit(False)))
         return checkpoint(releasing_shuffles(_per_block(wave, replies, interpolate, schema)))
 

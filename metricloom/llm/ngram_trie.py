@@ -24,6 +24,27 @@ NO_WORD = 0
 LEAST_DISCOUNT = 0.05
 
 
+def _sorting_order(keys: np.ndarray, bound: int) -> np.ndarray:
+    """``argsort`` for keys from 0 to below ``bound``. Sorting keys that carry their own places is faster."""
+    place_bits = (len(keys) - 1).bit_length()
+    excess = (bound - 1).bit_length() + place_bits - 63
+    if excess > 16:
+        return keys.argsort()
+    if excess > 0:
+        # The lowest bits make room: they are put in order first, which NumPy does by counting.
+        order = keys.astype(np.uint16).argsort(kind="stable")
+        return order.take(_sorting_order(keys.take(order) >> 16, (bound - 1 >> 16) + 1))
+    marked = keys << place_bits
+    marked |= np.arange(len(keys))
+    marked.sort()
+    marked &= 2**place_bits - 1
+    return marked
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.append(True, keys[1:] != keys[:-1])
+
+
 class Distinct(NamedTuple):
     """The places of one example of each distinct n-gram, in sorted order, and every n-gram's ``rank`` among them."""
 
@@ -42,13 +63,39 @@ class Distinct(NamedTuple):
             keys *= span
             keys += words - least
             bound *= span
-        order = keys.argsort()
-        keys = keys[order]
-        is_new, rank = np.append(True, keys[1:] != keys[:-1]), np.empty(len(keys), np.int32)
+        order = _sorting_order(keys, bound)
+        is_new, rank = _run_starts(keys.take(order)), np.empty(len(keys), np.int32)
         rank[order] = np.cumsum(is_new, dtype=np.int32) - 1
         return cls(order[is_new], rank)
 
 
+def count_distinct(
+    grams: Sequence[np.ndarray], counts: np.ndarray | None = None
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams in sorted order, and how often each occurs, or else the sum of its ``counts``.
+
+    Where an n-gram and its count fit into one key, just the keys are sorted and then taken apart again.
+    """
+    fields = [*grams] if counts is None else [*grams, counts]
+    widths = [int(values.max()).bit_length() for values in fields]
+    if sum(widths) > 63:
+        examples, rank = Distinct.of(grams)
+        return [words.take(examples) for words in grams], np.bincount(rank, counts).astype(np.int64)
+    keys = fields[0].astype(np.int64)
+    for values, width in zip(fields[1:], widths[1:]):
+        keys <<= width
+        keys |= values
+    keys.sort()
+    count_bits = sum(widths[len(grams) :])
+    starts = np.flatnonzero(_run_starts(keys >> count_bits))
+    if counts is None:
+        totals = np.diff(starts, append=len(keys))
+    else:
+        totals = np.add.reduceat(keys & (2**count_bits - 1), starts)
+    keys = keys.take(starts)
+    return [keys >> sum(widths[place + 1 :]) & (2 ** widths[place] - 1) for place in range(len(grams))], totals
+
+
 @dataclass(frozen=True)
 class Quantiser:
     """Probabilities as codes of so many ``bits``: 0 for zero, and even logarithmic steps from ``floor`` up to one."""
@@ -113,7 +160,7 @@ class Trie:
     def walk(self, grams: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each level, which of the n-grams begin with one of its nodes, and with which."""
         rows = np.arange(len(grams[0]))
-        start, stop = np.zeros_like(rows), len(self._words[0]) - 1
+        start, stop = np.zeros(1, np.int64), len(self._words[0]) - 1
         for level, words in enumerate(self._words):
             wanted = grams[level][rows]
             # The sequence begins with an extra 0, so the entry at the first child's number is the context's base.

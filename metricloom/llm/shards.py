@@ -8,10 +8,12 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
@@ -22,6 +24,9 @@ ship_with_tasks(__name__)
 
 PACKETS = "block string, shard int, payload binary"
 
+# An open shard: it gives one reply for each payload.
+Answer = Callable[[list[bytes]], list[bytes]]
+
 _PACKET_SCHEMA = pa.schema({"block": pa.string(), "shard": pa.int32(), "payload": pa.binary()})
 _PAYLOAD_BYTES_AT_ONCE = 2**20
 
@@ -73,19 +78,22 @@ def in_shard_order(replies: pa.Table) -> list[np.ndarray]:
     return joined(map(unpack, replies.sort_by("shard")["payload"].to_pylist()))
 
 
-def ask(requests: DataFrame, answer: Callable[[int, list[bytes]], list[bytes]]) -> DataFrame:
-    """Replace the payload of every packet by its shard's reply. A shard in great demand is served by many tasks."""
+def serve(open_shard: Callable[[int], Answer], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The replies to packets that are sorted by shard. Each shard is opened once, and answers a few at a time."""
+    opened = lru_cache(maxsize=1)(open_shard)
+    for batch in batches:
+        for run in runs(pc.binary_length(batch["payload"]).to_numpy(), _PAYLOAD_BYTES_AT_ONCE):
+            for shard, group in groupby(batch[run].to_pylist(), lambda packet: packet["shard"]):
+                asked = list(group)
+                replies = opened(shard)([packet["payload"] for packet in asked])
+                rows = [packet | {"payload": reply} for packet, reply in zip(asked, replies)]
+                yield pa.RecordBatch.from_pylist(rows, _PACKET_SCHEMA)
 
-    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for run in runs(np.array([len(cell.as_buffer()) for cell in batch["payload"]]), _PAYLOAD_BYTES_AT_ONCE):
-                for shard, group in groupby(batch[run].to_pylist(), lambda packet: packet["shard"]):
-                    asked = list(group)
-                    replies = answer(shard, [packet["payload"] for packet in asked])
-                    rows = [packet | {"payload": reply} for packet, reply in zip(asked, replies)]
-                    yield pa.RecordBatch.from_pylist(rows, _PACKET_SCHEMA)
 
-    return requests.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(serve, PACKETS)
+def ask(requests: DataFrame, open_shard: Callable[[int], Answer]) -> DataFrame:
+    """Replace the payload of every packet by its shard's reply. A shard in great demand is served by many tasks."""
+    by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
+    return by_shard.mapInArrow(partial(serve, open_shard), PACKETS)
 
 
 @dataclass(frozen=True)

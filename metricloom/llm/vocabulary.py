@@ -10,10 +10,11 @@ neighbours as its margins. They complete the n-grams across the cuts, and are th
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from metricloom.llm.batches import text_slices, utf8_bytes, valid_text
 from metricloom.llm.frames import checkpoint, releasing_shuffles
 from metricloom.llm.ngram_trie import NO_WORD
 from metricloom.llm.ngrams import Words
-from metricloom.llm.shards import PACKETS, ShardFiles, ask, in_shard_order, pack, pack_apart, packets, unpack
+from metricloom.llm.shards import PACKETS, Answer, ShardFiles, ask, in_shard_order, pack, pack_apart, packets, unpack
 from metricloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +37,7 @@ SHARD_WORDS = 500_000
 MARGIN_WORDS = 31
 
 # The token that ends every text is spelt as the empty word, which no text can hold.
-_END = b""
+_END = ""
 _SLICES_PER_BLOCK = 16
 _WORD, _TO_WORD_END = re.compile(rb"\S+"), re.compile(rb"\s*\S*")
 
@@ -45,27 +46,32 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
 
 
-def _spelt(words: Iterable[bytes]) -> np.ndarray:
-    return np.frombuffer(b" ".join(words), np.uint8)
+def _spelt(words: pa.Array) -> np.ndarray:
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))
+    return np.frombuffer(text[0].as_buffer(), np.uint8)
 
 
 def _by_frequency(counts: np.ndarray) -> np.ndarray:
-    return np.argsort(-counts.astype(np.int64), kind="stable")
+    """The places of the counts in falling order, ties as they stand. Most words occur once and need no sorting."""
+    repeated = np.flatnonzero(counts > 1)
+    order = np.argsort(-counts[repeated].astype(np.int64), kind="stable")
+    return np.concatenate([repeated[order], np.flatnonzero(counts == 1), np.flatnonzero(counts == 0)])
 
 
 def _block(keys: pa.Array, texts: pa.Array, own: slice = slice(None), part_of: str | None = None) -> pa.RecordBatch:
     """Words are spelt in the order of their hashes, so each shard's are a run. Tokens are their ranks by frequency."""
     words = Words.of(pc.ascii_lower(texts))
-    spellings, lengths = [*utf8_bytes(words.vocabulary), _END], np.bincount(words.owners, minlength=len(texts))
+    spellings = pa.concat_arrays([words.vocabulary, pa.array([_END], words.vocabulary.type)])
+    lengths = np.bincount(words.owners, minlength=len(texts))
     tokens = np.insert(words.codes, np.cumsum(lengths), len(spellings) - 1)
-    order = _hashes(spellings).argsort()
+    order = _hashes(utf8_bytes(spellings)).argsort()
     counts, codes = np.bincount(tokens[own], minlength=len(order))[order], np.empty(len(order), np.int32)
     codes[order[_by_frequency(counts)]] = np.arange(len(order))
     row = {
         "n_words": [len(spellings)],
         "n_tokens": [len(tokens[own])],
-        "words": [pack([_spelt([spellings[place] for place in order.tolist()]), counts])],
-        "tokens": [pack([codes[tokens], lengths + 1, counts, np.array(own.indices(len(tokens)))])],
+        "words": [pack([_spelt(spellings.take(order)), counts])],
+        "tokens": [pack([codes.take(tokens), lengths + 1, counts, np.array(own.indices(len(tokens)))])],
         "part_of": pa.array([part_of], pa.string()),
         "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
     }
@@ -149,17 +155,26 @@ class Tokens:
         return np.add.reduceat(per_token[self.own], np.cumsum(self.lengths) - self.lengths)
 
 
-def _word_packets(blocks: DataFrame, shards: int) -> DataFrame:
-    def deal(spellings: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        words = spellings.tobytes().split(b" ")
-        homes, starts = np.unique(_hashes(words) * shards >> 32, return_index=True)
-        for shard, (start, stop) in zip(homes.tolist(), pairwise([*starts.tolist(), len(words)])):
-            yield shard, pack([_spelt(words[start:stop]), counts[start:stop]])
+def _deal_words(spellings: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[tuple[int, bytes]]:
+    """A payload for each shard that is home to any of a block's words. Their runs are found by bisection."""
+    text = spellings.tobytes()
+    offsets = memoryview(np.concatenate([[0], np.flatnonzero(spellings == ord(" ")) + 1, [len(text) + 1]]))
+
+    def home(word: int) -> int:
+        return zlib.crc32(text[offsets[word] : offsets[word + 1] - 1]) * shards >> 32
+
+    start = 0
+    while start < len(counts):
+        stop = bisect_right(range(len(counts)), home(start), start, key=home)
+        yield home(start), pack([spellings[offsets[start] : offsets[stop] - 1], counts[start:stop]])
+        start = stop
+
 
+def _word_packets(blocks: DataFrame, shards: int) -> DataFrame:
     def deal_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch["block"], batch["words"]):
-                yield from packets(block.as_py(), deal(*unpack(words.as_py()))).to_batches()
+                yield from packets(block.as_py(), _deal_words(*unpack(words.as_py()), shards)).to_batches()
 
     return blocks.select("block", "words").mapInArrow(deal_all, PACKETS)
 
@@ -179,18 +194,23 @@ class Vocabulary:
     size: int
     n_tokens: int
 
-    def answer(self, shard: int, payloads: list[bytes]) -> list[bytes]:
+    def open_shard(self, shard: int) -> Answer:
         """For each packet of words, their ids and counts. The shards' ranks by frequency interleave to make the ids."""
-        known, (words, _) = self.files.open(shard), _read_words(payloads)
-        ranks = pc.index_in(words.flatten(), known["word"]).cast(pa.int64())
-        ids = pc.add(pc.multiply(ranks, self.shards), shard + 1).fill_null(NO_WORD)
-        counts = known["count"].take(ranks).fill_null(0)
-        return pack_apart([ids.to_numpy(), counts.to_numpy()], words.value_lengths().to_pylist())
+        known = self.files.open(shard)
+
+        def answer(payloads: list[bytes]) -> list[bytes]:
+            words, _ = _read_words(payloads)
+            ranks = pc.index_in(words.flatten(), known["word"]).cast(pa.int64())
+            ids = pc.add(pc.multiply(ranks, self.shards), shard + 1).fill_null(NO_WORD)
+            counts = known["count"].take(ranks).fill_null(0)
+            return pack_apart([ids.to_numpy(), counts.to_numpy()], words.value_lengths().to_pylist())
+
+        return answer
 
 
 def look_up_words(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Stored packets that tell each of the ``token_blocks`` the id and the count of its words."""
-    return checkpoint(releasing_shuffles(ask(_word_packets(blocks, vocabulary.shards), vocabulary.answer)))
+    return checkpoint(releasing_shuffles(ask(_word_packets(blocks, vocabulary.shards), vocabulary.open_shard)))
 
 
 def build_vocabulary(blocks: DataFrame, folder: str, shard_words: int = SHARD_WORDS) -> Vocabulary:

@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from metricloom.llm.elias_fano import EliasFano
+from metricloom.llm import ngram_trie, shards, vocabulary
+from metricloom.llm.elias_fano import EliasFano, PackedArray
 from metricloom.llm.jobs import language_model_scores
 from metricloom.llm.language_model import load_language_model, score_texts, train_language_model
 from metricloom.llm.ngram_trie import Distinct, Trie, build_levels
@@ -85,6 +87,27 @@ def test_elias_fano_round_trip_and_successors(values, further):
     assert is_equal.tolist() == np.isin(targets, values).tolist()
 
 
+@pytest.mark.parametrize("largest_gap", [2, 700, 2**40])
+def test_elias_fano_reads_few_values_in_place_and_decodes_once_for_many(largest_gap, monkeypatch):
+    values = np.cumsum(np.random.default_rng(0).integers(0, largest_gap, 20_000))
+    sequence, reads, read = EliasFano(EliasFano.encode(values)), [], PackedArray.__getitem__
+
+    def counted(packed, index):
+        reads.append(len(index))
+        return read(packed, index)
+
+    monkeypatch.setattr(PackedArray, "__getitem__", counted)
+    for step, most_reads in [(200, 2_000), (1, len(values)), (1, 0)]:
+        reads.clear()
+        chosen = np.arange(0, len(values), step)
+        targets = np.concatenate([values[chosen], values[chosen] + 1, [0, values[-1], 2**60]])
+        index, is_equal = sequence.successors(targets)
+        assert sequence[chosen].tolist() == values[chosen].tolist()
+        assert index.tolist() == values.searchsorted(targets).tolist()
+        assert is_equal.tolist() == np.isin(targets, values).tolist()
+        assert sum(reads) <= most_reads
+
+
 def test_elias_fano_takes_two_bits_more_than_the_mean_gap():
     values = np.cumsum(np.random.default_rng(0).integers(0, 2_048, 100_000))
     assert 8 * len(EliasFano.encode(values)) / len(values) < 10 + 2.1
@@ -107,6 +130,39 @@ def test_trie_finds_just_its_prefixes(stored, asked):
         assert dict(zip(rows, trie.counts(level)[nodes])) == expected
 
 
+@pytest.mark.parametrize("id_bits", [2, 17, 18, 21, 22, 23, 40])
+def test_n_grams_of_any_width_are_ranked_and_counted(id_bits):
+    draw = np.random.default_rng(id_bits)
+    grams = draw.choice([0, 1, 2**id_bits - 1, *draw.integers(0, 2**id_bits, 7)], (3, 4_096))
+    rows = list(zip(*grams.tolist()))
+    expected = dict(sorted(Counter(rows).items()))
+    distinct, counts = ngram_trie.count_distinct(grams)
+    assert list(zip(zip(*distinct), counts)) == list(expected.items())
+    merged, totals = ngram_trie.count_distinct(np.hstack([grams, distinct]), np.append([1] * len(rows), counts))
+    assert np.array_equal(merged, distinct) and totals.tolist() == (2 * counts).tolist()
+    examples, rank = Distinct.of(grams)
+    assert [rows[row] for row in examples] == list(expected) and [rows[row] for row in examples[rank]] == rows
+
+
+def test_words_are_dealt_to_their_shards_without_hashing_each_again(monkeypatch):
+    words, crc32 = sorted([b"", *(f"é{number}".encode() for number in range(5_000))], key=zlib.crc32), zlib.crc32
+    monkeypatch.setattr(zlib, "crc32", Mock(wraps=crc32))
+    dealt = []
+    for shard, payload in vocabulary._deal_words(np.frombuffer(b" ".join(words), np.uint8), np.arange(len(words)), 7):
+        spellings, counts = unpack(payload)
+        dealt += [(shard, *entry) for entry in zip(spellings.tobytes().split(b" "), counts, strict=True)]
+    assert dealt == [(crc32(word) * 7 >> 32, word, count) for count, word in enumerate(words)]
+    assert zlib.crc32.call_count < 200
+
+
+def test_a_shard_is_opened_once_for_all_its_packets():
+    asked = [(shard, bytes([number]) * 2**20) for number, shard in enumerate([3, 3, 3, 5, 5])]
+    open_shard = Mock(side_effect=lambda shard: lambda payloads: [bytes([shard, payload[0]]) for payload in payloads])
+    replies = pa.Table.from_batches(shards.serve(open_shard, shards.packets("block", asked).to_batches(2)))
+    assert replies["payload"].to_pylist() == [bytes([shard, payload[0]]) for shard, payload in asked]
+    assert open_shard.call_count == 2
+
+
 def test_shards_are_mapped_and_not_read(tmp_path):
     files, table = ShardFiles(f"file:{tmp_path}/with space"), pa.table({"words": [bytes(2**20)]})
     files.write(3, table)
